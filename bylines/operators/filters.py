@@ -1,0 +1,13 @@
+"""Filters on columns that are expensive to compute."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``rows.where(condition)``, but the columns in ``condition`` are computed only once.
+
+    The optimizer pushes a filter below a projection by copying the projected expressions into
+    it, which would parse every JSON record twice. Generating zero or one row is never pushed.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
