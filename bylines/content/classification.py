@@ -17,7 +17,6 @@ from bylines.functions.arrays import constant_array
 from bylines.functions.identifiers import UNKNOWN
 from bylines.functions.text import has_letter, letter_trigrams, without_markup, words
 from bylines.sources.scratch import materialize
-from bylines.staging.texts import language_input, prose
 
 _BUCKETS = 2**16
 _MAX_LABELS = 500
@@ -33,11 +32,11 @@ class TextClassifier:
     variant: str
 
     def predict(self, labelled: DataFrame, texts: DataFrame) -> DataFrame:
-        """Learn from ``text`` and ``label``, and add a ``label`` for the ``text`` of ``texts``.
+        """Learn the ``label`` of a ``language_input`` from ``labelled``, and add it to ``texts``.
 
         It is ``UNKNOWN`` for a text without letters, and if there was nothing to learn from.
         """
-        examples = materialize(labelled.where(F.isnotnull("label") & has_letter("text")))
+        examples = materialize(labelled.where(F.isnotnull("label") & has_letter("language_input")))
         names = _commonest_labels(examples)
         answer, scored = F.lit(names[0] if names else UNKNOWN), texts
         if len(names) > 1:
@@ -47,14 +46,15 @@ class TextClassifier:
             model = learner.fit(self._with_features(numbered.where("label >= 0")))
             scored = model.transform(self._with_features(texts))
             answer = F.get(labels, F.col("prediction").cast("int"))
-        label = F.when(has_letter("text"), answer).otherwise(UNKNOWN)
+        label = F.when(has_letter("language_input"), answer).otherwise(UNKNOWN)
         return scored.select(*texts.columns, label.alias("label"))
 
     def _with_features(self, texts: DataFrame) -> DataFrame:
         hashing = HashingTF(
             numFeatures=_BUCKETS, binary=True, inputCol="tokens", outputCol="features"
         )
-        return hashing.transform(texts.withColumn("tokens", self.tokens(without_markup("text"))))
+        tokens = self.tokens(without_markup("language_input"))
+        return hashing.transform(texts.withColumn("tokens", tokens))
 
 
 BY_SPELLING = TextClassifier(letter_trigrams, "multinomial")
@@ -68,19 +68,16 @@ def languages(articles: DataFrame, outside_articles: DataFrame, exemplars: DataF
 
     An article's own ``declared_language`` is passed along but never used: it is often wrong.
     """
-    labelled = outside_articles.select("language_input", "declared_language").union(
-        exemplars.select(prose("title", "abstract"), "declared_language")
-    )
-    texts = articles.withColumnRenamed("language_input", "text")
-    predicted = BY_SPELLING.predict(labelled.toDF("text", "label"), texts)
+    columns = ("language_input", "declared_language AS label")
+    labelled = outside_articles.selectExpr(*columns).union(exemplars.selectExpr(*columns))
+    predicted = BY_SPELLING.predict(labelled, articles)
     return predicted.selectExpr("article_doi", "label AS language", "declared_language")
 
 
 def areas_from_text(articles: DataFrame, exemplars: DataFrame) -> DataFrame:
     """The ``area_code`` of each article, learned from the words of the exemplars."""
-    labelled = exemplars.select(prose("title", "abstract"), "area_code").toDF("text", "label")
-    texts = articles.select("article_doi", language_input().alias("text"))
-    predicted = BY_VOCABULARY.predict(labelled.distinct(), texts)
+    labelled = exemplars.selectExpr("language_input", "area_code AS label").distinct()
+    predicted = BY_VOCABULARY.predict(labelled, articles)
     return predicted.selectExpr("article_doi", "label AS area_code")
 
 

@@ -4,7 +4,7 @@ Days are UTC whatever the session's time zone, and lie in the years 1 to 9999. A
 fails: what is not a possible day is null.
 """
 
-from bylines.functions.json import Node, Reader
+from bylines.functions.json import Node, Reader, objects_among
 
 # Stands for an unknown day. It lies in the future, so that any known day is earlier.
 UNKNOWN_DAY = "DATE'2030-01-01'"
@@ -25,7 +25,7 @@ def iso_day(path: str) -> Reader:
     """The day of an ISO 8601 string. A time without an offset is taken to be UTC."""
 
     def reader(node: Node) -> str:
-        written = node.at(path).cast("STRING")
+        written = node.at(path).as_text()
         with_seconds = f"regexp_replace({written}, '^(.{{16}})([Z+-])', '$1:00$2')"
         zoned = _day_of_epoch(f"unix_millis(try_cast({with_seconds} AS TIMESTAMP_LTZ))")
         unzoned = f"CAST(try_cast({written} AS TIMESTAMP_NTZ) AS DATE)"
@@ -65,11 +65,12 @@ def article_day(path: str = "") -> Reader:
 
 def earliest_article_day(*paths: str) -> Reader:
     """The earliest ``article_day`` of several date objects."""
+    days = objects_among(paths, article_day())
 
     def reader(node: Node) -> str:
-        objects = ", ".join(node.at(path).cast("VARIANT") for path in paths)
-        day = f"IF(dated IS NULL, {UNKNOWN_DAY}, {article_day()(Node('dated'))})"
-        return f"array_min(transform(array({objects}), dated -> {day}))"
+        # What is not an object counts as an unknown day.
+        filled = f"concat({days(node)}, array({UNKNOWN_DAY}))"
+        return f"array_min(slice({filled}, 1, {len(paths)}))"
 
     return reader
 

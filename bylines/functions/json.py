@@ -1,63 +1,82 @@
 """Strictly typed access to JSON records.
 
-``from_json`` and ``get_json_object`` turn numbers and objects into text, and one list entry of
-the wrong shape can cost the rest of a record. Here a record is parsed once into a VARIANT, and a
-field that is absent, null or of another shape is null without harming its neighbours.
+A field that is absent, null or of another shape than declared is null, and harms no other field.
+Plain ``from_json`` and ``get_json_object`` fall short of that: they turn numbers and objects into
+text, and one list entry of the wrong shape can cost the rest of the record.
 
-The wanted shape is declared with readers, which nest::
+The wanted fields are declared with readers, which nest::
 
-    read("record", title=text("title[0]"), authors=items("author", struct(name=text("family"))))
+    read("record_json", title=text("title[0]"), names=items("author", text("family")))
+
+The schema follows from the paths that the readers visit, so the parser skips everything else.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of record"
+_ENTRY = "[]"
+_STANDARD_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'misfit')"
+)
 
-# Types to which every object and every list converts, without its content being looked at.
-_OBJECT = "STRUCT<>"
-_LIST = "ARRAY<STRUCT<>>"
 
+@dataclass(frozen=True)
+class Node:
+    """A place in a parsed record: its SQL expression, and the shape visited below it so far.
 
-class Node(NamedTuple):
-    """A place in a JSON value: the SQL expression of a VARIANT and a path into it."""
+    A place below which nothing is visited is a VARIANT, which remembers its JSON type.
+    """
 
-    variant: str
-    path: str = "$"
+    sql: str
+    shape: dict = field(default_factory=dict)
 
     def at(self, path: str) -> "Node":
-        return Node(self.variant, f"{self.path}.{path}") if path else self
-
-    def cast(self, sql_type: str) -> str:
-        """SQL for the value converted to ``sql_type``, null where that is impossible."""
-        return f"try_variant_get({self.variant}, '{self.path}', '{sql_type}')"
+        """The place that a path such as ``funder[0].name`` leads to."""
+        sql, shape = self.sql, self.shape
+        for step in filter(None, path.split(".")):
+            name, *indexes = step.replace("]", "").split("[")
+            sql, shape = f"{sql}.`{name}`", shape.setdefault(name, {})
+            for index in indexes:
+                sql, shape = f"get({sql}, {index})", shape.setdefault(_ENTRY, {})
+        return Node(sql, shape)
+
+    def as_text(self) -> str:
+        """SQL for the value as text, whatever its JSON type."""
+        return f"CAST({self.sql} AS STRING)"
 
     def exactly(self, sql_type: str) -> str:
-        """SQL for the value if it is of the scalar ``sql_type`` without conversion."""
-        found = f"schema_of_variant({self.cast('VARIANT')})"
-        return f"IF({found} = '{sql_type}', {self.cast(sql_type)}, NULL)"
+        """SQL for the value if it is of the scalar ``sql_type`` without conversion, else null."""
+        value = f"CAST({self.sql} AS {sql_type})"
+        return f"IF(schema_of_variant({self.sql}) = '{sql_type}', {value}, NULL)"
 
 
 # Gives the SQL expression that reads a typed value at or below a node.
 Reader = Callable[[Node], str]
 
 
-def parse_object(json_text: str) -> Column:
-    """Parse the column ``json_text`` for ``read``; null unless it is one complete JSON object."""
-    return _parse(json_text, _OBJECT)
+def read(json_column: str, /, **fields: Reader) -> Column:
+    """A list with one struct of ``fields``, or an empty list if the text is not readable.
 
+    It is readable if it is exactly one JSON object, or one list where the readers expect a list.
+    ``inline`` of the result drops unreadable rows, and ``inline_outer`` keeps them with nulls.
+    """
+    record = Node("get(parsed.records, 0)")
+    wanted = struct(**fields)(record)
 
-def parse_list(json_text: str) -> Column:
-    """Parse the column ``json_text`` for ``read``; null unless it is one complete JSON list."""
-    return _parse(json_text, _LIST)
+    # Spark ignores whatever follows the first JSON value. Inside a wrapper, such a tail shows.
+    wrapped = f"""concat('{{"records":[', {json_column}, '],"is_whole":true}}')"""
+    schema = f"STRUCT<records: ARRAY<{_sql_type(record.shape)}>, is_whole: BOOLEAN, misfit: STRING>"
+    is_readable = f"parsed.is_whole AND size(parsed.records) = 1 AND {record.sql} IS NOT NULL"
 
-
-def read(parsed: str, /, **fields: Reader) -> list[Column]:
-    """One named column for each of ``fields``, read from the column ``parsed``."""
-    return [F.expr(f"{reader(_root(parsed))} AS {name}") for name, reader in fields.items()]
+    # Only a record that does not fit the schema takes the slower way through a VARIANT.
+    fast = f"from_json({wrapped}, '{schema}', {_STANDARD_JSON})"
+    tolerant = _tolerantly(f"try_parse_json({wrapped})", schema)
+    parsed = f"transform(array({fast}), parsed -> IF(parsed.misfit IS NULL, parsed, {tolerant}))"
+    return F.expr(f"transform(filter({parsed}, parsed -> {is_readable}), parsed -> {wanted})")
 
 
 def text(path: str = "") -> Reader:
@@ -73,7 +92,7 @@ def boolean(path: str) -> Reader:
 def boolean_or_word(path: str) -> Reader:
     """A JSON boolean, or one of the strings ``true`` and ``false``."""
     return lambda node: (
-        f"CASE {node.at(path).cast('STRING')} WHEN 'true' THEN true WHEN 'false' THEN false END"
+        f"CASE {node.at(path).as_text()} WHEN 'true' THEN true WHEN 'false' THEN false END"
     )
 
 
@@ -82,32 +101,38 @@ def integer_or_digits(path: str) -> Reader:
 
     def reader(node: Node) -> str:
         value = node.at(path)
-        digits = rf"regexp_substr({value.exactly('STRING')}, r'^-?\d+\z')"
+        digits = rf"regexp_extract({value.exactly('STRING')}, r'^-?\d+\z', 0)"
         return f"coalesce({value.exactly('BIGINT')}, try_cast({digits} AS BIGINT))"
 
     return reader
 
 
-def length(path: str) -> Reader:
-    """The number of entries of a list; null if there is no list."""
-    return lambda node: f"array_size({node.at(path).cast(_LIST)})"
-
-
 def verbatim(path: str) -> Reader:
     """Any value, as JSON text."""
-    return lambda node: f"to_json({node.at(path).cast('VARIANT')})"
+    return lambda node: f"to_json({node.at(path).sql})"
+
+
+def constant(sql: str) -> Reader:
+    """The same value for every readable record."""
+    return lambda node: sql
+
+
+def length(path: str) -> Reader:
+    """The number of entries of a list; null if there is no list."""
 
+    def reader(node: Node) -> str:
+        # Visiting a field that no entry has makes the parser skip the content of the entries.
+        node.at(f"{path}[0].none")
+        return f"array_size({node.at(path).sql})"
 
-def absent(sql_type: str) -> Reader:
-    """Null of ``sql_type``, for a field that one of several dialects does not have."""
-    return lambda node: f"CAST(NULL AS {sql_type})"
+    return reader
 
 
 def struct(path: str = "", /, **fields: Reader) -> Reader:
     """A struct of ``fields``, whose paths start at ``path``."""
 
     def reader(node: Node) -> str:
-        entries = (f"'{name}', {field(node.at(path))}" for name, field in fields.items())
+        entries = (f"'{name}', {value(node.at(path))}" for name, value in fields.items())
         return f"named_struct({', '.join(entries)})"
 
     return reader
@@ -115,16 +140,35 @@ def struct(path: str = "", /, **fields: Reader) -> Reader:
 
 def items(path: str, item: Reader) -> Reader:
     """The entries of a list, each read by ``item``. Anything but a list has no entries."""
-    return lambda node: _each(node.at(path), item, otherwise="array()")
+
+    def reader(node: Node) -> str:
+        entries = node.at(path)
+        entry = Node("entry", entries.shape.setdefault(_ENTRY, {}))
+        return f"coalesce(transform({entries.sql}, entry -> {item(entry)}), array())"
+
+    return reader
 
 
 def children(path: str, item: Reader) -> Reader:
     """Like ``items``, but a lone object counts as a list of one, as in JSON made from XML."""
 
     def reader(node: Node) -> str:
-        value = node.at(path)
-        lone = f"IF({value.cast(_OBJECT)} IS NULL, array(), array({value.cast('VARIANT')}))"
-        return _each(value, item, otherwise=lone)
+        value, entry = node.at(path).sql, Node("entry")
+        wanted = item(entry)
+        many = _tolerantly(value, f"ARRAY<{_sql_type(entry.shape)}>")
+        return f"transform(coalesce({many}, {_fitting([value], entry)}), entry -> {wanted})"
+
+    return reader
+
+
+def objects_among(paths: Sequence[str], item: Reader) -> Reader:
+    """Those values at ``paths`` that are objects, each read by ``item``."""
+
+    def reader(node: Node) -> str:
+        entry = Node("entry")
+        wanted = item(entry)
+        values = [node.at(path).sql for path in paths]
+        return f"transform({_fitting(values, entry)}, entry -> {wanted})"
 
     return reader
 
@@ -134,19 +178,19 @@ def flattened(lists: Reader) -> Reader:
     return lambda node: f"flatten({lists(node)})"
 
 
-def _parse(json_text: str, sql_type: str) -> Column:
-    # Spark's parser stops after the first value and ignores what follows. So the text is parsed
-    # as the head of a list: the end mark is its second entry only if the text was a single value.
-    wrapped = f"""try_parse_json(concat('[', {json_text}, ',"{_END_MARK}"]'))"""
-    is_single = f"{Node('parsed', '$[1]').cast('STRING')} = '{_END_MARK}'"
-    has_type = f"{_root('parsed').cast(sql_type)} IS NOT NULL"
-    return F.expr(f"get(filter(array({wrapped}), parsed -> {is_single} AND {has_type}), 0)")
+def _sql_type(shape: dict) -> str:
+    if _ENTRY in shape:
+        return f"ARRAY<{_sql_type(shape[_ENTRY])}>"
+    members = ", ".join(f"`{name}`: {_sql_type(inner)}" for name, inner in shape.items())
+    return f"STRUCT<{members}>" if members else "VARIANT"
 
 
-def _root(parsed: str) -> Node:
-    return Node(parsed, "$[0]")
+def _tolerantly(variant: str, sql_type: str) -> str:
+    """SQL that converts a VARIANT, with null for just those parts that do not fit."""
+    return f"try_cast({variant} AS {sql_type})"
 
 
-def _each(value: Node, item: Reader, otherwise: str) -> str:
-    entries = f"coalesce({value.cast('ARRAY<VARIANT>')}, {otherwise})"
-    return f"transform({entries}, entry -> {item(Node('entry'))})"
+def _fitting(variants: Sequence[str], entry: Node) -> str:
+    converted = _tolerantly("entry", _sql_type(entry.shape))
+    values = f"transform(array({', '.join(variants)}), entry -> {converted})"
+    return f"filter({values}, entry -> entry IS NOT NULL)"

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from bylines.functions.identifiers import is_member
 from bylines.learning.cross_fitting import held_out_estimates
-from bylines.metrics.experience import member_experience
+from bylines.metrics.experience import contributions
 from bylines.metrics.partnerships import spans
+from bylines.operators.running import with_day_counts
 from bylines.staging.authors import KIND_FLAGS
 from bylines.star.facts import FIRST_YEAR
 
@@ -45,9 +46,9 @@ def article_features(authorships: DataFrame) -> DataFrame:
         F.size(institutions).alias("institution_count"),
         F.size(F.filter(institutions, is_member)).alias("member_count"),
     )
-    previous = F.col("previous_member_count")
+    previous = F.col("earlier")
     experience = (
-        member_experience(authorships)
+        with_day_counts(contributions(authorships), ["author_sid"], "publication_date")
         .groupBy("article_sid")
         .agg(
             F.count("*").alias("author_count"),

@@ -4,42 +4,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bylines.operators.joins import lookup
-from bylines.operators.running import with_day_counts, with_preceding
+from bylines.operators.running import counts_before, with_day_counts, with_preceding
 from bylines.staging.authors import named_only
 
 # An author seeks experience if they lie more than this many deviations below their team's mean.
 SEEKING_DEVIATIONS = 2
 
 
-def member_experience(authorships: DataFrame) -> DataFrame:
-    """Number each author's articles from 0, by date and then id, as ``previous_member_count``."""
-    # Many articles are dated only by year, so the start of the id cuts a crowded day into cells.
-    cell = F.struct("publication_date", F.substring("article_sid", 1, 2).alias("part"))
-    numbered = with_preceding(
-        _contributions(authorships), ["author_sid"], ["publication_date", "article_sid"], cell
-    )
-    return numbered.drop("total").withColumnRenamed("preceding", "previous_member_count")
+def contributions(authorships: DataFrame) -> DataFrame:
+    """One dated row per author and article, however many institutions the author has on it."""
+    return authorships.select("author_sid", "article_sid", "publication_date").distinct()
 
 
 def author_experience(authorships: DataFrame, names: DataFrame, works: DataFrame) -> DataFrame:
-    """``member_experience``, and how many earlier works the author claims in the registry."""
+    """Count each author's member articles, and their works in the registry, before each article.
+
+    Member articles of one day follow each other in the order of their ids. A work counts from the
+    day after its earliest listed date.
+    """
     researchers = named_only(names).select("author_sid", "orcid_id").dropna().distinct()
     first_listed = (
         works.groupBy("orcid_id", "article_doi")
         .agg(F.min("publication_date").alias("publication_date"))
         .dropna()
     )
+    written = contributions(authorships)
     claimed = lookup(first_listed, researchers, ["orcid_id"], "inner")
-    days = authorships.select("author_sid", "publication_date").distinct()
-    claimed_before = with_day_counts(days, ["author_sid"], "publication_date", claimed)
-    return lookup(member_experience(authorships), claimed_before, days.columns, "inner").selectExpr(
-        "author_sid", "article_sid", "previous_member_count", "earlier AS previous_article_count"
+    before_day = counts_before(["author_sid"], "publication_date", written=written, claimed=claimed)
+
+    # Many articles are dated only by year, so the start of the id cuts a crowded day into cells.
+    author_day = ["author_sid", "publication_date"]
+    in_day = with_preceding(written, author_day, ["article_sid"], F.substring("article_sid", 1, 3))
+    return lookup(in_day, before_day, author_day, "inner").selectExpr(
+        "author_sid",
+        "article_sid",
+        "written + preceding AS previous_member_count",
+        "claimed AS previous_article_count",
     )
 
 
 def topic_seeking(authorships: DataFrame, areas: DataFrame) -> DataFrame:
     """Compare each author's earlier joint articles in an article's area with their team's."""
-    placed = _contributions(authorships.where("NOT is_sole")).join(areas, "article_sid")
+    placed = contributions(authorships.where("NOT is_sole")).join(areas, "article_sid")
     counted = with_day_counts(placed, ["author_sid", "research_area_sid"], "publication_date")
 
     # The test is multiplied out into whole numbers, so that rounding cannot decide a tie.
@@ -57,7 +63,3 @@ def topic_seeking(authorships: DataFrame, areas: DataFrame) -> DataFrame:
         F.stddev_samp("earlier").over(team).alias("std_experience"),
         F.when(size > 1, (shortfall > 0) & is_outlier).alias("is_seeking"),
     )
-
-
-def _contributions(authorships: DataFrame) -> DataFrame:
-    return authorships.select("author_sid", "article_sid", "publication_date").distinct()

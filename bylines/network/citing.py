@@ -8,16 +8,21 @@ to the articles of a title. Both sides are counted per title instead.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bylines.functions import json
 from bylines.operators.joins import lookup
 from bylines.operators.pagerank import page_rank
 from bylines.sources.scratch import materialize
-from bylines.staging.references import reference_list
+from bylines.staging.articles import ATTRIBUTES
+from bylines.staging.records import with_fields
 
 
 def citation_index(articles: DataFrame) -> DataFrame:
     """What the other functions here need to know about each article."""
-    references = reference_list("DOI", "article-title")
-    return articles.select("article_sid", "article_doi", "title", "publication_date", references)
+    entry = json.struct(ref_doi=json.text("DOI"), ref_article_title=json.text("article-title"))
+    parsed = with_fields(
+        articles, title=ATTRIBUTES["title"], references=json.items("reference", entry)
+    )
+    return parsed.select("article_sid", "article_doi", "title", "publication_date", "references")
 
 
 def cited_counts(index: DataFrame) -> DataFrame:

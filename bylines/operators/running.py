@@ -5,6 +5,7 @@ cells, such as days, run the window over the few cells, and hand each row its ce
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,20 +13,25 @@ from pyspark.sql import functions as F
 from bylines.operators.joins import lookup
 
 
-def with_day_counts(
-    rows: DataFrame, keys: Sequence[str], day: str, events: DataFrame | None = None
-) -> DataFrame:
-    """Add how many ``events`` of the row's key fall on an ``earlier`` and on a ``later`` day.
+def with_day_counts(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Add how many rows of the same key fall on an ``earlier`` and on a ``later`` day.
 
-    The events are the rows themselves unless given. A key has at most one cell per calendar day.
+    A key has at most one cell per calendar day.
     """
-    cell = [*keys, day]
-    weighted = (rows if events is None else events).select(*cell, F.lit(1).alias("_weight"))
-    if events is not None:
-        weighted = weighted.union(rows.select(*cell, F.lit(0)))
-    days = weighted.groupBy(*cell).agg(F.sum("_weight").alias("_weight"))
-    counts = _sum_around(days, keys, day, F.col("_weight")).drop("_weight")
-    return lookup(rows, counts, cell, "inner")
+    counts = _sum_around(rows.groupBy(*keys, day).count(), keys, day, F.col("count"))
+    return lookup(rows, counts.drop("count"), [*keys, day], "inner")
+
+
+def counts_before(keys: Sequence[str], day: str, **events: DataFrame) -> DataFrame:
+    """For each key and day in any table of ``events``, each table's rows on earlier days."""
+    tagged = (rows.select(*keys, day, F.lit(name).alias("_table")) for name, rows in events.items())
+    earlier = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        reduce(DataFrame.union, tagged)
+        .groupBy(*keys, day)
+        .agg(*(F.count_if(F.col("_table") == name).alias(name) for name in events))
+        .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in events})
+    )
 
 
 def with_day_counts_by_size(

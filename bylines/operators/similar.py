@@ -1,6 +1,6 @@
 """An exact edit-distance join within groups of any size.
 
-In a group of bounded size the texts are compared directly, behind a filter that costs two bit
+In a group of bounded size the texts are compared directly, behind a filter that costs a few bit
 counts. A larger group is indexed instead, after Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011):
 if a text is cut into ``d + 1`` segments, ``d`` edits leave one of them intact and near its place.
 Only texts that share such a segment are compared, and a common segment is cut into tiles.
@@ -36,10 +36,8 @@ def similar_in_groups(
         Distinct rows of ``group``, ``low_id < high_id``, ``low_text``, ``high_text`` and
         ``distance``.
     """
-    masked = texts.withColumn("mask", _character_mask("text"))
-    entries = materialize(lookup(memberships, masked, ["id"], "inner"))
-    sizes = entries.groupBy("group").count()
-    large_groups = materialize(sizes.where(F.col("count") > direct_limit).select("group"))
+    entries = materialize(lookup(memberships, _with_character_sets(texts), ["id"], "inner"))
+    large_groups = entries.groupBy("group").count().where(F.col("count") > direct_limit)
 
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return _side(rows, "low", may_be_low), _side(rows, "high", may_be_high)
@@ -60,23 +58,31 @@ def similar_in_groups(
 
 def _side(entries: DataFrame, side: str, condition: Column | None) -> DataFrame:
     chosen = entries if condition is None else entries.where(condition)
-    return chosen.withColumnsRenamed({name: f"{side}_{name}" for name in ("id", "text", "mask")})
+    return chosen.toDF(*(name if name == "group" else f"{side}_{name}" for name in entries.columns))
 
 
-def _character_mask(text: str) -> Column:
-    """The set of characters in ``text``, folded into 64 bits."""
-    bit = "shiftleft(1L, pmod(ascii(character), 64))"
-    return F.expr(f"aggregate(split({text}, ''), 0L, (mask, character) -> mask | {bit})")
+def _with_character_sets(texts: DataFrame) -> DataFrame:
+    """Add the ``length``, and the characters seen ``once`` and ``twice``, folded into 64 bits."""
+    bits = "transform(regexp_extract_all(text, '(?s).', 0), c -> shiftleft(1L, ascii(c) % 64))"
+    nothing = "named_struct('once', 0L, 'twice', 0L)"
+    added = "named_struct('once', seen.once | bit, 'twice', seen.twice | seen.once & bit)"
+    sets = f"aggregate({bits}, {nothing}, (seen, bit) -> {added})"
+    return texts.selectExpr("id", "text", "length(text) AS length", f"inline(array({sets}))")
 
 
 def _verify(candidates: DataFrame, max_distance: int) -> DataFrame:
-    # Every character that only one of the texts has takes an edit of its own.
-    plausible = (
-        f"bit_count(low_mask & ~high_mask) <= {max_distance} "
-        f"AND bit_count(high_mask & ~low_mask) <= {max_distance} AND low_id < high_id"
-    )
+    def fewest_edits(source: str, target: str) -> Column:
+        """Each surplus character must be replaced or deleted, and any growth inserted."""
+        return F.expr(
+            f"bit_count({source}_once & ~{target}_once) "
+            f"+ bit_count({source}_twice & ~{target}_twice) "
+            f"+ greatest({target}_length - {source}_length, 0)"
+        )
+
     return (
-        candidates.where(plausible)
+        candidates.where(fewest_edits("low", "high") <= max_distance)
+        .where(fewest_edits("high", "low") <= max_distance)
+        .where("low_id < high_id")
         .withColumn("distance", F.levenshtein("low_text", "high_text"))
         .where(F.col("distance") <= max_distance)
         .select("group", "low_id", "high_id", "low_text", "high_text", "distance")

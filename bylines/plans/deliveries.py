@@ -11,6 +11,8 @@ from bylines.sources.scratch import materialize
 from bylines.sources.store import Table, UpsertTable
 from bylines.staging.articles import RECORD_PRECEDENCE, current_records, dated_records
 
+TABLE = "current_records"
+
 # Up to this many DOIs are sent to the stored records, which then need no shuffle.
 _BROADCAST_DOIS = 1_000_000
 

@@ -23,9 +23,8 @@ def pending_dois(member_dois: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def listed_ids(lookups: DataFrame) -> DataFrame:
     """The distinct researcher ids that the DOI lookups have found."""
-    parsed = lookups.select(json.parse_list("orcid_id_array").alias("answer"))
-    lists = parsed.select(*json.read("answer", ids=json.items("", json.text())))
-    return lists.select(F.explode(F.array_compact("ids")).alias("orcid_id")).distinct()
+    lists = lookups.select(F.inline(json.read("orcid_id_array", ids=json.items("", json.text()))))
+    return lists.select(F.explode("ids").alias("orcid_id")).dropna().distinct()
 
 
 def pending_ids(lookups: DataFrame, records: DataFrame) -> DataFrame:

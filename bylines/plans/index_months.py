@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from bylines.functions import json
 from bylines.functions.identifiers import UNKNOWN, surrogate_id
-from bylines.operators.filters import where_computed
 from bylines.sources.store import APPEND, Table
-from bylines.staging.articles import ATTRIBUTES, dated_records, with_facts
+from bylines.staging.articles import ATTRIBUTES, dated_records, with_bylines
 from bylines.staging.members import Members
+from bylines.staging.records import with_fields
 
 AUTHOR_COLUMNS = {
     "article_doi": "string",
@@ -47,7 +47,8 @@ def flatten_deliveries(records: DataFrame, members: Members) -> DataFrame:
     name = F.col("author_full_name")
     author_sid = F.when(name == "", UNKNOWN).otherwise(surrogate_id(name, "orcid_id"))
     return (
-        records.select("*", F.posexplode_outer("authors").alias("author_index", "author"))
+        with_fields(with_bylines(records), **ATTRIBUTES, references_json=json.verbatim("reference"))
+        .select("*", F.posexplode_outer("authors").alias("author_index", "author"))
         .withColumn("affiliation_name", F.explode_outer("author.affiliations"))
         .selectExpr("*", "author.orcid_id", "coalesce(author.author_full_name, '') author_full_name")
         .withColumns({"author_sid": author_sid, "member_sid": members.named_in("affiliation_name")})
@@ -74,11 +75,9 @@ class MonthlyArchive:
         if not months:
             return
         dated = dated_records(raw).withColumn("index_month", F.trunc("index_date", "month"))
-        wanted = where_computed(dated, F.col("index_month").between(months[0], months[-1]))
-        references = json.read("record", references_json=json.verbatim("reference"))
+        wanted = dated.where(F.col("index_month").between(months[0], months[-1]))
         # Rebalancing splits a crowded month, and comes before the records are multiplied.
-        records = with_facts(wanted).select("*", *references).hint("rebalance", "index_month")
-        rows = flatten_deliveries(records, members)
+        rows = flatten_deliveries(wanted.hint("rebalance", "index_month"), members)
         label = f"{months[0]}..{months[-1]}"
         self._table.publish(self._table.draft(rows, APPEND, label, partition_by="index_month"))
 

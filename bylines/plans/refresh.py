@@ -55,6 +55,10 @@ _VECTOR_SOURCES = ("article_vectors", "exemplar_vectors")
 log = logging.getLogger(__name__)
 
 
+class ControlListError(ValueError):
+    """A control list does not say for every task whether it is to run."""
+
+
 def full_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -79,7 +83,7 @@ def full_refresh(
     run_id = _refresh_id(spark, data_dir, as_of)
     run = StoredRun(spark, data_dir, output_dir, stored, run_id=run_id, as_of=as_of)
     if not all(map(run.is_done, stored)):
-        run.keep_all(tables.current_articles, tables.registry_records)
+        run.keep_all(*tables.PARSED)
         for phase in phases:
             run.keep_all(*phase)
     return _row_count_report(run, REPORTED)
@@ -91,7 +95,7 @@ def build_staging_layer(
     """Replace all staging tables, and return the ``row_count`` of each."""
     verify_schemas(spark, data_dir, (*_PEOPLE_SOURCES, "open_access_records", "area_exemplars"))
     run = StoredRun(spark, data_dir, output_dir, tables.STAGING)
-    run.keep_all(tables.current_articles, tables.registry_records)
+    run.keep_all(*tables.PARSED)
     run.keep_all(*tables.STAGING)
     return _row_count_report(run, tables.STAGING)
 
@@ -101,14 +105,31 @@ def build_star_schema(
     data_dir: str,
     output_dir: str | None = None,
     as_of: datetime.date = DEFAULT_AS_OF,
+    must_pass: bool = False,
 ) -> DataFrame:
     """Replace and test all dimensions and facts, and return what the tests measured on each.
 
     A table that fails a test is reported but not published, so its previous version stays in use.
-    The tables that depend on it are skipped and have nulls in the report.
+    The tables that depend on it are skipped and have nulls in the report. With ``must_pass``, the
+    first failure is raised once all other tables are built.
     """
-    run = _build_star(spark, data_dir, output_dir, as_of)
-    rows = [(r.__name__, *run.audits.get(r, [None] * 3)[:3]) for r in tables.STAR]
+    sources = (*_PEOPLE_SOURCES, *_VECTOR_SOURCES, "research_areas", "area_exemplars")
+    verify_schemas(spark, data_dir, sources)
+    run = StoredRun(spark, data_dir, output_dir, tables.STAR, as_of=as_of)
+
+    def attempt(recipe: Recipe) -> tuple:
+        try:
+            run.keep(recipe)
+        except FailedTestsError as failure:
+            log.error("%s: not published, because %s", recipe.__name__, failure)
+            if must_pass:
+                raise
+        if tested := run.audits.get(recipe):
+            return recipe.__name__, tested.row_count, tested.bad_keys, tested.orphan_rows
+        return recipe.__name__, None, None, None
+
+    run.keep_all(*tables.PARSED)
+    rows = side_by_side(spark, attempt, tables.STAR)
     schema = "table_name string, row_count bigint, bad_keys bigint, orphan_rows bigint"
     return inline_table(spark, rows, schema)
 
@@ -123,7 +144,7 @@ def run_switched_tasks(
     """
     unlisted = [task.__name__ for task in SWITCHABLE if task.__name__ not in switches]
     if unlisted:
-        raise ValueError(f"The control list has no switch for {', '.join(unlisted)}.")
+        raise ControlListError(f"The control list has no switch for {', '.join(unlisted)}.")
     verify_schemas(spark, data_dir, (*_PEOPLE_SOURCES, *_VECTOR_SOURCES))
     on = [task for task in SWITCHABLE if switches[task.__name__] == SWITCHED_ON]
     off = [task for task in SWITCHABLE if task not in on]
@@ -137,24 +158,6 @@ def run_switched_tasks(
     return inline_table(spark, rows, "task_name string, ran boolean, row_count bigint")
 
 
-def _build_star(
-    spark: SparkSession, data_dir: str, output_dir: str | None, as_of: datetime.date
-) -> StoredRun:
-    sources = (*_PEOPLE_SOURCES, *_VECTOR_SOURCES, "research_areas", "area_exemplars")
-    verify_schemas(spark, data_dir, sources)
-    run = StoredRun(spark, data_dir, output_dir, tables.STAR, as_of=as_of)
-
-    def attempt(recipe: Recipe) -> None:
-        try:
-            run.keep(recipe)
-        except FailedTestsError as failure:
-            log.error("%s: not published, because %s", recipe.__name__, failure)
-
-    run.keep_all(tables.current_articles, tables.registry_records)
-    side_by_side(spark, attempt, tables.STAR)
-    return run
-
-
 def _refresh_id(spark: SparkSession, data_dir: str, as_of: datetime.date) -> str:
     """A digest of the names, sizes and times of all input files. None of them is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)

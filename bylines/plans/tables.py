@@ -26,10 +26,14 @@ def members(run: Run) -> Members:
     return Members(run.source("institutions"))
 
 
+def current_records(run: Run) -> DataFrame:
+    return articles.current_records(articles.dated_records(run.source("article_records")))
+
+
 def current_articles(run: Run) -> DataFrame:
     """Parsing is the costliest step, so runs that need it more than once ``keep`` this first."""
-    current = articles.current_articles(run.source("article_records"))
-    return articles.with_institutions(current, run.keep(members))
+    parsed = articles.with_bylines(run.plan(current_records))
+    return articles.with_institutions(parsed, run.keep(members))
 
 
 def member_articles(run: Run) -> DataFrame:
@@ -37,7 +41,7 @@ def member_articles(run: Run) -> DataFrame:
 
 
 def member_bylines(run: Run) -> DataFrame:
-    """The member articles without their texts and references."""
+    """The member articles without their JSON text."""
     return run.plan(member_articles).select(
         "article_doi", "article_sid", "publication_date", "index_date", "cited_count", "authors"
     )
@@ -60,8 +64,7 @@ def article_references(run: Run) -> DataFrame:
 
 
 def reference_text(run: Run) -> DataFrame:
-    with_text = references.with_references_text(run.plan(member_articles))
-    return with_text.select("article_doi", "references_text")
+    return references.reference_texts(run.plan(member_articles))
 
 
 def article_text_inputs(run: Run) -> DataFrame:
@@ -113,26 +116,24 @@ def pending_researcher_ids(run: Run) -> DataFrame:
     return harvest.pending_ids(run.source("doi_lookups"), run.source("researcher_api_records"))
 
 
-def registry_records(run: Run) -> DataFrame:
-    api, dump = run.source("researcher_api_records"), run.source("researcher_dump_records")
-    return researchers.registry_records(api, dump)
+def _registry(run: Run) -> tuple[DataFrame, DataFrame]:
+    return run.source("researcher_api_records"), run.source("researcher_dump_records")
 
 
 def researcher_profiles(run: Run) -> DataFrame:
-    return researchers.profiles(run.plan(registry_records))
+    return researchers.profiles(*_registry(run))
 
 
 def researcher_works(run: Run) -> DataFrame:
-    return researchers.works(run.plan(registry_records))
+    return researchers.works(*_registry(run))
 
 
 def researcher_employments(run: Run) -> DataFrame:
-    return researchers.employments(run.plan(registry_records), run.keep(members))
+    return researchers.employments(*_registry(run), run.keep(members))
 
 
 def affiliation_months(run: Run) -> DataFrame:
-    run.keep(registry_records)
-    employments, works = run.plan(researcher_employments), run.plan(researcher_works)
+    employments, works = run.keep_all(researcher_employments, researcher_works)
     return resolution.affiliation_months(employments, works, run.as_of)
 
 
@@ -140,8 +141,7 @@ def affiliation_months(run: Run) -> DataFrame:
 
 
 def match_by_shared_work(run: Run) -> DataFrame:
-    bylines, _ = run.keep_all(member_bylines, registry_records)
-    works, profiles = run.plan(researcher_works), run.plan(researcher_profiles)
+    bylines, works, profiles = run.keep_all(member_bylines, researcher_works, researcher_profiles)
     return shared_work.candidates(bylines, works, profiles)
 
 
@@ -208,9 +208,8 @@ def member_areas(run: Run) -> DataFrame:
 
 
 def language_inputs(run: Run) -> DataFrame:
-    return run.plan(current_articles).select(
-        "article_doi", "is_member_article", "declared_language", texts.language_input()
-    )
+    inputs = texts.with_language_input(run.plan(current_articles))
+    return inputs.select("article_doi", "is_member_article", "declared_language", "language_input")
 
 
 def classify_article_language(run: Run) -> DataFrame:
@@ -299,13 +298,13 @@ def dim_bands(run: Run) -> DataFrame:
 
 
 def fact_collaboration(run: Run) -> DataFrame:
-    run.keep_all(current_articles, registry_records)
+    run.keep_all(*PARSED)
     inputs = run.keep_all(resolved_measures, resolved_seeking, resolved_spans, dim_article)
     return facts.fact_collaboration(*inputs)
 
 
 def fact_article(run: Run) -> DataFrame:
-    run.keep_all(current_articles, registry_records)
+    run.keep_all(*PARSED)
     inputs = run.keep_all(
         resolved_measures, resolved_novelty, resolved_spans, resolved_rates, cited_member_count
     )
@@ -321,6 +320,9 @@ def fact_author_collaborativeness(run: Run) -> DataFrame:
     return facts.fact_author_collaborativeness(run.keep(resolved_rates))
 
 
+# The parsed sources, with which every job starts that builds on many tables.
+PARSED = (current_articles, researcher_profiles, researcher_works, researcher_employments)
+
 STAGING = (
     flatten_article_authors,
     article_attributes,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bylines.functions import json
 from bylines.sources.raw import read_source, verify_schemas
 from bylines.sources.store import Warehouse
+from bylines.staging.records import with_fields
 from bylines.staging.researchers import API_DIALECT, DUMP_DIALECT
 
 # Where the records of each source state their own id.
@@ -24,15 +25,12 @@ def with_status(raw: DataFrame, inner_id: json.Reader) -> DataFrame:
     """Add a ``status``: ``missing``, ``unreadable``, ``no_id`` or, failing those, ``ok``."""
     status = (
         F.when(F.isnull("record_json"), "missing")
-        .when(F.isnull("record"), "unreadable")
+        .when(F.isnull("is_readable"), "unreadable")
         .when(F.isnull("inner_id"), "no_id")
         .otherwise("ok")
     )
-    return (
-        raw.withColumn("record", F.explode(F.array(json.parse_object("record_json"))))
-        .select("*", *json.read("record", inner_id=inner_id))
-        .select(*raw.columns, status.alias("status"))
-    )
+    parsed = with_fields(raw, is_readable=json.constant("true"), inner_id=inner_id)
+    return parsed.select(*raw.columns, status.alias("status"))
 
 
 def validate_raw_sources(

@@ -116,7 +116,7 @@ def merge_article_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert each year's deliveries into the table of current records, and count the changes."""
-    target = Warehouse(spark, output_dir).table("current_records")
+    target = Warehouse(spark, output_dir).table(deliveries.TABLE)
     raw = Run(spark, data_dir).source("article_records")
     return deliveries.merge_yearly_deliveries(raw, target)
 

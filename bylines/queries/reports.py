@@ -37,7 +37,7 @@ def open_access_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each publisher's distinct articles and authors over all deliveries."""
     raw = Run(spark, data_dir).source("article_records")
-    return reports.publisher_sizes(articles.all_versions(raw))
+    return reports.publisher_sizes(articles.authored_versions(raw))
 
 
 def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

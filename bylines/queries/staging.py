@@ -22,8 +22,7 @@ def flatten_article_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's stated and index date, and its publication date: the earliest of seven."""
-    current = articles.current_articles(Run(spark, data_dir).source("article_records"))
-    return current.select("article_doi", "published_date", "index_date", "publication_date")
+    return articles.article_dates(tables.current_records(Run(spark, data_dir)))
 
 
 def article_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def open_access_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every affiliation text ever delivered, the member it names and its number of articles."""
     run = Run(spark, data_dir)
-    versions = articles.all_versions(run.source("article_records"))
+    versions = articles.authored_versions(run.source("article_records"))
     return authors.affiliation_matches(versions, run.keep(tables.members))
 
 

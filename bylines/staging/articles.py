@@ -17,7 +17,7 @@ from bylines.functions.names import full_name
 from bylines.operators.filters import where_computed
 from bylines.operators.ranking import best_per_key
 from bylines.staging.members import Members
-from bylines.staging.records import readable
+from bylines.staging.records import on_all_cores, readable, with_fields
 
 # Of two records of an article, the one that is greater in these columns is the more current.
 RECORD_PRECEDENCE = ("index_date", "record_json")
@@ -47,20 +47,23 @@ _AUTHOR = json.struct(
     affiliations=json.items("affiliation", json.text("name")),
 )
 
-_FACTS = {
-    "published_date": dates.article_day("published"),
+INDEX_DATE = dates.article_day("indexed")
+FACTS = {
     "publication_date": dates.earliest_article_day(*DATE_FIELDS),
     "cited_count": json.integer_or_digits("is-referenced-by-count"),
-    "declared_language": json.text("language"),
-    "reference_count": json.length("reference"),
-    "authors": json.items("author", _AUTHOR),
 }
+AUTHORS = json.items("author", _AUTHOR)
+DECLARED_LANGUAGE = json.text("language")
+
+
+def versions(raw: DataFrame, **fields: json.Reader) -> DataFrame:
+    """Every readable delivery, however often or long superseded, with its ``article_doi``."""
+    return readable(raw.withColumn("article_doi", F.lower("doi")), **fields)
 
 
 def dated_records(raw: DataFrame) -> DataFrame:
-    """The readable deliveries, with their ``article_doi`` and ``index_date``."""
-    keyed = raw.withColumn("article_doi", F.lower("doi"))
-    return readable(keyed, index_date=dates.article_day("indexed"))
+    """The ``versions`` with their ``index_date``."""
+    return versions(raw, index_date=INDEX_DATE)
 
 
 def current_records(records: DataFrame) -> DataFrame:
@@ -69,21 +72,24 @@ def current_records(records: DataFrame) -> DataFrame:
     return best_per_key(candidates, ["article_doi"], [F.desc(c) for c in RECORD_PRECEDENCE])
 
 
-def all_versions(raw: DataFrame) -> DataFrame:
-    """Every readable delivery, repeats and superseded versions included, ``with_facts``."""
-    return with_facts(dated_records(raw))
+def article_dates(records: DataFrame) -> DataFrame:
+    """The day on which each record says it was published, and the earliest day that it names."""
+    dated = with_fields(records, published_date=dates.earliest_article_day("published"), **FACTS)
+    return dated.select("article_doi", "published_date", "index_date", "publication_date")
+
 
+def with_bylines(records: DataFrame) -> DataFrame:
+    """Add the ``article_sid``, the ``FACTS`` and the identified ``authors`` of each record."""
+    return with_ids(with_fields(records, **FACTS, authors=AUTHORS))
 
-def current_articles(raw: DataFrame) -> DataFrame:
-    """One row per article: its current record, ``with_facts``."""
-    return with_facts(readable(current_records(dated_records(raw)))).drop("record_json")
 
+def authored_versions(raw: DataFrame, **fields: json.Reader) -> DataFrame:
+    """The ``versions`` with their ``article_sid`` and identified ``authors``."""
+    return with_ids(versions(on_all_cores(raw), authors=AUTHORS, **fields))
 
-def with_facts(records: DataFrame) -> DataFrame:
-    """Add the id, dates, citations, attributes and authors that a parsed ``record`` states.
 
-    Spark evaluates only those of the columns that a job goes on to use.
-    """
+def with_ids(records: DataFrame) -> DataFrame:
+    """Add the ``article_sid``, and give each of the ``AUTHORS`` a full name and their ids."""
 
     def named(author: Column) -> Column:
         return F.struct(
@@ -97,15 +103,14 @@ def with_facts(records: DataFrame) -> DataFrame:
         sid = author_id(author["author_full_name"], author["orcid_id"])
         return author.withField("author_sid", sid)
 
-    facts = json.read("record", **_FACTS, **ATTRIBUTES)
-    described = records.select("*", F.md5("article_doi").alias("article_sid"), *facts)
-    return described.withColumn("authors", F.transform(F.transform("authors", named), identified))
+    authors = F.transform(F.transform("authors", named), identified)
+    return records.withColumns({"article_sid": F.md5("article_doi"), "authors": authors})
 
 
-def member_versions(raw: DataFrame, members: Members) -> DataFrame:
-    """Those of ``all_versions`` in which some affiliation names a member."""
-    affiliations = F.flatten("authors.affiliations")
-    return where_computed(all_versions(raw), members.any_named_in(affiliations))
+def member_versions(raw: DataFrame, members: Members, **fields: json.Reader) -> DataFrame:
+    """The ``versions`` in which an affiliation of one of the ``AUTHORS`` names a member."""
+    authored = versions(on_all_cores(raw), authors=AUTHORS, **fields)
+    return authored.where(members.any_named_in(F.flatten("authors.affiliations")))
 
 
 def member_dois(raw: DataFrame, members: Members) -> DataFrame:
@@ -134,8 +139,13 @@ def member_articles(articles: DataFrame) -> DataFrame:
     return where_computed(articles, F.col("is_member_article"))
 
 
+def with_attributes(records: DataFrame) -> DataFrame:
+    """Add the ``ATTRIBUTES``, and the ``reference_count``, which is null without a list."""
+    return with_fields(records, **ATTRIBUTES, reference_count=json.length("reference"))
+
+
 def attributes(articles: DataFrame) -> DataFrame:
     """One row of descriptive attributes per article."""
-    return articles.select(
+    return with_attributes(articles).select(
         "article_sid", "article_doi", *ATTRIBUTES, "reference_count", "publication_date"
     )

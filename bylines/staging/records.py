@@ -1,17 +1,26 @@
-"""What all raw JSON sources have in common."""
+"""What all raw JSON sources have in common: the column ``record_json``.
+
+Every call parses the records once, for just the fields that it names.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions import json
-from bylines.operators.filters import where_computed
 
 
 def readable(raw: DataFrame, **fields: json.Reader) -> DataFrame:
-    """The rows whose ``record_json`` is one complete JSON object.
+    """The rows whose record is one complete JSON object, with a column for each of ``fields``."""
+    return raw.select("*", F.inline(json.read("record_json", **fields)))
+
+
+def with_fields(raw: DataFrame, **fields: json.Reader) -> DataFrame:
+    """Add a column for each of ``fields``; all are null if the record is not ``readable``."""
+    return raw.select("*", F.inline_outer(json.read("record_json", **fields)))
+
 
-    They gain the parsed ``record``, for ``json.read``, and a column for each of ``fields``.
-    """
-    parsed = raw.withColumn("record", json.parse_object("record_json"))
-    objects = where_computed(parsed, F.isnotnull("record"))
-    return objects.select("*", *json.read("record", **fields))
+def on_all_cores(raw: DataFrame) -> DataFrame:
+    """Deal out a table whose files are too few to keep all cores busy with parsing it."""
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    is_narrow = not raw.isStreaming and raw.rdd.getNumPartitions() < cores
+    return raw.repartition(cores) if is_narrow else raw

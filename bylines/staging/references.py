@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions import json
-from bylines.functions.arrays import constant_array
+from bylines.staging.records import with_fields
 
 # The fields of a reference in their printed order, each with its label in the reference text.
 REFERENCE_LABELS = {
@@ -30,37 +30,34 @@ REFERENCE_LABELS = {
 }
 
 
-def reference_list(*fields: str) -> Column:
-    """An article's ``references``, with a ``ref_<field>`` entry for each of ``fields``."""
-    readers = {_column_name(field): json.text(field) for field in fields}
-    return json.read("record", references=json.items("reference", json.struct(**readers)))[0]
-
-
 def reference_rows(articles: DataFrame) -> DataFrame:
     """One row per reference; an article without references keeps one row of nulls."""
+    entry = json.struct(**{_column_name(field): json.text(field) for field in REFERENCE_LABELS})
     return (
-        articles.select("article_doi", reference_list(*REFERENCE_LABELS))
+        with_fields(articles, references=json.items("reference", entry))
         .select("article_doi", F.posexplode_outer("references").alias("reference_index", "entry"))
         .select("article_doi", "reference_index", "entry.*")
     )
 
 
-def with_references_text(articles: DataFrame) -> DataFrame:
-    """Add ``references_text``: one line of labelled, non-empty fields for each reference."""
-    prefixes = constant_array([f"{label}:" for label in REFERENCE_LABELS.values()], "string")
+def references_text(record: json.Node) -> str:
+    """Reads the references as text: for each, one line of its labelled, non-empty fields."""
 
-    def labelled(prefix: Column, value: Column) -> Column:
-        return F.when(value != "", F.concat(prefix, value))
+    def line(reference: json.Node) -> str:
+        parts = (
+            f"IF({json.text(field)(reference)} != '', "
+            f"'{label}:' || {reference.at(field).as_text()}, NULL)"
+            for field, label in REFERENCE_LABELS.items()
+        )
+        return f"concat_ws(', ', {', '.join(parts)})"
 
-    def line(reference: Column) -> Column:
-        values = F.array(*(reference[_column_name(field)] for field in REFERENCE_LABELS))
-        return F.array_join(F.zip_with(prefixes, values, labelled), ", ")
+    return f"array_join({json.items('reference', line)(record)}, char(10))"
 
-    return (
-        articles.select("*", reference_list(*REFERENCE_LABELS))
-        .withColumn("references_text", F.concat_ws("\n", F.transform("references", line)))
-        .drop("references")
-    )
+
+def reference_texts(articles: DataFrame) -> DataFrame:
+    """The ``references_text`` of each article; empty if it has no references."""
+    rendered = with_fields(articles, references_text=references_text)
+    return rendered.select("article_doi", "references_text")
 
 
 def _column_name(field: str) -> str:

@@ -2,7 +2,7 @@
 
 The registry speaks two dialects: that of its API, and that of its bulk dump, which is converted
 from XML. Each is declared below as a mapping onto one common shape, so that everything after
-``registry_records`` is written once.
+the parsing is written once.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from bylines.functions.dates import epoch_day, iso_day, registry_day
 from bylines.functions.identifiers import find_doi
-from bylines.functions.json import absent, boolean_or_word, children, flattened, struct, text
+from bylines.functions.json import boolean_or_word, children, constant, flattened, struct, text
 from bylines.staging.members import Members
-from bylines.staging.records import readable
+from bylines.staging.records import on_all_cores, readable
+
+# The API dates the last change of a work, the dump that of each of its summaries.
+_NO_DAY = constant("CAST(NULL AS DATE)")
 
 API_DIALECT = {
     "orcid_id": text("orcid-identifier.path"),
@@ -37,7 +40,7 @@ API_DIALECT = {
             summaries=children(
                 "work-summary",
                 struct(
-                    last_modified=absent("DATE"),
+                    last_modified=_NO_DAY,
                     title=text("title.title.value"),
                     translated_title=text("title.translated-title.value"),
                     publication_date=registry_day("publication-date.{}.value"),
@@ -86,7 +89,7 @@ DUMP_DIALECT = {
     "works": children(
         "record:record.activities:activities-summary.activities:works.activities:group",
         struct(
-            last_modified=absent("DATE"),
+            last_modified=_NO_DAY,
             external_ids=children(
                 "common:external-ids.common:external-id",
                 struct(
@@ -129,23 +132,12 @@ DUMP_DIALECT = {
 _EMPLOYMENT_PARTS = ("organization", "department", "role_title", "city", "region", "country", "url")
 
 
-def registry_records(api: DataFrame, dump: DataFrame) -> DataFrame:
-    """The ``orcid_id``, ``profile``, ``works`` and ``employments`` of every record with an id.
-
-    The id is the one inside the record; error answers have none and drop out.
-    """
-    from_api, from_dump = (
-        readable(raw.select("record_json"), **dialect).select(*dialect)
-        for raw, dialect in ((api, API_DIALECT), (dump, DUMP_DIALECT))
-    )
-    return from_api.unionByName(from_dump).where(F.isnotnull("orcid_id"))
-
-
-def profiles(records: DataFrame) -> DataFrame:
+def profiles(api: DataFrame, dump: DataFrame) -> DataFrame:
     """The distinct profiles. A researcher whose records differ keeps several."""
     keywords = F.array_compact("keywords")
     return (
-        records.select("orcid_id", "profile.*")
+        _records(api, dump, "profile")
+        .select("orcid_id", "profile.*")
         .select(
             "orcid_id",
             "given_name",
@@ -162,10 +154,11 @@ def profiles(records: DataFrame) -> DataFrame:
     )
 
 
-def works(records: DataFrame) -> DataFrame:
+def works(api: DataFrame, dump: DataFrame) -> DataFrame:
     """The distinct works that researchers claim: each DOI of a work with each of its summaries."""
     return (
-        records.select("orcid_id", F.inline_outer("works"))
+        _records(api, dump, "works")
+        .select("orcid_id", F.inline("works"))
         .withColumn("external_id", F.explode("external_ids"))
         .where("external_id.type = 'doi'")
         .withColumn("summary", F.explode_outer("summaries"))
@@ -184,12 +177,13 @@ def works(records: DataFrame) -> DataFrame:
     )
 
 
-def employments(records: DataFrame, members: Members) -> DataFrame:
+def employments(api: DataFrame, dump: DataFrame, members: Members) -> DataFrame:
     """The distinct employments that say anything, with the member that is the employer, if any."""
     description = F.concat_ws("", *_EMPLOYMENT_PARTS)
     employer = F.concat_ws("", "organization", F.lit(","), "department")
     return (
-        records.select("orcid_id", F.inline_outer("employments"))
+        _records(api, dump, "employments")
+        .select("orcid_id", F.inline("employments"))
         .where(description != "")
         .select(
             "orcid_id",
@@ -205,3 +199,13 @@ def employments(records: DataFrame, members: Members) -> DataFrame:
         )
         .distinct()
     )
+
+
+def _records(api: DataFrame, dump: DataFrame, part: str) -> DataFrame:
+    """One ``part`` of every record, with the id inside it. Error answers have none and drop out."""
+
+    def parsed(raw: DataFrame, dialect: dict) -> DataFrame:
+        texts = on_all_cores(raw.select("record_json"))
+        return readable(texts, orcid_id=dialect["orcid_id"], **{part: dialect[part]})
+
+    return parsed(api, API_DIALECT).union(parsed(dump, DUMP_DIALECT)).where("orcid_id IS NOT NULL")

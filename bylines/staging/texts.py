@@ -1,12 +1,14 @@
 """The texts that the embedding, language and keyword models read."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions import json
-from bylines.staging.references import with_references_text
+from bylines.staging.articles import ATTRIBUTES, DECLARED_LANGUAGE
+from bylines.staging.records import with_fields
+from bylines.staging.references import references_text
 
 # The layout of an embedding input: a heading, then one labelled line per column.
 HEADING = "query:"
@@ -20,40 +22,42 @@ ARTICLE_LABELS = {
 }
 EXEMPLAR_LABELS = {"title": "Title", "abstract": "Abstract"}
 
-
-def prose(*columns: str) -> Column:
-    """The non-null values of ``columns``, each followed by a line feed."""
-    return F.concat_ws("", *(F.concat(column, F.lit("\n")) for column in columns))
-
-
-def language_input() -> Column:
-    """An article's own words: its titles and abstract, without labels or references."""
-    return prose("title", "short_title", "subtitle", "abstract").alias("language_input")
+# An article's own words, as opposed to those of its references.
+_OWN_WORDS = {name: ATTRIBUTES[name] for name in ("title", "short_title", "subtitle", "abstract")}
 
 
 def article_texts(articles: DataFrame) -> DataFrame:
     """The whole ``embedding_input`` and ``language_input`` of each article."""
-    return with_references_text(articles).select(
-        "article_doi", _embedding_input(ARTICLE_LABELS), language_input()
-    )
+    parts = with_fields(articles, **_OWN_WORDS, references_text=references_text)
+    return parts.select("article_doi", _embedding_input(ARTICLE_LABELS), _language_input(_OWN_WORDS))
+
+
+def with_language_input(articles: DataFrame) -> DataFrame:
+    """Add the ``language_input``, which is the titles and abstract, and ``declared_language``."""
+    parts = with_fields(articles, **_OWN_WORDS, declared_language=DECLARED_LANGUAGE)
+    return parts.select(*articles.columns, "declared_language", _language_input(_OWN_WORDS))
 
 
 def exemplar_articles(raw: DataFrame) -> DataFrame:
-    """The DOI, title, abstract and language of every exemplar; nulls if it is not readable."""
-    fields = json.read(
-        "record",
+    """The DOI, language and texts of every exemplar. An unreadable one has no fields."""
+    parts = with_fields(
+        raw,
         article_doi=json.text("DOI"),
-        title=json.text("title[0]"),
-        abstract=json.text("abstract"),
-        declared_language=json.text("language"),
+        declared_language=DECLARED_LANGUAGE,
+        **{name: ATTRIBUTES[name] for name in EXEMPLAR_LABELS},
     )
-    return raw.withColumn("record", json.parse_object("record_json")).select("area_code", *fields)
+    texts = _embedding_input(EXEMPLAR_LABELS), _language_input(EXEMPLAR_LABELS)
+    return parts.select("area_code", "article_doi", "declared_language", *texts)
 
 
 def exemplar_texts(exemplars: DataFrame) -> DataFrame:
     """The distinct embedding inputs of each area's ``exemplar_articles``."""
-    texts = exemplars.select("area_code", "article_doi", _embedding_input(EXEMPLAR_LABELS))
-    return texts.distinct()
+    return exemplars.select("area_code", "article_doi", "embedding_input").distinct()
+
+
+def _language_input(columns: Iterable[str]) -> Column:
+    lines = (F.concat(column, F.lit("\n")) for column in columns)
+    return F.concat_ws("", *lines).alias("language_input")
 
 
 def _embedding_input(labels: Mapping[str, str]) -> Column:

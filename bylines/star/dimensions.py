@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bylines.functions.identifiers import OTHER, UNKNOWN, is_member, or_unknown
 from bylines.sources.inline import inline_table
+from bylines.staging.articles import with_attributes
 from bylines.staging.authors import KIND_FLAGS, with_kind
 
 FIRST_DAY = datetime.date(1970, 1, 1)
@@ -21,7 +22,7 @@ def dim_article(articles: DataFrame, languages: DataFrame, vectors: DataFrame) -
     embedded = vectors.selectExpr("lower(doi) AS article_doi", "true AS has_embedding").distinct()
     is_english = F.col("language") == ENGLISH
     has_abstract, has_references = F.col("has_abstract"), F.col("has_references")
-    described = with_kind(articles).withColumns(
+    described = with_attributes(with_kind(articles)).withColumns(
         {"has_abstract": F.isnotnull("abstract"), "has_references": F.isnotnull("reference_count")}
     )
     return (

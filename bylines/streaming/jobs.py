@@ -21,6 +21,7 @@ from bylines.operators.ranking import best_per_key
 from bylines.sources.store import UpsertTable, Warehouse
 from bylines.staging import articles
 from bylines.staging.members import Members
+from bylines.staging.records import with_fields
 
 # The task code travels with the job, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,9 +63,8 @@ def current_articles(records: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each article's current record, with its publication date and cited count."""
     key, precedence = ["article_doi"], articles.RECORD_PRECEDENCE
     target = UpsertTable(warehouse.table("current_articles"), key, precedence)
-    versions = articles.all_versions(records).select(
-        *key, *precedence, "publication_date", "cited_count"
-    )
+    parsed = articles.versions(records, index_date=articles.INDEX_DATE)
+    versions = with_fields(parsed, **articles.FACTS).select(*key, *precedence, *articles.FACTS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         target.upsert(best_per_key(batch, key, [F.desc(column) for column in precedence]))
@@ -92,9 +92,8 @@ def monthly_intake(records: DataFrame, warehouse: Warehouse) -> StreamJob:
 def pair_totals(records: DataFrame, members: Members, warehouse: Warehouse) -> StreamJob:
     """Keep each pair of named co-authors' number of articles, and their first and last date."""
     team = F.sort_array(F.array_distinct(F.array_remove("authors.author_sid", UNKNOWN)))
-    versions = articles.member_versions(records, members).select(
-        "article_doi", "publication_date", team.alias("team")
-    )
+    named = articles.with_ids(articles.member_versions(records, members, **articles.FACTS))
+    versions = named.select("article_doi", "publication_date", team.alias("team"))
     # A pair's DOIs count once each, but any version's date counts. As separate sightings, both
     # can pass through the same deduplication and into one aggregate.
     sightings = pairs_in_list(versions, "team").selectExpr(
