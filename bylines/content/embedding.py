@@ -25,7 +25,8 @@ _BOILERPLATE = rf"^{HEADING}|\s(?:{_LABELS}):"
 
 def without_vector(articles: DataFrame, vectors: DataFrame) -> DataFrame:
     """The ``articles`` for which the outside model has delivered no row, usable or not."""
-    return articles.join(vectors.selectExpr("lower(doi) article_doi"), "article_doi", "left_anti")
+    delivered = vectors.selectExpr("lower(doi) AS article_doi").distinct()
+    return articles.join(delivered, "article_doi", "left_anti")
 
 
 def with_embedding(texts: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:

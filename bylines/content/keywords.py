@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bylines.functions.arrays import run_lengths
 from bylines.functions.text import words
 from bylines.operators.joins import lookup
 from bylines.operators.ranking import top_per_key
@@ -25,10 +26,8 @@ def top_keywords(texts: DataFrame, corpus: DataFrame, count: int = 5) -> DataFra
         .groupBy("word")
         .agg(F.ln(F.lit(corpus.count()) / F.count("*")).alias("rarity"))
     )
-    occurrences = (
-        texts.select("article_doi", F.explode(tokens).alias("word"))
-        .groupBy("article_doi", "word")
-        .count()
+    occurrences = texts.select("article_doi", F.sort_array(tokens).alias("words")).select(
+        "article_doi", F.inline(run_lengths("words")).alias("word", "count")
     )
     score = F.rint(F.col("count") * F.col("rarity") * 10**_DECIMALS)
     scored = lookup(occurrences, rarity, ["word"], "inner")

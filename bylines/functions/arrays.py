@@ -22,6 +22,23 @@ def majority(ranked: Column | str) -> Column:
     return F.array_max(F.transform(ranked, tally))
 
 
+def run_lengths(values: str) -> Column:
+    """The ``value`` and ``count`` of each run of equal entries in the list column ``values``."""
+
+    def end_of_run(value: Column, position: Column) -> Column:
+        return F.when(~value.eqNullSafe(F.get(values, position + 1)), position)
+
+    def runs(ends: Column) -> Column:
+        def run(end: Column, number: Column) -> Column:
+            count = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+            return F.struct(F.get(values, end).alias("value"), count.alias("count"))
+
+        return F.transform(ends, run)
+
+    # As the only entry of a list, the ends are computed once instead of once for every run.
+    return F.transform(F.array(F.array_compact(F.transform(values, end_of_run))), runs)[0]
+
+
 def is_usable_vector(vector: Column | str, dimensions: int) -> Column:
     """Whether ``vector`` has exactly ``dimensions`` finite numbers that are not all zero."""
     # Spark orders NaN above infinity, so one comparison rules out both.

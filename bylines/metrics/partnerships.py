@@ -47,9 +47,8 @@ def pair_counts(article_teams: DataFrame) -> DataFrame:
     pairs = pairs_in_list(article_teams, "team").selectExpr(
         "*", "low.author_sid AS low_sid", "high.author_sid AS high_sid"
     )
-    # A constant lets Spark drop the whole branch for hot pairs when there are none.
     is_calm = article_teams.where("size(filter(team, a -> a.is_prolific)) > 1").isEmpty()
-    may_be_hot = F.expr("false" if is_calm else "low.is_prolific AND high.is_prolific")
+    may_be_hot = None if is_calm else F.expr("low.is_prolific AND high.is_prolific")
     return with_day_counts_by_size(pairs, ["low_sid", "high_sid"], "publication_date", may_be_hot)
 
 

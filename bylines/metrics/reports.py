@@ -1,4 +1,4 @@
-"""Summaries by institution, research area and publisher.
+"""Summaries by institution, week, research area and publisher.
 
 All of them are plain aggregates, so a hot institution or publisher is reduced before the shuffle.
 """
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bylines.functions.identifiers import is_member, unless_unknown
 from bylines.metrics.novelty import TeamHistory
+from bylines.operators.joins import lookup
 from bylines.staging.authors import KIND_FLAGS, with_kind
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -33,9 +34,26 @@ def institution_years(articles: DataFrame) -> DataFrame:
     )
 
 
+def publication_calendar(articles: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The articles, by kind, of every week of the ``calendar``, including weeks without any."""
+    counts = {"article_count": F.count("*")}
+    counts |= {f"{flag.removeprefix('is_')}_count": F.count_if(flag) for flag in KIND_FLAGS}
+    days = (
+        with_kind(articles)
+        .groupBy(F.col("publication_date").alias("calendar_date"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    return (
+        calendar.join(days, "calendar_date", "left")
+        .groupBy("year_week_name")
+        .agg(F.min("calendar_date").alias("first_day"), *(F.sum(c).alias(c) for c in counts))
+        .fillna(0)
+    )
+
+
 def area_totals(articles: DataFrame, classified: DataFrame, research_areas: DataFrame) -> DataFrame:
     """Articles, authors, external share and citations at every node of the research area tree."""
-    areas = classified.join(research_areas, "area_code")
+    areas = lookup(classified, research_areas, ["area_code"], "inner")
     nodes = F.expr(
         "stack(4, 'area', area_code, 'subbranch', subbranch_code, 'branch', branch_code, "
         "'all', 'all') AS (tree_level, node_code)"

@@ -25,16 +25,21 @@ def communities(authorships: DataFrame) -> DataFrame:
 def suggestions(authorships: DataFrame, count: int = 5) -> DataFrame:
     """For each member author, the ``count`` strangers with whom they share the most co-authors."""
     named = named_only(authorships)
+    team_size = F.count("*").over(Window.partitionBy("article_sid"))
     # Numbers in the order of the ids make the many two-step walks a fraction of the size.
     authors = materialize(
-        named.groupBy("author_sid")
-        .agg(F.bool_or(is_member(F.col("institution_sid"))).alias("is_member"))
+        named.withColumn("team", F.struct(team_size, "article_sid"))
+        .groupBy("author_sid")
+        .agg(
+            F.bool_or(is_member(F.col("institution_sid"))).alias("is_seeker"),
+            F.max("team")["article_sid"].alias("clique"),
+        )
         .orderBy("author_sid")
         .withColumn("node", F.monotonically_increasing_id())
     )
     numbered = lookup(named, authors, ["author_sid"], "inner")
     links = coauthor_links(numbered.selectExpr("article_sid", "node AS author_sid"))
-    best = top_common_neighbours(links, authors.where("is_member").select("node"), count)
+    best = top_common_neighbours(links, authors, count)
     candidates = authors.selectExpr("node AS candidate", "author_sid AS candidate_sid")
     return lookup(best.join(authors, "node"), candidates, ["candidate"], "inner").selectExpr(
         "author_sid", "rank AS suggestion_rank", "candidate_sid", "shared AS shared_coauthors"

@@ -35,7 +35,7 @@ def value_counts(rows: DataFrame, value: Column, accepted: Sequence[str]) -> Dat
 
 
 def orphan_counts(rows: DataFrame, value: Column, targets: DataFrame) -> DataFrame:
-    """One row that counts the non-null values, and those missing from the one-column ``targets``."""
+    """Count the non-null values, and those that the one-column ``targets`` lacks."""
     found = targets.toDF("value").distinct().withColumn("found", F.lit(True))
     return (
         _frequencies(rows, value)

@@ -24,13 +24,14 @@ _PAGE_SIZE = 256
 
 
 def top_common_neighbours(
-    links: DataFrame, seekers: DataFrame, count: int, hub_degree: int = 1_000
+    links: DataFrame, nodes: DataFrame, count: int, hub_degree: int = 1_000
 ) -> DataFrame:
     """For each seeker, the ``count`` unlinked nodes with the most neighbours in common.
 
     Args:
         links: Each undirected link once, as two different non-negative integers.
-        seekers: The distinct values of ``node`` that want candidates.
+        nodes: Each ``node``, whether it ``is_seeker``, and a ``clique``: a value that only nodes
+            who are all linked may share. Walks within a clique are dropped before the shuffle.
         count: The number of candidates for each seeker. Ties go to the smaller candidate.
         hub_degree: The degree above which a node can be a hub. Only speed depends on it.
 
@@ -48,19 +49,19 @@ def top_common_neighbours(
     hubs = constant_array([row["via"] for row in busiest[:_MASK_BITS]], "bigint")
     steps = steps.withColumn("hub", F.array_position(hubs, F.col("via")).cast("int"))
 
-    open_steps = steps.where("hub = 0").drop("hub")
+    open_steps = lookup(steps.where("hub = 0"), nodes, ["node"], "inner")
     # Busy nodes for which the mask has no room are walked through, but in tiles.
     walk = tiled_join if len(busiest) > _MASK_BITS else fan_out_join
     walks = walk(
-        lookup(open_steps, seekers, ["node"], "left_semi"),
-        open_steps.toDF("candidate", "via"),
+        open_steps.where("is_seeker").select("via", "node", "clique"),
+        open_steps.selectExpr("via", "node AS candidate", "clique AS candidate_clique"),
         ["via"],
-    )
+    ).where("clique != candidate_clique")
     evidence = walks.selectExpr("node", "candidate", "1 AS walks", "false AS is_linked").union(
         steps.selectExpr("node", "via", "0", "true")
     )
     if busiest:
-        scores = _score_with_hubs(evidence, steps, seekers, count)
+        scores = _score_with_hubs(evidence, steps, nodes.where("is_seeker"), count)
     else:
         scores = _count_walks(evidence)
     return top_per_key(scores, ["node"], [F.desc("shared"), "candidate"], count, "rank")

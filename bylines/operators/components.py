@@ -27,7 +27,7 @@ _BATCHES_IN_MEMORY = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` its ``component``, the smallest node it can reach, and that one's ``size``.
+    """Each ``node``, its ``component``, named by its smallest node, and that one's ``size``.
 
     ``edges`` has two non-null columns of one type. Their direction and repeats do not matter, and
     an edge from a node to itself adds the node to the graph.

@@ -35,12 +35,15 @@ def counts_before(keys: Sequence[str], day: str, **events: DataFrame) -> DataFra
 
 
 def with_day_counts_by_size(
-    rows: DataFrame, keys: Sequence[str], day: str, may_be_hot: Column
+    rows: DataFrame, keys: Sequence[str], day: str, may_be_hot: Column | None
 ) -> DataFrame:
     """``with_day_counts`` for callers who can tell from a row whether its key ``may_be_hot``.
 
     All other keys are small enough for a plain window, which takes one shuffle instead of four.
+    None says that no key is hot.
     """
+    if may_be_hot is None:
+        return _sum_around(rows, keys, day, F.lit(1))
     small = _sum_around(rows.where(~may_be_hot), keys, day, F.lit(1))
     return small.unionByName(with_day_counts(rows.where(may_be_hot), keys, day))
 

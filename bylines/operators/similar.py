@@ -4,6 +4,9 @@ In a group of bounded size the texts are compared directly, behind a filter that
 counts. A larger group is indexed instead, after Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011):
 if a text is cut into ``d + 1`` segments, ``d`` edits leave one of them intact and near its place.
 Only texts that share such a segment are compared, and a common segment is cut into tiles.
+
+Large groups are often near copies of each other, like the co-authors of each member of one huge
+team. Those with the same MinHash form a *bundle*, whose texts are indexed and compared only once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,28 +40,48 @@ def similar_in_groups(
         ``distance``.
     """
     entries = materialize(lookup(memberships, _with_character_sets(texts), ["id"], "inner"))
-    large_groups = entries.groupBy("group").count().where(F.col("count") > direct_limit)
+    large_groups = (
+        entries.groupBy("group")
+        .agg(F.count("*").alias("size"), F.min(F.xxhash64("id")).alias("bundle"))
+        .where(F.col("size") > direct_limit)
+        .drop("size")
+    )
 
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return _side(rows, "low", may_be_low), _side(rows, "high", may_be_high)
 
     if large_groups.isEmpty():
-        return _verify(fan_out_join(*sides(entries), ["group"]), max_distance)
-
-    small = entries.join(large_groups, "group", "left_anti")
-    lows, highs = sides(materialize(spread(entries.join(large_groups, "group", "left_semi"))))
-    candidates = tiled_join(
-        lows.withColumn("segment", _segments("low_text", max_distance, _own_cuts(max_distance))),
-        highs.withColumn("segment", _segments("high_text", max_distance, _probes(max_distance))),
-        ["group", "segment"],
-    )
-    direct = _verify(fan_out_join(*sides(small), ["group"]), max_distance)
-    return direct.union(_verify(candidates, max_distance).distinct())
+        return _compare_directly(*sides(entries), max_distance)
+    bundled = materialize(lookup(entries, large_groups, ["group"]))
+    small, large = bundled.where("bundle IS NULL"), bundled.where("bundle IS NOT NULL")
+    direct = _compare_directly(*sides(small), max_distance)
+    return direct.unionByName(_compare_by_segments(*sides(large), max_distance))
 
 
 def _side(entries: DataFrame, side: str, condition: Column | None) -> DataFrame:
     chosen = entries if condition is None else entries.where(condition)
-    return chosen.toDF(*(name if name == "group" else f"{side}_{name}" for name in entries.columns))
+    own = ("id", "text", "length", "once", "twice")
+    return chosen.withColumnsRenamed({name: f"{side}_{name}" for name in own})
+
+
+def _compare_directly(lows: DataFrame, highs: DataFrame, max_distance: int) -> DataFrame:
+    return _verify(fan_out_join(lows, highs, ["group"]), "group", max_distance)
+
+
+def _compare_by_segments(lows: DataFrame, highs: DataFrame, max_distance: int) -> DataFrame:
+    def segmented(entries: DataFrame, text: str, cuts: list[dict[str, int]]) -> DataFrame:
+        in_bundle = materialize(spread(entries.drop("group").distinct()))
+        return in_bundle.withColumn("segment", _segments(text, max_distance, cuts))
+
+    candidates = tiled_join(
+        segmented(lows, "low_text", _own_cuts(max_distance)),
+        segmented(highs, "high_text", _probes(max_distance)),
+        ["bundle", "segment"],
+    )
+    similar = _verify(candidates, "bundle", max_distance).distinct()
+    groups_of_low = lows.select("bundle", "low_id", "group").distinct()
+    in_groups = lookup(similar, groups_of_low, ["bundle", "low_id"], "inner")
+    return in_groups.join(highs, ["group", "high_id"], "left_semi").drop("bundle")
 
 
 def _with_character_sets(texts: DataFrame) -> DataFrame:
@@ -70,7 +93,7 @@ def _with_character_sets(texts: DataFrame) -> DataFrame:
     return texts.selectExpr("id", "text", "length(text) AS length", f"inline(array({sets}))")
 
 
-def _verify(candidates: DataFrame, max_distance: int) -> DataFrame:
+def _verify(candidates: DataFrame, key: str, max_distance: int) -> DataFrame:
     def fewest_edits(source: str, target: str) -> Column:
         """Each surplus character must be replaced or deleted, and any growth inserted."""
         return F.expr(
@@ -85,7 +108,7 @@ def _verify(candidates: DataFrame, max_distance: int) -> DataFrame:
         .where("low_id < high_id")
         .withColumn("distance", F.levenshtein("low_text", "high_text"))
         .where(F.col("distance") <= max_distance)
-        .select("group", "low_id", "high_id", "low_text", "high_text", "distance")
+        .select(key, "low_id", "high_id", "low_text", "high_text", "distance")
     )
 
 

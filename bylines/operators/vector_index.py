@@ -42,7 +42,7 @@ def approximate_neighbours(vectors: DataFrame, count: int, recall: float = 0.9)
     index = materialize(placed.selectExpr("id AS label", "vector", "neighbours[0].label AS group"))
 
     # With ``count + 1`` occupied cells a vector is sure to see ``count`` others.
-    occupied = materialize(centres.join(index.selectExpr("group AS label"), "label", "left_semi"))
+    occupied = materialize(centres.join(index.selectExpr("group AS label").distinct(), "label"))
     probes = max(count + 1, _probes_for_recall(vectors, index, occupied, count, recall))
     log.info("Searching %d cells for each vector", probes)
 

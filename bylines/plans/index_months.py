@@ -1,4 +1,4 @@
-"""The archive of all deliveries, flattened to authors and affiliations and loaded by index month."""
+"""The archive of all deliveries, flattened to authors and loaded by index month."""
 
 import datetime
 from functools import reduce
@@ -50,7 +50,8 @@ def flatten_deliveries(records: DataFrame, members: Members) -> DataFrame:
         with_fields(with_bylines(records), **ATTRIBUTES, references_json=json.verbatim("reference"))
         .select("*", F.posexplode_outer("authors").alias("author_index", "author"))
         .withColumn("affiliation_name", F.explode_outer("author.affiliations"))
-        .selectExpr("*", "author.orcid_id", "coalesce(author.author_full_name, '') author_full_name")
+        .select("*", "author.orcid_id", "author.author_full_name")
+        .fillna({"author_full_name": ""})
         .withColumns({"author_sid": author_sid, "member_sid": members.named_in("affiliation_name")})
         .select(*COLUMNS)
     )

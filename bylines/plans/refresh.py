@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bylines.concurrency import side_by_side
+from bylines.operators.checks import Audit
 from bylines.plans import tables
 from bylines.plans.run import DEFAULT_AS_OF, Recipe
 from bylines.plans.stored_run import FailedTestsError, StoredRun
@@ -83,7 +84,7 @@ def full_refresh(
     run_id = _refresh_id(spark, data_dir, as_of)
     run = StoredRun(spark, data_dir, output_dir, stored, run_id=run_id, as_of=as_of)
     if not all(map(run.is_done, stored)):
-        run.keep_all(*tables.PARSED)
+        tables.parse_sources(run, with_outside_articles=True)
         for phase in phases:
             run.keep_all(*phase)
     return _row_count_report(run, REPORTED)
@@ -95,7 +96,7 @@ def build_staging_layer(
     """Replace all staging tables, and return the ``row_count`` of each."""
     verify_schemas(spark, data_dir, (*_PEOPLE_SOURCES, "open_access_records", "area_exemplars"))
     run = StoredRun(spark, data_dir, output_dir, tables.STAGING)
-    run.keep_all(*tables.PARSED)
+    tables.parse_sources(run)
     run.keep_all(*tables.STAGING)
     return _row_count_report(run, tables.STAGING)
 
@@ -113,24 +114,25 @@ def build_star_schema(
     The tables that depend on it are skipped and have nulls in the report. With ``must_pass``, the
     first failure is raised once all other tables are built.
     """
-    sources = (*_PEOPLE_SOURCES, *_VECTOR_SOURCES, "research_areas", "area_exemplars")
-    verify_schemas(spark, data_dir, sources)
-    run = StoredRun(spark, data_dir, output_dir, tables.STAR, as_of=as_of)
+    audits = _build_star(spark, data_dir, output_dir, as_of, must_pass)
+    rows = [
+        (table, tested.row_count, tested.bad_keys, tested.orphan_rows) if tested else (table,)
+        for table, tested in audits.items()
+    ]
+    schema = "table_name string, row_count bigint, bad_keys bigint, orphan_rows bigint"
+    return inline_table(spark, rows, schema)
 
-    def attempt(recipe: Recipe) -> tuple:
-        try:
-            run.keep(recipe)
-        except FailedTestsError as failure:
-            log.error("%s: not published, because %s", recipe.__name__, failure)
-            if must_pass:
-                raise
-        if tested := run.audits.get(recipe):
-            return recipe.__name__, tested.row_count, tested.bad_keys, tested.orphan_rows
-        return recipe.__name__, None, None, None
 
-    run.keep_all(*tables.PARSED)
-    rows = side_by_side(spark, attempt, tables.STAR)
-    schema = "table_name string, row_count bigint, bad_keys bigint, orphan_rows bigint"
+def check_star_schema(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Like ``build_star_schema``, but return one row for every single test that was run."""
+    audits = _build_star(spark, data_dir, output_dir, as_of, must_pass=False)
+    rows = [(t, *finding) for t, tested in audits.items() if tested for finding in tested.findings]
+    schema = "table_name string, test string, columns string, failed_rows bigint, blocks boolean"
     return inline_table(spark, rows, schema)
 
 
@@ -158,6 +160,31 @@ def run_switched_tasks(
     return inline_table(spark, rows, "task_name string, ran boolean, row_count bigint")
 
 
+def _build_star(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    as_of: datetime.date,
+    must_pass: bool,
+) -> dict[str, Audit | None]:
+    """Build every star table that can be built, and return the audits of those not skipped."""
+    sources = (*_PEOPLE_SOURCES, *_VECTOR_SOURCES, "research_areas", "area_exemplars")
+    verify_schemas(spark, data_dir, sources)
+    run = StoredRun(spark, data_dir, output_dir, tables.STAR, as_of=as_of)
+
+    def attempt(recipe: Recipe) -> None:
+        try:
+            run.keep(recipe)
+        except FailedTestsError as failure:
+            log.error("%s: not published, because %s", recipe.__name__, failure)
+            if must_pass:
+                raise
+
+    tables.parse_sources(run, with_outside_articles=True)
+    side_by_side(spark, attempt, tables.STAR)
+    return {recipe.__name__: run.audits.get(recipe) for recipe in tables.STAR}
+
+
 def _refresh_id(spark: SparkSession, data_dir: str, as_of: datetime.date) -> str:
     """A digest of the names, sizes and times of all input files. None of them is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)

@@ -19,6 +19,22 @@ from bylines.staging.members import Members
 from bylines.star import bands, dimensions, facts
 from bylines.star.expectations import star_expectations
 
+
+def parse_sources(run: Run, with_outside_articles: bool = False) -> None:
+    """Keep the parsed sources, so that the many tables of a large job read the raw ones once.
+
+    Only the language model needs the articles from outside the alliance.
+    """
+
+    def parse_articles(run: Run) -> None:
+        if with_outside_articles:
+            run.keep(current_articles)
+        run.keep(member_articles)
+        run.keep(member_bylines)
+
+    run.keep_all(parse_articles, researcher_profiles, researcher_works, researcher_employments)
+
+
 # Articles
 
 
@@ -31,7 +47,6 @@ def current_records(run: Run) -> DataFrame:
 
 
 def current_articles(run: Run) -> DataFrame:
-    """Parsing is the costliest step, so runs that need it more than once ``keep`` this first."""
     parsed = articles.with_bylines(run.plan(current_records))
     return articles.with_institutions(parsed, run.keep(members))
 
@@ -298,13 +313,13 @@ def dim_bands(run: Run) -> DataFrame:
 
 
 def fact_collaboration(run: Run) -> DataFrame:
-    run.keep_all(*PARSED)
+    parse_sources(run, with_outside_articles=True)
     inputs = run.keep_all(resolved_measures, resolved_seeking, resolved_spans, dim_article)
     return facts.fact_collaboration(*inputs)
 
 
 def fact_article(run: Run) -> DataFrame:
-    run.keep_all(*PARSED)
+    parse_sources(run)
     inputs = run.keep_all(
         resolved_measures, resolved_novelty, resolved_spans, resolved_rates, cited_member_count
     )
@@ -320,9 +335,6 @@ def fact_author_collaborativeness(run: Run) -> DataFrame:
     return facts.fact_author_collaborativeness(run.keep(resolved_rates))
 
 
-# The parsed sources, with which every job starts that builds on many tables.
-PARSED = (current_articles, researcher_profiles, researcher_works, researcher_employments)
-
 STAGING = (
     flatten_article_authors,
     article_attributes,

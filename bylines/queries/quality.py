@@ -45,7 +45,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The institution ids and declared languages of member articles, counted and judged."""
+    """The institution ids and declared languages of member articles, counted and tested."""
     run = Run(spark, data_dir)
     parsed = with_fields(run.plan(tables.member_articles), declared_language=DECLARED_LANGUAGE)
     articles = materialize(parsed.drop("record_json"))

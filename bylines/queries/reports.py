@@ -1,4 +1,4 @@
-"""Reports by institution, partnership, research area and publisher."""
+"""Reports by institution, week, partnership, research area and publisher."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,12 @@ def institution_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.institution_years(tables.member_bylines(Run(spark, data_dir)))
 
 
+def publication_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member articles of each kind in every week of the date dimension, without gaps."""
+    run = Run(spark, data_dir)
+    return reports.publication_calendar(run.plan(tables.member_bylines), run.plan(tables.dim_date))
+
+
 def member_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year by year, how much each two members publish together and how new that work is."""
     return reports.member_partnerships(Run(spark, data_dir).keep(tables.collaboration_flags))

@@ -7,7 +7,8 @@ WITH rates AS (
 ),
 ranked AS (
     SELECT *,
-        (SELECT 1 + count(*) FROM rates other WHERE other.collaboration_rate < own.collaboration_rate)
+        (SELECT 1 + count(*) FROM rates other
+         WHERE other.collaboration_rate < own.collaboration_rate)
             / (SELECT count(*) FROM rates) AS rate_percentile
     FROM rates own
 )

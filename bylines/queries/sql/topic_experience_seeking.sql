@@ -4,7 +4,8 @@ WITH people AS (
 ),
 counted AS (
     SELECT article_sid, author_sid,
-        rank() OVER (PARTITION BY author_sid, research_area_sid ORDER BY publication_date) - 1 AS own
+        rank() OVER (PARTITION BY author_sid, research_area_sid ORDER BY publication_date) - 1
+            AS own
     FROM people
 ),
 compared AS (

@@ -10,7 +10,10 @@ from bylines.functions.arrays import constant_array
 
 
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Like ``createDataFrame`` for JSON-like values, but reading it starts no Python workers."""
+    """Like ``createDataFrame`` for JSON-like values, but reading it starts no Python workers.
+
+    A row that is shorter than the schema is filled up with nulls.
+    """
     names = StructType.fromDDL(schema).names
     values = constant_array([dict(zip(names, row)) for row in rows], f"struct<{schema}>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(values))

@@ -30,10 +30,11 @@ def scratch_folder(spark: SparkSession) -> str:
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_root:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(_SETTING, None)
-            context.setCheckpointDir(configured or _temporary_folder(context.master))
-    return context.getCheckpointDir()
+        if root := context.getCheckpointDir():
+            return root
+        configured = spark.conf.get(_SETTING, None)
+        context.setCheckpointDir(configured or _temporary_folder(context.master))
+        return context.getCheckpointDir()
 
 
 def _temporary_folder(master: str) -> str:

@@ -29,7 +29,8 @@ _OWN_WORDS = {name: ATTRIBUTES[name] for name in ("title", "short_title", "subti
 def article_texts(articles: DataFrame) -> DataFrame:
     """The whole ``embedding_input`` and ``language_input`` of each article."""
     parts = with_fields(articles, **_OWN_WORDS, references_text=references_text)
-    return parts.select("article_doi", _embedding_input(ARTICLE_LABELS), _language_input(_OWN_WORDS))
+    texts = _embedding_input(ARTICLE_LABELS), _language_input(_OWN_WORDS)
+    return parts.select("article_doi", *texts)
 
 
 def with_language_input(articles: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ _FILES_PER_COPIED_BATCH = 4
 
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, with the declared schema of the raw ``table``."""
+    """The Parquet files that arrive in ``folder``, with the schema of the raw ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

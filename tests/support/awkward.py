@@ -19,6 +19,7 @@ _PLACES = [NORTH, f"Dept. X, {SOUTH.upper()}", EAST, f"{NORTH} / {EAST}", ELSEWH
 _DAYS = ["1999-12-31", "2000", "2015-6", "2015-06-01", "2020-02-29", "2021-02-29", "2022-12-31"]
 _INDEXED = ["2021-01-01", "2022-11-30", "2023-03-01", "2023-03-31", "2025-01-01", "2023-13-01"]
 _TITLES = [["Editorial"], ["Editorial"], ["editorial"], ["On rings"], ["Sur les anneaux"], [""], []]
+_ABSTRACTS = [None, "", "Rings and fields of rings.", "Les anneaux et les corps"]
 _BROKEN = [None, "", "null", "[]", '{"DOI": "10.1/cut', '{"DOI": "x"} tail', "<html>busy</html>"]
 _UNUSABLE = [None, [], [1.0], vector(), vector(math.nan, 1), vector(math.inf), [None] + [1.0] * 31]
 
@@ -40,7 +41,8 @@ def write_awkward_tables(folder: Path, seed: int = 7, articles: int = 120) -> st
 
     def reference() -> dict:
         title = rng.choice(rng.choice(_TITLES) or [None])
-        return {"DOI": rng.choice([cased(rng.choice(dois)), None, "10.9/x"]), "article-title": title}
+        doi = rng.choice([cased(rng.choice(dois)), None, "10.9/x"])
+        return {"DOI": doi, "article-title": title}
 
     def delivery(doi: str) -> tuple:
         team = [person(doi) for _ in range(rng.choice([0, 1, 1, 2, 2, 3, 4, 9]))]
@@ -55,7 +57,7 @@ def write_awkward_tables(folder: Path, seed: int = 7, articles: int = 120) -> st
             cited=rng.choice([0, 3, 250, "12", "unknown", None]),
             publisher_id=rng.choice([1, 1, 2, None]),
             title=rng.choice(_TITLES),
-            abstract=rng.choice([None, "", "Rings and fields of rings.", "Les anneaux et les corps"]),
+            abstract=rng.choice(_ABSTRACTS),
             language=rng.choice(["en", "fr", "EN", None]),
             reference=rng.choice([None, [], [{}], *([reference() for _ in range(4)],) * 3]),
         )
@@ -92,7 +94,9 @@ def write_awkward_tables(folder: Path, seed: int = 7, articles: int = 120) -> st
             (cased(doi), rng.choice([*map(json.dumps, answers), rng.choice(_BROKEN)]))
             for doi in rng.choices(dois, k=articles)
         ],
-        article_vectors=[(cased(d), direction()) for d in rng.choices(dois + ["x"], k=articles * 2)],
+        article_vectors=[
+            (cased(doi), direction()) for doi in rng.choices([*dois, "x"], k=articles * 2)
+        ],
         area_exemplars=[(rng.choice(areas), *row[:2]) for row in deliveries[170:190]],
         exemplar_vectors=[(rng.choice(areas), None, direction()) for _ in range(25)],
     )

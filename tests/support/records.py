@@ -110,7 +110,9 @@ def api_record(
     milliseconds = modified and (day(modified) - day("1970-01-01")).days * 86_400_000
     groups = [
         {
-            "external-ids": {"external-id": [{"external-id-type": "doi", "external-id-value": doi}]},
+            "external-ids": {
+                "external-id": [{"external-id-type": "doi", "external-id-value": doi}]
+            },
             "work-summary": [{"publication-date": date(published)}],
         }
         for doi, published in works

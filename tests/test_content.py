@@ -1,4 +1,4 @@
-"""The text models, judged by held-out accuracy, and the tables that only ever grow."""
+"""The text models, measured by held-out accuracy, and the tables that only ever grow."""
 
 import json
 

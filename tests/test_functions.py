@@ -153,6 +153,11 @@ def test_a_tied_vote_goes_to_the_earlier_label(evaluate):
     assert [(winner.label, winner.votes) for winner in winners] == [("b", 2), ("a", 3)]
 
 
+def test_run_lengths(evaluate):
+    runs = evaluate(arrays.run_lengths("value"), [list("aabccc"), []], "array<string>")
+    assert runs == [[("a", 2), ("b", 1), ("c", 3)], []]
+
+
 def test_a_usable_vector_is_whole_finite_and_not_zero(spark):
     unusable = [None, [1.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = spark.createDataFrame([(v,) for v in [[0.0, 1e-300], *unusable]], "v array<double>")

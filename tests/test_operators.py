@@ -92,12 +92,13 @@ def test_similar_texts_are_all_found(spark, rng, max_distance, direct_limit):
     def mistyped(text: str) -> str:
         for _ in range(rng.randrange(5)):
             at = rng.randrange(len(text) + 1)
-            text = text[:at] + rng.choice(["", rng.choice(alphabet)]) + text[at + rng.randrange(2) :]
+            inserted, deleted = rng.choice(["", rng.choice(alphabet)]), rng.randrange(2)
+            text = text[:at] + inserted + text[at + deleted :]
         return text
 
     originals = ["".join(rng.choices(alphabet, k=length)) for length in (0, 3, 5, 9, 14, 23, 70)]
     texts = sorted({(rng.randrange(120), mistyped(rng.choice(originals))) for _ in range(200)})
-    groups = {"all": range(120), "few": range(0, 120, 12)}
+    groups = {"most": range(100), "overlapping": range(20, 120), "few": range(0, 120, 12)}
     memberships = [(group, member) for group, members in groups.items() for member in members]
 
     found = similar_in_groups(
@@ -140,7 +141,8 @@ def test_page_rank_with_cycles_and_dead_ends(spark, rng, iterations):
 @pytest.mark.parametrize("hub_degree", [1_000, 40, 2])
 def test_common_neighbours_are_exact_with_no_few_and_too_many_hubs(spark, rng, hub_degree):
     nodes = [rng.randrange(2**20) for _ in range(700)]
-    pairs = [rng.sample(nodes, 2) for _ in range(500)]
+    team = nodes[3:30]
+    pairs = [rng.sample(nodes, 2) for _ in range(500)] + list(itertools.combinations(team, 2))
     pairs += [(hub, other) for hub in nodes[:4] for other in rng.sample(nodes[4:], 300)]
     links = {tuple(sorted(pair)) for pair in [*pairs, nodes[:2]] if pair[0] != pair[1]}
     around = defaultdict(set)
@@ -148,6 +150,7 @@ def test_common_neighbours_are_exact_with_no_few_and_too_many_hubs(spark, rng, h
         around[a].add(b)
         around[b].add(a)
     seekers = sorted(set(nodes[::2]))
+    described = [(node, node in seekers, -1 if node in team else node) for node in set(nodes)]
 
     expected = []
     for node in seekers:
@@ -157,7 +160,7 @@ def test_common_neighbours_are_exact_with_no_few_and_too_many_hubs(spark, rng, h
 
     found = top_common_neighbours(
         inline_table(spark, links, "a bigint, b bigint"),
-        inline_table(spark, [(node,) for node in seekers], "node bigint"),
+        inline_table(spark, described, "node bigint, is_seeker boolean, clique bigint"),
         3,
         hub_degree,
     )

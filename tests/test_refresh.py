@@ -104,6 +104,16 @@ def test_a_failed_table_is_reported_and_its_dependents_are_skipped(spark, tiny,
     assert unpublished == {"dim_institution", "fact_collaboration", "fact_collaboration_novelty"}
 
 
+def test_a_missing_url_is_listed_among_the_tests_but_blocks_nothing(spark, raw_tables, warehouse):
+    data_dir = raw_tables(article_records=[article("10.1/a", author("Ada One", NORTH))])
+    findings = refresh.check_star_schema(spark, data_dir, warehouse.root)
+    failed = findings.where("failed_rows > 0")
+    assert tuples(failed) == [("dim_article", "not_null", "url", 1, False)]
+    kinds = {"not_null", "key", "unique", "accepted_values", "relationship"}
+    assert {row.test for row in findings.collect()} == kinds
+    assert all(warehouse.table(recipe.__name__).exists() for recipe in tables.STAR)
+
+
 def test_switched_runs_report_what_ran_and_what_is_stored(spark, tiny):
     never = {"fill_article_vectors", "classify_article_language"}
     second = {"author_components", "classify_research_area"}

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bylines.queries import streams
 from bylines.sources.raw import read_source, source_path
@@ -72,8 +73,9 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward, warehouse, tmp
 
     assert len(finished_batches(warehouse)) == 3
     expected = awkward.table(name)
-    columns = [c.replace("record_md5", "md5(record_json) record_md5") for c in expected.column_names]
-    assert_same_rows(result.selectExpr(*columns), expected)
+    if "record_json" in result.columns:
+        result = result.withColumn("record_md5", F.md5("record_json"))
+    assert_same_rows(result.select(*expected.column_names), expected)
 
 
 def test_a_replay_has_several_batches_and_is_not_counted_twice(spark, tiny, warehouse):
