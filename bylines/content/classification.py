@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from bylines.functions.arrays import constant_array
 from bylines.functions.identifiers import UNKNOWN
 from bylines.functions.text import has_letter, letter_trigrams, without_markup, words
-from bylines.sources.scratch import materialize
 
 _BUCKETS = 2**16
 _MAX_LABELS = 500
@@ -36,7 +35,7 @@ class TextClassifier:
 
         It is ``UNKNOWN`` for a text without letters, and if there was nothing to learn from.
         """
-        examples = materialize(labelled.where(F.isnotnull("label") & has_letter("language_input")))
+        examples = labelled.where(F.isnotnull("label") & has_letter("language_input"))
         names = _commonest_labels(examples)
         answer, scored = F.lit(names[0] if names else UNKNOWN), texts
         if len(names) > 1:

@@ -1,7 +1,7 @@
 """Expressions on arrays."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,14 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` mentions it.
+
+    Spark shares common subexpressions, but not inside the lambda of an array function.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def majority(ranked: Column | str) -> Column:
     """The most frequent ``label`` of a list and its ``votes``; a tie goes to the earlier one."""
 
@@ -35,8 +43,7 @@ def run_lengths(values: str) -> Column:
 
         return F.transform(ends, run)
 
-    # As the only entry of a list, the ends are computed once instead of once for every run.
-    return F.transform(F.array(F.array_compact(F.transform(values, end_of_run))), runs)[0]
+    return let(F.array_compact(F.transform(values, end_of_run)), runs)
 
 
 def is_usable_vector(vector: Column | str, dimensions: int) -> Column:

@@ -23,18 +23,14 @@ _MILLISECONDS_PER_DAY = 86_400_000
 
 def iso_day(path: str) -> Reader:
     """The day of an ISO 8601 string. A time without an offset is taken to be UTC."""
-
-    def reader(node: Node) -> str:
-        written = node.at(path).as_text()
-        with_seconds = f"regexp_replace({written}, '^(.{{16}})([Z+-])', '$1:00$2')"
-        zoned = _day_of_epoch(f"unix_millis(try_cast({with_seconds} AS TIMESTAMP_LTZ))")
-        unzoned = f"CAST(try_cast({written} AS TIMESTAMP_NTZ) AS DATE)"
-        return (
-            f"CASE WHEN {written} RLIKE r'{_ZONED}' THEN {zoned} "
-            f"WHEN {written} RLIKE r'{_UNZONED}' AND {written} >= '0001' THEN {unzoned} END"
-        )
-
-    return reader
+    with_seconds = "regexp_replace(iso, '^(.{16})([Z+-])', '$1:00$2')"
+    zoned = _day_of_epoch(f"unix_millis(try_cast({with_seconds} AS TIMESTAMP_LTZ))")
+    unzoned = "CAST(try_cast(iso AS TIMESTAMP_NTZ) AS DATE)"
+    day = (
+        f"CASE WHEN iso RLIKE r'{_ZONED}' THEN {zoned} "
+        f"WHEN iso RLIKE r'{_UNZONED}' AND iso >= '0001' THEN {unzoned} END"
+    )
+    return lambda node: _let("iso", node.at(path).as_text(), day)
 
 
 def epoch_day(path: str) -> Reader:
@@ -93,10 +89,15 @@ def registry_day(path: str) -> Reader:
 def _day_of_epoch(milliseconds: str) -> str:
     day = f"date_from_unix_date(CAST(floor(ms / {_MILLISECONDS_PER_DAY}) AS INT))"
     in_range = f"ms >= {_FIRST_MILLISECOND} AND ms <= {_LAST_MILLISECOND}"
-    return f"transform(array({milliseconds}), ms -> IF({in_range}, {day}, NULL))[0]"
+    return _let("ms", milliseconds, f"IF({in_range}, {day}, NULL)")
 
 
 def _calendar_day(year: str, month: str, day: str) -> str:
     year, month, day = (f"try_cast({part} AS INT)" for part in (year, month, day))
-    midnight = f"try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0)"
-    return f"IF({year} >= 1 AND {year} <= 9999, CAST({midnight} AS DATE), NULL)"
+    midnight = f"try_make_timestamp_ntz(yyyy, {month}, {day}, 0, 0, 0)"
+    return _let("yyyy", year, f"IF(yyyy >= 1 AND yyyy <= 9999, CAST({midnight} AS DATE), NULL)")
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for a ``value`` that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -10,8 +10,8 @@ def words(text: Column | str, min_length: int) -> Column:
 
 
 def letter_trigrams(text: Column | str) -> Column:
-    """All overlapping triples of characters, with one space before, between and after words."""
-    spaced = F.concat(F.lit(" "), F.array_join(words(text, 1), " "), F.lit(" "))
+    """All overlapping triples of characters in the distinct words, with spaces around each."""
+    spaced = F.concat(F.lit(" "), F.array_join(F.array_distinct(words(text, 1)), " "), F.lit(" "))
     return F.regexp_extract_all(spaced, F.lit("(?=(...))"))
 
 

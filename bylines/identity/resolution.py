@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bylines.functions.identifiers import UNKNOWN, is_member
@@ -18,25 +18,34 @@ GRACE_MONTHS = 12
 def affiliation_months(employments: DataFrame, works: DataFrame, as_of: datetime.date) -> DataFrame:
     """The months before ``as_of`` in which a researcher counts as affiliated with a member.
 
-    No month lies before the researcher's first dated work. Each employment is expanded in its
-    own row, instead of being joined to a calendar.
+    No month lies before the researcher's first dated work. Overlapping employments are trimmed
+    before they are expanded, so the months need neither a calendar to join nor a shuffle.
     """
     debuts = works.groupBy("orcid_id").agg(F.min("publication_date").alias("debut")).dropna()
     at_members = employments.where(F.isnotnull("member_sid"))
     first_day = F.greatest(F.lit(EARLIEST_EMPLOYMENT), "debut", "start_date")
     last_day = F.least(F.date_sub(F.lit(as_of), 1), F.add_months("end_date", GRACE_MONTHS))
-    first_month, last_month = F.trunc(first_day, "month"), F.trunc(last_day, "month")
-    offsets = F.sequence(F.lit(0), F.months_between(last_month, first_month).cast("int"))
-    return (
+    spans = (
         lookup(at_members, debuts, ["orcid_id"], "inner")
         .where(first_day <= last_day)
-        .withColumn("offset", F.explode(offsets))
-        .select(
+        .groupBy(
             F.md5("orcid_id").alias("author_sid"),
             F.col("member_sid").alias("institution_sid"),
-            F.add_months(first_month, "offset").alias("month_start"),
+            F.trunc(first_day, "month").alias("first_month"),
         )
-        .distinct()
+        .agg(F.trunc(F.max(last_day), "month").alias("last_month"))
+    )
+
+    # A window holds at most one span per calendar month, however many employments there are.
+    career = Window.partitionBy("author_sid", "institution_sid").orderBy("first_month")
+    covered = F.max("last_month").over(career.rowsBetween(Window.unboundedPreceding, -1))
+    offsets = F.sequence(F.lit(0), F.months_between("last_month", "first_new_month").cast("int"))
+    return (
+        spans.withColumn("first_new_month", F.greatest("first_month", F.add_months(covered, 1)))
+        .where("first_new_month <= last_month")
+        .withColumn("offset", F.explode(offsets))
+        .withColumn("month_start", F.add_months("first_new_month", "offset"))
+        .select("author_sid", "institution_sid", "month_start")
     )
 
 

@@ -12,17 +12,16 @@ from bylines.functions import json
 from bylines.operators.joins import lookup
 from bylines.operators.pagerank import page_rank
 from bylines.sources.scratch import materialize
-from bylines.staging.articles import ATTRIBUTES
-from bylines.staging.records import with_fields
+from bylines.staging.articles import ATTRIBUTES, PUBLICATION_DATE
 
+_CITATION = json.struct(ref_doi=json.text("DOI"), ref_article_title=json.text("article-title"))
 
-def citation_index(articles: DataFrame) -> DataFrame:
-    """What the other functions here need to know about each article."""
-    entry = json.struct(ref_doi=json.text("DOI"), ref_article_title=json.text("article-title"))
-    parsed = with_fields(
-        articles, title=ATTRIBUTES["title"], references=json.items("reference", entry)
-    )
-    return parsed.select("article_sid", "article_doi", "title", "publication_date", "references")
+# What the ``index`` that the functions here take must know about each article.
+CITATION_FIELDS = {
+    "title": ATTRIBUTES["title"],
+    "publication_date": PUBLICATION_DATE,
+    "citations": json.items("reference", _CITATION),
+}
 
 
 def cited_counts(index: DataFrame) -> DataFrame:
@@ -83,7 +82,7 @@ def citing_counts(index: DataFrame) -> DataFrame:
 
 def influence(index: DataFrame) -> DataFrame:
     """PageRank over the citations by DOI, and the number of articles that cite each directly."""
-    dois = "array_distinct(transform(array_compact(references.ref_doi), doi -> lower(doi)))"
+    dois = "array_distinct(transform(array_compact(citations.ref_doi), doi -> lower(doi)))"
     cited = index.selectExpr("article_sid AS node", f"explode({dois}) AS article_doi")
     targets = index.selectExpr("article_doi", "article_sid AS target")
     graph = materialize(
@@ -102,7 +101,7 @@ def influence(index: DataFrame) -> DataFrame:
 def _pointers(index: DataFrame, doi: Column) -> DataFrame:
     """What each article points to: a ``cited_sid`` and its ``title``, or only a ``title``."""
     references = index.select(
-        "article_sid", "publication_date", F.col("title").alias("own_title"), F.inline("references")
+        "article_sid", "publication_date", F.col("title").alias("own_title"), F.inline("citations")
     ).withColumn("article_doi", doi)
     targets = index.selectExpr("article_doi", "article_sid AS cited_sid", "title")
     # Most references have no DOI, and as nulls they would all be shuffled to one task.

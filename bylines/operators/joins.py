@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 TILE_KEYS = ["_tile_row", "_tile_column"]
 _ANY_NUMBER_OF_PARTITIONS = 2**30
 
+# Some tens of megabytes for a table of a few ids.
+_BROADCAST_ROWS = 1_000_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session of ``rows`` gives a shuffle."""
@@ -23,6 +26,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow table for broadcast if its counted rows allow; else a join shuffles it.
+
+    Adaptive execution comes to the same decision, but only after shuffling the other side too.
+    """
+    return F.broadcast(keys) if row_count <= _BROADCAST_ROWS else keys
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows for each key.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.operators.joins import TILE_KEYS, spread, tiled
+from bylines.operators.ranking import top_per_key
 from bylines.sources.scratch import materialize
 
 # The task code travels with the job, so executors do not need this package.
@@ -70,10 +71,13 @@ def nearest_in_groups(
         for side in tiled(queries, candidates, ["group"], tile_size)
     )
     schema = queries.select(*key).schema.toDDL() + f", neighbours {_neighbours_type(candidates)}"
+    by_tile = asking.cogroup(offered).applyInArrow(search, schema)
+
+    # The best neighbours lie in the tiles whose own best is best, so only those are gathered.
+    tile_order = [F.expr("neighbours[0].cosine").desc(), F.expr("neighbours[0].label")]
     ranked = F.sort_array(F.transform(F.flatten(F.collect_list("neighbours")), flipped))
     return (
-        asking.cogroup(offered)
-        .applyInArrow(search, schema)
+        top_per_key(by_tile, key, tile_order, count, "tile_rank")
         .groupBy(*key)
         .agg(F.transform(F.slice(ranked, 1, count), flipped).alias("neighbours"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions.arrays import constant_array
-from bylines.operators.joins import fan_out_join, lookup, spread, tiled_join
+from bylines.operators.joins import broadcast_if_small, fan_out_join, lookup, spread, tiled_join
 from bylines.sources.scratch import materialize
 
 
@@ -40,7 +40,7 @@ def similar_in_groups(
         ``distance``.
     """
     entries = materialize(lookup(memberships, _with_character_sets(texts), ["id"], "inner"))
-    large_groups = (
+    large_groups = materialize(
         entries.groupBy("group")
         .agg(F.count("*").alias("size"), F.min(F.xxhash64("id")).alias("bundle"))
         .where(F.col("size") > direct_limit)
@@ -50,9 +50,10 @@ def similar_in_groups(
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return _side(rows, "low", may_be_low), _side(rows, "high", may_be_high)
 
-    if large_groups.isEmpty():
+    large_count = large_groups.count()
+    if large_count == 0:
         return _compare_directly(*sides(entries), max_distance)
-    bundled = materialize(lookup(entries, large_groups, ["group"]))
+    bundled = lookup(entries, broadcast_if_small(large_groups, large_count), ["group"])
     small, large = bundled.where("bundle IS NULL"), bundled.where("bundle IS NOT NULL")
     direct = _compare_directly(*sides(small), max_distance)
     return direct.unionByName(_compare_by_segments(*sides(large), max_distance))

@@ -7,6 +7,7 @@ an exact search for a few hundred vectors rather than guessed.
 
 import logging
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from bylines.operators.joins import spread
 from bylines.operators.nearest import nearest, nearest_in_groups
 from bylines.operators.ranking import top_per_key
-from bylines.sources.inline import inline_table
 from bylines.sources.scratch import materialize
 
 _VECTORS_PER_CELL = 1_000
@@ -64,8 +64,9 @@ def _cell_centres(vectors: DataFrame) -> DataFrame:
     )
     model = KMeans(k=cells, initMode="random", maxIter=6, seed=0).fit(unit)
     # A cell whose vectors cancel out has no direction; any other one serves as its centre.
-    centres = [(c if c.any() else c + 1).tolist() for c in model.clusterCenters()]
-    return inline_table(vectors.sparkSession, enumerate(centres), "label int, vector array<double>")
+    centres = [centre if centre.any() else centre + 1 for centre in model.clusterCenters()]
+    table = pa.table({"label": range(len(centres)), "vector": centres})
+    return vectors.sparkSession.createDataFrame(table)
 
 
 def _probes_for_recall(

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bylines.operators.joins import broadcast_if_small
 from bylines.sources.inline import inline_table
 from bylines.sources.scratch import materialize
 from bylines.sources.store import Table, UpsertTable
@@ -13,9 +14,6 @@ from bylines.staging.articles import RECORD_PRECEDENCE, current_records, dated_r
 
 TABLE = "current_records"
 
-# Up to this many DOIs are sent to the stored records, which then need no shuffle.
-_BROADCAST_DOIS = 1_000_000
-
 log = logging.getLogger(__name__)
 
 
@@ -39,8 +37,8 @@ def merge_delivery(raw: DataFrame, target: Table) -> MergeCounts:
     records = materialize(dated_records(raw).select("article_doi", *RECORD_PRECEDENCE))
     delivered = records.count()
 
-    dois = records.select("article_doi")
-    dois = F.broadcast(dois) if delivered <= _BROADCAST_DOIS else dois.distinct()
+    # The DOIs of a small delivery are sent to the stored records, which then need no shuffle.
+    dois = broadcast_if_small(records.select("article_doi").distinct(), delivered)
     stored = target.read() if target.exists() else records.limit(0)
     version = F.struct(*RECORD_PRECEDENCE)
     held = current_records(stored.join(dois, "article_doi", "left_semi"))

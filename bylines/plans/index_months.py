@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bylines.functions import json
 from bylines.functions.identifiers import UNKNOWN, surrogate_id
 from bylines.sources.store import APPEND, Table
-from bylines.staging.articles import ATTRIBUTES, dated_records, with_bylines
+from bylines.staging.articles import ATTRIBUTES, BYLINE_FIELDS, dated_records, with_ids
 from bylines.staging.members import Members
 from bylines.staging.records import with_fields
 
@@ -46,8 +46,9 @@ def flatten_deliveries(records: DataFrame, members: Members) -> DataFrame:
     """
     name = F.col("author_full_name")
     author_sid = F.when(name == "", UNKNOWN).otherwise(surrogate_id(name, "orcid_id"))
+    fields = {**BYLINE_FIELDS, **ATTRIBUTES, "references_json": json.verbatim("reference")}
     return (
-        with_fields(with_bylines(records), **ATTRIBUTES, references_json=json.verbatim("reference"))
+        with_ids(with_fields(records, **fields))
         .select("*", F.posexplode_outer("authors").alias("author_index", "author"))
         .withColumn("affiliation_name", F.explode_outer("author.affiliations"))
         .select("*", "author.orcid_id", "author.author_full_name")

@@ -84,7 +84,7 @@ def full_refresh(
     run_id = _refresh_id(spark, data_dir, as_of)
     run = StoredRun(spark, data_dir, output_dir, stored, run_id=run_id, as_of=as_of)
     if not all(map(run.is_done, stored)):
-        tables.parse_sources(run, with_outside_articles=True)
+        tables.parse_sources(run, tables.STAGING_FIELDS | tables.STAR_FIELDS)
         for phase in phases:
             run.keep_all(*phase)
     return _row_count_report(run, REPORTED)
@@ -96,7 +96,7 @@ def build_staging_layer(
     """Replace all staging tables, and return the ``row_count`` of each."""
     verify_schemas(spark, data_dir, (*_PEOPLE_SOURCES, "open_access_records", "area_exemplars"))
     run = StoredRun(spark, data_dir, output_dir, tables.STAGING)
-    tables.parse_sources(run)
+    tables.parse_sources(run, tables.STAGING_FIELDS)
     run.keep_all(*tables.STAGING)
     return _row_count_report(run, tables.STAGING)
 
@@ -180,7 +180,7 @@ def _build_star(
             if must_pass:
                 raise
 
-    tables.parse_sources(run, with_outside_articles=True)
+    tables.parse_sources(run, tables.STAR_FIELDS)
     side_by_side(spark, attempt, tables.STAR)
     return {recipe.__name__: run.audits.get(recipe) for recipe in tables.STAR}
 

@@ -8,7 +8,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bylines.concurrency import side_by_side
+from bylines.concurrency import job_description, side_by_side
 from bylines.sources.raw import read_source
 from bylines.sources.scratch import materialize
 
@@ -46,7 +46,8 @@ class Run:
             result = self._kept.setdefault(recipe, Future())
         if is_first:
             try:
-                result.set_result(self._compute(recipe))
+                with job_description(self.spark, recipe.__name__):
+                    result.set_result(self._compute(recipe))
             except BaseException as error:
                 result.set_exception(error)
         return result.result()

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from bylines.operators.checks import Audit, audit
 from bylines.plans import tables
 from bylines.plans.run import DEFAULT_AS_OF, Recipe, Result, Run
-from bylines.sources.scratch import materialize
 from bylines.sources.store import APPEND, REPLACE, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,9 +68,7 @@ class StoredRun(Run):
     def pending(self, recipe: Recipe, articles: DataFrame) -> DataFrame:
         if recipe not in self._store:
             return articles
-        missing = materialize(self.table(recipe).missing(articles, ["article_doi"]))
-        log.info("%s: %d articles are pending", recipe.__name__, missing.count())
-        return missing
+        return self.table(recipe).missing(articles, ["article_doi"])
 
     def _compute(self, recipe: Callable[[Run], Result]) -> Result:
         if recipe in self._store and not self.is_done(recipe):

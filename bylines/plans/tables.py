@@ -4,6 +4,8 @@ A recipe takes ``run.plan`` of an input that it reads once, so that Spark can fu
 prune columns, and ``run.keep`` of one that it reads repeatedly.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from bylines.content import areas, classification, embedding, keywords
@@ -14,25 +16,38 @@ from bylines.network import citing
 from bylines.operators.checks import Expectations
 from bylines.plans import harvest
 from bylines.plans.run import Run
+from bylines.sources.scratch import materialize
 from bylines.staging import articles, authors, open_access, references, researchers, texts
+from bylines.staging.current import CurrentArticles, Fields
 from bylines.staging.members import Members
 from bylines.star import bands, dimensions, facts
 from bylines.star.expectations import star_expectations
 
+# The fields of an article record that each layer reads.
+STAGING_FIELDS = articles.BYLINE_FIELDS | articles.DESCRIPTION_FIELDS | texts.TEXT_FIELDS
+STAR_FIELDS = dimensions.DIM_ARTICLE_FIELDS | texts.LANGUAGE_FIELDS | citing.CITATION_FIELDS
+
+log = logging.getLogger(__name__)
 
-def parse_sources(run: Run, with_outside_articles: bool = False) -> None:
-    """Keep the parsed sources, so that the many tables of a large job read the raw ones once.
+
+def parse_articles(run: Run, fields: Fields) -> None:
+    """Parse the articles once for all tables that read some of ``fields``.
 
     Only the language model needs the articles from outside the alliance.
     """
+    learns_languages = texts.LANGUAGE_FIELDS.keys() <= fields.keys()
+    also_outside = texts.LANGUAGE_FIELDS if learns_languages else None
+    run.keep(current_articles).parse_ahead(fields, also_outside)
+
 
-    def parse_articles(run: Run) -> None:
-        if with_outside_articles:
-            run.keep(current_articles)
-        run.keep(member_articles)
+def parse_sources(run: Run, fields: Fields) -> None:
+    """``parse_articles`` and, at the same time, the researcher records."""
+
+    def parsed_articles(run: Run) -> None:
+        parse_articles(run, fields)
         run.keep(member_bylines)
 
-    run.keep_all(parse_articles, researcher_profiles, researcher_works, researcher_employments)
+    run.keep_all(parsed_articles, researcher_profiles, researcher_works, researcher_employments)
 
 
 # Articles
@@ -42,24 +57,16 @@ def members(run: Run) -> Members:
     return Members(run.source("institutions"))
 
 
-def current_records(run: Run) -> DataFrame:
-    return articles.current_records(articles.dated_records(run.source("article_records")))
-
+def current_articles(run: Run) -> CurrentArticles:
+    return CurrentArticles(run.source("article_records"), run.keep(members))
 
-def current_articles(run: Run) -> DataFrame:
-    parsed = articles.with_bylines(run.plan(current_records))
-    return articles.with_institutions(parsed, run.keep(members))
 
-
-def member_articles(run: Run) -> DataFrame:
-    return articles.member_articles(run.plan(current_articles))
+def member_articles(run: Run, fields: Fields) -> DataFrame:
+    return run.keep(current_articles).of_members(fields)
 
 
 def member_bylines(run: Run) -> DataFrame:
-    """The member articles without their JSON text."""
-    return run.plan(member_articles).select(
-        "article_doi", "article_sid", "publication_date", "index_date", "cited_count", "authors"
-    )
+    return member_articles(run, articles.BYLINE_FIELDS)
 
 
 def select_member_articles(run: Run) -> DataFrame:
@@ -71,19 +78,19 @@ def flatten_article_authors(run: Run) -> DataFrame:
 
 
 def article_attributes(run: Run) -> DataFrame:
-    return articles.attributes(run.plan(member_articles))
+    return articles.attributes(member_articles(run, articles.DESCRIPTION_FIELDS))
 
 
 def article_references(run: Run) -> DataFrame:
-    return references.reference_rows(run.plan(member_articles))
+    return references.reference_rows(member_articles(run, references.REFERENCE_FIELDS))
 
 
 def reference_text(run: Run) -> DataFrame:
-    return references.reference_texts(run.plan(member_articles))
+    return references.reference_texts(member_articles(run, references.REFERENCE_FIELDS))
 
 
 def article_text_inputs(run: Run) -> DataFrame:
-    return texts.article_texts(run.plan(member_articles))
+    return texts.article_texts(member_articles(run, texts.TEXT_FIELDS))
 
 
 def exemplars(run: Run) -> DataFrame:
@@ -113,7 +120,7 @@ def coauthor_edges(run: Run) -> DataFrame:
 
 
 def citation_index(run: Run) -> DataFrame:
-    return citing.citation_index(run.plan(member_articles))
+    return member_articles(run, citing.CITATION_FIELDS)
 
 
 def cited_member_count(run: Run) -> DataFrame:
@@ -199,7 +206,9 @@ def resolved_collaborations(run: Run) -> DataFrame:
 def fill_article_vectors(run: Run) -> DataFrame:
     inputs = run.plan(article_text_inputs).select("article_doi", "embedding_input")
     unembedded = embedding.without_vector(inputs, run.source("article_vectors"))
-    return embedding.with_embedding(run.pending(fill_article_vectors, unembedded))
+    pending = materialize(run.pending(fill_article_vectors, unembedded))
+    log.info("fill_article_vectors: %d articles are pending", pending.count())
+    return embedding.with_embedding(pending)
 
 
 def embed_exemplars(run: Run) -> DataFrame:
@@ -223,14 +232,13 @@ def member_areas(run: Run) -> DataFrame:
 
 
 def language_inputs(run: Run) -> DataFrame:
-    inputs = texts.with_language_input(run.plan(current_articles))
-    return inputs.select("article_doi", "is_member_article", "declared_language", "language_input")
+    return texts.language_inputs(member_articles(run, texts.LANGUAGE_FIELDS))
 
 
 def classify_article_language(run: Run) -> DataFrame:
-    inputs = run.keep(language_inputs)
-    pending = run.pending(classify_article_language, inputs.where("is_member_article"))
-    outside = inputs.where("NOT is_member_article")
+    parse_articles(run, texts.LANGUAGE_FIELDS)
+    pending = run.pending(classify_article_language, run.plan(language_inputs))
+    outside = texts.language_inputs(run.keep(current_articles).outside(texts.LANGUAGE_FIELDS))
     return classification.languages(pending, outside, run.plan(exemplars))
 
 
@@ -285,9 +293,10 @@ def expectations(run: Run) -> dict[str, Expectations]:
 
 
 def dim_article(run: Run) -> DataFrame:
-    run.keep(current_articles)
+    parse_articles(run, dimensions.DIM_ARTICLE_FIELDS | texts.LANGUAGE_FIELDS)
+    described = member_articles(run, dimensions.DIM_ARTICLE_FIELDS)
     languages, vectors = run.plan(classify_article_language), run.source("article_vectors")
-    return dimensions.dim_article(run.plan(member_articles), languages, vectors)
+    return dimensions.dim_article(described, languages, vectors)
 
 
 def dim_author(run: Run) -> DataFrame:
@@ -313,13 +322,13 @@ def dim_bands(run: Run) -> DataFrame:
 
 
 def fact_collaboration(run: Run) -> DataFrame:
-    parse_sources(run, with_outside_articles=True)
+    parse_sources(run, dimensions.DIM_ARTICLE_FIELDS | texts.LANGUAGE_FIELDS)
     inputs = run.keep_all(resolved_measures, resolved_seeking, resolved_spans, dim_article)
     return facts.fact_collaboration(*inputs)
 
 
 def fact_article(run: Run) -> DataFrame:
-    parse_sources(run)
+    parse_sources(run, articles.BYLINE_FIELDS | citing.CITATION_FIELDS)
     inputs = run.keep_all(
         resolved_measures, resolved_novelty, resolved_spans, resolved_rates, cited_member_count
     )

@@ -37,7 +37,7 @@ def article_research_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_area_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A research area for every member article from its own words, with or without a vector."""
     run = Run(spark, data_dir)
-    articles = run.plan(tables.language_inputs).where("is_member_article")
+    articles = run.plan(tables.language_inputs)
     return classification.areas_from_text(articles, run.plan(tables.exemplars))
 
 

@@ -11,9 +11,8 @@ from bylines.operators import checks
 from bylines.plans import tables
 from bylines.plans.run import Run
 from bylines.sources.scratch import materialize
-from bylines.staging.articles import DECLARED_LANGUAGE
+from bylines.staging.articles import BYLINE_FIELDS, DECLARED_LANGUAGE
 from bylines.staging.authors import authorships
-from bylines.staging.records import with_fields
 from bylines.star.dimensions import ENGLISH
 
 # The raw tables that outside sources keep adding to, each with its key column.
@@ -47,8 +46,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The institution ids and declared languages of member articles, counted and tested."""
     run = Run(spark, data_dir)
-    parsed = with_fields(run.plan(tables.member_articles), declared_language=DECLARED_LANGUAGE)
-    articles = materialize(parsed.drop("record_json"))
+    fields = {**BYLINE_FIELDS, "declared_language": DECLARED_LANGUAGE}
+    articles = materialize(tables.member_articles(run, fields))
     institutions = [*run.keep(tables.members).sids, OTHER, UNKNOWN]
     results = {
         "institution": checks.value_counts(

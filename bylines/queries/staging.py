@@ -22,7 +22,8 @@ def flatten_article_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's stated and index date, and its publication date: the earliest of seven."""
-    return articles.article_dates(tables.current_records(Run(spark, data_dir)))
+    records = articles.dated_records(Run(spark, data_dir).source("article_records"))
+    return articles.article_dates(articles.current_records(records))
 
 
 def article_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def open_access_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every affiliation text ever delivered, the member it names and its number of articles."""
     run = Run(spark, data_dir)
-    versions = articles.authored_versions(run.source("article_records"))
+    versions = articles.versions(run.source("article_records"), affiliations=articles.AFFILIATIONS)
     return authors.affiliation_matches(versions, run.keep(tables.members))
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     # Size estimates are far too low after an explode, so only measured sizes decide a broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    # A join whose measured partitions are all this small hashes one side instead of sorting both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A JSON object that repeats a key is still an object; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A refresh generates some thousand classes, and by default only 100 are kept compiled.

@@ -22,6 +22,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for wide rows of which each reader needs only a few columns."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new, empty folder that all executors can reach."""
     return f"{_checkpoint_root(spark)}/tables-{uuid.uuid4().hex}"

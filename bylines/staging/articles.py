@@ -1,4 +1,4 @@
-"""From deliveries of article metadata to one parsed row per article.
+"""The fields of an article record, and the versions in which an article is delivered.
 
 An article is a lower-cased DOI. It is usually delivered several times, and all its facts come from
 its *current record*: the readable delivery with the latest index date, then the greatest JSON
@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions import dates, json
-from bylines.functions.identifiers import UNKNOWN, author_id, find_registry_id, is_member
+from bylines.functions.identifiers import UNKNOWN, author_id, find_registry_id
 from bylines.functions.names import full_name
-from bylines.operators.filters import where_computed
 from bylines.operators.ranking import best_per_key
 from bylines.staging.members import Members
 from bylines.staging.records import on_all_cores, readable, with_fields
@@ -48,12 +47,21 @@ _AUTHOR = json.struct(
 )
 
 INDEX_DATE = dates.article_day("indexed")
+PUBLICATION_DATE = dates.earliest_article_day(*DATE_FIELDS)
+AUTHORS = json.items("author", _AUTHOR)
+AFFILIATIONS = json.flattened(json.items("author", json.items("affiliation", json.text("name"))))
+DECLARED_LANGUAGE = json.text("language")
+
 FACTS = {
-    "publication_date": dates.earliest_article_day(*DATE_FIELDS),
+    "publication_date": PUBLICATION_DATE,
     "cited_count": json.integer_or_digits("is-referenced-by-count"),
 }
-AUTHORS = json.items("author", _AUTHOR)
-DECLARED_LANGUAGE = json.text("language")
+BYLINE_FIELDS = {**FACTS, "authors": AUTHORS}
+DESCRIPTION_FIELDS = {
+    **ATTRIBUTES,
+    "reference_count": json.length("reference"),
+    "publication_date": PUBLICATION_DATE,
+}
 
 
 def versions(raw: DataFrame, **fields: json.Reader) -> DataFrame:
@@ -67,22 +75,17 @@ def dated_records(raw: DataFrame) -> DataFrame:
 
 
 def current_records(records: DataFrame) -> DataFrame:
-    """The ``article_doi``, ``index_date`` and ``record_json`` of each article's current record."""
-    candidates = records.select("article_doi", *RECORD_PRECEDENCE)
-    return best_per_key(candidates, ["article_doi"], [F.desc(c) for c in RECORD_PRECEDENCE])
+    """The current one of each article's ``dated_records``."""
+    return best_per_key(records, ["article_doi"], [F.desc(c) for c in RECORD_PRECEDENCE])
 
 
 def article_dates(records: DataFrame) -> DataFrame:
     """The day on which each record says it was published, and the earliest day that it names."""
-    dated = with_fields(records, published_date=dates.earliest_article_day("published"), **FACTS)
+    published = dates.earliest_article_day("published")
+    dated = with_fields(records, published_date=published, publication_date=PUBLICATION_DATE)
     return dated.select("article_doi", "published_date", "index_date", "publication_date")
 
 
-def with_bylines(records: DataFrame) -> DataFrame:
-    """Add the ``article_sid``, the ``FACTS`` and the identified ``authors`` of each record."""
-    return with_ids(with_fields(records, **FACTS, authors=AUTHORS))
-
-
 def authored_versions(raw: DataFrame, **fields: json.Reader) -> DataFrame:
     """The ``versions`` with their ``article_sid`` and identified ``authors``."""
     return with_ids(versions(on_all_cores(raw), authors=AUTHORS, **fields))
@@ -108,9 +111,9 @@ def with_ids(records: DataFrame) -> DataFrame:
 
 
 def member_versions(raw: DataFrame, members: Members, **fields: json.Reader) -> DataFrame:
-    """The ``versions`` in which an affiliation of one of the ``AUTHORS`` names a member."""
-    authored = versions(on_all_cores(raw), authors=AUTHORS, **fields)
-    return authored.where(members.any_named_in(F.flatten("authors.affiliations")))
+    """The ``versions`` in which one of the ``AFFILIATIONS`` names a member."""
+    placed = versions(on_all_cores(raw), affiliations=AFFILIATIONS, **fields)
+    return placed.where(members.any_named_in("affiliations"))
 
 
 def member_dois(raw: DataFrame, members: Members) -> DataFrame:
@@ -119,33 +122,19 @@ def member_dois(raw: DataFrame, members: Members) -> DataFrame:
 
 
 def with_institutions(articles: DataFrame, members: Members) -> DataFrame:
-    """Give each author their distinct ``institution_sids`` and add ``is_member_article``."""
+    """Give each author ``institution_sids``: one per affiliation, or ``UNKNOWN`` without any."""
 
     def placed(author: Column) -> Column:
         names = author["affiliations"]
-        sids = F.array_distinct(F.transform(names, lambda name: members.institution_of(name)))
+        sids = F.transform(names, lambda name: members.institution_of(name))
         unplaced = F.array(F.lit(UNKNOWN))
         return author.withField(
             "institution_sids", F.when(F.size(names) > 0, sids).otherwise(unplaced)
         )
 
-    has_member = F.exists(F.flatten("authors.institution_sids"), is_member)
-    placed_articles = articles.withColumn("authors", F.transform("authors", placed))
-    return placed_articles.withColumn("is_member_article", has_member)
-
-
-def member_articles(articles: DataFrame) -> DataFrame:
-    """The member articles among ``articles``, which come from ``with_institutions``."""
-    return where_computed(articles, F.col("is_member_article"))
-
-
-def with_attributes(records: DataFrame) -> DataFrame:
-    """Add the ``ATTRIBUTES``, and the ``reference_count``, which is null without a list."""
-    return with_fields(records, **ATTRIBUTES, reference_count=json.length("reference"))
+    return articles.withColumn("authors", F.transform("authors", placed))
 
 
 def attributes(articles: DataFrame) -> DataFrame:
-    """One row of descriptive attributes per article."""
-    return with_attributes(articles).select(
-        "article_sid", "article_doi", *ATTRIBUTES, "reference_count", "publication_date"
-    )
+    """The ``DESCRIPTION_FIELDS`` of each article; ``reference_count`` is null without a list."""
+    return articles.select("article_sid", "article_doi", *DESCRIPTION_FIELDS)

@@ -1,4 +1,8 @@
-"""Who wrote each article, under which name and at which institution."""
+"""Who wrote each member article, under which name and at which institution.
+
+A member article always has authors, so its list is unpacked with the ``_outer`` generators. For
+the plain ones Spark infers a filter on the list's size, which computes the list a second time.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +18,7 @@ KIND_FLAGS = ("is_sole", "is_internal", "is_external", "is_member_collaboration"
 
 def author_affiliations(articles: DataFrame, members: Members) -> DataFrame:
     """One row per author entry and distinct affiliation name; a null name if there is none."""
-    entries = articles.select("*", F.posexplode("authors").alias("author_index", "author"))
+    entries = articles.select("*", F.posexplode_outer("authors").alias("author_index", "author"))
     names = F.explode_outer(F.array_distinct("author.affiliations"))
     return entries.withColumn("affiliation_name", names).select(
         "article_doi",
@@ -34,7 +38,7 @@ def author_affiliations(articles: DataFrame, members: Members) -> DataFrame:
 
 def affiliation_matches(versions: DataFrame, members: Members) -> DataFrame:
     """Each distinct affiliation text, the member it names and the number of its articles."""
-    names = F.array_distinct(F.array_compact(F.flatten("authors.affiliations")))
+    names = F.array_distinct(F.array_compact("affiliations"))
     return (
         versions.select("article_doi", F.explode(names).alias("affiliation_name"))
         .groupBy("affiliation_name")
@@ -47,7 +51,7 @@ def affiliation_matches(versions: DataFrame, members: Members) -> DataFrame:
 
 def author_names(articles: DataFrame) -> DataFrame:
     """Every distinct spelling of every author, with the registry id printed beside it."""
-    entries = articles.select(F.inline("authors"))
+    entries = articles.select(F.inline_outer("authors"))
     return entries.select("author_sid", "author_full_name", "orcid_id").distinct()
 
 
@@ -101,7 +105,8 @@ def named_only(rows: DataFrame) -> DataFrame:
 def coauthor_links(rows: DataFrame) -> DataFrame:
     """The distinct pairs ``author_sid_a < author_sid_b`` who share an article in ``rows``."""
     teams = rows.groupBy("article_sid").agg(F.sort_array(F.collect_set("author_sid")).alias("team"))
-    pairs = pairs_in_list(teams.select("team"), "team")
+    # A team that signs many articles unchanged is paired only once.
+    pairs = pairs_in_list(teams.select("team").distinct(), "team")
     return pairs.selectExpr("low AS author_sid_a", "high AS author_sid_b").distinct()
 
 

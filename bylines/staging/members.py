@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bylines.functions.arrays import constant_array, let
 from bylines.functions.identifiers import OTHER, UNKNOWN
 
 MAX_MEMBERS = 5_000
@@ -16,23 +17,25 @@ class Members:
 
     def __init__(self, institutions: DataFrame):
         spellings = F.array(F.lower("institution_name"), F.lower("pretty_name"))
-        members = institutions.select("institution_sid", spellings).take(MAX_MEMBERS + 1)
+        members = sorted(institutions.select("institution_sid", spellings).take(MAX_MEMBERS + 1))
         if len(members) > MAX_MEMBERS:
             raise ValueError(f"An alliance can have at most {MAX_MEMBERS} member institutions.")
-        self.sids = sorted(sid for sid, _ in members)
-        cases = " ".join(
-            f"WHEN contains(text, {_literal(name)}) THEN {_literal(sid)}"
-            for sid, names in sorted(members)
-            for name in names
+        self.sids = [sid for sid, _ in members]
+        self._spellings = constant_array(
+            [{"sid": sid, "name": name} for sid, names in members for name in names],
+            "struct<sid: string, name: string>",
         )
-        self._first_match = f"text -> CASE WHEN text IS NULL THEN text {cases} END"
 
     def named_in(self, text: Column | str) -> Column:
         """The smallest id among the members that ``text`` names, else null."""
-        lowered = F.array(F.lower(text))
-        return F.get(F.call_function("transform", lowered, F.expr(self._first_match)), 0)
 
-    def any_named_in(self, texts: Column) -> Column:
+        def first_match(lowered: Column) -> Column:
+            found = F.filter(self._spellings, lambda member: lowered.contains(member["name"]))
+            return F.get(found, 0)["sid"]
+
+        return let(F.lower(text), first_match)
+
+    def any_named_in(self, texts: Column | str) -> Column:
         """Whether any entry of the list ``texts`` names a member."""
         return F.exists(texts, lambda text: self.named_in(text).isNotNull())
 
@@ -40,8 +43,3 @@ class Members:
         """The member that an affiliation names, else ``OTHER``; ``UNKNOWN`` for a null name."""
         placeholder = F.when(affiliation.isNull(), UNKNOWN).otherwise(OTHER)
         return F.coalesce(self.named_in(affiliation), placeholder)
-
-
-def _literal(text: str) -> str:
-    """``text`` as SQL, in hexadecimal so that none of its characters needs escaping."""
-    return f"CAST(X'{text.encode().hex()}' AS STRING)"

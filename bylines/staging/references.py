@@ -1,10 +1,9 @@
 """The reference lists of articles, as rows and as text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions import json
-from bylines.staging.records import with_fields
 
 # The fields of a reference in their printed order, each with its label in the reference text.
 REFERENCE_LABELS = {
@@ -29,36 +28,30 @@ REFERENCE_LABELS = {
     "issn-type": "ISSN type",
 }
 
+# The column in which each field is stored.
+_COLUMNS = {field: "ref_" + field.lower().replace("-", "_") for field in REFERENCE_LABELS}
 
-def reference_rows(articles: DataFrame) -> DataFrame:
-    """One row per reference; an article without references keeps one row of nulls."""
-    entry = json.struct(**{_column_name(field): json.text(field) for field in REFERENCE_LABELS})
-    return (
-        with_fields(articles, references=json.items("reference", entry))
-        .select("article_doi", F.posexplode_outer("references").alias("reference_index", "entry"))
-        .select("article_doi", "reference_index", "entry.*")
-    )
+_REFERENCE = json.struct(**{column: json.text(field) for field, column in _COLUMNS.items()})
+REFERENCE_FIELDS = {"references": json.items("reference", _REFERENCE)}
 
 
-def references_text(record: json.Node) -> str:
-    """Reads the references as text: for each, one line of its labelled, non-empty fields."""
+def reference_rows(articles: DataFrame) -> DataFrame:
+    """One row per reference; an article without references keeps one row of nulls."""
+    entries = F.posexplode_outer("references").alias("reference_index", "entry")
+    rows = articles.select("article_doi", entries)
+    return rows.select("article_doi", "reference_index", "entry.*")
 
-    def line(reference: json.Node) -> str:
-        parts = (
-            f"IF({json.text(field)(reference)} != '', "
-            f"'{label}:' || {reference.at(field).as_text()}, NULL)"
-            for field, label in REFERENCE_LABELS.items()
-        )
-        return f"concat_ws(', ', {', '.join(parts)})"
 
-    return f"array_join({json.items('reference', line)(record)}, char(10))"
+def references_text() -> Column:
+    """The ``references`` as text: for each, one line of its labelled, non-empty fields."""
+    parts = ", ".join(
+        f"IF(entry.{column} != '', '{REFERENCE_LABELS[field]}:' || entry.{column}, NULL)"
+        for field, column in _COLUMNS.items()
+    )
+    lines = F.expr(f"transform(references, entry -> concat_ws(', ', {parts}))")
+    return F.array_join(lines, "\n").alias("references_text")
 
 
 def reference_texts(articles: DataFrame) -> DataFrame:
     """The ``references_text`` of each article; empty if it has no references."""
-    rendered = with_fields(articles, references_text=references_text)
-    return rendered.select("article_doi", "references_text")
-
-
-def _column_name(field: str) -> str:
-    return "ref_" + field.lower().replace("-", "_")
+    return articles.select("article_doi", references_text())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bylines.functions import json
 from bylines.staging.articles import ATTRIBUTES, DECLARED_LANGUAGE
 from bylines.staging.records import with_fields
-from bylines.staging.references import references_text
+from bylines.staging.references import REFERENCE_FIELDS, references_text
 
 # The layout of an embedding input: a heading, then one labelled line per column.
 HEADING = "query:"
@@ -25,18 +25,19 @@ EXEMPLAR_LABELS = {"title": "Title", "abstract": "Abstract"}
 # An article's own words, as opposed to those of its references.
 _OWN_WORDS = {name: ATTRIBUTES[name] for name in ("title", "short_title", "subtitle", "abstract")}
 
+TEXT_FIELDS = {**_OWN_WORDS, **REFERENCE_FIELDS}
+LANGUAGE_FIELDS = {**_OWN_WORDS, "declared_language": DECLARED_LANGUAGE}
+
 
 def article_texts(articles: DataFrame) -> DataFrame:
-    """The whole ``embedding_input`` and ``language_input`` of each article."""
-    parts = with_fields(articles, **_OWN_WORDS, references_text=references_text)
+    """Each article's whole ``embedding_input`` and ``language_input``, from ``TEXT_FIELDS``."""
     texts = _embedding_input(ARTICLE_LABELS), _language_input(_OWN_WORDS)
-    return parts.select("article_doi", *texts)
+    return articles.select("*", references_text()).select("article_doi", *texts)
 
 
-def with_language_input(articles: DataFrame) -> DataFrame:
-    """Add the ``language_input``, which is the titles and abstract, and ``declared_language``."""
-    parts = with_fields(articles, **_OWN_WORDS, declared_language=DECLARED_LANGUAGE)
-    return parts.select(*articles.columns, "declared_language", _language_input(_OWN_WORDS))
+def language_inputs(articles: DataFrame) -> DataFrame:
+    """Each article's ``declared_language`` and ``language_input``, from ``LANGUAGE_FIELDS``."""
+    return articles.select("article_doi", "declared_language", _language_input(_OWN_WORDS))
 
 
 def exemplar_articles(raw: DataFrame) -> DataFrame:

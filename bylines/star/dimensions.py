@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bylines.functions.identifiers import OTHER, UNKNOWN, is_member, or_unknown
 from bylines.sources.inline import inline_table
-from bylines.staging.articles import with_attributes
+from bylines.staging.articles import BYLINE_FIELDS, DESCRIPTION_FIELDS
 from bylines.staging.authors import KIND_FLAGS, with_kind
 
 FIRST_DAY = datetime.date(1970, 1, 1)
@@ -16,13 +16,18 @@ LAST_DAY = datetime.date(2034, 12, 31)
 ENGLISH = "en"
 OTHER_NAME = "Other Institutions"
 
+DIM_ARTICLE_FIELDS = {
+    **BYLINE_FIELDS,
+    **{name: DESCRIPTION_FIELDS[name] for name in ("url", "title", "abstract", "reference_count")},
+}
+
 
 def dim_article(articles: DataFrame, languages: DataFrame, vectors: DataFrame) -> DataFrame:
     """Articles with their language and kind; *relevant* ones are English and have enough text."""
     embedded = vectors.selectExpr("lower(doi) AS article_doi", "true AS has_embedding").distinct()
     is_english = F.col("language") == ENGLISH
     has_abstract, has_references = F.col("has_abstract"), F.col("has_references")
-    described = with_attributes(with_kind(articles)).withColumns(
+    described = with_kind(articles).withColumns(
         {"has_abstract": F.isnotnull("abstract"), "has_references": F.isnotnull("reference_count")}
     )
     return (

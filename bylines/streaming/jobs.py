@@ -92,7 +92,7 @@ def monthly_intake(records: DataFrame, warehouse: Warehouse) -> StreamJob:
 def pair_totals(records: DataFrame, members: Members, warehouse: Warehouse) -> StreamJob:
     """Keep each pair of named co-authors' number of articles, and their first and last date."""
     team = F.sort_array(F.array_distinct(F.array_remove("authors.author_sid", UNKNOWN)))
-    named = articles.with_ids(articles.member_versions(records, members, **articles.FACTS))
+    named = articles.with_ids(articles.member_versions(records, members, **articles.BYLINE_FIELDS))
     versions = named.select("article_doi", "publication_date", team.alias("team"))
     # A pair's DOIs count once each, but any version's date counts. As separate sightings, both
     # can pass through the same deduplication and into one aggregate.
