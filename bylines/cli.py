@@ -14,6 +14,7 @@ from bylines.plans.run import Run
 from bylines.plans.stored_run import FailedTestsError
 from bylines.queries import (
     content,
+    curation,
     identity,
     learning,
     loading,
@@ -45,6 +46,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         network,
         star,
         quality,
+        curation,
         reports,
         learning,
         streams,

@@ -61,6 +61,13 @@ def for_every_author(chosen: DataFrame, authorships: DataFrame) -> DataFrame:
     return authors.join(chosen, ["article_sid", "old_author_sid"], "left")
 
 
+def named_claims(works: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each researcher's distinct articles, once for every lower-cased ``registered_name``."""
+    registered = profiles.select("orcid_id", F.lower("full_name").alias("registered_name"))
+    claims = works.select("orcid_id", "article_doi").distinct()
+    return lookup(claims, registered.dropna().distinct(), ["orcid_id"], "inner")
+
+
 def _distances(articles: DataFrame, works: DataFrame, profiles: DataFrame) -> DataFrame:
     """The smallest distance between the names of each author and claimant of an article."""
 
@@ -72,11 +79,8 @@ def _distances(articles: DataFrame, works: DataFrame, profiles: DataFrame) -> Da
         )
 
     printed = articles.select("article_doi", F.transform("authors", comparable).alias("printed"))
-    registered = profiles.select("orcid_id", F.lower("full_name").alias("registered_name"))
-    claims = works.select("orcid_id", "article_doi").distinct()
-    claims = lookup(claims, registered.dropna().distinct(), ["orcid_id"], "inner")
     return (
-        lookup(claims, printed, ["article_doi"], "inner")
+        lookup(named_claims(works, profiles), printed, ["article_doi"], "inner")
         .select("article_doi", "orcid_id", "registered_name", F.inline_outer("printed"))
         .where("printed_name != ''")
         .groupBy("article_doi", "author_sid", "orcid_id")

@@ -73,6 +73,11 @@ def select_member_articles(run: Run) -> DataFrame:
     return articles.member_dois(run.source("article_records"), run.keep(members))
 
 
+def match_affiliations(run: Run) -> DataFrame:
+    versions = articles.affiliated_versions(run.source("article_records"))
+    return authors.affiliation_matches(versions, run.keep(members))
+
+
 def flatten_article_authors(run: Run) -> DataFrame:
     return authors.author_affiliations(run.plan(member_bylines), run.keep(members))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bylines.functions.identifiers import OTHER, UNKNOWN
 from bylines.operators import checks
 from bylines.plans import tables
+from bylines.plans.harvest import listed_ids
 from bylines.plans.run import Run
 from bylines.sources.scratch import materialize
 from bylines.staging.articles import BYLINE_FIELDS, DECLARED_LANGUAGE
@@ -75,6 +76,28 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stacked("check_name", results)
 
 
+def pending_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each table that an outside service fills, the keys wanted and those still pending.
+
+    It tells how long a harvest will take, and how complete the reports built on these tables are.
+    """
+    run = Run(spark, data_dir)
+    articles = materialize(tables.member_articles(run, {}).select("article_doi"))
+    wanted_keys = {
+        "doi_lookups": (run.plan(tables.select_member_articles), F.col("doi")),
+        "researcher_api_records": (listed_ids(run.source("doi_lookups")), F.col("orcid_id")),
+        "article_vectors": (articles, F.lower("doi")),
+        "open_access_records": (articles, F.lower("doi")),
+    }
+    results = {
+        table: checks.orphan_counts(wanted, wanted[0], run.source(table).select(stored_key))
+        for table, (wanted, stored_key) in wanted_keys.items()
+    }
+    return _stacked("table_name", results).selectExpr(
+        "table_name", "checked_rows AS wanted_count", "orphan_rows AS pending_count"
+    )
+
+
 def _comparable(key: str) -> Column:
     return F.lower(key) if key == "doi" else F.col(key)
 

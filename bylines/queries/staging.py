@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bylines.plans import tables
 from bylines.plans.run import Run
 from bylines.plans.stored_run import store_table
-from bylines.staging import articles, authors
+from bylines.staging import articles
 
 
 def select_member_articles(
@@ -58,9 +58,7 @@ def open_access_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every affiliation text ever delivered, the member it names and its number of articles."""
-    run = Run(spark, data_dir)
-    versions = articles.versions(run.source("article_records"), affiliations=articles.AFFILIATIONS)
-    return authors.affiliation_matches(versions, run.keep(tables.members))
+    return tables.match_affiliations(Run(spark, data_dir))
 
 
 def researcher_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,10 +110,14 @@ def with_ids(records: DataFrame) -> DataFrame:
     return records.withColumns({"article_sid": F.md5("article_doi"), "authors": authors})
 
 
+def affiliated_versions(raw: DataFrame, **fields: json.Reader) -> DataFrame:
+    """The ``versions`` with the ``affiliations`` of all their authors in one list."""
+    return versions(on_all_cores(raw), affiliations=AFFILIATIONS, **fields)
+
+
 def member_versions(raw: DataFrame, members: Members, **fields: json.Reader) -> DataFrame:
-    """The ``versions`` in which one of the ``AFFILIATIONS`` names a member."""
-    placed = versions(on_all_cores(raw), affiliations=AFFILIATIONS, **fields)
-    return placed.where(members.any_named_in("affiliations"))
+    """The ``versions`` in which an affiliation names a member."""
+    return affiliated_versions(raw, **fields).where(members.any_named_in("affiliations"))
 
 
 def member_dois(raw: DataFrame, members: Members) -> DataFrame:

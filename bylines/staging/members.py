@@ -35,6 +35,27 @@ class Members:
 
         return let(F.lower(text), first_match)
 
+    def nearly_named_in(self, text: Column | str, max_distance: int) -> Column:
+        """The members whose name is within ``max_distance`` edits of a whole part of ``text``.
+
+        Commas and semicolons divide the parts. The result is a list of ``distance`` and
+        ``member_sid``, closest first.
+        """
+
+        def close_to(part: Column) -> Column:
+            def may_be_close(member: Column) -> Column:
+                return F.abs(F.length(part) - F.length(member["name"])) <= max_distance
+
+            def compared(member: Column) -> Column:
+                distance = F.levenshtein(part, member["name"])
+                return F.struct(distance.alias("distance"), member["sid"].alias("member_sid"))
+
+            return F.transform(F.filter(self._spellings, may_be_close), compared)
+
+        parts = F.transform(F.split(F.lower(text), "[,;]"), lambda part: F.trim(part))
+        candidates = F.flatten(F.transform(parts, close_to))
+        return F.sort_array(F.filter(candidates, lambda found: found["distance"] <= max_distance))
+
     def any_named_in(self, texts: Column | str) -> Column:
         """Whether any entry of the list ``texts`` names a member."""
         return F.exists(texts, lambda text: self.named_in(text).isNotNull())

@@ -16,6 +16,7 @@ _GIVEN = ["Ana", "Anna", "A.", "Žan", "Zan", "Bo", "Maximiliane", "ana", ""]
 _FAMILY = ["Novak", "Nowak", "Novák", "Li", "Lindqvist-Berg", "Lindquist-Berg"]
 _NAMES = [f"{given} {family}".strip() for given in _GIVEN for family in _FAMILY]
 _PLACES = [NORTH, f"Dept. X, {SOUTH.upper()}", EAST, f"{NORTH} / {EAST}", ELSEWHERE, "", None]
+_MISSPELT = ["Dept. Y; Universite du Sud ", "Norht Pole University", "Eest College", "Pol Un"]
 _DAYS = ["1999-12-31", "2000", "2015-6", "2015-06-01", "2020-02-29", "2021-02-29", "2022-12-31"]
 _INDEXED = ["2021-01-01", "2022-11-30", "2023-03-01", "2023-03-31", "2025-01-01", "2023-13-01"]
 _TITLES = [["Editorial"], ["Editorial"], ["editorial"], ["On rings"], ["Sur les anneaux"], [""], []]
@@ -82,9 +83,10 @@ def write_awkward_tables(folder: Path, seed: int = 7, articles: int = 120) -> st
     answers.append({"doi": "x", "is_oa": True, "best_oa_location": {"url_for_pdf": "x.pdf"}})
     id_lists = ["[]", "null", "{}", "[", f'["{registry_id(1)}", null, "{registry_id(999)}", " "]']
     areas = ["A1", "A1", "A2", "B1", "unlisted"]
+    misspelt = records.article("10.1234/typos", records.author("Bo Li", *_MISSPELT))
     return records.write_tables(
         folder,
-        article_records=rng.sample(deliveries, len(deliveries)),
+        article_records=[*rng.sample(deliveries, len(deliveries)), misspelt],
         researcher_api_records=[researcher(records.api_record, *p) for p in people]
         + [(registry_id(1), text) for text in _BROKEN[1:]],
         researcher_dump_records=[researcher(records.dump_record, *p) for p in people[::3]]
