@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bylines.plans import deliveries, harvest, refresh, tables, validation
+from bylines.plans import catalog, deliveries, harvest, refresh, tables, validation
 from bylines.plans.run import Run
 from bylines.plans.stored_run import FailedTestsError
 from bylines.queries import (
@@ -81,16 +81,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bylines", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command) -> argparse.ArgumentParser:
+    def add(name: str, command: Command, reads_raw: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.add_argument("--data", required=True, help="the folder of the raw tables")
+        if reads_raw:
+            options.add_argument("--data", required=True, help="the folder of the raw tables")
         options.add_argument("--output", required=True, help="the folder of the stored tables")
         options.set_defaults(command=command)
         return options
 
     add("validate", _validate)
     add("staging", _staging)
-    for dated in (add("refresh", _refresh), add("star", _star)):
+    star_options = add("star", _star)
+    star_options.add_argument(
+        "--reuse", action="store_true", help="read the earlier tables that are already stored"
+    )
+    for dated in (add("refresh", _refresh), star_options):
         dated.add_argument(
             "--as-of", required=True, type=datetime.date.fromisoformat, metavar="YYYY-MM-DD"
         )
@@ -107,6 +112,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--arrivals", required=True, help="the folder in which new files land")
     stream.add_argument("--follow", action="store_true", help="keep running once caught up")
     add("query", _query).add_argument("name", choices=sorted(QUERIES), metavar="NAME")
+    add("tables", _tables, reads_raw=False)
+    add("sql", _sql, reads_raw=False).add_argument("statement")
     return parser
 
 
@@ -132,7 +139,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _star(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild and test the dimensions and facts."""
     return refresh.build_star_schema(
-        spark, options.data, options.output, options.as_of, must_pass=True
+        spark, options.data, options.output, options.as_of, must_pass=True, reuse_stored=options.reuse
     )
 
 
@@ -198,3 +205,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     table = Warehouse(spark, options.output).table(options.name)
     table.replace(query(spark, options.data))
     return table.read()
+
+
+def _tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the stored tables."""
+    return catalog.overview(Warehouse(spark, options.output))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL statement in which every stored table is a view."""
+    catalog.create_views(Warehouse(spark, options.output))
+    return spark.sql(options.statement)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bylines.identity.employment import with_employers
 from bylines.operators.joins import lookup
 from bylines.staging.members import Members
 
@@ -20,18 +21,16 @@ def near_misses(matches: DataFrame, members: Members) -> DataFrame:
     return unmatched.select("affiliation_name", F.inline(F.slice(closest, 1, 1)), "article_count")
 
 
-def claimed_by_staff(outside: DataFrame, works: DataFrame, months: DataFrame) -> DataFrame:
+def claimed_by_staff(outside: DataFrame, claims: DataFrame, spans: DataFrame) -> DataFrame:
     """The ``outside`` articles that people claim who were then affiliated with a member.
 
     One row per article and member, with the ``researcher_count`` of such people.
     """
-    claims = works.select(F.md5("orcid_id").alias("author_sid"), "article_doi").distinct()
+    claimants = claims.select(F.md5("orcid_id").alias("author_sid"), "article_doi")
     dates = outside.select("article_doi", "publication_date")
-    dated = lookup(claims, dates, ["article_doi"], "inner").withColumn(
-        "month_start", F.trunc("publication_date", "month")
-    )
     return (
-        lookup(dated, months, ["author_sid", "month_start"], "inner")
-        .groupBy("article_doi", "institution_sid", "publication_date")
+        with_employers(lookup(claimants, dates, ["article_doi"], "inner"), spans)
+        .where(F.isnotnull("employer_sid"))
+        .groupBy("article_doi", F.col("employer_sid").alias("institution_sid"), "publication_date")
         .agg(F.count("*").alias("researcher_count"))
     )

@@ -1,53 +1,13 @@
 """Applies the identities and employment histories that matching has found."""
 
-import datetime
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions.identifiers import UNKNOWN, is_member
+from bylines.identity.employment import with_employers
 from bylines.operators.joins import lookup
 from bylines.staging.authors import AUTHORSHIP_KEY, KIND_FLAGS
 
-EARLIEST_EMPLOYMENT = datetime.date(1900, 1, 1)
-
-# Work appears some time after it was done, so an employment counts this long beyond its end.
-GRACE_MONTHS = 12
-
-
-def affiliation_months(employments: DataFrame, works: DataFrame, as_of: datetime.date) -> DataFrame:
-    """The months before ``as_of`` in which a researcher counts as affiliated with a member.
-
-    No month lies before the researcher's first dated work. Overlapping employments are trimmed
-    before they are expanded, so the months need neither a calendar to join nor a shuffle.
-    """
-    debuts = works.groupBy("orcid_id").agg(F.min("publication_date").alias("debut")).dropna()
-    at_members = employments.where(F.isnotnull("member_sid"))
-    first_day = F.greatest(F.lit(EARLIEST_EMPLOYMENT), "debut", "start_date")
-    last_day = F.least(F.date_sub(F.lit(as_of), 1), F.add_months("end_date", GRACE_MONTHS))
-    spans = (
-        lookup(at_members, debuts, ["orcid_id"], "inner")
-        .where(first_day <= last_day)
-        .groupBy(
-            F.md5("orcid_id").alias("author_sid"),
-            F.col("member_sid").alias("institution_sid"),
-            F.trunc(first_day, "month").alias("first_month"),
-        )
-        .agg(F.trunc(F.max(last_day), "month").alias("last_month"))
-    )
-
-    # A window holds at most one span per calendar month, however many employments there are.
-    career = Window.partitionBy("author_sid", "institution_sid").orderBy("first_month")
-    covered = F.max("last_month").over(career.rowsBetween(Window.unboundedPreceding, -1))
-    offsets = F.sequence(F.lit(0), F.months_between("last_month", "first_new_month").cast("int"))
-    return (
-        spans.withColumn("first_new_month", F.greatest("first_month", F.add_months(covered, 1)))
-        .where("first_new_month <= last_month")
-        .withColumn("offset", F.explode(offsets))
-        .withColumn("month_start", F.add_months("first_new_month", "offset"))
-        .select("author_sid", "institution_sid", "month_start")
-    )
-
 
 def with_identity(authorships: DataFrame, by_work: DataFrame, by_component: DataFrame) -> DataFrame:
     """Resolve ``author_sid`` through shared work, else through its component, else keep it.
@@ -91,22 +51,14 @@ def authors(identified: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def collaborations(identified: DataFrame, months: DataFrame) -> DataFrame:
+def collaborations(identified: DataFrame, spans: DataFrame) -> DataFrame:
     """Authorships of resolved authors, with unknown and outside institutions filled in.
 
     Such an institution gives way to each member at which the author was employed in the month of
     publication. The kind of collaboration is carried over as it was printed.
     """
-    employers = months.withColumnRenamed("institution_sid", "employer_sid")
-    employers = employers.withColumn("is_open", F.lit(True))
-    dated = identified.withColumns(
-        {
-            "month_start": F.trunc("publication_date", "month"),
-            "is_open": ~is_member(F.col("institution_sid")),
-        }
-    )
     return (
-        lookup(dated, employers, ["author_sid", "month_start", "is_open"])
+        with_employers(identified, spans, only_if=~is_member(F.col("institution_sid")))
         .withColumn("institution_sid", F.coalesce("employer_sid", "institution_sid"))
         .groupBy(*AUTHORSHIP_KEY, "publication_date", "cited_count", *KIND_FLAGS)
         .agg(F.bool_or("is_first_author").alias("is_first_author"))

@@ -9,7 +9,7 @@ from bylines.operators.ranking import best_with_ties
 from bylines.sources.scratch import materialize
 
 
-def candidates(articles: DataFrame, works: DataFrame, profiles: DataFrame) -> DataFrame:
+def candidates(articles: DataFrame, claims: DataFrame, profiles: DataFrame) -> DataFrame:
     """The researchers who are most likely behind each printed author.
 
     Within an article, an author and a researcher match *mutually* if neither has a partner with a
@@ -17,7 +17,7 @@ def candidates(articles: DataFrame, works: DataFrame, profiles: DataFrame) -> Da
     smallest distance over all articles. ``article_count`` is the number of articles on which the
     two match mutually, at any distance.
     """
-    mutual = materialize(_mutual_matches(_distances(articles, works, profiles)))
+    mutual = materialize(_mutual_matches(_distances(articles, claims, profiles)))
     support = mutual.groupBy("author_sid", "orcid_id").agg(
         F.min("distance").alias("distance"), F.count("*").alias("article_count")
     )
@@ -61,14 +61,13 @@ def for_every_author(chosen: DataFrame, authorships: DataFrame) -> DataFrame:
     return authors.join(chosen, ["article_sid", "old_author_sid"], "left")
 
 
-def named_claims(works: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each researcher's distinct articles, once for every lower-cased ``registered_name``."""
+def named_claims(claims: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each researcher's ``claims``, once for every lower-cased ``registered_name``."""
     registered = profiles.select("orcid_id", F.lower("full_name").alias("registered_name"))
-    claims = works.select("orcid_id", "article_doi").distinct()
     return lookup(claims, registered.dropna().distinct(), ["orcid_id"], "inner")
 
 
-def _distances(articles: DataFrame, works: DataFrame, profiles: DataFrame) -> DataFrame:
+def _distances(articles: DataFrame, claims: DataFrame, profiles: DataFrame) -> DataFrame:
     """The smallest distance between the names of each author and claimant of an article."""
 
     def comparable(author: Column) -> Column:
@@ -80,7 +79,7 @@ def _distances(articles: DataFrame, works: DataFrame, profiles: DataFrame) -> Da
 
     printed = articles.select("article_doi", F.transform("authors", comparable).alias("printed"))
     return (
-        lookup(named_claims(works, profiles), printed, ["article_doi"], "inner")
+        lookup(named_claims(claims, profiles), printed, ["article_doi"], "inner")
         .select("article_doi", "orcid_id", "registered_name", F.inline_outer("printed"))
         .where("printed_name != ''")
         .groupBy("article_doi", "author_sid", "orcid_id")

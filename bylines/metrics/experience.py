@@ -16,20 +16,15 @@ def contributions(authorships: DataFrame) -> DataFrame:
     return authorships.select("author_sid", "article_sid", "publication_date").distinct()
 
 
-def author_experience(authorships: DataFrame, names: DataFrame, works: DataFrame) -> DataFrame:
+def author_experience(authorships: DataFrame, names: DataFrame, claims: DataFrame) -> DataFrame:
     """Count each author's member articles, and their works in the registry, before each article.
 
     Member articles of one day follow each other in the order of their ids. A work counts from the
     day after its earliest listed date.
     """
     researchers = named_only(names).select("author_sid", "orcid_id").dropna().distinct()
-    first_listed = (
-        works.groupBy("orcid_id", "article_doi")
-        .agg(F.min("publication_date").alias("publication_date"))
-        .dropna()
-    )
     written = contributions(authorships)
-    claimed = lookup(first_listed, researchers, ["orcid_id"], "inner")
+    claimed = lookup(claims.dropna(), researchers, ["orcid_id"], "inner")
     before_day = counts_before(["author_sid"], "publication_date", written=written, claimed=claimed)
 
     # Many articles are dated only by year, so the start of the id cuts a crowded day into cells.

@@ -135,7 +135,7 @@ def citation_quantiles(articles: DataFrame) -> DataFrame:
     return (
         with_kind(articles)
         .where(F.isnotnull("cited_count"))
-        .withColumn("institution_sid", F.explode("institution_sids"))
+        .withColumn("institution_sid", F.explode_outer("institution_sids"))
         .groupBy("institution_sid")
         .agg(
             F.count("*").alias("article_count"),

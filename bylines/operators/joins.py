@@ -34,7 +34,9 @@ def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(keys) if row_count <= _BROADCAST_ROWS else keys
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str] | Sequence[Column], how: str = "left"
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows for each key.
 
     Adaptive execution broadcasts the table if its measured size allows, and else cuts the hot

@@ -13,6 +13,9 @@ from bylines.sources.registry import Registry
 from bylines.sources.scratch import materialize
 from bylines.sources.store import Table, Warehouse
 
+# The raw tables to which a harvest adds, in warehouse tables of the same names.
+ANSWER_TABLES = ("doi_lookups", "researcher_api_records")
+
 log = logging.getLogger(__name__)
 
 
@@ -71,6 +74,8 @@ class StagedLoad:
         missing = materialize(self.target.missing(wanted, [self.key]))
         count = missing.count()
         log.info("%s: %d keys are pending", self.target.path, count)
+        if count == 0 and self.target.exists():
+            return 0
         for number in range(batches if count else 1)[:stop_after]:
             self.stage.replace(ask(missing.where(batch == number)))
             self._move_stage_to_target()
@@ -93,8 +98,9 @@ def harvest(
     """Ask for the researchers of every pending DOI, then for the record of every pending id.
 
     ``lookups`` and ``records`` are the answers known beforehand. New ones are appended to the
-    warehouse's ``doi_lookups`` and ``researcher_api_records``, so nothing is asked twice. The
-    report has the keys ``requested`` by this run and the rows ``stored`` by all runs.
+    warehouse's ``doi_lookups`` and ``researcher_api_records``, so nothing is asked twice, and
+    the next refresh of that warehouse uses them. The report has the keys ``requested`` by this
+    run and the rows ``stored`` by all runs.
     """
     new_lookups = StagedLoad.into(warehouse, "doi_lookups", "doi")
     dois = new_lookups.load(pending_dois(member_dois, lookups), registry.look_up_dois, batches)

@@ -13,6 +13,8 @@ from bylines.staging.articles import ATTRIBUTES, BYLINE_FIELDS, dated_records, w
 from bylines.staging.members import Members
 from bylines.staging.records import with_fields
 
+TABLE = "flattened_articles"
+
 AUTHOR_COLUMNS = {
     "article_doi": "string",
     "article_sid": "string",
@@ -32,6 +34,9 @@ COLUMNS = {
     "index_month": "date",
 }
 
+# With room to spare, two months rarely hash to one partition.
+_PARTITIONS_PER_MONTH = 4
+
 
 def months_between(first: datetime.date, last: datetime.date) -> list[datetime.date]:
     """The first day of each month from that of ``first`` to that of ``last``."""
@@ -79,7 +84,8 @@ class MonthlyArchive:
         dated = dated_records(raw).withColumn("index_month", F.trunc("index_date", "month"))
         wanted = dated.where(F.col("index_month").between(months[0], months[-1]))
         # Rebalancing splits a crowded month, and comes before the records are multiplied.
-        rows = flatten_deliveries(wanted.hint("rebalance", "index_month"), members)
+        partitions = _PARTITIONS_PER_MONTH * len(months)
+        rows = flatten_deliveries(wanted.hint("rebalance", partitions, "index_month"), members)
         label = f"{months[0]}..{months[-1]}"
         self._table.publish(self._table.draft(rows, APPEND, label, partition_by="index_month"))
 

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from bylines.concurrency import side_by_side
 from bylines.operators.checks import Audit
 from bylines.plans import tables
+from bylines.plans.harvest import ANSWER_TABLES
 from bylines.plans.run import DEFAULT_AS_OF, Recipe
 from bylines.plans.stored_run import FailedTestsError, StoredRun
 from bylines.sources.inline import inline_table
 from bylines.sources.raw import SCHEMAS, source_path, verify_schemas
+from bylines.sources.store import Warehouse
 
 REGISTRY_REQUESTS = (
     tables.select_member_articles,
@@ -27,6 +29,13 @@ CLASSIFICATION = (
     tables.classify_article_language,
 )
 
+# The tables of one phase are built side by side, and only once the phase before is complete.
+PHASES = (
+    (*tables.STAGING, *REGISTRY_REQUESTS),
+    (*MATCHING, tables.resolved_collaborations, *CLASSIFICATION),
+    tables.STAR,
+)
+
 # The tables whose sizes tell whether a refresh went well.
 REPORTED = (
     *REGISTRY_REQUESTS,
@@ -71,21 +80,17 @@ def full_refresh(
     The staging layer comes first, then matching and classification side by side, then the star
     schema. A failure, such as a failed test, ends the refresh before anything is built on it.
 
-    A refresh is identified by its input files and ``as_of``. Started again on the same input it
-    builds only the tables that are still missing; on changed input it rebuilds all of them.
+    A refresh is identified by its input files, the harvested answers and ``as_of``. Started again
+    on the same input it builds only the missing tables; on changed input it rebuilds all of them.
     """
     verify_schemas(spark, data_dir, SCHEMAS)
-    phases = [
-        (*tables.STAGING, *REGISTRY_REQUESTS),
-        (*MATCHING, tables.resolved_collaborations, *CLASSIFICATION),
-        tables.STAR,
-    ]
-    stored = [recipe for phase in phases for recipe in phase]
-    run_id = _refresh_id(spark, data_dir, as_of)
-    run = StoredRun(spark, data_dir, output_dir, stored, run_id=run_id, as_of=as_of)
+    warehouse = Warehouse(spark, output_dir)
+    stored = [recipe for phase in PHASES for recipe in phase]
+    run_id = _refresh_id(data_dir, warehouse, as_of)
+    run = StoredRun(spark, data_dir, warehouse.root, stored, run_id=run_id, as_of=as_of)
     if not all(map(run.is_done, stored)):
         tables.parse_sources(run, tables.STAGING_FIELDS | tables.STAR_FIELDS)
-        for phase in phases:
+        for phase in PHASES:
             run.keep_all(*phase)
     return _row_count_report(run, REPORTED)
 
@@ -107,14 +112,18 @@ def build_star_schema(
     output_dir: str | None = None,
     as_of: datetime.date = DEFAULT_AS_OF,
     must_pass: bool = False,
+    reuse_stored: bool = False,
 ) -> DataFrame:
     """Replace and test all dimensions and facts, and return what the tests measured on each.
 
     A table that fails a test is reported but not published, so its previous version stays in use.
     The tables that depend on it are skipped and have nulls in the report. With ``must_pass``, the
     first failure is raised once all other tables are built.
+
+    With ``reuse_stored``, the staging, matching and classification tables that the warehouse
+    already has are read instead of being computed again.
     """
-    audits = _build_star(spark, data_dir, output_dir, as_of, must_pass)
+    audits = _build_star(spark, data_dir, output_dir, as_of, must_pass, reuse_stored)
     rows = [
         (table, tested.row_count, tested.bad_keys, tested.orphan_rows) if tested else (table,)
         for table, tested in audits.items()
@@ -130,7 +139,7 @@ def check_star_schema(
     as_of: datetime.date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Like ``build_star_schema``, but return one row for every single test that was run."""
-    audits = _build_star(spark, data_dir, output_dir, as_of, must_pass=False)
+    audits = _build_star(spark, data_dir, output_dir, as_of, must_pass=False, reuse_stored=False)
     rows = [(t, *finding) for t, tested in audits.items() if tested for finding in tested.findings]
     schema = "table_name string, test string, columns string, failed_rows bigint, blocks boolean"
     return inline_table(spark, rows, schema)
@@ -154,6 +163,8 @@ def run_switched_tasks(
         log.info("%s: skipped, because it is switched off", task.__name__)
 
     run = StoredRun(spark, data_dir, output_dir, store=on, reuse=off)
+    if {tables.match_by_shared_work, tables.match_by_neighborhood} & set(on):
+        run.keep(tables.member_bylines)
     run.keep_all(*on)
     counts = _row_counts(run, SWITCHABLE)
     rows = [(task.__name__, task in on, count) for task, count in zip(SWITCHABLE, counts)]
@@ -166,11 +177,15 @@ def _build_star(
     output_dir: str | None,
     as_of: datetime.date,
     must_pass: bool,
+    reuse_stored: bool,
 ) -> dict[str, Audit | None]:
     """Build every star table that can be built, and return the audits of those not skipped."""
     sources = (*_PEOPLE_SOURCES, *_VECTOR_SOURCES, "research_areas", "area_exemplars")
     verify_schemas(spark, data_dir, sources)
-    run = StoredRun(spark, data_dir, output_dir, tables.STAR, as_of=as_of)
+    warehouse = Warehouse(spark, output_dir)
+    available = warehouse.table_names() if reuse_stored else ()
+    reuse = [recipe for phase in PHASES[:-1] for recipe in phase if recipe.__name__ in available]
+    run = StoredRun(spark, data_dir, warehouse.root, tables.STAR, reuse, as_of=as_of)
 
     def attempt(recipe: Recipe) -> None:
         try:
@@ -185,12 +200,13 @@ def _build_star(
     return {recipe.__name__: run.audits.get(recipe) for recipe in tables.STAR}
 
 
-def _refresh_id(spark: SparkSession, data_dir: str, as_of: datetime.date) -> str:
+def _refresh_id(data_dir: str, warehouse: Warehouse, as_of: datetime.date) -> str:
     """A digest of the names, sizes and times of all input files. None of them is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = listing.load([source_path(data_dir, table) for table in SCHEMAS])
     digest = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-    return hashlib.sha256(f"{digest} {as_of}".encode()).hexdigest()[:16]
+    harvested = [len(warehouse.table(table).writes()) for table in ANSWER_TABLES]
+    return hashlib.sha256(f"{digest} {harvested} {as_of}".encode()).hexdigest()[:16]
 
 
 def _row_counts(run: StoredRun, recipes: Sequence[Recipe]) -> list[int | None]:

@@ -35,9 +35,13 @@ class Run:
         """A raw table."""
         return read_source(self.spark, self.data_dir, table)
 
+    def holds(self, recipe: Recipe) -> bool:
+        """Whether this run computes the table anyway, so that reading it costs nothing more."""
+        return recipe in self._kept
+
     def plan(self, recipe: Recipe) -> DataFrame:
         """A table that will be read once: the kept one if there is one, else its lazy plan."""
-        return self.keep(recipe) if recipe in self._kept else recipe(self)
+        return self.keep(recipe) if self.holds(recipe) else recipe(self)
 
     def keep(self, recipe: Callable[["Run"], Result]) -> Result:
         """The result of ``recipe``, computed now or earlier in this run. Safe across threads."""

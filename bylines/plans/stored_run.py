@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bylines.operators.checks import Audit, audit
 from bylines.plans import tables
+from bylines.plans.harvest import ANSWER_TABLES
 from bylines.plans.run import DEFAULT_AS_OF, Recipe, Result, Run
 from bylines.sources.store import APPEND, REPLACE, Table, Warehouse
 
@@ -52,6 +53,13 @@ class StoredRun(Run):
         self.audits: dict[Recipe, Audit] = {}
         self._store, self._reuse, self._run_id = store, reuse, run_id
 
+    def source(self, table: str) -> DataFrame:
+        """A raw table, with the answers that harvests have added to it in this warehouse."""
+        raw, harvested = super().source(table), self.warehouse.table(table)
+        if table in ANSWER_TABLES and harvested.exists():
+            return raw.unionByName(harvested.read())
+        return raw
+
     def table(self, recipe: Recipe) -> Table:
         """Where the result of ``recipe`` is stored."""
         return self.warehouse.table(recipe.__name__)
@@ -61,9 +69,8 @@ class StoredRun(Run):
         latest = self.table(recipe).writes()[-1:]
         return bool(self._run_id) and [write.label for write in latest] == [self._run_id]
 
-    def plan(self, recipe: Recipe) -> DataFrame:
-        is_stored = recipe in self._store or recipe in self._reuse
-        return self.keep(recipe) if is_stored else super().plan(recipe)
+    def holds(self, recipe: Recipe) -> bool:
+        return recipe in self._store or recipe in self._reuse or super().holds(recipe)
 
     def pending(self, recipe: Recipe, articles: DataFrame) -> DataFrame:
         if recipe not in self._store:

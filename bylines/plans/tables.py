@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from bylines.content import areas, classification, embedding, keywords
-from bylines.identity import neighborhood, resolution, shared_work
+from bylines.identity import employment, neighborhood, resolution, shared_work
 from bylines.metrics import collaborativeness, experience, partnerships
 from bylines.metrics.novelty import TeamHistory
 from bylines.network import citing
@@ -47,7 +47,7 @@ def parse_sources(run: Run, fields: Fields) -> None:
         parse_articles(run, fields)
         run.keep(member_bylines)
 
-    run.keep_all(parsed_articles, researcher_profiles, researcher_works, researcher_employments)
+    run.keep_all(parsed_articles, researcher_profiles, researcher_claims, researcher_employments)
 
 
 # Articles
@@ -118,10 +118,12 @@ def collaboration_flags(run: Run) -> DataFrame:
     return authors.authorships(run.plan(member_bylines))
 
 
+def coauthor_links(run: Run) -> DataFrame:
+    return authors.coauthor_links(run.keep(member_bylines), authors.team_of(with_nameless=True))
+
+
 def coauthor_edges(run: Run) -> DataFrame:
-    run.keep(member_bylines)
-    links = authors.coauthor_links(run.plan(collaboration_flags))
-    return authors.named_links(links, run.plan(author_names))
+    return authors.named_links(run.plan(coauthor_links), run.plan(author_names))
 
 
 def citation_index(run: Run) -> DataFrame:
@@ -155,31 +157,36 @@ def researcher_works(run: Run) -> DataFrame:
     return researchers.works(*_registry(run))
 
 
+def researcher_claims(run: Run) -> DataFrame:
+    if run.holds(researcher_works):
+        return researchers.claims(run.keep(researcher_works))
+    return researchers.claims(researchers.dated_works(*_registry(run)))
+
+
 def researcher_employments(run: Run) -> DataFrame:
     return researchers.employments(*_registry(run), run.keep(members))
 
 
-def affiliation_months(run: Run) -> DataFrame:
-    employments, works = run.keep_all(researcher_employments, researcher_works)
-    return resolution.affiliation_months(employments, works, run.as_of)
+def affiliation_spans(run: Run) -> DataFrame:
+    employments, claims = run.plan(researcher_employments), run.keep(researcher_claims)
+    return employment.affiliation_spans(employments, claims, run.as_of)
 
 
 # Identities
 
 
 def match_by_shared_work(run: Run) -> DataFrame:
-    bylines, works, profiles = run.keep_all(member_bylines, researcher_works, researcher_profiles)
-    return shared_work.candidates(bylines, works, profiles)
+    bylines, claims, profiles = run.keep_all(member_bylines, researcher_claims, researcher_profiles)
+    return shared_work.candidates(bylines, claims, profiles)
 
 
 def match_by_neighborhood(run: Run) -> DataFrame:
-    run.keep(member_bylines)
-    links = authors.coauthor_links(run.plan(collaboration_flags))
-    return neighborhood.candidates(links, run.plan(author_names))
+    return neighborhood.candidates(run.plan(coauthor_links), run.plan(author_names))
 
 
 def author_components(run: Run) -> DataFrame:
-    return neighborhood.components(run.plan(match_by_neighborhood))
+    # Fused with the matching, the test of the initials would keep its join from being compiled.
+    return neighborhood.components(run.keep(match_by_neighborhood))
 
 
 def identities_by_shared_work(run: Run) -> DataFrame:
@@ -202,7 +209,7 @@ def resolved_authors(run: Run) -> DataFrame:
 
 
 def resolved_collaborations(run: Run) -> DataFrame:
-    return resolution.collaborations(*run.keep_all(identified_authorships, affiliation_months))
+    return resolution.collaborations(*run.keep_all(identified_authorships, affiliation_spans))
 
 
 # Content
@@ -227,8 +234,9 @@ def classify_research_area(run: Run) -> DataFrame:
 
 
 def article_research_area(run: Run) -> DataFrame:
-    classified, bylines = run.plan(classify_research_area), run.plan(member_bylines)
-    return areas.link_to_dimensions(classified, bylines, run.source("research_areas"))
+    classified = run.plan(classify_research_area)
+    ids = run.keep(member_bylines) if run.holds(member_bylines) else member_articles(run, {})
+    return areas.link_to_dimensions(classified, ids, run.source("research_areas"))
 
 
 def member_areas(run: Run) -> DataFrame:
@@ -277,8 +285,8 @@ def resolved_rates(run: Run) -> DataFrame:
 
 def resolved_experience(run: Run) -> DataFrame:
     resolved = run.keep(resolved_collaborations)
-    names, works = run.keep(author_names), run.plan(researcher_works)
-    return experience.author_experience(resolved, names, works)
+    names, claims = run.keep(author_names), run.keep(researcher_claims)
+    return experience.author_experience(resolved, names, claims)
 
 
 def resolved_seeking(run: Run) -> DataFrame:

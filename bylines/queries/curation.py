@@ -25,9 +25,9 @@ def overlooked_member_articles(
 ) -> DataFrame:
     """The articles that name no member, although a member's staff of that month claim them."""
     run = Run(spark, data_dir, as_of)
-    months = run.plan(tables.affiliation_months)
+    spans = run.plan(tables.affiliation_spans)
     outside = run.keep(tables.current_articles).outside(FACTS)
-    return coverage.claimed_by_staff(outside, run.keep(tables.researcher_works), months)
+    return coverage.claimed_by_staff(outside, run.keep(tables.researcher_claims), spans)
 
 
 def duplicate_researcher_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def duplicate_researcher_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     Such ids tie in the matching, and their owner is then counted once for each of them.
     """
     run = Run(spark, data_dir)
-    works, profiles = run.plan(tables.researcher_works), run.plan(tables.researcher_profiles)
-    return identities.duplicate_ids(named_claims(works, profiles))
+    claims, profiles = run.plan(tables.researcher_claims), run.plan(tables.researcher_profiles)
+    return identities.duplicate_ids(named_claims(claims, profiles))
 
 
 def shared_work_precision(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bylines.identity import neighborhood, shared_work
+from bylines.identity import employment, neighborhood, shared_work
 from bylines.plans import tables
 from bylines.plans.run import DEFAULT_AS_OF, Run
 from bylines.plans.stored_run import store_table
-from bylines.staging.authors import coauthor_links, named_only
+from bylines.staging.authors import coauthor_links, team_of
 
 
 def match_by_shared_work(
@@ -28,8 +28,7 @@ def match_by_neighborhood(
 def match_by_neighborhood_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
     """All similarly named authors who share a named co-author, and how many they share."""
     run = Run(spark, data_dir)
-    run.keep(tables.member_bylines)
-    links = coauthor_links(named_only(run.plan(tables.collaboration_flags)))
+    links = coauthor_links(run.keep(tables.member_bylines), team_of(with_nameless=False))
     return neighborhood.undirected_candidates(links, run.plan(tables.author_names))
 
 
@@ -61,7 +60,7 @@ def affiliation_months(
     spark: SparkSession, data_dir: str, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The months before ``as_of`` in which each researcher counts as affiliated with a member."""
-    return tables.affiliation_months(Run(spark, data_dir, as_of))
+    return employment.affiliation_months(tables.affiliation_spans(Run(spark, data_dir, as_of)))
 
 
 def resolved_collaborations(

@@ -6,14 +6,11 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bylines.plans import deliveries, harvest, refresh, tables
-from bylines.plans.index_months import AUTHOR_COLUMNS, MonthlyArchive
+from bylines.plans import deliveries, harvest, index_months, refresh, tables
 from bylines.plans.run import Run
 from bylines.plans.stored_run import store_table
 from bylines.sources.store import Warehouse
 
-ARCHIVE_TABLE = "flattened_articles"
-
 # First the whole history, then the months around the large re-indexing of March 2023 once more.
 BACKFILL_RANGES = (
     (datetime.date(2021, 1, 1), datetime.date(2024, 12, 1)),
@@ -91,7 +88,7 @@ def replace_index_month(
     """Reload one index month of the flattened archive, and read its author rows back."""
     first_day = datetime.date(year, month, 1)
     archive = _load_archive(spark, data_dir, output_dir, [(first_day, first_day)])
-    return archive.where(F.col("index_month") == first_day).select(*AUTHOR_COLUMNS)
+    return archive.where(F.col("index_month") == first_day).select(*index_months.AUTHOR_COLUMNS)
 
 
 def backfill_index_months(
@@ -128,7 +125,7 @@ def _load_archive(
     ranges: Sequence[tuple[datetime.date, datetime.date]],
 ) -> DataFrame:
     run = Run(spark, data_dir)
-    archive = MonthlyArchive(Warehouse(spark, output_dir).table(ARCHIVE_TABLE))
+    archive = index_months.MonthlyArchive(Warehouse(spark, output_dir).table(index_months.TABLE))
     for first, last in ranges:
         archive.load(run.source("article_records"), run.keep(tables.members), first, last)
     return archive.read()

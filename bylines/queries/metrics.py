@@ -49,9 +49,9 @@ def collaboration_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each author had published before each article, in the alliance and overall."""
     run = Run(spark, data_dir)
-    _, works = run.keep_all(tables.member_bylines, tables.researcher_works)
+    _, claims = run.keep_all(tables.member_bylines, tables.researcher_claims)
     authorships, names = run.keep(tables.collaboration_flags), run.plan(tables.author_names)
-    return experience.author_experience(authorships, names, works)
+    return experience.author_experience(authorships, names, claims)
 
 
 def author_collaborativeness(spark: SparkSession, data_dir: str) -> DataFrame:

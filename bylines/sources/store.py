@@ -9,6 +9,7 @@ object stores and for readers that are still running. A table has one writer at
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,22 +88,17 @@ class Table:
 
     def publish(self, draft: Write) -> None:
         """Make a draft part of the table, in one atomic step."""
-        file_system, marker = self._locate(f"{draft.path}/{_MARKER}")
+        file_system, marker = _locate(self.spark, f"{draft.path}/{_MARKER}")
         file_system.create(marker).close()
 
     def _published(self) -> list[Write]:
-        file_system, pattern = self._locate(f"{self.path}/*/{_MARKER}")
         writes = []
-        for marker in file_system.globStatus(pattern) or ():
-            folder = marker.getPath().getParent().getName()
+        for marker in _glob(self.spark, f"{self.path}/*/{_MARKER}"):
+            folder = marker.parent.name
             number, mode, label, _ = folder.split("_")
             writes.append(Write(int(number), mode, label, f"{self.path}/{folder}"))
         return sorted(writes)
 
-    def _locate(self, path: str):
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()), hadoop_path
-
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -135,3 +131,19 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
+
+    def table_names(self) -> list[str]:
+        markers = _glob(self.spark, f"{self.root}/*/*/{_MARKER}")
+        return sorted({marker.parent.parent.name for marker in markers})
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
+    file_system, hadoop_pattern = _locate(spark, pattern)
+    found = file_system.globStatus(hadoop_pattern) or ()
+    return [PurePosixPath(status.getPath().toUri().getPath()) for status in found]
+
+
+def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects, which reach every store that Spark can write to."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -64,7 +64,7 @@ def with_kind(articles: DataFrame) -> DataFrame:
     several_institutions = F.size("institution_sids") > 1
     several_members = F.size(F.filter("institution_sids", is_member)) > 1
     ids = {
-        "author_sids": F.sort_array(F.array_distinct("authors.author_sid")),
+        "author_sids": team_of(with_nameless=True),
         "institution_sids": F.array_distinct(F.flatten("authors.institution_sids")),
     }
     flags = {
@@ -102,11 +102,16 @@ def named_only(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("author_sid") != UNKNOWN)
 
 
-def coauthor_links(rows: DataFrame) -> DataFrame:
-    """The distinct pairs ``author_sid_a < author_sid_b`` who share an article in ``rows``."""
-    teams = rows.groupBy("article_sid").agg(F.sort_array(F.collect_set("author_sid")).alias("team"))
+def team_of(with_nameless: bool) -> Column:
+    """The distinct ids of an article's ``authors``, in order."""
+    sids = F.sort_array(F.array_distinct("authors.author_sid"))
+    return sids if with_nameless else F.array_remove(sids, UNKNOWN)
+
+
+def coauthor_links(articles: DataFrame, team: Column) -> DataFrame:
+    """The distinct pairs ``author_sid_a < author_sid_b`` in the sorted ``team`` of any article."""
     # A team that signs many articles unchanged is paired only once.
-    pairs = pairs_in_list(teams.select("team").distinct(), "team")
+    pairs = pairs_in_list(articles.select(team.alias("team")).distinct(), "team")
     return pairs.selectExpr("low AS author_sid_a", "high AS author_sid_b").distinct()
 
 

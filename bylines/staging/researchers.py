@@ -10,13 +10,49 @@ from pyspark.sql import functions as F
 
 from bylines.functions.dates import epoch_day, iso_day, registry_day
 from bylines.functions.identifiers import find_doi
-from bylines.functions.json import boolean_or_word, children, constant, flattened, struct, text
+from bylines.functions.json import (
+    Reader,
+    boolean_or_word,
+    children,
+    constant,
+    flattened,
+    struct,
+    text,
+)
 from bylines.staging.members import Members
 from bylines.staging.records import on_all_cores, readable
 
 # The API dates the last change of a work, the dump that of each of its summaries.
 _NO_DAY = constant("CAST(NULL AS DATE)")
 
+
+def _api_works(modified: Reader = _NO_DAY, /, **summary_fields: Reader) -> Reader:
+    external_id = struct(type=text("external-id-type"), value=text("external-id-value"))
+    summary = struct(publication_date=registry_day("publication-date.{}.value"), **summary_fields)
+    work = struct(
+        last_modified=modified,
+        external_ids=children("external-ids.external-id", external_id),
+        summaries=children("work-summary", summary),
+    )
+    return children("activities-summary.works.group", work)
+
+
+def _dump_works(**summary_fields: Reader) -> Reader:
+    external_id = struct(
+        type=text("common:external-id-type"), value=text("common:external-id-value")
+    )
+    published = registry_day("common:publication-date.common:{}")
+    summary = struct(publication_date=published, **summary_fields)
+    work = struct(
+        last_modified=_NO_DAY,
+        external_ids=children("common:external-ids.common:external-id", external_id),
+        summaries=children("work:work-summary", summary),
+    )
+    return children(
+        "record:record.activities:activities-summary.activities:works.activities:group", work
+    )
+
+
 API_DIALECT = {
     "orcid_id": text("orcid-identifier.path"),
     "profile": struct(
@@ -29,28 +65,16 @@ API_DIALECT = {
         is_verified=boolean_or_word("history.verified-email"),
         keywords=children("person.keywords.keyword", text("content")),
     ),
-    "works": children(
-        "activities-summary.works.group",
-        struct(
-            last_modified=epoch_day("last-modified-date.value"),
-            external_ids=children(
-                "external-ids.external-id",
-                struct(type=text("external-id-type"), value=text("external-id-value")),
-            ),
-            summaries=children(
-                "work-summary",
-                struct(
-                    last_modified=_NO_DAY,
-                    title=text("title.title.value"),
-                    translated_title=text("title.translated-title.value"),
-                    publication_date=registry_day("publication-date.{}.value"),
-                    work_type=text("type"),
-                    url=text("url.value"),
-                    journal_title=text("journal-title.value"),
-                ),
-            ),
-        ),
+    "works": _api_works(
+        epoch_day("last-modified-date.value"),
+        last_modified=_NO_DAY,
+        title=text("title.title.value"),
+        translated_title=text("title.translated-title.value"),
+        work_type=text("type"),
+        url=text("url.value"),
+        journal_title=text("journal-title.value"),
     ),
+    "claims": _api_works(),
     "employments": flattened(
         children(
             "activities-summary.employments.affiliation-group",
@@ -86,30 +110,15 @@ DUMP_DIALECT = {
         is_verified=boolean_or_word("history:history.history:verified-email"),
         keywords=children("person:person.keyword:keywords", text("content")),
     ),
-    "works": children(
-        "record:record.activities:activities-summary.activities:works.activities:group",
-        struct(
-            last_modified=_NO_DAY,
-            external_ids=children(
-                "common:external-ids.common:external-id",
-                struct(
-                    type=text("common:external-id-type"), value=text("common:external-id-value")
-                ),
-            ),
-            summaries=children(
-                "work:work-summary",
-                struct(
-                    last_modified=iso_day("common:last-modified-date"),
-                    title=text("work:title.common:title"),
-                    translated_title=text("work:title.translated-title"),
-                    publication_date=registry_day("common:publication-date.common:{}"),
-                    work_type=text("work:type"),
-                    url=text("common:url"),
-                    journal_title=text("work:journal-title"),
-                ),
-            ),
-        ),
+    "works": _dump_works(
+        last_modified=iso_day("common:last-modified-date"),
+        title=text("work:title.common:title"),
+        translated_title=text("work:title.translated-title"),
+        work_type=text("work:type"),
+        url=text("common:url"),
+        journal_title=text("work:journal-title"),
     ),
+    "claims": _dump_works(),
     "employments": children(
         "record:record.activities:activities-summary.activities:employments"
         ".activities:affiliation-group",
@@ -156,25 +165,29 @@ def profiles(api: DataFrame, dump: DataFrame) -> DataFrame:
 
 def works(api: DataFrame, dump: DataFrame) -> DataFrame:
     """The distinct works that researchers claim: each DOI of a work with each of its summaries."""
-    return (
-        _records(api, dump, "works")
-        .select("orcid_id", F.inline("works"))
-        .withColumn("external_id", F.explode("external_ids"))
-        .where("external_id.type = 'doi'")
-        .withColumn("summary", F.explode_outer("summaries"))
-        .select(
-            "orcid_id",
-            find_doi("external_id.value").alias("article_doi"),
-            F.coalesce("summary.translated_title", "summary.title").alias("title"),
-            "summary.publication_date",
-            "summary.work_type",
-            "summary.url",
-            "summary.journal_title",
-            F.coalesce("last_modified", "summary.last_modified").alias("last_modified"),
-        )
-        .where(F.isnotnull("article_doi"))
-        .distinct()
+    described = _summaries(api, dump, "works").select(
+        "orcid_id",
+        "article_doi",
+        F.coalesce("summary.translated_title", "summary.title").alias("title"),
+        "summary.publication_date",
+        "summary.work_type",
+        "summary.url",
+        "summary.journal_title",
+        F.coalesce("last_modified", "summary.last_modified").alias("last_modified"),
     )
+    return described.distinct()
+
+
+def dated_works(api: DataFrame, dump: DataFrame) -> DataFrame:
+    """Just the columns of ``works`` that ``claims`` needs, which takes half the parsing."""
+    summaries = _summaries(api, dump, "claims")
+    return summaries.select("orcid_id", "article_doi", "summary.publication_date")
+
+
+def claims(listed: DataFrame) -> DataFrame:
+    """One row per researcher and article of the ``listed`` works, with its earliest date."""
+    earliest = F.min("publication_date").alias("publication_date")
+    return listed.groupBy("orcid_id", "article_doi").agg(earliest)
 
 
 def employments(api: DataFrame, dump: DataFrame, members: Members) -> DataFrame:
@@ -201,6 +214,17 @@ def employments(api: DataFrame, dump: DataFrame, members: Members) -> DataFrame:
     )
 
 
+def _summaries(api: DataFrame, dump: DataFrame, part: str) -> DataFrame:
+    return (
+        _records(api, dump, part)
+        .select("orcid_id", F.inline(part))
+        .withColumn("external_id", F.explode("external_ids"))
+        .withColumn("article_doi", find_doi("external_id.value"))
+        .where("external_id.type = 'doi' AND article_doi IS NOT NULL")
+        .withColumn("summary", F.explode_outer("summaries"))
+    )
+
+
 def _records(api: DataFrame, dump: DataFrame, part: str) -> DataFrame:
     """One ``part`` of every record, with the id inside it. Error answers have none and drop out."""
 

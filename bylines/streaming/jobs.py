@@ -5,7 +5,7 @@ state grows with the number of keys and belongs in the RocksDB state store.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bylines.content import areas
-from bylines.functions.identifiers import UNKNOWN
 from bylines.operators.pairs import pairs_in_list
 from bylines.operators.ranking import best_per_key
 from bylines.sources.store import UpsertTable, Warehouse
 from bylines.staging import articles
+from bylines.staging.authors import team_of
 from bylines.staging.members import Members
 from bylines.staging.records import with_fields
 
@@ -29,6 +29,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LATE_AFTER_DAYS = 30
 UNKNOWN_PUBLISHER = -1
 
+CURRENT_ARTICLES = "current_articles"
+
+# The tables of running totals, each with the columns by which it is totalled.
+TOTALS_KEYS = {
+    "monthly_intake": ("index_month", "publisher_id"),
+    "pair_totals": ("author_sid_a", "author_sid_b"),
+}
+
 
 class StreamJob(NamedTuple):
     """A stream that is ready to be started, and a way to ``read`` its result so far."""
@@ -62,14 +70,14 @@ def lookup_requests(
 def current_articles(records: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each article's current record, with its publication date and cited count."""
     key, precedence = ["article_doi"], articles.RECORD_PRECEDENCE
-    target = UpsertTable(warehouse.table("current_articles"), key, precedence)
+    target = UpsertTable(warehouse.table(CURRENT_ARTICLES), key, precedence)
     parsed = articles.versions(records, index_date=articles.INDEX_DATE)
     versions = with_fields(parsed, **articles.FACTS).select(*key, *precedence, *articles.FACTS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         target.upsert(best_per_key(batch, key, [F.desc(column) for column in precedence]))
 
-    writer = _resumable(versions, warehouse, "current_articles")
+    writer = _resumable(versions, warehouse, CURRENT_ARTICLES)
     return StreamJob(writer.foreachBatch(upsert), target.read)
 
 
@@ -86,12 +94,12 @@ def monthly_intake(records: DataFrame, warehouse: Warehouse) -> StreamJob:
             F.max(loaded_date).alias("last_loaded_date"),
         )
     )
-    return _running_totals(totals, ["index_month", "publisher_id"], warehouse, "monthly_intake")
+    return _running_totals(totals, warehouse, "monthly_intake")
 
 
 def pair_totals(records: DataFrame, members: Members, warehouse: Warehouse) -> StreamJob:
     """Keep each pair of named co-authors' number of articles, and their first and last date."""
-    team = F.sort_array(F.array_distinct(F.array_remove("authors.author_sid", UNKNOWN)))
+    team = team_of(with_nameless=False)
     named = articles.with_ids(articles.member_versions(records, members, **articles.BYLINE_FIELDS))
     versions = named.select("article_doi", "publication_date", team.alias("team"))
     # A pair's DOIs count once each, but any version's date counts. As separate sightings, both
@@ -101,18 +109,17 @@ def pair_totals(records: DataFrame, members: Members, warehouse: Warehouse) -> S
         "high AS author_sid_b",
         "stack(2, article_doi, NULL, NULL, publication_date) AS (article_doi, publication_date)",
     )
-    pair = ["author_sid_a", "author_sid_b"]
     totals = (
         sightings.mapInArrow(_distinct_in_batch, sightings.schema)
         .dropDuplicates()
-        .groupBy(*pair)
+        .groupBy("author_sid_a", "author_sid_b")
         .agg(
             F.count("article_doi").alias("article_count"),
             F.min("publication_date").alias("first_date"),
             F.max("publication_date").alias("last_date"),
         )
     )
-    return _running_totals(totals, pair, warehouse, "pair_totals")
+    return _running_totals(totals, warehouse, "pair_totals")
 
 
 def research_areas(vectors: DataFrame, exemplars: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -127,21 +134,28 @@ def research_areas(vectors: DataFrame, exemplars: DataFrame, warehouse: Warehous
     return StreamJob(writer.foreachBatch(append), target.read)
 
 
+def read_totals(warehouse: Warehouse, name: str) -> DataFrame:
+    """The latest totals in one of the tables of ``TOTALS_KEYS``."""
+    return _totals_table(warehouse, name).read().drop("batch_id")
+
+
+def _totals_table(warehouse: Warehouse, name: str) -> UpsertTable:
+    return UpsertTable(warehouse.table(name), TOTALS_KEYS[name], ["batch_id"])
+
+
 def _resumable(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{warehouse.root}/{name}_progress")
 
 
-def _running_totals(
-    totals: DataFrame, key: Sequence[str], warehouse: Warehouse, name: str
-) -> StreamJob:
+def _running_totals(totals: DataFrame, warehouse: Warehouse, name: str) -> StreamJob:
     """Store the totals that each batch changes. They are absolute, so a replay is harmless."""
-    target = UpsertTable(warehouse.table(name), key, ["batch_id"])
+    target = _totals_table(warehouse, name)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         target.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     writer = _resumable(totals, warehouse, name).outputMode("update").foreachBatch(upsert)
-    return StreamJob(writer, lambda: target.read().drop("batch_id"))
+    return StreamJob(writer, lambda: read_totals(warehouse, name))
 
 
 def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

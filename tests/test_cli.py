@@ -28,6 +28,18 @@ def test_loads(run, tiny, warehouse, capsys):
     assert stored == [tiny.table(t).num_rows for t in ("replace_index_month", "article_dates")]
 
 
+def test_sql_sees_each_stored_row_once(spark, run, tiny, warehouse, capsys):
+    assert run("months", "2023-03") == run("months", "2023-03") == 0
+    assert run("query", "merge_article_deliveries") == run("query", "stream_monthly_intake") == 0
+    assert main(["tables", "--output", warehouse.root]) == 0
+    assert "flattened_articles" in capsys.readouterr().out
+
+    assert main(["sql", "SELECT count(*) FROM current_records", "--output", warehouse.root]) == 0
+    assert f" {tiny.table('article_dates').num_rows}|" in capsys.readouterr().out
+    assert spark.table("flattened_articles").count() == tiny.table("replace_index_month").num_rows
+    assert_same_rows(spark.table("monthly_intake"), tiny.table("stream_monthly_intake"))
+
+
 def test_the_control_list_must_name_every_task(run, warehouse, tmp_path):
     control = tmp_path / "control.csv"
     first, *others = (task.__name__ for task in SWITCHABLE)

@@ -4,9 +4,8 @@ import json
 
 import pytest
 
-from bylines.plans import deliveries
+from bylines.plans import deliveries, index_months
 from bylines.plans.harvest import StagedLoad
-from bylines.plans.index_months import MonthlyArchive
 from bylines.queries import loading
 from bylines.sources.inline import inline_table
 from bylines.sources.raw import read_source
@@ -20,7 +19,7 @@ def test_reloading_a_month_empties_it_and_leaves_the_others(spark, raw_tables, w
     old = [article(f"10.1/{m}", ada, indexed=f"2023-0{m}-28", title=["Old"]) for m in (2, 3, 4)]
     new = [article("10.1/4", ada, indexed="2023-04-01", title=["New"], reference=[{"key": "r"}])]
     old_dir, new_dir = raw_tables(article_records=old), raw_tables(article_records=new)
-    archive = MonthlyArchive(warehouse.table(loading.ARCHIVE_TABLE))
+    archive = index_months.MonthlyArchive(warehouse.table(index_months.TABLE))
 
     def backfill(data_dir, first, last):
         return loading.backfill_index_months(
@@ -32,7 +31,7 @@ def test_reloading_a_month_empties_it_and_leaves_the_others(spark, raw_tables, w
     assert loading.replace_index_month(spark, new_dir, warehouse.root, 2023, 3).count() == 0
     assert tuples(archive.read(), "article_doi", "title") == [("10.1/2", "Old"), ("10.1/4", "Old")]
 
-    with pytest.raises(Stopped), stopping_at(loading.ARCHIVE_TABLE):
+    with pytest.raises(Stopped), stopping_at(index_months.TABLE):
         backfill(new_dir, "2023-04-01", "2023-05-01")
     assert tuples(archive.read(), "title") == [("Old",), ("Old",)]
     for _ in range(2):

@@ -8,11 +8,13 @@ import pytest
 from bylines.plans import refresh, tables
 from bylines.plans.stored_run import FailedTestsError, StoredRun
 from bylines.queries import loading, sql
+from bylines.sources.inline import inline_table
+from bylines.sources.raw import SCHEMAS
 from bylines.sources.store import MissingTableError
 from bylines.star import dimensions
 from tests.support.comparison import assert_same_rows, tuples
 from tests.support.interruption import Stopped, stopping_at
-from tests.support.records import NORTH, article, author, write_tables
+from tests.support.records import NORTH, api_record, article, author, registry_id, write_tables
 
 ALL_OFF = {task.__name__: "FALSE" for task in refresh.SWITCHABLE}
 
@@ -71,6 +73,30 @@ def test_changed_input_is_refreshed_anew_and_a_failed_test_ends_it(spark, tmp_pa
     assert warehouse.table("fact_collaboration").read().count() == 1
 
 
+def test_harvested_answers_reach_the_next_refresh(spark, raw_tables, warehouse):
+    data_dir = raw_tables(article_records=[article("10.1234/a", author("Ada One", NORTH))])
+    report = dict(refresh.full_refresh(spark, data_dir, warehouse.root).collect())
+    assert (report["pending_doi_lookups"], report["match_by_shared_work"]) == (1, 0)
+
+    answers = {
+        "doi_lookups": ("10.1234/a", f'["{registry_id(1)}"]'),
+        "researcher_api_records": api_record(registry_id(1), "Ada One", [("10.1234/a", "2020")]),
+    }
+    for table, answer in answers.items():
+        warehouse.table(table).append(inline_table(spark, [answer], SCHEMAS[table]))
+    report = dict(refresh.full_refresh(spark, data_dir, warehouse.root).collect())
+    assert (report["pending_doi_lookups"], report["match_by_shared_work"]) == (0, 1)
+    assert tuples(warehouse.table("dim_author").read(), "orcid_id") == [(registry_id(1),)]
+
+
+def test_the_star_schema_can_be_built_on_stored_tables(spark, raw_tables, warehouse):
+    data_dir = raw_tables(article_records=[article("10.1/a", author("Ada One", NORTH))])
+    languages = inline_table(spark, [("10.1/a", "fr")], "article_doi string, language string")
+    warehouse.table("classify_article_language").append(languages)
+    refresh.build_star_schema(spark, data_dir, warehouse.root, reuse_stored=True)
+    assert tuples(warehouse.table("dim_article").read(), "language") == [("fr",)]
+
+
 def test_the_staging_layer_is_replaced_whole(spark, tiny, awkward, warehouse):
     refresh.build_staging_layer(spark, tiny.data_dir, warehouse.root)
     report = tuples(refresh.build_staging_layer(spark, awkward.data_dir, warehouse.root))
