@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bylines.functions.names import initials, initials_fit
-from bylines.operators.joins import lookup
+from bylines.operators.joins import lookup, spread
 from bylines.operators.ranking import best_with_ties
 from bylines.sources.scratch import materialize
 
@@ -80,6 +80,8 @@ def _distances(articles: DataFrame, claims: DataFrame, profiles: DataFrame) -> D
     printed = articles.select("article_doi", F.transform("authors", comparable).alias("printed"))
     return (
         lookup(named_claims(claims, profiles), printed, ["article_doi"], "inner")
+        # Shuffled before they are multiplied, the rows stay in place for the next two steps.
+        .transform(spread, "article_doi", "orcid_id")
         .select("article_doi", "orcid_id", "registered_name", F.inline_outer("printed"))
         .where("printed_name != ''")
         .groupBy("article_doi", "author_sid", "orcid_id")

@@ -47,8 +47,9 @@ def article_features(authorships: DataFrame) -> DataFrame:
         F.size(F.filter(institutions, is_member)).alias("member_count"),
     )
     previous = F.col("earlier")
+    written = contributions(authorships)
     experience = (
-        with_day_counts(contributions(authorships), ["author_sid"], "publication_date")
+        with_day_counts(written, ["author_sid"], "publication_date", F.col("is_hot"))
         .groupBy("article_sid")
         .agg(
             F.count("*").alias("author_count"),

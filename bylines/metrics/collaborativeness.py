@@ -36,10 +36,10 @@ def ranked_rates(authorships: DataFrame) -> DataFrame:
     """The ``rates`` with their exact percentile, which authors with equal rates share."""
     authors = materialize(rates(authorships))
     rate = F.col("collaboration_rate")
-    ranks = with_preceding(
-        authors.groupBy(rate).count(), [], [rate], F.floor(rate * _RATE_CELLS), F.col("count")
-    )
-    percentiles = ranks.select(rate, F.expr("(preceding + 1) / total AS rate_percentile"))
+    # The only window without partitions runs over the totals of these few cells.
+    cell = F.floor(rate * _RATE_CELLS)
+    ranks = with_preceding(authors.groupBy(rate).count(), [], [rate], cell, below=F.col("count"))
+    percentiles = ranks.select(rate, F.expr("(below + 1) / below_total AS rate_percentile"))
     return lookup(authors, percentiles, ["collaboration_rate"], "inner").selectExpr(
         *authors.columns, "rate_percentile", "rate_percentile >= 0.5 AS is_more_collaborative"
     )

@@ -4,44 +4,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bylines.operators.joins import lookup
-from bylines.operators.running import counts_before, with_day_counts, with_preceding
+from bylines.operators.running import HOT_ROWS, mark_hot, with_day_counts, with_preceding
 from bylines.staging.authors import named_only
 
 # An author seeks experience if they lie more than this many deviations below their team's mean.
 SEEKING_DEVIATIONS = 2
 
 
-def contributions(authorships: DataFrame) -> DataFrame:
-    """One dated row per author and article, however many institutions the author has on it."""
-    return authorships.select("author_sid", "article_sid", "publication_date").distinct()
+def contributions(authorships: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """One dated row per author and article, and whether the author ``is_hot``."""
+    written = authorships.select("author_sid", "article_sid", "publication_date")
+    return mark_hot(written, written.select("author_sid"), hot_rows).distinct()
 
 
-def author_experience(authorships: DataFrame, names: DataFrame, claims: DataFrame) -> DataFrame:
+def author_experience(
+    authorships: DataFrame, names: DataFrame, claims: DataFrame, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """Count each author's member articles, and their works in the registry, before each article.
 
-    Member articles of one day follow each other in the order of their ids. A work counts from the
-    day after its earliest listed date.
+    Both go on one timeline. Member articles of one day follow each other in the order of their
+    ids. A claimed work, which has no id here, comes first on the day after its date.
     """
     researchers = named_only(names).select("author_sid", "orcid_id").dropna().distinct()
-    written = contributions(authorships)
     claimed = lookup(claims.dropna(), researchers, ["orcid_id"], "inner")
-    before_day = counts_before(["author_sid"], "publication_date", written=written, claimed=claimed)
-
-    # Many articles are dated only by year, so the start of the id cuts a crowded day into cells.
-    author_day = ["author_sid", "publication_date"]
-    in_day = with_preceding(written, author_day, ["article_sid"], F.substring("article_sid", 1, 3))
-    return lookup(in_day, before_day, author_day, "inner").selectExpr(
-        "author_sid",
-        "article_sid",
-        "written + preceding AS previous_member_count",
-        "claimed AS previous_article_count",
+    timeline = (
+        authorships.selectExpr("author_sid", "publication_date AS day", "article_sid", "0 AS works")
+        .union(claimed.selectExpr("author_sid", "date_add(publication_date, 1)", "''", "1"))
+        .groupBy("author_sid", "day", "article_sid")
+        .agg(F.sum("works").alias("works"))
     )
+    is_article = F.col("article_sid") != ""
+    # Many articles are dated only by year, so the start of the id cuts a crowded day into cells.
+    cell = F.when(F.col("is_hot"), F.struct("day", F.substring("article_sid", 1, 2)))
+    counts = {
+        "previous_member_count": is_article.cast("int"),
+        "previous_article_count": F.col("works"),
+    }
+    marked = mark_hot(timeline, authorships.select("author_sid"), hot_rows)
+    counted = with_preceding(marked, ["author_sid"], ["day", "article_sid"], cell, **counts)
+    return counted.where(is_article).select("author_sid", "article_sid", *counts)
 
 
-def topic_seeking(authorships: DataFrame, areas: DataFrame) -> DataFrame:
+def topic_seeking(authorships: DataFrame, areas: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Compare each author's earlier joint articles in an article's area with their team's."""
-    placed = contributions(authorships.where("NOT is_sole")).join(areas, "article_sid")
-    counted = with_day_counts(placed, ["author_sid", "research_area_sid"], "publication_date")
+    placed = contributions(authorships.where("NOT is_sole"), hot_rows).join(areas, "article_sid")
+    in_area = ["author_sid", "research_area_sid"]
+    counted = with_day_counts(placed, in_area, "publication_date", F.col("is_hot"))
 
     # The test is multiplied out into whole numbers, so that rounding cannot decide a tie.
     team = Window.partitionBy("article_sid")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bylines.functions.identifiers import UNKNOWN
 from bylines.operators.joins import lookup
 from bylines.operators.pairs import pairs_in_list
-from bylines.operators.running import with_day_counts_by_size
+from bylines.operators.running import with_day_counts
 from bylines.sources.scratch import materialize
 from bylines.staging.authors import named_only
 
@@ -49,7 +49,7 @@ def pair_counts(article_teams: DataFrame) -> DataFrame:
     )
     is_calm = article_teams.where("size(filter(team, a -> a.is_prolific)) > 1").isEmpty()
     may_be_hot = None if is_calm else F.expr("low.is_prolific AND high.is_prolific")
-    return with_day_counts_by_size(pairs, ["low_sid", "high_sid"], "publication_date", may_be_hot)
+    return with_day_counts(pairs, ["low_sid", "high_sid"], "publication_date", may_be_hot)
 
 
 def recurring_pair_counts(article_teams: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def _best_by_hubs(masks: DataFrame, seekers: DataFrame) -> DataFrame:
     """For each seeker, the first ``depth`` nodes by the number of hubs they share with it."""
     id_range = F.shiftright("candidate", 16).alias("id_range")
     nodes = masks.selectExpr("node AS candidate", "mask AS other")
-    members = with_preceding(nodes, ["other"], ["candidate"], id_range).drop("total")
+    members = with_preceding(nodes, ["other"], ["candidate"], id_range)
 
     wanted = seekers.groupBy("mask").agg(F.max("depth").alias("depth"))
     offered = nodes.select("other").distinct()

@@ -1,51 +1,48 @@
-"""Running counts that never sort all rows of a key in one task.
+"""Running counts that never sort all rows of a hot key in one task.
 
-A plain window sends a whole key to one task. These operators first total the rows of a key into
-cells, such as days, run the window over the few cells, and hand each row its cell's result.
+A plain window costs one shuffle, but sends a whole key to one task. So the rows of a hot key are
+first totalled into *cells*, such as days. The window runs over the few cells, and a join hands
+each row its cell's result.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bylines.operators.joins import lookup
+from bylines.operators.joins import broadcast_if_small, lookup
+from bylines.sources.scratch import materialize
 
+# One task sorts this many rows in well under a second. Only speed depends on the number.
+HOT_ROWS = 100_000
 
-def with_day_counts(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Add how many rows of the same key fall on an ``earlier`` and on a ``later`` day.
 
-    A key has at most one cell per calendar day.
+def mark_hot(rows: DataFrame, keys: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Add whether a row's key ``is_hot``: whether it occurs over ``hot_rows`` times in ``keys``.
+
+    Without any hot key the column is a constant, so the plans for hot rows read nothing.
     """
-    counts = _sum_around(rows.groupBy(*keys, day).count(), keys, day, F.col("count"))
-    return lookup(rows, counts.drop("count"), [*keys, day], "inner")
-
-
-def counts_before(keys: Sequence[str], day: str, **events: DataFrame) -> DataFrame:
-    """For each key and day in any table of ``events``, each table's rows on earlier days."""
-    tagged = (rows.select(*keys, day, F.lit(name).alias("_table")) for name, rows in events.items())
-    earlier = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        reduce(DataFrame.union, tagged)
-        .groupBy(*keys, day)
-        .agg(*(F.count_if(F.col("_table") == name).alias(name) for name in events))
-        .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in events})
-    )
+    crowded = keys.groupBy(*keys.columns).count().where(F.col("count") > hot_rows)
+    hot = materialize(crowded.select(*keys.columns, F.lit(True).alias("is_hot")))
+    if (count := hot.count()) == 0:
+        return rows.withColumn("is_hot", F.lit(False))
+    return lookup(rows, broadcast_if_small(hot, count), keys.columns).fillna({"is_hot": False})
 
 
-def with_day_counts_by_size(
+def with_day_counts(
     rows: DataFrame, keys: Sequence[str], day: str, may_be_hot: Column | None
 ) -> DataFrame:
-    """``with_day_counts`` for callers who can tell from a row whether its key ``may_be_hot``.
+    """Add how many rows of the same key fall on an ``earlier`` and on a ``later`` day.
 
-    All other keys are small enough for a plain window, which takes one shuffle instead of four.
-    None says that no key is hot.
+    ``may_be_hot`` must be the same for all rows of a key. Such a key has one cell per day. None
+    says that no key is hot.
     """
     if may_be_hot is None:
         return _sum_around(rows, keys, day, F.lit(1))
-    small = _sum_around(rows.where(~may_be_hot), keys, day, F.lit(1))
-    return small.unionByName(with_day_counts(rows.where(may_be_hot), keys, day))
+    calm, hot = rows.where(~may_be_hot), rows.where(may_be_hot)
+    cells = _sum_around(hot.groupBy(*keys, day).count(), keys, day, F.col("count"))
+    by_cells = lookup(hot, cells.drop("count"), [*keys, day], "inner")
+    return _sum_around(calm, keys, day, F.lit(1)).unionByName(by_cells)
 
 
 def with_preceding(
@@ -53,35 +50,43 @@ def with_preceding(
     keys: Sequence[str],
     order: Sequence[Column | str],
     cell: Column,
-    weight: Column | None = None,
+    **weights: Column,
 ) -> DataFrame:
-    """Add the weight of the rows ``preceding`` each row of a key in ``order``, and the ``total``.
+    """For each of the ``weights``, add its sum over the key's rows before this one in ``order``.
 
-    ``cell`` must be a coarser form of ``order``: it may never fall from one row to the next.
-    A task then holds either the rows of one cell or one total for each cell of a key. Rows weigh
-    1 by default, which makes ``preceding`` their position from 0.
+    The sum over all rows of the key is added as ``<name>_total``. The default is a weight of 1
+    named ``preceding``, which gives each row's position from 0.
+
+    ``cell`` must be a coarser form of ``order``: it may never fall from one row to the next. It
+    may instead be null for all rows of a key that is small enough for one task.
     """
-    weighted = rows.withColumns({"_cell": cell, "_weight": F.lit(1) if weight is None else weight})
+    weights = weights or {"preceding": F.lit(1)}
+    weighted = rows.withColumns({"_cell": cell, **weights})
     in_cell = [*keys, "_cell"]
-    offsets = (
-        weighted.groupBy(*in_cell)
-        .agg(F.sum("_weight").alias("_weight"))
+    cells = (
+        weighted.where(F.isnotnull("_cell"))
+        .groupBy(*in_cell)
+        .agg(*(F.sum(name).alias(name) for name in weights))
         .select(
             *in_cell,
-            _sum_before(keys, ["_cell"]).alias("_offset"),
-            F.sum("_weight").over(Window.partitionBy(*keys)).alias("total"),
+            F.struct(*(_sum_before(n, keys, ["_cell"]).alias(n) for n in weights)).alias("_before"),
+            F.struct(*(_sum_of_all(n, keys).alias(n) for n in weights)).alias("_all"),
         )
     )
-    return (
-        weighted.join(offsets, in_cell)
-        .withColumn("preceding", F.col("_offset") + _sum_before(in_cell, order))
-        .drop("_cell", "_weight", "_offset")
-    )
+    sums = {}
+    for name in weights:
+        sums[name] = F.coalesce(f"_before.{name}", F.lit(0)) + _sum_before(name, in_cell, order)
+        sums[f"{name}_total"] = F.coalesce(f"_all.{name}", _sum_of_all(name, in_cell))
+    return weighted.join(cells, in_cell, "left").withColumns(sums).drop("_cell", "_before", "_all")
 
 
-def _sum_before(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+def _sum_before(weight: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("_weight").over(so_far) - F.col("_weight")
+    return F.sum(weight).over(so_far) - F.col(weight)
+
+
+def _sum_of_all(weight: str, keys: Sequence[str]) -> Column:
+    return F.sum(weight).over(Window.partitionBy(*keys))
 
 
 def _sum_around(rows: DataFrame, keys: Sequence[str], day: str, weight: Column) -> DataFrame:

@@ -54,7 +54,7 @@ def similar_in_groups(
     if large_count == 0:
         return _compare_directly(*sides(entries), max_distance)
     bundled = lookup(entries, broadcast_if_small(large_groups, large_count), ["group"])
-    small, large = bundled.where("bundle IS NULL"), bundled.where("bundle IS NOT NULL")
+    small, large = bundled.where("bundle IS NULL"), materialize(bundled.where("bundle IS NOT NULL"))
     direct = _compare_directly(*sides(small), max_distance)
     return direct.unionByName(_compare_by_segments(*sides(large), max_distance))
 

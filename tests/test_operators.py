@@ -63,26 +63,37 @@ def test_day_counts_agree_for_hot_and_small_keys(dated):
         return sum(other < day for other in days), sum(other > day for other in days)
 
     expected = [(i, *counts(key, day)) for i, key, day in rows]
-    by_cells = running.with_day_counts(frame, ["key"], "day")
-    mixed = running.with_day_counts_by_size(frame, ["key"], "day", F.col("key") == "h")
+    by_cells = running.with_day_counts(frame, ["key"], "day", F.lit(True))
+    mixed = running.with_day_counts(frame, ["key"], "day", F.col("key") == "h")
     assert tuples(by_cells, "id", "earlier", "later") == expected
     assert tuples(mixed, "id", "earlier", "later") == expected
 
 
-def test_counts_before_keeps_the_tables_apart(dated):
+def test_only_keys_above_the_limit_are_hot(dated):
+    _, frame = dated
+    for limit, expected in ((50, [("h",)]), (200, [])):
+        marked = running.mark_hot(frame, frame.select("key"), limit)
+        assert tuples(marked.where("is_hot").select("key").distinct()) == expected
+        assert marked.where("is_hot IS NOT NULL").count() == frame.count()
+
+
+def test_several_weights_are_kept_apart_with_and_without_cells(dated):
     rows, frame = dated
-    counted = running.counts_before(["key"], "day", every=frame, few=frame.where("id < 20"))
-    for key, day, every, few in counted.collect():
-        earlier = [i for i, k, other in rows if k == key and other < day]
+    cell = F.when(F.col("key") == "h", F.col("day"))
+    weights = {"every": F.lit(1), "few": F.expr("int(id < 20)")}
+    counted = running.with_preceding(frame, ["key"], ["day", "id"], cell, **weights)
+    for own, key, day, every, few, total in tuples(counted, *frame.columns, *weights, "few_total"):
+        earlier = [i for i, k, other in rows if k == key and (other, i) < (day, own)]
         assert (every, few) == (len(earlier), sum(i < 20 for i in earlier))
+        assert total == sum(i < 20 for i, k, _ in rows if k == key)
 
 
 def test_preceding_weights_run_across_cells(dated):
     rows, frame = dated
-    summed = running.with_preceding(frame, ["key"], ["id"], F.expr("id DIV 16"), F.col("id"))
+    summed = running.with_preceding(frame, ["key"], ["id"], F.expr("id DIV 16"), ids=F.col("id"))
     ids = {key: [i for i, k, _ in rows if k == key] for _, key, _ in rows}
     expected = [(i, sum(j for j in ids[key] if j < i), sum(ids[key])) for i, key, _ in rows]
-    assert tuples(summed, "id", "preceding", "total") == expected
+    assert tuples(summed, "id", "ids", "ids_total") == expected
 
 
 @pytest.mark.parametrize(("max_distance", "direct_limit"), [(4, 2_000), (4, 30), (1, 30)])

@@ -7,11 +7,13 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bylines.metrics import partnerships
+from bylines.metrics import experience, partnerships
 from bylines.operators.joins import lookup
+from bylines.plans import tables
+from bylines.plans.run import Run
 from bylines.queries import quality, staging
 from bylines.sources.scratch import materialize
-from tests.support.comparison import tuples
+from tests.support.comparison import assert_same_rows, tuples
 from tests.support.settings import changed_settings
 
 
@@ -60,3 +62,25 @@ def test_hot_pairs_take_another_plan_to_the_same_counts(spark, awkward):
     assert "Join" in plan(hot) and "Join" not in plan(calm)
     columns = ("article_sid", "low_sid", "high_sid", "earlier", "later")
     assert tuples(hot, *columns) == tuples(calm, *columns)
+
+
+def test_hot_authors_take_another_plan_to_the_same_experience(spark, awkward):
+    authorships, names, claims, areas = Run(spark, awkward.data_dir).keep_all(
+        tables.collaboration_flags,
+        tables.author_names,
+        tables.researcher_claims,
+        tables.member_areas,
+    )
+    assert experience.contributions(authorships, 8).select("is_hot").distinct().count() == 2
+    overall = experience.author_experience(authorships, names, claims, hot_rows=8)
+    assert_same_rows(overall, awkward.table("author_experience"))
+    in_area = experience.topic_seeking(authorships, areas, hot_rows=8)
+    assert_same_rows(in_area, awkward.table("topic_experience_seeking"))
+
+
+def test_a_layer_parses_the_articles_once_and_each_table_reads_its_own_columns(spark, tiny):
+    run = Run(spark, tiny.data_dir)
+    tables.parse_articles(run, tables.STAGING_FIELDS | tables.STAR_FIELDS)
+    for recipe in (tables.article_attributes, tables.reference_text, tables.language_inputs):
+        steps = plan(recipe(run))
+        assert "from_json(" not in steps and "Exchange" not in steps and "authors#" not in steps
