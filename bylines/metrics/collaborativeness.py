@@ -1,11 +1,12 @@
 """How much of their work productive authors do with other institutions."""
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bylines.functions.arrays import constant_array
 from bylines.operators.joins import lookup
-from bylines.operators.running import with_preceding
 from bylines.sources.scratch import materialize
 
 MIN_AUTHORSHIPS = 10
@@ -33,13 +34,24 @@ def rates(authorships: DataFrame) -> DataFrame:
 
 
 def ranked_rates(authorships: DataFrame) -> DataFrame:
-    """The ``rates`` with their exact percentile, which authors with equal rates share."""
+    """The ``rates`` with their exact percentile, which authors with equal rates share.
+
+    The rates are cut into a fixed number of cells. A histogram tells how many authors lie in
+    lower cells, so only the distinct rates within each cell have to be sorted.
+    """
     authors = materialize(rates(authorships))
-    rate = F.col("collaboration_rate")
-    # The only window without partitions runs over the totals of these few cells.
-    cell = F.floor(rate * _RATE_CELLS)
-    ranks = with_preceding(authors.groupBy(rate).count(), [], [rate], cell, below=F.col("count"))
-    percentiles = ranks.select(rate, F.expr("(below + 1) / below_total AS rate_percentile"))
+    cell = (F.col("collaboration_rate") * _RATE_CELLS).cast("int")
+    histogram = dict(authors.groupBy(cell).count().collect())
+    *below_cell, total = accumulate((histogram.get(c, 0) for c in range(_RATE_CELLS)), initial=0)
+
+    by_rate = Window.partitionBy(cell).orderBy("collaboration_rate")
+    below_in_cell = F.sum("count").over(by_rate) - F.col("count")
+    below = F.get(constant_array(below_cell, "bigint"), cell) + below_in_cell
+    percentiles = (
+        authors.groupBy("collaboration_rate")
+        .count()
+        .withColumn("rate_percentile", (below + 1) / total)
+    )
     return lookup(authors, percentiles, ["collaboration_rate"], "inner").selectExpr(
         *authors.columns, "rate_percentile", "rate_percentile >= 0.5 AS is_more_collaborative"
     )

@@ -54,8 +54,7 @@ def with_preceding(
 ) -> DataFrame:
     """For each of the ``weights``, add its sum over the key's rows before this one in ``order``.
 
-    The sum over all rows of the key is added as ``<name>_total``. The default is a weight of 1
-    named ``preceding``, which gives each row's position from 0.
+    The default is a weight of 1 named ``preceding``, which gives each row's position from 0.
 
     ``cell`` must be a coarser form of ``order``: it may never fall from one row to the next. It
     may instead be null for all rows of a key that is small enough for one task.
@@ -63,21 +62,18 @@ def with_preceding(
     weights = weights or {"preceding": F.lit(1)}
     weighted = rows.withColumns({"_cell": cell, **weights})
     in_cell = [*keys, "_cell"]
-    cells = (
+    before_cell = F.struct(*(_sum_before(name, keys, ["_cell"]).alias(name) for name in weights))
+    offsets = (
         weighted.where(F.isnotnull("_cell"))
         .groupBy(*in_cell)
         .agg(*(F.sum(name).alias(name) for name in weights))
-        .select(
-            *in_cell,
-            F.struct(*(_sum_before(n, keys, ["_cell"]).alias(n) for n in weights)).alias("_before"),
-            F.struct(*(_sum_of_all(n, keys).alias(n) for n in weights)).alias("_all"),
-        )
+        .select(*in_cell, before_cell.alias("_offsets"))
     )
-    sums = {}
-    for name in weights:
-        sums[name] = F.coalesce(f"_before.{name}", F.lit(0)) + _sum_before(name, in_cell, order)
-        sums[f"{name}_total"] = F.coalesce(f"_all.{name}", _sum_of_all(name, in_cell))
-    return weighted.join(cells, in_cell, "left").withColumns(sums).drop("_cell", "_before", "_all")
+    sums = {
+        name: F.coalesce(f"_offsets.{name}", F.lit(0)) + _sum_before(name, in_cell, order)
+        for name in weights
+    }
+    return weighted.join(offsets, in_cell, "left").withColumns(sums).drop("_cell", "_offsets")
 
 
 def _sum_before(weight: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
@@ -85,10 +81,6 @@ def _sum_before(weight: str, keys: Sequence[str], order: Sequence[Column | str])
     return F.sum(weight).over(so_far) - F.col(weight)
 
 
-def _sum_of_all(weight: str, keys: Sequence[str]) -> Column:
-    return F.sum(weight).over(Window.partitionBy(*keys))
-
-
 def _sum_around(rows: DataFrame, keys: Sequence[str], day: str, weight: Column) -> DataFrame:
     by_day = Window.partitionBy(*keys).orderBy("_day")
 

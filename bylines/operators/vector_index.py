@@ -75,7 +75,8 @@ def _probes_for_recall(
     """How many of a vector's nearest cells hold the share ``recall`` of its true neighbours."""
     trials = vectors.orderBy(F.xxhash64("id")).limit(_TRIAL_QUERIES).withColumn("group", F.lit(0))
     trials = materialize(trials)
-    everything = index.selectExpr("group AS label", "vector", "0 AS group")
+    # All cells form the one group 0. As a literal, Spark would fold it out of the join keys.
+    everything = index.selectExpr("group AS label", "vector", "group * 0 AS group")
     truth = nearest_in_groups(trials, everything, ["id", "vector"], count + 1)
     wanted = truth.select("id", "vector", F.slice("neighbours.label", 2, count).alias("cells"))
     needed = (

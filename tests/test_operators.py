@@ -82,18 +82,17 @@ def test_several_weights_are_kept_apart_with_and_without_cells(dated):
     cell = F.when(F.col("key") == "h", F.col("day"))
     weights = {"every": F.lit(1), "few": F.expr("int(id < 20)")}
     counted = running.with_preceding(frame, ["key"], ["day", "id"], cell, **weights)
-    for own, key, day, every, few, total in tuples(counted, *frame.columns, *weights, "few_total"):
+    for own, key, day, every, few in tuples(counted, *frame.columns, *weights):
         earlier = [i for i, k, other in rows if k == key and (other, i) < (day, own)]
         assert (every, few) == (len(earlier), sum(i < 20 for i in earlier))
-        assert total == sum(i < 20 for i, k, _ in rows if k == key)
 
 
 def test_preceding_weights_run_across_cells(dated):
     rows, frame = dated
     summed = running.with_preceding(frame, ["key"], ["id"], F.expr("id DIV 16"), ids=F.col("id"))
     ids = {key: [i for i, k, _ in rows if k == key] for _, key, _ in rows}
-    expected = [(i, sum(j for j in ids[key] if j < i), sum(ids[key])) for i, key, _ in rows]
-    assert tuples(summed, "id", "ids", "ids_total") == expected
+    expected = [(i, sum(j for j in ids[key] if j < i)) for i, key, _ in rows]
+    assert tuples(summed, "id", "ids") == expected
 
 
 @pytest.mark.parametrize(("max_distance", "direct_limit"), [(4, 2_000), (4, 30), (1, 30)])
