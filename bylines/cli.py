@@ -67,8 +67,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bylines").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(dict(options.conf))
     try:
-        report = options.command(SparkSession.getActiveSession() or build_session(), options)
+        report = options.command(spark, options)
     except (SchemaError, FailedTestsError, MissingTableError, refresh.ControlListError) as error:
         log.error("%s", error)
         return 1
@@ -86,7 +87,14 @@ def _parser() -> argparse.ArgumentParser:
         if reads_raw:
             options.add_argument("--data", required=True, help="the folder of the raw tables")
         options.add_argument("--output", required=True, help="the folder of the stored tables")
-        options.set_defaults(command=command)
+        options.add_argument(
+            "--conf",
+            action="append",
+            type=_setting,
+            metavar="NAME=VALUE",
+            help="a Spark setting that overrides the library's own",
+        )
+        options.set_defaults(command=command, conf=[])
         return options
 
     add("validate", _validate)
@@ -95,7 +103,11 @@ def _parser() -> argparse.ArgumentParser:
     star_options.add_argument(
         "--reuse", action="store_true", help="read the earlier tables that are already stored"
     )
-    for dated in (add("refresh", _refresh), star_options):
+    refresh_options = add("refresh", _refresh)
+    refresh_options.add_argument(
+        "--revision", default="", help="any text; a new one repeats a finished refresh"
+    )
+    for dated in (refresh_options, star_options):
         dated.add_argument(
             "--as-of", required=True, type=datetime.date.fromisoformat, metavar="YYYY-MM-DD"
         )
@@ -117,6 +129,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _month(text: str) -> datetime.date:
     return datetime.date.fromisoformat(f"{text}-01")
 
@@ -133,13 +150,20 @@ def _staging(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build everything up to the star schema, or resume doing so."""
-    return refresh.full_refresh(spark, options.data, options.output, options.as_of)
+    return refresh.full_refresh(
+        spark, options.data, options.output, options.as_of, options.revision
+    )
 
 
 def _star(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild and test the dimensions and facts."""
     return refresh.build_star_schema(
-        spark, options.data, options.output, options.as_of, must_pass=True, reuse_stored=options.reuse
+        spark,
+        options.data,
+        options.output,
+        options.as_of,
+        must_pass=True,
+        reuse_stored=options.reuse,
     )
 
 

@@ -4,37 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions.names import initials, initials_fit
+from bylines.identity.circles import LARGE_TEAM, similar_neighbours
 from bylines.operators.components import connected_components
 from bylines.operators.joins import lookup
-from bylines.operators.pairs import both_ways
 from bylines.operators.ranking import best_per_key
-from bylines.operators.similar import similar_in_groups
 from bylines.sources.scratch import materialize
 
-# Names this close are candidates; they are accepted with at most one edit per so many characters.
-MAX_DISTANCE = 4
+# A candidate is accepted with at most one edit per so many characters.
 CHARACTERS_PER_EDIT = 5
 
 
-def candidates(links: DataFrame, names: DataFrame) -> DataFrame:
+def candidates(teams: DataFrame, names: DataFrame, large_team: int = LARGE_TEAM) -> DataFrame:
     """Similar names of authors ``a`` and ``c`` who share a co-author ``b`` with ``a < b < c``."""
-    similar = similar_in_groups(
-        both_ways(links, "group", "id"),
-        _spellings(names),
-        MAX_DISTANCE,
-        may_be_low=F.expr("id < group"),
-        may_be_high=F.expr("id > group"),
-    )
-    pairs = similar.drop("group").distinct()
+    similar = similar_neighbours(teams, names, middle_between=True, large_team=large_team)
+    pairs = similar.select("low_id", "high_id", "low_text", "high_text", "distance").distinct()
     return pairs.toDF("author_sid_a", "author_sid_c", "name_a", "name_c", "distance")
 
 
-def undirected_candidates(links: DataFrame, names: DataFrame) -> DataFrame:
+def undirected_candidates(
+    teams: DataFrame, names: DataFrame, large_team: int = LARGE_TEAM
+) -> DataFrame:
     """Similarly named authors with any co-author in common, and how many they share."""
-    similar = similar_in_groups(both_ways(links, "group", "id"), _spellings(names), MAX_DISTANCE)
     return (
-        similar.groupBy("low_id", "high_id")
-        .agg(F.min("distance"), F.count_distinct("group"))
+        similar_neighbours(teams, names, middle_between=False, large_team=large_team)
+        .groupBy("low_id", "high_id", "group", "middles")
+        .agg(F.min("distance").alias("distance"))
+        .groupBy("low_id", "high_id")
+        .agg(F.min("distance"), F.sum("middles"))
         .toDF("author_sid_a", "author_sid_c", "distance", "shared_coauthors")
     )
 
@@ -71,7 +67,3 @@ def identities(author_components: DataFrame, names: DataFrame, by_work: DataFram
         "orcid_id",
         "support",
     )
-
-
-def _spellings(names: DataFrame) -> DataFrame:
-    return names.selectExpr("author_sid AS id", "author_full_name AS text").distinct()

@@ -38,8 +38,8 @@ def suggestions(authorships: DataFrame, count: int = 5) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     numbered = lookup(named, authors, ["author_sid"], "inner")
-    teams = numbered.groupBy("article_sid").agg(F.collect_set("node").alias("nodes"))
-    best = top_common_neighbours(coauthor_links(teams, F.sort_array("nodes")), authors, count)
+    teams = numbered.groupBy("article_sid").agg(F.sort_array(F.collect_set("node")).alias("team"))
+    best = top_common_neighbours(coauthor_links(teams), authors, count)
     candidates = authors.selectExpr("node AS candidate", "author_sid AS candidate_sid")
     return lookup(best.join(authors, "node"), candidates, ["candidate"], "inner").selectExpr(
         "author_sid", "rank AS suggestion_rank", "candidate_sid", "shared AS shared_coauthors"

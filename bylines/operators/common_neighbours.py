@@ -50,13 +50,13 @@ def top_common_neighbours(
     steps = steps.withColumn("hub", F.array_position(hubs, F.col("via")).cast("int"))
 
     open_steps = lookup(steps.where("hub = 0"), nodes, ["node"], "inner")
-    # Busy nodes for which the mask has no room are walked through, but in tiles.
-    walk = tiled_join if len(busiest) > _MASK_BITS else fan_out_join
-    walks = walk(
-        open_steps.where("is_seeker").select("via", "node", "clique"),
-        open_steps.selectExpr("via", "node AS candidate", "clique AS candidate_clique"),
-        ["via"],
-    ).where("clique != candidate_clique")
+    seekers = open_steps.where("is_seeker").select("via", "node", "clique")
+    candidates = open_steps.selectExpr("via", "node AS candidate", "clique AS candidate_clique")
+    if len(busiest) > _MASK_BITS:
+        walks = _walks_through_busy_nodes(seekers, candidates, nodes)
+    else:
+        walks = fan_out_join(seekers, candidates, ["via"])
+    walks = walks.where("clique != candidate_clique")
     evidence = walks.selectExpr("node", "candidate", "1 AS walks", "false AS is_linked").union(
         steps.selectExpr("node", "via", "0", "true")
     )
@@ -67,6 +67,25 @@ def top_common_neighbours(
     return top_per_key(scores, ["node"], [F.desc("shared"), "candidate"], count, "rank")
 
 
+def _walks_through_busy_nodes(
+    seekers: DataFrame, candidates: DataFrame, nodes: DataFrame
+) -> DataFrame:
+    """Walk in tiles, for graphs with more busy nodes than the mask has room for.
+
+    Those mostly form one large clique. A walk that starts inside the clique of its middle node is
+    only joined to candidates outside it, so the clique's cubic number of walks is never made.
+    """
+    middles = nodes.selectExpr("node AS via", "clique AS via_clique")
+    starts = lookup(seekers, middles, ["via"]).selectExpr(
+        *seekers.columns, "clique = via_clique AS from_inside"
+    )
+    reachable = "IF(candidate_clique = via_clique, array(false), array(false, true))"
+    ends = lookup(candidates, middles, ["via"]).selectExpr(
+        *candidates.columns, f"explode({reachable}) AS from_inside"
+    )
+    return tiled_join(starts, ends, ["via", "from_inside"])
+
+
 def _count_walks(evidence: DataFrame) -> DataFrame:
     return (
         evidence.where("node != candidate")

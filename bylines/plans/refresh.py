@@ -74,19 +74,21 @@ def full_refresh(
     data_dir: str,
     output_dir: str | None = None,
     as_of: datetime.date = DEFAULT_AS_OF,
+    revision: str = "",
 ) -> DataFrame:
     """Build and store everything, and return the ``row_count`` of each ``REPORTED`` table.
 
     The staging layer comes first, then matching and classification side by side, then the star
     schema. A failure, such as a failed test, ends the refresh before anything is built on it.
 
-    A refresh is identified by its input files, the harvested answers and ``as_of``. Started again
-    on the same input it builds only the missing tables; on changed input it rebuilds all of them.
+    A refresh is identified by its input files, the harvested answers, ``as_of`` and ``revision``,
+    which may be any text, such as the version of the code. Started again with all of these
+    unchanged it builds only the missing tables; otherwise it rebuilds all of them.
     """
     verify_schemas(spark, data_dir, SCHEMAS)
     warehouse = Warehouse(spark, output_dir)
     stored = [recipe for phase in PHASES for recipe in phase]
-    run_id = _refresh_id(data_dir, warehouse, as_of)
+    run_id = _refresh_id(data_dir, warehouse, f"{as_of} {revision}")
     run = StoredRun(spark, data_dir, warehouse.root, stored, run_id=run_id, as_of=as_of)
     if not all(map(run.is_done, stored)):
         tables.parse_sources(run, tables.STAGING_FIELDS | tables.STAR_FIELDS)
@@ -200,13 +202,13 @@ def _build_star(
     return {recipe.__name__: run.audits.get(recipe) for recipe in tables.STAR}
 
 
-def _refresh_id(data_dir: str, warehouse: Warehouse, as_of: datetime.date) -> str:
+def _refresh_id(data_dir: str, warehouse: Warehouse, parameters: str) -> str:
     """A digest of the names, sizes and times of all input files. None of them is opened."""
     listing = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = listing.load([source_path(data_dir, table) for table in SCHEMAS])
     digest = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
     harvested = [len(warehouse.table(table).writes()) for table in ANSWER_TABLES]
-    return hashlib.sha256(f"{digest} {harvested} {as_of}".encode()).hexdigest()[:16]
+    return hashlib.sha256(f"{digest} {harvested} {parameters}".encode()).hexdigest()[:16]
 
 
 def _row_counts(run: StoredRun, recipes: Sequence[Recipe]) -> list[int | None]:

@@ -118,12 +118,13 @@ def collaboration_flags(run: Run) -> DataFrame:
     return authors.authorships(run.plan(member_bylines))
 
 
-def coauthor_links(run: Run) -> DataFrame:
-    return authors.coauthor_links(run.keep(member_bylines), authors.team_of(with_nameless=True))
+def author_lists(run: Run) -> DataFrame:
+    return authors.author_lists(run.keep(member_bylines), with_nameless=True)
 
 
 def coauthor_edges(run: Run) -> DataFrame:
-    return authors.named_links(run.plan(coauthor_links), run.plan(author_names))
+    links = authors.coauthor_links(run.plan(author_lists))
+    return authors.named_links(links, run.plan(author_names))
 
 
 def citation_index(run: Run) -> DataFrame:
@@ -181,7 +182,7 @@ def match_by_shared_work(run: Run) -> DataFrame:
 
 
 def match_by_neighborhood(run: Run) -> DataFrame:
-    return neighborhood.candidates(run.plan(coauthor_links), run.plan(author_names))
+    return neighborhood.candidates(run.keep(author_lists), run.plan(author_names))
 
 
 def author_components(run: Run) -> DataFrame:

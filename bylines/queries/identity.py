@@ -8,7 +8,7 @@ from bylines.identity import employment, neighborhood, shared_work
 from bylines.plans import tables
 from bylines.plans.run import DEFAULT_AS_OF, Run
 from bylines.plans.stored_run import store_table
-from bylines.staging.authors import coauthor_links, team_of
+from bylines.staging.authors import author_lists
 
 
 def match_by_shared_work(
@@ -28,8 +28,8 @@ def match_by_neighborhood(
 def match_by_neighborhood_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
     """All similarly named authors who share a named co-author, and how many they share."""
     run = Run(spark, data_dir)
-    links = coauthor_links(run.keep(tables.member_bylines), team_of(with_nameless=False))
-    return neighborhood.undirected_candidates(links, run.plan(tables.author_names))
+    teams = author_lists(run.keep(tables.member_bylines), with_nameless=False)
+    return neighborhood.undirected_candidates(teams, run.plan(tables.author_names))
 
 
 def author_components(

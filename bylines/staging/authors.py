@@ -108,10 +108,15 @@ def team_of(with_nameless: bool) -> Column:
     return sids if with_nameless else F.array_remove(sids, UNKNOWN)
 
 
-def coauthor_links(articles: DataFrame, team: Column) -> DataFrame:
-    """The distinct pairs ``author_sid_a < author_sid_b`` in the sorted ``team`` of any article."""
+def author_lists(articles: DataFrame, with_nameless: bool) -> DataFrame:
+    """Just the ``team`` of each article."""
+    return articles.select(team_of(with_nameless).alias("team"))
+
+
+def coauthor_links(teams: DataFrame) -> DataFrame:
+    """The distinct pairs ``author_sid_a < author_sid_b`` in any of the sorted lists ``team``."""
     # A team that signs many articles unchanged is paired only once.
-    pairs = pairs_in_list(articles.select(team.alias("team")).distinct(), "team")
+    pairs = pairs_in_list(teams.select("team").distinct(), "team")
     return pairs.selectExpr("low AS author_sid_a", "high AS author_sid_b").distinct()
 
 

@@ -2,18 +2,22 @@
 
 import contextlib
 import io
+import random
 import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bylines.identity import neighborhood
 from bylines.metrics import experience, partnerships
 from bylines.operators.joins import lookup
 from bylines.plans import tables
 from bylines.plans.run import Run
 from bylines.queries import quality, staging
 from bylines.sources.scratch import materialize
-from tests.support.comparison import assert_same_rows, tuples
+from bylines.staging.authors import author_lists
+from tests.support.comparison import Yardstick, assert_same_rows, tuples
+from tests.support.records import NORTH, article, author
 from tests.support.settings import changed_settings
 
 
@@ -78,6 +82,23 @@ def test_hot_authors_take_another_plan_to_the_same_experience(spark, awkward):
     assert_same_rows(in_area, awkward.table("topic_experience_seeking"))
 
 
+def test_large_teams_take_another_plan_to_the_same_candidates(spark, raw_tables):
+    rng = random.Random(5)
+    people = [author("".join(rng.choices("abc", k=rng.randrange(12))), NORTH) for _ in range(90)]
+    teams = [rng.sample(people, size) for size in (2, 2, 2, 3, 3, 3, 4, 4, 5, 12, 30)]
+    records = [article(f"10.1/{number}", *team) for number, team in enumerate(teams + teams[-2:])]
+    expected = Yardstick(raw_tables(article_records=records))
+
+    run = Run(spark, expected.data_dir)
+    bylines, names = run.keep(tables.member_bylines), run.keep(tables.author_names)
+    everyone, named = (author_lists(bylines, with_nameless) for with_nameless in (True, False))
+    directed = neighborhood.candidates(everyone, names, large_team=3)
+    assert_same_rows(directed, expected.table("match_by_neighborhood"))
+    undirected = neighborhood.undirected_candidates(named, names, large_team=3)
+    assert_same_rows(undirected, expected.table("match_by_neighborhood_undirected"))
+    assert directed.count() > 100
+
+
 def test_a_layer_parses_the_articles_once_and_each_table_reads_its_own_columns(spark, tiny):
     run = Run(spark, tiny.data_dir)
     tables.parse_articles(run, tables.STAGING_FIELDS | tables.STAR_FIELDS)

@@ -60,6 +60,8 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_is_left_alone(spark, tiny,
 
     assert tuples(refresh.full_refresh(spark, tiny.data_dir, warehouse.root)) == report
     assert writes() == finished
+    with pytest.raises(Stopped), stopping_at("author_names"):
+        refresh.full_refresh(spark, tiny.data_dir, warehouse.root, revision="newer code")
 
 
 def test_changed_input_is_refreshed_anew_and_a_failed_test_ends_it(spark, tmp_path, warehouse):
