@@ -11,7 +11,10 @@ from bylines.plans.stored_run import StoredRun, store_table
 def fill_article_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Embed the member articles that have no vector yet, and return the rows that were added."""
+    """Embed the member articles that have no vector yet, and return the rows that were added.
+
+    The numbers of pending and of added articles are logged. A second run adds nothing.
+    """
     run = StoredRun(spark, data_dir, output_dir, store=[tables.fill_article_vectors])
     run.keep(tables.fill_article_vectors)
     return spark.read.parquet(run.table(tables.fill_article_vectors).writes()[-1].path)
@@ -25,17 +28,27 @@ def embed_exemplars(spark: SparkSession, data_dir: str, output_dir: str | None =
 def classify_research_area(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store, for each article that lacks one, the area of most of its five nearest exemplars."""
+    """Store, for each article that lacks one, the area of most of its five nearest exemplars.
+
+    Nearness is the cosine of the outside model's vectors, and ``votes`` shows how clear the case
+    was.
+    """
     return store_table(spark, data_dir, output_dir, tables.classify_research_area)
 
 
 def article_research_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension ids of each classified article and of its research area."""
+    """The dimension ids of each classified article and of its research area.
+
+    An id is null if the article is no member article, or if the area is not in the tree.
+    """
     return tables.article_research_area(Run(spark, data_dir))
 
 
 def classify_area_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A research area for every member article from its own words, with or without a vector."""
+    """A research area for every member article from its own words, with or without a vector.
+
+    It is learned from the exemplars, and covers the recent articles that have no vector yet.
+    """
     run = Run(spark, data_dir)
     articles = run.plan(tables.language_inputs)
     return classification.areas_from_text(articles, run.plan(tables.exemplars))
@@ -44,18 +57,27 @@ def classify_area_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_article_language(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store, for each member article that lacks one, the language of its titles and abstract."""
+    """Store, for each member article that lacks one, the language of its titles and abstract.
+
+    The declared language is often missing and at times wrong, so it is only shown for comparison.
+    """
     return store_table(spark, data_dir, output_dir, tables.classify_article_language)
 
 
 def fill_article_keywords(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store, for each member article that lacks them, the five words that set it apart most."""
+    """Store, for each member article that lacks them, the five words that set it apart most.
+
+    Rarity is measured over all member articles at the time; stored keywords are never rewritten.
+    """
     return store_table(spark, data_dir, output_dir, tables.fill_article_keywords)
 
 
 def approx_similar_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five closely related articles for every article that has a vector."""
+    """Five closely related articles for every article that has a vector.
+
+    About nine in ten of the true nearest ones are found, or more. The cosines are exact.
+    """
     vectors = areas.article_vectors(Run(spark, data_dir).source("article_vectors"))
     return areas.similar_articles(vectors)

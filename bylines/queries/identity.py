@@ -14,19 +14,28 @@ from bylines.staging.authors import author_lists
 def match_by_shared_work(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the researchers whose names best match each author on articles that both list."""
+    """Store the researchers whose names best match each author on articles that both list.
+
+    There is no limit on the edit ``distance``; ``resolve_by_shared_work`` decides which to trust.
+    """
     return store_table(spark, data_dir, output_dir, tables.match_by_shared_work)
 
 
 def match_by_neighborhood(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the similarly named authors who share a co-author whose id lies between theirs."""
+    """Store the similarly named authors who share a co-author whose id lies between theirs.
+
+    They are candidates for being one person; ``author_components`` keeps the convincing ones.
+    """
     return store_table(spark, data_dir, output_dir, tables.match_by_neighborhood)
 
 
 def match_by_neighborhood_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All similarly named authors who share a named co-author, and how many they share."""
+    """All similarly named authors who share a named co-author, and how many they share.
+
+    It includes the candidates that ``match_by_neighborhood`` misses because of how their ids sort.
+    """
     run = Run(spark, data_dir)
     teams = author_lists(run.keep(tables.member_bylines), with_nameless=False)
     return neighborhood.undirected_candidates(teams, run.plan(tables.author_names))
@@ -35,36 +44,55 @@ def match_by_neighborhood_undirected(spark: SparkSession, data_dir: str) -> Data
 def author_components(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the groups of author ids that chains of convincing name matches connect."""
+    """Store the groups of author ids that chains of convincing name matches connect.
+
+    Each group is likely one person and is named by its smallest id. Unmatched authors are absent.
+    """
     return store_table(spark, data_dir, output_dir, tables.author_components)
 
 
 def resolve_by_shared_work(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each author of each article, the researcher whom shared work identifies, if any."""
+    """For each author of each article, the researcher whom shared work identifies, if any.
+
+    Deciding article by article keeps namesakes apart. Authors printed with an id are left alone.
+    """
     run = Run(spark, data_dir)
     chosen = run.plan(tables.identities_by_shared_work)
     return shared_work.for_every_author(chosen, run.plan(tables.collaboration_flags))
 
 
 def resolve_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each author in a name component, their best registry identity or the component's."""
+    """For each author in a name component, their best registry identity or the component's.
+
+    An author's best id is the one that most authors of the component also have.
+    """
     return tables.resolve_by_component(Run(spark, data_dir))
 
 
 def resolved_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The authors who remain after both kinds of identity resolution."""
+    """The authors who remain after both kinds of identity resolution.
+
+    One printed name can feed several of them, since it may be different people on different
+    articles.
+    """
     return tables.resolved_authors(Run(spark, data_dir))
 
 
 def affiliation_months(
     spark: SparkSession, data_dir: str, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The months before ``as_of`` in which each researcher counts as affiliated with a member."""
+    """The months before ``as_of`` in which each researcher counts as affiliated with a member.
+
+    An employment counts for twelve months beyond its end, because work appears with a delay.
+    """
     return employment.affiliation_months(tables.affiliation_spans(Run(spark, data_dir, as_of)))
 
 
 def resolved_collaborations(
     spark: SparkSession, data_dir: str, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The authorships with resolved authors, and unknown institutions filled from employments."""
+    """The authorships with resolved authors, and unknown institutions filled from employments.
+
+    The facts are built from these. No article is lost or added, and each keeps its printed kind.
+    """
     return tables.resolved_collaborations(Run(spark, data_dir, as_of))

@@ -8,12 +8,18 @@ from bylines.plans.run import Run
 
 
 def predict_citations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's log citations, beside what the make-up of its team predicts."""
+    """Each article's log citations, beside what the make-up of its team predicts.
+
+    Every prediction comes from a model that was trained without that article.
+    """
     return outcomes.predict_citations(_features(spark, data_dir))
 
 
 def predict_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether two authors of each joint article published again, beside its predicted chance."""
+    """Whether two authors of each joint article published again, beside its predicted chance.
+
+    The prediction uses only what was known on the day of publication.
+    """
     return outcomes.predict_continuation(_features(spark, data_dir))
 
 

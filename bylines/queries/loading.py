@@ -35,7 +35,10 @@ def switched_refresh(
     output_dir: str | None = None,
     runs: Sequence[Collection[str]] = SWITCHED_RUNS,
 ) -> DataFrame:
-    """Refresh in several ``runs``, each with only its tasks switched on; report on the last."""
+    """Refresh in several ``runs``, each with only its tasks switched on; report on the last.
+
+    A task reads what earlier runs have stored, so that an expensive one need not be repeated.
+    """
     output_dir = Warehouse(spark, output_dir).root
     all_off = {task.__name__: "FALSE" for task in refresh.SWITCHABLE}
     for tasks in runs:
@@ -45,14 +48,20 @@ def switched_refresh(
 
 
 def pending_doi_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member DOIs that have not been looked up in the researcher registry yet."""
+    """The member DOIs that have not been looked up in the researcher registry yet.
+
+    A lookup that found nobody counts as done. Nothing is fetched; that is the harvest's job.
+    """
     return tables.pending_doi_lookups(Run(spark, data_dir))
 
 
 def pending_researcher_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store, and log the number of, the ids that lookups found but whose records are missing."""
+    """Store, and log the number of, the ids that lookups found but whose records are missing.
+
+    A stored error answer counts as fetched, so that a removed record is not asked for again.
+    """
     return store_table(spark, data_dir, output_dir, tables.pending_researcher_ids)
 
 
@@ -85,7 +94,10 @@ def replace_index_month(
     year: int = 2023,
     month: int = 3,
 ) -> DataFrame:
-    """Reload one index month of the flattened archive, and read its author rows back."""
+    """Reload one index month of the flattened archive, and read its author rows back.
+
+    Use it when a month has been delivered anew. All other months stay as they are.
+    """
     first_day = datetime.date(year, month, 1)
     archive = _load_archive(spark, data_dir, output_dir, [(first_day, first_day)])
     return archive.where(F.col("index_month") == first_day).select(*index_months.AUTHOR_COLUMNS)
@@ -97,7 +109,10 @@ def backfill_index_months(
     output_dir: str | None = None,
     ranges: Sequence[tuple[datetime.date, datetime.date]] = BACKFILL_RANGES,
 ) -> DataFrame:
-    """Load each range of months into the flattened archive, and count what each month holds."""
+    """Load each range of months into the flattened archive, and count what each month holds.
+
+    A range replaces exactly its own months, so ranges may overlap and be repeated.
+    """
     return (
         _load_archive(spark, data_dir, output_dir, ranges)
         .groupBy("index_month")
@@ -112,7 +127,10 @@ def backfill_index_months(
 def merge_article_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert each year's deliveries into the table of current records, and count the changes."""
+    """Upsert each year's deliveries into the table of current records, and count the changes.
+
+    A stale version that arrives late never overwrites a newer one.
+    """
     target = Warehouse(spark, output_dir).table(deliveries.TABLE)
     raw = Run(spark, data_dir).source("article_records")
     return deliveries.merge_yearly_deliveries(raw, target)

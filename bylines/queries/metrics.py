@@ -13,41 +13,63 @@ from bylines.staging.authors import AUTHORSHIP_KEY
 
 
 def author_pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every ordered pair of co-authors on an article, their earlier articles together."""
+    """For every ordered pair of co-authors on an article, their earlier articles together.
+
+    Authors without a name or institution take no part. The result grows with the square of a team's
+    size; the other measures of novelty do not need it.
+    """
     return partnerships.author_pair_history(_authorships(spark, data_dir))
 
 
 def institution_pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every ordered pair of institutions on an article, their authors' earlier joint work."""
+    """For every ordered pair of institutions on an article, their authors' earlier joint work.
+
+    ``prior_count`` sums over all pairs of their authors, so 0 means that none of them had met.
+    """
     return TeamHistory(_authorships(spark, data_dir)).institution_pairs()
 
 
 def new_collaboration_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the author, and the institution, of each authorship work with someone new."""
+    """Whether the author, and the institution, of each authorship work with someone new.
+
+    A new partner for an institution is one with whose authors its own have never published.
+    """
     authorships = _authorships(spark, data_dir)
     flagged = TeamHistory(authorships).with_new_flags(authorships)
     return flagged.select(*AUTHORSHIP_KEY, "publication_date", *NEW_FLAGS)
 
 
 def novelty_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How new the combination of authors and institutions on each joint article is."""
+    """How new the combination of authors and institutions on each joint article is.
+
+    First meetings raise it most. ``TeamHistory.novelty_index`` explains the parts.
+    """
     return TeamHistory(_authorships(spark, data_dir)).novelty_index()
 
 
 def collaboration_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most earlier articles that any two authors of an article share, where there are any."""
+    """The most earlier articles that any two authors of an article share, where there are any.
+
+    It tells established teams from new ones by their most practised pair.
+    """
     spans = partnerships.spans(_authorships(spark, data_dir))
     return spans.drop("collaboration_continuation").where("collaboration_duration > 0")
 
 
 def collaboration_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most later articles that any two authors of an article share, where there are any."""
+    """The most later articles that any two authors of an article share, where there are any.
+
+    It measures whether a collaboration lasted, and is naturally low for recent articles.
+    """
     spans = partnerships.spans(_authorships(spark, data_dir))
     return spans.drop("collaboration_duration").where("collaboration_continuation > 0")
 
 
 def author_experience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each author had published before each article, in the alliance and overall."""
+    """What each author had published before each article, in the alliance and overall.
+
+    The overall count comes from the registry, so it is 0 for authors without a printed id.
+    """
     run = Run(spark, data_dir)
     _, claims = run.keep_all(tables.member_bylines, tables.researcher_claims)
     authorships, names = run.keep(tables.collaboration_flags), run.plan(tables.author_names)
@@ -55,7 +77,10 @@ def author_experience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_collaborativeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Productive authors, ranked by the share of their work done with other institutions."""
+    """Productive authors, ranked by the share of their work done with other institutions.
+
+    Only authors with ten or more authorships are ranked, since a share of fewer says little.
+    """
     return collaborativeness.ranked_rates(tables.collaboration_flags(Run(spark, data_dir)))
 
 
@@ -66,20 +91,29 @@ def approx_collaborativeness_percentile(spark: SparkSession, data_dir: str) -> D
 
 
 def topic_experience_seeking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether an author is far less experienced in an article's area than their co-authors."""
+    """Whether an author is far less experienced in an article's area than their co-authors.
+
+    Such an author has probably joined the team to learn. Far less is over two standard deviations.
+    """
     run = Run(spark, data_dir)
     areas = run.keep(tables.member_areas)
     return experience.topic_seeking(run.plan(tables.collaboration_flags), areas)
 
 
 def citation_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Citations per authorship, in columns that sum by article, institution and author."""
+    """Citations per authorship, in columns that sum by article, institution and author.
+
+    Summing the plain cited count would count an article once for each of its authors.
+    """
     credited = citations.with_citations(tables.collaboration_flags(Run(spark, data_dir)))
     return credited.select(*AUTHORSHIP_KEY, *citations.CITATION_COLUMNS)
 
 
 def normalized_citations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attributed citations, divided by the number of member articles in the research area."""
+    """The attributed citations, divided by the number of member articles in the research area.
+
+    This keeps large fields from dominating comparisons. Articles without an area are absent.
+    """
     run = Run(spark, data_dir)
     areas = run.keep(tables.member_areas)
     credited = citations.with_citations(run.plan(tables.collaboration_flags))

@@ -45,7 +45,10 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The institution ids and declared languages of member articles, counted and tested."""
+    """The institution ids and declared languages of member articles, counted and tested.
+
+    A language other than English is not accepted, since only English articles count as relevant.
+    """
     run = Run(spark, data_dir)
     fields = {**BYLINE_FIELDS, "declared_language": DECLARED_LANGUAGE}
     articles = materialize(tables.member_articles(run, fields))

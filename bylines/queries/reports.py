@@ -10,7 +10,10 @@ from bylines.staging.open_access import open_access_answers
 
 
 def institution_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Output, kinds of collaboration and citations for each institution and year."""
+    """Output, kinds of collaboration and citations for each institution and year.
+
+    An article and its citations count in full, but only once, for each institution on it.
+    """
     return reports.institution_years(tables.member_bylines(Run(spark, data_dir)))
 
 
@@ -21,19 +24,28 @@ def publication_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year by year, how much each two members publish together and how new that work is."""
+    """Year by year, how much each two members publish together and how new that work is.
+
+    ``articles_to_date`` is the running total, which shows whether the alliance is growing together.
+    """
     return reports.member_partnerships(Run(spark, data_dir).keep(tables.collaboration_flags))
 
 
 def research_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles, authors, external share and citations at every level of the research area tree."""
+    """Articles, authors, external share and citations at every level of the research area tree.
+
+    Articles and citations add up from level to level; authors count once at every node.
+    """
     run = Run(spark, data_dir)
     bylines, classified = run.plan(tables.member_bylines), run.plan(tables.classify_research_area)
     return reports.area_totals(bylines, classified, run.source("research_areas"))
 
 
 def open_access_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each publisher's output is openly accessible."""
+    """How much of each publisher's output is openly accessible.
+
+    The share is taken among the articles that have been checked, and any positive answer counts.
+    """
     run = Run(spark, data_dir)
     records = articles.dated_records(run.source("article_records"))
     answers = open_access_answers(run.source("open_access_records"))
@@ -41,11 +53,17 @@ def open_access_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each publisher's distinct articles and authors over all deliveries."""
+    """Estimates of each publisher's distinct articles and authors over all deliveries.
+
+    Sketches of a fixed size replace the shuffle of all ids; the error is about one per cent.
+    """
     raw = Run(spark, data_dir).source("article_records")
     return reports.publisher_sizes(articles.authored_versions(raw))
 
 
 def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median, 90th and 99th percentile of citations for each institution."""
+    """Estimates of the median, 90th and 99th percentile of citations for each institution.
+
+    Citations are too skewed for a mean to describe them. Unknown counts are left out.
+    """
     return reports.citation_quantiles(tables.member_bylines(Run(spark, data_dir)))

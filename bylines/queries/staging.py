@@ -11,81 +11,132 @@ from bylines.staging import articles
 def select_member_articles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the DOIs, as written, of which any version has an author at a member institution."""
+    """Store the DOIs, as written, of which any version has an author at a member institution.
+
+    The harvest asks the registry about exactly these, so DOIs that differ in case stay apart.
+    """
     return store_table(spark, data_dir, output_dir, tables.select_member_articles)
 
 
 def flatten_article_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per author entry and distinct affiliation of each member article."""
+    """One row per author entry and distinct affiliation of each member article.
+
+    It shows a byline as printed, in order, beside the ids that the library derives from it.
+    """
     return tables.flatten_article_authors(Run(spark, data_dir))
 
 
 def article_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's stated and index date, and its publication date: the earliest of seven."""
+    """Each article's stated and index date, and its publication date: the earliest of seven.
+
+    Depositors fill these dates unevenly, so no single one of them dates all articles. Member
+    articles and others are included, and an unknown day is 2030-01-01.
+    """
     records = articles.dated_records(Run(spark, data_dir).source("article_records"))
     return articles.article_dates(articles.current_records(records))
 
 
 def article_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles, abstract, publisher, funder and number of references of each member article."""
+    """The titles, abstract, publisher, funder and number of references of each member article.
+
+    Of a list, such as the titles, the first entry counts. Texts keep their markup.
+    """
     return tables.article_attributes(Run(spark, data_dir))
 
 
 def article_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per reference of a member article, or one row of nulls if it has none."""
+    """One row per reference of a member article, or one row of nulls if it has none.
+
+    The nineteen fields are as written, and ``reference_index`` is the position from 0.
+    """
     return tables.article_references(Run(spark, data_dir))
 
 
 def reference_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member article's references as one text, with a labelled line for each."""
+    """Each member article's references as one text, with a labelled line for each.
+
+    It goes into the embedding input, where it stands in for a missing abstract.
+    """
     return tables.reference_text(Run(spark, data_dir))
 
 
 def article_text_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts of each member article that embedding and language detection read."""
+    """The texts of each member article that embedding and language detection read.
+
+    ``language_input`` leaves out the references, which are often in another language. Neither text
+    is shortened.
+    """
     return tables.article_text_inputs(Run(spark, data_dir))
 
 
 def exemplar_text_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The embedding text of the exemplar articles of each research area."""
+    """The embedding text of the exemplar articles of each research area.
+
+    It is laid out like that of the articles, so that their vectors can be compared.
+    """
     return tables.exemplar_text_inputs(Run(spark, data_dir))
 
 
 def open_access_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open-access flag and PDF address in each raw open-access answer."""
+    """The open-access flag and PDF address in each raw open-access answer.
+
+    Repeated and disagreeing answers all stay. An error or unreadable answer counts as closed.
+    """
     return tables.open_access_status(Run(spark, data_dir))
 
 
 def match_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every affiliation text ever delivered, the member it names and its number of articles."""
+    """Every affiliation text ever delivered, the member it names and its number of articles.
+
+    It is the place to see why an article is, or is not, credited to a member.
+    """
     return tables.match_affiliations(Run(spark, data_dir))
 
 
 def researcher_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct researcher profiles of both registry dialects."""
+    """The distinct researcher profiles of both registry dialects.
+
+    A researcher whose records differ keeps several, so that matching can try all their names.
+    """
     return tables.researcher_profiles(Run(spark, data_dir))
 
 
 def researcher_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles that each researcher claims in either dialect, with cleaned DOIs."""
+    """The articles that each researcher claims in either dialect, with cleaned DOIs.
+
+    They tie researchers to printed authors, and show experience gained outside the alliance.
+    """
     return tables.researcher_works(Run(spark, data_dir))
 
 
 def researcher_employments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employments of each researcher in either dialect, with the member that they name."""
+    """The employments of each researcher in either dialect, with the member that they name.
+
+    They supply the institution of authors whose affiliation is missing or not recognised.
+    """
     return tables.researcher_employments(Run(spark, data_dir))
 
 
 def author_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every printed spelling of every author of a member article."""
+    """Every printed spelling of every author of a member article.
+
+    One name that is printed with and without a registry id is still two authors here.
+    """
     return tables.author_names(Run(spark, data_dir))
 
 
 def collaboration_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who wrote each member article at which institution, and in what kind of collaboration."""
+    """Who wrote each member article at which institution, and in what kind of collaboration.
+
+    This is the table of authorships on which all measures build. Exactly one of ``is_sole``,
+    ``is_internal`` and ``is_external`` holds.
+    """
     return tables.collaboration_flags(Run(spark, data_dir))
 
 
 def coauthor_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The co-author graph, with every spelling of the names at both ends of an edge."""
+    """The co-author graph, with every spelling of the names at both ends of an edge.
+
+    Each edge appears once, from the smaller id to the greater, however many articles it stands for.
+    """
     return tables.coauthor_edges(Run(spark, data_dir))

@@ -8,7 +8,10 @@ from bylines.plans.stored_run import store_table
 
 
 def dim_article(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member articles, with their language, quality of text and kind of collaboration."""
+    """The member articles, with their language, quality of text and kind of collaboration.
+
+    ``is_relevant`` marks those fit for text analysis: English, with an abstract or references.
+    """
     return tables.dim_article(Run(spark, data_dir))
 
 
@@ -30,19 +33,28 @@ def dim_research_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_collaboration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """One row per article, resolved author and institution, with bands, citations and flags."""
+    """One row per article, resolved author and institution, with bands, citations and flags.
+
+    It is the central fact, to be sliced by any of the dimensions.
+    """
     return store_table(spark, data_dir, output_dir, tables.fact_collaboration)
 
 
 def fact_article(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The collaboration features and success measures of each member article since 2000."""
+    """The collaboration features and success measures of each member article since 2000.
+
+    It is the table for studying which kinds of team do well. Missing numbers are 0.
+    """
     return store_table(spark, data_dir, output_dir, tables.fact_article)
 
 
 def fact_collaboration_novelty(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The novelty index of each article, once for every institution on it."""
+    """The novelty index of each article, once for every institution on it.
+
+    The index is not divided among them, so average it rather than summing across institutions.
+    """
     return store_table(spark, data_dir, output_dir, tables.fact_collaboration_novelty)
 
 

@@ -15,7 +15,10 @@ from bylines.streaming.arrivals import replay
 def stream_lookup_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Request a registry lookup exactly once for every new member DOI that arrives."""
+    """Request a registry lookup exactly once for every new member DOI that arrives.
+
+    DOIs that ``doi_lookups`` already has are skipped, and a request is never taken back.
+    """
     warehouse = Warehouse(spark, output_dir)
     records = replay(warehouse, data_dir, "article_records")
     members = Members(read_source(spark, data_dir, "institutions"))
@@ -26,7 +29,10 @@ def stream_lookup_requests(
 def stream_current_articles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each article's current record, whatever repeats and stale versions arrive."""
+    """Keep each article's current record, whatever repeats and stale versions arrive.
+
+    The stored table holds the records themselves; the result has only their ``record_md5``.
+    """
     warehouse = Warehouse(spark, output_dir)
     records = replay(warehouse, data_dir, "article_records")
     current = jobs.current_articles(records, warehouse).catch_up()
@@ -42,7 +48,11 @@ def stream_current_articles(
 def stream_monthly_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep running counts of the arriving records per index month and publisher."""
+    """Keep running counts of the arriving records per index month and publisher.
+
+    ``late_count`` shows who delivers more than 30 days after indexing. No record is too late to
+    count.
+    """
     warehouse = Warehouse(spark, output_dir)
     records = replay(warehouse, data_dir, "article_records")
     return jobs.monthly_intake(records, warehouse).catch_up()
@@ -51,7 +61,10 @@ def stream_monthly_intake(
 def stream_research_area(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Classify article vectors into research areas as they arrive."""
+    """Classify article vectors into research areas as they arrive.
+
+    Results are only appended, so an article with two different vectors may get two areas.
+    """
     warehouse = Warehouse(spark, output_dir)
     vectors = replay(warehouse, data_dir, "article_vectors")
     exemplars = read_source(spark, data_dir, "exemplar_vectors")
@@ -61,7 +74,10 @@ def stream_research_area(
 def stream_pair_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the shared history of every pair of co-authors up to date."""
+    """Keep the shared history of every pair of co-authors up to date.
+
+    A DOI counts once for a pair, however many of its versions name them.
+    """
     warehouse = Warehouse(spark, output_dir)
     records = replay(warehouse, data_dir, "article_records")
     members = Members(read_source(spark, data_dir, "institutions"))
