@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions.arrays import is_usable_vector, majority
-from bylines.operators.joins import lookup
+from bylines.operators.joins import broadcast_if_small, lookup
 from bylines.operators.nearest import nearest
 from bylines.operators.vector_index import approximate_neighbours
 
@@ -37,7 +37,7 @@ def link_to_dimensions(
     """The ids of each classified article and of its area; null where the dimension lacks them."""
     area_ids = research_areas.selectExpr("area_code", "md5(area_code) AS research_area_sid")
     return (
-        lookup(classified, area_ids, ["area_code"])
+        lookup(classified, broadcast_if_small(area_ids, area_ids.count()), ["area_code"])
         .join(articles.select("article_doi", "article_sid"), "article_doi", "left")
         .select("article_doi", "article_sid", "research_area_sid")
     )

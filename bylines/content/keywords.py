@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from bylines.functions.arrays import run_lengths
 from bylines.functions.text import words
-from bylines.operators.joins import lookup
+from bylines.operators.joins import broadcast_if_small, lookup
 from bylines.operators.ranking import top_per_key
+from bylines.sources.scratch import materialize
 
 MIN_WORD_LENGTH = 3
 
@@ -21,7 +22,7 @@ def top_keywords(texts: DataFrame, corpus: DataFrame, count: int = 5) -> DataFra
     hold it. Ties go to the smaller word. Both inputs are read twice.
     """
     tokens = words("embedding_input", MIN_WORD_LENGTH)
-    rarity = (
+    rarity = materialize(
         corpus.select(F.explode(F.array_distinct(tokens)).alias("word"))
         .groupBy("word")
         .agg(F.ln(F.lit(corpus.count()) / F.count("*")).alias("rarity"))
@@ -30,7 +31,7 @@ def top_keywords(texts: DataFrame, corpus: DataFrame, count: int = 5) -> DataFra
         "article_doi", F.inline(run_lengths("words")).alias("word", "count")
     )
     score = F.rint(F.col("count") * F.col("rarity") * 10**_DECIMALS)
-    scored = lookup(occurrences, rarity, ["word"], "inner")
+    scored = lookup(occurrences, broadcast_if_small(rarity, rarity.count()), ["word"], "inner")
     keywords = (
         top_per_key(scored, ["article_doi"], [score.desc(), "word"], count, "rank")
         .groupBy("article_doi")

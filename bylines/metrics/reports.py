@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bylines.functions.identifiers import is_member, unless_unknown
 from bylines.metrics.novelty import TeamHistory
-from bylines.operators.joins import lookup
+from bylines.operators.joins import broadcast_if_small, lookup
 from bylines.staging.authors import KIND_FLAGS, with_kind
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -53,7 +53,8 @@ def publication_calendar(articles: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def area_totals(articles: DataFrame, classified: DataFrame, research_areas: DataFrame) -> DataFrame:
     """Articles, authors, external share and citations at every node of the research area tree."""
-    areas = lookup(classified, research_areas, ["area_code"], "inner")
+    tree = broadcast_if_small(research_areas, research_areas.count())
+    areas = lookup(classified, tree, ["area_code"], "inner")
     nodes = F.expr(
         "stack(4, 'area', area_code, 'subbranch', subbranch_code, 'branch', branch_code, "
         "'all', 'all') AS (tree_level, node_code)"

@@ -9,7 +9,7 @@ TILE_KEYS = ["_tile_row", "_tile_column"]
 _ANY_NUMBER_OF_PARTITIONS = 2**30
 
 # Some tens of megabytes for a table of a few ids.
-_BROADCAST_ROWS = 1_000_000
+_BROADCAST_ROWS = 500_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -26,12 +26,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table for broadcast if its counted rows allow; else a join shuffles it.
 
     Adaptive execution comes to the same decision, but only after shuffling the other side too.
     """
-    return F.broadcast(keys) if row_count <= _BROADCAST_ROWS else keys
+    return F.broadcast(table) if row_count <= _BROADCAST_ROWS else table
 
 
 def lookup(

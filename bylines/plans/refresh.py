@@ -213,7 +213,7 @@ def _refresh_id(data_dir: str, warehouse: Warehouse, parameters: str) -> str:
 
 def _row_counts(run: StoredRun, recipes: Sequence[Recipe]) -> list[int | None]:
     def count(recipe: Recipe) -> int | None:
-        return run.keep(recipe).count() if run.table(recipe).exists() else None
+        return run.row_count(recipe) if run.table(recipe).exists() else None
 
     return side_by_side(run.spark, count, recipes)
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from bylines.operators.checks import Audit, audit
+from bylines.operators.joins import broadcast_if_small
 from bylines.plans import tables
 from bylines.plans.harvest import ANSWER_TABLES
 from bylines.plans.run import DEFAULT_AS_OF, Recipe, Result, Run
@@ -51,6 +52,7 @@ class StoredRun(Run):
         super().__init__(spark, data_dir, as_of)
         self.warehouse = Warehouse(spark, output_dir)
         self.audits: dict[Recipe, Audit] = {}
+        self._row_counts: dict[Recipe, int] = {}
         self._store, self._reuse, self._run_id = store, reuse, run_id
 
     def source(self, table: str) -> DataFrame:
@@ -64,6 +66,11 @@ class StoredRun(Run):
         """Where the result of ``recipe`` is stored."""
         return self.warehouse.table(recipe.__name__)
 
+    def row_count(self, recipe: Recipe) -> int:
+        """The size of a stored table, once this run is done with it."""
+        rows = self.keep(recipe)
+        return self._row_counts[recipe] if recipe in self._row_counts else rows.count()
+
     def is_done(self, recipe: Recipe) -> bool:
         """Whether an earlier attempt at this run has already published the table."""
         latest = self.table(recipe).writes()[-1:]
@@ -90,12 +97,18 @@ class StoredRun(Run):
         written = self.spark.read.schema(rows.schema).parquet(draft.path)
         count = self._test(recipe, written).row_count if recipe in tables.STAR else written.count()
         table.publish(draft)
+        if draft.mode == REPLACE:
+            self._row_counts[recipe] = count
         log.info("%s: stored %d rows (%s)", recipe.__name__, count, draft.mode)
 
     def _test(self, recipe: Recipe, written: DataFrame) -> Audit:
         expected = self.keep(tables.expectations)[recipe.__name__]
         referenced = {name for name, _ in expected.references.values()}
-        dimensions = {r.__name__: self.keep(r) for r in self._store if r.__name__ in referenced}
+        dimensions = {
+            other.__name__: broadcast_if_small(self.keep(other), self.row_count(other))
+            for other in self._store
+            if other.__name__ in referenced
+        }
         outcome = self.audits[recipe] = audit(written, expected, dimensions)
         for test, column, failed_rows, _ in outcome.failures:
             log.warning("%s: %s(%s) failed on %d rows", recipe.__name__, test, column, failed_rows)
