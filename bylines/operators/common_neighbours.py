@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions.arrays import constant_array
-from bylines.operators.joins import fan_out_join, lookup, tiled_join
+from bylines.operators.joins import broadcast_if_small, fan_out_join, lookup, tiled_join
 from bylines.operators.pairs import both_ways
 from bylines.operators.ranking import top_per_key
 from bylines.operators.running import with_preceding
@@ -110,6 +110,7 @@ def _score_with_hubs(
     )
     by_hubs = _best_by_hubs(masks, masks.join(seekers, "node", "left_semi"))
     scores = _count_walks(evidence.union(by_hubs.selectExpr("node", "candidate", "0", "false")))
+    masks = broadcast_if_small(masks, masks.count())
     for end in ("node", "candidate"):
         scores = lookup(scores, masks.selectExpr(f"node AS {end}", f"mask AS {end}_mask"), [end])
     shared_hubs = "coalesce(bit_count(node_mask & candidate_mask), 0)"

@@ -83,7 +83,7 @@ class StagedLoad:
 
     def _move_stage_to_target(self) -> None:
         staged = self.stage.read()
-        self.target.append(self.target.missing(staged, [self.key]))
+        self.target.append_missing(staged, [self.key])
         self.stage.replace(staged.limit(0))
 
 

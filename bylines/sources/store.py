@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bylines.operators.joins import broadcast_if_small
 from bylines.operators.ranking import best_per_key
 from bylines.sources.scratch import scratch_folder
 
@@ -75,6 +76,18 @@ class Table:
     def append(self, rows: DataFrame, label: str = "") -> None:
         self.publish(self.draft(rows, APPEND, label))
 
+    def append_missing(self, batch: DataFrame, key: Sequence[str]) -> None:
+        """Append the rows of ``batch`` whose ``key`` is new, so that repeating it is harmless.
+
+        The keys of a small batch are sent to the stored rows, which then need no shuffle. The
+        batch is read three times.
+        """
+        if self.exists():
+            keys = broadcast_if_small(batch.select(*key), batch.count())
+            held = self.read().select(*key).join(keys, list(key), "left_semi")
+            batch = batch.join(held, list(key), "left_anti")
+        self.append(batch)
+
     def draft(
         self, rows: DataFrame, mode: str, label: str = "", partition_by: str | None = None
     ) -> Write:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from bylines.content import areas
 from bylines.operators.pairs import pairs_in_list
 from bylines.operators.ranking import best_per_key
+from bylines.sources.scratch import materialize
 from bylines.sources.store import UpsertTable, Warehouse
 from bylines.staging import articles
 from bylines.staging.authors import team_of
@@ -128,7 +129,7 @@ def research_areas(vectors: DataFrame, exemplars: DataFrame, warehouse: Warehous
 
     def append(batch: DataFrame, batch_id: int) -> None:
         found = areas.classify(batch.distinct(), exemplars).drop("votes").distinct()
-        target.append(target.missing(found, found.columns))
+        target.append_missing(materialize(found), found.columns)
 
     writer = _resumable(areas.usable_vectors(vectors), warehouse, "arriving_research_areas")
     return StreamJob(writer.foreachBatch(append), target.read)
