@@ -54,9 +54,13 @@ class Table:
         return [write for write in published if write.number >= last_replace]
 
     def superseded(self) -> list[str]:
-        """Folders that a later ``replace`` has made obsolete, for a retention job to remove."""
-        in_use = self.writes()
-        return [write.path for write in self._published() if write.number < in_use[0].number]
+        """Folders for a retention job to remove: replaced writes and abandoned drafts.
+
+        A draft that is newer than all published writes may still be under way and is not listed.
+        """
+        folders, in_use = self._folders(""), self.writes()
+        newest = max((write.number for write in in_use), default=0)
+        return [write.path for write in folders if write.number <= newest and write not in in_use]
 
     def read(self) -> DataFrame:
         writes = self.writes()
@@ -105,9 +109,12 @@ class Table:
         file_system.create(marker).close()
 
     def _published(self) -> list[Write]:
+        return self._folders(f"/{_MARKER}")
+
+    def _folders(self, suffix: str) -> list[Write]:
         writes = []
-        for marker in _glob(self.spark, f"{self.path}/*/{_MARKER}"):
-            folder = marker.parent.name
+        for found in _glob(self.spark, f"{self.path}/[0-9]*_*_*_*{suffix}"):
+            folder = (found.parent if suffix else found).name
             number, mode, label, _ = folder.split("_")
             writes.append(Write(int(number), mode, label, f"{self.path}/{folder}"))
         return sorted(writes)

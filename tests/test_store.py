@@ -34,10 +34,13 @@ def test_unfinished_writes_are_never_read(spark, warehouse):
     table.replace(spark.range(1))
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(spark.range(8).selectExpr("IF(id < 7, id, raise_error('stopped')) AS id"))
-    table.draft(spark.range(3), REPLACE)
+    abandoned = table.draft(spark.range(3), REPLACE)
     assert tuples(table.read()) == [(0,)]
+    assert table.superseded() == []
     table.replace(spark.range(2))
     assert tuples(table.read()) == [(0,), (1,)]
+    assert abandoned.path in table.superseded()
+    assert table.writes()[0].path not in table.superseded()
 
 
 def test_upserts_keep_the_greatest_version_through_compaction(spark, warehouse):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bylines.metrics.experience import topic_seeking
-from bylines.queries import identity, metrics, network, staging
+from bylines.queries import curation, identity, metrics, network, staging
 from bylines.sources.inline import inline_table
 from bylines.staging.members import MAX_MEMBERS, Members
 from bylines.star import bands, dimensions
@@ -128,6 +128,33 @@ def test_an_article_cites_but_is_not_cited_by_itself_through_a_shared_title(spar
     ]
 
 
+def test_nested_and_overlapping_employments_give_each_month_once(spark, raw_tables):
+    jobs = [(NORTH, "2000", "2001-06"), (NORTH, "2000-03", "2000-04"), (NORTH, "2002-06", "2002")]
+    researcher = api_record(registry_id(1), "Ada One", [("10.1234/a", "2000-02-15")], jobs)
+    months = identity.affiliation_months(spark, raw_tables(researcher_api_records=[researcher]))
+    # From the first work in February 2000 to twelve months after January 2002.
+    assert tuples(months, "month_start") == [
+        (datetime.date(2000 + month // 12, month % 12 + 1, 1),) for month in range(1, 37)
+    ]
+
+
+def test_a_misspelt_affiliation_hides_an_article_that_a_double_id_claims(spark, raw_tables):
+    misspelt, works = "Dept. of Ice, North Pole Univrsity", [("10.1234/a", "2020")]
+    data_dir = raw_tables(
+        article_records=[article("10.1234/a", author("Ada One", misspelt, ELSEWHERE))],
+        researcher_api_records=[
+            api_record(registry_id(1), "Ada One", works, [(NORTH, "2019", None)]),
+            api_record(registry_id(2), "ADA ONE", works, [(SOUTH, "2021", None)]),
+            api_record(registry_id(3), "Ada One", [("10.1234/b", "2020")]),
+        ],
+    )
+    assert tuples(curation.near_miss_affiliations(spark, data_dir)) == [(misspelt, 1, "NORTH", 1)]
+    overlooked = curation.overlooked_member_articles(spark, data_dir)
+    assert tuples(overlooked) == [("10.1234/a", "NORTH", day("2020-01-01"), 1)]
+    duplicates = curation.duplicate_researcher_ids(spark, data_dir)
+    assert tuples(duplicates) == [(registry_id(number), registry_id(1), 2) for number in (1, 2)]
+
+
 def test_the_calendar_has_every_day_and_weeks_that_begin_on_sunday(spark):
     def described(date: datetime.date) -> tuple:
         year, week = date.year, int(date.strftime("%U"))
