@@ -82,11 +82,12 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         by_priority = np.argsort(priority)
         left, right = np.split(np.argsort(by_priority)[codes], 2)
         nodes = encoded.dictionary.take(by_priority)
-        leaders = nodes.take(_smallest_reachable(left, right, len(nodes)))
+        leaders = nodes.take(smallest_reachable(left, right, len(nodes)))
         yield pa.record_batch({"node": nodes, "leader": leaders})
 
 
-def _smallest_reachable(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+def smallest_reachable(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+    """For the nodes from 0 of a graph in memory, the smallest node that each is connected to."""
     label = np.arange(node_count)
     while not np.array_equal(label[left], label[right]):
         ends = label[left], label[right]
