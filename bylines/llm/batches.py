@@ -39,7 +39,7 @@ class Shared(Generic[Model]):
 def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches with a ``text`` column into non-empty pieces."""
     for batch in batches:
-        texts = _readable(batch["text"])
+        texts = readable(batch["text"])
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", texts)
         for rows in slices(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, _PIECE_BYTES):
             yield batch[rows]
@@ -59,7 +59,8 @@ def map_texts(
     return F.arrow_udf(over_pieces, returns)(column.cast("string"))
 
 
-def _readable(texts: pa.Array) -> pa.Array:
+def readable(texts: pa.Array) -> pa.Array:
+    """The texts without nulls and without broken UTF-8."""
     texts = texts.cast(pa.string()).fill_null("")
     try:
         texts.validate(full=True)

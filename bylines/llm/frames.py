@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bylines.operators.joins import broadcast_if_small
+from bylines.operators.joins import broadcast_if_small, lookup
 from bylines.sources.scratch import materialize
 
 
@@ -23,11 +23,6 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts together, from which a job derives its number of parts."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
 def join_side(table: DataFrame, entries: Column | None = None) -> DataFrame:
     """Compute a narrow table now, and mark it for broadcast if it turns out to be small.
 
@@ -37,3 +32,15 @@ def join_side(table: DataFrame, entries: Column | None = None) -> DataFrame:
     stored = materialize(table)
     size = stored.count() if entries is None else stored.agg(F.sum(entries)).first()[0]
     return broadcast_if_small(stored, size or 0)
+
+
+def without_repeats(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with only one row for each ``row_key`` that the narrow table ``keys`` repeats.
+
+    Repeated rows are rare, and only they are shuffled.
+    """
+    repeated = join_side(keys.groupBy("row_key").count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return rows
+    once = lookup(rows, repeated, ["row_key"], "semi").dropDuplicates(["row_key"])
+    return lookup(rows, repeated, ["row_key"], "anti").union(once)

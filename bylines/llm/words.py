@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 from bylines.llm.hashing import GOLDEN, mix
 from bylines.llm.ragged import offsets_of, ranges, starts_run, sums
 
+# So many spaces after each text keep the texts apart, and let words be read eight bytes at a time.
+PADDING = 8
+
 _ASCII_SIGNS_TO_SPACES = bytes(
     code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)
 )
@@ -62,8 +65,7 @@ def fold(texts: pa.Array) -> pa.Array:
 
 def word_spans(texts: pa.Array) -> WordSpans:
     """Where the words of non-null texts lie."""
-    # Eight spaces keep the texts apart, and let any word be read eight bytes at a time.
-    data, text_starts = utf8(pc.binary_join_element_wise(texts, "", " " * 8))
+    data, text_starts = utf8(pc.binary_join_element_wise(texts, "", " " * PADDING))
     in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, ends = edges[0::2].copy(), edges[1::2]
