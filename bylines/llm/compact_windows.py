@@ -39,6 +39,15 @@ class Candidates(NamedTuple):
     end: np.ndarray
 
 
+class Verified(NamedTuple):
+    """Passages, each with its ``pair`` of excerpts, and its begin and end in both of those."""
+
+    pair: np.ndarray
+    here: np.ndarray
+    there: np.ndarray
+    is_verbatim: np.ndarray
+
+
 def cartesian_nodes(ranks: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
     """The rows (begin, center, end) of all nodes that span at least ``length``, by center.
 
@@ -74,7 +83,8 @@ def compact_windows(
         runs = run_offsets(starts_run(text, hashes[centers]))
         text, centers, firsts = (values[runs[:-1]] for values in (text, centers, firsts))
         lasts, merged = lasts[runs[1:] - 1], np.flatnonzero(np.diff(runs) > 1)
-        centers[merged] = firsts[merged] + hashes[firsts[merged, None] + np.arange(length)].argmin(1)
+        first_passages = hashes[firsts[merged, None] + np.arange(length)]
+        centers[merged] = firsts[merged] + first_passages.argmin(axis=1)
 
         fields = [mix(hashes[centers]), docs[text], rows[text], centers - texts.offsets[text]]
         found.append(np.rec.fromarrays([*fields, centers - firsts, lasts - firsts], dtype=WINDOW))
@@ -93,49 +103,56 @@ def earliest_of_key(windows: np.ndarray) -> np.ndarray:
 
 
 def join_intervals(later: np.ndarray, sources: np.ndarray, length: int, votes: int) -> Candidates:
-    """Where at least ``votes`` hash functions agree on a source, for windows paired by key.
+    """Where enough hash functions agree, for windows that are paired with a source by their key.
 
     A pair votes for the passage starts that both windows cover when their centers are aligned.
-    Edits move the alignment a little, so near shifts count as one. The windows of one hash
-    function do not overlap, so the depth of overlap is the number of functions that agree.
+    Edits move the alignment a little, so near shifts count as one. A source needs ``votes`` votes.
     """
     before = np.minimum(later["before"], sources["before"])
     after = np.minimum(later["reach"] - later["before"], sources["reach"] - sources["before"])
     centers = later["center"].astype(np.int64)
-    pairs = Candidates(
-        later["row"], sources["row"], sources["center"] - centers, centers - before, centers + after + 1
-    )
-    valid = np.flatnonzero((pairs.begin < pairs.end) & (pairs.row != pairs.source))
-    order = valid[np.lexsort([pairs.shift[valid], pairs.source[valid], pairs.row[valid]])]
-    pairs = Candidates(*(values[order] for values in pairs))
-    jumps = np.diff(pairs.shift, prepend=0) > length // 2
-    alignment = (starts_run(pairs.row, pairs.source) | jumps).cumsum() << 32
-
-    events = np.concatenate([alignment + pairs.end, alignment + pairs.begin])
-    order = np.argsort(events, kind="stable")
-    events, is_begin = events[order], order >= len(alignment)
-    deep = np.flatnonzero(np.where(is_begin, 1, -1).cumsum() >= votes)
+    shifts, begins, ends = sources["center"] - centers, centers - before, centers + after + 1
+    order = np.lexsort([shifts, sources["row"], later["row"]])
+    order = order[((begins < ends) & (later["row"] != sources["row"]))[order]]
+    rows, source_rows, shifts = later["row"][order], sources["row"][order], shifts[order]
+    is_new = starts_run(rows, source_rows) | (np.diff(shifts, prepend=0) > length // 2)
+    which, begins, ends = overlaps(is_new.cumsum(), begins[order], ends[order], votes, 2 * length)
 
     # A margin lets verification follow a passage beyond the starts that got enough votes.
-    margin = length // 2
-    begins, ends = events[deep], events[deep + 1]
-    runs = run_offsets(begins - np.append(0, ends[:-1]) > length + 2 * margin)
-    opening = order[deep[runs[:-1]]] - len(alignment)
-    return Candidates(
-        pairs.row[opening],
-        pairs.source[opening],
-        pairs.shift[opening],
-        np.maximum((begins[runs[:-1]] & _LOW_HALF) - margin, 0),
-        (ends[runs[1:] - 1] & _LOW_HALF) + length - 1 + margin,
-    )
+    begins, ends = np.maximum(begins - length // 2, 0), ends + length - 1 + length // 2
+    return Candidates(rows[which], source_rows[which], shifts[which], begins, ends)
+
+
+def start_ranges(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions from and up to which the passages of each window start."""
+    begins = (windows["center"] - windows["before"]).astype(np.int64)
+    return begins, begins + windows["reach"] + 1
+
+
+def overlaps(
+    groups: np.ndarray, begins: np.ndarray, ends: np.ndarray, depth: int = 1, gap: int = 0
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ranges that at least ``depth`` ranges of a group cover, joined across a ``gap``.
+
+    Each has the index of the range that opens it, its begin and its end. They are in the order of
+    their groups and begins.
+    """
+    bases = np.unique(groups, return_inverse=True)[1] << 32
+    events = np.concatenate([bases + ends, bases + begins])
+    order = np.argsort(events, kind="stable")
+    deep = np.flatnonzero(np.where(order < len(bases), -1, 1).cumsum() >= depth)
+    begins, ends = events[order[deep]], events[order[deep + 1]]
+    runs = run_offsets(begins > np.append(-1, ends[:-1] + gap))
+    opening = order[deep[runs[:-1]]] - len(bases)
+    return opening, begins[runs[:-1]] & _LOW_HALF, ends[runs[1:] - 1] & _LOW_HALF
 
 
 def verify(
     own: Hashed, source: Hashed, shifts: np.ndarray, length: int, threshold: float
-) -> np.ndarray:
-    """The rows (pair, begin, end, source begin, source end) of the near-duplicate passages.
+) -> Verified:
+    """The near-duplicate passages of pairs of excerpts.
 
-    ``own`` and ``source`` hold the 32-bit shingle hashes of pairs of excerpts, and ``shifts`` say
+    ``own`` and ``source`` hold the 32-bit shingle hashes of the two sides, and ``shifts`` say
     how they are expected to line up. A passage is a chain of verbatim runs that come in the same
     order on both sides. It counts if both sides are at least ``length`` long, and the matched
     shingles are at least ``threshold`` of their union.
@@ -148,22 +165,22 @@ def verify(
     pair, ends, source_ends = pair[starts], starts + sizes, source_starts + sizes
     goes_on = np.append((pair[1:] == pair[:-1]) & (source_starts[1:] >= source_ends[:-1]), False)
 
-    found, first = [np.empty((5, 0), np.int64)], np.arange(len(starts))
+    found, first = [np.empty((2, 0), np.int64)], np.arange(len(starts))
     last = first
     while len(first):
         size, source_size = ends[last] - starts[first], source_ends[last] - source_starts[first]
         matched = runs[last + 1] - runs[first]
         is_similar = matched / (size + source_size - matched) >= threshold
-        chain = [pair[first], starts[first], ends[last], source_starts[first], source_ends[last]]
-        found.append(np.stack(chain)[:, is_similar & (np.minimum(size, source_size) >= length)])
+        is_long = np.minimum(size, source_size) >= length
+        found.append(np.stack([first, last])[:, is_similar & is_long])
         # A chain need not grow once it is a whole passage even without its first run.
         grows = goes_on[last] & (ends[last] - ends[first] < 2 * length)
         first, last = first[grows], last[grows] + 1
 
-    passages = np.concatenate(found, axis=1)
-    passages[1:3] -= own.offsets[passages[0]]
-    passages[3:] -= source.offsets[passages[0]]
-    return passages
+    first, last = np.concatenate(found, axis=1)
+    here = np.stack([starts[first], ends[last]]) - own.offsets[pair[first]]
+    there = np.stack([source_starts[first], source_ends[last]]) - source.offsets[pair[first]]
+    return Verified(pair[first], here, there, first == last)
 
 
 def _nearest_equals(
@@ -181,7 +198,8 @@ def _nearest_equals(
     for neighbour in (above - 1, above) if len(table) else ():
         entries = table.take(neighbour, mode="clip")
         places = entries & _LOW_HALF
-        is_equal = (entries >> 32 == wanted >> 32) & (low[others] <= places) & (places < high[others])
+        is_inside = (low[others] <= places) & (places < high[others])
+        is_equal = is_inside & (entries >> 32 == wanted >> 32)
         is_nearer = is_equal & (np.abs(entries - wanted) < distances)
         partners[others[is_nearer]] = places[is_nearer]
         distances[is_nearer] = np.abs(entries - wanted)[is_nearer]

@@ -1,62 +1,51 @@
-"""Removes passages that nearly repeat a passage of an earlier document.
-
-1. Each batch of texts makes its compact windows, and sends one for each min-hash to that
-   min-hash's partition. So a passage in a third of all documents arrives once for each batch.
-2. The partition answers with the earliest window of the corpus that has the same min-hash.
-3. The batch joins its windows' intervals with those answers. Where enough hash functions name the
-   same source, there is a candidate. Copies point to their first occurrence, never to each other.
-4. The candidates' excerpts are cut from the texts, joined, and verified shingle by shingle.
+"""Removes passages that repeat, or nearly repeat, a passage of an earlier document.
+
+1. Every compact window meets the earliest window of the corpus with the same min-hash. So copies
+   point to their first occurrence and never to each other, however many there are.
+2. The intervals of those windows are joined. Where enough hash functions name the same source, the
+   two excerpts are cut from their texts and verified shingle by shingle.
+3. The earliest holder of a min-hash may have only a part of a passage, and so hide its true source.
+   The passages whose min-hashes are all shared, but whose verbatim source is not known yet, are
+   therefore compared among each other by a hash of their content. So no verbatim repeat is lost.
 """
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from bylines.llm.batches import text_pieces
 from bylines.llm.compact_windows import (
     WINDOW,
     compact_windows,
-    earliest_of_key,
     join_intervals,
+    overlaps,
     short_hashes,
+    start_ranges,
     verify,
 )
 from bylines.llm.frames import ids_and_texts, join_side, row_key, without_repeats
-from bylines.llm.ragged import (
-    from_lists,
-    gathered,
-    offsets_of,
-    ranges,
-    run_offsets,
-    slices,
-    starts_run,
-    sums,
-    to_lists,
-    to_structs,
-)
+from bylines.llm.hashing import mix
+from bylines.llm.ragged import from_lists, offsets_of, ranges, slices, sums, to_lists, to_structs
+from bylines.llm.window_exchange import meet_earliest
 from bylines.llm.words import PADDING, Hashed, from_utf8, shingles, utf8, word_spans, words
-from bylines.operators.joins import lookup, shuffle_partitions, spread
-from bylines.sources.scratch import materialize
+from bylines.operators.joins import lookup
+from bylines.sources.scratch import materialize, materialize_columns
 
-_PARCELS = "part long, batch long, windows binary"
-_CANDIDATES = "row_key long, source long, shift long, begin long, end long"
-_PASSAGES = "row_key long, begin long, end long, is_copy boolean"
+_CANDIDATES = "row_key long, source long, shift long, begin long, end long, doc long"
+_REPEATS = "row_key long, begin long, end long, kind string"
 _RESULT = (
     "doc_id long, text string, n_words long, repeated_words long, removed_words long, "
     "removed_spans array<struct<begin: long, end: long>>"
 )
 
-_WINDOWS_IN_MEMORY = 400_000
 _BYTES_PER_WORD = 6
 _EXCERPTS_PER_ROW = 4096
+_SHINGLES_PER_STEP = 2**17
 _SOURCE_GRID = 16
 
 
@@ -65,8 +54,7 @@ class Passages(NamedTuple):
 
     Both have at least ``min_words`` lower-cased words, and their shingles of ``shingle_words``
     have a Jaccard similarity of at least ``threshold``. They are compared if ``votes`` out of
-    ``hashes`` min-hashes agree: always for verbatim passages, and by default for 99.8% of those
-    right at the threshold.
+    ``hashes`` min-hashes agree, as they do by default for 99.8% of those right at the threshold.
     """
 
     min_words: int = 50
@@ -92,174 +80,176 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     ``removed_words`` were cut, each with the white space after it. ``removed_spans`` are those
     ranges of word positions, from 0 and without their ``end``.
 
-    A passage is compared with the first document that shares each min-hash with it. Repetition
-    within one document is left alone. A null text stays null, and a short one as it is. Rows with
-    the same id and text are one document, and all get its result. Further columns are ignored.
+    Repetition within one document is left alone. A null text stays null, and a short one as it is.
+    Rows with the same id and text are one document, and all get its result. Further columns are
+    ignored, and an empty table gives an empty result.
     """
     docs = ids_and_texts(docs, row_key())
     sizes = materialize(docs.select("row_key", F.octet_length("text").alias("bytes")))
     single, total_bytes = without_repeats(docs, sizes), sizes.agg(F.sum("bytes")).first()[0] or 0
-    found = _verified(single, materialize(_candidates(single, total_bytes, passages)), passages)
-    longest = found.groupBy("row_key", "is_copy", "begin").agg(F.max("end").alias("end"))
-    listed = F.collect_list(F.struct("begin", "end", "is_copy")).alias("passages")
-    by_document = join_side(longest.groupBy("row_key").agg(listed), F.size("passages"))
+    candidates = materialize(_candidates(single, total_bytes, passages))
+    near = materialize(_near_repeats(single, candidates.where("source IS NOT NULL"), passages))
+    unsettled = _unsettled(candidates.where("source IS NULL"), near.where("kind = 'settled'"))
+    repeats = near.where("kind != 'settled'").union(_verbatim_repeats(single, unsettled, passages))
+
+    repeats = repeats.groupBy("row_key", "kind", "begin").agg(F.max("end").alias("end"))
+    listed = F.collect_list(F.struct("begin", "end", F.expr("kind = 'copy'"))).alias("repeats")
+    by_document = join_side(repeats.groupBy("row_key").agg(listed), F.size("repeats"))
     marked = lookup(docs, by_document, ["row_key"]).withColumn("is_null", F.isnull("text"))
     return marked.mapInArrow(_cut_out, _RESULT)
 
 
 def _candidates(docs: DataFrame, total_bytes: int, passages: Passages) -> DataFrame:
-    expected = total_bytes / _BYTES_PER_WORD * 2 / passages.length * passages.hashes
-    parts = max(math.ceil(expected / _WINDOWS_IN_MEMORY), 2 * shuffle_partitions(docs))
-
-    def windows_of(piece: pa.RecordBatch) -> np.ndarray:
-        ids, rows = piece["doc_id"].fill_null(2**63 - 1).to_numpy(), piece["row_key"].to_numpy()
-        texts = passages.shingles(piece["text"])
-        return compact_windows(texts, ids, rows, passages.length, passages.hashes)
-
-    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = gathered(map(windows_of, text_pieces(batches)), _WINDOWS_IN_MEMORY)
-        for batch, windows in enumerate(pieces, TaskContext.get().partitionId() << 24):
-            earliest = earliest_of_key(windows)
-            leaders = windows[earliest == np.arange(len(windows))]
-            yield _parcels(leaders, leaders["key"] % parts, batch)
-            # Windows that meet within the batch just ride along, in a part of their own.
-            yield _parcels(windows[np.bincount(earliest)[earliest] > 1], -1 - batch, batch)
-
-    def answer(parcels: pa.Table) -> pa.Table:
-        if parcels["part"][0].as_py() < 0:
-            return parcels
-        windows, batches = _unpacked(parcels)
-        earliest = earliest_of_key(windows)
-        later = np.flatnonzero(earliest != np.arange(len(windows)))
-        replies = windows[np.concatenate([later, earliest[later]])]
-        return pa.table(_parcels(replies, 0, np.tile(batches[later], 2)))
-
-    def join(parcels: pa.Table) -> pa.Table:
-        windows, _ = _unpacked(parcels)
-        windows = windows[np.lexsort([windows["center"], windows["row"], windows["key"]])]
-        windows = windows[starts_run(windows["key"], windows["row"], windows["center"])]
-        sources = windows[earliest_of_key(windows)]
-        candidates = join_intervals(windows, sources, passages.length, passages.votes)
-        return pa.table(list(candidates), names=["row_key", "source", "shift", "begin", "end"])
-
-    # The sort gives a task the same batches if it has to run again.
-    announced = docs.sortWithinPartitions("doc_id", "row_key").mapInArrow(announce, _PARCELS)
-    answered = spread(announced, "part").groupBy("part").applyInArrow(answer, _PARCELS)
-    return spread(answered, "batch").groupBy("batch").applyInArrow(join, _CANDIDATES)
-
-
-def _parcels(
-    windows: np.ndarray, parts: np.ndarray | int, batches: np.ndarray | int
-) -> pa.RecordBatch:
-    """One row for each part and batch. Like bytes of its windows are adjacent, to compress well."""
-    parts, batches = (np.broadcast_to(np.int64(key), len(windows)) for key in (parts, batches))
-    order = np.lexsort([batches, parts])
-    runs = run_offsets(starts_run(parts[order], batches[order]))
-    table = windows[order].view(np.uint8).reshape(-1, WINDOW.itemsize)
-    packed = [table[begin:end].T.tobytes() for begin, end in zip(runs, runs[1:])]
-    firsts = order[runs[:-1]]
-    return pa.record_batch(
-        {"part": parts[firsts], "batch": batches[firsts], "windows": pa.array(packed, pa.binary())}
-    )
-
-
-def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of all parcels, and the batch of each."""
-    packed = parcels["windows"].to_pylist()
-    tables = [np.frombuffer(data, np.uint8).reshape(WINDOW.itemsize, -1) for data in packed]
-    windows = np.concatenate(tables, axis=1).T.copy().view(WINDOW).ravel()
-    return windows, parcels["batch"].to_numpy().repeat([table.shape[1] for table in tables])
-
-
-def _verified(docs: DataFrame, candidates: DataFrame, passages: Passages) -> DataFrame:
-    """Both sides of each true repeat, as ranges of words."""
+    """The shingles that a ``source`` has won, and without one the starts that share all hashes."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in slices(batch["own"].value_lengths().to_numpy(), 2**17):
-                yield from _compare(batch[some], passages)
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for piece in text_pieces(batches):
+            ids, rows = piece["doc_id"].fill_null(2**63 - 1).to_numpy(), piece["row_key"].to_numpy()
+            texts = passages.shingles(piece["text"])
+            yield compact_windows(texts, ids, rows, passages.length, passages.hashes)
+
+    def join(windows: np.ndarray, earliest: np.ndarray) -> pa.Table:
+        won = join_intervals(windows, earliest, passages.length, passages.votes)
+        won = pa.table(list(won), names=["row_key", "source", "shift", "begin", "end"])
+        # The windows of one hash function do not overlap, so depth counts hash functions.
+        which, begins, ends = overlaps(windows["row"], *start_ranges(windows), passages.hashes)
+        shared = [windows["row"][which], begins, ends, windows["doc"][which]]
+        shared = pa.table(shared, names=["row_key", "begin", "end", "doc"])
+        return pa.concat_tables([won, shared], promote_options="default")
 
-    # Source excerpts end on a grid, so that the many copies of one passage ask for the same few.
-    begin = F.greatest(F.floor(F.expr("begin + shift") / _SOURCE_GRID), F.lit(0)) * _SOURCE_GRID
-    end = F.ceil(F.expr("end + shift") / _SOURCE_GRID) * _SOURCE_GRID
-    wanted = candidates.withColumns({"source_begin": begin, "source_end": end})
-    source_key = ["source", "source_begin", "source_end"]
-    own = _excerpts(docs, wanted, passages).withColumnRenamed("shingles", "own")
-    sources = _excerpts(docs, wanted.select(source_key).toDF("row_key", "begin", "end"), passages)
-    paired = lookup(own, sources.toDF(*source_key, "other").hint("merge"), source_key, "inner")
-    return paired.mapInArrow(compare, _PASSAGES)
+    expected = total_bytes / _BYTES_PER_WORD * 2 / passages.length * passages.hashes
+    ordered = docs.sortWithinPartitions("doc_id", "row_key")
+    return meet_earliest(ordered, windows_of, expected, join, _CANDIDATES)
 
 
 def _excerpts(docs: DataFrame, wanted: DataFrame, passages: Passages) -> DataFrame:
-    """Add the ``shingles`` from ``begin`` to ``end`` of document ``row_key`` to distinct rows."""
+    """Add to each ``wanted`` row the ``shingles`` from ``begin`` to ``end`` of its document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):
             texts, text = passages.shingles(piece["text"]), piece["wanted"].value_parent_indices()
             rows = pa.RecordBatch.from_struct_array(piece["wanted"].flatten())
-            begins, ends = (np.clip(rows[side], 0, texts.lengths[text]) for side in ("begin", "end"))
+            begins, ends = (np.minimum(rows[end], texts.lengths[text]) for end in ("begin", "end"))
             starts, lengths = texts.offsets[text] + begins, np.maximum(ends - begins, 0)
-            for some in slices(lengths, 2**20):
+            for some in slices(lengths, _SHINGLES_PER_STEP):
                 hashes = short_hashes(texts.hashes.take(ranges(starts[some], lengths[some])))
-                yield rows[some].append_column("shingles", to_lists(hashes, offsets_of(lengths[some])))
-
-    place = F.row_number().over(Window.partitionBy("row_key").orderBy(*wanted.columns))
-    lists = (
-        wanted.distinct()
-        .select("row_key", F.struct("*").alias("one"), F.floor(place / _EXCERPTS_PER_ROW).alias("lot"))
-        .groupBy("row_key", "lot")
-        .agg(F.collect_list("one").alias("wanted"))
+                excerpts = to_lists(hashes, offsets_of(lengths[some]))
+                yield rows[some].append_column("shingles", excerpts)
+
+    place = F.row_number().over(Window.partitionBy("row_key").orderBy("begin", "end"))
+    lots = wanted.select("row_key", F.struct("*").alias("one"), F.floor(place / _EXCERPTS_PER_ROW))
+    lists = lots.groupBy("row_key", lots[2]).agg(F.collect_list("one").alias("wanted"))
+    lists = join_side(lists.select("row_key", "wanted"), F.size("wanted"))
+    texts = lookup(docs.select("row_key", "text"), lists, ["row_key"], "inner")
+    schema = f"{wanted.schema.toNullable().toDDL()}, shingles array<int>"
+    return materialize_columns(texts.mapInArrow(cut, schema))
+
+
+def _near_repeats(docs: DataFrame, candidates: DataFrame, passages: Passages) -> DataFrame:
+    """The words of each true "copy" and its "source", and the "settled" starts of verbatim ones."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in _by_shingles(batches):
+            rows, begins, sources, source_begins, shifts = (
+                pairs[name].to_numpy()
+                for name in ("row_key", "begin", "source", "source_begin", "shift")
+            )
+            own, other = (Hashed(*from_lists(pairs[side])) for side in ("shingles", "other"))
+            shifts = begins + shifts - source_begins
+            found = verify(own, other, shifts, passages.length, passages.threshold)
+            rows, (begin, end) = rows[found.pair], begins[found.pair] + found.here
+            source_begin, source_end = source_begins[found.pair] + found.there
+            overhang, exact = passages.shingle_words - 1, found.is_verbatim
+            yield _united("copy", rows, begin, end + overhang)
+            yield _united("source", sources[found.pair], source_begin, source_end + overhang)
+            yield _united("settled", rows[exact], begin[exact], end[exact] - passages.length + 1)
+
+    # Source ranges end on a grid, so that the many copies of one passage ask for the same few.
+    begin = F.floor(F.expr("greatest(begin + shift, 0)") / _SOURCE_GRID) * _SOURCE_GRID
+    end = F.ceil(F.expr("end + shift") / _SOURCE_GRID) * _SOURCE_GRID
+    own_range, source_range = ["row_key", "begin", "end"], ["source", "source_begin", "source_end"]
+    wanted = candidates.withColumns({"source_begin": begin, "source_end": end})
+    sources = wanted.select(source_range).distinct().toDF(*own_range)
+    excerpts = _excerpts(docs, wanted.unionByName(sources, allowMissingColumns=True), passages)
+    sources = excerpts.where("source IS NULL").select(*own_range, "shingles")
+    sources = sources.toDF(*source_range, "other").hint("merge")
+    return lookup(excerpts, sources, source_range, "inner").mapInArrow(compare, _REPEATS)
+
+
+def _unsettled(shared: DataFrame, settled: DataFrame) -> DataFrame:
+    """What is left of the ``shared`` ranges of starts without the ``settled`` ones."""
+    events = shared.selectExpr("row_key", "doc", "stack(2, begin, 1, 0, end, -1, 0)").union(
+        settled.selectExpr("row_key", "NULL", "stack(2, begin, 0, 1, end, 0, -1)")
     )
-    texts = lookup(docs.drop("doc_id"), join_side(lists, F.size("wanted")), ["row_key"], "inner")
-    return texts.mapInArrow(cut, wanted.schema.toNullable().add("shingles", ArrayType(IntegerType())))
-
-
-def _compare(pairs: pa.RecordBatch, passages: Passages) -> Iterator[pa.RecordBatch]:
-    begins, source_begins = pairs["begin"].to_numpy(), pairs["source_begin"].to_numpy()
-    shifts = begins + pairs["shift"].to_numpy() - source_begins
-    own, other = (Hashed(*from_lists(pairs[side])) for side in ("own", "other"))
-    pair, *bounds = verify(own, other, shifts, passages.length, passages.threshold)
-    for is_copy, rows, origins, (begin, end) in (
-        (True, pairs["row_key"], begins, bounds[:2]),
-        (False, pairs["source"], source_begins, bounds[2:]),
-    ):
-        which, begin, end = _united(pair, begin, end + passages.shingle_words - 1)
-        columns = [rows.take(which), origins[which] + begin, origins[which] + end]
-        yield pa.record_batch(
-            [*columns, pa.repeat(is_copy, len(which))], names=["row_key", "begin", "end", "is_copy"]
+    so_far = Window.partitionBy("row_key").orderBy("begin")
+    stretches = events.toDF("row_key", "doc", "begin", "shared", "settled").select(
+        "row_key",
+        F.max("doc").over(so_far).alias("doc"),
+        "begin",
+        F.lead("begin").over(so_far).alias("end"),
+        *(F.sum(depth).over(so_far).alias(depth) for depth in ("shared", "settled")),
+    )
+    return stretches.where("shared > 0 AND settled = 0 AND begin < end").drop("shared", "settled")
+
+
+def _verbatim_repeats(docs: DataFrame, starts: DataFrame, passages: Passages) -> DataFrame:
+    """The words of each "copy" and its "source" among the passages with the given starts."""
+
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in _by_shingles(batches):
+            hashes, offsets = from_lists(batch["shingles"])
+            whole = shingles(Hashed(mix(hashes), offsets), passages.length)
+            windows = np.zeros(len(whole.hashes), WINDOW)
+            windows["key"] = whole.hashes
+            windows["doc"] = batch["doc"].to_numpy().repeat(whole.lengths)
+            windows["row"] = batch["row_key"].to_numpy().repeat(whole.lengths)
+            windows["center"] = ranges(batch["begin"].to_numpy(), whole.lengths)
+            yield windows
+
+    def report(windows: np.ndarray, earliest: np.ndarray) -> pa.Table:
+        is_repeat = windows["row"] != earliest["row"]
+        return pa.Table.from_batches(
+            _united(kind, side["row"], side["center"], side["center"] + passages.min_words)
+            for kind, side in (("copy", windows[is_repeat]), ("source", earliest[is_repeat]))
         )
 
+    wanted = starts.withColumn("end", F.col("end") + passages.length - 1)
+    excerpts = _excerpts(docs, wanted, passages)
+    expected = excerpts.agg(F.sum(F.col("end") - F.col("begin") - passages.length + 1)).first()[0]
+    ordered = excerpts.sortWithinPartitions("doc", "row_key", "begin")
+    return meet_earliest(ordered, windows_of, expected or 0, report, _REPEATS)
+
+
+def _by_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for some in slices(batch["shingles"].value_lengths().to_numpy(), _SHINGLES_PER_STEP):
+            yield batch[some]
+
 
-def _united(groups: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The union of each group's ranges, as disjoint ranges in ascending order."""
-    order = np.lexsort([begins, groups])
-    bases = groups[order].astype(np.int64) << 32
-    begins, reached = bases + begins[order], np.maximum.accumulate(bases + ends[order])
-    runs = run_offsets(begins > np.append(-1, reached[:-1]))
-    bases = bases[runs[:-1]]
-    return bases >> 32, begins[runs[:-1]] - bases, reached[runs[1:] - 1] - bases
+def _united(kind: str, rows: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    which, begins, ends = overlaps(rows, begins, ends)
+    kinds = pa.repeat(kind, len(which))
+    return pa.record_batch({"row_key": rows[which], "begin": begins, "end": ends, "kind": kinds})
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batches):
-        found, text = piece["passages"].flatten(), piece["passages"].value_parent_indices()
-        text, begins, ends, is_copy = (np.asarray(column) for column in (text, *found.flatten()))
-        repeated = _united(text, begins, ends)
-        text, begins, ends = removed = _united(text[is_copy], begins[is_copy], ends[is_copy])
-        counts = [
-            np.bincount(which, end - begin, len(piece)).astype(np.int64)
-            for which, begin, end in (repeated, removed)
-        ]
-        n_words, rest = _without_words(piece["text"], *removed)
-        spans = to_structs(begin=begins, end=ends)
+        columns = piece["repeats"].value_parent_indices(), *piece["repeats"].flatten().flatten()
+        text, begins, ends, is_copy = map(np.asarray, columns)
+        which, first, last = overlaps(text, begins, ends)
+        repeated_words = np.bincount(text[which], last - first, len(piece))
+        which, begins, ends = overlaps(text[is_copy], begins[is_copy], ends[is_copy])
+        text = text[is_copy][which]
+        offsets = np.searchsorted(text, np.arange(len(piece) + 1))
+        n_words, rest = _without_words(piece["text"], text, begins, ends)
         yield pa.record_batch(
             {
                 "doc_id": piece["doc_id"],
                 "text": pc.if_else(piece["is_null"], None, rest),
                 "n_words": n_words,
-                "repeated_words": counts[0],
-                "removed_words": counts[1],
-                "removed_spans": to_lists(spans, np.searchsorted(text, np.arange(len(piece) + 1))),
+                "repeated_words": repeated_words.astype(np.int64),
+                "removed_words": sums(ends - begins, offsets),
+                "removed_spans": to_lists(to_structs(begin=begins, end=ends), offsets),
             }
         )
 
