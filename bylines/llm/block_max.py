@@ -16,7 +16,7 @@ _POSTINGS_IN_MEMORY = 2**20
 
 
 class SparseRows(NamedTuple):
-    """Vectors whose ``terms``, in ascending order, and ``weights`` are shared out by ``offsets``."""
+    """Vectors whose ascending ``terms`` and their ``weights`` are shared out by ``offsets``."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -37,7 +37,7 @@ class Neighbours(NamedTuple):
 
 
 class BlockMaxIndex(NamedTuple):
-    """``term_offsets`` share out the runs, and ``run_offsets`` the postings of each term and block."""
+    """A run is the postings of one term in one block. ``term_offsets`` share out the runs."""
 
     block_size: int
     block_count: int
@@ -81,13 +81,14 @@ class BlockMaxIndex(NamedTuple):
     def _search(self, queries: SparseRows, k: int) -> Neighbours:
         count, run_counts = len(queries.offsets) - 1, np.diff(self.term_offsets)[queries.terms]
         runs = ranges(self.term_offsets[queries.terms], run_counts)
-        query, weights = owners(queries.offsets).repeat(run_counts), queries.weights.repeat(run_counts)
+        query = owners(queries.offsets).repeat(run_counts)
+        weights = queries.weights.repeat(run_counts)
         cells = query * self.block_count + self.run_blocks[runs]
         bounds = np.bincount(cells, weights * self.run_maxima[runs], count * self.block_count)
         turns = np.argsort(np.argsort(-bounds.reshape(count, -1))).ravel()[cells]
 
-        best, bounds, turn = Neighbours(np.full((count, k), -1), np.zeros((count, k)), 0), bounds[cells], 0
-        while (is_open := (turns >= turn) & (bounds >= best.scores[query, -1])).any():
+        best, turn = Neighbours(np.full((count, k), -1), np.zeros((count, k)), 0), 0
+        while (is_open := (turns >= turn) & (bounds[cells] >= best.scores[query, -1])).any():
             turn = 2 * turn + 1
             due = np.flatnonzero(is_open & (turns < turn))
             best = self._read_blocks(cells[due], runs[due], weights[due], best)
@@ -96,14 +97,15 @@ class BlockMaxIndex(NamedTuple):
     def _read_blocks(
         self, cells: np.ndarray, runs: np.ndarray, weights: np.ndarray, best: Neighbours
     ) -> Neighbours:
-        """Score whole blocks, one for each distinct cell, and merge their examples into ``best``."""
+        """Score one block for each distinct cell, and merge its examples into ``best``."""
         cells, slots = np.unique(cells, return_inverse=True)
         lengths = self.run_offsets[runs + 1] - self.run_offsets[runs]
         postings = ranges(self.run_offsets[runs], lengths)
         places = slots.repeat(lengths) * self.block_size + self.examples[postings] % self.block_size
         products = weights.repeat(lengths) * self.weights[postings]
         scores = np.bincount(places, products, len(cells) * self.block_size)
-        scores, (query, block) = scores.reshape(-1, self.block_size), divmod(cells, self.block_count)
+        scores = scores.reshape(-1, self.block_size)
+        query, block = np.divmod(cells, self.block_count)
         slot, place = np.nonzero((scores > 0) & (scores >= best.scores[query, -1:]))
 
         count, k = best.scores.shape

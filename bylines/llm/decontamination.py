@@ -99,7 +99,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds nothing."""
+    """The rows of ``docs``, with all columns, in which ``find_contamination`` finds nothing."""
     return _with_matches(docs, benchmark, rule).where(F.size("matches") == 0).select("row.*")
 
 

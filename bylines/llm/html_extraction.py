@@ -77,8 +77,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     paths = vote_on_paths(pages) if paths is None else paths
     rules = paths.groupBy("host").agg(listed("article"), listed("template"))
     rules = join_side(rules, F.size("article_paths") + F.size("template_paths"))
-    named = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), _host(), _html())
-    return lookup(named, rules, ["host"]).mapInArrow(
+    names = F.col("page_id").cast("long"), F.col("url").cast("string")
+    return lookup(pages.select(*names, _host(), _html()), rules, ["host"]).mapInArrow(
         _extract, "page_id long, url string, text string, path string"
     )
 

@@ -78,7 +78,7 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``docs``, with all columns, cut down to the one row of each class that has the smallest id."""
+    """``docs``, with all columns, cut down to one row for each class: that of its smallest id."""
     sketches, classes = _classes_of_sets(ids_and_texts(docs), similarity)
     grouped = lookup(sketches.select("row_key", "set_id"), classes, ["set_id"], "inner")
     losers = join_side(grouped.where("row_key != keeper").select("row_key").distinct())
@@ -150,7 +150,8 @@ def _visits(sets: DataFrame) -> DataFrame:
     leaders = join_side(leaders.where("leader < last").drop("last"))
     shared = materialize(lookup(members, leaders, ["bucket"], "inner"))
     pointers = join_side(shared.groupBy("set_id").agg(F.min("leader").alias("pointer")))
-    homes = lookup(shared, pointers, ["set_id"]).groupBy("bucket").agg(F.min("pointer").alias("home"))
+    pointing = lookup(shared, pointers, ["set_id"])
+    homes = pointing.groupBy("bucket").agg(F.min("pointer").alias("home"))
     return (
         lookup(shared, join_side(homes), ["bucket"])
         .groupBy("home", "set_id")
@@ -202,7 +203,8 @@ def _verify_tile(tile: pa.Table, similarity: Similarity, banding: Banding) -> pa
         is_link = np.triu(is_link, 1)
 
     ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
-    links, best, linked_jaccard = np.zeros(len(ids), np.int64), np.zeros(len(ids)), jaccard * is_link
+    links, best = np.zeros(len(ids), np.int64), np.zeros(len(ids))
+    linked_jaccard = jaccard * is_link
     links[left] += is_link @ copies[right]
     links[right] += copies[left] @ is_link
     best[left] = linked_jaccard.max(axis=1, initial=0)

@@ -123,7 +123,9 @@ def _sparse_counts(language: str, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"lang": languages, "bucket": buckets, "count": counts[buckets]})
 
 
-def _profiles(counts: DataFrame, longest: int, hash_bits: int, smoothing: float) -> LanguageProfiles:
+def _profiles(
+    counts: DataFrame, longest: int, hash_bits: int, smoothing: float
+) -> LanguageProfiles:
     documents = counts.where(F.col("bucket") == _DOCUMENTS).toArrow().sort_by("lang")
     languages, sizes = documents["lang"].combine_chunks(), documents["count"].to_numpy()
     bits = min(hash_bits, max((_MATRIX_CELLS // max(len(languages), 1)).bit_length() - 1, 1))

@@ -33,7 +33,7 @@ _LAYOUT_TAGS = frozenset(
 _BARRED_TAGS = frozenset("nav aside footer menu dialog button select label audio video".split())
 
 # The open elements that a start tag ends. Any element that is not inline also ends a paragraph.
-_ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+_ENDED_BY = dict(li="li", dt="dt dd", dd="dt dd", td="td th", th="td th", tr="td th tr")
 
 # Words in a class, id or role that announce something other than the article.
 _FURNITURE_WORDS = frozenset(
@@ -121,8 +121,8 @@ class Page:
         return [] if self._headlines(container, 0, 3) else self._headlines(container, -2, 0)[-1:]
 
     def _headlines(self, container: Container, start: int, stop: int) -> list[str]:
-        first = self._kept_before[container.first]
-        near = self._kept[max(first + start, 0) : min(first + stop, self._kept_before[container.end])]
+        first, end = self._kept_before[container.first], self._kept_before[container.end]
+        near = self._kept[max(first + start, 0) : min(first + stop, end)]
         return [block.text for block in near if block.container.tag == "h1"]
 
     def _drop_furniture(self, template_paths: Collection[int]) -> None:
@@ -220,7 +220,8 @@ def _container(tag: str, attribute_source: str, parent: Container, first: int) -
     container = Container(tag, tag, parent, first, has_lead=tag in ("h1", "main"))
     if attribute_source or tag not in _TEXT_TAGS:
         attributes = _attributes(attribute_source)
-        classes = {name for name in attributes.get("class", "").split() if not re.search(r"\d", name)}
+        names = attributes.get("class", "").split()
+        classes = {name for name in names if not re.search(r"\d", name)}
         container.step = ".".join([tag, *sorted(classes)])
         container.is_barred, container.is_suspect = _marks(tag, attributes, parent)
     container.path = zlib.crc32(f">{container.step}".encode(), parent.path)

@@ -68,7 +68,8 @@ def top_k_by_inner_product(
     shards = max(math.ceil(candidates.count() / shard_size), 1)
     asked = queries.withColumn("block", _one_of("query", blocks)).withColumn("shard", _all(shards))
     held = candidates.withColumn("shard", _one_of("row", shards)).withColumn("block", _all(blocks))
-    asked, held = (spread(rows, "block", "shard").groupBy("block", "shard") for rows in (asked, held))
+    tile = ("block", "shard")
+    asked, held = (spread(rows, *tile).groupBy(*tile) for rows in (asked, held))
     best_first = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return (
         asked.cogroup(held)

@@ -47,7 +47,8 @@ class Vocabulary(NamedTuple):
             text, terms = np.divmod(cells, width)
             weights = (1 + np.log(counts)) * self.idf[terms]
             offsets = np.searchsorted(text, np.arange(len(found.offsets)))
-            yield SparseRows(terms, weights / np.sqrt(sums(weights**2, offsets, float))[text], offsets)
+            norms = np.sqrt(sums(weights**2, offsets, float))
+            yield SparseRows(terms, weights / norms[text], offsets)
 
 
 class Jury(NamedTuple):
@@ -84,7 +85,7 @@ def fit_toxicity(
     max_examples: int = 50_000,
     max_postings: int = 2_000_000,
     max_terms: int = 20_000,
-    min_evidence: float = 15.0,
+    min_evidence: float = 20.0,
     min_precision: float = 0.5,
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
@@ -92,15 +93,14 @@ def fit_toxicity(
     The examples are a sample by hash of at most ``max_examples`` labelled documents, and the index
     takes as many of them as fit into ``max_postings``. A term is telling if its toxic share closes
     ``min_precision`` of the gap between the overall share and 1, with a log-likelihood ratio of at
-    least ``min_evidence``; the best ``max_terms`` are used. Document frequencies cover all ``docs``.
+    least ``min_evidence``; the best ``max_terms`` are used. Their IDF covers all ``docs``.
 
     Null ids and labels are ignored. Copies of a text are one example, which is toxic if any of its
     labels says so. Without examples, every text scores 0.
     """
     spark, docs = docs.sparkSession, ids_and_texts(docs)
     examples = materialize_columns(_sample(docs, labels, max_examples))
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    hashes = _telling_terms(examples, total, toxic, max_terms, min_evidence, min_precision)
+    hashes = _telling_terms(examples, max_terms, min_evidence, min_precision)
     vocabulary = Vocabulary(hashes, _inverse_frequencies(docs, hashes))
     shared = Shared(spark, vocabulary)
 
@@ -108,10 +108,11 @@ def fit_toxicity(
         for terms, weights, offsets in shared.value.vectorize(pieces):
             yield to_structs(terms=to_lists(terms, offsets), weights=to_lists(weights, offsets))
 
-    vector = map_texts("text", vectorize, "terms array<long>, weights array<double>").alias("vector")
-    vectors = materialize(examples.select("doc_id", "toxic", "draw", vector).select("*", "vector.*"))
-    index, jury = _index(vectors.drop("vector"), len(hashes), neighbours, max_postings)
-    curve = _calibrate(*_votes_without_self(vectors, index, jury)) if total else (-np.inf, 0.0)
+    vector = map_texts("text", vectorize, "terms array<long>, weights array<double>")
+    vectors = examples.withColumn("vector", vector).select("doc_id", "toxic", "draw", "vector.*")
+    vectors = materialize(vectors)
+    index, jury = _index(vectors, len(hashes), neighbours, max_postings)
+    curve = _calibrate(*_votes_without_self(vectors, index, jury))
     return ToxicityModel(vocabulary, index, jury, *curve)
 
 
@@ -132,8 +133,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _verdict(docs: DataFrame, model: ToxicityModel, evidence: int) -> Column:
-    parts = [Shared(docs.sparkSession, part) for part in (model.vocabulary, model.index, model.jury)]
-    intercept, slope = model.intercept, model.slope
+    spark, intercept, slope = docs.sparkSession, model.intercept, model.slope
+    parts = [Shared(spark, part) for part in (model.vocabulary, model.index, model.jury)]
 
     def judge(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary, index, jury = (part.value for part in parts)
@@ -189,8 +190,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_terms(
-    examples: DataFrame, total: int, toxic: int, limit: int, min_evidence: float, min_precision: float
+    examples: DataFrame, limit: int, min_evidence: float, min_precision: float
 ) -> np.ndarray:
+    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if not 0 < toxic < total:
         return np.empty(0, np.int64)
 
@@ -256,24 +258,27 @@ def _votes_without_self(
     vectors: DataFrame, index: BlockMaxIndex, jury: Jury
 ) -> tuple[np.ndarray, np.ndarray]:
     """The vote of the other examples on each example, and its label."""
-    shared_index, shared_jury = Shared(vectors.sparkSession, index), Shared(vectors.sparkSession, jury)
+    shared_index, shared_jury = (Shared(vectors.sparkSession, part) for part in (index, jury))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         jury = shared_jury.value
         for batch in batches:
             rows = SparseRows(from_lists(batch["terms"])[0], *from_lists(batch["weights"]))
             examples, cosines, _ = shared_index.value.nearest(rows, jury.neighbours + 1)
-            is_other = np.append(jury.example_ids, 0)[examples] != batch["doc_id"].to_numpy()[:, None]
-            counts = is_other & (is_other.cumsum(axis=1) <= jury.neighbours)
-            yield pa.record_batch({"vote": jury.vote(examples, cosines * counts), "toxic": batch["toxic"]})
+            own_ids = batch["doc_id"].to_numpy()[:, None]
+            is_other = np.append(jury.example_ids, 0)[examples] != own_ids
+            cosines *= is_other & (is_other.cumsum(axis=1) <= jury.neighbours)
+            yield pa.record_batch({"vote": jury.vote(examples, cosines), "toxic": batch["toxic"]})
 
-    votes = vectors.drop("vector").mapInArrow(vote, "vote double, toxic int").toArrow()
+    votes = vectors.mapInArrow(vote, "vote double, toxic int").toArrow()
     votes = votes.sort_by([("vote", "ascending"), ("toxic", "ascending")])
     return votes["vote"].to_numpy(), votes["toxic"].to_numpy()
 
 
 def _calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Platt scaling, by Newton's method. Softened labels keep the curve finite."""
+    if not len(labels):
+        return -np.inf, 0.0
     toxic, clean = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
     features, curve = np.c_[np.ones(len(votes)), votes], np.zeros(2)
