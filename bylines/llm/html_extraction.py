@@ -116,20 +116,22 @@ def _ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _page_ballots(page: Page) -> Iterator[dict]:
-    """The nominees with their share of the best score, and the named boxes within the best."""
-    if not (nominees := _nominees(page)):
-        return
-    best = nominees[0]
-    article = zlib.crc32("\n".join(page.lines(best)).encode())
-    boxes = [box for box in page.containers if box.parent is best and box.score and "." in box.step]
-    for container in nominees + boxes:
-        yield {
-            "path_hash": container.path,
-            "path": container.spelled_path(),
-            "text": zlib.crc32("\n".join(page.lines(container)).encode()),
-            "article": article,
-            "share": container.score / best.score if container in nominees else 0.0,
-        }
+    """The nominees with their share of the best score, and the named boxes within each."""
+
+    def checksum(container: Container) -> int:
+        return zlib.crc32("\n".join(page.lines(container)).encode())
+
+    nominees, boxes = _nominees(page), [box for box in page.containers if "." in box.step]
+    for nominee in nominees:
+        article = checksum(nominee)
+        for container in [nominee, *(box for box in boxes if box.score and box.parent is nominee)]:
+            yield {
+                "path_hash": container.path,
+                "path": container.spelled_path(),
+                "text": checksum(container),
+                "article": article,
+                "share": nominee.score / nominees[0].score if container is nominee else 0.0,
+            }
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ element around them or with the page.
 import re
 import zlib
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -118,12 +118,13 @@ class Page:
 
     def headline_before(self, container: Container) -> list[str]:
         """The main heading just before a container that does not begin with one, if any."""
-        return [] if self._headlines(container, 0, 3) else self._headlines(container, -2, 0)[-1:]
+        first = self._kept_before[container.first]
+        earlier = self._kept[max(first - 2, 0) : first]
+        return [] if self._has_headline(container) else _headline(reversed(earlier))
 
-    def _headlines(self, container: Container, start: int, stop: int) -> list[str]:
+    def _has_headline(self, container: Container) -> bool:
         first, end = self._kept_before[container.first], self._kept_before[container.end]
-        near = self._kept[max(first + start, 0) : min(first + stop, end)]
-        return [block.text for block in near if block.container.tag == "h1"]
+        return bool(_headline(self._kept[first : min(first + 3, end)]))
 
     def _drop_furniture(self, template_paths: Collection[int]) -> None:
         root, *others = self.containers
@@ -160,10 +161,20 @@ class Page:
                 parent.score += child.score * (1 if is_text or is_paragraph else _INHERITED_SHARE)
             if child.tag in _TEXT_TAGS:
                 child.score = 0.0
-            elif child.score and (child.tag == "article" or self._headlines(child, -2, 3)):
+            elif child.tag == "article" or self._has_headline(child) or self.headline_before(child):
                 child.score *= _HEADLINE_BONUS
 
 
+def _headline(blocks: Iterable[Block]) -> list[str]:
+    """The first main heading, unless more than a date or a byline comes before it."""
+    for block in blocks:
+        if block.container.tag == "h1":
+            return [block.text]
+        if len(block.text) > _SHORT_TEXT:
+            break
+    return []
+
+
 def _read(html: str) -> tuple[list[Container], list[Block]]:
     containers, blocks = [Container("body", "body", None, 0)], []
     stack, open_tags, fragments, linked, in_link = containers[:], Counter(), [], 0, False
