@@ -6,6 +6,7 @@ tokenizer treats each word by itself, a task encodes a word once and remembers i
 
 import itertools
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from bylines.llm.hashing import HashIndex
 from bylines.llm.ragged import offsets_of, ranges
-from bylines.llm.words import WordSpans, from_utf8, hash_spans, word_spans
+from bylines.llm.words import WordSpans, hash_spans, word_spans
 
 # Steps of a tokenizer that never look across white space, and those that split at it and drop it.
 _LOCAL_NORMALIZERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
@@ -31,7 +32,8 @@ _SPACE_DROPPERS = (
 
 _REMEMBERED_WORDS = 2**21
 _REMEMBERED_IDS = 2**23
-_WORDS_PER_CALL = 100
+_WORDS_PER_CALL = 2_000
+_WORDS_PER_TEXT = 50
 _SEPARATOR = "^"
 
 
@@ -42,10 +44,12 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark gives a task one core, so the library is not to start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._by_word = treats_words_alone(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = treats_words_alone(json.loads(definition))
         self._separator = self._encode_each([_SEPARATOR])[0]
         self._forget(_REMEMBERED_WORDS)
 
@@ -83,16 +87,18 @@ class TextEncoder:
         self._index.add(hashes)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """One call for all words is twice as fast, unless one of them has the separator's id."""
+        """Joined by a separator they take half the time, unless one has the separator's id."""
         if len(self._separator) == 1:
-            ids, _ = self._encode_each([f" {_SEPARATOR} ".join(["", *words, ""])])
-            borders = np.flatnonzero(ids == self._separator)
-            if len(borders) == len(words) + 1:
-                return ids[ids != self._separator], borders - np.arange(len(borders))
+            lots = (words[i : i + _WORDS_PER_TEXT] for i in range(0, len(words), _WORDS_PER_TEXT))
+            ids, _ = self._encode_each([f" {_SEPARATOR} ".join([*lot, ""]) for lot in lots])
+            ends = np.flatnonzero(ids == self._separator)
+            if len(ends) == len(words):
+                return ids[ids != self._separator], np.append(0, ends - np.arange(len(ends)))
         return self._encode_each(words)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        encoded = [encoding.ids for encoding in encodings]
         offsets = offsets_of([len(ids) for ids in encoded])
         return np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, offsets[-1]), offsets
 
@@ -116,5 +122,8 @@ def treats_words_alone(definition: dict) -> bool:
 
 
 def _spelled(spans: WordSpans, chosen: np.ndarray) -> list[str]:
-    starts, lengths = spans.starts[chosen], spans.ends[chosen] - spans.starts[chosen]
-    return from_utf8(spans.data[ranges(starts, lengths)], offsets_of(lengths)).to_pylist()
+    """The chosen words as strings. Each is copied with the white space that follows it."""
+    lengths = spans.ends[chosen] - spans.starts[chosen] + 1
+    data = spans.data[ranges(spans.starts[chosen], lengths)]
+    data[lengths.cumsum() - 1] = ord(" ")
+    return data.tobytes().decode().split(" ")[:-1]
