@@ -5,6 +5,7 @@ broken byte as U+FFFD. A longer text is a piece of its own; it is never cut.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Generic, TypeVar
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ Model = TypeVar("Model", bound=tuple)
 # Small enough for the intermediate arrays to stay in the processor's cache.
 _PIECE_BYTES = 2**20
 _BYTES_PER_ROW = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Shared(Generic[Model]):
@@ -36,6 +38,20 @@ class Shared(Generic[Model]):
         self._fields.destroy()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs of this block send Python a few pieces at a time, if their tasks need the room.
+
+    Both the JVM and Python hold several copies of a batch, which by default has up to 64 MB.
+    """
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, 4 * _PIECE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches with a ``text`` column into non-empty pieces."""
     for batch in batches:

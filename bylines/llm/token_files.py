@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bylines.llm.addressable_codes import Level, encode, take, take_range
-from bylines.llm.batches import text_pieces
+from bylines.llm.batches import small_batches, text_pieces
 from bylines.llm.frames import ids_and_texts
 from bylines.llm.ragged import from_lists, slices, to_lists
 from bylines.llm.tokenizing import TextEncoder
@@ -96,14 +96,12 @@ def write_tokens(
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     files = max(math.ceil(text_bytes / text_bytes_per_file), context.defaultParallelism)
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
-    segments = materialize_columns(
-        # The partition of origin lets even a mass of equal rows be shared out.
-        docs.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
-        .repartitionByRange(files, *order, "origin")
-        .sortWithinPartitions(*order)
-        .mapInArrow(write_file, _SEGMENT_FIELDS)
-        .withColumn("part", F.spark_partition_id())
-    )
+    # The partition of origin lets even a mass of equal rows be shared out.
+    keyed = docs.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ordered = keyed.repartitionByRange(files, *order, "origin").sortWithinPartitions(*order)
+    with small_batches(docs.sparkSession):
+        written = ordered.mapInArrow(write_file, _SEGMENT_FIELDS)
+        segments = materialize_columns(written.withColumn("part", F.spark_partition_id()))
     sizes = segments.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     earlier = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     placed = segments.join(sizes.select("part", earlier.alias("earlier")), "part")
