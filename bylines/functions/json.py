@@ -14,10 +14,11 @@ The schema follows from the paths that the readers visit, so the parser skips ev
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _ENTRY = "[]"
+_OBJECT_SEAL = ("seal", '{"seal":', "}")
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'misfit')"
@@ -39,7 +40,8 @@ class Node:
         sql, shape = self.sql, self.shape
         for step in filter(None, path.split(".")):
             name, *indexes = step.replace("]", "").split("[")
-            sql, shape = f"{sql}.`{name}`", shape.setdefault(name, {})
+            if name:
+                sql, shape = f"{sql}.`{name}`", shape.setdefault(name, {})
             for index in indexes:
                 sql, shape = f"get({sql}, {index})", shape.setdefault(_ENTRY, {})
         return Node(sql, shape)
@@ -58,19 +60,36 @@ class Node:
 Reader = Callable[[Node], str]
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read an object that repeats a key, as ``read`` needs; the last value counts.
+
+    Spark has no option for this on the parsing functions themselves.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read(json_column: str, /, **fields: Reader) -> Column:
     """A list with one struct of ``fields``, or an empty list if the text is not readable.
 
     It is readable if it is exactly one JSON object, or one list where the readers expect a list.
     ``inline`` of the result drops unreadable rows, and ``inline_outer`` keeps them with nulls.
+    The session must ``allow_repeated_keys``.
     """
-    record = Node("get(parsed.records, 0)")
+    record = Node("get(parsed.records, 1)")
     wanted = struct(**fields)(record)
 
-    # Spark ignores whatever follows the first JSON value. Inside a wrapper, such a tail shows.
-    wrapped = f"""concat('{{"records":[', {json_column}, '],"is_whole":true}}')"""
-    schema = f"STRUCT<records: ARRAY<{_sql_type(record.shape)}>, is_whole: BOOLEAN, misfit: STRING>"
-    is_readable = f"parsed.is_whole AND size(parsed.records) = 1 AND {record.sql} IS NOT NULL"
+    # Spark ignores whatever follows the first JSON value. In a list between two seals, such a tail
+    # shows. A seal is the text's own hash, which the text cannot forge.
+    path, opening, closing = ("[0]", "[", "]") if _ENTRY in record.shape else _OBJECT_SEAL
+    digest = f"string(xxhash64({json_column}))"
+    seal = f"'{opening}', {digest}, '{closing}'"
+    wrapped = f"""concat('{{"records":[', {seal}, ',', {json_column}, ',', {seal}, ']}}')"""
+    first, last = (Node(f"get(parsed.records, {i})", record.shape).at(path) for i in (0, 2))
+    is_readable = (
+        f"size(parsed.records) = 3 AND {record.sql} IS NOT NULL "
+        f"AND {first.as_text()} = {last.as_text()} AND {last.as_text()} = {digest}"
+    )
+    schema = f"STRUCT<records: ARRAY<{_sql_type(record.shape)}>, misfit: STRING>"
 
     # Only a record that does not fit the schema takes the slower way through a VARIANT.
     fast = f"from_json({wrapped}, '{schema}', {_STANDARD_JSON})"

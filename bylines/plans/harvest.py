@@ -12,6 +12,7 @@ from bylines.sources.inline import inline_table
 from bylines.sources.registry import Registry
 from bylines.sources.scratch import materialize
 from bylines.sources.store import Table, Warehouse
+from bylines.staging.records import readable
 
 # The raw tables to which a harvest adds, in warehouse tables of the same names.
 ANSWER_TABLES = ("doi_lookups", "researcher_api_records")
@@ -26,7 +27,8 @@ def pending_dois(member_dois: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def listed_ids(lookups: DataFrame) -> DataFrame:
     """The distinct researcher ids that the DOI lookups have found."""
-    lists = lookups.select(F.inline(json.read("orcid_id_array", ids=json.items("", json.text()))))
+    answers = lookups.selectExpr("orcid_id_array AS record_json")
+    lists = readable(answers, ids=json.items("", json.text()))
     return lists.select(F.explode("ids").alias("orcid_id")).dropna().distinct()
 
 

@@ -11,11 +11,13 @@ from bylines.functions import json
 
 def readable(raw: DataFrame, **fields: json.Reader) -> DataFrame:
     """The rows whose record is one complete JSON object, with a column for each of ``fields``."""
+    json.allow_repeated_keys(raw.sparkSession)
     return raw.select("*", F.inline(json.read("record_json", **fields)))
 
 
 def with_fields(raw: DataFrame, **fields: json.Reader) -> DataFrame:
     """Add a column for each of ``fields``; all are null if the record is not ``readable``."""
+    json.allow_repeated_keys(raw.sparkSession)
     return raw.select("*", F.inline_outer(json.read("record_json", **fields)))
 
 

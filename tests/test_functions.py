@@ -17,6 +17,8 @@ UNKNOWN_DAY = day("2030-01-01")
 def evaluate(spark):
     """Applies an expression on the column ``value`` to each of some values."""
 
+    json.allow_repeated_keys(spark)
+
     def run(expression, values, sql_type="string"):
         rows = inline_table(spark, [(value,) for value in values], f"value {sql_type}")
         return [row[0] for row in rows.select(expression).collect()]
@@ -39,6 +41,8 @@ def test_only_one_complete_object_is_readable(evaluate):
     readable = ["{}", ' {"x": 1}\n', '{"x": "a", "x": "b"}', '{"x": [{"y": {}}]}']
     unreadable = [None, "", " ", "null", "7", '"x"', "[]", '[{"x": "a"}]', '{"x": "a"', "<html>"]
     unreadable += ['{"x": 1} tail', "{}{}", "{},{}", "{}}", "{}]", "{'x': 1}", '{"y": NaN}', "{,}"]
+    # Made-up tails that imitate the reader's own wrapper.
+    unreadable += ['{},{"seal":1}]} junk', '{}],"x":[{}', '{}],"records":[{},{}']
     sizes = evaluate(F.size(json.read("value", x=json.text("x"))), readable + unreadable)
     assert sizes == [1] * len(readable) + [0] * len(unreadable)
 
