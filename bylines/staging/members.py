@@ -1,39 +1,47 @@
 """Recognises the member institutions of the alliance in free text."""
 
+import itertools
+import os
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bylines.functions.arrays import constant_array, let
+from bylines.functions.arrays import constant_array
 from bylines.functions.identifiers import OTHER, UNKNOWN
 
-MAX_MEMBERS = 5_000
-
 
 class Members:
     """The member list as column expressions, so that matching needs neither join nor shuffle.
 
-    A text names a member if it contains the member's official or pretty name, ignoring case.
+    A text names a member if it contains the member's official or pretty name, ignoring case. The
+    names are compiled into one prefix tree, so a text costs about the same for any number of them.
     """
 
     def __init__(self, institutions: DataFrame):
         spellings = F.array(F.lower("institution_name"), F.lower("pretty_name"))
-        members = sorted(institutions.select("institution_sid", spellings).take(MAX_MEMBERS + 1))
-        if len(members) > MAX_MEMBERS:
-            raise ValueError(f"An alliance can have at most {MAX_MEMBERS} member institutions.")
+        members = sorted(institutions.select("institution_sid", spellings).collect())
+        named = [{"sid": sid, "name": name} for sid, names in members for name in names]
         self.sids = [sid for sid, _ in members]
-        self._spellings = constant_array(
-            [{"sid": sid, "name": name} for sid, names in members for name in names],
-            "struct<sid: string, name: string>",
-        )
+        self._spellings = constant_array(named, "struct<sid: string, name: string>")
+
+        # Only the longest name at each place is found, so it also stands for those that begin it.
+        sids = {entry["name"]: entry["sid"] for entry in reversed(named)}
+        buckets: list[dict[str, str]] = [{} for _ in range(len(sids) + 1)]
+        for name, sid in sids.items():
+            smallest = min(sids.get(name[:end], sid) for end in range(len(name) + 1))
+            buckets[zlib.crc32(name.encode()) % len(buckets)][name] = smallest
+        self._buckets = constant_array(buckets, "map<string, string>")
+        self._pattern = f"(?=({_prefix_tree(sorted(sids))}))"
 
     def named_in(self, text: Column | str) -> Column:
         """The smallest id among the members that ``text`` names, else null."""
 
-        def first_match(lowered: Column) -> Column:
-            found = F.filter(self._spellings, lambda member: lowered.contains(member["name"]))
-            return F.get(found, 0)["sid"]
+        def sid_of(name: Column) -> Column:
+            return F.get(self._buckets, (F.crc32(name) % F.size(self._buckets)).cast("int"))[name]
 
-        return let(F.lower(text), first_match)
+        names = F.regexp_extract_all(F.lower(text), F.lit(self._pattern))
+        return F.array_min(F.transform(names, sid_of))
 
     def nearly_named_in(self, text: Column | str, max_distance: int) -> Column:
         """The members whose name is within ``max_distance`` edits of a whole part of ``text``.
@@ -64,3 +72,12 @@ class Members:
         """The member that an affiliation names, else ``OTHER``; ``UNKNOWN`` for a null name."""
         placeholder = F.when(affiliation.isNull(), UNKNOWN).otherwise(OTHER)
         return F.coalesce(self.named_in(affiliation), placeholder)
+
+
+def _prefix_tree(names: list[str]) -> str:
+    """A regular expression that matches the longest of the sorted, distinct ``names``."""
+    prefix = os.path.commonprefix(names)
+    rests = [name.removeprefix(prefix) for name in names if name != prefix]
+    branches = [_prefix_tree(list(some)) for _, some in itertools.groupby(rests, lambda r: r[0])]
+    literal = "".join(c if c.isalnum() else f"\\x{{{ord(c):x}}}" for c in prefix)
+    return f"{literal}(?:{'|'.join(branches)}){'?' * (prefix in names)}" if branches else literal
