@@ -1,65 +1,104 @@
 """The language and the research area of an article, learned from labelled texts.
 
 Both are naive Bayes models on hashed tokens. Training is one aggregate over the labelled texts,
-the model has a fixed size however many there are, and predicting needs no shuffle.
+and predicting needs no shuffle. The weights are broadcast in blocks of labels, each of a fixed
+size, so every label is learned however many there are.
 """
 
-import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bylines.functions.arrays import constant_array
 from bylines.functions.identifiers import UNKNOWN
 from bylines.functions.text import has_letter, letter_trigrams, without_markup, words
+from bylines.sources.scratch import materialize
 
-_BUCKETS = 2**16
-_MAX_LABELS = 500
-
-log = logging.getLogger(__name__)
+_WEIGHTS_PER_BLOCK = 2**23
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A way to cut a text into ``tokens``, and the ``variant`` of naive Bayes that suits them."""
+    """A way to cut a text into ``tokens``, and the kind of naive Bayes that suits them.
+
+    It is multinomial or, ``by_complement``, rates a label by how badly all others fit the text
+    (Rennie et al., ICML 2003). Tokens are hashed into ``buckets``, and those in one bucket cannot
+    be told apart. More buckets mean fewer labels in a block, and so more passes over the texts.
+    """
 
     tokens: Callable[[Column], Column]
-    variant: str
+    by_complement: bool = False
+    buckets: int = 2**16
 
     def predict(self, labelled: DataFrame, texts: DataFrame) -> DataFrame:
         """Learn the ``label`` of a ``language_input`` from ``labelled``, and add it to ``texts``.
 
         It is ``UNKNOWN`` for a text without letters, and if there was nothing to learn from.
         """
-        examples = labelled.where(F.isnotnull("label") & has_letter("language_input"))
-        names = _commonest_labels(examples)
-        answer, scored = F.lit(names[0] if names else UNKNOWN), texts
-        if len(names) > 1:
-            labels = constant_array(names, "string")
-            numbered = examples.withColumn("label", F.array_position(labels, F.col("label")) - 1)
-            learner = NaiveBayes(modelType=self.variant, rawPredictionCol="", probabilityCol="")
-            model = learner.fit(self._with_features(numbered.where("label >= 0")))
-            scored = model.transform(self._with_features(texts))
-            answer = F.get(labels, F.col("prediction").cast("int"))
-        label = F.when(has_letter("language_input"), answer).otherwise(UNKNOWN)
+        counts = materialize(
+            labelled.where(F.isnotnull("label") & has_letter("language_input"))
+            .select("label", F.explode_outer(self._buckets()).alias("bucket"))
+            .groupBy("label", "bucket")
+            .count()
+        )
+        totals, labels = self._bucket_totals(counts)
+        blocks = min(math.ceil(labels * self.buckets / _WEIGHTS_PER_BLOCK), labels)
+        number = F.row_number().over(Window.orderBy("label")).alias("number")
+        dealt = counts.where(F.col("bucket") == self.buckets).select("label", number)
+        nothing = F.struct(F.lit(math.inf).alias("cost"), F.lit(UNKNOWN).alias("label"))
+        scored = texts.withColumns({"buckets": self._buckets(), "best": nothing})
+        for block in range(blocks):
+            own = counts.join(dealt.where(F.col("number") % blocks == block), "label", "left_semi")
+            # Storing the best label so far keeps the earlier blocks out of this one's tasks.
+            scored = materialize(scored) if block else scored
+            scored = scored.withColumn("best", F.least("best", self._cheapest(own, totals)))
+        label = F.when(has_letter("language_input"), F.col("best.label")).otherwise(UNKNOWN)
         return scored.select(*texts.columns, label.alias("label"))
 
-    def _with_features(self, texts: DataFrame) -> DataFrame:
-        hashing = HashingTF(
-            numFeatures=_BUCKETS, binary=True, inputCol="tokens", outputCol="features"
-        )
+    def _buckets(self) -> Column:
+        """A text's buckets, and one more that every text has and whose weight is the prior."""
         tokens = self.tokens(without_markup("language_input"))
-        return hashing.transform(texts.withColumn("tokens", tokens))
-
-
-BY_SPELLING = TextClassifier(letter_trigrams, "multinomial")
+        buckets = F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(self.buckets)))
+        return F.concat(F.array_distinct(F.coalesce(buckets, F.array())), F.lit([self.buckets]))
+
+    def _bucket_totals(self, counts: DataFrame) -> tuple[np.ndarray, int]:
+        """Each bucket's count over all labels, and the number of labels."""
+        table = counts.groupBy("bucket").agg(F.sum("count"), F.count("*")).toArrow()
+        buckets, sums, labels = (column.to_numpy() for column in table.columns)
+        return np.bincount(buckets, sums, self.buckets + 1), int(labels.max(initial=0))
+
+    def _cheapest(self, counts: DataFrame, totals: np.ndarray) -> Column:
+        """The ``label`` in ``counts`` whose ``cost`` for a text's ``buckets`` is lowest."""
+        table = counts.toArrow().sort_by("label")
+        labels = table["label"].combine_chunks().dictionary_encode()
+        own = np.zeros((len(labels.dictionary), self.buckets + 1))
+        own[labels.indices, table["bucket"]] = table["count"]
+        smoothed = (totals - own if self.by_complement else own)[:, :-1] + 1
+        shares = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+        priors = np.log(own[:, -1] + 1)
+        costs = np.c_[shares, 0 * priors] if self.by_complement else -np.c_[shares, priors]
+        model = counts.sparkSession.sparkContext.broadcast((labels.dictionary, costs))
+
+        @F.arrow_udf("cost double, label string")
+        def cheapest(texts: pa.Array) -> pa.Array:
+            names, rows = model.value
+            buckets, offsets = texts.flatten().to_numpy(), texts.offsets.to_numpy()
+            starts = offsets[:-1] - offsets[0]
+            sums = np.array([np.add.reduceat(row.take(buckets), starts) for row in rows])
+            best = [sums.min(axis=0), names.take(sums.argmin(axis=0))]
+            return pa.StructArray.from_arrays(best, ["cost", "label"])
+
+        return cheapest("buckets")
+
+
+BY_SPELLING = TextClassifier(letter_trigrams)
 
 # With a handful of exemplars per area, each area's complement gives the steadier word counts.
-BY_VOCABULARY = TextClassifier(lambda text: words(text, 3), "complement")
+BY_VOCABULARY = TextClassifier(lambda text: words(text, 3), by_complement=True)
 
 
 def languages(articles: DataFrame, outside_articles: DataFrame, exemplars: DataFrame) -> DataFrame:
@@ -78,12 +117,3 @@ def areas_from_text(articles: DataFrame, exemplars: DataFrame) -> DataFrame:
     labelled = exemplars.selectExpr("language_input", "area_code AS label").distinct()
     predicted = BY_VOCABULARY.predict(labelled, articles)
     return predicted.selectExpr("article_doi", "label AS area_code")
-
-
-def _commonest_labels(examples: DataFrame) -> list[str]:
-    """The labels to learn. They come from outside, so stray values must not swell the model."""
-    by_frequency = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in by_frequency.take(_MAX_LABELS + 1)]
-    if len(labels) > _MAX_LABELS:
-        log.warning("Learning only the %d most frequent labels", _MAX_LABELS)
-    return labels[:_MAX_LABELS]
