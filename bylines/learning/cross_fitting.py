@@ -1,5 +1,6 @@
 """Predictions for every row from a model that has never seen that row."""
 
+import logging
 from functools import reduce
 
 from pyspark.ml import Estimator
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from bylines.concurrency import side_by_side
 from bylines.sources.scratch import materialize
 
-_MIN_TRAINING_ROWS = 20
+log = logging.getLogger(__name__)
 
 
 def held_out_estimates(
@@ -19,23 +20,19 @@ def held_out_estimates(
 
     Examples have ``features`` and a numeric ``label``. They are dealt into folds by their key,
     and each fold is scored by a model that ``learner`` fits to the others; ``estimate`` picks the
-    number out of that model's output. Where the others are too few, or all have one label, their
-    mean label stands in for a model.
+    number out of that model's output. No model can be fitted where the others all have one label,
+    or where there are none. That label, or 0, is then the estimate, and a warning is logged.
     """
     dealt = materialize(examples.withColumn("fold", F.pmod(F.xxhash64(key), F.lit(folds))))
-    summary = dealt.groupBy("fold").agg(
-        F.count("*"), F.sum("label"), F.min("label"), F.max("label")
-    )
-    summaries = summary.toDF("fold", "rows", "total", "lowest", "highest").collect()
+    summary = dealt.groupBy("fold").agg(F.min("label"), F.max("label"))
+    extremes = {fold: labels for fold, *labels in summary.collect()}
 
     def score(fold: int) -> DataFrame:
-        others = [other for other in summaries if other.fold != fold]
-        rows = sum(other.rows for other in others)
-        labels = {label for other in others for label in (other.lowest, other.highest)}
+        labels = {label for other in extremes.keys() - {fold} for label in extremes[other]}
         held_out = dealt.where(F.col("fold") == fold)
-        if rows < _MIN_TRAINING_ROWS or len(labels) < 2:
-            mean = sum(other.total for other in others) / max(rows, 1)
-            return held_out.select(key, "label", F.lit(mean).alias("estimate"))
+        if len(labels) < 2:
+            log.warning("No model for fold %d: the others have the labels %s", fold, list(labels))
+            return held_out.select(key, "label", F.lit(max(labels, default=0.0)).alias("estimate"))
         model = learner.copy().fit(dealt.where(F.col("fold") != fold))
         return model.transform(held_out).select(key, "label", estimate.alias("estimate"))
 

@@ -1,6 +1,7 @@
 """Sketches against exact figures, and predictions against held-out outcomes."""
 
 import bisect
+import logging
 import math
 from collections import defaultdict
 
@@ -73,7 +74,8 @@ def test_influence_is_twenty_steps_of_page_rank(spark, yardstick):
 
 
 @pytest.mark.parametrize(("size", "bound"), [("sample", 1.0), ("large", 0.95)])
-def test_citation_predictions_beat_the_mean(spark, request, size, bound):
+def test_citation_predictions_beat_the_mean(spark, request, size, bound, caplog):
+    caplog.set_level(logging.INFO, "bylines.learning")
     data = request.getfixturevalue(size)
     targets = {
         row["article_sid"]: math.log1p(row["cited_count"])
@@ -85,9 +87,11 @@ def test_citation_predictions_beat_the_mean(spark, request, size, bound):
     assert dict(zip(found.article_sid, found.target)) == pytest.approx(targets)
     error = math.sqrt(np.mean((found.prediction - found.target) ** 2))
     assert error < bound * np.std(found.target)
+    assert caplog.records[-1].args == pytest.approx((error, np.std(found.target)))
 
 
-def test_continuation_predictions_rank_lasting_teams_higher(spark, sample):
+def test_continuation_predictions_rank_lasting_teams_higher(spark, sample, caplog):
+    caplog.set_level(logging.INFO, "bylines.learning")
     lasting = {row["article_sid"] for row in sample.rows("collaboration_continuation")}
     outcomes = {
         (row["article_sid"], row["article_sid"] in lasting)
@@ -99,6 +103,8 @@ def test_continuation_predictions_rank_lasting_teams_higher(spark, sample):
     _, continued, probabilities = zip(*found)
     assert 0 <= min(probabilities) <= max(probabilities) <= 1
     assert area_under_roc(continued, probabilities) >= 0.75
+    [reported] = caplog.records[-1].args
+    assert reported == pytest.approx(area_under_roc(continued, probabilities), abs=0.005)
 
 
 def test_features_know_neither_the_future_nor_the_citations(spark, awkward):
@@ -124,3 +130,16 @@ def test_a_rows_own_label_has_no_effect_on_its_estimate(spark):
         return scored.where("id = 0").first().estimate
 
     assert estimate_of_row_0(0.0) == pytest.approx(estimate_of_row_0(1e6))
+
+
+def test_a_model_is_fitted_on_a_few_rows_and_left_out_only_for_a_single_label(spark, caplog):
+    def estimates(label: str) -> list[float]:
+        features = array_to_vector(F.array(F.col("id") / 1)).alias("features")
+        examples = spark.range(10).select("id", features, F.expr(f"double({label}) AS label"))
+        scored = held_out_estimates(examples, "id", LinearRegression(), F.col("prediction"))
+        return [estimate for _, estimate in tuples(scored, "id", "estimate")]
+
+    assert estimates("3 * id") == pytest.approx(range(0, 30, 3), abs=1e-6)
+    assert "No model" not in caplog.text
+    assert estimates("7") == [7] * 10
+    assert "No model" in caplog.text
