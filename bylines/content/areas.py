@@ -1,11 +1,13 @@
-"""Research areas and related articles, from the text vectors of an outside model."""
+"""Research areas and related articles, from text vectors."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions.arrays import is_usable_vector, majority
 from bylines.operators.joins import broadcast_if_small, lookup
-from bylines.operators.nearest import nearest
+from bylines.operators.nearest import nearest, searcher
 from bylines.operators.vector_index import approximate_neighbours
 
 DIMENSIONS = 32
@@ -25,10 +27,27 @@ def article_vectors(raw: DataFrame) -> DataFrame:
 
 def classify(vectors: DataFrame, exemplar_vectors: DataFrame) -> DataFrame:
     """The ``area_code`` that most of a vector's nearest exemplars have, and its ``votes``."""
+    return classifier(exemplar_vectors)(vectors)
+
+
+def classifier(exemplar_vectors: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """``classify`` as a function of the vectors, for which the exemplars are read only once."""
     exemplars = exemplar_vectors.where(is_usable_vector("embedding", DIMENSIONS))
-    voters = nearest(vectors, exemplars.selectExpr("area_code label", "embedding vector"), VOTERS)
-    decided = voters.select("article_doi", majority("neighbours.label").alias("winner"))
-    return decided.selectExpr("article_doi", "winner.label AS area_code", "winner.votes")
+    search = searcher(exemplars.selectExpr("area_code label", "embedding vector"), VOTERS)
+    return lambda vectors: _elected(search(vectors)).drop("nearest_codes")
+
+
+def classify_embedded(articles: DataFrame, exemplars: DataFrame) -> DataFrame:
+    """``classify`` for the local text model's ``embedding``, with the voters' ``nearest_codes``."""
+    vectors = articles.selectExpr("article_doi", "embedding vector")
+    candidates = exemplars.selectExpr("area_code label", "embedding vector")
+    return _elected(nearest(vectors, candidates, VOTERS))
+
+
+def _elected(voters: DataFrame) -> DataFrame:
+    return voters.withColumn("winner", majority("neighbours.label")).selectExpr(
+        "article_doi", "winner.label area_code", "winner.votes", "neighbours.label nearest_codes"
+    )
 
 
 def link_to_dimensions(

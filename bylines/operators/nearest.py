@@ -6,6 +6,7 @@ first. Cosines are rounded to nine decimals, and of equal ones the smaller label
 """
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -33,18 +34,25 @@ def nearest(
     Up to ``broadcast_limit`` candidates are sent to every task, and the queries stay where they
     are. Beyond that both sides are shuffled into tiles. Without candidates there are no rows.
     """
+    return searcher(candidates, count, broadcast_limit)(queries)
+
+
+def searcher(
+    candidates: DataFrame, count: int, broadcast_limit: int = 100_000
+) -> Callable[[DataFrame], DataFrame]:
+    """``nearest`` as a function of the queries, for which the candidates are prepared only once."""
     first = candidates.select("label", "vector").limit(broadcast_limit + 1).toArrow()
     if not 0 < first.num_rows <= broadcast_limit:
-        sides = (materialize(side.withColumn("group", F.lit(0))) for side in (queries, candidates))
-        return nearest_in_groups(*sides, queries.columns, count)
+        offered = _in_one_group(candidates)
+        return lambda rows: nearest_in_groups(_in_one_group(rows), offered, rows.columns, count)
 
-    index = queries.sparkSession.sparkContext.broadcast(_index(first))
+    index = candidates.sparkSession.sparkContext.broadcast(_index(first))
 
     @F.arrow_udf(_neighbours_type(candidates))
     def search(vectors: pa.Array) -> pa.Array:
         return _search(vectors, *index.value, count)
 
-    return queries.withColumn("neighbours", search("vector"))
+    return lambda rows: rows.withColumn("neighbours", search("vector"))
 
 
 def nearest_in_groups(
@@ -83,16 +91,21 @@ def nearest_in_groups(
     )
 
 
+def _in_one_group(rows: DataFrame) -> DataFrame:
+    return materialize(rows.withColumn("group", F.lit(0)))
+
+
 def _neighbours_type(candidates: DataFrame) -> str:
     return f"array<struct<cosine: double, label: {dict(candidates.dtypes)['label']}>>"
 
 
 def _index(candidates: pa.Table) -> tuple[pa.Array, np.ndarray]:
     by_label = candidates.sort_by("label")
-    return by_label["label"].combine_chunks(), _unit_rows(by_label["vector"].combine_chunks())
+    return by_label["label"].combine_chunks(), unit_rows(by_label["vector"].combine_chunks())
 
 
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
+def unit_rows(vectors: pa.Array) -> np.ndarray:
+    """The vectors as the rows of a matrix, each scaled to length 1."""
     if len(vectors) == 0:
         return np.empty((0, 0))
     rows = vectors.flatten().to_numpy().reshape(len(vectors), -1)
@@ -102,7 +115,7 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
 
 
 def _search(vectors: pa.Array, labels: pa.Array, candidates: np.ndarray, count: int) -> pa.Array:
-    queries, count = _unit_rows(vectors), min(count, len(labels))
+    queries, count = unit_rows(vectors), min(count, len(labels))
     positions = np.empty((len(queries), count), np.int64)
     cosines = np.empty((len(queries), count))
     block_size = _COSINES_IN_MEMORY // (len(labels) + 1) + 1

@@ -1,87 +1,162 @@
 """Approximate nearest neighbours among the rows of one table.
 
-An inverted file: k-means cuts the vectors into cells, and a vector is compared only with those in
-the cells nearest to it. How many cells that takes depends on the data, so it is measured against
-an exact search for a few hundred vectors rather than guessed.
+An inverted file of two levels: k-means cuts the vectors into regions, and each region into cells.
+A vector is routed once, through its nearest regions to its nearest cells. The first of those is its
+own, and it is compared only with the vectors in them. How many regions and cells that takes depends
+on the data, so it is measured against an exact search for some vectors rather than guessed.
 """
 
 import logging
+import math
+import sys
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bylines.operators.joins import spread
-from bylines.operators.nearest import nearest, nearest_in_groups
+from bylines.operators.joins import lookup, spread
+from bylines.operators.nearest import nearest, nearest_in_groups, unit_rows
 from bylines.operators.ranking import top_per_key
 from bylines.sources.scratch import materialize
 
-_VECTORS_PER_CELL = 1_000
-_MIN_CELLS = 16
-_MAX_CELLS = 65_536
-_TRAINING_VECTORS_PER_CELL = 100
-_TRIAL_QUERIES = 400
+# The task code travels with the job, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ITERATIONS = 6
+
+# A region with a larger sample is cut into lots, each of which makes its own share of the cells.
+_SAMPLES_PER_TASK = 50_000
 
 log = logging.getLogger(__name__)
 
 
-def approximate_neighbours(vectors: DataFrame, count: int, recall: float = 0.9) -> DataFrame:
+class IndexShape(NamedTuple):
+    """How the index is built. It has no greatest size, and every vector is in it.
+
+    There is a cell for every ``vectors_per_cell``, but at least ``min_cells``, and the number of
+    regions is the root of that. Centres are fitted on a sample by hash of ``samples_per_centre``
+    vectors for each. The search is tuned on a sample by hash of ``trial_queries`` vectors.
+    """
+
+    vectors_per_cell: int = 1_000
+    min_cells: int = 16
+    samples_per_centre: int = 100
+    trial_queries: int = 400
+
+
+def approximate_neighbours(
+    vectors: DataFrame, count: int, recall: float = 0.9, shape: IndexShape = IndexShape()
+) -> DataFrame:
     """Give each ``id`` ``count`` other ids with a similar ``vector``, as in ``nearest``.
 
-    About the share ``recall`` of the true nearest neighbours is found. Every id gets ``count``
-    neighbours unless the table is too small for that.
+    About the share ``recall`` of the true nearest neighbours is found, or more. Every id gets
+    ``count`` neighbours unless the table is too small for that.
     """
-    vectors = materialize(spread(vectors.select("id", "vector")))
     # Ties go to the smaller id, so later copies of one vector are nobody's nearest neighbour.
-    distinct = materialize(top_per_key(vectors, ["vector"], ["id"], count + 1, "copy"))
-    centres = _cell_centres(distinct)
-    placed = nearest(distinct, centres, 1)
-    index = materialize(placed.selectExpr("id AS label", "vector", "neighbours[0].label AS group"))
-
-    # With ``count + 1`` occupied cells a vector is sure to see ``count`` others.
-    occupied = materialize(centres.join(index.selectExpr("group AS label").distinct(), "label"))
-    probes = max(count + 1, _probes_for_recall(vectors, index, occupied, count, recall))
-    log.info("Searching %d cells for each vector", probes)
-
-    routes = materialize(nearest(vectors, occupied, probes))
-    queries = routes.select("id", "vector", F.explode("neighbours.label").alias("group"))
+    first_copies = top_per_key(vectors, ["vector"], ["id"], count + 1, "copy").select("id", "copy")
+    vectors = materialize(spread(vectors.select("id", "vector").join(first_copies, "id", "left")))
+    labelled = vectors.dropna(subset="copy").selectExpr("id AS label", "vector")
+    if (size := labelled.count()) == 0:
+        return nearest(vectors, labelled, count).select("id", "neighbours")
+
+    regions, cells = _centres(labelled, size, shape)
+    trials = vectors.orderBy(F.xxhash64("id")).limit(shape.trial_queries)
+    probes = _probes_for_recall(trials, labelled, regions, cells, count, recall)
+    log.info("Searching %d regions and %d cells for each vector", *probes)
+    routes = materialize(_route(vectors, regions, cells, *probes))
+    index = routes.dropna(subset="copy").selectExpr("id AS label", "vector", "cells[0] AS group")
+    queries = routes.select("id", "vector", F.explode("cells").alias("group"))
+    found = materialize(nearest_in_groups(queries, index, ["id"], count + 1))
+
+    # The rare vector whose cells hold too few others is compared with all of them.
+    is_full = F.size("neighbours") == min(count + 1, size)
+    if not (lonely := vectors.join(found.where(is_full), "id", "anti")).isEmpty():
+        exact = nearest(lonely, labelled, count + 1).select("id", "neighbours")
+        found = found.where(is_full).union(exact)
     others = F.filter("neighbours", lambda neighbour: neighbour["label"] != F.col("id"))
-    found = nearest_in_groups(queries, index, ["id"], count + 1)
     return found.withColumn("neighbours", F.slice(others, 1, count))
 
 
-def _cell_centres(vectors: DataFrame) -> DataFrame:
-    size = vectors.count()
-    if size <= _MIN_CELLS:
-        return vectors.select(F.monotonically_increasing_id().alias("label"), "vector")
-    cells = min(max(size // _VECTORS_PER_CELL, _MIN_CELLS), _MAX_CELLS)
-    training = vectors.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / size), seed=0)
-    unit = Normalizer(inputCol="raw", outputCol="features").transform(
-        training.select(array_to_vector(F.col("vector")).alias("raw"))
-    )
-    model = KMeans(k=cells, initMode="random", maxIter=6, seed=0).fit(unit)
-    # A cell whose vectors cancel out has no direction; any other one serves as its centre.
-    centres = [centre if centre.any() else centre + 1 for centre in model.clusterCenters()]
+def _centres(vectors: DataFrame, size: int, shape: IndexShape) -> tuple[DataFrame, DataFrame]:
+    """The centres of the regions, and those of the cells with their region as ``group``."""
+    cell_count = max(size // shape.vectors_per_cell, shape.min_cells)
+    samples = shape.samples_per_centre
+
+    def sample(centres: int) -> DataFrame:
+        drawn = vectors.select(F.xxhash64("label").alias("draw"), "vector")
+        return drawn.where(F.pmod("draw", F.lit(size)) < centres * samples)
+
+    def fit_cells(lot: pa.Table) -> pa.Table:
+        centres = _k_means(lot, math.ceil(len(lot) * max(1 / samples, cell_count / size)))
+        return pa.table({"group": lot["group"][: len(centres)], "vector": centres})
+
+    centres = _k_means(sample(math.isqrt(cell_count)).toArrow(), math.isqrt(cell_count))
     table = pa.table({"label": range(len(centres)), "vector": centres})
-    return vectors.sparkSession.createDataFrame(table)
+    regions = vectors.sparkSession.createDataFrame(table)
+    placed = nearest(sample(cell_count), regions, 1)
+    placed = materialize(placed.selectExpr("neighbours[0].label AS group", "draw", "vector"))
+    lots = placed.groupBy("group").agg(F.ceil(F.count("*") / _SAMPLES_PER_TASK).alias("lots"))
+    cells = materialize(
+        lookup(placed, lots, ["group"])
+        .withColumn("lot", F.pmod(F.xxhash64("draw"), "lots"))
+        .groupBy("group", "lot")
+        .applyInArrow(fit_cells, "group long, vector array<double>")
+        .withColumn("label", F.monotonically_increasing_id())
+    )
+    return materialize(regions.join(cells.selectExpr("group AS label"), "label", "semi")), cells
+
+
+def _k_means(sample: pa.Table, count: int) -> list[np.ndarray]:
+    """Up to ``count`` directions around which the vectors of a sample gather."""
+    points = unit_rows(sample.sort_by("draw")["vector"].combine_chunks())
+    centres, blocks = points[:count], np.array_split(points, len(points) // 1_000 + 1)
+    for _ in range(_ITERATIONS):
+        # A trace of its old centre gives a direction even to a cell that has none of its own.
+        sums = centres / 1e3
+        for block in blocks:
+            np.add.at(sums, (block @ centres.T).argmax(axis=1), block)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return list(centres)
+
+
+def _route(
+    vectors: DataFrame, regions: DataFrame, cells: DataFrame, region_probes: int, cell_probes: int
+) -> DataFrame:
+    """Add each vector's nearest ``cells`` within its nearest regions."""
+    region = F.explode("neighbours.label").alias("group")
+    visits = materialize(nearest(vectors, regions, region_probes).select(*vectors.columns, region))
+    routed = nearest_in_groups(visits, cells, vectors.columns, cell_probes)
+    return routed.select(*vectors.columns, F.col("neighbours.label").alias("cells"))
 
 
 def _probes_for_recall(
-    vectors: DataFrame, index: DataFrame, centres: DataFrame, count: int, recall: float
-) -> int:
-    """How many of a vector's nearest cells hold the share ``recall`` of its true neighbours."""
-    trials = vectors.orderBy(F.xxhash64("id")).limit(_TRIAL_QUERIES).withColumn("group", F.lit(0))
-    trials = materialize(trials)
-    # All cells form the one group 0. As a literal, Spark would fold it out of the join keys.
-    everything = index.selectExpr("group AS label", "vector", "group * 0 AS group")
-    truth = nearest_in_groups(trials, everything, ["id", "vector"], count + 1)
-    wanted = truth.select("id", "vector", F.slice("neighbours.label", 2, count).alias("cells"))
-    needed = (
-        nearest(wanted, centres, _MAX_CELLS)
-        .select(F.transform("cells", lambda c: F.array_position("neighbours.label", c)).alias("at"))
-        .select(F.explode("at").alias("probe"))
+    trials: DataFrame,
+    labelled: DataFrame,
+    regions: DataFrame,
+    cells: DataFrame,
+    count: int,
+    recall: float,
+) -> tuple[int, int]:
+    """How many regions and cells hold the share ``recall`` of a vector's true neighbours.
+
+    Each of the two levels may lose half of the rest.
+    """
+    truth = nearest(trials.select("id", "vector"), labelled, count + 1)
+    pairs = truth.selectExpr("id", "vector AS query", "explode(neighbours.label) AS label")
+    homes = (
+        nearest(materialize(pairs.where("label != id").join(labelled, "label")), cells, 1)
+        .selectExpr("id", "label AS neighbour", "query AS vector", "neighbours[0].label AS cell")
+        .join(cells.selectExpr("label AS cell", "group AS region"), "cell")
     )
-    return needed.agg(F.ceil(F.percentile("probe", recall))).first()[0] or 0
+    homes = materialize(homes)
+
+    def needed(centres: DataFrame, home: str, depth: int = 64) -> int:
+        place = f"coalesce(nullif(array_position(neighbours.label, {home}), 0), {depth + 1})"
+        share = F.ceil(F.percentile(F.expr(place), (1 + recall) / 2))
+        probes = nearest(homes, centres, depth).agg(share).first()[0] or 1
+        return probes if probes <= depth else needed(centres, home, 8 * depth)
+
+    return needed(regions, "region"), needed(cells, "cell")
