@@ -1,13 +1,16 @@
 """Matches printed authors to registry researchers who claim the same article."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions.names import initials, initials_fit
-from bylines.operators.joins import lookup, spread
+from bylines.operators.joins import lookup, tiled_join
 from bylines.operators.ranking import best_with_ties
 from bylines.sources.scratch import materialize
 
+_SIDE = ("article_doi", "is_author")
+_NAMES_PER_TILE = 500
+
 
 def candidates(articles: DataFrame, claims: DataFrame, profiles: DataFrame) -> DataFrame:
     """The researchers who are most likely behind each printed author.
@@ -17,7 +20,7 @@ def candidates(articles: DataFrame, claims: DataFrame, profiles: DataFrame) -> D
     smallest distance over all articles. ``article_count`` is the number of articles on which the
     two match mutually, at any distance.
     """
-    mutual = materialize(_mutual_matches(_distances(articles, claims, profiles)))
+    mutual = materialize(_mutual_matches(_parties(articles, claims, profiles)))
     support = mutual.groupBy("author_sid", "orcid_id").agg(
         F.min("distance").alias("distance"), F.count("*").alias("article_count")
     )
@@ -67,34 +70,46 @@ def named_claims(claims: DataFrame, profiles: DataFrame) -> DataFrame:
     return lookup(claims, registered.dropna().distinct(), ["orcid_id"], "inner")
 
 
-def _distances(articles: DataFrame, claims: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The smallest distance between the names of each author and claimant of an article."""
+def _parties(articles: DataFrame, claims: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each ``name`` of each ``party`` to an article: its authors, and those who claim it."""
+    printed = articles.select("article_doi", F.inline_outer("authors")).selectExpr(
+        "article_doi",
+        "true AS is_author",
+        "author_sid AS party",
+        "lower(author_full_name) AS name",
+        "orcid_id AS own_orcid_id",
+    )
+    claimed = named_claims(lookup(claims, articles, ["article_doi"], "semi"), profiles)
+    registered = claimed.selectExpr("article_doi", "false", "orcid_id", "registered_name", "NULL")
+    return materialize(printed.where("name != ''").union(registered))
+
 
-    def comparable(author: Column) -> Column:
-        return F.struct(
-            author["author_sid"].alias("author_sid"),
-            author["orcid_id"].alias("own_orcid_id"),
-            F.lower(author["author_full_name"]).alias("printed_name"),
-        )
+def _mutual_matches(parties: DataFrame) -> DataFrame:
+    """Equal names are mutual, and rule out every other partner of both.
 
-    printed = articles.select("article_doi", F.transform("authors", comparable).alias("printed"))
+    So distances are needed only for the parties left over, and only if some are left on both sides
+    of an article. A large team whose members claim it under their own names costs a plain join.
+    """
+    others = parties.selectExpr(
+        "article_doi", "NOT is_author AS is_author", "party AS other", "name AS other_name"
+    )
+    namesakes = others.withColumnRenamed("other_name", "name")
+    equal = materialize(lookup(parties, namesakes, [*_SIDE, "name"], "inner"))
+    left_over = lookup(parties, equal, [*_SIDE, "party"], "anti")
+    open_sides = left_over.selectExpr("article_doi", "NOT is_author AS is_author").distinct()
+    seekers = materialize(lookup(left_over, open_sides, _SIDE, "semi"))
+    compared = tiled_join(seekers, others, _SIDE, _NAMES_PER_TILE)
+    measured = compared.withColumn("distance", F.levenshtein("name", "other_name"))
+    closest = best_with_ties(measured.drop("name", "other_name"), [*_SIDE, "party"], ["distance"])
     return (
-        lookup(named_claims(claims, profiles), printed, ["article_doi"], "inner")
-        # Shuffled before they are multiplied, the rows stay in place for the next two steps.
-        .transform(spread, "article_doi", "orcid_id")
-        .select("article_doi", "orcid_id", "registered_name", F.inline_outer("printed"))
-        .where("printed_name != ''")
-        .groupBy("article_doi", "author_sid", "orcid_id")
-        .agg(
-            F.min(F.levenshtein("printed_name", "registered_name")).alias("distance"),
-            F.max("own_orcid_id").alias("own_orcid_id"),
+        closest.unionByName(equal.drop("name").withColumn("distance", F.lit(0)))
+        .groupBy(
+            "article_doi",
+            F.expr("IF(is_author, party, other)").alias("author_sid"),
+            F.expr("IF(is_author, other, party)").alias("orcid_id"),
+            "distance",
         )
+        .agg(F.max("own_orcid_id").alias("own_orcid_id"), F.collect_set("is_author").alias("sides"))
+        .where(F.size("sides") == 2)
+        .drop("sides")
     )
-
-
-def _mutual_matches(distances: DataFrame) -> DataFrame:
-    # A researcher faces only the authors of one record, but any number may claim an article.
-    one_claim = Window.partitionBy("article_doi", "orcid_id")
-    marked = distances.withColumn("researcher_best", F.min("distance").over(one_claim))
-    author_best = best_with_ties(marked, ["article_doi", "author_sid"], ["distance"])
-    return author_best.where("distance = researcher_best").drop("researcher_best")
