@@ -22,7 +22,11 @@ LARGE_TEAM = 500
 
 
 def similar_neighbours(
-    teams: DataFrame, names: DataFrame, middle_between: bool, large_team: int = LARGE_TEAM
+    teams: DataFrame,
+    names: DataFrame,
+    middle_between: bool,
+    large_team: int = LARGE_TEAM,
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """The spellings within ``MAX_DISTANCE`` edits of each other in each circle.
 
@@ -31,6 +35,7 @@ def similar_neighbours(
         names: The spellings of each author.
         middle_between: Whether a middle author's id must lie between those of the two.
         large_team: The size above which a team is searched as a whole.
+        links: The ``coauthor_links`` of the teams, if they are at hand anyway.
 
     Returns:
         The columns of ``similar_in_groups``, and the number of ``middles`` that the ``group``
@@ -46,7 +51,7 @@ def similar_neighbours(
     is_large = F.size("team") > large_team
     circles = both_ways(coauthor_links(teams.where(~is_large)), "group", "id")
     if teams.where(is_large).isEmpty():
-        return in_circles(circles)
+        return in_circles(circles if links is None else both_ways(links, "group", "id"))
 
     seats = materialize(_seats(teams.where(is_large), teams))
     bridges = seats.where("is_bridge").selectExpr("team_id", "id AS group")

@@ -14,9 +14,11 @@ from bylines.sources.scratch import materialize
 CHARACTERS_PER_EDIT = 5
 
 
-def candidates(teams: DataFrame, names: DataFrame, large_team: int = LARGE_TEAM) -> DataFrame:
+def candidates(
+    teams: DataFrame, names: DataFrame, large_team: int = LARGE_TEAM, links: DataFrame | None = None
+) -> DataFrame:
     """Similar names of authors ``a`` and ``c`` who share a co-author ``b`` with ``a < b < c``."""
-    similar = similar_neighbours(teams, names, middle_between=True, large_team=large_team)
+    similar = similar_neighbours(teams, names, True, large_team, links)
     pairs = similar.select("low_id", "high_id", "low_text", "high_text", "distance").distinct()
     return pairs.toDF("author_sid_a", "author_sid_c", "name_a", "name_c", "distance")
 

@@ -5,8 +5,9 @@ counts. A larger group is indexed instead, after Li, Deng, Wang and Feng, "Pass-
 if a text is cut into ``d + 1`` segments, ``d`` edits leave one of them intact and near its place.
 Only texts that share such a segment are compared, and a common segment is cut into tiles.
 
-Large groups are often near copies of each other, like the co-authors of each member of one huge
-team. Those with the same MinHash form a *bundle*, whose texts are indexed and compared only once.
+Groups are often near copies of each other, like the co-authors of each member of one large team.
+Those with the same MinHash form a *bundle*. Its texts are compared only once, and each similar
+pair is then looked up in the groups. Only small groups are not worth that second step.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ def similar_in_groups(
     may_be_low: Column | None = None,
     may_be_high: Column | None = None,
     direct_limit: int = 2_000,
+    bundle_above: int = 100,
 ) -> DataFrame:
     """Find the members of each group whose texts differ by at most ``max_distance`` edits.
 
@@ -33,7 +35,8 @@ def similar_in_groups(
         max_distance: The greatest Levenshtein distance that counts as similar.
         may_be_low: Which memberships can be the smaller id of a pair; all by default.
         may_be_high: Which memberships can be the greater id of a pair; all by default.
-        direct_limit: The number of texts above which a group is indexed. Only speed depends on it.
+        direct_limit: The number of texts above which a bundle is indexed. Only speed depends on it.
+        bundle_above: The number of texts above which a group is bundled. The same goes for it.
 
     Returns:
         Distinct rows of ``group``, ``low_id < high_id``, ``low_text``, ``high_text`` and
@@ -43,7 +46,7 @@ def similar_in_groups(
     large_groups = materialize(
         entries.groupBy("group")
         .agg(F.count("*").alias("size"), F.min(F.xxhash64("id")).alias("bundle"))
-        .where(F.col("size") > direct_limit)
+        .where(F.col("size") > min(bundle_above, direct_limit))
         .drop("size")
     )
 
@@ -52,11 +55,11 @@ def similar_in_groups(
 
     large_count = large_groups.count()
     if large_count == 0:
-        return _compare_directly(*sides(entries), max_distance)
+        return _compare_directly(*sides(entries), "group", max_distance)
     bundled = lookup(entries, broadcast_if_small(large_groups, large_count), ["group"])
     small, large = bundled.where("bundle IS NULL"), materialize(bundled.where("bundle IS NOT NULL"))
-    direct = _compare_directly(*sides(small), max_distance)
-    return direct.unionByName(_compare_by_segments(*sides(large), max_distance))
+    direct = _compare_directly(*sides(small), "group", max_distance)
+    return direct.unionByName(_compare_in_bundles(*sides(large), max_distance, direct_limit))
 
 
 def _side(entries: DataFrame, side: str, condition: Column | None) -> DataFrame:
@@ -65,24 +68,35 @@ def _side(entries: DataFrame, side: str, condition: Column | None) -> DataFrame:
     return chosen.withColumnsRenamed({name: f"{side}_{name}" for name in own})
 
 
-def _compare_directly(lows: DataFrame, highs: DataFrame, max_distance: int) -> DataFrame:
-    return _verify(fan_out_join(lows, highs, ["group"]), "group", max_distance)
+def _compare_directly(lows: DataFrame, highs: DataFrame, key: str, max_distance: int) -> DataFrame:
+    return _verify(fan_out_join(lows, highs, [key]), key, max_distance)
 
 
-def _compare_by_segments(lows: DataFrame, highs: DataFrame, max_distance: int) -> DataFrame:
-    def segmented(entries: DataFrame, text: str, cuts: list[dict[str, int]]) -> DataFrame:
-        in_bundle = materialize(spread(entries.drop("group").distinct()))
-        return in_bundle.withColumn("segment", _segments(text, max_distance, cuts))
+def _compare_in_bundles(
+    lows: DataFrame, highs: DataFrame, max_distance: int, direct_limit: int
+) -> DataFrame:
+    pooled = [side.drop("group").distinct() for side in (lows, highs)]
+    sizes = DataFrame.union(*pooled).distinct().groupBy("bundle").count()
+    huge = materialize(sizes.where(F.col("count") > direct_limit))
+    if huge.isEmpty():
+        similar = _compare_directly(*pooled, "bundle", max_distance)
+    else:
+        direct = [lookup(side, huge, ["bundle"], "anti") for side in pooled]
+        indexed = [materialize(spread(lookup(side, huge, ["bundle"], "semi"))) for side in pooled]
+        similar = _compare_directly(*direct, "bundle", max_distance)
+        similar = similar.union(_compare_by_segments(*indexed, max_distance))
+    groups_of_low = lows.select("bundle", "low_id", "group").distinct()
+    in_groups = lookup(similar, groups_of_low, ["bundle", "low_id"], "inner")
+    return in_groups.join(highs, ["group", "high_id"], "left_semi").drop("bundle")
 
+
+def _compare_by_segments(lows: DataFrame, highs: DataFrame, max_distance: int) -> DataFrame:
     candidates = tiled_join(
-        segmented(lows, "low_text", _own_cuts(max_distance)),
-        segmented(highs, "high_text", _probes(max_distance)),
+        lows.withColumn("segment", _segments("low_text", max_distance, _own_cuts(max_distance))),
+        highs.withColumn("segment", _segments("high_text", max_distance, _probes(max_distance))),
         ["bundle", "segment"],
     )
-    similar = _verify(candidates, "bundle", max_distance).distinct()
-    groups_of_low = lows.select("bundle", "low_id", "group").distinct()
-    in_groups = lookup(similar, groups_of_low, ["bundle", "low_id"], "inner")
-    return in_groups.join(highs, ["group", "high_id"], "left_semi").drop("bundle")
+    return _verify(candidates, "bundle", max_distance).distinct()
 
 
 def _with_character_sets(texts: DataFrame) -> DataFrame:
@@ -107,8 +121,8 @@ def _verify(candidates: DataFrame, key: str, max_distance: int) -> DataFrame:
         candidates.where(fewest_edits("low", "high") <= max_distance)
         .where(fewest_edits("high", "low") <= max_distance)
         .where("low_id < high_id")
-        .withColumn("distance", F.levenshtein("low_text", "high_text"))
-        .where(F.col("distance") <= max_distance)
+        .withColumn("distance", F.levenshtein("low_text", "high_text", max_distance))
+        .where("distance >= 0")
         .select(key, "low_id", "high_id", "low_text", "high_text", "distance")
     )
 
