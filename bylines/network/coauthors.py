@@ -10,6 +10,7 @@ from bylines.functions.identifiers import is_member
 from bylines.operators.common_neighbours import top_common_neighbours
 from bylines.operators.components import connected_components
 from bylines.operators.joins import lookup
+from bylines.operators.ranking import top_per_key
 from bylines.sources.scratch import materialize
 from bylines.staging.authors import coauthor_links, named_only
 
@@ -23,24 +24,50 @@ def communities(authorships: DataFrame) -> DataFrame:
 
 
 def suggestions(authorships: DataFrame, count: int = 5) -> DataFrame:
-    """For each member author, the ``count`` strangers with whom they share the most co-authors."""
-    named = named_only(authorships)
+    """For each member author, the ``count`` strangers with whom they share the most co-authors.
+
+    Authors with the same articles have the same co-authors, so they are one node of that weight.
+    A huge team then counts for little more than its members who also publish elsewhere.
+    """
+    seats = (
+        named_only(authorships)
+        .repartition("article_sid")
+        .groupBy("article_sid", "author_sid")
+        .agg(F.bool_or(is_member(F.col("institution_sid"))).alias("is_seeker"))
+    )
     team_size = F.count("*").over(Window.partitionBy("article_sid"))
-    # Numbers in the order of the ids make the many two-step walks a fraction of the size.
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "article_sid")) for seed in (0, 1)))
     authors = materialize(
-        named.withColumn("team", F.struct(team_size, "article_sid"))
+        seats.withColumn("team", F.struct(team_size, "article_sid"))
         .groupBy("author_sid")
         .agg(
-            F.bool_or(is_member(F.col("institution_sid"))).alias("is_seeker"),
+            digest.alias("articles"),
+            F.bool_or("is_seeker").alias("is_seeker"),
             F.max("team")["article_sid"].alias("clique"),
         )
+    )
+    # Numbers in the order of the ids make the many two-step walks a fraction of the size.
+    nodes = materialize(
+        authors.groupBy("articles", "clique")
+        .agg(
+            F.min("author_sid").alias("author_sid"),
+            F.bool_or("is_seeker").alias("is_seeker"),
+            F.count("*").alias("weight"),
+        )
         .orderBy("author_sid")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    numbered = lookup(named, authors, ["author_sid"], "inner")
+    numbered = lookup(authorships, nodes, ["author_sid"], "inner")
     teams = numbered.groupBy("article_sid").agg(F.sort_array(F.collect_set("node")).alias("team"))
-    best = top_common_neighbours(coauthor_links(teams), authors, count)
-    candidates = authors.selectExpr("node AS candidate", "author_sid AS candidate_sid")
-    return lookup(best.join(authors, "node"), candidates, ["candidate"], "inner").selectExpr(
-        "author_sid", "rank AS suggestion_rank", "candidate_sid", "shared AS shared_coauthors"
+    best = top_common_neighbours(coauthor_links(teams), nodes, count)
+
+    # The best authors are among the first ones of the best nodes.
+    members = materialize(authors.join(nodes.select("articles", "node"), "articles"))
+    firsts = top_per_key(members, ["node"], ["author_sid"], count, "place")
+    candidates = firsts.selectExpr("node AS candidate", "author_sid AS candidate_sid")
+    named, order = lookup(best, candidates, ["candidate"]), [F.desc("shared"), "candidate_sid"]
+    return (
+        top_per_key(named, ["node"], order, count, "suggestion_rank")
+        .join(members.where("is_seeker"), "node")
+        .selectExpr("author_sid", "suggestion_rank", "candidate_sid", "shared AS shared_coauthors")
     )

@@ -9,6 +9,8 @@ one mask, so one ranking is made per mask, and each node reads just far enough i
 its own neighbours. Whoever stands further down is beaten by enough others to be out of the top.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,19 +32,22 @@ def top_common_neighbours(
 
     Args:
         links: Each undirected link once, as two different non-negative integers.
-        nodes: Each ``node``, whether it ``is_seeker``, and a ``clique``: a value that only nodes
-            who are all linked may share. Walks within a clique are dropped before the shuffle.
+        nodes: Each ``node``, the ``weight`` that it has as a common neighbour, whether it
+            ``is_seeker``, and a ``clique``: a value that only nodes who are all linked may share.
+            Walks within a clique are dropped before the shuffle.
         count: The number of candidates for each seeker. Ties go to the smaller candidate.
         hub_degree: The degree above which a node can be a hub. Only speed depends on it.
 
     Returns:
-        ``node``, ``candidate``, the number of neighbours ``shared``, and ``rank`` from 1.
+        ``node``, ``candidate``, the weight of the neighbours ``shared``, and ``rank`` from 1.
     """
     steps = both_ways(materialize(links), "node", "via")
+    weights = nodes.selectExpr("node AS via", "weight")
     busiest = (
         steps.groupBy("via")
         .count()
         .where(F.col("count") > hub_degree)
+        .join(weights, "via")
         .orderBy(F.desc("count"), "via")
         .take(_MASK_BITS + 1)
     )
@@ -51,17 +56,19 @@ def top_common_neighbours(
 
     open_steps = lookup(steps.where("hub = 0"), nodes, ["node"], "inner")
     seekers = open_steps.where("is_seeker").select("via", "node", "clique")
+    seekers = lookup(seekers, weights, ["via"], "inner")
     candidates = open_steps.selectExpr("via", "node AS candidate", "clique AS candidate_clique")
     if len(busiest) > _MASK_BITS:
         walks = _walks_through_busy_nodes(seekers, candidates, nodes)
     else:
         walks = fan_out_join(seekers, candidates, ["via"])
     walks = walks.where("clique != candidate_clique")
-    evidence = walks.selectExpr("node", "candidate", "1 AS walks", "false AS is_linked").union(
+    evidence = walks.selectExpr("node", "candidate", "weight", "false AS is_linked").union(
         steps.selectExpr("node", "via", "0", "true")
     )
     if busiest:
-        scores = _score_with_hubs(evidence, steps, nodes.where("is_seeker"), count)
+        hub_weights = [row["weight"] for row in busiest[:_MASK_BITS]]
+        scores = _score_with_hubs(evidence, steps, nodes.where("is_seeker"), count, hub_weights)
     else:
         scores = _count_walks(evidence)
     return top_per_key(scores, ["node"], [F.desc("shared"), "candidate"], count, "rank")
@@ -90,14 +97,14 @@ def _count_walks(evidence: DataFrame) -> DataFrame:
     return (
         evidence.where("node != candidate")
         .groupBy("node", "candidate")
-        .agg(F.sum("walks").alias("shared"), F.bool_or("is_linked").alias("is_linked"))
+        .agg(F.sum("weight").alias("shared"), F.bool_or("is_linked").alias("is_linked"))
         .where("NOT is_linked")
         .drop("is_linked")
     )
 
 
 def _score_with_hubs(
-    evidence: DataFrame, steps: DataFrame, seekers: DataFrame, count: int
+    evidence: DataFrame, steps: DataFrame, seekers: DataFrame, count: int, hub_weights: list[int]
 ) -> DataFrame:
     """Add the best candidates by hubs alone, then the shared hubs of all candidates."""
     masks = materialize(
@@ -108,17 +115,26 @@ def _score_with_hubs(
         )
         .where("mask != 0")
     )
-    by_hubs = _best_by_hubs(masks, masks.join(seekers, "node", "left_semi"))
+    by_hubs = _best_by_hubs(masks, masks.join(seekers, "node", "left_semi"), hub_weights)
     scores = _count_walks(evidence.union(by_hubs.selectExpr("node", "candidate", "0", "false")))
     masks = broadcast_if_small(masks, masks.count())
     for end in ("node", "candidate"):
         scores = lookup(scores, masks.selectExpr(f"node AS {end}", f"mask AS {end}_mask"), [end])
-    shared_hubs = "coalesce(bit_count(node_mask & candidate_mask), 0)"
+    shared_hubs = _weight_of("coalesce(node_mask & candidate_mask, 0)", hub_weights)
     return scores.selectExpr("node", "candidate", f"shared + {shared_hubs} AS shared")
 
 
-def _best_by_hubs(masks: DataFrame, seekers: DataFrame) -> DataFrame:
-    """For each seeker, the first ``depth`` nodes by the number of hubs they share with it."""
+def _weight_of(mask: str, hub_weights: list[int]) -> str:
+    """SQL for the weight of the hubs in a mask, with one bit count for each different weight."""
+    masks = Counter()
+    for bit, weight in enumerate(hub_weights, 1):
+        masks[weight] |= 1 << bit
+    terms = (f"{weight}L * bit_count({mask} & {bits}L)" for weight, bits in masks.items())
+    return f"({' + '.join(terms)})"
+
+
+def _best_by_hubs(masks: DataFrame, seekers: DataFrame, hub_weights: list[int]) -> DataFrame:
+    """For each seeker, the first ``depth`` nodes by the weight of the hubs they share with it."""
     id_range = F.shiftright("candidate", 16).alias("id_range")
     nodes = masks.selectExpr("node AS candidate", "mask AS other")
     members = with_preceding(nodes, ["other"], ["candidate"], id_range)
@@ -132,7 +148,7 @@ def _best_by_hubs(masks: DataFrame, seekers: DataFrame) -> DataFrame:
     )
     contenders = materialize(
         _first_entries(overlaps, members, "other").selectExpr(
-            "mask", "candidate", "-bit_count(mask & other) AS handicap"
+            "mask", "candidate", f"-{_weight_of('mask & other', hub_weights)} AS handicap"
         )
     )
     order = ["handicap", "candidate"]

@@ -17,7 +17,7 @@ from bylines.operators.nearest import nearest, nearest_in_groups
 from bylines.operators.pagerank import page_rank
 from bylines.operators.pairs import pairs_in_list
 from bylines.operators.similar import similar_in_groups
-from bylines.operators.vector_index import approximate_neighbours
+from bylines.operators.vector_index import IndexShape, approximate_neighbours
 from bylines.sources.inline import inline_table
 from tests.support.brute_force import edit_distance, power_iteration, unit_rows
 from tests.support.comparison import tuples
@@ -95,8 +95,11 @@ def test_preceding_weights_run_across_cells(dated):
     assert tuples(summed, "id", "ids") == expected
 
 
-@pytest.mark.parametrize(("max_distance", "direct_limit"), [(4, 2_000), (4, 30), (1, 30)])
-def test_similar_texts_are_all_found(spark, rng, max_distance, direct_limit):
+@pytest.mark.parametrize(
+    ("max_distance", "direct_limit", "bundle_above"),
+    [(4, 2_000, 2_000), (4, 2_000, 30), (4, 30, 5), (1, 30, 30)],
+)
+def test_similar_texts_are_all_found(spark, rng, max_distance, direct_limit, bundle_above):
     alphabet = "abcdeé😀 .A\n"
 
     def mistyped(text: str) -> str:
@@ -116,6 +119,7 @@ def test_similar_texts_are_all_found(spark, rng, max_distance, direct_limit):
         inline_table(spark, texts, "id int, text string"),
         max_distance,
         direct_limit=direct_limit,
+        bundle_above=bundle_above,
     )
     expected = [
         (group, low, high, low_text, high_text, distance)
@@ -160,17 +164,20 @@ def test_common_neighbours_are_exact_with_no_few_and_too_many_hubs(spark, rng, h
         around[a].add(b)
         around[b].add(a)
     seekers = sorted(set(nodes[::2]))
-    described = [(node, node in seekers, -1 if node in team else node) for node in set(nodes)]
+    weights = {node: rng.choice([1, 1, 2, 7]) for node in nodes}
+    described = [(n, weight, n in seekers, -1 if n in team else n) for n, weight in weights.items()]
 
     expected = []
     for node in seekers:
-        shared = Counter(c for via in around[node] for c in around[via] - around[node] - {node})
+        shared = Counter()
+        for via in around[node]:
+            shared.update(dict.fromkeys(around[via] - around[node] - {node}, weights[via]))
         best = sorted(shared.items(), key=lambda item: (-item[1], item[0]))[:3]
         expected += [(node, *entry, rank) for rank, entry in enumerate(best, 1)]
 
     found = top_common_neighbours(
         inline_table(spark, links, "a bigint, b bigint"),
-        inline_table(spark, described, "node bigint, is_seeker boolean, clique bigint"),
+        inline_table(spark, described, "node long, weight long, is_seeker boolean, clique long"),
         3,
         hub_degree,
     )
@@ -201,8 +208,14 @@ def test_nearest_is_the_same_broadcast_and_tiled(spark, rng):
     assert nearest(asking, offered.limit(0), 5).count() == 0
 
 
-@pytest.mark.parametrize("size", [1, 4, 3_000])
-def test_approximate_neighbours_when_a_third_are_copies(spark, size):
+@pytest.mark.parametrize(
+    ("size", "shape"),
+    [
+        *((size, IndexShape()) for size in (1, 4, 3_000)),
+        (3_000, IndexShape(vectors_per_cell=4, samples_per_centre=3)),
+    ],
+)
+def test_approximate_neighbours_when_a_third_are_copies(spark, size, shape):
     vectors = np.random.default_rng(3).normal(size=(size, 16))
     vectors[::3] = vectors[0]
     rows = inline_table(spark, enumerate(vectors.tolist()), "id int, vector array<double>")
@@ -210,7 +223,7 @@ def test_approximate_neighbours_when_a_third_are_copies(spark, size):
     np.fill_diagonal(cosines, -2)
     count = min(5, size - 1)
 
-    found = dict(approximate_neighbours(rows, 5).collect())
+    found = dict(approximate_neighbours(rows, 5, shape=shape).collect())
     assert sorted(found) == list(range(size))
     hits = 0
     for i, neighbours in found.items():
