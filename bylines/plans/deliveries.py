@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bylines.operators.joins import broadcast_if_small
@@ -32,29 +32,30 @@ def current_record_table(table: Table) -> UpsertTable:
     return UpsertTable(table, ["article_doi"], RECORD_PRECEDENCE)
 
 
-def merge_delivery(raw: DataFrame, target: Table) -> MergeCounts:
-    """Insert the new articles of a delivery and update those that it supersedes, in one write."""
-    records = materialize(dated_records(raw).select("article_doi", *RECORD_PRECEDENCE))
-    delivered = records.count()
+def merge_delivery(raw: DataFrame, target: Table, held_before: int | None = None) -> MergeCounts:
+    """Insert the new articles of a delivery and update those that it supersedes, in one write.
+
+    The table's articles are counted unless the caller knows how many it ``held_before``.
+    """
+    records, readable = dated_records(raw).select("article_doi", *RECORD_PRECEDENCE), Observation()
+    latest = materialize(current_records(records.observe(readable, F.count("*").alias("rows"))))
 
     # The DOIs of a small delivery are sent to the stored records, which then need no shuffle.
-    dois = broadcast_if_small(records.select("article_doi").distinct(), delivered)
-    stored = target.read() if target.exists() else records.limit(0)
-    version = F.struct(*RECORD_PRECEDENCE)
+    arrived = latest.count()
+    stored = target.read() if target.exists() else latest.limit(0)
+    dois = broadcast_if_small(latest.select("article_doi"), arrived)
     held = current_records(stored.join(dois, "article_doi", "left_semi"))
-    compared = materialize(
-        current_records(records)
-        .join(held.select("article_doi", version.alias("held")), "article_doi", "left")
-        .select(*records.columns, (version > F.col("held")).alias("is_newer"))
-    )
-
-    changes = compared.where("is_newer IS NOT false").drop("is_newer")
-    current_record_table(target).upsert(changes)
-    outcomes = compared.selectExpr(
-        "count_if(is_newer IS NULL)", "count_if(is_newer)", "count_if(NOT is_newer)"
-    )
-    table_rows = target.read().select("article_doi").distinct().count()
-    counts = MergeCounts(delivered, *outcomes.first(), table_rows)
+    version = F.struct(*RECORD_PRECEDENCE)
+    compared = latest.join(held.select("article_doi", version.alias("held")), "article_doi")
+    known = materialize(compared.select("article_doi", (version > F.col("held")).alias("is_newer")))
+    updated, unchanged = known.selectExpr("count_if(is_newer)", "count_if(NOT is_newer)").first()
+    if held_before is None:
+        held_before = stored.select("article_doi").distinct().count()
+
+    stale = broadcast_if_small(known.where("NOT is_newer"), unchanged)
+    current_record_table(target).upsert(latest.join(stale, "article_doi", "left_anti"))
+    delivered, inserted = readable.get["rows"] if arrived else 0, arrived - updated - unchanged
+    counts = MergeCounts(delivered, inserted, updated, unchanged, held_before + inserted)
     log.info("Merged into %s: %s", target.path, counts)
     return counts
 
@@ -62,13 +63,14 @@ def merge_delivery(raw: DataFrame, target: Table) -> MergeCounts:
 def merge_yearly_deliveries(raw: DataFrame, target: Table) -> DataFrame:
     """Merge what arrived in each calendar year, oldest first, and return the counts by year."""
     arrival_year = F.year("loaded_at")
-    report = []
+    report, held = [], None
     for (year,) in sorted(raw.select(arrival_year).distinct().collect()):
         # Unlike the year itself, a range lets Parquet skip the row groups of other years.
         start = F.expr(f"make_timestamp_ntz({year}, 1, 1, 0, 0, 0)")
         end = start + F.make_ym_interval(F.lit(1))
         arrived = (F.col("loaded_at") >= start) & (F.col("loaded_at") < end)
-        counts = merge_delivery(raw.where(arrived), target)
+        counts = merge_delivery(raw.where(arrived), target, held)
+        held = counts.table_rows
         if counts.delivered:
             report.append((year, *counts))
     schema = ", ".join(["delivery_year int", *(f"{name} bigint" for name in MergeCounts._fields)])

@@ -1,6 +1,7 @@
 """Monthly reloads, merged deliveries and staged appends, repeated and interrupted."""
 
 import json
+import logging
 
 import pytest
 
@@ -95,3 +96,11 @@ def test_batch_sizes_and_further_runs_do_not_change_the_records(spark, tiny, war
     for sittings in (3, 1):
         stored = loading.append_researcher_records(spark, tiny.data_dir, warehouse.root, sittings)
         assert_same_rows(stored, tiny.table("append_researcher_records"))
+
+
+def test_the_number_of_pending_ids_is_reported(spark, raw_tables, caplog):
+    caplog.set_level(logging.INFO, "bylines")
+    lookups = [("a", '["new", "known"]'), ("b", '["new", "newer"]')]
+    data_dir = raw_tables(doi_lookups=lookups, researcher_api_records=[("known", "{}")])
+    assert tuples(loading.pending_researcher_ids(spark, data_dir)) == [("new",), ("newer",)]
+    assert "pending_researcher_ids: stored 2 rows (replace)" in caplog.messages
