@@ -7,7 +7,7 @@ who have met before, are kept as rows. The first meetings are what is left of th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bylines.metrics.partnerships import known_teams, recurring_pair_counts
+from bylines.metrics.partnerships import known_teams, recurring_pair_counts, teams
 from bylines.sources.scratch import materialize
 
 _INSTITUTION_PAIR = ("article_sid", "institution_sid", "collaborator_institution_sid")
@@ -15,11 +15,11 @@ NEW_FLAGS = ("is_new_author_collaboration", "is_new_institution_collaboration")
 
 
 class TeamHistory:
-    """The reunions in a table of authorships, computed once for all measures of novelty."""
+    """The reunions in a table of ``teams``, computed once for all measures of novelty."""
 
-    def __init__(self, authorships: DataFrame):
+    def __init__(self, article_teams: DataFrame):
         numbered = F.transform("team", lambda author, index: author.withField("position", index))
-        self._teams = materialize(known_teams(authorships).withColumn("team", numbered))
+        self._teams = materialize(known_teams(article_teams).withColumn("team", numbered))
         reunions = recurring_pair_counts(self._teams).where("earlier > 0")
         self._reunions = materialize(
             reunions.selectExpr(
@@ -32,6 +32,11 @@ class TeamHistory:
             )
         )
 
+    @classmethod
+    def of(cls, authorships: DataFrame) -> "TeamHistory":
+        """The history of the teams in a table of authorships."""
+        return cls(teams(authorships))
+
     def institution_pairs(self) -> DataFrame:
         """For each ordered pair of institutions on an article, their authors' earlier articles."""
         institutions = F.expr("explode(array_distinct(flatten(team.institutions)))")

@@ -8,7 +8,6 @@ from bylines.operators.joins import lookup
 from bylines.operators.pairs import pairs_in_list
 from bylines.operators.running import with_day_counts
 from bylines.sources.scratch import materialize
-from bylines.staging.authors import named_only
 
 # A pair has no more articles than either author, so only two prolific authors can be a hot pair.
 PROLIFIC_AUTHORSHIPS = 10_000
@@ -28,23 +27,23 @@ def teams(authorships: DataFrame, prolific: int = PROLIFIC_AUTHORSHIPS) -> DataF
     return (
         lookup(authorships, careers, ["author_sid"], "inner")
         .repartition("article_sid")
-        .groupBy("article_sid", "publication_date", *author)
+        .groupBy("article_sid", "publication_date", "is_sole", *author)
         .agg(F.collect_list("institution_sid").alias("institutions"))
-        .groupBy("article_sid", "publication_date")
+        .groupBy("article_sid", "publication_date", "is_sole")
         .agg(F.sort_array(F.collect_list(F.struct(*author, "institutions"))).alias("team"))
     )
 
 
-def known_teams(authorships: DataFrame) -> DataFrame:
+def known_teams(article_teams: DataFrame) -> DataFrame:
     """The ``teams`` of joint articles, without authors whose name or institution is unknown."""
-    joint = teams(named_only(authorships).where("NOT is_sole"))
-    placed = f"filter(team, author -> author.institutions != array('{UNKNOWN}'))"
-    return joint.withColumn("team", F.expr(placed))
+    is_known = f"a.author_sid != '{UNKNOWN}' AND a.institutions != array('{UNKNOWN}')"
+    known = article_teams.withColumn("team", F.expr(f"filter(team, a -> {is_known})"))
+    return known.where("NOT is_sole")
 
 
 def pair_counts(article_teams: DataFrame) -> DataFrame:
     """The ``earlier`` and ``later`` joint articles of each two authors, ``low`` and ``high``."""
-    pairs = pairs_in_list(article_teams, "team").selectExpr(
+    pairs = pairs_in_list(article_teams.drop("is_sole"), "team").selectExpr(
         "*", "low.author_sid AS low_sid", "high.author_sid AS high_sid"
     )
     is_calm = article_teams.where("size(filter(team, a -> a.is_prolific)) > 1").isEmpty()
@@ -62,7 +61,7 @@ def author_pair_history(authorships: DataFrame) -> DataFrame:
 
     An author who is the only known one on an article has a row without a collaborator.
     """
-    known = materialize(known_teams(authorships))
+    known = materialize(known_teams(teams(authorships)))
     pairs = pair_counts(known).selectExpr(
         "article_sid",
         "stack(2, low_sid, high_sid, high_sid, low_sid) AS (author_sid, collaborator_sid)",
@@ -77,8 +76,13 @@ def spans(authorships: DataFrame) -> DataFrame:
 
     Articles on which both numbers are 0 may be absent.
     """
+    return spans_of_teams(materialize(teams(authorships)))
+
+
+def spans_of_teams(article_teams: DataFrame) -> DataFrame:
+    """The ``spans``, from ``teams`` that have been computed already."""
     return (
-        recurring_pair_counts(materialize(teams(authorships)))
+        recurring_pair_counts(article_teams)
         .groupBy("article_sid")
         .agg(
             F.max("earlier").alias("collaboration_duration"),

@@ -6,10 +6,13 @@ All of them are plain aggregates, so a hot institution or publisher is reduced b
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bylines.functions.identifiers import is_member, unless_unknown
+from bylines.functions.dates import UNKNOWN_DAY
+from bylines.functions.identifiers import is_member, or_unknown, unless_unknown
 from bylines.metrics.novelty import TeamHistory
 from bylines.operators.joins import broadcast_if_small, lookup
+from bylines.sources.scratch import materialize
 from bylines.staging.authors import KIND_FLAGS, with_kind
+from bylines.star.dimensions import FIRST_DAY, LAST_DAY, dim_date
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -34,18 +37,26 @@ def institution_years(articles: DataFrame) -> DataFrame:
     )
 
 
-def publication_calendar(articles: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The articles, by kind, of every week of the ``calendar``, including weeks without any."""
+def publication_calendar(articles: DataFrame) -> DataFrame:
+    """The articles, by kind, of every week, including weeks without any.
+
+    The weeks are those of the date dimension, and of all further years up to the first and last
+    article. Undated articles, if there are any, make one more row, named ``UNKNOWN``.
+    """
     counts = {"article_count": F.count("*")}
     counts |= {f"{flag.removeprefix('is_')}_count": F.count_if(flag) for flag in KIND_FLAGS}
-    days = (
+    days = materialize(
         with_kind(articles)
-        .groupBy(F.col("publication_date").alias("calendar_date"))
+        .groupBy(F.expr(f"nullif(publication_date, {UNKNOWN_DAY})").alias("calendar_date"))
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
+    extremes = days.agg(F.min("calendar_date"), F.max("calendar_date")).first()
+    years = [day.year for day in (FIRST_DAY, LAST_DAY, *extremes) if day]
+    span = FIRST_DAY.replace(year=min(years)), LAST_DAY.replace(year=max(years))
     return (
-        calendar.join(days, "calendar_date", "left")
-        .groupBy("year_week_name")
+        dim_date(articles.sparkSession, *span)
+        .join(days, "calendar_date", "full")
+        .groupBy(or_unknown("year_week_name").alias("year_week_name"))
         .agg(F.min("calendar_date").alias("first_day"), *(F.sum(c).alias(c) for c in counts))
         .fillna(0)
     )
@@ -70,7 +81,7 @@ def area_totals(articles: DataFrame, classified: DataFrame, research_areas: Data
 
 def member_partnerships(authorships: DataFrame) -> DataFrame:
     """How much, and how newly, each two members publish together, year by year."""
-    history = TeamHistory(authorships)
+    history = TeamHistory.of(authorships)
     first, second = F.col("institution_sid"), F.col("collaborator_institution_sid")
     years = authorships.select("article_sid", F.year("publication_date").alias("publication_year"))
     so_far = Window.partitionBy(first, second).orderBy("publication_year")

@@ -16,7 +16,7 @@ from bylines.network import citing
 from bylines.operators.checks import Expectations
 from bylines.plans import harvest
 from bylines.plans.run import Run
-from bylines.sources.scratch import materialize
+from bylines.sources.scratch import materialize, materialize_columns
 from bylines.staging import articles, authors, open_access, references, researchers, texts
 from bylines.staging.current import CurrentArticles, Fields
 from bylines.staging.members import Members
@@ -47,7 +47,11 @@ def parse_sources(run: Run, fields: Fields) -> None:
         parse_articles(run, fields)
         run.keep(member_bylines)
 
-    run.keep_all(parsed_articles, researcher_profiles, researcher_claims, researcher_employments)
+    def parsed_researchers(run: Run) -> None:
+        run.keep(researcher_records)
+        run.keep_all(researcher_profiles, researcher_claims, researcher_employments)
+
+    run.keep_all(parsed_articles, parsed_researchers)
 
 
 # Articles
@@ -70,7 +74,7 @@ def member_bylines(run: Run) -> DataFrame:
 
 
 def select_member_articles(run: Run) -> DataFrame:
-    return articles.member_dois(run.source("article_records"), run.keep(members))
+    return run.keep(current_articles).member_dois()
 
 
 def match_affiliations(run: Run) -> DataFrame:
@@ -122,8 +126,13 @@ def author_lists(run: Run) -> DataFrame:
     return authors.author_lists(run.keep(member_bylines), with_nameless=True)
 
 
+def coauthor_links(run: Run) -> DataFrame:
+    return authors.coauthor_links(run.plan(author_lists))
+
+
 def coauthor_edges(run: Run) -> DataFrame:
-    links = authors.coauthor_links(run.plan(author_lists))
+    is_shared = run.holds(match_by_neighborhood)
+    links = run.keep(coauthor_links) if is_shared else run.plan(coauthor_links)
     return authors.named_links(links, run.plan(author_names))
 
 
@@ -146,26 +155,38 @@ def pending_researcher_ids(run: Run) -> DataFrame:
     return harvest.pending_ids(run.source("doi_lookups"), run.source("researcher_api_records"))
 
 
-def _registry(run: Run) -> tuple[DataFrame, DataFrame]:
-    return run.source("researcher_api_records"), run.source("researcher_dump_records")
+def researcher_records(run: Run) -> dict[str, DataFrame]:
+    """Each part of the registry records, all from one pass over them."""
+    parts = ("profile", "works" if run.holds(researcher_works) else "claims", "employments")
+    return dict.fromkeys(parts, materialize_columns(_parse_registry(run, *parts)))
+
+
+def _registry(run: Run, part: str) -> DataFrame:
+    parsed = run.keep(researcher_records) if run.holds(researcher_records) else {}
+    return parsed[part] if part in parsed else _parse_registry(run, part)
+
+
+def _parse_registry(run: Run, *parts: str) -> DataFrame:
+    api, dump = run.source("researcher_api_records"), run.source("researcher_dump_records")
+    return researchers.parse(api, dump, parts)
 
 
 def researcher_profiles(run: Run) -> DataFrame:
-    return researchers.profiles(*_registry(run))
+    return researchers.profiles(_registry(run, "profile"))
 
 
 def researcher_works(run: Run) -> DataFrame:
-    return researchers.works(*_registry(run))
+    return researchers.works(_registry(run, "works"))
 
 
 def researcher_claims(run: Run) -> DataFrame:
     if run.holds(researcher_works):
         return researchers.claims(run.keep(researcher_works))
-    return researchers.claims(researchers.dated_works(*_registry(run)))
+    return researchers.claims(researchers.dated_works(_registry(run, "claims")))
 
 
 def researcher_employments(run: Run) -> DataFrame:
-    return researchers.employments(*_registry(run), run.keep(members))
+    return researchers.employments(_registry(run, "employments"), run.keep(members))
 
 
 def affiliation_spans(run: Run) -> DataFrame:
@@ -182,7 +203,8 @@ def match_by_shared_work(run: Run) -> DataFrame:
 
 
 def match_by_neighborhood(run: Run) -> DataFrame:
-    return neighborhood.candidates(run.keep(author_lists), run.plan(author_names))
+    links = run.keep(coauthor_links) if run.holds(coauthor_links) else None
+    return neighborhood.candidates(run.keep(author_lists), run.plan(author_names), links=links)
 
 
 def author_components(run: Run) -> DataFrame:
@@ -228,6 +250,12 @@ def embed_exemplars(run: Run) -> DataFrame:
     return embedding.with_embedding(run.plan(exemplar_text_inputs))
 
 
+def embed_and_classify_articles(run: Run) -> DataFrame:
+    vectors, exemplar_vectors = run.keep_all(fill_article_vectors, embed_exemplars)
+    pending = run.pending(embed_and_classify_articles, vectors)
+    return areas.classify_embedded(pending, exemplar_vectors)
+
+
 def classify_research_area(run: Run) -> DataFrame:
     vectors = areas.article_vectors(run.source("article_vectors"))
     pending = run.pending(classify_research_area, vectors)
@@ -264,8 +292,12 @@ def fill_article_keywords(run: Run) -> DataFrame:
 # Metrics of the resolved collaborations
 
 
+def resolved_teams(run: Run) -> DataFrame:
+    return partnerships.teams(run.keep(resolved_collaborations))
+
+
 def resolved_history(run: Run) -> TeamHistory:
-    return TeamHistory(run.keep(resolved_collaborations))
+    return TeamHistory(run.keep(resolved_teams))
 
 
 def resolved_novelty(run: Run) -> DataFrame:
@@ -277,7 +309,7 @@ def resolved_new_flags(run: Run) -> DataFrame:
 
 
 def resolved_spans(run: Run) -> DataFrame:
-    return partnerships.spans(run.keep(resolved_collaborations))
+    return partnerships.spans_of_teams(run.keep(resolved_teams))
 
 
 def resolved_rates(run: Run) -> DataFrame:
@@ -390,6 +422,7 @@ STAR = (
 # When stored, these process only the articles that they lack and never change a stored row.
 GROWING = (
     fill_article_vectors,
+    embed_and_classify_articles,
     classify_research_area,
     classify_article_language,
     fill_article_keywords,

@@ -26,7 +26,7 @@ def institution_pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``prior_count`` sums over all pairs of their authors, so 0 means that none of them had met.
     """
-    return TeamHistory(_authorships(spark, data_dir)).institution_pairs()
+    return TeamHistory.of(_authorships(spark, data_dir)).institution_pairs()
 
 
 def new_collaboration_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def new_collaboration_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     A new partner for an institution is one with whose authors its own have never published.
     """
     authorships = _authorships(spark, data_dir)
-    flagged = TeamHistory(authorships).with_new_flags(authorships)
+    flagged = TeamHistory.of(authorships).with_new_flags(authorships)
     return flagged.select(*AUTHORSHIP_KEY, "publication_date", *NEW_FLAGS)
 
 
@@ -44,7 +44,7 @@ def novelty_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     First meetings raise it most. ``TeamHistory.novelty_index`` explains the parts.
     """
-    return TeamHistory(_authorships(spark, data_dir)).novelty_index()
+    return TeamHistory.of(_authorships(spark, data_dir)).novelty_index()
 
 
 def collaboration_duration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bylines.functions.json import constant
 from bylines.metrics import reports
 from bylines.plans import tables
 from bylines.plans.run import Run
@@ -18,9 +19,11 @@ def institution_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publication_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member articles of each kind in every week of the date dimension, without gaps."""
-    run = Run(spark, data_dir)
-    return reports.publication_calendar(run.plan(tables.member_bylines), run.plan(tables.dim_date))
+    """The member articles of each kind in every week, without gaps.
+
+    Undated articles have a row of their own, so the counts add up to all member articles.
+    """
+    return reports.publication_calendar(tables.member_bylines(Run(spark, data_dir)))
 
 
 def member_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def open_access_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
     The share is taken among the articles that have been checked, and any positive answer counts.
     """
     run = Run(spark, data_dir)
-    records = articles.dated_records(run.source("article_records"))
+    records = articles.versions(run.source("article_records"), is_readable=constant("true"))
     answers = open_access_answers(run.source("open_access_records"))
     return reports.open_access_by_publisher(records, answers)
 

@@ -32,8 +32,8 @@ def article_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     Depositors fill these dates unevenly, so no single one of them dates all articles. Member
     articles and others are included, and an unknown day is 2030-01-01.
     """
-    records = articles.dated_records(Run(spark, data_dir).source("article_records"))
-    return articles.article_dates(articles.current_records(records))
+    dated = tables.current_articles(Run(spark, data_dir)).of_anyone(articles.DATES)
+    return dated.select("article_doi", "published_date", "index_date", "publication_date")
 
 
 def article_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

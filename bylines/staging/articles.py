@@ -16,7 +16,7 @@ from bylines.functions.identifiers import UNKNOWN, author_id, find_registry_id
 from bylines.functions.names import full_name
 from bylines.operators.ranking import best_per_key
 from bylines.staging.members import Members
-from bylines.staging.records import on_all_cores, readable, with_fields
+from bylines.staging.records import on_all_cores, readable
 
 # Of two records of an article, the one that is greater in these columns is the more current.
 RECORD_PRECEDENCE = ("index_date", "record_json")
@@ -46,7 +46,7 @@ _AUTHOR = json.struct(
     affiliations=json.items("affiliation", json.text("name")),
 )
 
-INDEX_DATE = dates.article_day("indexed")
+INDEX_DATE = dates.earliest_article_day("indexed")
 PUBLICATION_DATE = dates.earliest_article_day(*DATE_FIELDS)
 AUTHORS = json.items("author", _AUTHOR)
 AFFILIATIONS = json.flattened(json.items("author", json.items("affiliation", json.text("name"))))
@@ -56,6 +56,10 @@ FACTS = {
     "publication_date": PUBLICATION_DATE,
     "cited_count": json.integer_or_digits("is-referenced-by-count"),
 }
+DATES = {
+    "published_date": dates.earliest_article_day("published"),
+    "publication_date": PUBLICATION_DATE,
+}
 BYLINE_FIELDS = {**FACTS, "authors": AUTHORS}
 DESCRIPTION_FIELDS = {
     **ATTRIBUTES,
@@ -79,13 +83,6 @@ def current_records(records: DataFrame) -> DataFrame:
     return best_per_key(records, ["article_doi"], [F.desc(c) for c in RECORD_PRECEDENCE])
 
 
-def article_dates(records: DataFrame) -> DataFrame:
-    """The day on which each record says it was published, and the earliest day that it names."""
-    published = dates.earliest_article_day("published")
-    dated = with_fields(records, published_date=published, publication_date=PUBLICATION_DATE)
-    return dated.select("article_doi", "published_date", "index_date", "publication_date")
-
-
 def authored_versions(raw: DataFrame, **fields: json.Reader) -> DataFrame:
     """The ``versions`` with their ``article_sid`` and identified ``authors``."""
     return with_ids(versions(on_all_cores(raw), authors=AUTHORS, **fields))
@@ -120,11 +117,6 @@ def member_versions(raw: DataFrame, members: Members, **fields: json.Reader) ->
     return affiliated_versions(raw, **fields).where(members.any_named_in("affiliations"))
 
 
-def member_dois(raw: DataFrame, members: Members) -> DataFrame:
-    """The distinct DOIs, as written, of which any version names a member."""
-    return member_versions(raw, members).select("doi").distinct()
-
-
 def with_institutions(articles: DataFrame, members: Members) -> DataFrame:
     """Give each author ``institution_sids``: one per affiliation, or ``UNKNOWN`` without any."""
 

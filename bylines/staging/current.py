@@ -1,15 +1,18 @@
 """One typed row per article, with just the fields that a job asks for."""
 
+import threading
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bylines.functions import json
-from bylines.sources.scratch import materialize_columns
+from bylines.operators.joins import broadcast_if_small, lookup
+from bylines.operators.ranking import best_per_key
+from bylines.sources.scratch import materialize, materialize_columns
 from bylines.staging import articles
 from bylines.staging.members import Members
-from bylines.staging.records import with_fields
+from bylines.staging.records import on_all_cores, with_fields
 
 Fields = Mapping[str, json.Reader]
 
@@ -20,28 +23,38 @@ _ALWAYS = ("article_doi", "article_sid", "index_date", "is_member_article")
 class CurrentArticles:
     """The current record of every article in a raw table of deliveries.
 
-    Before the one shuffle, a record is read only for its index date and affiliations. Everything
-    else is parsed afterwards, so superseded records and outside articles never pay for it.
+    Every delivery is parsed where it lies, and only the parsed fields are shuffled to choose the
+    current one. Outside articles pay only for their index date and affiliations, unless a job asks
+    for more. The JSON itself is shuffled only for the few articles whose latest records tie.
     """
 
     def __init__(self, raw: DataFrame, members: Members):
-        self._members = members
-        versions = articles.versions(
-            raw, index_date=articles.INDEX_DATE, affiliations=articles.AFFILIATIONS
-        )
-        flagged = versions.withColumn("is_member_article", members.any_named_in("affiliations"))
-        current = articles.current_records(flagged)
-        self._records = current.withColumn("article_sid", F.md5("article_doi"))
+        self._raw, self._members = raw.select("doi", "record_json"), members
         self._parsed_members: list[DataFrame] = []
         self._parsed_outside: list[DataFrame] = []
+        self._versions: DataFrame | None = None
+        self._tie_losers: DataFrame | None = None
+        self._breaking_ties = threading.Lock()
 
     def of_members(self, fields: Fields) -> DataFrame:
         """The member articles with a column for each of ``fields``."""
-        return self._select(self._parsed_members, "is_member_article", fields)
+        table = _first_with(self._parsed_members, fields) or self._current(fields, {})
+        return table.where("is_member_article").select(*_ALWAYS, *fields)
 
     def outside(self, fields: Fields) -> DataFrame:
         """All other articles with a column for each of ``fields``."""
-        return self._select(self._parsed_outside, "NOT is_member_article", fields)
+        return self.of_anyone(fields).where("NOT is_member_article")
+
+    def of_anyone(self, fields: Fields) -> DataFrame:
+        """All articles with a column for each of ``fields``."""
+        table = _first_with(self._parsed_outside, fields) or self._current(fields, fields)
+        return table.select(*_ALWAYS, *fields)
+
+    def member_dois(self) -> DataFrame:
+        """The distinct DOIs, as written, of which any version names a member."""
+        if self._versions is None:
+            return articles.member_versions(self._raw, self._members).select("doi").distinct()
+        return self._versions.where("is_member_article").select("doi").distinct()
 
     def parse_ahead(self, fields: Fields, also_outside: Fields | None = None) -> None:
         """Parse, in one pass, the ``fields`` that several tables are going to ask for.
@@ -50,25 +63,54 @@ class CurrentArticles:
         It holds the outside articles only if some of the fields are wanted ``also_outside``.
         """
         if also_outside and _first_with(self._parsed_outside, also_outside) is None:
-            if_member = F.when(F.col("is_member_article"), F.col("record_json"))
-            common = self._parse(self._records, also_outside).withColumn("record_json", if_member)
-            rest = {name: reader for name, reader in fields.items() if name not in also_outside}
-            table = materialize_columns(self._parse(common, rest).select(*_ALWAYS, *fields))
+            table = materialize_columns(self._current(fields, also_outside))
             self._parsed_outside.append(table.select(*_ALWAYS, *also_outside))
             self._parsed_members.append(table)
         elif _first_with(self._parsed_members, fields) is None:
             self._parsed_members.append(materialize_columns(self.of_members(fields)))
 
-    def _select(self, parsed: list[DataFrame], condition: str, fields: Fields) -> DataFrame:
-        if (table := _first_with(parsed, fields)) is not None:
-            return table.where(condition).select(*_ALWAYS, *fields)
-        return self._parse(self._records.where(condition), fields).select(*_ALWAYS, *fields)
-
-    def _parse(self, records: DataFrame, fields: Fields) -> DataFrame:
-        parsed = with_fields(records, **fields) if fields else records
+    def _current(self, fields: Fields, also_outside: Fields) -> DataFrame:
+        versions = materialize_columns(self._parse(fields, also_outside))
+        with self._breaking_ties:
+            if self._tie_losers is None:
+                self._versions, self._tie_losers = versions, self._break_ties(versions)
+        contenders = lookup(versions, self._tie_losers, ["article_doi", "digest"], "anti")
+        current = best_per_key(contenders, ["article_doi"], [F.desc("index_date")])
+        return current.select(*_ALWAYS, *fields)
+
+    def _parse(self, fields: Fields, also_outside: Fields) -> DataFrame:
+        basics = {"index_date": articles.INDEX_DATE, "affiliations": articles.AFFILIATIONS}
+        versions = articles.versions(on_all_cores(self._raw), **basics, **also_outside).withColumns(
+            {
+                "article_sid": F.md5("article_doi"),
+                "is_member_article": self._members.any_named_in("affiliations"),
+                "digest": _digest(),
+            }
+        )
+        if rest := {name: reader for name, reader in fields.items() if name not in also_outside}:
+            if_member = F.when(F.col("is_member_article"), F.col("record_json"))
+            versions = with_fields(versions.withColumn("record_json", if_member), **rest)
         if "authors" in fields:
-            return articles.with_institutions(articles.with_ids(parsed), self._members)
-        return parsed
+            versions = articles.with_institutions(articles.with_ids(versions), self._members)
+        return versions.select(*_ALWAYS, "doi", "digest", *fields)
+
+    def _break_ties(self, versions: DataFrame) -> DataFrame:
+        """The ``digest`` of all but the current record, for articles whose latest records tie."""
+        highest = "max_by(digest, struct(index_date, digest))"
+        lowest = "max_by(digest, struct(index_date, ~digest))"
+        is_tied = F.expr(f"{highest} != {lowest} AS is_tied")
+        tied = materialize(versions.groupBy("article_doi").agg(is_tied).where("is_tied"))
+        keyed = self._raw.withColumn("article_doi", F.lower("doi"))
+        deliveries = lookup(keyed, broadcast_if_small(tied, tied.count()), ["article_doi"], "semi")
+        precedence = [F.desc(column) for column in articles.RECORD_PRECEDENCE]
+        place = F.dense_rank().over(Window.partitionBy("article_doi").orderBy(*precedence))
+        ranked = articles.dated_records(deliveries.distinct()).withColumn("place", place)
+        losers = materialize(ranked.where("place > 1").select("article_doi", _digest()))
+        return broadcast_if_small(losers, losers.count())
+
+
+def _digest() -> Column:
+    return F.xxhash64("record_json").alias("digest")
 
 
 def _first_with(tables: list[DataFrame], fields: Fields) -> DataFrame | None:

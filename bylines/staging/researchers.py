@@ -5,6 +5,8 @@ from XML. Each is declared below as a mapping onto one common shape, so that eve
 the parsing is written once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,12 +143,24 @@ DUMP_DIALECT = {
 _EMPLOYMENT_PARTS = ("organization", "department", "role_title", "city", "region", "country", "url")
 
 
-def profiles(api: DataFrame, dump: DataFrame) -> DataFrame:
+def parse(api: DataFrame, dump: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Some ``parts`` of every record, and the id inside it. Error answers have none and drop out.
+
+    The functions below each take the result, and read one of the dialects' parts from it.
+    """
+
+    def parsed(raw: DataFrame, dialect: dict) -> DataFrame:
+        texts = on_all_cores(raw.select("record_json"))
+        return readable(texts, **{part: dialect[part] for part in ("orcid_id", *parts)})
+
+    return parsed(api, API_DIALECT).union(parsed(dump, DUMP_DIALECT)).where("orcid_id IS NOT NULL")
+
+
+def profiles(records: DataFrame) -> DataFrame:
     """The distinct profiles. A researcher whose records differ keeps several."""
     keywords = F.array_compact("keywords")
     return (
-        _records(api, dump, "profile")
-        .select("orcid_id", "profile.*")
+        records.select("orcid_id", "profile.*")
         .select(
             "orcid_id",
             "given_name",
@@ -163,9 +177,9 @@ def profiles(api: DataFrame, dump: DataFrame) -> DataFrame:
     )
 
 
-def works(api: DataFrame, dump: DataFrame) -> DataFrame:
+def works(records: DataFrame) -> DataFrame:
     """The distinct works that researchers claim: each DOI of a work with each of its summaries."""
-    described = _summaries(api, dump, "works").select(
+    described = _summaries(records, "works").select(
         "orcid_id",
         "article_doi",
         F.coalesce("summary.translated_title", "summary.title").alias("title"),
@@ -178,9 +192,9 @@ def works(api: DataFrame, dump: DataFrame) -> DataFrame:
     return described.distinct()
 
 
-def dated_works(api: DataFrame, dump: DataFrame) -> DataFrame:
+def dated_works(records: DataFrame) -> DataFrame:
     """Just the columns of ``works`` that ``claims`` needs, which takes half the parsing."""
-    summaries = _summaries(api, dump, "claims")
+    summaries = _summaries(records, "claims")
     return summaries.select("orcid_id", "article_doi", "summary.publication_date")
 
 
@@ -190,13 +204,12 @@ def claims(listed: DataFrame) -> DataFrame:
     return listed.groupBy("orcid_id", "article_doi").agg(earliest)
 
 
-def employments(api: DataFrame, dump: DataFrame, members: Members) -> DataFrame:
+def employments(records: DataFrame, members: Members) -> DataFrame:
     """The distinct employments that say anything, with the member that is the employer, if any."""
     description = F.concat_ws("", *_EMPLOYMENT_PARTS)
     employer = F.concat_ws("", "organization", F.lit(","), "department")
     return (
-        _records(api, dump, "employments")
-        .select("orcid_id", F.inline("employments"))
+        records.select("orcid_id", F.inline("employments"))
         .where(description != "")
         .select(
             "orcid_id",
@@ -214,22 +227,11 @@ def employments(api: DataFrame, dump: DataFrame, members: Members) -> DataFrame:
     )
 
 
-def _summaries(api: DataFrame, dump: DataFrame, part: str) -> DataFrame:
+def _summaries(records: DataFrame, part: str) -> DataFrame:
     return (
-        _records(api, dump, part)
-        .select("orcid_id", F.inline(part))
+        records.select("orcid_id", F.inline(part))
         .withColumn("external_id", F.explode("external_ids"))
         .withColumn("article_doi", find_doi("external_id.value"))
         .where("external_id.type = 'doi' AND article_doi IS NOT NULL")
         .withColumn("summary", F.explode_outer("summaries"))
     )
-
-
-def _records(api: DataFrame, dump: DataFrame, part: str) -> DataFrame:
-    """One ``part`` of every record, with the id inside it. Error answers have none and drop out."""
-
-    def parsed(raw: DataFrame, dialect: dict) -> DataFrame:
-        texts = on_all_cores(raw.select("record_json"))
-        return readable(texts, orcid_id=dialect["orcid_id"], **{part: dialect[part]})
-
-    return parsed(api, API_DIALECT).union(parsed(dump, DUMP_DIALECT)).where("orcid_id IS NOT NULL")
