@@ -15,8 +15,10 @@ def read_table(warehouse: Warehouse, name: str) -> DataFrame:
         return index_months.MonthlyArchive(table).read()
     if name in (deliveries.TABLE, jobs.CURRENT_ARTICLES):
         return deliveries.current_record_table(table).read()
-    if name in jobs.TOTALS_KEYS:
-        return jobs.read_totals(warehouse, name)
+    if name == jobs.MONTHLY_INTAKE:
+        return jobs.read_monthly_intake(warehouse)
+    if name == jobs.PAIR_TOTALS:
+        return jobs.read_pair_totals(warehouse)
     return table.read()
 
 

@@ -1,6 +1,7 @@
 """The streaming jobs, caught up on the whole history of a raw table.
 
-Run again with the same ``output_dir``, each resumes from its saved progress.
+Run again with the same ``output_dir``, each resumes from its saved progress. Any other stream of
+the table's rows can be given as ``arrivals``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,30 +12,32 @@ from bylines.staging.members import Members
 from bylines.streaming import jobs
 from bylines.streaming.arrivals import replay
 
+Arrivals = DataFrame | None
+
 
 def stream_lookup_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = None
 ) -> DataFrame:
     """Request a registry lookup exactly once for every new member DOI that arrives.
 
     DOIs that ``doi_lookups`` already has are skipped, and a request is never taken back.
     """
     warehouse = Warehouse(spark, output_dir)
-    records = replay(warehouse, data_dir, "article_records")
+    records = arrivals or replay(spark, data_dir, "article_records")
     members = Members(read_source(spark, data_dir, "institutions"))
     lookups = read_source(spark, data_dir, "doi_lookups")
     return jobs.lookup_requests(records, members, lookups, warehouse).catch_up()
 
 
 def stream_current_articles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = None
 ) -> DataFrame:
     """Keep each article's current record, whatever repeats and stale versions arrive.
 
     The stored table holds the records themselves; the result has only their ``record_md5``.
     """
     warehouse = Warehouse(spark, output_dir)
-    records = replay(warehouse, data_dir, "article_records")
+    records = arrivals or replay(spark, data_dir, "article_records")
     current = jobs.current_articles(records, warehouse).catch_up()
     return current.selectExpr(
         "article_doi",
@@ -46,7 +49,7 @@ def stream_current_articles(
 
 
 def stream_monthly_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = None
 ) -> DataFrame:
     """Keep running counts of the arriving records per index month and publisher.
 
@@ -54,31 +57,31 @@ def stream_monthly_intake(
     count.
     """
     warehouse = Warehouse(spark, output_dir)
-    records = replay(warehouse, data_dir, "article_records")
+    records = arrivals or replay(spark, data_dir, "article_records")
     return jobs.monthly_intake(records, warehouse).catch_up()
 
 
 def stream_research_area(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = None
 ) -> DataFrame:
     """Classify article vectors into research areas as they arrive.
 
     Results are only appended, so an article with two different vectors may get two areas.
     """
     warehouse = Warehouse(spark, output_dir)
-    vectors = replay(warehouse, data_dir, "article_vectors")
+    vectors = arrivals or replay(spark, data_dir, "article_vectors")
     exemplars = read_source(spark, data_dir, "exemplar_vectors")
     return jobs.research_areas(vectors, exemplars, warehouse).catch_up()
 
 
 def stream_pair_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = None
 ) -> DataFrame:
     """Keep the shared history of every pair of co-authors up to date.
 
     A DOI counts once for a pair, however many of its versions name them.
     """
     warehouse = Warehouse(spark, output_dir)
-    records = replay(warehouse, data_dir, "article_records")
+    records = arrivals or replay(spark, data_dir, "article_records")
     members = Members(read_source(spark, data_dir, "institutions"))
     return jobs.pair_totals(records, members, warehouse).catch_up()

@@ -13,16 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # A join whose measured partitions are all this small hashes one side instead of sorting both.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A JSON object that repeats a key is still an object; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A refresh generates some thousand classes, and by default only 100 are kept compiled.
     "spark.sql.codegen.cache.maxEntries": "10000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state grows with the number of articles, so it must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,7 +7,7 @@ object stores and for readers that are still running. A table has one writer at
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 from typing import NamedTuple
@@ -92,6 +92,11 @@ class Table:
             batch = batch.join(held, list(key), "left_anti")
         self.append(batch)
 
+    def compact(self, rows: Callable[[], DataFrame], max_writes: int = 32) -> None:
+        """Once there are over ``max_writes``, replace them by ``rows`` under the latest label."""
+        if len(writes := self.writes()) > max_writes:
+            self.replace(rows(), writes[-1].label)
+
     def draft(
         self, rows: DataFrame, mode: str, label: str = "", partition_by: str | None = None
     ) -> Write:
@@ -138,8 +143,7 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> None:
         self.table.append(rows)
-        if len(self.table.writes()) > self.compact_every:
-            self.table.replace(self.read())
+        self.table.compact(self.read, self.compact_every)
 
 
 class Warehouse:

@@ -2,30 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bylines.sources.raw import SCHEMAS, read_source, source_path
-from bylines.sources.store import Warehouse
+from bylines.sources.raw import SCHEMAS
 
-_FILES_PER_COPIED_BATCH = 4
+BYTES_PER_BATCH = 64 * 2**30
 
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, with the schema of the raw ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def watch(
+    spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, with the schema of the raw ``table``.
 
+    A batch takes whole files up to ``bytes_per_batch``, or a single larger file.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
-def replay(warehouse: Warehouse, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A raw table as a stream of at least ``batches`` batches, to start a job from its history.
 
-    A stream takes whole files. A table with too few of them is therefore copied, unchanged, into
-    more files in the warehouse. The copy is made once, so that the stream can be resumed.
-    """
-    spark = warehouse.spark
-    rows = read_source(spark, data_dir, table)
-    files = len(rows.inputFiles())
-    if files >= batches:
-        return watch(spark, source_path(data_dir, table), table, files // batches)
-    copy = warehouse.table(f"{table}_replay")
-    if not copy.exists():
-        copy.replace(rows.repartition(batches * _FILES_PER_COPIED_BATCH))
-    return watch(spark, copy.writes()[0].path, table, _FILES_PER_COPIED_BATCH)
+def replay(
+    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """A raw table as a stream, to start a job from its history."""
+    # Spark wants a folder, unless it is given a pattern. This one matches a single file as well.
+    return watch(spark, f"{data_dir}/{{{table}.parquet}}", table, bytes_per_batch)

@@ -1,42 +1,34 @@
 """The streaming jobs. Arrival order, batch boundaries and restarts change none of their results.
 
-Versions of a record can arrive years late and must still count, so no job sets a watermark. Their
-state grows with the number of keys and belongs in the RocksDB state store.
+Versions of a record can arrive years late and must still count, so no job sets a watermark. What
+a job has to remember about articles is in its stored tables, which each batch probes with its own
+keys. So repeats are merged before any shuffle, and no task holds the history of a hot key.
 """
 
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bylines.content import areas
+from bylines.operators.joins import broadcast_if_small
 from bylines.operators.pairs import pairs_in_list
 from bylines.operators.ranking import best_per_key
 from bylines.sources.scratch import materialize
-from bylines.sources.store import UpsertTable, Warehouse
+from bylines.sources.store import Table, UpsertTable, Warehouse
 from bylines.staging import articles
 from bylines.staging.authors import team_of
 from bylines.staging.members import Members
 from bylines.staging.records import with_fields
 
-# The task code travels with the job, so executors do not need this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LATE_AFTER_DAYS = 30
 UNKNOWN_PUBLISHER = -1
 
 CURRENT_ARTICLES = "current_articles"
-
-# The tables of running totals, each with the columns by which it is totalled.
-TOTALS_KEYS = {
-    "monthly_intake": ("index_month", "publisher_id"),
-    "pair_totals": ("author_sid_a", "author_sid_b"),
-}
+MONTHLY_INTAKE = "monthly_intake"
+PAIR_TOTALS = "pair_totals"
 
 
 class StreamJob(NamedTuple):
@@ -55,17 +47,17 @@ def lookup_requests(
     records: DataFrame, members: Members, lookups: DataFrame, warehouse: Warehouse
 ) -> StreamJob:
     """Append one request for every member DOI that the registry has not been asked about."""
-    named = articles.member_versions(records, members).select("article_doi")
-    # The state store gets every row of a key, so repeats are thinned out before the shuffle.
-    first_seen = named.mapInArrow(_distinct_in_batch, named.schema).dropDuplicates()
+    target = warehouse.table("lookup_requests")
     looked_up = lookups.selectExpr("lower(doi) AS article_doi")
-    requests = first_seen.join(looked_up, "article_doi", "left_anti")
-    requests = requests.withColumn("article_sid", F.md5("article_doi"))
 
-    folder = f"{warehouse.root}/lookup_requests"
-    writer = _resumable(requests, warehouse, "lookup_requests").format("parquet")
-    reader = warehouse.spark.read.schema(requests.schema)
-    return StreamJob(writer.option("path", folder), lambda: reader.parquet(folder))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        dois = materialize(batch.distinct())
+        requests = dois.join(_of_same_articles(looked_up, dois), "article_doi", "left_anti")
+        _append_new(target, requests.withColumn("article_sid", F.md5("article_doi")))
+
+    named = articles.member_versions(records, members).select("article_doi")
+    writer = _resumable(named, warehouse, "lookup_requests")
+    return StreamJob(writer.foreachBatch(append), target.read)
 
 
 def current_articles(records: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -95,71 +87,101 @@ def monthly_intake(records: DataFrame, warehouse: Warehouse) -> StreamJob:
             F.max(loaded_date).alias("last_loaded_date"),
         )
     )
-    return _running_totals(totals, warehouse, "monthly_intake")
+    target = _intake_table(warehouse)
+
+    # The totals that a batch changes are absolute, so a replay is harmless.
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        target.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+    writer = _resumable(totals, warehouse, MONTHLY_INTAKE).outputMode("update")
+    return StreamJob(writer.foreachBatch(upsert), lambda: read_monthly_intake(warehouse))
+
+
+def read_monthly_intake(warehouse: Warehouse) -> DataFrame:
+    """The latest totals that ``monthly_intake`` has stored."""
+    return _intake_table(warehouse).read().drop("batch_id")
 
 
 def pair_totals(records: DataFrame, members: Members, warehouse: Warehouse) -> StreamJob:
-    """Keep each pair of named co-authors' number of articles, and their first and last date."""
+    """Keep each pair of named co-authors' number of articles, and their first and last date.
+
+    The job remembers each article's distinct dates and teams, not its pairs. Only a version that
+    differs in those is paired, and a batch appends what it adds to the totals.
+    """
+    totals, seen = warehouse.table(PAIR_TOTALS), warehouse.table("paired_versions")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # Writes carry the batch's id, so a batch that is replayed skips what it has done.
+        label, arrived = str(batch_id), materialize(batch.distinct())
+        earlier = _of_same_articles(seen.read(), arrived) if seen.exists() else arrived.limit(0)
+        earlier = materialize(earlier)
+        new = materialize(arrived.join(earlier, arrived.columns, "left_anti"))
+        superseded = earlier.join(new, "article_doi", "left_semi")
+        for table, rows in ((totals, _pair_increments(new, superseded)), (seen, new)):
+            if label not in (write.label for write in table.writes()):
+                table.append(rows, label)
+        totals.compact(lambda: read_pair_totals(warehouse))
+        seen.compact(seen.read)
+
     team = team_of(with_nameless=False)
     named = articles.with_ids(articles.member_versions(records, members, **articles.BYLINE_FIELDS))
     versions = named.select("article_doi", "publication_date", team.alias("team"))
-    # A pair's DOIs count once each, but any version's date counts. As separate sightings, both
-    # can pass through the same deduplication and into one aggregate.
-    sightings = pairs_in_list(versions, "team").selectExpr(
-        "low AS author_sid_a",
-        "high AS author_sid_b",
-        "stack(2, article_doi, NULL, NULL, publication_date) AS (article_doi, publication_date)",
-    )
-    totals = (
-        sightings.mapInArrow(_distinct_in_batch, sightings.schema)
-        .dropDuplicates()
-        .groupBy("author_sid_a", "author_sid_b")
-        .agg(
-            F.count("article_doi").alias("article_count"),
-            F.min("publication_date").alias("first_date"),
-            F.max("publication_date").alias("last_date"),
-        )
-    )
-    return _running_totals(totals, warehouse, "pair_totals")
+    writer = _resumable(versions, warehouse, PAIR_TOTALS)
+    return StreamJob(writer.foreachBatch(append), lambda: read_pair_totals(warehouse))
+
+
+def read_pair_totals(warehouse: Warehouse) -> DataFrame:
+    """The sum of all that ``pair_totals`` has stored."""
+    return _totals_by_pair(warehouse.table(PAIR_TOTALS).read())
 
 
 def research_areas(vectors: DataFrame, exemplars: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each distinct pair of an article and the area that one of its vectors is given."""
-    target = warehouse.table("arriving_research_areas")
+    target, classify = warehouse.table("arriving_research_areas"), areas.classifier(exemplars)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        found = areas.classify(batch.distinct(), exemplars).drop("votes").distinct()
-        target.append_missing(materialize(found), found.columns)
+        _append_new(target, classify(batch.distinct()).drop("votes").distinct())
 
     writer = _resumable(areas.usable_vectors(vectors), warehouse, "arriving_research_areas")
     return StreamJob(writer.foreachBatch(append), target.read)
 
 
-def read_totals(warehouse: Warehouse, name: str) -> DataFrame:
-    """The latest totals in one of the tables of ``TOTALS_KEYS``."""
-    return _totals_table(warehouse, name).read().drop("batch_id")
-
-
-def _totals_table(warehouse: Warehouse, name: str) -> UpsertTable:
-    return UpsertTable(warehouse.table(name), TOTALS_KEYS[name], ["batch_id"])
+def _intake_table(warehouse: Warehouse) -> UpsertTable:
+    key = ["index_month", "publisher_id"]
+    return UpsertTable(warehouse.table(MONTHLY_INTAKE), key, ["batch_id"])
 
 
 def _resumable(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{warehouse.root}/{name}_progress")
 
 
-def _running_totals(totals: DataFrame, warehouse: Warehouse, name: str) -> StreamJob:
-    """Store the totals that each batch changes. They are absolute, so a replay is harmless."""
-    target = _totals_table(warehouse, name)
+def _of_same_articles(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The DOIs of a small batch are sent to the stored rows, which then need no shuffle."""
+    dois = broadcast_if_small(batch.select("article_doi"), batch.count())
+    return stored.join(dois, "article_doi", "left_semi")
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        target.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    writer = _resumable(totals, warehouse, name).outputMode("update").foreachBatch(upsert)
-    return StreamJob(writer, lambda: read_totals(warehouse, name))
+def _append_new(target: Table, rows: DataFrame) -> None:
+    target.append_missing(materialize(rows), rows.columns)
+    target.compact(target.read)
 
 
-def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+def _pair_increments(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Every new version's date counts for a pair, but its DOI only if no earlier version's has."""
+    versions = new.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
+    pairs = pairs_in_list(versions, "team")
+    by_article = pairs.groupBy("low", "high", "article_doi").agg(
+        F.bool_and("is_new").cast("bigint").alias("article_count"),
+        F.min("publication_date").alias("first_date"),
+        F.max("publication_date").alias("last_date"),
+    )
+    names = {"low": "author_sid_a", "high": "author_sid_b"}
+    return _totals_by_pair(by_article.withColumnsRenamed(names))
+
+
+def _totals_by_pair(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("author_sid_a", "author_sid_b").agg(
+        F.sum("article_count").alias("article_count"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from bylines.queries import streams
 from bylines.sources.raw import read_source, source_path
+from bylines.sources.store import Table
 from bylines.staging.members import Members
 from bylines.streaming import jobs
-from bylines.streaming.arrivals import watch
-from tests.support.comparison import assert_same_rows
-from tests.support.records import article, write_file
+from bylines.streaming.arrivals import replay, watch
+from tests.support.comparison import assert_same_rows, tuples
+from tests.support.records import NORTH, article, author, day, md5, write_file
 
 
 def start(name, arrivals, spark, data_dir, warehouse):
@@ -64,7 +65,7 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward, warehouse, tmp
     def deliver(*parts):
         for part in parts:
             pq.write_table(rows.take(order[part::3]), landing / f"{part}.parquet")
-        arrivals = watch(spark, str(landing), table, files_per_batch=1)
+        arrivals = watch(spark, str(landing), table, bytes_per_batch=1)
         return start(name, arrivals, spark, awkward.data_dir, warehouse).catch_up()
 
     deliver(0, 1)
@@ -78,17 +79,41 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward, warehouse, tmp
     assert_same_rows(result.select(*expected.column_names), expected)
 
 
-def test_a_replay_has_several_batches_and_is_not_counted_twice(spark, tiny, warehouse):
+def test_a_replay_is_not_counted_twice(spark, tiny, warehouse):
     for _ in range(2):
         intake = streams.stream_monthly_intake(spark, tiny.data_dir, warehouse.root)
-        assert len(finished_batches(warehouse)) == 3
+        assert len(finished_batches(warehouse)) == 1
         assert_same_rows(intake, tiny.table("stream_monthly_intake"))
 
 
-def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path, warehouse):
+def test_a_replay_takes_batches_of_bounded_size_and_copies_nothing(spark, tmp_path, warehouse):
     folder = Path(source_path(str(tmp_path), "article_records"))
     folder.mkdir()
-    for number in range(4):
+    for number in range(6):
         write_file(folder / f"{number}.parquet", "article_records", [article(f"10.1/{number}")])
-    assert streams.stream_current_articles(spark, str(tmp_path), warehouse.root).count() == 4
-    assert not warehouse.table("article_records_replay").exists()
+    two_files = (folder / "0.parquet").stat().st_size * 5 // 2
+    arrivals = replay(spark, str(tmp_path), "article_records", bytes_per_batch=two_files)
+    current = streams.stream_current_articles(spark, str(tmp_path), warehouse.root, arrivals)
+    assert (current.count(), len(finished_batches(warehouse))) == (6, 3)
+    assert warehouse.table_names() == [jobs.CURRENT_ARTICLES]
+
+
+def test_pair_totals_remember_versions_and_survive_a_replay_after_compaction(
+    spark, raw_tables, tmp_path, warehouse, monkeypatch
+):
+    monkeypatch.setattr(Table.compact, "__defaults__", (1,))
+    names = sorted(["Ada One", "Bo Two", "Cy Three"], key=md5)
+    team, (a, b, c) = [author(name, NORTH) for name in names], map(md5, names)
+    versions = [article("x", *team[:2], published="2001"), article("X", *team, published="2002")]
+    data_dir, landing = raw_tables(), tmp_path / "landing"
+    landing.mkdir()
+    for number, version in enumerate([*versions, versions[0]]):
+        write_file(landing / f"{number}.parquet", "article_records", [version] * 2)
+        arrivals = watch(spark, str(landing), "article_records")
+        totals = tuples(streams.stream_pair_totals(spark, data_dir, warehouse.root, arrivals))
+        forget_last_batch(warehouse)
+
+    early, late = day("2001-01-01"), day("2002-01-01")
+    assert totals == [(a, b, 1, early, late), (a, c, 1, late, late), (b, c, 1, late, late)]
+    assert warehouse.table("paired_versions").read().count() == 2
+    assert len(warehouse.table(jobs.PAIR_TOTALS).writes()) == 1
