@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bylines.content import areas, classification
+from bylines.content import areas, classification, topics
 from bylines.plans import tables
 from bylines.plans.run import Run
 from bylines.plans.stored_run import StoredRun, store_table
@@ -25,6 +25,19 @@ def embed_exemplars(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store_table(spark, data_dir, output_dir, tables.embed_exemplars)
 
 
+def embed_and_classify_articles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a research area for each member article that the outside model has not embedded.
+
+    The local model embeds those articles and the exemplars, and the five nearest exemplars vote.
+    Only stored vectors without a stored area are classified, so a second run adds nothing.
+    """
+    result = tables.embed_and_classify_articles
+    stored = [tables.embed_exemplars, tables.fill_article_vectors, result]
+    return StoredRun(spark, data_dir, output_dir, stored).keep(result)
+
+
 def classify_research_area(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -81,3 +94,23 @@ def approx_similar_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vectors = areas.article_vectors(Run(spark, data_dir).source("article_vectors"))
     return areas.similar_articles(vectors)
+
+
+def team_topic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the authors of each member article fit together, by what they published before.
+
+    A low ``lowest_fit`` beside a high ``topic_fit`` marks a team that took in an outsider.
+    """
+    return topics.team_fit(*_bylines_and_vectors(Run(spark, data_dir)))
+
+
+def research_direction_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the later work of an article's authors turned towards that article's topic.
+
+    It is positive if their work after the article is closer to it than their work before.
+    """
+    return topics.direction_influence(*_bylines_and_vectors(Run(spark, data_dir)))
+
+
+def _bylines_and_vectors(run: Run) -> tuple[DataFrame, DataFrame]:
+    return run.plan(tables.member_bylines), areas.article_vectors(run.source("article_vectors"))

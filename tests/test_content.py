@@ -1,6 +1,8 @@
 """The text models, measured by held-out accuracy, and the tables that only ever grow."""
 
 import json
+import logging
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -29,8 +31,11 @@ def test_every_text_gets_a_unit_vector_from_all_of_its_words(spark):
     assert (vectors[4] != vectors[5]).any()
 
 
-def test_articles_of_one_journal_are_embedded_closer(spark, large):
+def test_articles_of_one_journal_are_embedded_closer(spark, large, caplog):
+    caplog.set_level(logging.INFO, "bylines")
     added = content.fill_article_vectors(spark, large.data_dir).collect()
+    assert f"fill_article_vectors: {len(added)} articles are pending" in caplog.messages
+    assert f"fill_article_vectors: stored {len(added)} rows (append)" in caplog.messages
     articles = large.rows("dim_article_without_language")
     assert sorted(row.article_doi for row in added) == sorted(
         row["article_doi"] for row in articles if not row["has_embedding"]
@@ -52,6 +57,36 @@ def test_an_exemplar_is_nearest_to_others_of_its_area(spark, sample):
     assert (areas[cosines.argmax(axis=1)] == areas).mean() >= 0.5
 
 
+def test_embedded_articles_get_the_usual_area_of_their_journal_once(spark, large, warehouse):
+    found = tuples(content.embed_and_classify_articles(spark, large.data_dir, warehouse.root))
+    dois, vectors = zip(*tuples(warehouse.table("fill_article_vectors").read()))
+    codes, _, exemplars = zip(*tuples(warehouse.table("embed_exemplars").read()))
+    nearest = np.argsort(-(np.array(vectors) @ np.array(exemplars).T).round(9), kind="stable")
+    voters = np.array(codes)[nearest[:, :5]].tolist()
+    assert found == [(doi, *Counter(v).most_common(1)[0], v) for doi, v in zip(dois, voters)]
+
+    journal = {r["article_doi"]: r["container_title"] for r in large.rows("article_attributes")}
+    usual = defaultdict(Counter)
+    for row in large.rows("classify_research_area"):
+        usual[journal.get(row["article_doi"])][row["area_code"]] += 1
+    tallies = [(usual[journal[doi]], code) for doi, code, *_ in found if journal[doi]]
+    assert np.mean([tally[code] == max(tally.values()) for tally, code in tallies if tally]) >= 0.5
+
+    again = content.embed_and_classify_articles(spark, large.data_dir, warehouse.root)
+    assert tuples(again) == found
+
+
+def test_each_of_hundreds_of_areas_is_learned(spark, raw_tables):
+    stems = {f"A{n}": "".join(chr(97 + int(digit)) for digit in f"{n:03}") for n in range(520)}
+    titles = {code: [f"On {stem}ology for {stem}ists"] for code, stem in stems.items()}
+    data_dir = raw_tables(
+        article_records=[article(code.lower(), ADA, title=title) for code, title in titles.items()],
+        area_exemplars=[(code, code, json.dumps({"title": titles[code]})) for code in titles],
+    )
+    found = dict(content.classify_area_from_text(spark, data_dir).collect())
+    assert found == {code.lower(): code for code in titles}
+
+
 def test_languages_agree_with_the_declared_ones(spark, sample):
     rows = content.classify_article_language(spark, sample.data_dir).collect()
     assert len(rows) == sample.table("member_articles").num_rows
