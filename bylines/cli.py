@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bylines.plans import catalog, deliveries, harvest, refresh, tables, validation
+from bylines.plans import catalog, deliveries, refresh, tables, update, validation
 from bylines.plans.run import Run
 from bylines.plans.stored_run import FailedTestsError
 from bylines.queries import (
@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh_options.add_argument(
         "--revision", default="", help="any text; a new one repeats a finished refresh"
     )
-    for dated in (refresh_options, star_options):
+    for dated in (refresh_options, star_options, add("update", _update)):
         dated.add_argument(
             "--as-of", required=True, type=datetime.date.fromisoformat, metavar="YYYY-MM-DD"
         )
@@ -118,7 +118,9 @@ def _parser() -> argparse.ArgumentParser:
     months.add_argument("first", type=_month, metavar="YYYY-MM")
     months.add_argument("last", type=_month, metavar="YYYY-MM", nargs="?")
     add("merge", _merge)
-    add("harvest", _harvest).add_argument("--registry", required=True, help="the API's base URL")
+    add("harvest", _harvest).add_argument(
+        "--registry", help="the API's base URL; without it, the delivered responses are read"
+    )
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--arrivals", required=True, help="the folder in which new files land")
@@ -155,6 +157,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Harvest, bring a filled output folder up to date, and report what has changed."""
+    return update.update_warehouse(spark, options.data, options.output, options.as_of)
+
+
 def _star(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild and test the dimensions and facts."""
     return refresh.build_star_schema(
@@ -187,16 +194,13 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _harvest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Ask the researcher registry about all pending DOIs and ids."""
+    run, warehouse = Run(spark, options.data), Warehouse(spark, options.output)
+    if not options.registry:
+        return update.harvest_pending(run, warehouse)
     if TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"Set {TOKEN_VARIABLE} to an access token for the registry.")
-    run = Run(spark, options.data)
-    return harvest.harvest(
-        HttpRegistry(options.registry, os.environ[TOKEN_VARIABLE]),
-        run.plan(tables.select_member_articles),
-        run.source("doi_lookups"),
-        run.source("researcher_api_records"),
-        Warehouse(spark, options.output),
-    )
+    registry = HttpRegistry(options.registry, os.environ[TOKEN_VARIABLE])
+    return update.harvest_pending(run, warehouse, registry, batches=10)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -75,6 +75,7 @@ def full_refresh(
     output_dir: str | None = None,
     as_of: datetime.date = DEFAULT_AS_OF,
     revision: str = "",
+    loaded_before: datetime.datetime | None = None,
 ) -> DataFrame:
     """Build and store everything, and return the ``row_count`` of each ``REPORTED`` table.
 
@@ -84,12 +85,14 @@ def full_refresh(
     A refresh is identified by its input files, the harvested answers, ``as_of`` and ``revision``,
     which may be any text, such as the version of the code. Started again with all of these
     unchanged it builds only the missing tables; otherwise it rebuilds all of them.
+
+    ``loaded_before`` (UTC) builds the tables from the articles that had arrived by then.
     """
     verify_schemas(spark, data_dir, SCHEMAS)
     warehouse = Warehouse(spark, output_dir)
     stored = [recipe for phase in PHASES for recipe in phase]
-    run_id = _refresh_id(data_dir, warehouse, f"{as_of} {revision}")
-    run = StoredRun(spark, data_dir, warehouse.root, stored, run_id=run_id, as_of=as_of)
+    run_id = _refresh_id(data_dir, warehouse, f"{as_of} {revision} {loaded_before}")
+    run = StoredRun(spark, data_dir, warehouse.root, stored, (), run_id, as_of, loaded_before)
     if not all(map(run.is_done, stored)):
         tables.parse_sources(run, tables.STAGING_FIELDS | tables.STAR_FIELDS)
         for phase in PHASES:
@@ -203,11 +206,12 @@ def _build_star(
 
 
 def _refresh_id(data_dir: str, warehouse: Warehouse, parameters: str) -> str:
-    """A digest of the names, sizes and times of all input files. None of them is opened."""
+    """A digest of the names, sizes and times of the raw files, and of the number of answers."""
     listing = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = listing.load([source_path(data_dir, table) for table in SCHEMAS])
     digest = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-    harvested = [len(warehouse.table(table).writes()) for table in ANSWER_TABLES]
+    answers = map(warehouse.table, ANSWER_TABLES)
+    harvested = [table.read().count() if table.exists() else 0 for table in answers]
     return hashlib.sha256(f"{digest} {harvested} {parameters}".encode()).hexdigest()[:16]
 
 

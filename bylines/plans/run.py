@@ -22,18 +22,31 @@ Recipe = Callable[["Run"], DataFrame]
 
 
 class Run:
-    """Gives recipes their inputs, and remembers the results that several of them need."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: datetime.date = DEFAULT_AS_OF):
+    """Gives recipes their inputs, and remembers the results that several of them need.
+
+    With ``loaded_before`` (UTC), the run sees only the article records that had arrived by then.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        as_of: datetime.date = DEFAULT_AS_OF,
+        loaded_before: datetime.datetime | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
+        self._loaded_before = loaded_before
         self._kept: dict[Callable, Future] = {}
         self._lock = threading.Lock()
 
     def source(self, table: str) -> DataFrame:
         """A raw table."""
-        return read_source(self.spark, self.data_dir, table)
+        rows = read_source(self.spark, self.data_dir, table)
+        if self._loaded_before and "loaded_at" in rows.columns:
+            return rows.where(f"loaded_at < TIMESTAMP_NTZ'{self._loaded_before}'")
+        return rows
 
     def holds(self, recipe: Recipe) -> bool:
         """Whether this run computes the table anyway, so that reading it costs nothing more."""

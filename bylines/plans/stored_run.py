@@ -48,8 +48,9 @@ class StoredRun(Run):
         reuse: Collection[Recipe] = (),
         run_id: str = "",
         as_of: datetime.date = DEFAULT_AS_OF,
+        loaded_before: datetime.datetime | None = None,
     ):
-        super().__init__(spark, data_dir, as_of)
+        super().__init__(spark, data_dir, as_of, loaded_before)
         self.warehouse = Warehouse(spark, output_dir)
         self.audits: dict[Recipe, Audit] = {}
         self._row_counts: dict[Recipe, int] = {}

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bylines.plans import deliveries, harvest, index_months, refresh, tables
+from bylines.plans import deliveries, harvest, index_months, refresh, tables, update
 from bylines.plans.run import Run
 from bylines.plans.stored_run import store_table
 from bylines.sources.store import Warehouse
@@ -65,6 +65,17 @@ def pending_researcher_ids(
     return store_table(spark, data_dir, output_dir, tables.pending_researcher_ids)
 
 
+def harvest_researcher_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the registry's delivered answer for every pending DOI, and then for every pending id.
+
+    Keys without a readable response stay pending. The report has, for both answer tables, the keys
+    ``requested`` now and the rows ``stored`` by all harvests.
+    """
+    return update.harvest_pending(Run(spark, data_dir), Warehouse(spark, output_dir))
+
+
 def append_researcher_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sittings: int = 2
 ) -> DataFrame:

@@ -29,6 +29,12 @@ SCHEMAS = {
     ),
 }
 
+# What the researcher registry has sent for a key. Only the harvest reads these tables.
+RESPONSE_SCHEMAS = {
+    "registry_searches": "doi string, record_json string",
+    "registry_researchers": "orcid_id string, record_json string",
+}
+
 
 class SchemaError(ValueError):
     """A raw table lacks a declared column or stores it with another type."""
@@ -41,7 +47,8 @@ def source_path(data_dir: str, table: str) -> str:
 
 def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(source_path(data_dir, table))
+    schema = (SCHEMAS | RESPONSE_SCHEMAS)[table]
+    return spark.read.schema(schema).parquet(source_path(data_dir, table))
 
 
 def verify_schemas(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> None:

@@ -31,7 +31,7 @@ _TIMEOUT_SECONDS = 60
 
 
 class Registry(Protocol):
-    """Whatever can answer the two questions of a harvest, with one row for each row asked."""
+    """Whatever can answer the two questions of a harvest, with at most one row for each."""
 
     def look_up_dois(self, dois: DataFrame) -> DataFrame:
         """Add to each ``doi`` the ``orcid_id_array``, a JSON list of the ids that claim it."""

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from bylines.sources.raw import SCHEMAS, source_path
+from bylines.sources.raw import RESPONSE_SCHEMAS, SCHEMAS, source_path
 
 NORTH, SOUTH, EAST = "North Pole University", "Université du Sud", "St. East (Old) College"
 ELSEWHERE = "Elsewhere Labs"
@@ -36,13 +36,13 @@ _ARROW_TYPES = {
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write all raw tables. Those not given are empty, apart from the ``FIXED_TABLES``."""
-    for name in SCHEMAS:
+    for name in SCHEMAS | RESPONSE_SCHEMAS:
         write_file(source_path(str(folder), name), name, (FIXED_TABLES | tables).get(name, []))
     return str(folder)
 
 
 def write_file(path: str | Path, table: str, rows: list[tuple]) -> None:
-    columns = (column.split() for column in SCHEMAS[table].split(", "))
+    columns = (column.split() for column in (SCHEMAS | RESPONSE_SCHEMAS)[table].split(", "))
     schema = pa.schema((name, _ARROW_TYPES[sql_type]) for name, sql_type in columns)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
 
