@@ -4,20 +4,22 @@ import contextlib
 import io
 import random
 import re
+from collections.abc import Iterator
+from unittest import mock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from bylines.identity import neighborhood
 from bylines.metrics import experience, partnerships
 from bylines.operators.joins import lookup
-from bylines.plans import tables
+from bylines.plans import refresh, tables
 from bylines.plans.run import Run
-from bylines.queries import quality, staging
+from bylines.queries import identity, loading, network, quality, staging, streams
 from bylines.sources.scratch import materialize
 from bylines.staging.authors import author_lists
 from tests.support.comparison import Yardstick, assert_same_rows, tuples
-from tests.support.records import NORTH, article, author
+from tests.support.records import NORTH, api_record, article, author, registry_id
 from tests.support.settings import changed_settings
 
 
@@ -27,13 +29,91 @@ def plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def test_authorships_take_one_shuffle_that_copies_of_a_record_do_not_enter(spark, tiny):
-    steps = plan(staging.collaboration_flags(spark, tiny.data_dir))
-    after_shuffle, before_shuffle = steps.split("Exchange ")
+@contextlib.contextmanager
+def stored_results(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Collects every DataFrame that the block checkpoints or writes."""
+    frame, found = type(spark.range(0)), []
+    checkpoint, parquet = frame.checkpoint, DataFrameWriter.parquet
+
+    def checkpoint_and_note(rows: DataFrame) -> DataFrame:
+        found.append(rows)
+        return checkpoint(rows)
+
+    def write_and_note(writer: DataFrameWriter, *path: str, **options: str) -> None:
+        found.append(writer._df)
+        parquet(writer, *path, **options)
+
+    with mock.patch.object(frame, "checkpoint", checkpoint_and_note):
+        with mock.patch.object(DataFrameWriter, "parquet", write_and_note):
+            yield found
+
+
+def shuffles_json(rows: DataFrame) -> bool:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    pattern = r"Exchange\nInput .*record_json.*\nArguments: hashpartitioning"
+    return bool(re.search(pattern, printed.getvalue()))
+
+
+def test_only_tied_records_carry_their_json_through_a_shuffle(spark, awkward):
+    with stored_results(spark) as steps:
+        steps.append(staging.collaboration_flags(spark, awkward.data_dir))
+    [tie_break] = filter(shuffles_json, steps)
+    before_any_shuffle = plan(tie_break).rpartition("Exchange hashpartitioning")[2]
+    assert re.search(r"BroadcastHashJoin \[article_doi.* LeftSemi", before_any_shuffle)
+    assert "ReadSchema: struct<doi:string,record_json:string>" in plan(steps[0])
+    after_shuffle, before_shuffle = plan(steps[-1]).split("Exchange hashpartitioning")
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
-    assert "ReadSchema: struct<doi:string,record_json:string>" in before_shuffle
-    assert before_shuffle.count("from_json(") == after_shuffle.count("from_json(") == 1
-    assert "Python" not in steps
+    assert "from_json(" not in after_shuffle + before_shuffle
+    assert not any("Python" in plan(step) for step in steps)
+
+
+def test_a_refresh_parses_each_source_once_and_shares_teams_and_links(spark, tiny):
+    with stored_results(spark) as steps:
+        refresh.full_refresh(spark, tiny.data_dir)
+
+    def parses(table: str) -> int:
+        readers = (step for step in steps if any(table in file for file in step.inputFiles()))
+        return sum("record_json:string" in plan(step) for step in readers)
+
+    # The second pass over the articles parses only those whose latest records tie.
+    sources = ("researcher_api_records", "researcher_dump_records", "article_records")
+    assert [parses(table) for table in sources] == [1, 1, 2]
+    assert sum("collect_list(institution_sid" in plan(step) for step in steps) == 1
+    assert sum(bool(re.search(r"low#\d+ AS author_sid_a", plan(step))) for step in steps) == 1
+
+
+def test_a_team_that_claims_its_article_by_name_is_never_compared(spark, raw_tables):
+    names, works = [f"Ada Number{number}" for number in range(600)], [("10.1234/big", "2020")]
+    data_dir = raw_tables(
+        article_records=[article("10.1234/big", *(author(name, NORTH) for name in names))],
+        researcher_api_records=[api_record(registry_id(n), names[n], works) for n in range(500)],
+    )
+    with stored_results(spark) as steps:
+        assert identity.match_by_shared_work(spark, data_dir).count() == 500
+    parties, seekers = (step for step in steps if step.columns[-2:] == ["name", "own_orcid_id"])
+    assert (parties.count(), seekers.count()) == (1_100, 0)
+
+
+def test_authors_with_the_same_articles_are_one_node_when_partners_are_suggested(spark, raw_tables):
+    people = [author(f"Ada Number{number}", NORTH) for number in range(120)]
+    records = [article("a", *people[:70]), article("b", *people[50:])]
+    expected = Yardstick(raw_tables(article_records=records))
+    with stored_results(spark) as steps:
+        suggested = network.suggest_coauthors(spark, expected.data_dir)
+    assert_same_rows(suggested, expected.table("suggest_coauthors"))
+    assert [step.count() for step in steps if "author_sid_a" in step.columns] == [2]
+
+
+def test_a_batch_probes_the_lookups_and_a_delivery_is_stored_once_before_its_merge(spark, tiny):
+    with stored_results(spark) as steps:
+        streams.stream_lookup_requests(spark, tiny.data_dir)
+    [probe] = (step for step in steps if any("doi_lookups" in file for file in step.inputFiles()))
+    assert re.search(r"BroadcastHashJoin \[article_doi.* LeftSemi", plan(probe))
+
+    with stored_results(spark) as steps:
+        deliveries = loading.merge_article_deliveries(spark, tiny.data_dir).count()
+    assert sum("record_json" in step.columns for step in steps) == 2 * deliveries
 
 
 def test_key_checks_read_no_json(spark, tiny):

@@ -2,13 +2,14 @@
 
 import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
+from bylines.identity import neighborhood
 from bylines.metrics.experience import topic_seeking
-from bylines.queries import curation, identity, metrics, network, staging
+from bylines.plans.validation import validate_raw_sources
+from bylines.queries import curation, identity, metrics, network, reports, staging, star
 from bylines.sources.inline import inline_table
-from bylines.staging.members import MAX_MEMBERS, Members
+from bylines.staging.members import Members
 from bylines.star import bands, dimensions
 from tests.support.comparison import tuples
 from tests.support.records import (
@@ -18,10 +19,12 @@ from tests.support.records import (
     api_record,
     article,
     author,
+    broken_article,
     day,
     md5,
     registry_id,
 )
+from tests.support.settings import changed_settings
 
 
 def test_member_names_are_matched_literally(spark):
@@ -32,9 +35,59 @@ def test_member_names_are_matched_literally(spark):
     texts = inline_table(spark, [(text,) for text in cases], "text string")
     assert dict(texts.select("text", members.named_in("text")).collect()) == cases
 
-    too_many = spark.range(MAX_MEMBERS + 1).select(*[F.col("id").cast("string")] * 3)
-    with pytest.raises(ValueError, match="at most"):
-        Members(too_many.toDF("institution_sid", "institution_name", "pretty_name"))
+
+def test_thousands_of_members_with_names_inside_each_other(spark):
+    institutions = spark.range(6_000).selectExpr(
+        "format_string('M%04d', 5999 - id) AS institution_sid",
+        "'Academy ' || id AS institution_name",
+        "'College (' || id || ')' AS pretty_name",
+    )
+    # "Academy 5999" also names the academies 5, 59 and 599, all of which have greater ids.
+    cases = {"the ACADEMY 5999": "M0000", "college (0), college (7)": "M5992", "College 7": None}
+    texts = inline_table(spark, [(text,) for text in cases], "text string")
+    assert dict(texts.select("text", Members(institutions).named_in("text")).collect()) == cases
+
+    nested = [("A", "Uni", "Uni"), ("B", "Uni Two", "Old Uni")]
+    members = Members(spark.createDataFrame(nested, institutions.columns))
+    found = texts.select(*(members.named_in(F.lit(text)) for text in ("Uni Two", "Old Uni")))
+    assert tuple(found.first()) == ("A", "A")
+
+
+def test_repeated_keys_are_read_in_a_session_with_default_settings(spark, raw_tables):
+    def tampered(doi: str, ending: str) -> tuple:
+        """A made-up record whose closing brace is replaced."""
+        record = article(doi, author("Ada One", NORTH), publisher="Press")[1]
+        return broken_article(doi, record[:-1] + ending)
+
+    data_dir = raw_tables(
+        article_records=[
+            tampered("dates", ', "published": {"date-parts": [[1990]], "date-parts": [[2001]]}}'),
+            tampered("keys", ', "x": 1, "x": 2, "title": "not a list"}'),
+            tampered("tail", '}],"is_whole":true} junk'),
+        ]
+    )
+
+    def run(query, *columns: str) -> list[tuple]:
+        with changed_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+            return tuples(query(spark, data_dir), *columns)
+
+    days = [day("2001-01-01"), day("2020-01-01")]
+    assert run(staging.article_dates, "published_date", "publication_date") == [*zip(days, days)]
+    assert run(staging.collaboration_flags, "publication_date") == [*zip(days)]
+    attributes = run(staging.article_attributes, "publication_date", "publisher", "title")
+    assert attributes == [(date, "Press", None) for date in days]
+    assert run(validate_raw_sources, "status", "row_count") == [("ok", 2), ("unreadable", 1)]
+
+
+def test_the_greatest_text_breaks_a_tie_even_against_a_member(spark, raw_tables):
+    def tie(doi: str, *affiliations: str) -> list[tuple]:
+        people = (author(f"Ada Name{rank}", name) for rank, name in enumerate(affiliations))
+        return [article(doi, person) for person in people] * 2
+
+    stale = article("won", author("Ada Name9", NORTH), indexed="2021-01-01")
+    records = [*tie("won", NORTH, ELSEWHERE, SOUTH), *tie("lost", NORTH, ELSEWHERE), stale]
+    found = staging.collaboration_flags(spark, raw_tables(article_records=records))
+    assert tuples(found, "article_sid", "institution_sid") == [(md5("won"), "SOUTH")]
 
 
 def test_only_the_current_record_makes_a_member_article(spark, raw_tables):
@@ -107,6 +160,62 @@ def test_a_typo_takes_the_registry_identity_and_the_employer_of_that_month(spark
     assert tuples(months, "month_start") == [(day("2020-01-01"),), (day("2020-02-01"),)]
 
 
+def test_a_sole_author_who_is_resolved_into_two_has_a_duration(spark, raw_tables):
+    works = [("10.1234/first", "2010"), ("10.1234/second", "2020")]
+    data_dir = raw_tables(
+        article_records=[article(doi, author("Ada One", NORTH), published=y) for doi, y in works],
+        researcher_api_records=[api_record(registry_id(n), "Ada One", works) for n in (1, 2)],
+    )
+    columns = ("publication_date", "is_sole", "author_count", "collaboration_duration")
+    assert tuples(star.fact_article(spark, data_dir), *columns, "novelty_index") == [
+        (day("2010-01-01"), True, 2, 0, 0),
+        (day("2020-01-01"), True, 2, 1, 0),
+    ]
+
+
+def test_an_author_takes_the_best_supported_of_their_own_ids_and_borrows_none(spark):
+    members = [(person, "a") for person in "abcd"] + [(person, "x") for person in "xy"]
+    found = [("b", "1"), ("b", "2"), ("c", "3"), ("x", "1"), ("x", "4"), ("outside", "2")]
+    resolved = neighborhood.identities(
+        inline_table(spark, members, "author_sid string, component_sid string"),
+        inline_table(spark, [("a", "1"), ("d", None)], "author_sid string, orcid_id string"),
+        inline_table(spark, found * 2, "old_author_sid string, orcid_id string"),
+    )
+    assert tuples(resolved) == [
+        *[("a", md5("1"), "1", 2), ("b", md5("1"), "1", 2), ("c", md5("3"), "3", 1)],
+        *[("d", md5("a"), None, None), ("x", md5("4"), "4", 1), ("y", md5("x"), None, None)],
+    ]
+
+
+def test_the_precision_and_the_effect_of_matching(spark, raw_tables):
+    ada, works = author("Ada One", NORTH, own_id=registry_id(1)), [("10.1234/a", "2020")]
+    data_dir = raw_tables(
+        article_records=[article("10.1234/a", ada, author("Bo Two"), author("Ada Ones", NORTH))],
+        researcher_api_records=[
+            api_record(registry_id(1), "Ada One", works),
+            api_record(registry_id(2), "ADA ONE", works),
+            api_record(registry_id(3), "Bob Two", works, [(SOUTH, "2019", None)]),
+        ],
+    )
+    # "Ada Ones" is closest to researchers who have a closer author, and so matches nobody.
+    precision = [(0, 2, 2, 1, 0.5), (1, 1, 0, 0, None)]
+    assert tuples(curation.shared_work_precision(spark, data_dir)) == precision
+    effect = [("NORTH", 1, 2, 1, 2), ("SOUTH", 0, 0, 1, 1), ("n/a", 1, 1, 0, 0)]
+    assert tuples(curation.resolution_effect(spark, data_dir)) == effect
+
+
+def test_the_weekly_counts_add_up_with_very_old_and_undated_articles(spark, raw_tables):
+    ada = author("Ada One", NORTH)
+    undated = article("undated", ada, published="0", indexed="unknown", loaded="2024-01-01")
+    data_dir = raw_tables(article_records=[article("old", ada, published="1965-01-05"), undated])
+    weeks = reports.publication_calendar(spark, data_dir)
+    assert tuples(weeks.where("article_count > 0"), *weeks.columns[:3]) == [
+        ("1965 W1", day("1965-01-03"), 1),
+        ("n/a", None, 1),
+    ]
+    assert weeks.where("year(first_day) = 1967").count() == 53
+
+
 def test_an_article_cites_but_is_not_cited_by_itself_through_a_shared_title(spark, raw_tables):
     ada, by_title = author("Ada One", NORTH), {"article-title": "Editorial"}
     data_dir = raw_tables(
