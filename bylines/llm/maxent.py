@@ -24,7 +24,7 @@ from bylines.llm.words import Hashed, words
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _END = np.int64(0x2545F4914F6CDD1D)
-_MINIBATCH = 4096
+_MINIBATCH = 8192
 
 
 class Softmaxes(NamedTuple):
@@ -37,7 +37,7 @@ class Softmaxes(NamedTuple):
     @classmethod
     def untrained(cls, mass: np.ndarray, hash_bits: int) -> "Softmaxes":
         rows = 2 * len(FEATURES) << hash_bits
-        return cls(np.zeros((rows, len(mass)), np.float32), np.zeros(rows, np.int64), mass)
+        return cls(np.zeros((rows, len(mass)), np.float32), np.zeros(rows, np.int32), mass)
 
 
 def tokenize(texts: pa.Array) -> Hashed:
@@ -66,7 +66,7 @@ def log10_gains(model: Softmaxes, tokens: np.ndarray, slots: np.ndarray) -> np.n
     """For each token, the log10 of its probability over its unigram probability."""
     gains = -np.log10(model.mass.ravel().take(slots))
     for batch, _, probabilities, outcomes in _predictions(model, tokens, slots):
-        gains[batch] += np.log10(probabilities.ravel().take(outcomes))
+        gains[batch] += np.log10(probabilities[np.arange(len(outcomes)), outcomes])
     return gains
 
 
@@ -76,23 +76,35 @@ def descend(model: Softmaxes, tokens: np.ndarray, slots: np.ndarray, learning_ra
     A row's step shrinks with the root of its visits. It is damped further by its visits in the
     same minibatch, whose gradients add up, so that a text of one repeated word cannot derail it.
     """
-    columns = np.arange(model.weights.shape[1])
+    whole_rows = model.weights.view(f"V{model.weights.strides[0]}")
+    scratch = np.empty(len(model.weights), np.int16)
     for _, feature_rows, gradients, outcomes in _predictions(model, tokens, slots):
-        gradients.ravel()[outcomes] -= 1
+        gradients[np.arange(len(outcomes)), outcomes] -= 1
+        by_outcome = gradients.T.astype(np.float64, order="C")
         for rows in feature_rows:
-            before = model.visits.take(rows)
-            np.add.at(model.visits, rows, 1)
-            after = model.visits.take(rows)
-            steps = -1 / (np.sqrt(after + 100) / learning_rate + (after - before) / 2)
-            changes = gradients * steps.astype(np.float32)[:, None]
-            cells = (rows * len(columns))[:, None] + columns
-            np.add.at(model.weights.ravel(), cells.ravel(), changes.ravel())
+            rows, numbers = _numbered(rows, scratch)
+            counts = np.bincount(numbers)
+            model.visits[rows] = visits = model.visits.take(rows) + counts
+            totals = np.array([np.bincount(numbers, column) for column in by_outcome], np.float32)
+            totals /= (np.sqrt(visits + 100) / learning_rate + counts / 2).astype(np.float32)
+            updated = model.weights.take(rows, axis=0)
+            updated -= totals.T
+            whole_rows.put(rows, updated.view(whole_rows.dtype))
+
+
+def _numbered(rows: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.unique`` with its inverse, but without sorting."""
+    places = np.arange(len(rows), dtype=scratch.dtype)
+    scratch[rows] = places
+    distinct = rows.compress(scratch.take(rows) == places)
+    scratch[distinct] = places[: len(distinct)]
+    return distinct, scratch.take(rows).astype(np.intp)
 
 
 def _predictions(
     model: Softmaxes, tokens: np.ndarray, slots: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each minibatch and softmax: its feature rows, probabilities and true cells in those."""
+    """For each minibatch and softmax: its feature rows, probabilities and true outcomes."""
     width, table_count = len(model.mass), 2 * len(FEATURES)
     hash_bits = (len(model.weights) // table_count).bit_length() - 1
     class_tables, slot_tables = (np.arange(table_count) << hash_bits).reshape(2, -1, 1)
@@ -106,10 +118,13 @@ def _predictions(
             ((history + classes) * GOLDEN, slot_tables, mass.take(classes, axis=0), places),
         ):
             rows = top_bits(features, hash_bits) + tables
-            odds = np.exp(model.weights.take(rows, axis=0).sum(axis=0))
+            odds = model.weights.take(rows[0], axis=0)
+            for further in rows[1:]:
+                odds += model.weights.take(further, axis=0)
+            np.exp(odds, out=odds)
             odds *= priors
             odds /= (odds @ ones)[:, None]
-            yield batch, rows, odds, np.arange(len(outcomes)) * width + outcomes
+            yield batch, rows, odds, outcomes
 
 
 def _histories(tokens: np.ndarray) -> np.ndarray:
