@@ -8,6 +8,7 @@ All tokens are counted exactly. Only the commonest are broadcast; the counts of
 a table, to which their occurrences are joined.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,13 +24,16 @@ from bylines.llm.frames import ids_and_texts
 from bylines.llm.hashing import HashIndex
 from bylines.llm.maxent import Softmaxes, assign_slots, descend, log10_gains, tokenize
 from bylines.llm.ragged import gathered, offsets_of, sums, to_lists, to_structs
+from bylines.llm.words import utf8
 from bylines.operators.joins import lookup
 from bylines.sources.scratch import materialize_columns
 
 _TOKENS_PER_COUNT = 3_000_000
 
 # A task sends back as much as the whole model, so it has to learn from many more tokens than that.
-_TOKENS_PER_TASK = 8_000_000
+_TOKENS_PER_TASK = 3_000_000
+_ROWS_PER_BLOCK = 64
+_BLOCKS = "block long, visits binary, changes binary"
 
 
 class CommonTokens(NamedTuple):
@@ -165,7 +169,18 @@ def _train_step(
 ) -> Softmaxes:
     """Average what the tasks learn from ``start`` on, each weighted by its visits to the row."""
     shared = Shared(texts.sparkSession, start)
-    columns = [f"change_{slot}" for slot in range(len(start.mass))]
+    shape = (-1, math.gcd(len(start.visits), _ROWS_PER_BLOCK), len(start.mass))
+
+    def packed(blocks: np.ndarray, visits: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
+        """One row for each block of feature rows. Half precision is plenty for a change."""
+        parts = {"visits": visits.astype(np.int32), "changes": changes.astype(np.float16)}
+        binary = {name: [block.tobytes() for block in part] for name, part in parts.items()}
+        return pa.record_batch({"block": blocks, **binary})
+
+    def unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        visits = utf8(batch["visits"])[0].view(np.int32).reshape(shape[:2])
+        changes = utf8(batch["changes"])[0].view(np.float16).reshape(shape)
+        return batch["block"].to_numpy(), visits, changes
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (weights, visits, mass), index = shared.value, HashIndex.of(common.value.hashes)
@@ -173,25 +188,27 @@ def _train_step(
         for piece in text_pieces(batches):
             tokens = tokenize(piece["text"]).hashes
             descend(own, tokens, common.value.slots.take(index.find(tokens)), learning_rate)
-        for rows in np.array_split(np.flatnonzero(own.visits > visits), 8):
-            changes = (own.weights[rows] - weights[rows]).T.copy()
-            values = [rows, own.visits[rows] - visits[rows], *changes]
-            yield pa.record_batch(values, names=["row", "visits", *columns])
-
-    schema = ", ".join(["row long", "visits long", *(f"{name} float" for name in columns)])
-    means = [
-        (F.sum(F.col(name) * F.col("visits")) / F.sum("visits")).cast("float").alias(name)
-        for name in columns
-    ]
-    mixed = (
-        texts.mapInArrow(learn, schema)
-        .groupBy("row")
-        .agg(F.ceil(F.avg("visits")).alias("visits"), *means)
-        .toArrow()
-    )
+        changes = (own.weights - weights).reshape(shape)
+        yield packed(np.arange(len(changes)), (own.visits - visits).reshape(shape[:2]), changes)
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reports = (report for batch in batches for report in zip(*unpacked(batch)))
+        means = []
+        for block, of_block in itertools.groupby(reports, key=lambda report: report[0]):
+            visitors = all_visits = weighted = 0.0
+            for _, visits, changes in of_block:
+                visitors, all_visits = visitors + (visits > 0), all_visits + visits
+                weighted = weighted + changes * visits[:, None]
+            mean_visits = np.ceil(all_visits / np.maximum(visitors, 1))
+            means.append((block, mean_visits, weighted / np.maximum(all_visits, 1)[:, None]))
+        if means:
+            yield packed(*map(np.array, zip(*means)))
+
+    reports = texts.mapInArrow(learn, _BLOCKS).repartition("block").sortWithinPartitions("block")
+    mixed = Softmaxes(start.weights.copy(), start.visits.copy(), start.mass)
+    for batch in reports.mapInArrow(average, _BLOCKS).toArrow().to_batches():
+        blocks, visits, changes = unpacked(batch)
+        mixed.visits.reshape(shape[:2])[blocks] += visits
+        mixed.weights.reshape(shape)[blocks] += changes
     shared.release()
-    rows, weights, visits = mixed["row"].to_numpy(), start.weights.copy(), start.visits.copy()
-    for slot, name in enumerate(columns):
-        weights[rows, slot] += mixed[name].to_numpy()
-    visits[rows] += mixed["visits"].to_numpy()
-    return Softmaxes(weights, visits, start.mass)
+    return mixed
