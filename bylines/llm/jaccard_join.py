@@ -3,9 +3,11 @@
 1. Documents with the same set of n-grams are merged, so any number of copies is one set.
 2. The band hashes of the sets are shuffled. Sets that share one form a bucket of candidates.
 3. Buckets that overlap choose a common home, so that a text travels about once, not once a band.
-4. A home compares its candidates on their full sets. A large home is cut into tiles.
-5. A tile returns one row for each set, with its links counted and one link that keeps the tile's
-   groups connected. Pairs never become rows, so near copies cost no more rows than other texts.
+4. In a large home, the sets close to its most typical one form a core. Jaccard distance is a
+   metric, so these are all linked to each other, and a mass of near copies needs no pairs at all.
+5. All other candidates are compared on their full sets, in tiles of a bounded size.
+6. A tile returns one row for each set, with its links counted and one link that keeps the tile's
+   groups connected. Pairs never become rows.
 """
 
 import math
@@ -15,10 +17,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bylines.llm.batches import map_texts, readable
+from bylines.llm.batches import map_texts, readable, text_pieces
 from bylines.llm.frames import ids_and_texts, join_side, row_key, whole_row, without_repeats
 from bylines.llm.hashing import mix
 from bylines.llm.minhash import Banding
@@ -28,7 +30,6 @@ from bylines.operators.components import connected_components, smallest_reachabl
 from bylines.operators.joins import lookup, spread
 from bylines.sources.scratch import materialize, materialize_columns
 
-_LINKS = "set_id long, links long, max_jaccard double, anchor long"
 _SETS_PER_BLOCK = 1024
 _EDGES_PER_TASK = 500_000
 
@@ -61,48 +62,37 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """For each row of ``docs``: ``doc_id``, ``class_id``, ``class_size`` and ``n_links``.
 
     A class is a connected group of linked documents, and is named by its smallest id. ``n_links``
-    counts the other rows that the document itself is linked to, and ``max_jaccard`` is the highest
-    similarity among those, or null. A text of fewer words than an n-gram is one n-gram, so all
-    null and blank texts are copies of each other. Repeated rows are copies too. Null ids take part,
-    but name no class. Further columns are ignored, and an empty table gives an empty result.
+    counts the other rows that the document itself is linked to. A text of fewer words than an
+    n-gram is one n-gram, so all null and blank texts are copies of each other. Repeated rows are
+    copies too. Null ids take part, but name no class. Further columns are ignored, and an empty
+    table gives an empty result.
     """
-    sketches, classes = _classes_of_sets(ids_and_texts(docs), similarity)
-    joined = lookup(sketches.select("doc_id", "set_id"), classes, ["set_id"])
-    return joined.select(
+    # Two sets that are each half the allowed distance from a third are within it of each other.
+    closeness = (1 + similarity.threshold) / 2
+    sketches, classes = _classes_of_sets(ids_and_texts(docs), similarity, closeness)
+    return lookup(sketches.select("doc_id", "set_id"), classes, ["set_id"]).select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        "max_jaccard",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs``, with all columns, cut down to one row for each class: that of its smallest id."""
-    sketches, classes = _classes_of_sets(ids_and_texts(docs), similarity)
+    # Where no links are counted, being linked to a core's pivot is enough to belong to it.
+    sketches, classes = _classes_of_sets(ids_and_texts(docs), similarity, similarity.threshold)
     grouped = lookup(sketches.select("row_key", "set_id"), classes, ["set_id"], "inner")
     losers = join_side(grouped.where("row_key != keeper").select("row_key").distinct())
     kept = lookup(docs.select(whole_row(), row_key()), losers, ["row_key"], "anti")
     return without_repeats(kept, grouped.where("row_key = keeper")).select("row.*")
 
 
-def _classes_of_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _classes_of_sets(
+    docs: DataFrame, similarity: Similarity, closeness: float
+) -> tuple[DataFrame, DataFrame]:
     """Each row's ``set_id``, and the class of every set that has a copy or a link."""
-    banding = similarity.banding
-
-    def sketch(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for sets in map(similarity.sets, pieces):
-            bands = banding.band_hashes(sets).ravel()
-            yield to_structs(
-                set_id=sums(mix(sets.hashes), sets.offsets),
-                size=sets.lengths,
-                bands=to_lists(bands, np.arange(len(sets.offsets)) * banding.bands),
-            )
-
-    sketched = map_texts("text", sketch, "set_id long, size long, bands array<long>")
-    sketches = materialize_columns(
-        docs.select("doc_id", row_key(), sketched.alias("set")).select("doc_id", "row_key", "set.*")
-    )
+    sketches = _sketches(docs, similarity)
     # Ordered structs put the smallest id first, and null ids last.
     first = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")
     sets = materialize_columns(
@@ -110,14 +100,15 @@ def _classes_of_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame
             F.count("*").alias("copies"), F.min(first).alias("first")
         )
     )
-    links = materialize(_verified_links(docs, sketches, sets, similarity))
+    described = sets.select("set_id", "size", "copies", "first.row_key")
+    visits = join_side(lookup(described, join_side(_visits(sets)), ["set_id"], "inner"))
+    texts = without_repeats(docs.select(row_key(), "text"), sketches)
+    links = materialize(_links(visits, texts, similarity, closeness))
 
     # Few large partitions let the first pass of the component search settle nearly everything.
     edges = links.select("set_id", "anchor").coalesce(links.count() // _EDGES_PER_TASK + 1)
     components = connected_components(edges).select(F.col("node").alias("set_id"), "component")
-    totals = links.groupBy("set_id").agg(
-        F.sum("links").alias("links"), F.max("max_jaccard").alias("max_jaccard")
-    )
+    totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     members = materialize(
         lookup(sets.drop("size", "bands"), join_side(totals.join(components, "set_id")), ["set_id"])
         .where("copies > 1 OR links IS NOT NULL")
@@ -132,63 +123,121 @@ def _classes_of_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame
         F.col("head.row_key").alias("keeper"),
         "class_size",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.when(F.col("copies") > 1, 1.0).otherwise(F.col("max_jaccard")).alias("max_jaccard"),
     )
     return sketches, join_side(classes)
 
 
+def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    banding = similarity.banding
+
+    def sketch(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sets in map(similarity.sets, pieces):
+            bands = banding.band_hashes(sets).ravel()
+            yield to_structs(
+                set_id=sums(mix(sets.hashes), sets.offsets),
+                size=sets.lengths,
+                bands=to_lists(bands, np.arange(len(sets.offsets)) * banding.bands),
+            )
+
+    sketched = map_texts("text", sketch, "set_id long, size long, bands array<long>")
+    return materialize_columns(
+        docs.select("doc_id", row_key(), sketched.alias("set")).select("doc_id", "row_key", "set.*")
+    )
+
+
 def _visits(sets: DataFrame) -> DataFrame:
     """Each set's homes, with the mask ``homed`` of the bands whose buckets are compared there.
 
     A set points to the smallest set that it shares a bucket with, and a bucket's home is the
-    smallest that any of its sets points to.
+    smallest that any of its sets points to. ``company`` adds up the sizes of those buckets.
     """
     members = sets.select("set_id", F.posexplode("bands").alias("band", "bucket"))
-    leaders = members.groupBy("bucket").agg(
-        F.min("set_id").alias("leader"), F.max("set_id").alias("last")
-    )
-    leaders = join_side(leaders.where("leader < last").drop("last"))
-    shared = materialize(lookup(members, leaders, ["bucket"], "inner"))
+    buckets = members.groupBy("bucket").agg(F.expr("min(set_id) leader"), F.expr("count(*) n"))
+    shared = materialize(lookup(members, join_side(buckets.where("n > 1")), ["bucket"], "inner"))
     pointers = join_side(shared.groupBy("set_id").agg(F.min("leader").alias("pointer")))
     pointing = lookup(shared, pointers, ["set_id"])
     homes = pointing.groupBy("bucket").agg(F.min("pointer").alias("home"))
     return (
         lookup(shared, join_side(homes), ["bucket"])
         .groupBy("home", "set_id")
-        .agg(F.expr("bit_or(shiftleft(1L, band))").alias("homed"))
+        .agg(F.expr("bit_or(shiftleft(1L, band))").alias("homed"), F.sum("n").alias("company"))
     )
 
 
-def _verified_links(
-    docs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: Similarity
+def _links(
+    visits: DataFrame, texts: DataFrame, similarity: Similarity, closeness: float
 ) -> DataFrame:
+    """Rows whose ``links`` add up to those of a ``set_id``, with an ``anchor`` in its class."""
+    visitors = lookup(texts, visits, ["row_key"], "inner")
+    pivot = F.max(F.struct("company", "set_id"))["set_id"].alias("set_id")
+    homes = visits.groupBy("home").agg(pivot, _blocks(similarity, F.lit(True)).alias("blocks"))
+    pivots = join_side(homes.where("blocks > 1").drop("blocks"))
+    if pivots.isEmpty():
+        whole = {"core": F.lit(None).cast("long"), "outer": F.lit(1), "inner": F.lit(0)}
+        return _tile_links(visitors.withColumns(whole), similarity)
+
+    visitors = materialize_columns(visitors)
+    cores = join_side(_cores(visitors, pivots, similarity, closeness))
+    totals = cores.groupBy("core").agg(F.expr("sum(copies) total"), F.expr("min(set_id) anchor"))
+    core_links = lookup(cores, totals, ["core"]).selectExpr("set_id", "total - copies", "anchor")
+
+    visitors = lookup(visitors, cores.drop("copies"), ["set_id"])
+    sides = {"outer": F.expr("NOT core <=> home"), "inner": F.expr("core <=> home")}
+    grids = visitors.groupBy("home").agg(*(_blocks(similarity, sides[s]).alias(s) for s in sides))
+    return _tile_links(lookup(visitors, join_side(grids), ["home"]), similarity).union(core_links)
+
+
+def _blocks(similarity: Similarity, counts: Column) -> Column:
+    """An aggregate: the number of blocks that the sets which count need."""
+    load = F.greatest("size", F.lit(similarity.block_ngrams // _SETS_PER_BLOCK))
+    blocks = F.ceil(F.sum(F.when(counts, load).otherwise(0)) / similarity.block_ngrams)
+    return F.least(blocks, F.count_if(counts))
+
+
+def _cores(
+    visitors: DataFrame, pivots: DataFrame, similarity: Similarity, closeness: float
+) -> DataFrame:
+    """The sets that reach ``closeness`` with a home's pivot, and one such home as ``core``."""
+
+    def close_to_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_pieces(batches):
+            for home in piece["home"].unique():
+                rows = piece.filter(pc.equal(piece["home"], home))
+                sets = similarity.sets(rows["text"])
+                pivot = similarity.sets(readable(rows["pivot"][:1])).hashes
+                nearest = pivot.take(np.searchsorted(pivot, sets.hashes), mode="clip")
+                common = sums(nearest == sets.hashes, sets.offsets)
+                is_close = common / (sets.lengths + len(pivot) - common) >= closeness
+                yield rows.select(["set_id", "copies", "home"]).filter(is_close)
+
+    texts = lookup(visitors, pivots, ["home", "set_id"], "semi").selectExpr("home", "text pivot")
+    return (
+        lookup(visitors, texts.hint("merge"), ["home"], "inner")
+        .mapInArrow(close_to_pivot, "set_id long, copies long, home long")
+        .groupBy("set_id", "copies")
+        .agg(F.min("home").alias("core"))
+    )
+
+
+def _tile_links(visitors: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair each of a home's ``outer`` blocks with all its blocks, of which the core's come last."""
     banding = similarity.banding
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, similarity, banding)
 
-    described = sets.select("set_id", "size", "copies", "first.row_key")
-    visits = join_side(lookup(described, join_side(_visits(sets)), ["set_id"], "inner"))
-    load = F.greatest(F.col("size") / similarity.block_ngrams, F.lit(1 / _SETS_PER_BLOCK))
-    blocks = F.least(F.ceil(F.sum(load)), F.count("*")).alias("blocks")
-    large_homes = join_side(visits.groupBy("home").agg(blocks).where("blocks > 1"))
-
-    texts = without_repeats(docs.select(row_key(), "text"), sketches)
-    tiles = (
-        lookup(lookup(texts, visits, ["row_key"], "inner"), large_homes, ["home"])
-        .fillna(1, "blocks")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            *("home", "set_id", "copies", "homed", "text"),
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            (F.col("block") <= F.col("other")).alias("is_left"),
-            (F.col("block") >= F.col("other")).alias("is_right"),
-        )
+    placed = visitors.where("outer > 0").selectExpr(
+        "*",
+        "IF(core = home, outer + pmod(set_id, inner), pmod(set_id, outer)) AS block",
+        "explode(sequence(0, IF(core = home, outer, outer + inner) - 1)) AS other",
+    )
+    tiles = placed.selectExpr(
+        *("home", "set_id", "copies", "homed", "core", "text"),
+        *("least(block, other) AS low", "greatest(block, other) AS high"),
+        *("block <= other AS is_left", "block >= other AS is_right"),
     )
-    tile = ["home", "low", "high"]
-    return spread(tiles, *tile).groupBy(*tile).applyInArrow(verify, _LINKS)
+    grouped = spread(tiles, "home", "low", "high").groupBy("home", "low", "high")
+    return grouped.applyInArrow(verify, "set_id long, links long, anchor long")
 
 
 def _verify_tile(tile: pa.Table, similarity: Similarity, banding: Banding) -> pa.Table:
@@ -196,6 +245,8 @@ def _verify_tile(tile: pa.Table, similarity: Similarity, banding: Banding) -> pa
     sets = similarity.sets(readable(tile["text"].combine_chunks()))
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
     is_due = _first_meet_here(banding.band_hashes(sets), tile["homed"].to_numpy(), left, right)
+    cores, has_core = tile["core"].fill_null(0).to_numpy(), tile["core"].is_valid().to_numpy()
+    is_due &= ~((cores[left, None] == cores[right]) & has_core[left, None] & has_core[right])
     common = _intersection_sizes(sets, left, right)
     jaccard = common / (sets.lengths[left, None] + sets.lengths[right] - common)
     is_link = is_due & (jaccard >= similarity.threshold)
@@ -203,16 +254,11 @@ def _verify_tile(tile: pa.Table, similarity: Similarity, banding: Banding) -> pa
         is_link = np.triu(is_link, 1)
 
     ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
-    links, best = np.zeros(len(ids), np.int64), np.zeros(len(ids))
-    linked_jaccard = jaccard * is_link
+    links, ends = np.zeros(len(ids), np.int64), np.nonzero(is_link)
     links[left] += is_link @ copies[right]
     links[right] += copies[left] @ is_link
-    best[left] = linked_jaccard.max(axis=1, initial=0)
-    best[right] = np.maximum(best[right], linked_jaccard.max(axis=0, initial=0))
-    ends = np.nonzero(is_link)
     anchors = ids[smallest_reachable(left[ends[0]], right[ends[1]], len(ids))]
-    columns = {"set_id": ids, "links": links, "max_jaccard": best, "anchor": anchors}
-    return pa.table({name: values[links > 0] for name, values in columns.items()})
+    return pa.table({"set_id": ids, "links": links, "anchor": anchors}).filter(links > 0)
 
 
 def _first_meet_here(

@@ -1,9 +1,11 @@
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from bylines.llm import jaccard_join
 from bylines.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
 from bylines.llm.minhash import Banding, min_hashes
 from bylines.llm.words import Hashed
@@ -13,17 +15,13 @@ from tests.support.comparison import tuples
 
 def brute_force(texts: list[str]) -> list[tuple]:
     sets = [set(ngrams(split(text.lower()), 5)) for text in texts]
-    classes, similarities = list(range(len(texts))), [[] for _ in texts]
+    classes, links = list(range(len(texts))), Counter()
     for a, b in itertools.combinations(range(len(texts)), 2):
-        if (jaccard := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.8:
-            similarities[a].append(jaccard)
-            similarities[b].append(jaccard)
+        if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8:
+            links.update([a, b])
             low, high = sorted([classes[a], classes[b]])
             classes = [low if name == high else name for name in classes]
-    return [
-        (i, classes[i], classes.count(classes[i]), len(links), max(links, default=None))
-        for i, links in enumerate(similarities)
-    ]
+    return [(i, name, classes.count(name), links[i]) for i, name in enumerate(classes)]
 
 
 @pytest.mark.parametrize("block_ngrams", [Similarity().block_ngrams, 2_000])
@@ -40,9 +38,18 @@ def test_classes_and_links_are_those_of_brute_force(spark, block_ngrams):
     texts += [chain[:9], [word.upper() for word in chain[:8]]]
     texts = [" ".join(text) for text in rng.sample(texts, len(texts))]
 
-    docs = documents(spark, list(enumerate(texts)))
-    found = jaccard_classes(docs, Similarity(block_ngrams=block_ngrams))
-    assert tuples(found) == brute_force(texts)
+    docs, expected = documents(spark, list(enumerate(texts))), brute_force(texts)
+    similarity = Similarity(block_ngrams=block_ngrams)
+    assert tuples(jaccard_classes(docs, similarity)) == expected
+    kept = tuples(drop_near_duplicates(docs, similarity), "doc_id")
+    assert kept == sorted({(class_id,) for _, class_id, _, _ in expected})
+
+
+def test_a_mass_of_close_copies_is_linked_without_comparing_any_pair(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_verify_tile", None)
+    template = " ".join(prose(random.Random(2), 200))
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"'{template} visitor ' || id AS text")
+    assert tuples(jaccard_classes(docs).drop("doc_id").distinct()) == [(0, 20_000, 19_999)]
 
 
 def test_odd_rows(spark):
