@@ -29,9 +29,9 @@ def vote_on_paths(pages: DataFrame, *, paths_per_host: int = 16) -> DataFrame:
     """The paths on which each ``host`` agrees, from pages with ``url`` and ``html``.
 
     A path of the ``kind`` "article" holds the main text: it has the host's most ``votes``, or is
-    the best on most pages that have it, as happens with a second layout. One of the kind
-    "template" repeats a few texts within many articles. Each kind has up to ``paths_per_host``,
-    in the order of ``rank``.
+    the best on most of several pages that have it, as happens with a second layout. One of the
+    kind "template" repeats a few texts within many articles. Each kind has up to
+    ``paths_per_host``, in the order of ``rank``.
     """
     ballots = pages.select(_host(), _html()).mapInArrow(
         _ballots, "host string, path_hash long, path string, text long, article long, share double"
@@ -56,7 +56,7 @@ def vote_on_paths(pages: DataFrame, *, paths_per_host: int = 16) -> DataFrame:
     is_template = F.col("articles") >= _ARTICLES_PER_TEMPLATE_TEXT * F.col("texts")
     articles = leading(tally.where(~is_template & (F.col("votes") > 0)), "article", "votes")
     templates = leading(tally.where(is_template), "template", "articles")
-    agreed = articles.where("rank = 1 OR 2 * votes > texts").union(templates)
+    agreed = articles.where("rank = 1 OR texts > 1 AND 2 * votes > texts").union(templates)
     return agreed.select("host", "kind", "rank", "path", "path_hash", "votes")
 
 
@@ -116,22 +116,23 @@ def _ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _page_ballots(page: Page) -> Iterator[dict]:
-    """The nominees with their share of the best score, and the named boxes within each."""
+    """The nominees with their share of the best score, and the named boxes within each.
+
+    Each stands under its exact and its general path, so the votes show which of them is stable.
+    """
 
     def checksum(container: Container) -> int:
         return zlib.crc32("\n".join(page.lines(container)).encode())
 
-    nominees, boxes = _nominees(page), [box for box in page.containers if "." in box.step]
+    nominees = _nominees(page)
+    boxes = [box for box in page.containers if box.score and box.steps[0] != box.tag]
     for nominee in nominees:
-        article = checksum(nominee)
-        for container in [nominee, *(box for box in boxes if box.score and box.parent is nominee)]:
-            yield {
-                "path_hash": container.path,
-                "path": container.spelled_path(),
-                "text": checksum(container),
-                "article": article,
-                "share": nominee.score / nominees[0].score if container is nominee else 0.0,
-            }
+        article, share = checksum(nominee), nominee.score / nominees[0].score
+        for box in [nominee, *(box for box in boxes if box.parent is nominee)]:
+            ballot = {"text": checksum(box), "article": article, "share": share * (box is nominee)}
+            for level, path in enumerate(dict.fromkeys(box.paths)):
+                if box is nominee or box.steps[level] != box.tag:
+                    yield {"path_hash": path, "path": box.spelled_path(level), **ballot}
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,14 +147,17 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _main_text(page: Page, article_paths: list[int]) -> tuple[str, str | None]:
-    agreed = [box for box in page.containers if box.score and box.path in article_paths]
-    agreed.sort(key=lambda box: (article_paths.index(box.path), -box.score))
-    if not (choices := agreed or _nominees(page)):
+    ranks = {path: rank for rank, path in enumerate(article_paths)}
+
+    def standing(box: Container) -> tuple[list[int], float]:
+        return sorted(ranks.get(path, len(ranks)) for path in box.paths), -box.score
+
+    if not (choices := [box for box in reversed(page.containers) if box.score]):
         return "", None
-    best = choices[0]
+    best = min(choices, key=standing)
     # An article can go on in like siblings. Nameless siblings may be anything.
-    is_split = "." in best.step or best.tag == "section"
-    parts = [box for box in page.containers if box.parent is best.parent and box.path == best.path]
-    parts = parts if is_split else [best]
+    parts = [best]
+    if best.steps[0] != best.tag or best.tag == "section":
+        parts = [b for b in page.containers if b.parent is best.parent and b.steps == best.steps]
     lines = page.headline_before(parts[0]) + [line for part in parts for line in page.lines(part)]
     return "\n".join(lines), best.spelled_path()

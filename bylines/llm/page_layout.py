@@ -4,10 +4,11 @@ Broken markup is read as far as it goes: stray end tags are ignored, and open el
 element around them or with the page.
 """
 
+import itertools
 import re
 import zlib
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Set
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -20,8 +21,10 @@ _MARKUP = re.compile(
            | [!?/][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MACHINE_MADE = re.compile(r"\d[a-z]", re.IGNORECASE)
 
 # Elements that structure a text, elements that lay out a page, and elements that hold no article.
 _TEXT_TAGS = frozenset(
@@ -35,7 +38,7 @@ _BARRED_TAGS = frozenset("nav aside footer menu dialog button select label audio
 # The open elements that a start tag ends. Any element that is not inline also ends a paragraph.
 _ENDED_BY = dict(li="li", dt="dt dd", dd="dt dd", td="td th", th="td th", tr="td th tr")
 
-# Words in a class, id or role that announce something other than the article.
+# Words in a class, id or role, and opening lines, that announce something other than the article.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner
     nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar topbar skip
@@ -44,11 +47,14 @@ _FURNITURE_WORDS = frozenset(
     share sharing social tags byline meta
     cookie cookies consent gdpr notice alert popup modal overlay dialog paywall
     newsletter subscribe signup login search form
-    comment comments reply replies respond responses discussion disqus""".split()
+    comment comments commentlist reply replies respond responses discussion disqus""".split()
 )
-# First words of a class that describes a state of the page, and of one for a part of the article.
+_FURNITURE_CAPTION = re.compile(
+    r"[\d\W]*((reader )?comments?|replies|leave a (reply|comment)|advertisement|sponsored)[\d\W]*",
+    re.IGNORECASE,
+)
+# First words of a class that describes a state of the page rather than the element.
 _STATE_WORDS = frozenset("has with no is tag category".split())
-_ARTICLE_WORDS = frozenset("article entry post story content".split())
 
 # What a container inherits from a layout child of several blocks, and its bonus for a headline.
 _INHERITED_SHARE = 0.4
@@ -56,33 +62,34 @@ _HEADLINE_BONUS = 3
 _SHORT_TEXT = 120
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Container:
     """An element, holding the blocks from ``first`` up to ``end``.
 
-    ``step`` is its tag and classes without those that have digits, which differ from page to page.
-    ``path`` hashes all steps from the root down to it.
+    Of its two ``steps``, the exact one is its tag with its id and classes. The general one lacks
+    the names with digits, which often differ from page to page. ``paths`` hash either kind of step
+    from the root down to it. ``marks`` are the furniture words in its names.
     """
 
     tag: str
-    step: str
     parent: "Container | None"
     first: int
+    steps: tuple[str, str]
+    paths: tuple[int, ...] = (0, 0)
     end: int = 0
-    path: int = 0
+    marks: Set[str] = frozenset()
     in_article: bool = False
     is_barred: bool = False
-    is_suspect: bool = False
     is_dropped: bool = False
     has_lead: bool = False
     prose: int = 0
     linked: int = 0
     score: float = 0.0
 
-    def spelled_path(self) -> str:
+    def spelled_path(self, level: int = -1) -> str:
         steps, container = [], self
         while container:
-            steps.append(container.step)
+            steps.append(container.steps[level])
             container = container.parent
         return ">".join(reversed(steps))
 
@@ -96,43 +103,61 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The ``containers`` and ``blocks`` of a page, both in page order.
+    """The ``containers`` of a page, in page order, with their scores.
 
-    Containers are dropped, with all that is in them, if their tag or name marks them as furniture,
-    if they are mostly links, or if their path is among ``template_paths``.
+    Containers are dropped, with all that is in them, if their tag, name or caption marks them as
+    furniture, if they are mostly links, or if their path is among ``template_paths``.
     """
 
-    def __init__(self, html: str, template_paths: Collection[int] = ()):
-        self.containers, self.blocks = _read(html)
-        self._drop_furniture(template_paths)
-        self._kept_before = [0]
-        for block in self.blocks:
-            self._kept_before.append(self._kept_before[-1] + (not block.container.is_dropped))
-        self._kept = [block for block in self.blocks if not block.container.is_dropped]
+    def __init__(self, html: str, template_paths: Iterable[int] = ()):
+        self.containers, blocks = _read(html)
+        self._titled = _heading_in_title(html, blocks)
+        self._drop_furniture(blocks, set(template_paths))
+        self._kept = [block for block in blocks if not block.container.is_dropped]
+        is_kept = (not block.container.is_dropped for block in blocks)
+        self._kept_before = list(itertools.accumulate(is_kept, initial=0))
         self._score()
 
     def lines(self, container: Container) -> list[str]:
         """The texts of the blocks that are left in ``container``."""
-        first, end = self._kept_before[container.first], self._kept_before[container.end]
-        return [block.text for block in self._kept[first:end]]
+        return [block.text for block in self._kept[slice(*self._bounds(container))]]
 
     def headline_before(self, container: Container) -> list[str]:
-        """The main heading just before a container that does not begin with one, if any."""
-        first = self._kept_before[container.first]
+        """The headline just before a container that does not begin with one, if any."""
+        first, _ = self._bounds(container)
         earlier = self._kept[max(first - 2, 0) : first]
-        return [] if self._has_headline(container) else _headline(reversed(earlier))
+        return [] if self._has_headline(container) else self._headline(reversed(earlier))
 
-    def _has_headline(self, container: Container) -> bool:
-        first, end = self._kept_before[container.first], self._kept_before[container.end]
-        return bool(_headline(self._kept[first : min(first + 3, end)]))
+    def _bounds(self, container: Container) -> tuple[int, int]:
+        return self._kept_before[container.first], self._kept_before[container.end]
 
-    def _drop_furniture(self, template_paths: Collection[int]) -> None:
+    def _has_headline(self, container: Container) -> bool:
+        first, end = self._bounds(container)
+        return bool(self._headline(self._kept[first : min(first + 3, end)]))
+
+    def _headline(self, blocks: Iterable[Block]) -> list[str]:
+        """The heading in the title, else any main one, unless more than a byline comes first."""
+        for block in blocks:
+            if block is self._titled or not self._titled and block.container.tag == "h1":
+                return [block.text]
+            if len(block.text) > _SHORT_TEXT:
+                break
+        return []
+
+    def _drop_furniture(self, blocks: list[Block], template_paths: set[int]) -> None:
         root, *others = self.containers
-        for block in self.blocks:
+        for block in blocks:
             block.container.prose += len(block.text) - block.linked
             block.container.linked += block.linked
+            block.container.has_lead |= block is self._titled
         for child in reversed(others):
-            if not child.is_barred and (child.has_lead or not child.is_suspect):
+            if child.tag in _LAYOUT_TAGS and child.first < child.end:
+                opening = blocks[child.first]
+                if len(opening.text) < _SHORT_TEXT and _FURNITURE_CAPTION.fullmatch(opening.text):
+                    child.marks |= {"caption"}
+                if child.in_article or opening is self._titled:
+                    child.marks -= {"header"}
+            if not child.is_barred and (child.has_lead or not child.marks):
                 child.parent.prose += child.prose
                 child.parent.linked += child.linked
                 child.parent.has_lead |= child.has_lead
@@ -144,39 +169,47 @@ class Page:
             child.is_dropped = (
                 child.parent.is_dropped
                 or child.is_barred
-                or (child.is_suspect and not wraps_page)
+                or bool(child.marks and not wraps_page)
                 or (is_menu and child.prose < _SHORT_TEXT)
-                or child.path in template_paths
+                or not template_paths.isdisjoint(child.paths)
             )
 
     def _score(self) -> None:
-        """Prose counts fully for the container that lays it out, and less for those around it."""
+        """Prose counts fully for the container that lays it out, and less for those around it.
+
+        The bonus goes from the headline outwards only until it reaches a text of some paragraphs.
+        """
         for block in self._kept:
             block.container.score += len(block.text) - block.linked
+        around_article: set[Container | None] = set()
         for child in reversed(self.containers):
+            first, end = self._bounds(child)
             if parent := child.parent:
-                blocks = self._kept_before[child.end] - self._kept_before[child.first]
                 is_text = child.tag in _TEXT_TAGS or parent.in_article
-                is_paragraph = blocks == 1 and child.step == "div" and parent.parent
+                is_paragraph = end - first == 1 and child.steps[0] == "div" and parent.parent
                 parent.score += child.score * (1 if is_text or is_paragraph else _INHERITED_SHARE)
-            if child.tag in _TEXT_TAGS:
+            if child.tag in _TEXT_TAGS or not child.score:
                 child.score = 0.0
+            elif child.tag != "article" and child in around_article:
+                around_article.add(parent)
             elif child.tag == "article" or self._has_headline(child) or self.headline_before(child):
+                if end - first > 2 and child.score > 2 * _SHORT_TEXT:
+                    around_article.add(parent)
                 child.score *= _HEADLINE_BONUS
 
 
-def _headline(blocks: Iterable[Block]) -> list[str]:
-    """The first main heading, unless more than a date or a byline comes before it."""
-    for block in blocks:
-        if block.container.tag == "h1":
-            return [block.text]
-        if len(block.text) > _SHORT_TEXT:
-            break
-    return []
+def _heading_in_title(html: str, blocks: list[Block]) -> Block | None:
+    """The heading that makes up most of the page's title, which may be cut off or name the site."""
+    found = _TITLE.search(html)
+    if not (title := found and " ".join(unescape(found[1]).split())):
+        return None
+    headings = (block for block in blocks if block.container.tag in ("h1", "h2", "h3"))
+    alike = (h for h in headings if h.text.startswith(title) or h.text in title)
+    return next((heading for heading in alike if 2 * len(heading.text) > len(title)), None)
 
 
 def _read(html: str) -> tuple[list[Container], list[Block]]:
-    containers, blocks = [Container("body", "body", None, 0)], []
+    containers, blocks = [Container("body", None, 0, ("body", "body"))], []
     stack, open_tags, fragments, linked, in_link = containers[:], Counter(), [], 0, False
 
     def end_block() -> None:
@@ -214,42 +247,36 @@ def _read(html: str) -> tuple[list[Container], list[Block]]:
             end_block()
         elif tag == "a":
             in_link = not is_end and "href" in attributes.lower()
-        elif tag in ("span", "ins", "small"):
-            is_furniture = attributes and any(_marks(tag, _attributes(attributes), stack[-1]))
-            muted_by = None if is_end and tag == muted_by else muted_by or (is_furniture and tag)
+        elif is_end:
+            muted_by = None if tag == muted_by else muted_by
+        elif attributes and not muted_by and tag in ("span", "ins", "small"):
+            inline = _container(tag, attributes, stack[-1], len(blocks))
+            muted_by = tag if (inline.is_barred or inline.marks) and not open_tags["pre"] else None
     end_block()
     while stack:
         end_element()
     return containers, blocks
 
 
-def _attributes(source: str) -> dict[str, str]:
-    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
-
-
 def _container(tag: str, attribute_source: str, parent: Container, first: int) -> Container:
-    container = Container(tag, tag, parent, first, has_lead=tag in ("h1", "main"))
-    if attribute_source or tag not in _TEXT_TAGS:
-        attributes = _attributes(attribute_source)
-        names = attributes.get("class", "").split()
-        classes = {name for name in names if not re.search(r"\d", name)}
-        container.step = ".".join([tag, *sorted(classes)])
-        container.is_barred, container.is_suspect = _marks(tag, attributes, parent)
-    container.path = zlib.crc32(f">{container.step}".encode(), parent.path)
+    container = Container(tag, parent, first, (tag, tag), is_barred=tag in _BARRED_TAGS)
+    # An article within an article is a reply to it.
+    words = {"reply" if tag == "article" and parent.in_article else tag}
+    if attribute_source:
+        found = _ATTRIBUTE.findall(attribute_source)
+        attributes = {name.lower(): "".join(values) for name, *values in found}
+        ids, classes, roles = (attributes.get(key, "").split() for key in ("id", "class", "role"))
+        names = [*(f"#{name}" for name in ids), *(f".{name}" for name in sorted(classes))]
+        general = itertools.filterfalse(re.compile(r"\d").search, names)
+        container.steps = "".join([tag, *names]), "".join([tag, *general])
+        for name in itertools.filterfalse(_MACHINE_MADE.search, ids + classes + roles):
+            parts = [word.lower() for word in _NAME_WORD.findall(name)]
+            words.update(parts if _STATE_WORDS.isdisjoint(parts[:1]) else ())
+        style = attributes.get("style", "").replace(" ", "").lower()
+        container.is_barred |= "hidden" in attributes or "display:none" in style
+    steps = (f">{step}".encode() for step in container.steps)
+    container.paths = tuple(map(zlib.crc32, steps, parent.paths))
+    container.marks = words & _FURNITURE_WORDS
+    container.has_lead = tag in ("h1", "main")
     container.in_article = parent.in_article or tag == "article"
     return container
-
-
-def _marks(tag: str, attributes: dict[str, str], parent: Container) -> tuple[bool, bool]:
-    """Whether an element is surely furniture, and whether its name suggests so."""
-    words = {tag}
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-        first, *rest = [word.lower() for word in _NAME_WORD.findall(name)] or [""]
-        if first not in _STATE_WORDS:
-            words.update([first, *rest])
-    if parent.in_article or parent.tag == "main" or words & _ARTICLE_WORDS:
-        words.discard("header")
-    style = attributes.get("style", "").replace(" ", "").lower()
-    is_hidden = "hidden" in attributes or "display:none" in style
-    is_reply = tag == "article" and parent.in_article
-    return tag in _BARRED_TAGS or is_hidden, is_reply or not words.isdisjoint(_FURNITURE_WORDS)

@@ -23,6 +23,13 @@ LAYOUTS = {
         <div class="qc"><h1>{title}</h1>{body}<div class="qd">Try our app today.</div></div>
         <div class="qe"><div><b>Ann</b><p>{noise}</p></div>
         <div><b>Bo</b><p>{noise}</p></div></div>""",
+    "machine-made": """<title>{title} | Site</title><div class="x1"><h1>Site</h1></div>
+        <div class="x2"><div class="x3"><p>{noise}</p></div><div class="x4ad"><h2>{title}</h2>{body}
+        <div>Advertisement<br>{noise}</div></div><div class="x5"><ol><li>{noise} {noise}</ol></div>
+        <div class="x6"><h3>1 Comment</h3><p>{long}</p></div></div>""",
+    "split": """<title>{title}</title><div id="top">{menu}</div><div id="story-{number}"><header>
+        <h1>{title}</h1></header><div class="part">{opening}</div><div class="promo">{long}</div>
+        <div class="part">{rest}</div></div><div id="end"><p>{noise}</p></div>""",
     "table": """<table><tr><td colspan=2>{menu}<tr><td>{menu}<p>{noise}<td><h1>{title}</h1>{body}
         <tr><td>{noise}</table>""",
 }
@@ -45,9 +52,10 @@ def test_the_article_is_found_in_every_layout(spark):
     for number in range(12 * len(LAYOUTS)):
         host, layout = list(LAYOUTS.items())[number % len(LAYOUTS)]
         title, paragraphs = sentence(5), [sentence(25) for _ in range(rng.randint(1, 5))]
-        body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        opening, *others = (f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        parts = {"opening": opening, "rest": "".join(others), "body": "".join([opening, *others])}
         furniture = {"menu": menu, "notice": notice, "noise": sentence(12), "long": sentence(300)}
-        html = layout.format(title=title, body=body, number=number, **furniture)
+        html = layout.format(title=title, number=number, **parts, **furniture)
         rows.append((number, f"https://{host}.example/{number}", html))
         expected.append((number, "\n".join([title, *paragraphs])))
     assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
