@@ -167,8 +167,10 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    system, path = fs.FileSystem.from_uri(location if ":" in location else Path(location).resolve())
-    return fs.LocalFileSystem(use_mmap=True) if system.type_name == "local" else system, path
+    """The pyarrow file system and path of a location that is spelled as for Hadoop."""
+    if "://" in location and not location.startswith("file:"):
+        return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    return fs.LocalFileSystem(use_mmap=True), str(Path(location.removeprefix("file:")).resolve())
 
 
 def _encoded(

@@ -5,7 +5,9 @@ the last return rows of ``docs`` with all their columns. Nulls, empty and very l
 rows and empty tables are treated as the stage's operator describes.
 """
 
+import argparse
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ from bylines.llm.mixing import mix_sources
 from bylines.llm.recipe import cyclic_weights, export_tokens
 from bylines.llm.tables import read_table
 from bylines.llm.toxicity import drop_toxic, fit_toxicity
+from bylines.session import build_session
 from bylines.sources.scratch import materialize_columns, scratch_folder
 
 
@@ -38,12 +41,14 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return mix_sources(docs, cyclic_weights(docs))
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row's token ids to a new shared folder, and return its place and checksum.
+def write_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write every row's token ids to a new shared ``folder``, and return its place and checksum.
 
     A repeated row is written each time, and a null text as just the end id. The folder is logged.
     """
-    folder = scratch_folder(spark)
+    folder = folder or scratch_folder(spark)
     logging.getLogger(__name__).info("Writing token files to %s.", folder)
     return export_tokens(docs, folder)
 
@@ -57,9 +62,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all ``STAGES`` to ``documents``. Each result is written as Parquet and read again.
+
+    The token files go to ``token_folder``, and without one to the session's shared scratch folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_columns(stage(spark, docs, sf_dir))
+        options = {"folder": token_folder} if stage is write_token_files else {}
+        docs = materialize_columns(stage(spark, docs, sf_dir, **options))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how much it has written."""
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("--data", required=True, help="the folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="a new folder for the token files")
+    options = parser.parse_args(arguments)
+    written = run(SparkSession.getActiveSession() or build_session(), options.data, options.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

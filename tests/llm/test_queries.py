@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from bylines.llm import queries, recipe, sql
 from bylines.llm.tables import read_table, tokenizer_file
+from bylines.llm.token_files import read_tokens
 from bylines.sources.raw import source_path
 from tests.llm.corpus import documents, edited, prose, split
 from tests.support.background import running
@@ -142,6 +143,7 @@ def test_each_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path):
     texts = [*clean, *(["blarg", *prose(rng, 99)] for _ in range(20))]
     texts += [clean[0], edited(rng, clean[1], 1), prose(rng, 80) + item]
     rows = [(i, " ".join(text), None, "a" if i < 50 else None) for i, text in enumerate(texts)]
+    rows[60] = (60, "blarg " * 200_000, None, None)
     rows += [rows[2], (90, None, None, None), (91, "", None, None), (None, rows[3][1], None, "a")]
     labels = pa.table({"doc_id": range(75), "toxic": [0] * 60 + [1] * 15})
     pq.write_table(labels, source_path(folder, "labels"))
@@ -161,3 +163,8 @@ def test_each_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path):
     assert len(set(ids["mixing"][:30])) == 30
     assert ids["mixing"][30:] == sorted([*range(50, 60), 90] * 3)
     assert ids["token_output"] == ids["mixing"]
+
+    documents(spark, rows).write.parquet(source_path(folder, "documents"))
+    corpus_pipeline.main(["--data", folder, "--output", f"{folder}/token files"])
+    stored = tuples(read_tokens(spark, f"{folder}/token files"), "start", "doc_id")
+    assert stored == tuples(docs, "start", "doc_id")
