@@ -20,7 +20,8 @@ def candidates(articles: DataFrame, claims: DataFrame, profiles: DataFrame) -> D
     smallest distance over all articles. ``article_count`` is the number of articles on which the
     two match mutually, at any distance.
     """
-    mutual = materialize(_mutual_matches(_parties(articles, claims, profiles)))
+    needs_tiles = not articles.where(F.size("authors") > _NAMES_PER_TILE).isEmpty()
+    mutual = materialize(_mutual_matches(_parties(articles, claims, profiles), needs_tiles))
     support = mutual.groupBy("author_sid", "orcid_id").agg(
         F.min("distance").alias("distance"), F.count("*").alias("article_count")
     )
@@ -84,7 +85,7 @@ def _parties(articles: DataFrame, claims: DataFrame, profiles: DataFrame) -> Dat
     return materialize(printed.where("name != ''").union(registered))
 
 
-def _mutual_matches(parties: DataFrame) -> DataFrame:
+def _mutual_matches(parties: DataFrame, needs_tiles: bool) -> DataFrame:
     """Equal names are mutual, and rule out every other partner of both.
 
     So distances are needed only for the parties left over, and only if some are left on both sides
@@ -94,11 +95,14 @@ def _mutual_matches(parties: DataFrame) -> DataFrame:
         "article_doi", "NOT is_author AS is_author", "party AS other", "name AS other_name"
     )
     namesakes = others.withColumnRenamed("other_name", "name")
-    equal = materialize(lookup(parties, namesakes, [*_SIDE, "name"], "inner"))
+    equal = lookup(parties, namesakes, [*_SIDE, "name"], "inner")
     left_over = lookup(parties, equal, [*_SIDE, "party"], "anti")
     open_sides = left_over.selectExpr("article_doi", "NOT is_author AS is_author").distinct()
-    seekers = materialize(lookup(left_over, open_sides, _SIDE, "semi"))
-    compared = tiled_join(seekers, others, _SIDE, _NAMES_PER_TILE)
+    seekers = lookup(left_over, open_sides, _SIDE, "semi")
+    if needs_tiles:
+        compared = tiled_join(materialize(seekers), others, _SIDE, _NAMES_PER_TILE)
+    else:
+        compared = lookup(seekers, others, _SIDE, "inner")
     measured = compared.withColumn("distance", F.levenshtein("name", "other_name"))
     closest = best_with_ties(measured.drop("name", "other_name"), [*_SIDE, "party"], ["distance"])
     return (

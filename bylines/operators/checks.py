@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bylines.concurrency import side_by_side
 from bylines.operators.joins import lookup
 
 
@@ -110,12 +111,12 @@ def audit(rows: DataFrame, expected: Expectations, tables: Mapping[str, DataFram
 
     orphaned = [condition for (test, _), condition in broken.items() if test == "relationship"]
     conditions = ["true", " OR ".join(["false", *orphaned]), *broken.values()]
-    row_count, orphan_rows, *counts = marked.selectExpr(
-        *(f"count_if({condition})" for condition in conditions)
-    ).first()
+    by_row = marked.selectExpr(*(f"count_if({condition})" for condition in conditions))
+    scans = [by_row.first, lambda: _uniqueness_failures(rows, expected)]
+    outcomes = side_by_side(rows.sparkSession, lambda scan: scan(), scans)
+    (row_count, orphan_rows, *counts), (bad_keys, *repeats) = outcomes
 
     failed = dict(zip(broken, counts))
-    bad_keys, *repeats = _uniqueness_failures(rows, expected)
     failed["key", ", ".join(expected.key)] = bad_keys
     failed.update({("unique", column): n for column, n in zip(expected.unique, repeats)})
     findings = [

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bylines.operators.joins import broadcast_if_small, lookup
-from bylines.sources.scratch import materialize
+from bylines.sources.scratch import materialize_counted
 
 # One task sorts this many rows in well under a second. Only speed depends on the number.
 HOT_ROWS = 100_000
@@ -23,8 +23,8 @@ def mark_hot(rows: DataFrame, keys: DataFrame, hot_rows: int = HOT_ROWS) -> Data
     Without any hot key the column is a constant, so the plans for hot rows read nothing.
     """
     crowded = keys.groupBy(*keys.columns).count().where(F.col("count") > hot_rows)
-    hot = materialize(crowded.select(*keys.columns, F.lit(True).alias("is_hot")))
-    if (count := hot.count()) == 0:
+    hot, count = materialize_counted(crowded.select(*keys.columns, F.lit(True).alias("is_hot")))
+    if count == 0:
         return rows.withColumn("is_hot", F.lit(False))
     return lookup(rows, broadcast_if_small(hot, count), keys.columns).fillna({"is_hot": False})
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bylines.functions.arrays import constant_array
 from bylines.operators.joins import broadcast_if_small, fan_out_join, lookup, spread, tiled_join
-from bylines.sources.scratch import materialize
+from bylines.sources.scratch import materialize, materialize_counted
 
 
 def similar_in_groups(
@@ -43,7 +43,7 @@ def similar_in_groups(
         ``distance``.
     """
     entries = materialize(lookup(memberships, _with_character_sets(texts), ["id"], "inner"))
-    large_groups = materialize(
+    large_groups, large_count = materialize_counted(
         entries.groupBy("group")
         .agg(F.count("*").alias("size"), F.min(F.xxhash64("id")).alias("bundle"))
         .where(F.col("size") > min(bundle_above, direct_limit))
@@ -53,13 +53,14 @@ def similar_in_groups(
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return _side(rows, "low", may_be_low), _side(rows, "high", may_be_high)
 
-    large_count = large_groups.count()
     if large_count == 0:
         return _compare_directly(*sides(entries), "group", max_distance)
     bundled = lookup(entries, broadcast_if_small(large_groups, large_count), ["group"])
-    small, large = bundled.where("bundle IS NULL"), materialize(bundled.where("bundle IS NOT NULL"))
+    small, large = bundled.where("bundle IS NULL"), bundled.where("bundle IS NOT NULL")
     direct = _compare_directly(*sides(small), "group", max_distance)
-    return direct.unionByName(_compare_in_bundles(*sides(large), max_distance, direct_limit))
+    size = F.approx_count_distinct(F.xxhash64("id", "text")).alias("size")
+    huge = materialize(large.groupBy("bundle").agg(size).where(F.col("size") > direct_limit))
+    return direct.unionByName(_compare_in_bundles(*sides(large), huge, max_distance))
 
 
 def _side(entries: DataFrame, side: str, condition: Column | None) -> DataFrame:
@@ -73,11 +74,9 @@ def _compare_directly(lows: DataFrame, highs: DataFrame, key: str, max_distance:
 
 
 def _compare_in_bundles(
-    lows: DataFrame, highs: DataFrame, max_distance: int, direct_limit: int
+    lows: DataFrame, highs: DataFrame, huge: DataFrame, max_distance: int
 ) -> DataFrame:
     pooled = [side.drop("group").distinct() for side in (lows, highs)]
-    sizes = DataFrame.union(*pooled).distinct().groupBy("bundle").count()
-    huge = materialize(sizes.where(F.col("count") > direct_limit))
     if huge.isEmpty():
         similar = _compare_directly(*pooled, "bundle", max_distance)
     else:

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.operators.joins import broadcast_if_small
@@ -37,15 +37,17 @@ def merge_delivery(raw: DataFrame, target: Table, held_before: int | None = None
 
     The table's articles are counted unless the caller knows how many it ``held_before``.
     """
-    records, readable = dated_records(raw).select("article_doi", *RECORD_PRECEDENCE), Observation()
-    latest = materialize(current_records(records.observe(readable, F.count("*").alias("rows"))))
+    version = F.struct(*RECORD_PRECEDENCE)
+    by_article = dated_records(raw).groupBy("article_doi")
+    best = by_article.agg(F.max(version).alias("best"), F.count("*").alias("rows"))
+    latest = materialize(best.select("article_doi", "best.*", "rows"))
+    arrived, delivered = latest.selectExpr("count(*)", "coalesce(sum(rows), 0)").first()
+    latest = latest.drop("rows")
 
     # The DOIs of a small delivery are sent to the stored records, which then need no shuffle.
-    arrived = latest.count()
     stored = target.read() if target.exists() else latest.limit(0)
     dois = broadcast_if_small(latest.select("article_doi"), arrived)
     held = current_records(stored.join(dois, "article_doi", "left_semi"))
-    version = F.struct(*RECORD_PRECEDENCE)
     compared = latest.join(held.select("article_doi", version.alias("held")), "article_doi")
     known = materialize(compared.select("article_doi", (version > F.col("held")).alias("is_newer")))
     updated, unchanged = known.selectExpr("count_if(is_newer)", "count_if(NOT is_newer)").first()
@@ -54,7 +56,7 @@ def merge_delivery(raw: DataFrame, target: Table, held_before: int | None = None
 
     stale = broadcast_if_small(known.where("NOT is_newer"), unchanged)
     current_record_table(target).upsert(latest.join(stale, "article_doi", "left_anti"))
-    delivered, inserted = readable.get["rows"] if arrived else 0, arrived - updated - unchanged
+    inserted = arrived - updated - unchanged
     counts = MergeCounts(delivered, inserted, updated, unchanged, held_before + inserted)
     log.info("Merged into %s: %s", target.path, counts)
     return counts

@@ -87,20 +87,22 @@ class StoredRun(Run):
 
     def _compute(self, recipe: Callable[[Run], Result]) -> Result:
         if recipe in self._store and not self.is_done(recipe):
-            self._write(recipe)
+            return self._write(recipe)
         if recipe in self._store or recipe in self._reuse:
             return self.table(recipe).read()
         return super()._compute(recipe)
 
-    def _write(self, recipe: Recipe) -> None:
+    def _write(self, recipe: Recipe) -> DataFrame:
         table, rows = self.table(recipe), recipe(self)
         draft = table.draft(rows, APPEND if recipe in tables.GROWING else REPLACE, self._run_id)
-        written = self.spark.read.schema(rows.schema).parquet(draft.path)
+        reader = self.spark.read.schema(rows.schema)
+        written = reader.parquet(draft.path)
         count = self._test(recipe, written).row_count if recipe in tables.STAR else written.count()
         table.publish(draft)
-        if draft.mode == REPLACE:
+        if len(writes := table.writes()) == 1:
             self._row_counts[recipe] = count
         log.info("%s: stored %d rows (%s)", recipe.__name__, count, draft.mode)
+        return reader.parquet(*(write.path for write in writes))
 
     def _test(self, recipe: Recipe, written: DataFrame) -> Audit:
         expected = self.keep(tables.expectations)[recipe.__name__]

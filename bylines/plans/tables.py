@@ -16,7 +16,7 @@ from bylines.network import citing
 from bylines.operators.checks import Expectations
 from bylines.plans import harvest
 from bylines.plans.run import Run
-from bylines.sources.scratch import materialize, materialize_columns
+from bylines.sources.scratch import materialize_counted
 from bylines.staging import articles, authors, open_access, references, researchers, texts
 from bylines.staging.current import CurrentArticles, Fields
 from bylines.staging.members import Members
@@ -48,7 +48,8 @@ def parse_sources(run: Run, fields: Fields) -> None:
         run.keep(member_bylines)
 
     def parsed_researchers(run: Run) -> None:
-        run.keep(researcher_records)
+        works = "works" if run.holds(researcher_works) else "claims"
+        run.keep(registry_records).parse_ahead(("profile", works, "employments"))
         run.keep_all(researcher_profiles, researcher_claims, researcher_employments)
 
     run.keep_all(parsed_articles, parsed_researchers)
@@ -155,20 +156,13 @@ def pending_researcher_ids(run: Run) -> DataFrame:
     return harvest.pending_ids(run.source("doi_lookups"), run.source("researcher_api_records"))
 
 
-def researcher_records(run: Run) -> dict[str, DataFrame]:
-    """Each part of the registry records, all from one pass over them."""
-    parts = ("profile", "works" if run.holds(researcher_works) else "claims", "employments")
-    return dict.fromkeys(parts, materialize_columns(_parse_registry(run, *parts)))
+def registry_records(run: Run) -> researchers.RegistryRecords:
+    api, dump = run.source("researcher_api_records"), run.source("researcher_dump_records")
+    return researchers.RegistryRecords(api, dump)
 
 
 def _registry(run: Run, part: str) -> DataFrame:
-    parsed = run.keep(researcher_records) if run.holds(researcher_records) else {}
-    return parsed[part] if part in parsed else _parse_registry(run, part)
-
-
-def _parse_registry(run: Run, *parts: str) -> DataFrame:
-    api, dump = run.source("researcher_api_records"), run.source("researcher_dump_records")
-    return researchers.parse(api, dump, parts)
+    return run.keep(registry_records).part(part)
 
 
 def researcher_profiles(run: Run) -> DataFrame:
@@ -241,8 +235,8 @@ def resolved_collaborations(run: Run) -> DataFrame:
 def fill_article_vectors(run: Run) -> DataFrame:
     inputs = run.plan(article_text_inputs).select("article_doi", "embedding_input")
     unembedded = embedding.without_vector(inputs, run.source("article_vectors"))
-    pending = materialize(run.pending(fill_article_vectors, unembedded))
-    log.info("fill_article_vectors: %d articles are pending", pending.count())
+    pending, count = materialize_counted(run.pending(fill_article_vectors, unembedded))
+    log.info("fill_article_vectors: %d articles are pending", count)
     return embedding.with_embedding(pending)
 
 

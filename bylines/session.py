@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A refresh generates some thousand classes, and by default only 100 are kept compiled.
     "spark.sql.codegen.cache.maxEntries": "10000",
+    # No job adds code to the session, and a class loader for that slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark writes out the plan again after every stage, so the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -22,6 +22,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows."""
+    # An ``Observation`` would save a job, but in Spark 4.1 it makes the session unserialisable, and
+    # with it every MLlib model that keeps a training summary.
+    stored = materialize(rows)
+    return stored, stored.count()
+
+
 def materialize_columns(rows: DataFrame) -> DataFrame:
     """``materialize`` as Parquet, for wide rows of which each reader needs only a few columns."""
     folder = scratch_folder(rows.sparkSession)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from bylines.functions import json
 from bylines.operators.joins import broadcast_if_small, lookup
 from bylines.operators.ranking import best_per_key
-from bylines.sources.scratch import materialize, materialize_columns
+from bylines.sources.scratch import materialize_columns, materialize_counted
 from bylines.staging import articles
 from bylines.staging.members import Members
-from bylines.staging.records import on_all_cores, with_fields
+from bylines.staging.records import is_narrow, on_all_cores, readable, with_fields
 
 Fields = Mapping[str, json.Reader]
 
@@ -26,10 +26,14 @@ class CurrentArticles:
     Every delivery is parsed where it lies, and only the parsed fields are shuffled to choose the
     current one. Outside articles pay only for their index date and affiliations, unless a job asks
     for more. The JSON itself is shuffled only for the few articles whose latest records tie.
+
+    A table of a few megabytes has to be dealt out to the cores anyway. It is dealt out by DOI, and
+    needs no other shuffle.
     """
 
     def __init__(self, raw: DataFrame, members: Members):
-        self._raw, self._members = raw.select("doi", "record_json"), members
+        self._raw = raw.select("doi", F.lower("doi").alias("article_doi"), "record_json")
+        self._members = members
         self._parsed_members: list[DataFrame] = []
         self._parsed_outside: list[DataFrame] = []
         self._versions: DataFrame | None = None
@@ -70,7 +74,14 @@ class CurrentArticles:
             self._parsed_members.append(materialize_columns(self.of_members(fields)))
 
     def _current(self, fields: Fields, also_outside: Fields) -> DataFrame:
-        versions = materialize_columns(self._parse(fields, also_outside))
+        basics = {"index_date": articles.INDEX_DATE, "affiliations": articles.AFFILIATIONS}
+        deliveries = readable(on_all_cores(self._raw, "article_doi"), **basics, **also_outside)
+        if is_narrow(self._raw):
+            current = self._parse(articles.current_records(deliveries), fields)
+            return current.select(*_ALWAYS, *fields)
+
+        parsed = self._parse(deliveries.withColumn("digest", _digest()), fields)
+        versions = materialize_columns(parsed.select(*_ALWAYS, "doi", "digest", *fields))
         with self._breaking_ties:
             if self._tie_losers is None:
                 self._versions, self._tie_losers = versions, self._break_ties(versions)
@@ -78,35 +89,32 @@ class CurrentArticles:
         current = best_per_key(contenders, ["article_doi"], [F.desc("index_date")])
         return current.select(*_ALWAYS, *fields)
 
-    def _parse(self, fields: Fields, also_outside: Fields) -> DataFrame:
-        basics = {"index_date": articles.INDEX_DATE, "affiliations": articles.AFFILIATIONS}
-        versions = articles.versions(on_all_cores(self._raw), **basics, **also_outside).withColumns(
-            {
-                "article_sid": F.md5("article_doi"),
-                "is_member_article": self._members.any_named_in("affiliations"),
-                "digest": _digest(),
-            }
+    def _parse(self, records: DataFrame, fields: Fields) -> DataFrame:
+        """Add those ``fields`` that the records lack, which stay null for outside articles."""
+        is_member = self._members.any_named_in("affiliations")
+        parsed = records.withColumns(
+            {"article_sid": F.md5("article_doi"), "is_member_article": is_member}
         )
-        if rest := {name: reader for name, reader in fields.items() if name not in also_outside}:
+        if rest := {name: reader for name, reader in fields.items() if name not in records.columns}:
             if_member = F.when(F.col("is_member_article"), F.col("record_json"))
-            versions = with_fields(versions.withColumn("record_json", if_member), **rest)
+            parsed = with_fields(parsed.withColumn("record_json", if_member), **rest)
         if "authors" in fields:
-            versions = articles.with_institutions(articles.with_ids(versions), self._members)
-        return versions.select(*_ALWAYS, "doi", "digest", *fields)
+            return articles.with_institutions(articles.with_ids(parsed), self._members)
+        return parsed
 
     def _break_ties(self, versions: DataFrame) -> DataFrame:
         """The ``digest`` of all but the current record, for articles whose latest records tie."""
         highest = "max_by(digest, struct(index_date, digest))"
         lowest = "max_by(digest, struct(index_date, ~digest))"
         is_tied = F.expr(f"{highest} != {lowest} AS is_tied")
-        tied = materialize(versions.groupBy("article_doi").agg(is_tied).where("is_tied"))
-        keyed = self._raw.withColumn("article_doi", F.lower("doi"))
-        deliveries = lookup(keyed, broadcast_if_small(tied, tied.count()), ["article_doi"], "semi")
+        tied = versions.groupBy("article_doi").agg(is_tied).where("is_tied")
+        tied = broadcast_if_small(*materialize_counted(tied))
+        deliveries = lookup(self._raw, tied, ["article_doi"], "semi")
         precedence = [F.desc(column) for column in articles.RECORD_PRECEDENCE]
         place = F.dense_rank().over(Window.partitionBy("article_doi").orderBy(*precedence))
         ranked = articles.dated_records(deliveries.distinct()).withColumn("place", place)
-        losers = materialize(ranked.where("place > 1").select("article_doi", _digest()))
-        return broadcast_if_small(losers, losers.count())
+        losers = ranked.where("place > 1").select("article_doi", _digest())
+        return broadcast_if_small(*materialize_counted(losers))
 
 
 def _digest() -> Column:

@@ -21,8 +21,15 @@ def with_fields(raw: DataFrame, **fields: json.Reader) -> DataFrame:
     return raw.select("*", F.inline_outer(json.read("record_json", **fields)))
 
 
-def on_all_cores(raw: DataFrame) -> DataFrame:
-    """Deal out a table whose files are too few to keep all cores busy with parsing it."""
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    is_narrow = not raw.isStreaming and raw.rdd.getNumPartitions() < cores
-    return raw.repartition(cores) if is_narrow else raw
+def is_narrow(raw: DataFrame) -> bool:
+    """Whether a table's files are too few and too small to keep all cores busy with parsing."""
+    return not raw.isStreaming and raw.rdd.getNumPartitions() < _cores(raw)
+
+
+def on_all_cores(raw: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a table that ``is_narrow``, by ``keys`` if given."""
+    return raw.repartition(_cores(raw), *keys) if is_narrow(raw) else raw
+
+
+def _cores(raw: DataFrame) -> int:
+    return raw.sparkSession.sparkContext.defaultParallelism

@@ -21,6 +21,7 @@ from bylines.functions.json import (
     struct,
     text,
 )
+from bylines.sources.scratch import materialize_columns
 from bylines.staging.members import Members
 from bylines.staging.records import on_all_cores, readable
 
@@ -143,17 +144,29 @@ DUMP_DIALECT = {
 _EMPLOYMENT_PARTS = ("organization", "department", "role_title", "city", "region", "country", "url")
 
 
-def parse(api: DataFrame, dump: DataFrame, parts: Sequence[str]) -> DataFrame:
-    """Some ``parts`` of every record, and the id inside it. Error answers have none and drop out.
+class RegistryRecords:
+    """The records of both dialects. Each function below takes one ``part`` of them."""
 
-    The functions below each take the result, and read one of the dialects' parts from it.
-    """
+    def __init__(self, api: DataFrame, dump: DataFrame):
+        self._sources = ((api, API_DIALECT), (dump, DUMP_DIALECT))
+        self._parsed: dict[str, DataFrame] = {}
 
-    def parsed(raw: DataFrame, dialect: dict) -> DataFrame:
-        texts = on_all_cores(raw.select("record_json"))
-        return readable(texts, **{part: dialect[part] for part in ("orcid_id", *parts)})
+    def part(self, name: str) -> DataFrame:
+        """A part of every record, with the id inside it. Error answers have none and drop out."""
+        return self._parsed[name] if name in self._parsed else self._parse([name])
 
-    return parsed(api, API_DIALECT).union(parsed(dump, DUMP_DIALECT)).where("orcid_id IS NOT NULL")
+    def parse_ahead(self, parts: Sequence[str]) -> None:
+        """Parse, in one pass, the ``parts`` that several tables are going to ask for."""
+        if missing := [name for name in parts if name not in self._parsed]:
+            self._parsed |= dict.fromkeys(missing, materialize_columns(self._parse(missing)))
+
+    def _parse(self, parts: Sequence[str]) -> DataFrame:
+        def parsed(raw: DataFrame, dialect: dict) -> DataFrame:
+            texts = on_all_cores(raw.select("record_json"))
+            return readable(texts, **{name: dialect[name] for name in ("orcid_id", *parts)})
+
+        api, dump = (parsed(*source) for source in self._sources)
+        return api.union(dump).where("orcid_id IS NOT NULL")
 
 
 def profiles(records: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from bylines.session import build_session
 from bylines.sources.store import Warehouse
+from bylines.staging import records
 from tests.support.awkward import write_awkward_tables
 from tests.support.comparison import Yardstick
 from tests.support.records import write_tables
@@ -52,6 +53,12 @@ def raw_tables(tmp_path_factory):
     return lambda **tables: write_tables(tmp_path_factory.mktemp("raw"), **tables)
 
 
+@pytest.fixture
+def plans_for_large_tables(monkeypatch):
+    """Makes every raw table count as large enough for all cores, so that none is dealt out."""
+    monkeypatch.setattr(records, "_cores", lambda raw: 1)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from unittest import mock
 
+import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,13 @@ def shuffles_json(rows: DataFrame) -> bool:
     return bool(re.search(pattern, printed.getvalue()))
 
 
+def test_a_small_table_is_shuffled_only_to_deal_it_out_to_the_cores(spark, tiny):
+    steps = plan(staging.collaboration_flags(spark, tiny.data_dir))
+    assert (steps.count("Exchange "), steps.count("from_json(")) == (1, 2)
+    assert "Python" not in steps
+
+
+@pytest.mark.usefixtures("plans_for_large_tables")
 def test_only_tied_records_carry_their_json_through_a_shuffle(spark, awkward):
     with stored_results(spark) as steps:
         steps.append(staging.collaboration_flags(spark, awkward.data_dir))
@@ -66,11 +74,15 @@ def test_only_tied_records_carry_their_json_through_a_shuffle(spark, awkward):
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
     assert "from_json(" not in after_shuffle + before_shuffle
     assert not any("Python" in plan(step) for step in steps)
+    assert_same_rows(steps[-1], awkward.table("collaboration_flags"))
 
 
-def test_a_refresh_parses_each_source_once_and_shares_teams_and_links(spark, tiny):
+@pytest.mark.usefixtures("plans_for_large_tables")
+def test_a_refresh_parses_each_source_once_and_shares_teams_and_links(spark, tiny, warehouse):
     with stored_results(spark) as steps:
-        refresh.full_refresh(spark, tiny.data_dir)
+        refresh.full_refresh(spark, tiny.data_dir, warehouse.root)
+    for name in ("select_member_articles", "article_attributes", "fact_article"):
+        assert_same_rows(warehouse.table(name).read(), tiny.table(name))
 
     def parses(table: str) -> int:
         readers = (step for step in steps if any(table in file for file in step.inputFiles()))

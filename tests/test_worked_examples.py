@@ -79,15 +79,18 @@ def test_repeated_keys_are_read_in_a_session_with_default_settings(spark, raw_ta
     assert run(validate_raw_sources, "status", "row_count") == [("ok", 2), ("unreadable", 1)]
 
 
-def test_the_greatest_text_breaks_a_tie_even_against_a_member(spark, raw_tables):
+def test_the_greatest_text_breaks_a_tie_even_against_a_member(spark, raw_tables, request):
     def tie(doi: str, *affiliations: str) -> list[tuple]:
         people = (author(f"Ada Name{rank}", name) for rank, name in enumerate(affiliations))
         return [article(doi, person) for person in people] * 2
 
     stale = article("won", author("Ada Name9", NORTH), indexed="2021-01-01")
     records = [*tie("won", NORTH, ELSEWHERE, SOUTH), *tie("lost", NORTH, ELSEWHERE), stale]
-    found = staging.collaboration_flags(spark, raw_tables(article_records=records))
-    assert tuples(found, "article_sid", "institution_sid") == [(md5("won"), "SOUTH")]
+    data_dir = raw_tables(article_records=records)
+    as_small = staging.collaboration_flags(spark, data_dir)
+    request.getfixturevalue("plans_for_large_tables")
+    for found in (as_small, staging.collaboration_flags(spark, data_dir)):
+        assert tuples(found, "article_sid", "institution_sid") == [(md5("won"), "SOUTH")]
 
 
 def test_only_the_current_record_makes_a_member_article(spark, raw_tables):
