@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_MAX_CONCURRENT_JOBS = 8
+_MAX_CONCURRENT_JOBS = 16
 
 
 def side_by_side(

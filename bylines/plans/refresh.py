@@ -95,8 +95,10 @@ def full_refresh(
     run = StoredRun(spark, data_dir, warehouse.root, stored, (), run_id, as_of, loaded_before)
     if not all(map(run.is_done, stored)):
         tables.parse_sources(run, tables.STAGING_FIELDS | tables.STAR_FIELDS)
-        for phase in PHASES:
-            run.keep_all(*phase)
+        staging, analysis, star = PHASES
+        run.keep_all(*staging)
+        run.keep_all(*analysis, tables.article_measures)
+        run.keep_all(*star)
     return _row_count_report(run, REPORTED)
 
 

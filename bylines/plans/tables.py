@@ -267,6 +267,12 @@ def member_areas(run: Run) -> DataFrame:
     return areas.member_areas(run.plan(article_research_area))
 
 
+def article_measures(run: Run) -> None:
+    """What the facts need of the articles alone, while the identities are still being resolved."""
+    run.keep(classify_article_language)
+    run.keep_all(member_areas, cited_member_count)
+
+
 def language_inputs(run: Run) -> DataFrame:
     return texts.language_inputs(member_articles(run, texts.LANGUAGE_FIELDS))
 

@@ -46,7 +46,7 @@ _AUTHOR = json.struct(
     affiliations=json.items("affiliation", json.text("name")),
 )
 
-INDEX_DATE = dates.earliest_article_day("indexed")
+INDEX_DATE = dates.article_day("indexed")
 PUBLICATION_DATE = dates.earliest_article_day(*DATE_FIELDS)
 AUTHORS = json.items("author", _AUTHOR)
 AFFILIATIONS = json.flattened(json.items("author", json.items("affiliation", json.text("name"))))
@@ -56,7 +56,9 @@ FACTS = {
     "publication_date": PUBLICATION_DATE,
     "cited_count": json.integer_or_digits("is-referenced-by-count"),
 }
+# Read in one pass with the publication date, the index date must take its field in the same form.
 DATES = {
+    "index_date": dates.earliest_article_day("indexed"),
     "published_date": dates.earliest_article_day("published"),
     "publication_date": PUBLICATION_DATE,
 }

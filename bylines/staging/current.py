@@ -43,7 +43,7 @@ class CurrentArticles:
     def of_members(self, fields: Fields) -> DataFrame:
         """The member articles with a column for each of ``fields``."""
         table = _first_with(self._parsed_members, fields) or self._current(fields, {})
-        return table.where("is_member_article").select(*_ALWAYS, *fields)
+        return table.where("is_member_article").select(_columns(fields))
 
     def outside(self, fields: Fields) -> DataFrame:
         """All other articles with a column for each of ``fields``."""
@@ -52,7 +52,7 @@ class CurrentArticles:
     def of_anyone(self, fields: Fields) -> DataFrame:
         """All articles with a column for each of ``fields``."""
         table = _first_with(self._parsed_outside, fields) or self._current(fields, fields)
-        return table.select(*_ALWAYS, *fields)
+        return table.select(_columns(fields))
 
     def member_dois(self) -> DataFrame:
         """The distinct DOIs, as written, of which any version names a member."""
@@ -68,26 +68,26 @@ class CurrentArticles:
         """
         if also_outside and _first_with(self._parsed_outside, also_outside) is None:
             table = materialize_columns(self._current(fields, also_outside))
-            self._parsed_outside.append(table.select(*_ALWAYS, *also_outside))
+            self._parsed_outside.append(table.select(_columns(also_outside)))
             self._parsed_members.append(table)
         elif _first_with(self._parsed_members, fields) is None:
             self._parsed_members.append(materialize_columns(self.of_members(fields)))
 
     def _current(self, fields: Fields, also_outside: Fields) -> DataFrame:
         basics = {"index_date": articles.INDEX_DATE, "affiliations": articles.AFFILIATIONS}
-        deliveries = readable(on_all_cores(self._raw, "article_doi"), **basics, **also_outside)
+        deliveries = readable(on_all_cores(self._raw, "article_doi"), **(basics | also_outside))
         if is_narrow(self._raw):
             current = self._parse(articles.current_records(deliveries), fields)
-            return current.select(*_ALWAYS, *fields)
+            return current.select(_columns(fields))
 
         parsed = self._parse(deliveries.withColumn("digest", _digest()), fields)
-        versions = materialize_columns(parsed.select(*_ALWAYS, "doi", "digest", *fields))
+        versions = materialize_columns(parsed.select(*_columns(fields), "doi", "digest"))
         with self._breaking_ties:
             if self._tie_losers is None:
                 self._versions, self._tie_losers = versions, self._break_ties(versions)
         contenders = lookup(versions, self._tie_losers, ["article_doi", "digest"], "anti")
         current = best_per_key(contenders, ["article_doi"], [F.desc("index_date")])
-        return current.select(*_ALWAYS, *fields)
+        return current.select(_columns(fields))
 
     def _parse(self, records: DataFrame, fields: Fields) -> DataFrame:
         """Add those ``fields`` that the records lack, which stay null for outside articles."""
@@ -117,6 +117,10 @@ class CurrentArticles:
         return broadcast_if_small(*materialize_counted(losers))
 
 
+def _columns(fields: Fields) -> list[str]:
+    return list(dict.fromkeys([*_ALWAYS, *fields]))
+
+
 def _digest() -> Column:
     return F.xxhash64("record_json").alias("digest")
 
