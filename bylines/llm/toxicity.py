@@ -2,9 +2,9 @@
 
 A few words make a long text toxic, so over all words its nearest neighbours would merely share its
 subject. The TF-IDF vectors therefore span the terms that the labels show to be telling. Terms are
-words and their stems, without case and punctuation. Neighbours are exact by cosine, their votes
-are weighted by distance, and a logistic curve, fitted on each example's vote without itself, turns
-a vote into a probability.
+words and their beginnings, without case and punctuation, so the labels also decide where the stem
+of an inflected word ends. Neighbours are exact by cosine, their votes are weighted by distance, and
+a logistic curve, fitted on each example's vote without itself, turns a vote into a probability.
 """
 
 from collections.abc import Iterator
@@ -21,12 +21,12 @@ from bylines.llm.block_max import BlockMaxIndex, SparseRows
 from bylines.llm.frames import ids_and_texts, join_side
 from bylines.llm.hashing import HashIndex
 from bylines.llm.ragged import from_lists, gathered, offsets_of, owners, sums, to_lists, to_structs
-from bylines.llm.words import Hashed, distinct, fold, hash_spans, word_spans
+from bylines.llm.words import Hashed, distinct, fold, hash_spans, prefixes, word_spans
 from bylines.operators.joins import lookup
 from bylines.sources.scratch import materialize, materialize_columns
 
 _VERDICT = "score double, evidence array<struct<example_id: long, toxic: int, cosine: double>>"
-_STEM_BYTES = 6
+_STEM_BYTES = range(3, 9)
 _TERMS_PER_COUNT = 2_000_000
 
 
@@ -39,14 +39,18 @@ class Vocabulary(NamedTuple):
     def vectorize(self, pieces: Iterator[pa.Array]) -> Iterator[SparseRows]:
         """The TF-IDF vectors of the texts, of length 1 unless a text has none of the terms."""
         index, width = HashIndex.of(self.hashes), max(len(self.hashes), 1)
-        for found in map(_terms, pieces):
+
+        def cells_of(found: Hashed) -> np.ndarray:
             numbers = index.find(found.hashes)
             known = np.flatnonzero(numbers >= 0)
-            text = np.searchsorted(found.offsets, known, "right") - 1
-            cells, counts = np.unique(text * width + numbers[known], return_counts=True)
+            return (np.searchsorted(found.offsets, known, "right") - 1) * width + numbers[known]
+
+        for texts in pieces:
+            occurrences = np.concatenate([cells_of(found) for found in _terms(texts)])
+            cells, counts = np.unique(occurrences, return_counts=True)
             text, terms = np.divmod(cells, width)
             weights = (1 + np.log(counts)) * self.idf[terms]
-            offsets = np.searchsorted(text, np.arange(len(found.offsets)))
+            offsets = np.searchsorted(text, np.arange(len(texts) + 1))
             norms = np.sqrt(sums(weights**2, offsets, float))
             yield SparseRows(terms, weights / norms[text], offsets)
 
@@ -154,15 +158,11 @@ def _verdict(docs: DataFrame, model: ToxicityModel, evidence: int) -> Column:
     return map_texts("text", judge, _VERDICT)
 
 
-def _terms(texts: pa.Array) -> Hashed:
-    """Each text's words, and then the stems of those that are longer than a stem."""
+def _terms(texts: pa.Array) -> Iterator[Hashed]:
+    """The words of the texts, and then, length by length, the stems of all that are long enough."""
     spans = word_spans(fold(texts))
-    long = np.flatnonzero(spans.ends - spans.starts > _STEM_BYTES)
-    stems = spans._replace(starts=spans.starts[long], ends=spans.starts[long] + _STEM_BYTES)
-    stem_offsets = np.searchsorted(long, spans.offsets)
-    text_ends = spans.offsets[1:].repeat(np.diff(stem_offsets))
-    hashes = np.insert(hash_spans(spans), text_ends, ~hash_spans(stems))
-    return Hashed(hashes, spans.offsets + stem_offsets)
+    yield Hashed(hash_spans(spans), spans.offsets)
+    yield from prefixes(spans, _STEM_BYTES)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -184,8 +184,8 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sets = (distinct(_terms(piece["text"])).hashes for piece in text_pieces(batches))
-    for hashes in gathered(sets, _TERMS_PER_COUNT):
+    terms = (found for piece in text_pieces(batches) for found in _terms(piece["text"]))
+    for hashes in gathered((distinct(found).hashes for found in terms), _TERMS_PER_COUNT):
         yield pa.record_batch(list(np.unique(hashes, return_counts=True)), names=["term", "texts"])
 
 

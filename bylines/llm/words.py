@@ -5,6 +5,7 @@ known by 64-bit hashes, so two different ones are confused once in 2**64 compari
 """
 
 import itertools
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,11 @@ class WordSpans(NamedTuple):
     ends: np.ndarray
     offsets: np.ndarray
 
+    @property
+    def eights(self) -> np.ndarray:
+        """A view of the eight bytes from each position on, as a little-endian long."""
+        return np.ndarray(max(len(self.data) - 7, 0), "<i8", self.data, strides=(1,))
+
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts or binaries, and their offsets."""
@@ -74,7 +80,7 @@ def word_spans(texts: pa.Array) -> WordSpans:
 
 def hash_spans(spans: WordSpans) -> np.ndarray:
     """A hash of all bytes of each word."""
-    eights = np.ndarray(max(len(spans.data) - 7, 0), "<i8", spans.data, strides=(1,))
+    eights = spans.eights
 
     def hash_up_to_eight(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         return mix((eights[starts] << 8 * np.maximum(8 - remaining, 0)) + remaining * GOLDEN)
@@ -89,6 +95,19 @@ def hash_spans(spans: WordSpans) -> np.ndarray:
     return hashes
 
 
+def prefixes(spans: WordSpans, lengths: Iterable[int]) -> Iterator[Hashed]:
+    """For each of the ``lengths``, up to 8: the first so many bytes of the words that have them.
+
+    A prefix has another hash than the word that is spelled like it.
+    """
+    openings, sizes = spans.eights[spans.starts], spans.ends - spans.starts
+    salts = -np.arange(9) * GOLDEN
+    for length in lengths:
+        long = np.flatnonzero(sizes >= length)
+        hashes = mix((openings.take(long) << 8 * (8 - length)) + salts[length])
+        yield Hashed(hashes, np.searchsorted(long, spans.offsets))
+
+
 def words(texts: pa.Array) -> Hashed:
     """The words of non-null texts, in order."""
     spans = word_spans(texts)

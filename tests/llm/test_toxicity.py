@@ -59,6 +59,17 @@ def test_held_out_texts_are_told_apart_with_toxic_examples_as_evidence(spark):
         assert all(found.toxic and found.example_id in range(0, 800, 5) for found in row.evidence)
 
 
+@pytest.mark.parametrize("stem", ["zib", "blarg", "gruntwit"])
+def test_a_stem_is_learned_from_forms_that_each_occur_once(spark, stem):
+    rng = random.Random(4)
+    pool = [*prose(rng, 300, "cdefhjkmopqs"), stem[:-1]]
+    forms = [stem + ending for ending in prose(rng, 200)]
+    texts = [rng.choices(pool, k=150) + [form] * (i % 5 == 0) for i, form in enumerate(forms)]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    model = fit_toxicity(docs, labels(spark, [(i, int(i % 5 == 0)) for i in range(100)]))
+    assert tuples(drop_toxic(docs, model), "doc_id") == [(i,) for i in range(200) if i % 5]
+
+
 def test_scores_follow_the_share_of_toxic_labels(spark):
     rng = random.Random(2)
     rows, truth = corpus(rng, 4_000)

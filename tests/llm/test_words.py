@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from bylines.llm.batches import readable, text_pieces
 from bylines.llm.hashing import HashIndex
-from bylines.llm.words import Hashed, distinct, fold, padded, shingles, words
+from bylines.llm.words import Hashed, distinct, fold, padded, prefixes, shingles, word_spans, words
 from tests.llm.corpus import ngrams, split
 
 TEXTS = st.lists(st.text("ab \t\n\x00\x0b\x1cé 語", max_size=60), min_size=1, max_size=6)
@@ -31,6 +31,18 @@ def test_words_and_shingles_are_hashed_one_to_one(texts):
     assert sets.lengths.tolist() == [max(len(set(some)), 1) for some in expected]
 
 
+@settings(deadline=None, database=None)
+@given(TEXTS)
+def test_prefixes_are_hashed_one_to_one_and_unlike_words(texts):
+    spelled = [[word.encode() for word in split(text)] for text in texts]
+    taken, lengths = set(words(pa.array(texts)).hashes), range(1, 9)
+    for length, found in zip(lengths, prefixes(word_spans(pa.array(texts)), lengths)):
+        expected = [[word[:length] for word in some if len(word) >= length] for some in spelled]
+        assert_same_pattern(found, expected)
+        assert taken.isdisjoint(found.hashes)
+        taken.update(found.hashes)
+
+
 def test_long_words_differ_in_any_byte():
     spellings = ["a" * place + "b" + "a" * (99 - place) for place in range(100)]
     spellings += ["a" * length for length in range(1, 101)]
