@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.metrics.partnerships import known_teams, recurring_pair_counts, teams
+from bylines.operators.pairs import pairs_in_list
 from bylines.sources.scratch import materialize
 
 _INSTITUTION_PAIR = ("article_sid", "institution_sid", "collaborator_institution_sid")
@@ -19,7 +20,10 @@ class TeamHistory:
 
     def __init__(self, article_teams: DataFrame):
         numbered = F.transform("team", lambda author, index: author.withField("position", index))
-        self._teams = materialize(known_teams(article_teams).withColumn("team", numbered))
+        known = known_teams(article_teams).withColumn("team", numbered)
+        described = materialize(_with_institutions(known))
+        self._teams = described.drop("institutions")
+        self._institutions = described.select("article_sid", "institutions")
         reunions = recurring_pair_counts(self._teams).where("earlier > 0")
         self._reunions = materialize(
             reunions.selectExpr(
@@ -39,15 +43,12 @@ class TeamHistory:
 
     def institution_pairs(self) -> DataFrame:
         """For each ordered pair of institutions on an article, their authors' earlier articles."""
-        institutions = F.expr("explode(array_distinct(flatten(team.institutions)))")
-        either = "array(institution_sid, collaborator_institution_sid)"
         # Two institutions only meet through two different authors.
         meetings = (
-            self._teams.withColumn("institution_sid", institutions)
-            .withColumn("collaborator_institution_sid", institutions)
-            .where("institution_sid != collaborator_institution_sid")
-            .where(f"size(filter(team, a -> arrays_overlap(a.institutions, {either}))) > 1")
-            .selectExpr(*_INSTITUTION_PAIR, "0L AS prior_count")
+            pairs_in_list(self._institutions, "institutions")
+            .where("(low.only_author = high.only_author) IS NOT TRUE")
+            .selectExpr("article_sid", "stack(2, low.sid, high.sid, high.sid, low.sid)", "0L")
+            .toDF(*_INSTITUTION_PAIR, "prior_count")
         )
         history = (
             self._reunions.withColumn("low", F.explode("low_institutions"))
@@ -130,3 +131,21 @@ class TeamHistory:
         )
         index = "author_impact * (1 + institution_impact) / (total_authors - new_authors + 1)"
         return parts.withColumn("novelty_index", F.expr(index))
+
+
+def _with_institutions(article_teams: DataFrame) -> DataFrame:
+    """Add the list of a team's ``institutions``, each with its ``only_author`` if it has just one.
+
+    Sorting the team's seats by institution shows that without searching the team for each.
+    """
+    seats = "transform(team, a -> transform(a.institutions, sid -> struct(sid AS sid, a.position)))"
+    institutions = """
+        transform(seats, (seat, i) -> IF(get(seats, i - 1).sid = seat.sid, NULL, struct(
+            seat.sid, IF(get(seats, i + 1).sid = seat.sid, NULL, seat.position) AS only_author
+        )))
+    """
+    return (
+        article_teams.withColumn("seats", F.expr(f"sort_array(flatten({seats}))"))
+        .withColumn("institutions", F.array_compact(F.expr(institutions)))
+        .drop("seats")
+    )

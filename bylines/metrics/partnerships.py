@@ -28,7 +28,7 @@ def teams(authorships: DataFrame, prolific: int = PROLIFIC_AUTHORSHIPS) -> DataF
         lookup(authorships, careers, ["author_sid"], "inner")
         .repartition("article_sid")
         .groupBy("article_sid", "publication_date", "is_sole", *author)
-        .agg(F.collect_list("institution_sid").alias("institutions"))
+        .agg(F.collect_set("institution_sid").alias("institutions"))
         .groupBy("article_sid", "publication_date", "is_sole")
         .agg(F.sort_array(F.collect_list(F.struct(*author, "institutions"))).alias("team"))
     )
