@@ -137,30 +137,37 @@ def _count_words(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _targets(lengths: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Water-filling in closed form, on one row for each source.
-
-    Sources fill up in the order of their room per weight. Assuming that exactly those before some
-    source are full gives a number of words per weight, and the highest of these is the true one.
-    """
+    """Each source's ``source_size``, and its ``target``: its due by weight, if it has the room."""
     positive = weights.where(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)) > 0)
-    sources = (
+    # Decimals add up to the same total in any order.
+    weight = F.sum(F.col("weight").cast("decimal(38, 18)")).alias("weight")
+    sources = materialize(
         lengths.groupBy("source_key")
         .agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
-        .join(
-            positive.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight")),
-            "source_key",
-            "left",
-        )
+        .join(positive.groupBy(_source_key()).agg(weight), "source_key", "left")
+        .fillna(0, ["weight"])
+        .withColumn("room", F.col("source_size") * max_epochs)
     )
-    weight, everything = F.col("weight"), Window.partitionBy()
-    room = F.when(weight.isNotNull(), F.col("source_size") * float(max_epochs)).otherwise(0.0)
-    in_order = Window.orderBy(room / weight, "source_key")
-    filled_before = F.sum(room).over(in_order) - room
-    weight_left = F.sum(weight).over(everything) - F.sum(weight).over(in_order) + weight
-    budget = F.sum("source_size").over(everything) * float(share)
-    leveled = sources.withColumn("level", (budget - filled_before) / weight_left)
-    target = F.least(room, F.max("level").over(everything) * weight)
-    return leveled.select("source_key", "source_size", target.alias("target"))
+    target = F.least("room", F.col("weight") * _words_per_weight(sources, share))
+    return sources.select("source_key", "source_size", target.alias("target"))
+
+
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """Water-filling: share out what the full sources cannot take, until no further one fills up.
+
+    Each step is one aggregate, so the sources never meet in one task, however many they are.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("room") <= F.col("weight") * level
+        words, filled, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, F.col("room")).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))).cast("double"),
+        ).first()
+        if not open_weight or (raised := (words * share - filled) / open_weight) <= level:
+            return level
+        level = raised
 
 
 def _quotas(lengths: DataFrame, seed: int) -> DataFrame:

@@ -1,10 +1,12 @@
 """The choices of the standard training mix: the weights of its sources, and its tokenizer."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.llm.tables import tokenizer_file
 from bylines.llm.token_files import read_tokens, write_tokens
+from bylines.operators.running import with_preceding
+from bylines.sources.scratch import materialize
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -13,9 +15,12 @@ WEIGHT_CYCLE = (1, 2, 3)
 
 def cyclic_weights(docs: DataFrame) -> DataFrame:
     """Deal ``WEIGHT_CYCLE`` out to the sources, again and again: by code point, null last."""
-    sources = docs.select(F.col("source").cast("string")).distinct()
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.lit(list(WEIGHT_CYCLE))[place % len(WEIGHT_CYCLE)])
+    order = F.asc_nulls_last("source")
+    sources = docs.select(F.col("source").cast("string")).distinct().repartitionByRange(order)
+    ranged = materialize(sources.withColumn("range", F.spark_partition_id()))
+    weight = F.lit(list(WEIGHT_CYCLE))[(F.col("preceding") % len(WEIGHT_CYCLE)).cast("int")]
+    numbered = with_preceding(ranged, [], [order], F.col("range"))
+    return numbered.select("source", weight.alias("weight"))
 
 
 def export_tokens(docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from bylines.llm.recipe import cyclic_weights
 from bylines.sources.inline import inline_table
 from tests.llm.corpus import documents, split
 from tests.support.comparison import tuples
+from tests.support.settings import changed_settings
 
 WEIGHTS = "source string, weight double"
 
@@ -70,3 +71,20 @@ def test_odd_rows_are_mixed_exactly_and_alike_under_any_partitioning(spark):
 def test_sources_are_weighted_in_turn_with_null_last(spark):
     docs = documents(spark, [(0, "", None, source) for source in ("b", None, "é", "B", "a", "b")])
     assert tuples(cyclic_weights(docs)) == [(None, 2), ("B", 1), ("a", 2), ("b", 3), ("é", 1)]
+
+
+def test_many_sources_in_many_partitions_get_the_targets_of_plain_resharing(spark):
+    rng = random.Random(2)
+    sizes = {f"host {number:03}": int(1.1 ** rng.randrange(80)) for number in range(200)}
+    docs = documents(spark, [(0, "w " * size, None, source) for source, size in sizes.items()])
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = dict(tuples(plan_mix(docs, cyclic_weights(docs)), "row.source", "target"))
+
+    weights, full = dict(zip(sorted(sizes), itertools.cycle([1, 2, 3]))), {}
+    while True:
+        level = (sum(sizes.values()) - sum(full.values())) / sum(weights.values())
+        due = {source: level * weight for source, weight in weights.items()}
+        if not (above := {s: 3 * sizes[s] for s in due if due[s] > 3 * sizes[s]}):
+            break
+        full, weights = full | above, {s: w for s, w in weights.items() if s not in above}
+    assert len(full) > 100 and found == pytest.approx(full | due)
