@@ -106,19 +106,26 @@ def join_intervals(later: np.ndarray, sources: np.ndarray, length: int, votes: i
     """Where enough hash functions agree, for windows that are paired with a source by their key.
 
     A pair votes for the passage starts that both windows cover when their centers are aligned.
-    Edits move the alignment a little, so near shifts count as one. A source needs ``votes`` votes.
+    Edits move the alignment a little, so near shifts count as one. A start needs ``votes`` of its
+    min-hashes in earlier documents, and then goes to every source that has a vote for it. They
+    need not all name the same one, since a partial copy may hold some before the true source does.
     """
+    is_repeat = later["row"] != sources["row"]
+    later, sources = later[is_repeat], sources[is_repeat]
+    first, stop = _covered_part(later["row"], *start_ranges(later), votes)
     before = np.minimum(later["before"], sources["before"])
     after = np.minimum(later["reach"] - later["before"], sources["reach"] - sources["before"])
     centers = later["center"].astype(np.int64)
-    shifts, begins, ends = sources["center"] - centers, centers - before, centers + after + 1
+    shifts = sources["center"] - centers
+    begins, ends = np.maximum(centers - before, first), np.minimum(centers + after + 1, stop)
     order = np.lexsort([shifts, sources["row"], later["row"]])
-    order = order[((begins < ends) & (later["row"] != sources["row"]))[order]]
+    order = order[(begins < ends)[order]]
     rows, source_rows, shifts = later["row"][order], sources["row"][order], shifts[order]
     is_new = starts_run(rows, source_rows) | (np.diff(shifts, prepend=0) > length // 2)
-    which, begins, ends = overlaps(is_new.cumsum(), begins[order], ends[order], votes, 2 * length)
 
-    # A margin lets verification follow a passage beyond the starts that got enough votes.
+    # Verification sees every passage that contains a voting shingle, and a margin to follow it on.
+    begins, ends = np.maximum(centers - length + 1, 0), np.maximum(ends, centers + 1)
+    which, begins, ends = overlaps(is_new.cumsum(), begins[order], ends[order], gap=2 * length)
     begins, ends = np.maximum(begins - length // 2, 0), ends + length - 1 + length // 2
     return Candidates(rows[which], source_rows[which], shifts[which], begins, ends)
 
@@ -147,6 +154,21 @@ def overlaps(
     return opening, begins[runs[:-1]] & _LOW_HALF, ends[runs[1:] - 1] & _LOW_HALF
 
 
+def _covered_part(
+    groups: np.ndarray, begins: np.ndarray, ends: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each range from the first to the last position that ``depth`` ranges of its group cover.
+
+    Without such a position, it does not begin before it ends.
+    """
+    bases = np.unique(groups, return_inverse=True)[1] << 32
+    which, deep_begins, deep_ends = overlaps(groups, begins, ends, depth)
+    deep_begins, deep_ends = bases[which] + deep_begins, bases[which] + deep_ends
+    first = np.append(deep_begins, 2**62)[np.searchsorted(deep_ends, bases + begins, "right")]
+    stop = np.append(0, deep_ends)[np.searchsorted(deep_begins, bases + ends)]
+    return np.maximum(begins, first - bases), np.minimum(ends, stop - bases)
+
+
 def verify(
     own: Hashed, source: Hashed, shifts: np.ndarray, length: int, threshold: float
 ) -> Verified:

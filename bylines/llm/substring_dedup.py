@@ -2,9 +2,9 @@
 
 1. Every compact window meets the earliest window of the corpus with the same min-hash. So copies
    point to their first occurrence and never to each other, however many there are.
-2. The intervals of those windows are joined. Where enough hash functions name the same source, the
-   two excerpts are cut from their texts and verified shingle by shingle.
-3. The earliest holder of a min-hash may have only a part of a passage, and so hide its true source.
+2. The intervals of those windows are joined. Where enough hash functions name an earlier source,
+   the excerpt and each source's are cut from their texts and verified shingle by shingle.
+3. Partial copies may between them hold all min-hashes of a passage first, and hide its true source.
    The passages whose min-hashes are all shared, but whose verbatim source is not known yet, are
    therefore compared among each other by a hash of their content. So no verbatim repeat is lost.
 """

@@ -85,6 +85,16 @@ def test_nearly_all_passages_right_at_the_threshold_are_found(spark):
     assert found[:300] == [[]] * 300 and found[300:].count([(9, 59)]) >= 297
 
 
+def test_an_earlier_partial_copy_does_not_hide_the_source_of_an_edited_passage(spark):
+    rng = random.Random(5)
+    originals = [prose(rng, 60) for _ in range(200)]
+    parts = [text[:40] for text in originals]
+    copies = [[*text[:30], *prose(rng, 1), *text[31:]] for text in originals]
+    texts = [prose(rng, 30) + text + prose(rng, 30) for text in parts + originals + copies]
+    found = removed_spans(spark, texts)
+    assert found[:400] == [[]] * 400 and found[400:].count([(30, 90)]) >= 198
+
+
 def test_odd_rows(spark):
     rng = random.Random(4)
     passage, long = "\n".join(prose(rng, 60, "äöü語")), " ".join(prose(rng, 200_000))
