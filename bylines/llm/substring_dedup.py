@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bylines.llm.batches import text_pieces
+from bylines.llm.batches import small_batches, text_pieces
 from bylines.llm.compact_windows import (
     WINDOW,
     compact_windows,
@@ -85,6 +85,14 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     ignored, and an empty table gives an empty result.
     """
     docs = ids_and_texts(docs, row_key())
+    with small_batches(docs.sparkSession):
+        by_document = _repeats_by_document(docs, passages)
+    marked = lookup(docs, by_document, ["row_key"]).withColumn("is_null", F.isnull("text"))
+    return marked.mapInArrow(_cut_out, _RESULT)
+
+
+def _repeats_by_document(docs: DataFrame, passages: Passages) -> DataFrame:
+    """Each document's ``repeats``: ranges of words, and whether it has them as a later copy."""
     sizes = materialize(docs.select("row_key", F.octet_length("text").alias("bytes")))
     single, total_bytes = without_repeats(docs, sizes), sizes.agg(F.sum("bytes")).first()[0] or 0
     candidates = materialize(_candidates(single, total_bytes, passages))
@@ -94,9 +102,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
 
     repeats = repeats.groupBy("row_key", "kind", "begin").agg(F.max("end").alias("end"))
     listed = F.collect_list(F.struct("begin", "end", F.expr("kind = 'copy'"))).alias("repeats")
-    by_document = join_side(repeats.groupBy("row_key").agg(listed), F.size("repeats"))
-    marked = lookup(docs, by_document, ["row_key"]).withColumn("is_null", F.isnull("text"))
-    return marked.mapInArrow(_cut_out, _RESULT)
+    return join_side(repeats.groupBy("row_key").agg(listed), F.size("repeats"))
 
 
 def _candidates(docs: DataFrame, total_bytes: int, passages: Passages) -> DataFrame:
