@@ -7,18 +7,21 @@
 3. Partial copies may between them hold all min-hashes of a passage first, and hide its true source.
    The passages whose min-hashes are all shared, but whose verbatim source is not known yet, are
    therefore compared among each other by a hash of their content. So no verbatim repeat is lost.
+4. Words that may still lie in an edited passage are compared with all other earlier holders of their
+   shingles, tile by tile, until they are verified or no holder is left. See ``hidden_sources``.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from bylines.llm.batches import small_batches, text_pieces
+from bylines.llm.batches import Shared, small_batches, text_pieces
 from bylines.llm.compact_windows import (
     WINDOW,
     compact_windows,
@@ -30,13 +33,14 @@ from bylines.llm.compact_windows import (
 )
 from bylines.llm.frames import ids_and_texts, join_side, row_key, without_repeats
 from bylines.llm.hashing import mix
+from bylines.llm.hidden_sources import STRETCHES, Stretches, open_stretches, search_holders
 from bylines.llm.ragged import from_lists, offsets_of, ranges, slices, sums, to_lists, to_structs
 from bylines.llm.window_exchange import meet_earliest
 from bylines.llm.words import PADDING, Hashed, from_utf8, shingles, utf8, word_spans, words
-from bylines.operators.joins import lookup
+from bylines.operators.joins import lookup, spread
 from bylines.sources.scratch import materialize, materialize_columns
 
-_CANDIDATES = "row_key long, source long, shift long, begin long, end long, doc long"
+_CANDIDATES = "row_key long, source long, shift long, begin long, end long, doc long, kind string"
 _REPEATS = "row_key long, begin long, end long, kind string"
 _RESULT = (
     "doc_id long, text string, n_words long, repeated_words long, removed_words long, "
@@ -46,6 +50,8 @@ _RESULT = (
 _BYTES_PER_WORD = 6
 _EXCERPTS_PER_ROW = 4096
 _SHINGLES_PER_STEP = 2**17
+_SHINGLES_PER_TILE = 2**19
+_SHINGLES_PER_BLOCK = 2**20
 _SOURCE_GRID = 16
 
 
@@ -96,9 +102,13 @@ def _repeats_by_document(docs: DataFrame, passages: Passages) -> DataFrame:
     sizes = materialize(docs.select("row_key", F.octet_length("text").alias("bytes")))
     single, total_bytes = without_repeats(docs, sizes), sizes.agg(F.sum("bytes")).first()[0] or 0
     candidates = materialize(_candidates(single, total_bytes, passages))
-    near = materialize(_near_repeats(single, candidates.where("source IS NOT NULL"), passages))
-    unsettled = _unsettled(candidates.where("source IS NULL"), near.where("kind = 'settled'"))
+    won, shared, regions = (
+        candidates.where(F.col("kind") == kind).drop("kind") for kind in ("won", "shared", "region")
+    )
+    near = materialize(_near_repeats(single, won, passages))
+    unsettled = _unsettled(shared, near.where("kind = 'settled'"))
     repeats = near.where("kind != 'settled'").union(_verbatim_repeats(single, unsettled, passages))
+    repeats = _with_hidden_repeats(single, regions, materialize(repeats), passages)
 
     repeats = repeats.groupBy("row_key", "kind", "begin").agg(F.max("end").alias("end"))
     listed = F.collect_list(F.struct("begin", "end", F.expr("kind = 'copy'"))).alias("repeats")
@@ -106,7 +116,10 @@ def _repeats_by_document(docs: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, total_bytes: int, passages: Passages) -> DataFrame:
-    """The shingles that a ``source`` has won, and without one the starts that share all hashes."""
+    """The shingles that a ``source`` has "won", and the starts whose hashes are all "shared".
+
+    A "region" has the shingles around all starts that share enough hashes to be a copy or a source.
+    """
 
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for piece in text_pieces(batches):
@@ -121,14 +134,24 @@ def _candidates(docs: DataFrame, total_bytes: int, passages: Passages) -> DataFr
         which, begins, ends = overlaps(windows["row"], *start_ranges(windows), passages.hashes)
         shared = [windows["row"][which], begins, ends, windows["doc"][which]]
         shared = pa.table(shared, names=["row_key", "begin", "end", "doc"])
-        return pa.concat_tables([won, shared], promote_options="default")
+        voted, begins, ends = overlaps(windows["row"], *start_ranges(windows), passages.votes)
+        voted, margin = windows[voted], passages.length // 2
+        begins, ends = np.maximum(begins - margin, 0), ends + passages.length - 1 + margin
+        which, begins, ends = overlaps(voted["row"], begins, ends, gap=passages.shingle_words)
+        regions = [voted["row"][which], begins, ends, voted["doc"][which]]
+        kinds = {"won": won, "shared": shared, "region": pa.table(regions, shared.column_names)}
+        tables = (t.append_column("kind", pa.repeat(kind, len(t))) for kind, t in kinds.items())
+        found = pa.concat_tables(tables, promote_options="default")
+        return found.select([*won.column_names, "doc", "kind"])
 
     expected = total_bytes / _BYTES_PER_WORD * 2 / passages.length * passages.hashes
     ordered = docs.sortWithinPartitions("doc_id", "row_key")
     return meet_earliest(ordered, windows_of, expected, join, _CANDIDATES)
 
 
-def _excerpts(docs: DataFrame, wanted: DataFrame, passages: Passages) -> DataFrame:
+def _excerpts(
+    docs: DataFrame, wanted: DataFrame, passages: Passages, short: bool = True
+) -> DataFrame:
     """Add to each ``wanted`` row the ``shingles`` from ``begin`` to ``end`` of its document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +161,8 @@ def _excerpts(docs: DataFrame, wanted: DataFrame, passages: Passages) -> DataFra
             begins, ends = (np.minimum(rows[end], texts.lengths[text]) for end in ("begin", "end"))
             starts, lengths = texts.offsets[text] + begins, np.maximum(ends - begins, 0)
             for some in slices(lengths, _SHINGLES_PER_STEP):
-                hashes = short_hashes(texts.hashes.take(ranges(starts[some], lengths[some])))
+                hashes = texts.hashes.take(ranges(starts[some], lengths[some]))
+                hashes = short_hashes(hashes) if short else hashes
                 excerpts = to_lists(hashes, offsets_of(lengths[some]))
                 yield rows[some].append_column("shingles", excerpts)
 
@@ -147,7 +171,7 @@ def _excerpts(docs: DataFrame, wanted: DataFrame, passages: Passages) -> DataFra
     lists = lots.groupBy("row_key", lots[2]).agg(F.collect_list("one").alias("wanted"))
     lists = join_side(lists.select("row_key", "wanted"), F.size("wanted"))
     texts = lookup(docs.select("row_key", "text"), lists, ["row_key"], "inner")
-    schema = f"{wanted.schema.toNullable().toDDL()}, shingles array<int>"
+    schema = f"{wanted.schema.toNullable().toDDL()}, shingles array<{'int' if short else 'long'}>"
     return materialize_columns(texts.mapInArrow(cut, schema))
 
 
@@ -204,13 +228,7 @@ def _verbatim_repeats(docs: DataFrame, starts: DataFrame, passages: Passages) ->
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in _by_shingles(batches):
             hashes, offsets = from_lists(batch["shingles"])
-            whole = shingles(Hashed(mix(hashes), offsets), passages.length)
-            windows = np.zeros(len(whole.hashes), WINDOW)
-            windows["key"] = whole.hashes
-            windows["doc"] = batch["doc"].to_numpy().repeat(whole.lengths)
-            windows["row"] = batch["row_key"].to_numpy().repeat(whole.lengths)
-            windows["center"] = ranges(batch["begin"].to_numpy(), whole.lengths)
-            yield windows
+            yield _point_windows(batch, shingles(Hashed(mix(hashes), offsets), passages.length))
 
     def report(windows: np.ndarray, earliest: np.ndarray) -> pa.Table:
         is_repeat = windows["row"] != earliest["row"]
@@ -226,6 +244,97 @@ def _verbatim_repeats(docs: DataFrame, starts: DataFrame, passages: Passages) ->
     return meet_earliest(ordered, windows_of, expected or 0, report, _REPEATS)
 
 
+def _with_hidden_repeats(
+    docs: DataFrame, regions: DataFrame, repeats: DataFrame, passages: Passages
+) -> DataFrame:
+    """Add the repeats whose source is not the first to hold any of their min-hashes.
+
+    The open stretches are broadcast in blocks, each of which meets all tiles of regions. Both
+    depend only on the data, so the same holders are tried under any partitioning.
+    """
+    rule = passages.length, passages.shingle_words, passages.threshold
+
+    def find_open(tile: pa.Table, marks: pa.Table) -> pa.Table:
+        return open_stretches(tile, marks, *rule)
+
+    def searched(block: DataFrame) -> DataFrame:
+        shared = Shared(docs.sparkSession, Stretches.of(block.toArrow()))
+
+        def search(tile: pa.Table) -> pa.Table:
+            found = [_united(*some) for some in search_holders(shared.value, tile, *rule)]
+            return pa.Table.from_batches(found or [_united("copy", *np.empty((3, 0), np.int64))])
+
+        found = _without_shuffle_files(by_tile(regions).applyInArrow(search, _REPEATS))
+        shared.release()
+        return found
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        return spread(rows.withColumn("tile", F.pmod("row_key", tiles)), "tile").groupBy("tile")
+
+    regions = regions.select("doc", "row_key", "begin", "end")
+    regions = _first_of_equals(_excerpts(docs, regions, passages, short=False))
+    if not (total := _shingle_count(regions)):
+        return repeats
+    tiles = F.lit(math.ceil(total / _SHINGLES_PER_TILE))
+    # Spark frees the shuffle files of the finished passes only after a garbage collection.
+    docs.sparkSession._jvm.System.gc()
+    old = _without_shuffle_files(_old_shingles(regions, total))
+    marks = old.union(repeats.where("kind = 'copy'"))
+    marked = by_tile(regions).cogroup(by_tile(marks))
+    stretches = materialize_columns(marked.applyInArrow(find_open, STRETCHES))
+    blocks = math.ceil(_shingle_count(stretches) / _SHINGLES_PER_BLOCK)
+    for block in range(blocks):
+        is_chosen = F.pmod(F.xxhash64("row_key", "begin"), F.lit(blocks)) == block
+        repeats = repeats.union(searched(stretches.where(is_chosen)))
+    return repeats
+
+
+def _without_shuffle_files(rows: DataFrame) -> DataFrame:
+    """``materialize`` a plan that reads only this module's stored tables, and free its shuffles."""
+    stored = materialize(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
+def _first_of_equals(excerpts: DataFrame) -> DataFrame:
+    """Leave out excerpts that an earlier document has too. They are verbatim copies as a whole."""
+    owner, content = F.struct("doc", "row_key"), F.xxhash64("shingles").alias("content")
+    keys = materialize(excerpts.select("doc", "row_key", "begin", content))
+    firsts = keys.groupBy("content").agg(F.min(owner)["row_key"].alias("earliest"))
+    later = lookup(keys, firsts, ["content"]).where("row_key != earliest")
+    place = ["row_key", "begin"]
+    return lookup(excerpts, join_side(later.select(place)), place, "anti")
+
+
+def _old_shingles(excerpts: DataFrame, total: int) -> DataFrame:
+    """The ranges of shingles that are "old", because an earlier document's excerpt has them."""
+
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in _by_shingles(batches):
+            yield _point_windows(batch, Hashed(*from_lists(batch["shingles"])))
+
+    def report(windows: np.ndarray, earliest: np.ndarray) -> pa.Table:
+        old = windows[windows["row"] != earliest["row"]]
+        return pa.table(_united("old", old["row"], old["center"], old["center"] + 1))
+
+    ordered = excerpts.sortWithinPartitions("doc", "row_key", "begin")
+    return meet_earliest(ordered, windows_of, total, report, _REPEATS)
+
+
+def _point_windows(excerpts: pa.RecordBatch, keys: Hashed) -> np.ndarray:
+    """One window for each key, at its position in the excerpt's document."""
+    windows = np.zeros(len(keys.hashes), WINDOW)
+    windows["key"] = keys.hashes
+    windows["doc"] = excerpts["doc"].to_numpy().repeat(keys.lengths)
+    windows["row"] = excerpts["row_key"].to_numpy().repeat(keys.lengths)
+    windows["center"] = ranges(excerpts["begin"].to_numpy(), keys.lengths)
+    return windows
+
+
+def _shingle_count(excerpts: DataFrame) -> int:
+    return excerpts.agg(F.sum(F.size("shingles"))).first()[0] or 0
+
+
 def _by_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for some in slices(batch["shingles"].value_lengths().to_numpy(), _SHINGLES_PER_STEP):

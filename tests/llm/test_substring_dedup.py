@@ -95,6 +95,31 @@ def test_an_earlier_partial_copy_does_not_hide_the_source_of_an_edited_passage(s
     assert found[:400] == [[]] * 400 and found[400:].count([(30, 90)]) >= 198
 
 
+@pytest.mark.parametrize("layout", ["excerpts", "variants"])
+def test_edited_passages_behind_many_earlier_holders_are_those_of_brute_force(spark, layout):
+    rng = random.Random(6)
+    originals = [prose(rng, 60) for _ in range(100)]
+
+    def changed(text: list[str], *places: int) -> list[str]:
+        return [prose(rng, 1)[0] if place in places else word for place, word in enumerate(text)]
+
+    if layout == "excerpts":
+        holders = [part for text in originals for part in (text[:40], text[20:])] * 3
+    else:
+        holders = [changed(text, i, i + 12, i + 24) for text in originals for i in (12, 17, 22)]
+    passages = holders + originals + [changed(text, 30) for text in originals]
+    sets = [set(ngrams(passage, 5)) for passage in passages]
+    expected = [
+        [(30, 90)] * any(len(own & other) >= 0.8 * len(own | other) for other in sets[:place])
+        if len(own) >= 46
+        else []
+        for place, own in enumerate(sets)
+    ]
+    found = removed_spans(spark, [prose(rng, 30) + text + prose(rng, 30) for text in passages])
+    assert found.count([(30, 90)]) == expected.count([(30, 90)]) == 100
+    assert found == expected
+
+
 def test_odd_rows(spark):
     rng = random.Random(4)
     passage, long = "\n".join(prose(rng, 60, "äöü語")), " ".join(prose(rng, 200_000))
