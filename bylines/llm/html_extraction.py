@@ -17,6 +17,7 @@ from bylines.llm.batches import text_pieces
 from bylines.llm.frames import join_side
 from bylines.llm.page_layout import Container, Page
 from bylines.operators.joins import lookup
+from bylines.operators.ranking import best_per_key
 from bylines.sources.scratch import materialize
 
 _NOMINEES_PER_PAGE = 3
@@ -24,14 +25,17 @@ _NOMINEES_PER_PAGE = 3
 # A path within the articles is part of the template if it has so many articles for each text.
 _ARTICLES_PER_TEMPLATE_TEXT = 4
 
+# Up to so many paths of a host travel with each of its pages. Of more, a page gets those it has.
+_LISTED_PATHS = 64
 
-def vote_on_paths(pages: DataFrame, *, paths_per_host: int = 16) -> DataFrame:
+
+def vote_on_paths(pages: DataFrame) -> DataFrame:
     """The paths on which each ``host`` agrees, from pages with ``url`` and ``html``.
 
     A path of the ``kind`` "article" holds the main text: it has the host's most ``votes``, or is
     the best on most of several pages that have it, as happens with a second layout. One of the
-    kind "template" repeats a few texts within many articles. Each kind has up to
-    ``paths_per_host``, in the order of ``rank``.
+    kind "template" repeats a few texts within many articles. All such paths are listed, each
+    kind in the order of ``rank``.
     """
     ballots = pages.select(_host(), _html()).mapInArrow(
         _ballots, "host string, path_hash long, path string, text long, article long, share double"
@@ -48,15 +52,17 @@ def vote_on_paths(pages: DataFrame, *, paths_per_host: int = 16) -> DataFrame:
         )
     )
 
-    def leading(paths: DataFrame, kind: str, measure: str) -> DataFrame:
+    def ranked(paths: DataFrame, kind: str, measure: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc(measure), "path"))
-        ranked = paths.withColumns({"kind": F.lit(kind), "rank": rank})
-        return ranked.where(F.col("rank") <= paths_per_host)
+        return paths.withColumns({"kind": F.lit(kind), "rank": rank})
 
     is_template = F.col("articles") >= _ARTICLES_PER_TEMPLATE_TEXT * F.col("texts")
-    articles = leading(tally.where(~is_template & (F.col("votes") > 0)), "article", "votes")
-    templates = leading(tally.where(is_template), "template", "articles")
-    agreed = articles.where("rank = 1 OR texts > 1 AND 2 * votes > texts").union(templates)
+    is_agreed = F.expr("texts > 1 AND 2 * votes > texts")
+    nominated = tally.where(~is_template & (F.col("votes") > 0))
+    winners = best_per_key(nominated, ["host"], [F.desc("votes"), "path"])
+    articles = nominated.where(is_agreed).union(winners.where(~is_agreed))
+    templates = ranked(tally.where(is_template), "template", "articles")
+    agreed = ranked(articles, "article", "votes").union(templates)
     return agreed.select("host", "kind", "rank", "path", "path_hash", "votes")
 
 
@@ -69,16 +75,30 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     empty, and the path null, if the ``html`` is null or has only furniture. Pages without a host
     vote together. Repeated rows and null ids are kept; further columns are ignored.
     """
+    paths = materialize(vote_on_paths(pages) if paths is None else paths)
+    names = F.col("page_id").cast("long"), F.col("url").cast("string")
+    pages = pages.select(*names, _host(), _html())
+    varied = join_side(paths.groupBy("host").count().where(F.col("count") > _LISTED_PATHS))
+    if varied.isEmpty():
+        return _extracted(pages, paths, ["host"])
+
+    plain = (lookup(rows, varied, ["host"], "anti") for rows in (pages, paths))
+    others = lookup(pages, varied, ["host"], "semi").withColumn("page", F.xxhash64("text"))
+    present = others.mapInArrow(_present_paths, "host string, page long, path_hash long")
+    own_paths = lookup(present, paths, ["host", "path_hash"], "inner").distinct()
+    return _extracted(*plain, ["host"]).union(_extracted(others, own_paths, ["host", "page"]))
+
+
+def _extracted(pages: DataFrame, paths: DataFrame, keys: list[str]) -> DataFrame:
+    """Extract each page at the ``paths`` that have its ``keys``."""
 
     def listed(kind: str) -> Column:
         entries = F.collect_list(F.when(F.col("kind") == kind, F.struct("rank", "path_hash")))
         return F.sort_array(entries)["path_hash"].alias(f"{kind}_paths")
 
-    paths = vote_on_paths(pages) if paths is None else paths
-    rules = paths.groupBy("host").agg(listed("article"), listed("template"))
+    rules = paths.groupBy(*keys).agg(listed("article"), listed("template"))
     rules = join_side(rules, F.size("article_paths") + F.size("template_paths"))
-    names = F.col("page_id").cast("long"), F.col("url").cast("string")
-    return lookup(pages.select(*names, _host(), _html()), rules, ["host"]).mapInArrow(
+    return lookup(pages, rules, keys).mapInArrow(
         _extract, "page_id long, url string, text string, path string"
     )
 
@@ -135,6 +155,15 @@ def _page_ballots(page: Page) -> Iterator[dict]:
                     yield {"path_hash": path, "path": box.spelled_path(level), **ballot}
 
 
+def _present_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in text_pieces(batches):
+        pages = map(Page, piece["text"].to_pylist())
+        paths = [list({path for box in page.containers for path in box.paths}) for page in pages]
+        paths = pa.array(paths, pa.list_(pa.int64()))
+        keys = piece.select(["host", "page"]).take(paths.value_parent_indices())
+        yield keys.append_column("path_hash", paths.flatten())
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batches):
         found = [

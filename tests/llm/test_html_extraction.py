@@ -81,6 +81,19 @@ def test_the_host_outvotes_a_page_on_which_another_container_is_longer(spark):
     assert found == [(5, "body>div.x"), (6, "body>div.y"), (7, "body>main")]
 
 
+@pytest.mark.parametrize("layouts", [20, 70])
+def test_every_layout_of_a_host_keeps_its_article_and_its_template(spark, layouts):
+    rng, rows, expected = random.Random(2), [(0, "//plain.example", "<p>x")], [(0, "x")]
+    for name in (f"q{word}" for word in prose(rng, layouts, "qxz")):
+        for length, other_length in [(80, 10)] * 5 + [(20, 200)]:
+            article, other = (" ".join(prose(rng, words)) for words in (length, other_length))
+            html = f"""<div class="{name}"><p>{article}</p><div class="qd">Try our app.</div></div>
+                <div class="{name}y"><p>{other}</p></div>"""
+            expected.append((len(rows), article))
+            rows.append((len(rows), "https://varied.example/", html))
+    assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
 MARKUP = {
     None: "",
     "": "",
