@@ -5,11 +5,13 @@ MinHash measures Jaccard similarity, which is tiny between a short item and a lo
 contains it. So the items are partitioned by size, and each partition sees a document as overlapping
 windows of twice its largest size. Containment then implies a known least similarity, from which
 the partition derives how many min-hashes it needs. An item that shares one with a window is a
-candidate, and is verified against the shingles of the whole document.
+candidate, and is verified against the shingles of the whole document. An item that is shorter
+than a shingle is one n-gram, and is looked up among all n-grams of its own length.
 
 The benchmark is broadcast in blocks of a counted size, so the corpus is never shuffled.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -33,7 +35,7 @@ from bylines.llm.ragged import (
     to_lists,
     to_structs,
 )
-from bylines.llm.words import Hashed, distinct, fold, shingles, words
+from bylines.llm.words import Hashed, distinct, fold, padded, shingles, words
 from bylines.sources.scratch import materialize, materialize_columns
 
 _MATCHES = "array<struct<item_id: long, containment: double>>"
@@ -56,9 +58,6 @@ class Containment(NamedTuple):
     recall: float = 0.9999
     block_shingles: int = 4_000_000
 
-    def shingles(self, texts: pa.Array) -> Hashed:
-        return shingles(words(fold(texts)), self.shingle_words)
-
     def hashes_needed(self, smallest_item: int, window: int) -> int:
         shared = self.threshold * smallest_item
         least_jaccard = shared / (smallest_item + window - shared)
@@ -66,7 +65,10 @@ class Containment(NamedTuple):
 
 
 class _ItemIndex(NamedTuple):
-    """A block of items. ``items[key_offsets[i]:key_offsets[i + 1]]`` have min-hash ``keys[i]``."""
+    """A block of items. ``items[key_offsets[i]:key_offsets[i + 1]]`` have min-hash ``keys[i]``.
+
+    An item with one of the ``short_widths``, in words, has its only n-gram as its key instead.
+    """
 
     item_ids: pa.Array
     shingles: np.ndarray
@@ -75,6 +77,7 @@ class _ItemIndex(NamedTuple):
     keys: np.ndarray
     key_offsets: np.ndarray
     items: np.ndarray
+    short_widths: list[int]
 
 
 def find_contamination(
@@ -83,10 +86,10 @@ def find_contamination(
     """For each row of ``docs``: ``doc_id``, whether it is ``contaminated``, and by what.
 
     ``benchmark`` has ``item_id`` and ``text``. ``matches`` lists each contained ``item_id`` with
-    its exact ``containment``, and the column ``containment`` is their highest, or 0. A text or item
-    that is null or shorter than a shingle matches nothing, since a few words prove no leak. A
-    repeated item counts once. Repeated documents and null ids are treated like any others, further
-    columns are ignored, and with an empty benchmark no document is contaminated.
+    its exact ``containment``, and the column ``containment`` is their highest, or 0. An item that
+    is shorter than a shingle must be there whole, and a text or item without words matches nothing.
+    A repeated item counts once. Repeated documents and null ids are treated like any others,
+    further columns are ignored, and with an empty benchmark no document is contaminated.
     """
     return _with_matches(ids_and_texts(docs), benchmark, rule).select(
         "row.doc_id",
@@ -106,11 +109,12 @@ def drop_contaminated(
 def _with_matches(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFrame:
     def shingle_sets(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in pieces:
-            yield to_lists(*distinct(rule.shingles(texts)))
+            yield _item_sets(words(fold(texts)), rule.shingle_words)
 
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
-    sets = items.select("item_id", map_texts("text", shingle_sets, "array<long>").alias("shingles"))
-    sets = materialize(sets).where(F.size("shingles") > 0)
+    item_set = map_texts("text", shingle_sets, "width long, shingles array<long>").alias("set")
+    sets = materialize(items.select("item_id", item_set))
+    sets = sets.select("item_id", "set.*").where("width > 0")
     size = sets.agg(F.sum(F.size("shingles") + _SHINGLES_PER_SIGNATURE)).first()[0] or 0
     blocks = math.ceil(size / rule.block_shingles)
 
@@ -124,12 +128,25 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> D
     return searched
 
 
+def _item_sets(tokens: Hashed, shingle_words: int) -> pa.Array:
+    """Each item's distinct ``shingles`` and their ``width``, which is less for a short item."""
+    hashes, offsets = distinct(shingles(padded(tokens, shingle_words), shingle_words))
+    for width in range(1, shingle_words):
+        short, whole = np.flatnonzero(tokens.lengths == width), shingles(tokens, width)
+        hashes[offsets[short]] = whole.hashes[whole.offsets[short]]
+    widths = np.minimum(tokens.lengths, shingle_words)
+    return to_structs(width=widths, shingles=to_lists(hashes, offsets))
+
+
 def _index(items: pa.Table, rule: Containment) -> _ItemIndex:
     sets = Hashed(*from_lists(items["shingles"]))
     values, sizes = _short(sets.hashes), 2 ** np.ceil(np.log2(sets.lengths)).astype(np.int64)
-    hashes_by_size, postings = {}, [np.empty((2, 0), np.int64)]
-    for size in np.unique(sizes).tolist():
-        members = np.flatnonzero(sizes == size)
+    widths = items["width"].to_numpy()
+    is_long = widths == rule.shingle_words
+    short = np.flatnonzero(~is_long)
+    hashes_by_size, postings = {}, [np.stack([sets.hashes[sets.offsets[short]], short])]
+    for size in np.unique(sizes[is_long]).tolist():
+        members = np.flatnonzero(is_long & (sizes == size))
         lengths = sets.lengths[members]
         own = values[ranges(sets.offsets[members], lengths)]
         hashes_by_size[size] = rule.hashes_needed(lengths.min(), 2 * size)
@@ -140,15 +157,18 @@ def _index(items: pa.Table, rule: Containment) -> _ItemIndex:
     by_key = np.argsort(keys)
     runs = run_offsets(starts_run(keys[by_key]))
     ids = items["item_id"].combine_chunks()
-    return _ItemIndex(ids, *sets, hashes_by_size, keys[by_key][runs[:-1]], runs, members[by_key])
+    posted = keys[by_key][runs[:-1]], runs, members[by_key]
+    return _ItemIndex(ids, *sets, hashes_by_size, *posted, np.unique(widths[short]).tolist())
 
 
 def _matches(shared: Shared[_ItemIndex], rule: Containment) -> Column:
     def search(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index, known_keys = shared.value, HashIndex.of(shared.value.keys)
-        for texts in map(rule.shingles, pieces):
-            hits = [np.empty(0, np.int64)]
-            for text, keys in _window_keys(texts, index.hashes_by_size):
+        for tokens in map(words, map(fold, pieces)):
+            texts, hits = shingles(tokens, rule.shingle_words), [np.empty(0, np.int64)]
+            ngrams = (shingles(tokens, width) for width in index.short_widths)
+            whole = ((owners(offsets), hashes) for hashes, offsets in ngrams)
+            for text, keys in itertools.chain(whole, _window_keys(texts, index.hashes_by_size)):
                 numbers = known_keys.find(keys)
                 hits.append(text[numbers >= 0] << 32 | numbers[numbers >= 0])
             yield _verify(texts, *np.divmod(np.unique(np.concatenate(hits)), 2**32), index, rule)
@@ -184,7 +204,9 @@ def _verify(
         candidates = np.unique(index.items[ranges(starts, index.key_offsets[keys + 1] - starts)])
         sizes = index.offsets[candidates + 1] - index.offsets[candidates]
         wanted = index.shingles[ranges(index.offsets[candidates], sizes)]
-        own = np.sort(texts.hashes[texts.offsets[text] : texts.offsets[text + 1]])
+        own = texts.hashes[texts.offsets[text] : texts.offsets[text + 1]]
+        # The key of a short item is its n-gram, so a hit shows that the text has it.
+        own = np.sort(np.append(own, index.keys[keys]))
         is_there = own.take(np.searchsorted(own, wanted), mode="clip") == wanted
         containment = sums(is_there, offsets_of(sizes)) / sizes
         items.append(candidates[containment >= rule.threshold])

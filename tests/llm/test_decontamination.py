@@ -39,6 +39,22 @@ def test_matches_are_those_of_brute_force_for_items_of_all_sizes(spark, block_sh
     assert sum(0.8 <= share < 1 for _, some in expected for _, share in some) > 20
 
 
+@pytest.mark.parametrize("lengths", [(1, 2, 3, 4), (2, 4, 5)])
+def test_an_item_shorter_than_a_shingle_is_found_where_it_stands_whole(spark, lengths):
+    rng = random.Random(2)
+    items = [prose(rng, length) for length in lengths * 2]
+    quotes = [quote for item in items for quote in (item, item[:-1], item[-1:], item[::-1])]
+    texts = quotes + [prose(rng, 40) + quote + prose(rng, 9) for quote in quotes]
+    found = find_contamination(
+        documents(spark, list(enumerate(map(" ".join, texts)))),
+        benchmark(spark, [*enumerate(map(" ".join, items)), (99, "?!")]),
+    )
+    assert tuples(found, "doc_id", "matches") == [
+        (doc_id, [(i, 1.0) for i, item in enumerate(items) if (*item,) in ngrams(text, len(item))])
+        for doc_id, text in enumerate(texts)
+    ]
+
+
 def test_odd_rows(spark):
     rng, question = random.Random(1), "What is the capital of Freedonia, then?"
     items = [(1, question), (1, question), (None, question), (2, None), (3, ""), (4, "too short")]
@@ -47,10 +63,11 @@ def test_odd_rows(spark):
     docs = documents(spark, [*rows, (5, "WHAT is\nthe «capital» of Freedonia then")])
     found = find_contamination(docs, benchmark(spark, items))
     leak, clean = (True, 1.0, [(None, 1.0), (1, 1.0)]), (False, 0.0, [])
+    short_leak = (True, 1.0, [(4, 1.0)])
     assert tuples(found) == [
-        *[(None, *leak), (1, *clean), (2, *clean), (3, *clean), (3, *clean)],
+        *[(None, *leak), (1, *clean), (2, *clean), (3, *short_leak), (3, *short_leak)],
         *[(4, *leak), (5, *leak)],
     ]
     kept = drop_contaminated(docs, benchmark(spark, items))
-    assert tuples(kept) == tuples(docs.where("doc_id < 4"))
+    assert tuples(kept) == tuples(docs.where("doc_id < 3"))
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 7
