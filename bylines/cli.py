@@ -4,7 +4,6 @@ import argparse
 import datetime
 import inspect
 import logging
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +27,10 @@ from bylines.queries import (
 )
 from bylines.session import build_session
 from bylines.sources.raw import SchemaError
-from bylines.sources.registry import HttpRegistry
 from bylines.sources.store import MissingTableError, Warehouse
 from bylines.streaming import jobs
 from bylines.streaming.arrivals import watch
 
-TOKEN_VARIABLE = "REGISTRY_ACCESS_TOKEN"
-
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (
@@ -118,9 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     months.add_argument("first", type=_month, metavar="YYYY-MM")
     months.add_argument("last", type=_month, metavar="YYYY-MM", nargs="?")
     add("merge", _merge)
-    add("harvest", _harvest).add_argument(
-        "--registry", help="the API's base URL; without it, the delivered responses are read"
-    )
+    add("harvest", _harvest)
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--arrivals", required=True, help="the folder in which new files land")
@@ -193,14 +187,9 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _harvest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Ask the researcher registry about all pending DOIs and ids."""
+    """Store the registry's delivered answers for all pending DOIs and ids."""
     run, warehouse = Run(spark, options.data), Warehouse(spark, options.output)
-    if not options.registry:
-        return update.harvest_pending(run, warehouse)
-    if TOKEN_VARIABLE not in os.environ:
-        raise SystemExit(f"Set {TOKEN_VARIABLE} to an access token for the registry.")
-    registry = HttpRegistry(options.registry, os.environ[TOKEN_VARIABLE])
-    return update.harvest_pending(run, warehouse, registry, batches=10)
+    return update.harvest_pending(run, warehouse)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -1,34 +1,9 @@
-"""The remote researcher registry, as a source that answers a DataFrame of questions."""
+"""The researcher registry, as a source that answers a DataFrame of questions."""
 
-import http.client
-import json
-import sys
-import time
-import urllib.error
-import urllib.parse
-import urllib.request
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
-from http import HTTPStatus
 from typing import Protocol
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# The task code travels with the job, so executors do not need this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The registry's final word on a question: malformed, unknown, deactivated or removed.
-_ERROR_ANSWERS = {
-    HTTPStatus.BAD_REQUEST,
-    HTTPStatus.NOT_FOUND,
-    HTTPStatus.CONFLICT,
-    HTTPStatus.GONE,
-}
-_PAGE_SIZE = 1_000
-_TIMEOUT_SECONDS = 60
-
 
 class Registry(Protocol):
     """Whatever can answer the two questions of a harvest, with at most one row for each."""
@@ -38,74 +13,3 @@ class Registry(Protocol):
 
     def fetch_records(self, ids: DataFrame) -> DataFrame:
         """Add to each ``orcid_id`` its ``record_json``, or the registry's error answer."""
-
-
-class RegistryError(RuntimeError):
-    """The registry gave no answer, so the question stays pending."""
-
-
-def http_get(url: str, headers: dict[str, str]) -> tuple[int, str]:
-    """The status and body of a GET request. A broken connection counts as a server error."""
-    request = urllib.request.Request(url, headers=headers)
-    try:
-        with urllib.request.urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
-            return response.status, response.read().decode()
-    except urllib.error.HTTPError as refusal:
-        return refusal.code, refusal.read().decode(errors="replace")
-    except (OSError, http.client.HTTPException) as failure:
-        return HTTPStatus.SERVICE_UNAVAILABLE, str(failure)
-
-
-@dataclass(frozen=True)
-class HttpRegistry:
-    """The registry's REST API, asked from ``connections`` tasks that share one rate limit."""
-
-    base_url: str
-    access_token: str = field(repr=False)
-    requests_per_second: float = 24
-    connections: int = 8
-    attempts: int = 8
-    get: Callable[[str, dict[str, str]], tuple[int, str]] = http_get
-
-    def look_up_dois(self, dois: DataFrame) -> DataFrame:
-        return self._answer_each(dois, "doi", "orcid_id_array", self._search)
-
-    def fetch_records(self, ids: DataFrame) -> DataFrame:
-        return self._answer_each(ids, "orcid_id", "record_json", self._record)
-
-    def _answer_each(
-        self, questions: DataFrame, key: str, answer: str, ask: Callable[[str], str]
-    ) -> DataFrame:
-        def answered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield batch.assign(**{answer: batch[key].map(ask)})
-
-        keys = questions.select(key).repartition(self.connections)
-        return keys.mapInPandas(answered, f"{key} string, {answer} string")
-
-    def _search(self, doi: str) -> str:
-        ids: list[str] = []
-        while True:
-            query = {"q": f"doi-self:{json.dumps(doi)}", "start": len(ids), "rows": _PAGE_SIZE}
-            status, body = self._request(f"search?{urllib.parse.urlencode(query)}")
-            page = json.loads(body) if status == HTTPStatus.OK else {}
-            ids += [hit["orcid-identifier"]["path"] for hit in page.get("result") or ()]
-            if not page.get("result") or len(ids) >= page["num-found"]:
-                return json.dumps(ids)
-
-    def _record(self, orcid_id: str) -> str:
-        _, body = self._request(f"{urllib.parse.quote(orcid_id, safe='')}/record")
-        return body
-
-    def _request(self, path: str) -> tuple[int, str]:
-        headers = {"Accept": "application/json", "Authorization": f"Bearer {self.access_token}"}
-        for attempt in range(self.attempts):
-            # Each request takes up its share of the rate limit, and twice as much with each retry.
-            free_at = time.monotonic() + 2**attempt * self.connections / self.requests_per_second
-            status, body = self.get(f"{self.base_url}/{path}", headers)
-            time.sleep(max(0.0, free_at - time.monotonic()))
-            if status == HTTPStatus.OK or status in _ERROR_ANSWERS:
-                return status, body
-            if status != HTTPStatus.TOO_MANY_REQUESTS and status < HTTPStatus.INTERNAL_SERVER_ERROR:
-                break
-        raise RegistryError(f"The registry answered {path} with status {status}.")

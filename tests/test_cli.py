@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from bylines.cli import TOKEN_VARIABLE, main
+from bylines.cli import main
 from bylines.plans.refresh import SWITCHABLE
 from bylines.sources.raw import source_path
 from tests.support.comparison import assert_same_rows
@@ -60,7 +60,7 @@ def test_a_stream_reads_the_files_that_have_landed(run, tiny, warehouse, tmp_pat
     assert_same_rows(stored, tiny.table("stream_research_area"))
 
 
-def test_a_harvest_needs_a_token(run, monkeypatch):
-    monkeypatch.delenv(TOKEN_VARIABLE, raising=False)
-    with pytest.raises(SystemExit, match=TOKEN_VARIABLE):
+def test_a_harvest_takes_no_remote_registry(run, capsys):
+    with pytest.raises(SystemExit):
         run("harvest", "--registry", "https://registry.example")
+    assert "unrecognized arguments: --registry" in capsys.readouterr().err
