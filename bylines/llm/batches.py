@@ -52,12 +52,14 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_BATCH_BYTES_SETTING, before)
 
 
-def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_pieces(
+    batches: Iterable[pa.RecordBatch], piece_bytes: int = _PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches with a ``text`` column into non-empty pieces."""
     for batch in batches:
         texts = readable(batch["text"])
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", texts)
-        for rows in slices(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, _PIECE_BYTES):
+        for rows in slices(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, piece_bytes):
             yield batch[rows]
 
 

@@ -23,6 +23,16 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def one_of(count: int, *keys: Column | str) -> Column:
+    """One of the numbers below ``count``, the same for all rows with equal ``keys``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
+
+
+def each_of(count: int | Column) -> Column:
+    """Repeats a row with each of the numbers below ``count``."""
+    return F.explode(F.sequence(F.lit(0), (F.lit(count) - 1).cast("int")))
+
+
 def join_side(table: DataFrame, entries: Column | None = None) -> DataFrame:
     """Compute a narrow table now, and mark it for broadcast if it turns out to be small.
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from bylines.llm.hashing import GOLDEN, mix
-from bylines.llm.ragged import offsets_of, ranges, starts_run, sums
+from bylines.llm.ragged import offsets_of, ranges, starts_run, sums, to_lists
 
 # So many spaces after each text keep the texts apart, and let words be read eight bytes at a time.
 PADDING = 8
@@ -34,6 +34,9 @@ class Hashed(NamedTuple):
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def as_lists(self) -> pa.ListArray:
+        return to_lists(self.hashes, self.offsets)
+
 
 class WordSpans(NamedTuple):
     """Word ``i`` is ``data[starts[i]:ends[i]]``; ``offsets`` share the words out to the texts."""
@@ -69,6 +72,15 @@ def fold(texts: pa.Array) -> pa.Array:
     return from_utf8(data.tobytes().translate(_ASCII_SIGNS_TO_SPACES), offsets)
 
 
+def fold_ascii(texts: pa.Array, keep_digits: bool) -> pa.Array:
+    """Lower-case A to Z, and turn the other ASCII characters into spaces. All others stay."""
+    table = _ASCII_SIGNS_TO_SPACES.lower()
+    if not keep_digits:
+        table = table.translate(bytes.maketrans(b"0123456789", b" " * 10))
+    data, offsets = utf8(texts)
+    return from_utf8(data.tobytes().translate(table), offsets)
+
+
 def word_spans(texts: pa.Array) -> WordSpans:
     """Where the words of non-null texts lie."""
     data, text_starts = utf8(pc.binary_join_element_wise(texts, "", " " * PADDING))
