@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bylines.llm.decontamination import find_contamination
+from bylines.llm.divergence import audit_sources
 from bylines.llm.html_extraction import extract_main_text
 from bylines.llm.jaccard_join import jaccard_classes
 from bylines.llm.language_id import identify_languages, train_language_profiles
+from bylines.llm.lexical_search import build_index, search
 from bylines.llm.lm_scoring import score_texts, train_language_model
 from bylines.llm.mixing import plan_mix
 from bylines.llm.recipe import cyclic_weights, export_tokens
@@ -85,6 +87,17 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out, "score", predicted, "evidence")
 
 
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item by BM25, to look for reworded leaks."""
+    docs, benchmark = (read_table(spark, sf_dir, table) for table in ("documents", "benchmark"))
+    return search(build_index(docs, for_queries=benchmark), benchmark, k=50)
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source's wording is from every other's, and the 200 terms that set it apart."""
+    return audit_sources(read_table(spark, sf_dir, "documents"), min_documents=3, top_terms=200)
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether the id falls into the fold that a model must not learn from. A null id does not."""
     checksum = F.crc32(F.col("doc_id").cast("string"))

@@ -104,9 +104,11 @@ def test_exact_copies_share_a_class_and_lose_their_words(results, texts):
     assert all(not rests[copy].strip() for copy, _ in copies if len(split(texts[copy])) >= 50)
 
 
-def test_nearest_embeddings_match_their_sql(results, database):
-    expected = database.sql(sql.NEAREST_EMBEDDINGS).to_arrow_table()
-    assert_same_rows(results("nearest_embeddings"), expected)
+@pytest.mark.parametrize("name", ["nearest_embeddings", "benchmark_search", "source_divergence"])
+def test_a_query_matches_its_sql(results, database, name):
+    expected = database.sql(getattr(sql, name.upper())).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(results(name), expected)
 
 
 def test_leaks_are_the_documents_that_quote_an_item(spark, results, texts, sample_dir):
