@@ -1,8 +1,9 @@
-"""The choices of the standard training mix: the weights of its sources, and its tokenizer."""
+"""The choices of the standard training mix: its sources' weights, tokenizer and chat template."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bylines.llm.chat_format import Template, format_conversations
 from bylines.llm.tables import tokenizer_file
 from bylines.llm.token_files import read_tokens, write_tokens
 from bylines.operators.running import with_preceding
@@ -11,6 +12,7 @@ from bylines.sources.scratch import materialize
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 WEIGHT_CYCLE = (1, 2, 3)
+CHAT_TEMPLATE = Template()
 
 
 def cyclic_weights(docs: DataFrame) -> DataFrame:
@@ -36,3 +38,27 @@ def export_tokens(docs: DataFrame, folder: str) -> DataFrame:
         F.expr("octet_length(ids) DIV 4").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def export_conversations(turns: DataFrame) -> DataFrame:
+    """Format the conversations, and describe what reading their texts and loss masks back gives.
+
+    Each ``conv_id`` has its ``n_turns``, the digest ``turns_sha256`` of every role and text with a
+    line break after each, the length ``loss_chars`` and digest ``loss_sha256`` of all that a model
+    would learn to say, and the length ``formatted_chars`` of the whole.
+    """
+    read_back = format_conversations(turns, CHAT_TEMPLATE).select(
+        "conv_id",
+        CHAT_TEMPLATE.turns_of("text").alias("turns"),
+        CHAT_TEMPLATE.text_under("text", "loss_spans").alias("learned"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

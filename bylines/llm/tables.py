@@ -8,7 +8,7 @@ from bylines.sources.raw import source_path
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
+    """One table of the corpus, such as ``documents``, ``labels`` or ``conversations``."""
     return spark.read.parquet(source_path(data_dir, table))
 
 
