@@ -26,12 +26,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def is_broadcastable(row_count: int) -> bool:
+    """Whether a narrow table of so many rows may be sent to every executor."""
+    return row_count <= _BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table for broadcast if its counted rows allow; else a join shuffles it.
 
     Adaptive execution comes to the same decision, but only after shuffling the other side too.
     """
-    return F.broadcast(table) if row_count <= _BROADCAST_ROWS else table
+    return F.broadcast(table) if is_broadcastable(row_count) else table
 
 
 def lookup(

@@ -2,9 +2,10 @@ import os
 
 import pytest
 
+from bylines.operators import joins
 from bylines.session import build_session
 from bylines.sources.store import Warehouse
-from bylines.staging import records
+from bylines.staging import members, records
 from tests.support.awkward import write_awkward_tables
 from tests.support.comparison import Yardstick
 from tests.support.records import write_tables
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC, so that any dependence on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }
@@ -59,6 +61,18 @@ def plans_for_large_tables(monkeypatch):
     monkeypatch.setattr(records, "_cores", lambda raw: 1)
 
 
+@pytest.fixture
+def plans_for_many_keys(monkeypatch):
+    """Makes every table of more than one row count as too large for a broadcast."""
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", 1)
+
+
+@pytest.fixture
+def plans_for_many_members(monkeypatch):
+    """Makes every table of members count as too large to be compiled into the plans."""
+    monkeypatch.setattr(members, "MAX_COMPILED_CHARACTERS", -1)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
