@@ -5,6 +5,7 @@ length, finite and not zero. Results gain ``neighbours``: a list of ``cosine`` a
 first. Cosines are rounded to nine decimals, and of equal ones the smaller label comes first.
 """
 
+import math
 import sys
 from collections.abc import Callable
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bylines.operators.joins import TILE_KEYS, spread, tiled
 from bylines.operators.ranking import top_per_key
-from bylines.sources.scratch import materialize
+from bylines.sources.scratch import materialize, materialize_counted
 
 # The task code travels with the job, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,6 +25,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DECIMALS = 9
 _COSINES_IN_MEMORY = 250_000
 _SORT_FROM_COUNT = 64
+_ITERATIONS = 6
+
+# The centres of the balls are fitted on the driver, from a sample by hash of bounded size.
+_MAX_BALLS = 2_048
+_SAMPLES_PER_BALL = 25
+
+# In radians, and well above what rounding a cosine can do to an angle.
+_SLACK = 1e-3
 
 
 def nearest(
@@ -32,7 +41,9 @@ def nearest(
     """Add the ``count`` nearest of all ``candidates`` to each of the distinct ``queries``.
 
     Up to ``broadcast_limit`` candidates are sent to every task, and the queries stay where they
-    are. Beyond that both sides are shuffled into tiles. Without candidates there are no rows.
+    are. More are gathered into balls around centres. A query's neighbours in its own ball show how
+    far the true ones can be at most, and it then meets only the balls that reach that close. No
+    neighbour or tie is lost by that. Without candidates there are no rows.
     """
     return searcher(candidates, count, broadcast_limit)(queries)
 
@@ -42,9 +53,11 @@ def searcher(
 ) -> Callable[[DataFrame], DataFrame]:
     """``nearest`` as a function of the queries, for which the candidates are prepared only once."""
     first = candidates.select("label", "vector").limit(broadcast_limit + 1).toArrow()
-    if not 0 < first.num_rows <= broadcast_limit:
-        offered = _in_one_group(candidates)
-        return lambda rows: nearest_in_groups(_in_one_group(rows), offered, rows.columns, count)
+    if first.num_rows == 0:
+        nobody = F.lit(None).cast(_neighbours_type(candidates))
+        return lambda rows: rows.limit(0).withColumn("neighbours", nobody)
+    if first.num_rows > broadcast_limit:
+        return _Balls(candidates, count).search
 
     index = candidates.sparkSession.sparkContext.broadcast(_index(first))
 
@@ -91,8 +104,64 @@ def nearest_in_groups(
     )
 
 
-def _in_one_group(rows: DataFrame) -> DataFrame:
-    return materialize(rows.withColumn("group", F.lit(0)))
+def k_means(sample: pa.Table, count: int) -> list[np.ndarray]:
+    """Up to ``count`` directions around which the ``vector`` of a sample gathers, by ``draw``."""
+    points = unit_rows(sample.sort_by("draw")["vector"].combine_chunks())
+    centres, blocks = points[:count], np.array_split(points, len(points) // 1_000 + 1)
+    for _ in range(_ITERATIONS):
+        # A trace of its old centre gives a direction even to a cell that has none of its own.
+        sums = centres / 1e3
+        for block in blocks:
+            np.add.at(sums, (block @ centres.T).argmax(axis=1), block)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return list(centres)
+
+
+class _Balls:
+    """Candidates in the ``group`` of their nearest centre. A radius is a group's widest angle."""
+
+    def __init__(self, candidates: DataFrame, count: int):
+        # Ties go to the smaller label, so later copies of one vector are nobody's neighbours.
+        firsts = top_per_key(candidates, ["vector"], ["label"], count, "copy")
+        firsts, size = materialize_counted(spread(firsts.select("label", "vector", "copy")))
+        balls = min(math.isqrt(size), _MAX_BALLS)
+        drawn = firsts.where("copy = 1").select("vector", F.xxhash64("vector").alias("draw"))
+        centres = k_means(drawn.orderBy("draw").limit(balls * _SAMPLES_PER_BALL).toArrow(), balls)
+        numbered = pa.table({"label": range(len(centres)), "vector": centres})
+
+        spark = candidates.sparkSession
+        placed = nearest(firsts, spark.createDataFrame(numbered), 1)
+        home = "neighbours[0].label AS group", "acos(neighbours[0].cosine) AS angle"
+        placed = materialize(placed.selectExpr("label", "vector", *home))
+        radii = placed.groupBy("group").agg(F.max("angle").alias("radius")).toArrow()
+        filled = numbered.take(radii["group"])
+        self._candidates, self._count = placed.drop("angle"), count
+        self._own_ball = searcher(spark.createDataFrame(filled), 1)
+        self._balls = spark.sparkContext.broadcast(filled.append_column("radius", radii["radius"]))
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        key, count, balls = queries.columns, self._count, self._balls
+
+        @F.arrow_udf("array<long>")
+        def within_reach(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
+            return _balls_within(unit_rows(vectors), reaches.to_numpy(), balls.value)
+
+        at_home = self._own_ball(queries).select(*key, F.expr("neighbours[0].label AS group"))
+        nearby = nearest_in_groups(materialize(at_home), self._candidates, key, count)
+        reach = F.acos(F.coalesce(F.get("neighbours.cosine", count - 1), F.lit(-1.0)))
+        visits = nearby.select(*key, F.explode_outer(within_reach("vector", reach)).alias("group"))
+        return nearest_in_groups(materialize(visits), self._candidates, key, count)
+
+
+def _balls_within(queries: np.ndarray, reaches: np.ndarray, balls: pa.Table) -> pa.Array:
+    """For each query, the labels of the balls that come within its reach, which is an angle."""
+    centres, radii = unit_rows(balls["vector"].combine_chunks()), balls["radius"].to_numpy()
+    labels, found, block_size = balls["label"].to_numpy(), [], _COSINES_IN_MEMORY // len(balls) + 1
+    for start in range(0, len(queries), block_size):
+        block = slice(start, start + block_size)
+        gaps = np.arccos((queries[block] @ centres.T).clip(-1, 1)) - radii
+        found += (labels[is_near] for is_near in gaps <= reaches[block, None] + _SLACK)
+    return pa.array(found, pa.list_(pa.int64()))
 
 
 def _neighbours_type(candidates: DataFrame) -> str:

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours among the rows of one table.
+"""Approximate nearest neighbours, among the rows of one table or within given groups.
 
 An inverted file of two levels: k-means cuts the vectors into regions, and each region into cells.
 A vector is routed once, through its nearest regions to its nearest cells. The first of those is its
@@ -9,24 +9,22 @@ on the data, so it is measured against an exact search for some vectors rather t
 import logging
 import math
 import sys
+from collections.abc import Callable
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.operators.joins import lookup, spread
-from bylines.operators.nearest import nearest, nearest_in_groups, unit_rows
-from bylines.operators.ranking import top_per_key
+from bylines.operators.nearest import k_means, nearest, nearest_in_groups
+from bylines.operators.ranking import best_per_key, top_per_key
 from bylines.sources.scratch import materialize
 
 # The task code travels with the job, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ITERATIONS = 6
-
 # A region with a larger sample is cut into lots, each of which makes its own share of the cells.
 _SAMPLES_PER_TASK = 50_000
 
@@ -80,6 +78,47 @@ def approximate_neighbours(
     return found.withColumn("neighbours", F.slice(others, 1, count))
 
 
+def approximate_in_groups(
+    queries: DataFrame,
+    candidates: DataFrame,
+    count: int,
+    recall: float = 0.97,
+    shape: IndexShape = IndexShape(),
+) -> DataFrame:
+    """For each ``id`` and ``group`` of the queries, up to ``count`` near candidates of that group.
+
+    Every group is cut into cells of its own, since a query may lie far from all its vectors. About
+    the share ``recall`` of the true neighbours is found, or more. Both inputs are read repeatedly.
+    """
+    largest = candidates.groupBy("group").count().agg(F.max("count")).first()[0] or 0
+    per_cell = max(shape.vectors_per_cell, math.isqrt(largest))
+    if largest <= per_cell:
+        return nearest_in_groups(queries, candidates, ["id", "group"], count)
+
+    drawn = candidates.select("group", F.xxhash64("label").alias("draw"), "vector")
+    sample = drawn.where(F.pmod("draw", F.lit(per_cell)) < shape.samples_per_centre)
+    sample = sample.union(best_per_key(drawn, ["group"], ["draw"])).distinct()
+    cells = _cells(materialize(sample), max(1 / shape.samples_per_centre, 1 / per_cell))
+
+    def routed(rows: DataFrame, probes: int) -> DataFrame:
+        return nearest_in_groups(rows, cells, rows.columns, probes)
+
+    def in_cells(rows: DataFrame, probes: int) -> DataFrame:
+        routes = routed(rows, probes).withColumnRenamed("group", "whole")
+        visits = routes.withColumn("group", F.explode("neighbours.label"))
+        return materialize(visits.drop("neighbours"))
+
+    index = in_cells(candidates, 1)
+    trials = materialize(queries.orderBy(F.xxhash64("id", "group")).limit(shape.trial_queries))
+    truth = nearest_in_groups(trials, candidates, trials.columns, count)
+    truth = truth.select(*trials.columns, F.explode("neighbours.label").alias("label"))
+    truth = materialize(truth.join(index.selectExpr("label", "group AS cell"), "label"))
+    probes = _probes_needed(lambda depth: routed(truth, depth), "cell", recall)
+    log.info("Searching %d cells of a group for each vector", probes)
+    found = nearest_in_groups(in_cells(queries, probes), index, ["id", "whole"], count)
+    return found.withColumnRenamed("whole", "group")
+
+
 def _centres(vectors: DataFrame, size: int, shape: IndexShape) -> tuple[DataFrame, DataFrame]:
     """The centres of the regions, and those of the cells with their region as ``group``."""
     cell_count = max(size // shape.vectors_per_cell, shape.min_cells)
@@ -89,37 +128,30 @@ def _centres(vectors: DataFrame, size: int, shape: IndexShape) -> tuple[DataFram
         drawn = vectors.select(F.xxhash64("label").alias("draw"), "vector")
         return drawn.where(F.pmod("draw", F.lit(size)) < centres * samples)
 
-    def fit_cells(lot: pa.Table) -> pa.Table:
-        centres = _k_means(lot, math.ceil(len(lot) * max(1 / samples, cell_count / size)))
-        return pa.table({"group": lot["group"][: len(centres)], "vector": centres})
-
-    centres = _k_means(sample(math.isqrt(cell_count)).toArrow(), math.isqrt(cell_count))
+    centres = k_means(sample(math.isqrt(cell_count)).toArrow(), math.isqrt(cell_count))
     table = pa.table({"label": range(len(centres)), "vector": centres})
     regions = vectors.sparkSession.createDataFrame(table)
     placed = nearest(sample(cell_count), regions, 1)
     placed = materialize(placed.selectExpr("neighbours[0].label AS group", "draw", "vector"))
-    lots = placed.groupBy("group").agg(F.ceil(F.count("*") / _SAMPLES_PER_TASK).alias("lots"))
-    cells = materialize(
-        lookup(placed, lots, ["group"])
+    cells = _cells(placed, max(1 / samples, cell_count / size))
+    return materialize(regions.join(cells.selectExpr("group AS label"), "label", "semi")), cells
+
+
+def _cells(sample: DataFrame, cells_per_row: float) -> DataFrame:
+    """Centres for the ``sample`` of each ``group``, with a ``label`` that is unique over all."""
+
+    def fit_cells(lot: pa.Table) -> pa.Table:
+        centres = k_means(lot, math.ceil(len(lot) * cells_per_row))
+        return pa.table({"group": lot["group"][: len(centres)], "vector": centres})
+
+    lots = sample.groupBy("group").agg(F.ceil(F.count("*") / _SAMPLES_PER_TASK).alias("lots"))
+    return materialize(
+        lookup(sample, lots, ["group"])
         .withColumn("lot", F.pmod(F.xxhash64("draw"), "lots"))
         .groupBy("group", "lot")
-        .applyInArrow(fit_cells, "group long, vector array<double>")
+        .applyInArrow(fit_cells, f"group {dict(sample.dtypes)['group']}, vector array<double>")
         .withColumn("label", F.monotonically_increasing_id())
     )
-    return materialize(regions.join(cells.selectExpr("group AS label"), "label", "semi")), cells
-
-
-def _k_means(sample: pa.Table, count: int) -> list[np.ndarray]:
-    """Up to ``count`` directions around which the vectors of a sample gather."""
-    points = unit_rows(sample.sort_by("draw")["vector"].combine_chunks())
-    centres, blocks = points[:count], np.array_split(points, len(points) // 1_000 + 1)
-    for _ in range(_ITERATIONS):
-        # A trace of its old centre gives a direction even to a cell that has none of its own.
-        sums = centres / 1e3
-        for block in blocks:
-            np.add.at(sums, (block @ centres.T).argmax(axis=1), block)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return list(centres)
 
 
 def _route(
@@ -151,12 +183,17 @@ def _probes_for_recall(
         .selectExpr("id", "label AS neighbour", "query AS vector", "neighbours[0].label AS cell")
         .join(cells.selectExpr("label AS cell", "group AS region"), "cell")
     )
-    homes = materialize(homes)
+    homes, share = materialize(homes), (1 + recall) / 2
+    return (
+        _probes_needed(lambda depth: nearest(homes, regions, depth), "region", share),
+        _probes_needed(lambda depth: nearest(homes, cells, depth), "cell", share),
+    )
 
-    def needed(centres: DataFrame, home: str, depth: int = 64) -> int:
-        place = f"coalesce(nullif(array_position(neighbours.label, {home}), 0), {depth + 1})"
-        share = F.ceil(F.percentile(F.expr(place), (1 + recall) / 2))
-        probes = nearest(homes, centres, depth).agg(share).first()[0] or 1
-        return probes if probes <= depth else needed(centres, home, 8 * depth)
 
-    return needed(regions, "region"), needed(cells, "cell")
+def _probes_needed(
+    routed: Callable[[int], DataFrame], home: str, share: float, depth: int = 64
+) -> int:
+    """How many of its nearest centres a row needs to reach its ``home``, for ``share`` of rows."""
+    place = f"coalesce(nullif(array_position(neighbours.label, {home}), 0), {depth + 1})"
+    probes = routed(depth).agg(F.ceil(F.percentile(F.expr(place), share))).first()[0] or 1
+    return probes if probes <= depth else _probes_needed(routed, home, share, 8 * depth)

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from bylines.operators.vector_index import IndexShape, approximate_neighbours
 from bylines.sources.inline import inline_table
 from tests.support.brute_force import edit_distance, power_iteration, unit_rows
 from tests.support.comparison import tuples
+from tests.support.plans import stored_results
 from tests.support.settings import changed_settings
 
 
@@ -208,6 +210,23 @@ def test_nearest_is_the_same_broadcast_and_tiled(spark, rng):
     assert nearest(asking, offered.limit(0), 5).count() == 0
 
 
+def test_most_balls_of_clustered_vectors_are_skipped_and_no_neighbour_or_tie_is_lost(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.choice(rng.normal(size=(30, 16)), 4_300) + rng.normal(size=(4_300, 16)) / 9
+    vectors[::3] = vectors[0] * rng.integers(1, 4, size=(len(vectors[::3]), 1))
+    queries, candidates = np.r_[vectors[:297], rng.normal(size=(3, 16))], vectors[300:]
+    cosines = (unit_rows(queries) @ unit_rows(candidates).T).round(9)
+    expected = np.argsort(-cosines, kind="stable")[:, :5].tolist()
+
+    asking = spark.createDataFrame(pa.table({"id": range(300), "vector": list(queries)}))
+    offered = spark.createDataFrame(pa.table({"label": range(4_000), "vector": list(candidates)}))
+    with stored_results(spark) as steps:
+        found = nearest(asking, offered, 5, broadcast_limit=100)
+    assert tuples(found, "id", "neighbours.label") == list(enumerate(expected))
+    [placed] = (step for step in steps if "angle" in step.columns)
+    assert steps[-1].join(placed, "group").count() < 300 * placed.count() / 4
+
+
 @pytest.mark.parametrize(
     ("size", "shape"),
     [
