@@ -1,9 +1,10 @@
-"""Pairs among the entries of one row's list, such as the authors of one article."""
+"""Pairs among the members of one item, such as the authors of one article."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bylines.operators.joins import spread
+from bylines.operators.joins import broadcast_if_small, lookup, spread
+from bylines.sources.scratch import materialize_counted
 
 
 def pairs_in_list(rows: DataFrame, entries: str, tile_size: int = 64) -> DataFrame:
@@ -39,3 +40,26 @@ def both_ways(pairs: DataFrame, source: str, target: str) -> DataFrame:
     return pairs.selectExpr(
         f"stack(2, {first}, {second}, {second}, {first}) AS ({source}, {target})"
     )
+
+
+def shared_items(pairs: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each distinct row of ``pairs``, once for every item that its ``low`` and ``high`` both have.
+
+    ``seats`` has one row for each ``member`` of each ``item``, and is read several times; its other
+    columns describe the item, and are passed on. Only the shorter of a pair's two lists of items
+    is gone through, so a member of very many items costs little.
+    """
+    sizes, sized = broadcast_if_small(*materialize_counted(seats.groupBy("member").count())), pairs
+    for end in ("low", "high"):
+        sized = lookup(sized, sizes.toDF(end, f"_{end}_size"), [end], "inner")
+    ends = F.expr("IF(_low_size <= _high_size, array(low, high), array(high, low))")
+    ordered = sized.select(*pairs.columns, ends[0].alias("member"), ends[1].alias("_other"))
+    walked = lookup(seats, ordered.distinct(), ["member"], "inner").drop("member")
+    others = seats.selectExpr("member AS _other", "item")
+    return walked.join(others, ["_other", "item"], "semi").drop("_other")
+
+
+def item_signatures(seats: DataFrame) -> DataFrame:
+    """Each ``member`` with a ``signature`` of 128 bits, equal for those with the same items."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(salt), "item")) for salt in range(2))
+    return seats.groupBy("member").agg(F.array(*digests).alias("signature"))
