@@ -52,13 +52,24 @@ def direction_influence(articles: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def _with_profiles(articles: DataFrame, vectors: DataFrame) -> DataFrame:
-    """For each named author of an article, unit vectors of it, of the ``past`` and ``future``."""
+def author_profiles(seats: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The unit ``vector`` of all work of each author who has one, from their distinct articles."""
+    units = _unit_vectors(vectors).select(F.md5("article_doi").alias("article_sid"), "vector")
+    total = F.expr(f"{_sums('vector')} AS vector")
+    summed = seats.join(units, "article_sid").groupBy("author_sid").agg(total)
+    return materialize(summed.selectExpr("author_sid", _unit("vector"))).dropna()
+
+
+def _unit_vectors(vectors: DataFrame) -> DataFrame:
     # Scaling first keeps the squares of very large and very small numbers representable.
     scaled = _divided("vector", "greatest(array_max(vector), -array_min(vector))", 0)
-    units = vectors.withColumn("vector", F.expr(scaled)).selectExpr("article_doi", _unit("vector"))
+    return vectors.withColumn("vector", F.expr(scaled)).selectExpr("article_doi", _unit("vector"))
+
+
+def _with_profiles(articles: DataFrame, vectors: DataFrame) -> DataFrame:
+    """For each named author of an article, unit vectors of it, of the ``past`` and ``future``."""
     author = F.explode(team_of(with_nameless=False)).alias("author_sid")
-    placed = articles.join(units, "article_doi", "left")
+    placed = articles.join(_unit_vectors(vectors), "article_doi", "left")
     seats = materialize(placed.select("article_sid", "publication_date", "vector", author))
 
     def before(order: str) -> str:

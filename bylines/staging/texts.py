@@ -35,6 +35,12 @@ def article_texts(articles: DataFrame) -> DataFrame:
     return articles.select("*", references_text()).select("article_doi", *texts)
 
 
+def dated_texts(articles: DataFrame) -> DataFrame:
+    """Each article's ``embedding_input`` with the ``year`` of its ``publication_date``."""
+    year, text = F.year("publication_date").alias("year"), _embedding_input(ARTICLE_LABELS)
+    return articles.select("*", references_text()).select("article_doi", year, text)
+
+
 def language_inputs(articles: DataFrame) -> DataFrame:
     """Each article's ``declared_language`` and ``language_input``, from ``LANGUAGE_FIELDS``."""
     return articles.select("article_doi", "declared_language", _language_input(_OWN_WORDS))
