@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bylines.plans import catalog, deliveries, refresh, tables, update, validation
+from bylines.plans import catalog, deliveries, propagation, refresh, tables, update, validation
 from bylines.plans.run import Run
 from bylines.plans.stored_run import FailedTestsError
 from bylines.queries import (
@@ -100,9 +100,13 @@ def _parser() -> argparse.ArgumentParser:
         "--reuse", action="store_true", help="read the earlier tables that are already stored"
     )
     refresh_options = add("refresh", _refresh)
-    refresh_options.add_argument(
+    refresh_way = refresh_options.add_mutually_exclusive_group()
+    refresh_way.add_argument(
         "--revision", default="", help="any text; a new one repeats a finished refresh"
     )
+    refresh_way.add_argument(
+        "--archive", action="store_true", help="keep parsed records, and parse only new files"
+    )
     for dated in (refresh_options, star_options, add("update", _update)):
         dated.add_argument(
             "--as-of", required=True, type=datetime.date.fromisoformat, metavar="YYYY-MM-DD"
@@ -114,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     months.add_argument("first", type=_month, metavar="YYYY-MM")
     months.add_argument("last", type=_month, metavar="YYYY-MM", nargs="?")
     add("merge", _merge)
+    add("deliver", _deliver).add_argument("name", help="names the delivery in the change log")
     add("harvest", _harvest)
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
@@ -146,6 +151,8 @@ def _staging(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build everything up to the star schema, or resume doing so."""
+    if options.archive:
+        return update.refresh_from_archive(spark, options.data, options.output, options.as_of)
     return refresh.full_refresh(
         spark, options.data, options.output, options.as_of, options.revision
     )
@@ -186,6 +193,15 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     deliveries.merge_delivery(delivery, Warehouse(spark, options.output).table(deliveries.TABLE))
 
 
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Archive the article records as one delivery, and patch the staging tables of articles."""
+    run, warehouse = Run(spark, options.data), Warehouse(spark, options.output)
+    articles = propagation.ArticleStaging(warehouse, run.keep(tables.members))
+    articles.deliver(run.source("article_records"), options.name)
+    changes = warehouse.table(propagation.CHANGE_LOG).read()
+    return changes.where(changes.delivery == options.name).groupBy("change_kind").count()
+
+
 def _harvest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store the registry's delivered answers for all pending DOIs and ids."""
     run, warehouse = Run(spark, options.data), Warehouse(spark, options.output)

@@ -16,9 +16,9 @@ def near_misses(matches: DataFrame, members: Members) -> DataFrame:
 
     ``matches`` has one row per distinct text, so a frequent text is compared only once.
     """
-    closest = members.nearly_named_in("affiliation_name", MAX_TYPOS)
-    unmatched = matches.where("NOT is_member")
-    return unmatched.select("affiliation_name", F.inline(F.slice(closest, 1, 1)), "article_count")
+    unmatched = matches.where("NOT is_member").select("affiliation_name", "article_count")
+    near = members.with_near_member(unmatched, "affiliation_name", MAX_TYPOS)
+    return near.select("affiliation_name", "distance", "member_sid", "article_count")
 
 
 def claimed_by_staff(outside: DataFrame, claims: DataFrame, spans: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bylines.functions.identifiers import is_member
 from bylines.learning.cross_fitting import held_out_estimates
 from bylines.metrics.experience import contributions
-from bylines.metrics.partnerships import spans
+from bylines.metrics.spans import spans
 from bylines.operators.running import with_day_counts
 from bylines.staging.authors import KIND_FLAGS
 from bylines.star.facts import FIRST_YEAR

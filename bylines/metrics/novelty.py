@@ -7,7 +7,7 @@ who have met before, are kept as rows. The first meetings are what is left of th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bylines.metrics.partnerships import known_teams, recurring_pair_counts, teams
+from bylines.metrics.partnerships import known_teams, pair_counts, recurring_teams, teams
 from bylines.operators.pairs import pairs_in_list
 from bylines.sources.scratch import materialize
 
@@ -24,7 +24,7 @@ class TeamHistory:
         described = materialize(_with_institutions(known))
         self._teams = described.drop("institutions")
         self._institutions = described.select("article_sid", "institutions")
-        reunions = recurring_pair_counts(self._teams).where("earlier > 0")
+        reunions = pair_counts(recurring_teams(self._teams)).where("earlier > 0")
         self._reunions = materialize(
             reunions.selectExpr(
                 "article_sid",

@@ -51,9 +51,9 @@ def pair_counts(article_teams: DataFrame) -> DataFrame:
     return with_day_counts(pairs, ["low_sid", "high_sid"], "publication_date", may_be_hot)
 
 
-def recurring_pair_counts(article_teams: DataFrame) -> DataFrame:
-    """The ``pair_counts`` that can be above zero: those of authors who both publish on two days."""
-    return pair_counts(article_teams.withColumn("team", F.expr("filter(team, a -> a.recurs)")))
+def recurring_teams(article_teams: DataFrame) -> DataFrame:
+    """The ``teams`` with just the authors who publish on two days. No other pair has a count."""
+    return article_teams.withColumn("team", F.expr("filter(team, a -> a.recurs)"))
 
 
 def author_pair_history(authorships: DataFrame) -> DataFrame:
@@ -69,23 +69,3 @@ def author_pair_history(authorships: DataFrame) -> DataFrame:
     )
     alone = known.where("size(team) = 1")
     return pairs.union(alone.selectExpr("article_sid", "team[0].author_sid", "NULL", "0L"))
-
-
-def spans(authorships: DataFrame) -> DataFrame:
-    """The most articles that any two authors of an article share before it, and after it.
-
-    Articles on which both numbers are 0 may be absent.
-    """
-    return spans_of_teams(materialize(teams(authorships)))
-
-
-def spans_of_teams(article_teams: DataFrame) -> DataFrame:
-    """The ``spans``, from ``teams`` that have been computed already."""
-    return (
-        recurring_pair_counts(article_teams)
-        .groupBy("article_sid")
-        .agg(
-            F.max("earlier").alias("collaboration_duration"),
-            F.max("later").alias("collaboration_continuation"),
-        )
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from bylines.plans import deliveries, index_months
+from bylines.plans import archive, deliveries, index_months
 from bylines.sources.inline import inline_table
 from bylines.sources.store import Warehouse
 from bylines.streaming import jobs
@@ -11,6 +11,8 @@ from bylines.streaming import jobs
 def read_table(warehouse: Warehouse, name: str) -> DataFrame:
     """The rows of a stored table, without those that later loads or upserts have overruled."""
     table = warehouse.table(name)
+    if name == archive.TABLE:
+        return archive.VersionArchive(table).read()
     if name == index_months.TABLE:
         return index_months.MonthlyArchive(table).read()
     if name in (deliveries.TABLE, jobs.CURRENT_ARTICLES):

@@ -1,12 +1,14 @@
 """A stored table of current article records, into which deliveries are merged."""
 
 import logging
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.operators.joins import broadcast_if_small
+from bylines.operators.key_sets import KeySet
 from bylines.sources.inline import inline_table
 from bylines.sources.scratch import materialize
 from bylines.sources.store import Table, UpsertTable
@@ -44,10 +46,8 @@ def merge_delivery(raw: DataFrame, target: Table, held_before: int | None = None
     arrived, delivered = latest.selectExpr("count(*)", "coalesce(sum(rows), 0)").first()
     latest = latest.drop("rows")
 
-    # The DOIs of a small delivery are sent to the stored records, which then need no shuffle.
     stored = target.read() if target.exists() else latest.limit(0)
-    dois = broadcast_if_small(latest.select("article_doi"), arrived)
-    held = current_records(stored.join(dois, "article_doi", "left_semi"))
+    held = current_records(KeySet(latest.select("article_doi"), arrived).narrow(stored))
     compared = latest.join(held.select("article_doi", version.alias("held")), "article_doi")
     known = materialize(compared.select("article_doi", (version > F.col("held")).alias("is_newer")))
     updated, unchanged = known.selectExpr("count_if(is_newer)", "count_if(NOT is_newer)").first()
@@ -62,16 +62,20 @@ def merge_delivery(raw: DataFrame, target: Table, held_before: int | None = None
     return counts
 
 
-def merge_yearly_deliveries(raw: DataFrame, target: Table) -> DataFrame:
-    """Merge what arrived in each calendar year, oldest first, and return the counts by year."""
-    arrival_year = F.year("loaded_at")
-    report, held = [], None
-    for (year,) in sorted(raw.select(arrival_year).distinct().collect()):
+def yearly_deliveries(raw: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """Each calendar year in which ``raw`` records arrived, oldest first, and those records."""
+    for (year,) in sorted(raw.select(F.year("loaded_at")).distinct().collect()):
         # Unlike the year itself, a range lets Parquet skip the row groups of other years.
         start = F.expr(f"make_timestamp_ntz({year}, 1, 1, 0, 0, 0)")
         end = start + F.make_ym_interval(F.lit(1))
-        arrived = (F.col("loaded_at") >= start) & (F.col("loaded_at") < end)
-        counts = merge_delivery(raw.where(arrived), target, held)
+        yield year, raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+
+
+def merge_yearly_deliveries(raw: DataFrame, target: Table) -> DataFrame:
+    """Merge what arrived in each calendar year, oldest first, and return the counts by year."""
+    report, held = [], None
+    for year, delivery in yearly_deliveries(raw):
+        counts = merge_delivery(delivery, target, held)
         held = counts.table_rows
         if counts.delivered:
             report.append((year, *counts))

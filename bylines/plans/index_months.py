@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from bylines.functions import json
 from bylines.functions.identifiers import UNKNOWN, surrogate_id
+from bylines.sources.files import FiledRows, files_of
 from bylines.sources.store import APPEND, Table
+from bylines.staging import articles
 from bylines.staging.articles import ATTRIBUTES, BYLINE_FIELDS, dated_records, with_ids
 from bylines.staging.members import Members
 from bylines.staging.records import with_fields
@@ -52,15 +54,15 @@ def flatten_deliveries(records: DataFrame, members: Members) -> DataFrame:
     name = F.col("author_full_name")
     author_sid = F.when(name == "", UNKNOWN).otherwise(surrogate_id(name, "orcid_id"))
     fields = {**BYLINE_FIELDS, **ATTRIBUTES, "references_json": json.verbatim("reference")}
-    return (
+    entries = (
         with_ids(with_fields(records, **fields))
         .select("*", F.posexplode_outer("authors").alias("author_index", "author"))
         .withColumn("affiliation_name", F.explode_outer("author.affiliations"))
         .select("*", "author.orcid_id", "author.author_full_name")
         .fillna({"author_full_name": ""})
-        .withColumns({"author_sid": author_sid, "member_sid": members.named_in("affiliation_name")})
-        .select(*COLUMNS)
+        .withColumn("author_sid", author_sid)
     )
+    return members.with_member(entries, "affiliation_name").select(*COLUMNS)
 
 
 class MonthlyArchive:
@@ -69,20 +71,27 @@ class MonthlyArchive:
     Each load is one write, labelled with its range of months, and a month is read from the newest
     load that covers it. So a load also empties the months for which it has no rows, which Spark's
     dynamic partition overwrite does not do, and it takes effect entirely or not at all.
+
+    The index date lies inside the JSON, where Parquet's statistics cannot see it. So a second table
+    notes which months each raw file holds, and a load parses only the files with one of its own.
+    A list of months skips more than their range would, since any file may have a stale version.
     """
 
     def __init__(self, table: Table):
         self._table = table
+        self._file_months = Table(table.spark, f"{table.path}_file_months")
 
     def load(
-        self, raw: DataFrame, members: Members, first: datetime.date, last: datetime.date
+        self, raw: FiledRows, members: Members, first: datetime.date, last: datetime.date
     ) -> None:
-        """Replace the months from ``first`` to ``last`` in one pass over the ``raw`` records."""
+        """Replace the months from ``first`` to ``last`` by those of the ``raw`` table."""
         months = months_between(first, last)
         if not months:
             return
-        dated = dated_records(raw).withColumn("index_month", F.trunc("index_date", "month"))
-        wanted = dated.where(F.col("index_month").between(months[0], months[-1]))
+        is_wanted = F.col("index_month").between(months[0], months[-1])
+        self._note_months_of_new_files(raw)
+        holding = raw.in_files(files_of(self._file_months.read().where(is_wanted)))
+        wanted = dated_records(holding).select("*", articles.index_month()).where(is_wanted)
         # Rebalancing splits a crowded month, and comes before the records are multiplied.
         partitions = _PARTITIONS_PER_MONTH * len(months)
         rows = flatten_deliveries(wanted.hint("rebalance", partitions, "index_month"), members)
@@ -100,3 +109,12 @@ class MonthlyArchive:
                 parts.append(reader.parquet(load.path).where(F.col("index_month").isin(own)))
             taken.update(covered)
         return reduce(DataFrame.union, parts)
+
+    def _note_months_of_new_files(self, raw: FiledRows) -> None:
+        """An unreadable record has a null month, so that a file of those is noted too."""
+        is_first = not self._file_months.exists()
+        new = raw.files if is_first else raw.files - files_of(self._file_months.read())
+        if new or is_first:
+            dated = with_fields(raw.in_files(new), index_date=articles.INDEX_DATE)
+            self._file_months.append(dated.select("file", articles.index_month()).distinct())
+            self._file_months.compact()

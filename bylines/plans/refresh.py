@@ -1,7 +1,6 @@
 """The refresh: from raw records to the tested star schema, whole or in parts."""
 
 import datetime
-import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 
@@ -10,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from bylines.concurrency import side_by_side
 from bylines.operators.checks import Audit
 from bylines.plans import tables
-from bylines.plans.harvest import ANSWER_TABLES
 from bylines.plans.run import DEFAULT_AS_OF, Recipe
+from bylines.plans.stamps import source_states, table_stamps
 from bylines.plans.stored_run import FailedTestsError, StoredRun
 from bylines.sources.inline import inline_table
-from bylines.sources.raw import SCHEMAS, source_path, verify_schemas
+from bylines.sources.raw import SCHEMAS, verify_schemas
 from bylines.sources.store import Warehouse
 
 REGISTRY_REQUESTS = (
@@ -35,6 +34,7 @@ PHASES = (
     (*MATCHING, tables.resolved_collaborations, *CLASSIFICATION),
     tables.STAR,
 )
+STORED = tuple(recipe for phase in PHASES for recipe in phase)
 
 # The tables whose sizes tell whether a refresh went well.
 REPORTED = (
@@ -82,23 +82,27 @@ def full_refresh(
     The staging layer comes first, then matching and classification side by side, then the star
     schema. A failure, such as a failed test, ends the refresh before anything is built on it.
 
-    A refresh is identified by its input files, the harvested answers, ``as_of`` and ``revision``,
-    which may be any text, such as the version of the code. Started again with all of these
-    unchanged it builds only the missing tables; otherwise it rebuilds all of them.
+    A stored table is left alone if it was built from the same files and harvested answers of its
+    own ``tables.INPUTS``, and under the same ``revision``, which may be any text, such as the
+    version of the code. So a stopped refresh carries on where it was.
 
     ``loaded_before`` (UTC) builds the tables from the articles that had arrived by then.
     """
     verify_schemas(spark, data_dir, SCHEMAS)
     warehouse = Warehouse(spark, output_dir)
-    stored = [recipe for phase in PHASES for recipe in phase]
-    run_id = _refresh_id(data_dir, warehouse, f"{as_of} {revision} {loaded_before}")
-    run = StoredRun(spark, data_dir, warehouse.root, stored, (), run_id, as_of, loaded_before)
-    if not all(map(run.is_done, stored)):
+    stamps = table_stamps(source_states(data_dir, warehouse) | {tables.AS_OF: as_of}, revision)
+    run = StoredRun(spark, data_dir, warehouse.root, STORED, (), stamps, as_of, loaded_before)
+    return build_stale_tables(run)
+
+
+def build_stale_tables(run: StoredRun) -> DataFrame:
+    """Build what is not done of all ``PHASES``, and return the sizes of the ``REPORTED`` tables."""
+    staging, analysis, star = ([r for r in phase if not run.is_done(r)] for phase in PHASES)
+    if any(tables.MEMBER_ARTICLES in tables.INPUTS[r] for r in (*staging, *analysis, *star)):
         tables.parse_sources(run, tables.STAGING_FIELDS | tables.STAR_FIELDS)
-        staging, analysis, star = PHASES
-        run.keep_all(*staging)
-        run.keep_all(*analysis, tables.article_measures)
-        run.keep_all(*star)
+    run.keep_all(*staging)
+    run.keep_all(*analysis, *[tables.article_measures] * (tables.fact_article in star))
+    run.keep_all(*star)
     return _row_count_report(run, REPORTED)
 
 
@@ -207,16 +211,6 @@ def _build_star(
     return {recipe.__name__: run.audits.get(recipe) for recipe in tables.STAR}
 
 
-def _refresh_id(data_dir: str, warehouse: Warehouse, parameters: str) -> str:
-    """A digest of the names, sizes and times of the raw files, and of the number of answers."""
-    listing = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = listing.load([source_path(data_dir, table) for table in SCHEMAS])
-    digest = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-    answers = map(warehouse.table, ANSWER_TABLES)
-    harvested = [table.read().count() if table.exists() else 0 for table in answers]
-    return hashlib.sha256(f"{digest} {harvested} {parameters}".encode()).hexdigest()[:16]
-
-
 def _row_counts(run: StoredRun, recipes: Sequence[Recipe]) -> list[int | None]:
     def count(recipe: Recipe) -> int | None:
         return run.row_count(recipe) if run.table(recipe).exists() else None

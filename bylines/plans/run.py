@@ -2,15 +2,17 @@
 
 import datetime
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import Future
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bylines.concurrency import job_description, side_by_side
-from bylines.sources.raw import read_source
-from bylines.sources.scratch import materialize
+from bylines.sources.files import FiledRows
+from bylines.sources.raw import read_as, source_path
+from bylines.sources.scratch import materialize, materialize_bucketed
 
 # The reporting date unless another is given. Open employments count up to the day before it.
 DEFAULT_AS_OF = datetime.date(2025, 1, 1)
@@ -21,6 +23,16 @@ Result = TypeVar("Result")
 Recipe = Callable[["Run"], DataFrame]
 
 
+def bucketed_by(key: str) -> Callable[[Recipe], Recipe]:
+    """Have runs keep a recipe's table in buckets of ``key``, on which it will be joined."""
+
+    def marked(recipe: Recipe) -> Recipe:
+        recipe.bucket_key = key
+        return recipe
+
+    return marked
+
+
 class Run:
     """Gives recipes their inputs, and remembers the results that several of them need.
 
@@ -30,7 +42,7 @@ class Run:
     def __init__(
         self,
         spark: SparkSession,
-        data_dir: str,
+        data_dir: str | None,
         as_of: datetime.date = DEFAULT_AS_OF,
         loaded_before: datetime.datetime | None = None,
     ):
@@ -43,10 +55,22 @@ class Run:
 
     def source(self, table: str) -> DataFrame:
         """A raw table."""
-        rows = read_source(self.spark, self.data_dir, table)
-        if self._loaded_before and "loaded_at" in rows.columns:
-            return rows.where(f"loaded_at < TIMESTAMP_NTZ'{self._loaded_before}'")
-        return rows
+        return reduce(DataFrame.unionByName, self._scans(table))
+
+    def source_by_file(self, table: str) -> FiledRows:
+        """A raw table, of which single files can be picked."""
+        return FiledRows.of(self._scans(table), sum(self._locations(table), []))
+
+    def assuming(self, results: Mapping[Callable, object]) -> "Run":
+        """This run, which from now on takes the given ``results`` in place of their recipes."""
+        for recipe, result in results.items():
+            self._kept[recipe] = Future()
+            self._kept[recipe].set_result(result)
+        return self
+
+    def is_done(self, recipe: Recipe) -> bool:
+        """Whether the table can be read as it is stored; without stored tables, none can."""
+        return False
 
     def holds(self, recipe: Recipe) -> bool:
         """Whether this run computes the table anyway, so that reading it costs nothing more."""
@@ -77,6 +101,18 @@ class Run:
         """Those ``articles`` that the recipe has yet to process; without stored tables, all."""
         return articles
 
+    def _locations(self, table: str) -> list[list[str]]:
+        """For each part of a raw table, the paths that one scan can read together."""
+        return [[source_path(self.data_dir, table)]]
+
+    def _scans(self, table: str) -> list[DataFrame]:
+        scans = [read_as(self.spark, table, paths) for paths in self._locations(table)]
+        if self._loaded_before and "loaded_at" in scans[0].columns:
+            return [s.where(f"loaded_at < TIMESTAMP_NTZ'{self._loaded_before}'") for s in scans]
+        return scans
+
     def _compute(self, recipe: Callable[["Run"], Result]) -> Result:
         result = recipe(self)
+        if key := getattr(recipe, "bucket_key", None):
+            return materialize_bucketed(result, key)
         return materialize(result) if isinstance(result, DataFrame) else result

@@ -2,7 +2,7 @@
 
 import datetime
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,8 +35,8 @@ class StoredRun(Run):
         store: The recipes whose results are stored. Those in ``tables.GROWING`` are appended to;
             the others are replaced, and those in ``tables.STAR`` are tested first.
         reuse: The recipes that do not run; whoever needs them reads what is already stored.
-        run_id: Recorded with every write. A table that already has a write with this id is taken
-            as done, so a run that is started again under its id carries on where it stopped.
+        stamps: The label with which a recipe's table is written. One that already has its stamp is
+            taken as done, so a run that is started again carries on where it stopped.
     """
 
     def __init__(
@@ -46,7 +46,7 @@ class StoredRun(Run):
         output_dir: str | None,
         store: Collection[Recipe],
         reuse: Collection[Recipe] = (),
-        run_id: str = "",
+        stamps: Mapping[Recipe, str] | None = None,
         as_of: datetime.date = DEFAULT_AS_OF,
         loaded_before: datetime.datetime | None = None,
     ):
@@ -54,14 +54,7 @@ class StoredRun(Run):
         self.warehouse = Warehouse(spark, output_dir)
         self.audits: dict[Recipe, Audit] = {}
         self._row_counts: dict[Recipe, int] = {}
-        self._store, self._reuse, self._run_id = store, reuse, run_id
-
-    def source(self, table: str) -> DataFrame:
-        """A raw table, with the answers that harvests have added to it in this warehouse."""
-        raw, harvested = super().source(table), self.warehouse.table(table)
-        if table in ANSWER_TABLES and harvested.exists():
-            return raw.unionByName(harvested.read())
-        return raw
+        self._store, self._reuse, self._stamps = store, reuse, stamps or {}
 
     def table(self, recipe: Recipe) -> Table:
         """Where the result of ``recipe`` is stored."""
@@ -73,9 +66,8 @@ class StoredRun(Run):
         return self._row_counts[recipe] if recipe in self._row_counts else rows.count()
 
     def is_done(self, recipe: Recipe) -> bool:
-        """Whether an earlier attempt at this run has already published the table."""
-        latest = self.table(recipe).writes()[-1:]
-        return bool(self._run_id) and [write.label for write in latest] == [self._run_id]
+        is_stamped = recipe in self._stamps and self.table(recipe).label() == self._stamps[recipe]
+        return is_stamped or recipe in self._reuse
 
     def holds(self, recipe: Recipe) -> bool:
         return recipe in self._store or recipe in self._reuse or super().holds(recipe)
@@ -85,6 +77,11 @@ class StoredRun(Run):
             return articles
         return self.table(recipe).missing(articles, ["article_doi"])
 
+    def _locations(self, table: str) -> list[list[str]]:
+        """A raw table, and the answers that harvests have added to it in this warehouse."""
+        harvests = self.warehouse.table(table).writes() if table in ANSWER_TABLES else []
+        return super()._locations(table) + ([[w.path for w in harvests]] if harvests else [])
+
     def _compute(self, recipe: Callable[[Run], Result]) -> Result:
         if recipe in self._store and not self.is_done(recipe):
             return self._write(recipe)
@@ -94,7 +91,8 @@ class StoredRun(Run):
 
     def _write(self, recipe: Recipe) -> DataFrame:
         table, rows = self.table(recipe), recipe(self)
-        draft = table.draft(rows, APPEND if recipe in tables.GROWING else REPLACE, self._run_id)
+        mode = APPEND if recipe in tables.GROWING else REPLACE
+        draft = table.draft(rows, mode, self._stamps.get(recipe, ""))
         reader = self.spark.read.schema(rows.schema)
         written = reader.parquet(draft.path)
         count = self._test(recipe, written).row_count if recipe in tables.STAR else written.count()

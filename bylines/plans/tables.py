@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 
 from bylines.content import areas, classification, embedding, keywords
 from bylines.identity import employment, neighborhood, resolution, shared_work
-from bylines.metrics import collaborativeness, experience, partnerships
+from bylines.metrics import collaborativeness, experience, partnerships, spans
 from bylines.metrics.novelty import TeamHistory
 from bylines.network import citing
 from bylines.operators.checks import Expectations
 from bylines.plans import harvest
-from bylines.plans.run import Run
+from bylines.plans.run import Run, bucketed_by
 from bylines.sources.scratch import materialize_counted
 from bylines.staging import articles, authors, open_access, references, researchers, texts
 from bylines.staging.current import CurrentArticles, Fields
@@ -27,6 +27,9 @@ from bylines.star.expectations import star_expectations
 STAGING_FIELDS = articles.BYLINE_FIELDS | articles.DESCRIPTION_FIELDS | texts.TEXT_FIELDS
 STAR_FIELDS = dimensions.DIM_ARTICLE_FIELDS | texts.LANGUAGE_FIELDS | citing.CITATION_FIELDS
 
+# The facts join these tables to each other, and both facts share some of them.
+_by_article = bucketed_by("article_sid")
+
 log = logging.getLogger(__name__)
 
 
@@ -48,8 +51,13 @@ def parse_sources(run: Run, fields: Fields) -> None:
         run.keep(member_bylines)
 
     def parsed_researchers(run: Run) -> None:
-        works = "works" if run.holds(researcher_works) else "claims"
-        run.keep(registry_records).parse_ahead(("profile", works, "employments"))
+        parts = {
+            "profile": researcher_profiles,
+            "works" if run.holds(researcher_works) else "claims": researcher_works,
+            "employments": researcher_employments,
+        }
+        wanted = [part for part, recipe in parts.items() if not run.is_done(recipe)]
+        run.keep(registry_records).parse_ahead(wanted)
         run.keep_all(researcher_profiles, researcher_claims, researcher_employments)
 
     run.keep_all(parsed_articles, parsed_researchers)
@@ -103,6 +111,10 @@ def article_text_inputs(run: Run) -> DataFrame:
     return texts.article_texts(member_articles(run, texts.TEXT_FIELDS))
 
 
+def dated_texts(run: Run) -> DataFrame:
+    return texts.dated_texts(member_articles(run, texts.TEXT_FIELDS | articles.DATES))
+
+
 def exemplars(run: Run) -> DataFrame:
     return texts.exemplar_articles(run.source("area_exemplars"))
 
@@ -141,6 +153,7 @@ def citation_index(run: Run) -> DataFrame:
     return member_articles(run, citing.CITATION_FIELDS)
 
 
+@_by_article
 def cited_member_count(run: Run) -> DataFrame:
     return citing.cited_counts(run.keep(citation_index))
 
@@ -300,6 +313,7 @@ def resolved_history(run: Run) -> TeamHistory:
     return TeamHistory(run.keep(resolved_teams))
 
 
+@_by_article
 def resolved_novelty(run: Run) -> DataFrame:
     return run.keep(resolved_history).novelty_index()
 
@@ -308,8 +322,9 @@ def resolved_new_flags(run: Run) -> DataFrame:
     return run.keep(resolved_history).with_new_flags(run.keep(resolved_collaborations))
 
 
+@_by_article
 def resolved_spans(run: Run) -> DataFrame:
-    return partnerships.spans_of_teams(run.keep(resolved_teams))
+    return spans.spans_of_teams(run.keep(resolved_teams))
 
 
 def resolved_rates(run: Run) -> DataFrame:
@@ -322,10 +337,13 @@ def resolved_experience(run: Run) -> DataFrame:
     return experience.author_experience(resolved, names, claims)
 
 
-def resolved_seeking(run: Run) -> DataFrame:
-    return experience.topic_seeking(*run.keep_all(resolved_collaborations, member_areas))
+@_by_article
+def resolved_seekers(run: Run) -> DataFrame:
+    inputs = run.keep_all(resolved_collaborations, member_areas)
+    return facts.seekers(experience.topic_seeking(*inputs))
 
 
+@_by_article
 def resolved_measures(run: Run) -> DataFrame:
     inputs = run.keep_all(resolved_new_flags, resolved_experience, member_areas)
     return facts.authorship_measures(*inputs)
@@ -345,6 +363,11 @@ def dim_article(run: Run) -> DataFrame:
     return dimensions.dim_article(described, languages, vectors)
 
 
+@_by_article
+def article_relevance(run: Run) -> DataFrame:
+    return run.plan(dim_article).select("article_sid", "is_relevant")
+
+
 def dim_author(run: Run) -> DataFrame:
     resolved = run.keep(resolved_collaborations)
     people, rates = run.keep_all(resolved_authors, resolved_rates)
@@ -369,7 +392,7 @@ def dim_bands(run: Run) -> DataFrame:
 
 def fact_collaboration(run: Run) -> DataFrame:
     parse_sources(run, dimensions.DIM_ARTICLE_FIELDS | texts.LANGUAGE_FIELDS)
-    inputs = run.keep_all(resolved_measures, resolved_seeking, resolved_spans, dim_article)
+    inputs = run.keep_all(resolved_measures, resolved_seekers, resolved_spans, article_relevance)
     return facts.fact_collaboration(*inputs)
 
 
@@ -427,3 +450,49 @@ GROWING = (
     classify_article_language,
     fill_article_keywords,
 )
+
+# Two inputs beside the raw tables: the current records of the member articles, and the date.
+MEMBER_ARTICLES = "member articles"
+AS_OF = "as of"
+
+_ALL_VERSIONS = ("article_records", "institutions")
+_RESEARCHERS = ("researcher_api_records", "researcher_dump_records")
+_VECTORS = ("article_vectors", "exemplar_vectors")
+_RESOLVED = (MEMBER_ARTICLES, *_RESEARCHERS, AS_OF)
+
+# The inputs whose change can change a stored table. For a growing one, that is by new rows only.
+INPUTS = {
+    select_member_articles: _ALL_VERSIONS,
+    pending_doi_lookups: (*_ALL_VERSIONS, "doi_lookups"),
+    pending_researcher_ids: ("doi_lookups", "researcher_api_records"),
+    flatten_article_authors: (MEMBER_ARTICLES,),
+    article_attributes: (MEMBER_ARTICLES,),
+    article_references: (MEMBER_ARTICLES,),
+    reference_text: (MEMBER_ARTICLES,),
+    article_text_inputs: (MEMBER_ARTICLES,),
+    exemplar_text_inputs: ("area_exemplars",),
+    open_access_status: ("open_access_records",),
+    researcher_profiles: _RESEARCHERS,
+    researcher_works: _RESEARCHERS,
+    researcher_employments: (*_RESEARCHERS, "institutions"),
+    author_names: (MEMBER_ARTICLES,),
+    collaboration_flags: (MEMBER_ARTICLES,),
+    coauthor_edges: (MEMBER_ARTICLES,),
+    match_by_shared_work: (MEMBER_ARTICLES, *_RESEARCHERS),
+    match_by_neighborhood: (MEMBER_ARTICLES,),
+    author_components: (MEMBER_ARTICLES,),
+    resolved_collaborations: _RESOLVED,
+    fill_article_vectors: (MEMBER_ARTICLES, "article_vectors"),
+    classify_research_area: _VECTORS,
+    classify_article_language: (MEMBER_ARTICLES,),
+    dim_article: (MEMBER_ARTICLES, "article_vectors"),
+    dim_author: _RESOLVED,
+    dim_institution: ("institutions",),
+    dim_research_area: ("research_areas",),
+    dim_date: (),
+    dim_bands: (),
+    fact_collaboration: (*_RESOLVED, *_VECTORS, "research_areas"),
+    fact_article: (*_RESOLVED, *_VECTORS, "research_areas"),
+    fact_collaboration_novelty: _RESOLVED,
+    fact_author_collaborativeness: _RESOLVED,
+}

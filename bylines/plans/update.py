@@ -1,4 +1,8 @@
-"""Brings a filled warehouse up to date, and reports what that has changed."""
+"""Brings a filled warehouse up to date at the cost of what is new, and reports what has changed.
+
+Only new raw files are parsed. Tables of single articles and researchers are patched. Those that
+relate articles to each other are rebuilt from the parsed ones, and only if their inputs differ.
+"""
 
 import datetime
 
@@ -6,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bylines.concurrency import side_by_side
-from bylines.plans import harvest, tables
-from bylines.plans.refresh import full_refresh
+from bylines.plans import harvest, propagation, refresh, tables
 from bylines.plans.run import DEFAULT_AS_OF, Run
+from bylines.plans.stamps import source_states, table_stamps
+from bylines.plans.stored_run import StoredRun
 from bylines.sources.inline import inline_table
-from bylines.sources.raw import RESPONSE_SCHEMAS
+from bylines.sources.raw import RESPONSE_SCHEMAS, SCHEMAS, verify_schemas
 from bylines.sources.registry import Registry
 from bylines.sources.store import Warehouse
 from bylines.staging.authors import AUTHORSHIP_KEY
+from bylines.staging.current import ParsedArticles
 from bylines.staging.responses import DeliveredResponses
 
 DEFAULT_CUT = datetime.datetime(2024, 1, 1)
@@ -44,10 +50,55 @@ def harvest_pending(
     return harvest.harvest(registry, dois, *known, warehouse, batches)
 
 
+def refresh_from_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    as_of: datetime.date = DEFAULT_AS_OF,
+    loaded_before: datetime.datetime | None = None,
+    with_harvest: bool = False,
+) -> DataFrame:
+    """Leave the tables of ``full_refresh``, and return its report, by way of the kept archive.
+
+    The first time, all records are parsed into the archive; from then on only those of new files.
+    ``with_harvest`` asks the registry about the new member DOIs before the staging layer is built.
+    """
+    verify_schemas(spark, data_dir, SCHEMAS)
+    reused = propagation.MAINTAINED
+    raw = StoredRun(spark, data_dir, output_dir, (), reused, loaded_before=loaded_before)
+    warehouse, members = raw.warehouse, raw.keep(tables.members)
+    articles = propagation.ArticleStaging(warehouse, members)
+    delivered = raw.source_by_file("article_records")
+    articles.archive_new_files(delivered, name=str(as_of), is_whole=loaded_before is None)
+    if with_harvest:
+        articles.catch_up_member_dois()
+        harvest_pending(raw, warehouse)
+
+    def catch_up_researchers() -> None:
+        records = map(raw.source_by_file, ("researcher_api_records", "researcher_dump_records"))
+        propagation.merge_new_researchers(warehouse, members, *records)
+
+    side_by_side(spark, lambda catch_up: catch_up(), [articles.catch_up, catch_up_researchers])
+
+    # Repeats, stale versions and outside articles leave the member articles in the same state.
+    parsed = ParsedArticles(warehouse.table(propagation.parsed_articles.__name__).read())
+    of_members = parsed.rows.where("is_member_article")
+    content = of_members.agg(F.bit_xor(F.xxhash64("article_doi", "digest")))
+    states = source_states(data_dir, warehouse) | {
+        "article_records": articles.archive.table.writes()[-1].name,
+        tables.MEMBER_ARTICLES: (content.first()[0], members.digest),
+        tables.AS_OF: as_of,
+    }
+    stamps = table_stamps(states, revision="")
+    run = StoredRun(spark, data_dir, warehouse.root, refresh.STORED, reused, stamps, as_of)
+    run.assuming({tables.current_articles: parsed, tables.members: members})
+    return refresh.build_stale_tables(run)
+
+
 def update_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Harvest the registry, refresh all tables, and compare each reported one with its old state.
+    """Harvest the registry, take in what is new, and compare the reported tables with the old.
 
     Stored vectors and languages are kept, and only missing ones are added. An update can be stopped
     and repeated like a refresh; its report always starts from the tables as it finds them.
@@ -55,8 +106,7 @@ def update_warehouse(
     warehouse = Warehouse(spark, output_dir)
     # Published folders never change, so these go on reading the old rows.
     before = {name: warehouse.table(name).read() for name in REPORTED_KEYS}
-    harvest_pending(Run(spark, data_dir), warehouse)
-    full_refresh(spark, data_dir, output_dir, as_of)
+    refresh_from_archive(spark, data_dir, output_dir, as_of, with_harvest=True)
 
     def changes(name: str) -> tuple:
         old = before[name].selectExpr(*REPORTED_KEYS[name], "1 AS old", "0 AS new")
@@ -83,5 +133,5 @@ def incremental_refresh(
     """
     warehouse = Warehouse(spark, output_dir)
     if not REPORTED_KEYS.keys() <= set(warehouse.table_names()):
-        full_refresh(spark, data_dir, warehouse.root, loaded_before=cut)
+        refresh_from_archive(spark, data_dir, warehouse.root, loaded_before=cut)
     return update_warehouse(spark, data_dir, warehouse.root)

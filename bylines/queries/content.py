@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bylines.content import areas, classification, topics
+from bylines.content import areas, classification, counterparts, topics, trends
 from bylines.plans import tables
 from bylines.plans.run import Run
 from bylines.plans.stored_run import StoredRun, store_table
+from bylines.staging.articles import BYLINE_FIELDS
 
 
 def fill_article_vectors(
@@ -112,5 +113,25 @@ def research_direction_influence(spark: SparkSession, data_dir: str) -> DataFram
     return topics.direction_influence(*_bylines_and_vectors(Run(spark, data_dir)))
 
 
+def cross_member_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each member author, someone at every other member who works on nearly the same topics.
+
+    The two have no article together yet, so each row is a collaboration that could be started.
+    """
+    run = Run(spark, data_dir)
+    tables.parse_sources(run, BYLINE_FIELDS)
+    vectors = areas.article_vectors(run.source("article_vectors"))
+    return counterparts.cross_member_partners(run.keep(tables.resolved_collaborations), vectors)
+
+
+def keyword_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each member article took up words on their way in or on their way out.
+
+    A trend runs from -1 to 1, and compares the three years before the article with the three before
+    those, so it uses only what was known at the time.
+    """
+    return trends.keyword_trends(Run(spark, data_dir).keep(tables.dated_texts))
+
+
 def _bylines_and_vectors(run: Run) -> tuple[DataFrame, DataFrame]:
     return run.plan(tables.member_bylines), areas.article_vectors(run.source("article_vectors"))

@@ -1,8 +1,8 @@
-"""Held-out predictions of a collaboration's success. Their quality is logged."""
+"""What goes with a collaboration's success, and held-out predictions of it, with logged quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bylines.learning import outcomes
+from bylines.learning import factors, outcomes
 from bylines.plans import tables
 from bylines.plans.run import Run
 
@@ -23,5 +23,13 @@ def predict_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.predict_continuation(_features(spark, data_dir))
 
 
+def collaboration_success_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feature of the article fact correlates with each of its measures of success.
+
+    Where the correlation within publication years is much weaker, age explains most of it.
+    """
+    return factors.success_factors(Run(spark, data_dir).keep(tables.fact_article))
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.article_features(Run(spark, data_dir).keep(tables.collaboration_flags))

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bylines.plans import deliveries, harvest, index_months, refresh, tables, update
+from bylines.plans import deliveries, harvest, index_months, propagation, refresh, tables, update
 from bylines.plans.run import Run
 from bylines.plans.stored_run import store_table
 from bylines.sources.store import Warehouse
@@ -147,6 +147,24 @@ def merge_article_deliveries(
     return deliveries.merge_yearly_deliveries(raw, target)
 
 
+def update_from_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Archive each year's delivery, oldest first, and list the authorships that each has changed.
+
+    A delivery is parsed once, and the staging tables are worked out anew only for its articles. The
+    log shows what a consumer of ``collaboration_flags`` has to add, remove or change.
+    """
+    run, warehouse = Run(spark, data_dir), Warehouse(spark, output_dir)
+    raw = run.source("article_records")
+    staging = propagation.ArticleStaging(warehouse, run.keep(tables.members))
+    # Without any record, one empty delivery still makes the tables.
+    for year, delivery in list(deliveries.yearly_deliveries(raw)) or [(0, raw)]:
+        staging.deliver(delivery, name=str(year))
+    changes = warehouse.table(propagation.CHANGE_LOG).read()
+    return changes.selectExpr("try_cast(delivery AS INT) AS delivery_year", "* EXCEPT (delivery)")
+
+
 def _load_archive(
     spark: SparkSession,
     data_dir: str,
@@ -156,5 +174,5 @@ def _load_archive(
     run = Run(spark, data_dir)
     archive = index_months.MonthlyArchive(Warehouse(spark, output_dir).table(index_months.TABLE))
     for first, last in ranges:
-        archive.load(run.source("article_records"), run.keep(tables.members), first, last)
+        archive.load(run.source_by_file("article_records"), run.keep(tables.members), first, last)
     return archive.read()

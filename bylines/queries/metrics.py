@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bylines.metrics import citations, collaborativeness, experience, partnerships
 from bylines.metrics.novelty import NEW_FLAGS, TeamHistory
+from bylines.metrics.spans import spans
 from bylines.plans import tables
 from bylines.plans.run import Run
 from bylines.staging.authors import AUTHORSHIP_KEY
@@ -52,8 +53,8 @@ def collaboration_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It tells established teams from new ones by their most practised pair.
     """
-    spans = partnerships.spans(_authorships(spark, data_dir))
-    return spans.drop("collaboration_continuation").where("collaboration_duration > 0")
+    found = spans(_authorships(spark, data_dir))
+    return found.drop("collaboration_continuation").where("collaboration_duration > 0")
 
 
 def collaboration_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +62,8 @@ def collaboration_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It measures whether a collaboration lasted, and is naturally low for recent articles.
     """
-    spans = partnerships.spans(_authorships(spark, data_dir))
-    return spans.drop("collaboration_duration").where("collaboration_continuation > 0")
+    found = spans(_authorships(spark, data_dir))
+    return found.drop("collaboration_duration").where("collaboration_continuation > 0")
 
 
 def author_experience(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bylines.plans import tables
 from bylines.plans.run import Run
-from bylines.plans.stored_run import store_table
+from bylines.plans.stored_run import StoredRun, store_table
+from bylines.staging.articles import BYLINE_FIELDS, PUBLICATION_DATE
+from bylines.star import bands, dimensions
 
 
 def dim_article(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,29 @@ def dim_research_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.dim_research_area(Run(spark, data_dir))
 
 
+def dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and test the calendar, and show on each day the ``article_count`` of member articles.
+
+    Articles of unknown date fall on 2030-01-01, and those outside the calendar count nowhere.
+    """
+    run = StoredRun(spark, data_dir, output_dir, store=[tables.dim_date])
+    dated = tables.member_articles(run, {"publication_date": PUBLICATION_DATE})
+    days = dated.select("publication_date")
+    return dimensions.with_uses(run.keep(tables.dim_date), days, "article_count")
+
+
+def dim_bands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and test the nine bands, and show how many ``fact_rows`` of collaborations each has.
+
+    A nearly empty band tells that its limits do not suit the alliance's data.
+    """
+    run = StoredRun(spark, data_dir, output_dir, store=[tables.dim_bands])
+    tables.parse_sources(run, BYLINE_FIELDS)
+    inputs = tables.resolved_collaborations, tables.resolved_experience, tables.resolved_spans
+    references = bands.band_references(*run.keep_all(*inputs))
+    return dimensions.with_uses(run.keep(tables.dim_bands), references, "fact_rows")
+
+
 def fact_collaboration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -47,8 +47,12 @@ def source_path(data_dir: str, table: str) -> str:
 
 def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a raw table with its declared schema."""
-    schema = (SCHEMAS | RESPONSE_SCHEMAS)[table]
-    return spark.read.schema(schema).parquet(source_path(data_dir, table))
+    return read_as(spark, table, [source_path(data_dir, table)])
+
+
+def read_as(spark: SparkSession, table: str, paths: Iterable[str]) -> DataFrame:
+    """Read any ``paths`` with the declared schema of a raw table."""
+    return spark.read.schema((SCHEMAS | RESPONSE_SCHEMAS)[table]).parquet(*paths)
 
 
 def verify_schemas(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> None:

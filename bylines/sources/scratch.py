@@ -37,6 +37,20 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """``materialize_columns`` in buckets of ``key``, so that two such tables join unshuffled."""
+    spark, name = rows.sparkSession, f"bylines_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=scratch_folder(spark))
+    # Spark knows of buckets only through the catalog. A plan keeps them without the entry.
+    try:
+        return spark.table(name).select("*")
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new, empty folder that all executors can reach."""
     return f"{_checkpoint_root(spark)}/tables-{uuid.uuid4().hex}"

@@ -2,26 +2,38 @@
 
 Every write goes to a new folder, ``<table>/<number>_<mode>_<label>_<nonce>``, and counts only once
 an empty marker file has been created in it. A table consists of its last published ``replace``
-and the published ``append`` folders after that. Nothing is renamed or deleted, so this is safe on
-object stores and for readers that are still running. A table has one writer at a time.
+and the published folders after that. Of those, an ``append`` adds rows, and a ``patch`` also hides
+the earlier rows with its keys. A mode such as ``append-5`` stands in for all writes from number 5.
+
+Nothing is renamed or deleted, so this is safe on object stores and for readers that are still
+running. A table has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bylines.operators.joins import broadcast_if_small
+from bylines.operators.key_sets import KeySet
 from bylines.operators.ranking import best_per_key
 from bylines.sources.scratch import scratch_folder
 
 REPLACE = "replace"
 APPEND = "append"
+PATCH = "patch"
+
+# So many writes of about the same size are compacted into one.
+FAN_IN = 8
+
 _MARKER = "_PUBLISHED"
+_LABEL = re.compile(r"[A-Za-z0-9.-]*")
+_BYTES_PER_FILE = 2**25
 
 
 class MissingTableError(LookupError):
@@ -29,12 +41,34 @@ class MissingTableError(LookupError):
 
 
 class Write(NamedTuple):
-    """One folder of a table. The ``label`` is the writer's own note, without underscores."""
+    """One folder of a table, which takes the place of the earlier ones from number ``since`` on.
+
+    The ``label`` is the writer's own note, without underscores.
+    """
 
     number: int
     mode: str
     label: str
     path: str
+    since: int
+
+    @classmethod
+    def at(cls, path: str) -> "Write":
+        number, span, label, _ = PurePosixPath(path).name.split("_")
+        mode, _, since = span.partition("-")
+        return cls(int(number), mode, label, path, 0 if mode == REPLACE else int(since or number))
+
+    @property
+    def name(self) -> str:
+        return PurePosixPath(self.path).name
+
+    @property
+    def rows_path(self) -> str:
+        return f"{self.path}/rows" if self.mode == PATCH else self.path
+
+    @property
+    def keys_path(self) -> str:
+        return f"{self.path}/keys"
 
 
 @dataclass(frozen=True)
@@ -49,9 +83,15 @@ class Table:
 
     def writes(self) -> list[Write]:
         """The writes that make up the table now, oldest first."""
-        published = self._published()
-        last_replace = max((w.number for w in published if w.mode == REPLACE), default=0)
-        return [write for write in published if write.number >= last_replace]
+        in_use: list[Write] = []
+        for write in reversed(self._published()):
+            if not in_use or write.number < in_use[-1].since:
+                in_use.append(write)
+        return in_use[::-1]
+
+    def label(self) -> str | None:
+        """The label of the latest write, if there is one."""
+        return next((write.label for write in reversed(self._published())), None)
 
     def superseded(self) -> list[str]:
         """Folders for a retention job to remove: replaced writes and abandoned drafts.
@@ -66,7 +106,7 @@ class Table:
         writes = self.writes()
         if not writes:
             raise MissingTableError(f"No table has been stored at {self.path}.")
-        return self.spark.read.parquet(*(write.path for write in writes))
+        return self._rows(writes)
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``key`` is not in the table yet."""
@@ -80,33 +120,62 @@ class Table:
     def append(self, rows: DataFrame, label: str = "") -> None:
         self.publish(self.draft(rows, APPEND, label))
 
+    def patch(self, rows: DataFrame, keys: DataFrame, label: str = "") -> None:
+        """Put ``rows`` in the place of the stored ones that have any of the ``keys``, at once.
+
+        A key without new rows is thereby removed. All patches of a table have the same key columns.
+        """
+        self.publish(self.draft(rows, PATCH, label, keys=keys))
+
     def append_missing(self, batch: DataFrame, key: Sequence[str]) -> None:
         """Append the rows of ``batch`` whose ``key`` is new, so that repeating it is harmless.
 
-        The keys of a small batch are sent to the stored rows, which then need no shuffle. The
-        batch is read three times.
+        The stored rows with other keys need no shuffle. The batch is read several times.
         """
         if self.exists():
-            keys = broadcast_if_small(batch.select(*key), batch.count())
-            held = self.read().select(*key).join(keys, list(key), "left_semi")
+            held = KeySet(batch.select(*key)).narrow(self.read().select(*key))
             batch = batch.join(held, list(key), "left_anti")
         self.append(batch)
 
-    def compact(self, rows: Callable[[], DataFrame], max_writes: int = 32) -> None:
-        """Once there are over ``max_writes``, replace them by ``rows`` under the latest label."""
-        if len(writes := self.writes()) > max_writes:
-            self.replace(rows(), writes[-1].label)
+    def compact(
+        self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, fan_in: int = FAN_IN
+    ) -> None:
+        """Merge the newest writes, once ``fan_in`` or more of them are of about the same size.
+
+        A write is merged with all later ones when it is at most twice their mean size. So writes
+        stay few, and a byte is rewritten only as its write grows several times over: ``log n``
+        times in ``n`` batches. ``combine`` may shrink the merged rows. The latest label is kept.
+        """
+        writes = self.writes()
+        starts = range(len(writes) - max(fan_in, 2) + 1)
+        sizes = [_bytes_in(self.spark, write.path) for write in writes] if starts else []
+        first = next((at for at in starts if sizes[at] * fan_in <= 2 * sum(sizes[at:])), None)
+        if first is None:
+            return
+        merged = writes[first:]
+        patched = [write.keys_path for write in merged if write.mode == PATCH and first]
+        keys = self.spark.read.parquet(*patched).distinct() if patched else None
+        mode = f"{PATCH if patched else APPEND}-{merged[0].since}" if first else REPLACE
+        rows = combine(self._rows(merged)).coalesce(sum(sizes[first:]) // _BYTES_PER_FILE + 1)
+        self.publish(self.draft(rows, mode, merged[-1].label, keys=keys))
 
     def draft(
-        self, rows: DataFrame, mode: str, label: str = "", partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        mode: str,
+        label: str = "",
+        partition_by: str | None = None,
+        keys: DataFrame | None = None,
     ) -> Write:
         """Write ``rows`` without showing them to readers, so that they can be tested first."""
-        if "_" in label or "/" in label:
-            raise ValueError(f"A label must hold neither '_' nor '/': {label!r}")
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"A label may hold only letters, digits, '.' and '-': {label!r}")
         number = max((write.number for write in self._published()), default=0) + 1
-        path = f"{self.path}/{number:08d}_{mode}_{label}_{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        return Write(number, mode, label, path)
+        write = Write.at(f"{self.path}/{number:08d}_{mode}_{label}_{uuid.uuid4().hex[:8]}")
+        rows.write.parquet(write.rows_path, partitionBy=partition_by)
+        if write.mode == PATCH:
+            keys.write.parquet(write.keys_path)
+        return write
 
     def publish(self, draft: Write) -> None:
         """Make a draft part of the table, in one atomic step."""
@@ -117,12 +186,28 @@ class Table:
         return self._folders(f"/{_MARKER}")
 
     def _folders(self, suffix: str) -> list[Write]:
-        writes = []
-        for found in _glob(self.spark, f"{self.path}/[0-9]*_*_*_*{suffix}"):
-            folder = (found.parent if suffix else found).name
-            number, mode, label, _ = folder.split("_")
-            writes.append(Write(int(number), mode, label, f"{self.path}/{folder}"))
-        return sorted(writes)
+        found = _glob(self.spark, f"{self.path}/[0-9]*_*_*_*{suffix}")
+        names = ((path.parent if suffix else path).name for path in found)
+        return sorted(Write.at(f"{self.path}/{name}") for name in names)
+
+    def _rows(self, writes: Sequence[Write]) -> DataFrame:
+        """The rows of some ``writes``, without those that a later one of them has patched."""
+        plain = self.spark.read.parquet(*(write.rows_path for write in writes))
+        patches = {at: write for at, write in enumerate(writes) if at and write.mode == PATCH}
+        if not patches:
+            return plain
+        keys = self.spark.read.parquet(*(write.keys_path for write in patches.values()))
+
+        def tagged(path: str, like: DataFrame, position: Column) -> DataFrame:
+            return self.spark.read.schema(like.schema).parquet(path).withColumn("_write", position)
+
+        rows = (tagged(write.rows_path, plain, F.lit(at)) for at, write in enumerate(writes))
+        hidden = (
+            tagged(write.keys_path, keys, F.explode(F.sequence(F.lit(0), F.lit(at - 1))))
+            for at, write in patches.items()
+        )
+        overruled = KeySet(reduce(DataFrame.union, hidden))
+        return overruled.drop(reduce(DataFrame.union, rows)).drop("_write")
 
 
 @dataclass(frozen=True)
@@ -130,20 +215,23 @@ class UpsertTable:
     """A table that holds, for each ``key``, the row with the greatest ``precedence`` columns.
 
     An upsert appends only the changed rows and reading picks the winners, so upserting the same
-    rows again is harmless. Every ``compact_every`` upserts the winners are written as a whole.
+    rows again is harmless. Whenever writes are compacted, the losers among them are left out.
     """
 
     table: Table
     key: Sequence[str]
     precedence: Sequence[str]
-    compact_every: int = 32
+    fan_in: int = FAN_IN
 
     def read(self) -> DataFrame:
-        return best_per_key(self.table.read(), self.key, [F.desc(c) for c in self.precedence])
+        return self._winners(self.table.read())
 
     def upsert(self, rows: DataFrame) -> None:
         self.table.append(rows)
-        self.table.compact(self.read, self.compact_every)
+        self.table.compact(self._winners, self.fan_in)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return best_per_key(rows, self.key, [F.desc(column) for column in self.precedence])
 
 
 class Warehouse:
@@ -167,6 +255,11 @@ def _glob(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
     return [PurePosixPath(status.getPath().toUri().getPath()) for status in found]
 
 
+def _bytes_in(spark: SparkSession, folder: str) -> int:
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, which reach every store that Spark can write to."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

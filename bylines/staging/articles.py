@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions import dates, json
-from bylines.functions.identifiers import UNKNOWN, author_id, find_registry_id
+from bylines.functions.identifiers import OTHER, UNKNOWN, author_id, find_registry_id
 from bylines.functions.names import full_name
 from bylines.operators.ranking import best_per_key
-from bylines.staging.members import Members
+from bylines.staging.members import Matcher, Members
 from bylines.staging.records import on_all_cores, readable
 
 # Of two records of an article, the one that is greater in these columns is the more current.
@@ -83,6 +83,23 @@ def current_records(records: DataFrame) -> DataFrame:
     return best_per_key(records, ["article_doi"], [F.desc(c) for c in RECORD_PRECEDENCE])
 
 
+def index_month() -> Column:
+    """The first day of the month of a record's ``index_date``."""
+    return F.trunc("index_date", "month").alias("index_month")
+
+
+def record_digest() -> Column:
+    """A hash that tells the versions of one article apart without their JSON text."""
+    return F.xxhash64("record_json").alias("digest")
+
+
+def is_tied() -> Column:
+    """Of an article's versions, whether several with the latest index date differ in ``digest``."""
+    highest = "max_by(digest, struct(index_date, digest))"
+    lowest = "max_by(digest, struct(index_date, ~digest))"
+    return F.expr(f"{highest} != {lowest} AS is_tied")
+
+
 def authored_versions(raw: DataFrame, **fields: json.Reader) -> DataFrame:
     """The ``versions`` with their ``article_sid`` and identified ``authors``."""
     return with_ids(versions(on_all_cores(raw), authors=AUTHORS, **fields))
@@ -112,23 +129,39 @@ def affiliated_versions(raw: DataFrame, **fields: json.Reader) -> DataFrame:
     return versions(on_all_cores(raw), affiliations=AFFILIATIONS, **fields)
 
 
+def with_membership(records: DataFrame, members: Members) -> DataFrame:
+    """Add ``is_member_article``: whether any of a record's ``affiliations`` names a member."""
+
+    def any_named(named_in: Matcher) -> Column:
+        return F.exists("affiliations", lambda name: named_in(name).isNotNull())
+
+    return members.with_matches(records, "is_member_article", "affiliations", any_named)
+
+
 def member_versions(raw: DataFrame, members: Members, **fields: json.Reader) -> DataFrame:
     """The ``versions`` in which an affiliation names a member."""
-    return affiliated_versions(raw, **fields).where(members.any_named_in("affiliations"))
+    return with_membership(affiliated_versions(raw, **fields), members).where("is_member_article")
 
 
 def with_institutions(articles: DataFrame, members: Members) -> DataFrame:
-    """Give each author ``institution_sids``: one per affiliation, or ``UNKNOWN`` without any."""
-
-    def placed(author: Column) -> Column:
-        names = author["affiliations"]
-        sids = F.transform(names, lambda name: members.institution_of(name))
-        unplaced = F.array(F.lit(UNKNOWN))
-        return author.withField(
-            "institution_sids", F.when(F.size(names) > 0, sids).otherwise(unplaced)
-        )
+    """Give each author ``institution_sids``: one per affiliation, or ``UNKNOWN`` without any.
+
+    An affiliation that names no member is ``OTHER``, and one without a name ``UNKNOWN``.
+    """
+
+    def placed_authors(named_in: Matcher) -> Column:
+        def institution(name: Column) -> Column:
+            return F.coalesce(named_in(name), F.when(name.isNull(), UNKNOWN).otherwise(OTHER))
+
+        def placed(author: Column) -> Column:
+            names = author["affiliations"]
+            sids = F.when(F.size(names) > 0, F.transform(names, institution))
+            return author.withField("institution_sids", sids.otherwise(F.array(F.lit(UNKNOWN))))
+
+        return F.transform("authors", placed)
 
-    return articles.withColumn("authors", F.transform("authors", placed))
+    names = F.flatten("authors.affiliations")
+    return members.with_matches(articles, "authors", names, placed_authors)
 
 
 def attributes(articles: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def author_affiliations(articles: DataFrame, members: Members) -> DataFrame:
     """One row per author entry and distinct affiliation name; a null name if there is none."""
     entries = articles.select("*", F.posexplode_outer("authors").alias("author_index", "author"))
     names = F.explode_outer(F.array_distinct("author.affiliations"))
-    return entries.withColumn("affiliation_name", names).select(
+    affiliated = entries.withColumn("affiliation_name", names)
+    return members.with_member(affiliated, "affiliation_name").select(
         "article_doi",
         "article_sid",
         "author_index",
@@ -29,7 +30,7 @@ def author_affiliations(articles: DataFrame, members: Members) -> DataFrame:
         "author.is_authenticated",
         "author.author_sid",
         "affiliation_name",
-        members.named_in("affiliation_name").alias("member_sid"),
+        "member_sid",
         "cited_count",
         "publication_date",
         "index_date",
@@ -39,13 +40,13 @@ def author_affiliations(articles: DataFrame, members: Members) -> DataFrame:
 def affiliation_matches(versions: DataFrame, members: Members) -> DataFrame:
     """Each distinct affiliation text, the member it names and the number of its articles."""
     names = F.array_distinct(F.array_compact("affiliations"))
-    return (
+    counted = (
         versions.select("article_doi", F.explode(names).alias("affiliation_name"))
         .groupBy("affiliation_name")
         .agg(F.count_distinct("article_doi").alias("article_count"))
-        .withColumn("member_sid", members.named_in("affiliation_name"))
-        .withColumn("is_member", F.isnotnull("member_sid"))
-        .select("affiliation_name", "member_sid", "is_member", "article_count")
+    )
+    return members.with_member(counted, "affiliation_name").selectExpr(
+        "affiliation_name", "member_sid", "member_sid IS NOT NULL AS is_member", "article_count"
     )
 
 
@@ -97,6 +98,23 @@ def authorships(articles: DataFrame) -> DataFrame:
     )
 
 
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``authorships`` that differ, as they are after or, if removed, as they were before.
+
+    The ``change_kind`` is "added", "removed", or "changed" for other values under the same key.
+    """
+    values = F.struct(*(column for column in after.columns if column not in AUTHORSHIP_KEY))
+    old = before.select(*AUTHORSHIP_KEY, values.alias("old"))
+    new = after.select(*AUTHORSHIP_KEY, values.alias("new"))
+    kind = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    return (
+        old.join(new, list(AUTHORSHIP_KEY), "full")
+        .where("old IS DISTINCT FROM new")
+        .selectExpr(*AUTHORSHIP_KEY, f"{kind} AS change_kind", "coalesce(new, old) AS shown")
+        .select(*AUTHORSHIP_KEY, "change_kind", "shown.*")
+    )
+
+
 def named_only(rows: DataFrame) -> DataFrame:
     """``rows`` without the placeholder that stands for all nameless authors."""
     return rows.where(F.col("author_sid") != UNKNOWN)

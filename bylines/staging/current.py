@@ -2,12 +2,14 @@
 
 import threading
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bylines.functions import json
 from bylines.operators.joins import broadcast_if_small, lookup
+from bylines.operators.key_sets import KeySet
 from bylines.operators.ranking import best_per_key
 from bylines.sources.scratch import materialize_columns, materialize_counted
 from bylines.staging import articles
@@ -24,8 +26,9 @@ class CurrentArticles:
     """The current record of every article in a raw table of deliveries.
 
     Every delivery is parsed where it lies, and only the parsed fields are shuffled to choose the
-    current one. Outside articles pay only for their index date and affiliations, unless a job asks
-    for more. The JSON itself is shuffled only for the few articles whose latest records tie.
+    current one. Unless a job asks for outside articles, they pay only for their index date and
+    affiliations, and a DOI without any member version reaches no shuffle. The JSON itself is
+    shuffled only for the few articles whose latest records tie.
 
     A table of a few megabytes has to be dealt out to the cores anyway. It is dealt out by DOI, and
     needs no other shuffle.
@@ -37,12 +40,12 @@ class CurrentArticles:
         self._parsed_members: list[DataFrame] = []
         self._parsed_outside: list[DataFrame] = []
         self._versions: DataFrame | None = None
-        self._tie_losers: DataFrame | None = None
+        self._tie_losers: dict[bool, DataFrame] = {}
         self._breaking_ties = threading.Lock()
 
     def of_members(self, fields: Fields) -> DataFrame:
         """The member articles with a column for each of ``fields``."""
-        table = _first_with(self._parsed_members, fields) or self._current(fields, {})
+        table = _first_with(self._parsed_members, fields) or self._current(fields, None)
         return table.where("is_member_article").select(*_ALWAYS, *fields)
 
     def outside(self, fields: Fields) -> DataFrame:
@@ -73,28 +76,32 @@ class CurrentArticles:
         elif _first_with(self._parsed_members, fields) is None:
             self._parsed_members.append(materialize_columns(self.of_members(fields)))
 
-    def _current(self, fields: Fields, also_outside: Fields) -> DataFrame:
+    def _current(self, fields: Fields, also_outside: Fields | None) -> DataFrame:
+        """All member articles, and all others if any fields are wanted ``also_outside``."""
         basics = {"index_date": articles.INDEX_DATE, "affiliations": articles.AFFILIATIONS}
-        deliveries = readable(on_all_cores(self._raw, "article_doi"), **basics, **also_outside)
+        of_anyone, basics = also_outside is not None, basics | dict(also_outside or {})
+        deliveries = readable(on_all_cores(self._raw, "article_doi"), **basics)
         if is_narrow(self._raw):
             current = self._parse(articles.current_records(deliveries), fields)
             return current.select(*_ALWAYS, *fields)
 
-        parsed = self._parse(deliveries.withColumn("digest", _digest()), fields)
+        parsed = self._parse(deliveries.withColumn("digest", articles.record_digest()), fields)
         versions = materialize_columns(parsed.select(*_ALWAYS, "doi", "digest", *fields))
+        self._versions = versions
+        if not of_anyone:
+            ever_members = KeySet.of(versions.where("is_member_article").select("article_doi"))
+            versions = ever_members.narrow(versions)
         with self._breaking_ties:
-            if self._tie_losers is None:
-                self._versions, self._tie_losers = versions, self._break_ties(versions)
-        contenders = lookup(versions, self._tie_losers, ["article_doi", "digest"], "anti")
+            losers = self._tie_losers.get(True) or self._tie_losers.get(of_anyone)
+            losers = self._tie_losers[of_anyone] = losers or self._break_ties(versions)
+        contenders = lookup(versions, losers, ["article_doi", "digest"], "anti")
         current = best_per_key(contenders, ["article_doi"], [F.desc("index_date")])
         return current.select(*_ALWAYS, *fields)
 
     def _parse(self, records: DataFrame, fields: Fields) -> DataFrame:
         """Add those ``fields`` that the records lack, which stay null for outside articles."""
-        is_member = self._members.any_named_in("affiliations")
-        parsed = records.withColumns(
-            {"article_sid": F.md5("article_doi"), "is_member_article": is_member}
-        )
+        named = articles.with_membership(records, self._members)
+        parsed = named.withColumn("article_sid", F.md5("article_doi"))
         if rest := {name: reader for name, reader in fields.items() if name not in records.columns}:
             if_member = F.when(F.col("is_member_article"), F.col("record_json"))
             parsed = with_fields(parsed.withColumn("record_json", if_member), **rest)
@@ -104,21 +111,29 @@ class CurrentArticles:
 
     def _break_ties(self, versions: DataFrame) -> DataFrame:
         """The ``digest`` of all but the current record, for articles whose latest records tie."""
-        highest = "max_by(digest, struct(index_date, digest))"
-        lowest = "max_by(digest, struct(index_date, ~digest))"
-        is_tied = F.expr(f"{highest} != {lowest} AS is_tied")
-        tied = versions.groupBy("article_doi").agg(is_tied).where("is_tied")
-        tied = broadcast_if_small(*materialize_counted(tied))
-        deliveries = lookup(self._raw, tied, ["article_doi"], "semi")
+        tied = versions.groupBy("article_doi").agg(articles.is_tied()).where("is_tied")
+        deliveries = KeySet.of(tied.select("article_doi")).keep(self._raw)
         precedence = [F.desc(column) for column in articles.RECORD_PRECEDENCE]
         place = F.dense_rank().over(Window.partitionBy("article_doi").orderBy(*precedence))
         ranked = articles.dated_records(deliveries.distinct()).withColumn("place", place)
-        losers = ranked.where("place > 1").select("article_doi", _digest())
+        losers = ranked.where("place > 1").select("article_doi", articles.record_digest())
         return broadcast_if_small(*materialize_counted(losers))
 
 
-def _digest() -> Column:
-    return F.xxhash64("record_json").alias("digest")
+@dataclass(frozen=True)
+class ParsedArticles:
+    """Stands in for ``CurrentArticles`` where current ``rows`` with every field are at hand."""
+
+    rows: DataFrame
+
+    def of_members(self, fields: Fields) -> DataFrame:
+        return self.rows.where("is_member_article").select(*_ALWAYS, *fields)
+
+    def outside(self, fields: Fields) -> DataFrame:
+        return self.rows.where("NOT is_member_article").select(*_ALWAYS, *fields)
+
+    def parse_ahead(self, fields: Fields, also_outside: Fields | None = None) -> None:
+        """There is nothing left to parse."""
 
 
 def _first_with(tables: list[DataFrame], fields: Fields) -> DataFrame | None:

@@ -1,32 +1,100 @@
-"""Recognises the member institutions of the alliance in free text."""
+"""Recognises the member institutions of the alliance in free text.
+
+A text names a member if it contains the member's official or pretty name, ignoring case. The table
+of members is measured first. A short one is compiled into column expressions, so that matching
+needs neither join nor shuffle. A long one stays in Spark, and is joined to the distinct texts.
+"""
 
 import itertools
 import os
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions.arrays import constant_array
-from bylines.functions.identifiers import OTHER, UNKNOWN
+from bylines.operators.containment import containing, within_edits
+from bylines.operators.joins import broadcast_if_small, lookup
+from bylines.sources.scratch import materialize, materialize_counted
+
+# Gives for a text the smallest id among the members that it names, else null.
+Matcher = Callable[[Column], Column]
+
+# Ids and names of so many characters in all, some thousands of members, may go into the plans.
+MAX_COMPILED_CHARACTERS = 250_000
 
 
 class Members:
-    """The member list as column expressions, so that matching needs neither join nor shuffle.
+    """Matches texts against the ``institutions``. Where it joins, it reads its input twice.
 
-    A text names a member if it contains the member's official or pretty name, ignoring case. The
-    names are compiled into one prefix tree, so a text costs about the same for any number of them.
+    Attributes:
+        digest: Changes whenever an id or a name does.
+        sids: The sorted ids of the members, or None if they are too many to be compiled.
     """
 
     def __init__(self, institutions: DataFrame):
-        spellings = F.array(F.lower("institution_name"), F.lower("pretty_name"))
-        members = sorted(institutions.select("institution_sid", spellings).collect())
-        named = [{"sid": sid, "name": name} for sid, names in members for name in names]
-        self.sids = [sid for sid, _ in members]
-        self._spellings = constant_array(named, "struct<sid: string, name: string>")
+        names = F.array(F.lower("institution_name"), F.lower("pretty_name"))
+        named = institutions.select("institution_sid", F.explode(names)).toDF("sid", "pattern")
+        digest = F.sum(F.xxhash64("sid", "pattern").cast("decimal(19)")).cast("string")
+        size = F.coalesce(F.sum(F.length("sid") + F.length("pattern")), F.lit(0))
+        characters, self.digest = named.agg(size, digest).first()
+        self._names = named.groupBy("pattern").agg(F.min("sid").alias("sid"))
+        self._compiled = self.sids = None
+        if characters <= MAX_COMPILED_CHARACTERS:
+            listed = sorted(named.collect())
+            self._compiled, self.sids = _CompiledNames(listed), list(dict(listed))
+
+    def with_member(self, rows: DataFrame, text: Column | str) -> DataFrame:
+        """Add ``member_sid``: the smallest id among the members that ``text`` names, else null."""
+        if self._compiled:
+            return rows.withColumn("member_sid", self._compiled.named_in(text))
+        found = containing(rows.select(F.lower(text).alias("text")), self._names)
+        by_text = lookup(found, self._names, ["pattern"]).groupBy(F.md5("text").alias("_text"))
+        smallest = materialize_counted(by_text.agg(F.min("sid").alias("member_sid")))
+        return _attached(rows, F.md5(F.lower(text)), broadcast_if_small(*smallest))
+
+    def with_matches(
+        self, rows: DataFrame, name: str, texts: Column | str, build: Callable[[Matcher], Column]
+    ) -> DataFrame:
+        """Set the column ``name`` to what ``build`` makes with a matcher for the list ``texts``."""
+        if self._compiled:
+            return rows.withColumn(name, build(self._compiled.named_in))
+        key = F.md5(F.to_json(texts))
+        entries = rows.select(key.alias("_list"), F.explode_outer(texts).alias("entry")).distinct()
+        named = self.with_member(materialize(entries), "entry").dropna()
+        named, count = materialize_counted(named)
+        matches = F.map_from_entries(F.collect_list(F.struct("entry", "member_sid")))
+        by_list = broadcast_if_small(named.groupBy("_list").agg(matches.alias("_matches")), count)
+        column = build(lambda text: F.try_element_at("_matches", text))
+        return _attached(rows, key, by_list).withColumn(name, column).drop("_matches")
+
+    def with_near_member(self, rows: DataFrame, text: str, max_distance: int) -> DataFrame:
+        """The rows in which a whole part of ``text`` is within ``max_distance`` edits of a name.
+
+        Commas and semicolons divide the parts. Each row gains the least ``distance``, and the
+        smallest ``member_sid`` at that distance.
+        """
+        parts = F.transform(F.split(F.lower(text), "[,;]"), lambda part: F.trim(part))
+        if self._compiled:
+            closest_first = self._compiled.near(parts, max_distance)
+            return rows.select("*", F.inline(F.slice(closest_first, 1, 1)))
+        entries = materialize(rows.select(text, F.explode(parts)).toDF("whole", "text"))
+        close = lookup(within_edits(entries, self._names, max_distance), self._names, ["pattern"])
+        closest = F.min(F.struct("distance", F.col("sid").alias("member_sid"))).alias("closest")
+        by_text = lookup(entries, close, ["text"], "inner").groupBy("whole").agg(closest)
+        return lookup(rows, by_text.selectExpr(f"whole AS {text}", "closest.*"), [text], "inner")
+
+
+class _CompiledNames:
+    """Sorted pairs of id and name in one prefix tree, so that their number hardly costs time."""
+
+    def __init__(self, named: list[tuple[str, str]]):
+        spellings = [{"sid": sid, "name": name} for sid, name in named]
+        self._spellings = constant_array(spellings, "struct<sid: string, name: string>")
 
         # Only the longest name at each place is found, so it also stands for those that begin it.
-        sids = {entry["name"]: entry["sid"] for entry in reversed(named)}
+        sids = {name: sid for sid, name in reversed(named)}
         buckets: list[dict[str, str]] = [{} for _ in range(len(sids) + 1)]
         for name, sid in sids.items():
             smallest = min(sids.get(name[:end], sid) for end in range(len(name) + 1))
@@ -35,20 +103,14 @@ class Members:
         self._pattern = f"(?=({_prefix_tree(sorted(sids))}))"
 
     def named_in(self, text: Column | str) -> Column:
-        """The smallest id among the members that ``text`` names, else null."""
-
         def sid_of(name: Column) -> Column:
             return F.get(self._buckets, (F.crc32(name) % F.size(self._buckets)).cast("int"))[name]
 
         names = F.regexp_extract_all(F.lower(text), F.lit(self._pattern))
         return F.array_min(F.transform(names, sid_of))
 
-    def nearly_named_in(self, text: Column | str, max_distance: int) -> Column:
-        """The members whose name is within ``max_distance`` edits of a whole part of ``text``.
-
-        Commas and semicolons divide the parts. The result is a list of ``distance`` and
-        ``member_sid``, closest first.
-        """
+    def near(self, parts: Column, max_distance: int) -> Column:
+        """The ``distance`` and ``member_sid`` of the names close to any part, closest first."""
 
         def close_to(part: Column) -> Column:
             def may_be_close(member: Column) -> Column:
@@ -60,18 +122,14 @@ class Members:
 
             return F.transform(F.filter(self._spellings, may_be_close), compared)
 
-        parts = F.transform(F.split(F.lower(text), "[,;]"), lambda part: F.trim(part))
         candidates = F.flatten(F.transform(parts, close_to))
         return F.sort_array(F.filter(candidates, lambda found: found["distance"] <= max_distance))
 
-    def any_named_in(self, texts: Column | str) -> Column:
-        """Whether any entry of the list ``texts`` names a member."""
-        return F.exists(texts, lambda text: self.named_in(text).isNotNull())
 
-    def institution_of(self, affiliation: Column) -> Column:
-        """The member that an affiliation names, else ``OTHER``; ``UNKNOWN`` for a null name."""
-        placeholder = F.when(affiliation.isNull(), UNKNOWN).otherwise(OTHER)
-        return F.coalesce(self.named_in(affiliation), placeholder)
+def _attached(rows: DataFrame, key: Column, by_key: DataFrame) -> DataFrame:
+    """Add the other columns of ``by_key``, where its first one equals a row's ``key``."""
+    name = by_key.columns[0]
+    return lookup(rows.withColumn(name, key), by_key, [name]).drop(name)
 
 
 def _prefix_tree(names: list[str]) -> str:

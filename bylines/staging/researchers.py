@@ -221,13 +221,13 @@ def employments(records: DataFrame, members: Members) -> DataFrame:
     """The distinct employments that say anything, with the member that is the employer, if any."""
     description = F.concat_ws("", *_EMPLOYMENT_PARTS)
     employer = F.concat_ws("", "organization", F.lit(","), "department")
+    listed = records.select("orcid_id", F.inline("employments")).where(description != "")
     return (
-        records.select("orcid_id", F.inline("employments"))
-        .where(description != "")
+        members.with_member(listed, employer)
         .select(
             "orcid_id",
             F.md5(description).alias("employment_sid"),
-            members.named_in(employer).alias("member_sid"),
+            "member_sid",
             "organization",
             "department",
             "role_title",

@@ -9,17 +9,16 @@ from bylines.sources.inline import inline_table
 
 # The names of the three bands of each kind, in their display order.
 BANDS = {
-    "author_experience": ("Early-career author", "Mid-career author", "Experienced author"),
-    "collaboration_duration": (
-        "New partnership",
-        "Extended collaboration",
-        "Long-term collaboration",
-    ),
-    "collaboration_type": (
-        "Sole-author publication",
-        "Internal collaboration",
-        "External collaboration",
-    ),
+    "experience": ("Early-career author", "Mid-career author", "Experienced author"),
+    "duration": ("New partnership", "Extended collaboration", "Long-term collaboration"),
+    "type": ("Sole-author publication", "Internal collaboration", "External collaboration"),
+}
+
+# The column of the collaboration fact that holds the band of each kind.
+BAND_COLUMNS = {
+    "experience": "author_experience_sid",
+    "duration": "collaboration_duration_sid",
+    "type": "collaboration_type_sid",
 }
 
 # The broader category of each type of collaboration.
@@ -40,7 +39,7 @@ def dim_bands(spark: SparkSession) -> DataFrame:
         for kind, names in BANDS.items()
         for index, name in enumerate(names, start=1)
     ]
-    schema = "band_kind string, band_name string, category string, sort_index int"
+    schema = "band_kind string, band_name string, band_category string, sort_index int"
     return inline_table(spark, rows, schema).select(F.md5("band_name").alias("band_sid"), "*")
 
 
@@ -49,12 +48,23 @@ def count_band(kind: str, articles: Column) -> Column:
     return _first_band(kind, [articles < limit for limit in COUNT_LIMITS])
 
 
-def type_band() -> Column:
-    """The id of the band that a row's kind flags select."""
-    return _first_band("collaboration_type", [F.col("is_sole"), F.col("is_internal")])
+def authorship_bands() -> list[Column]:
+    """The bands of a row with kind flags, its author's experience and its article's duration."""
+    return [
+        count_band("experience", F.col("previous_article_count")),
+        _first_band("type", [F.col("is_sole"), F.col("is_internal")]),
+        count_band("duration", F.coalesce("collaboration_duration", F.lit(0))),
+    ]
+
+
+def band_references(authorships: DataFrame, experience: DataFrame, spans: DataFrame) -> DataFrame:
+    """One row with the ``band_sid`` for each authorship and kind of band."""
+    measured = authorships.join(experience, ["article_sid", "author_sid"])
+    sids = F.explode(F.array(*authorship_bands())).alias("band_sid")
+    return measured.join(spans, "article_sid", "left").select(sids)
 
 
 def _first_band(kind: str, conditions: Sequence[Column]) -> Column:
     *tested, last = BANDS[kind]
     name = F.coalesce(*map(F.when, conditions, tested), F.lit(last))
-    return F.md5(name).alias(f"{kind}_sid")
+    return F.md5(name).alias(BAND_COLUMNS[kind])

@@ -100,17 +100,25 @@ def dim_date(
     week = ((F.dayofyear("calendar_date") + 7 - F.dayofweek("calendar_date")) / 7).cast("int")
     return days.withColumns(
         {
-            "year": year,
-            "year_month": F.date_format("calendar_date", "yyyy MM"),
+            "calendar_year": year,
+            "year_month": F.date_format("calendar_date", "yyyy MMMM"),
             "year_month_name": F.date_format("calendar_date", "yyyy MMMM"),
+            "year_month_no": F.date_format("calendar_date", "yyyy MM"),
             "year_month_number": year * 12 + month - 1,
-            "year_week": F.format_string("%d %d", year, week),
             "year_week_name": F.format_string("%d W%d", year, week),
+            "year_week": F.format_string("%d %d", year, week),
             "year_week_number": year * 52 + week - 1,
         }
     )
 
 
+def with_uses(dimension: DataFrame, references: DataFrame, name: str) -> DataFrame:
+    """Add how many ``references``, a table of one column, hold the key in a row's first column."""
+    key = dimension.columns[0]
+    uses = references.toDF(key).groupBy(key).agg(F.count("*").alias(name))
+    return dimension.join(uses, key, "left").fillna({name: 0})
+
+
 def _with_placeholders(dimension: DataFrame, *placeholders: dict[str, str]) -> DataFrame:
     """Add one row per placeholder, ``UNKNOWN`` in every column that it does not state."""
     rows = [[stated.get(c, UNKNOWN) for c in dimension.columns] for stated in placeholders]

@@ -5,18 +5,22 @@ from collections.abc import Sequence
 from bylines.functions.identifiers import OTHER, UNKNOWN
 from bylines.operators.checks import Expectations
 from bylines.staging.authors import AUTHORSHIP_KEY
-from bylines.star.bands import BANDS, CATEGORIES
+from bylines.star.bands import BAND_COLUMNS, BANDS, CATEGORIES
 
 _ARTICLE = {"article_sid": ("dim_article", "article_sid")}
 _AUTHOR = {"author_sid": ("dim_author", "author_sid")}
 _INSTITUTION = {"institution_sid": ("dim_institution", "institution_sid")}
 _AREA = {"research_area_sid": ("dim_research_area", "research_area_sid")}
-_BANDS = {f"{kind}_sid": ("dim_bands", "band_sid") for kind in BANDS}
+_BANDS = dict.fromkeys(BAND_COLUMNS.values(), ("dim_bands", "band_sid"))
 
 
-def star_expectations(member_sids: Sequence[str]) -> dict[str, Expectations]:
-    """The expectations of each table, for an alliance with the given members."""
-    institutions = {"institution_sid": [*member_sids, OTHER, UNKNOWN]}
+def star_expectations(member_sids: Sequence[str] | None) -> dict[str, Expectations]:
+    """The expectations of each table, for an alliance with the given members.
+
+    If those are too many to list, the facts' references to their dimension test the ids alone.
+    """
+    is_listed = member_sids is not None
+    institutions = {"institution_sid": [*member_sids, OTHER, UNKNOWN]} if is_listed else {}
     band_names = [name for names in BANDS.values() for name in names]
     return {
         "dim_article": Expectations(
@@ -35,8 +39,8 @@ def star_expectations(member_sids: Sequence[str]) -> dict[str, Expectations]:
         "dim_date": Expectations(key=["calendar_date"]),
         "dim_bands": Expectations(
             key=["band_sid"],
-            nullable=["category"],
-            accepted={"band_name": band_names, "category": list(CATEGORIES.values())},
+            nullable=["band_category"],
+            accepted={"band_name": band_names, "band_category": list(CATEGORIES.values())},
         ),
         "fact_collaboration": Expectations(
             key=AUTHORSHIP_KEY,

@@ -1,4 +1,7 @@
-"""The facts, built from the resolved collaborations."""
+"""The facts, built from the resolved collaborations.
+
+Their inputs are joined on ``article_sid`` alone, so tables that are bucketed by it need no shuffle.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from bylines.metrics.citations import (
 from bylines.metrics.novelty import NEW_FLAGS
 from bylines.operators.joins import lookup
 from bylines.staging.authors import AUTHORSHIP_KEY, KIND_FLAGS
-from bylines.star.bands import count_band, type_band
+from bylines.star.bands import authorship_bands
 
 # Older articles count as history, but are too sparsely recorded to be analysed themselves.
 FIRST_YEAR = 2000
@@ -32,22 +35,26 @@ def authorship_measures(flagged: DataFrame, experience: DataFrame, areas: DataFr
     return measured.fillna(0, CITATION_COLUMNS + NORMALIZED_COLUMNS)
 
 
+def seekers(seeking: DataFrame) -> DataFrame:
+    """For each article with authors who seek experience, the list of their ``seeker_sids``."""
+    listed = F.collect_list("author_sid").alias("seeker_sids")
+    return seeking.where("is_seeking").groupBy("article_sid").agg(listed)
+
+
 def fact_collaboration(
     measures: DataFrame, seeking: DataFrame, spans: DataFrame, articles: DataFrame
 ) -> DataFrame:
     """One row per article, author and institution, with its bands, citations and flags."""
-    duration = F.coalesce("collaboration_duration", F.lit(0))
     return (
-        measures.join(seeking, ["article_sid", "author_sid"], "left")
+        measures.join(seeking, "article_sid", "left")
+        .withColumn("is_seeking", F.array_contains("seeker_sids", F.col("author_sid")))
         .join(spans, "article_sid", "left")
         .join(articles.select("article_sid", "is_relevant"), "article_sid", "left")
         .fillna(False, ["is_seeking", "is_relevant"])
         .select(
             *AUTHORSHIP_KEY,
             or_unknown("research_area_sid").alias("research_area_sid"),
-            count_band("author_experience", F.col("previous_article_count")),
-            type_band(),
-            count_band("collaboration_duration", duration),
+            *authorship_bands(),
             "publication_date",
             "article_citations",
             "author_citations",
@@ -131,8 +138,7 @@ def _team_summaries(measures: DataFrame) -> DataFrame:
     flags = [F.bool_or(flag).alias(flag) for flag in NEW_FLAGS]
     institutions = F.array_distinct(F.flatten(F.collect_list("institutions")))
     return (
-        measures.repartition("article_sid")
-        .groupBy(*article, "author_sid", *experience)
+        measures.groupBy(*article, "author_sid", *experience)
         .agg(
             *flags,
             *(F.sum(column).alias(column) for column in per_article + per_author),

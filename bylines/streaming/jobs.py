@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bylines.content import areas
-from bylines.operators.joins import broadcast_if_small
+from bylines.operators.key_sets import KeySet
 from bylines.operators.pairs import pairs_in_list
 from bylines.operators.ranking import best_per_key
 from bylines.sources.scratch import materialize
@@ -51,12 +51,11 @@ def lookup_requests(
     looked_up = lookups.selectExpr("lower(doi) AS article_doi")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        dois = materialize(batch.distinct())
-        requests = dois.join(_of_same_articles(looked_up, dois), "article_doi", "left_anti")
+        dois = KeySet.of(articles.member_versions(batch, members).select("article_doi"))
+        requests = dois.keys.join(dois.narrow(looked_up), "article_doi", "left_anti")
         _append_new(target, requests.withColumn("article_sid", F.md5("article_doi")))
 
-    named = articles.member_versions(records, members).select("article_doi")
-    writer = _resumable(named, warehouse, "lookup_requests")
+    writer = _resumable(records.select("doi", "record_json"), warehouse, "lookup_requests")
     return StreamJob(writer.foreachBatch(append), target.read)
 
 
@@ -111,22 +110,21 @@ def pair_totals(records: DataFrame, members: Members, warehouse: Warehouse) -> S
     totals, seen = warehouse.table(PAIR_TOTALS), warehouse.table("paired_versions")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        # Writes carry the batch's id, so a batch that is replayed skips what it has done.
-        label, arrived = str(batch_id), materialize(batch.distinct())
-        earlier = _of_same_articles(seen.read(), arrived) if seen.exists() else arrived.limit(0)
-        earlier = materialize(earlier)
+        versions = articles.member_versions(batch, members, **articles.BYLINE_FIELDS)
+        named, team = articles.with_ids(versions), team_of(with_nameless=False).alias("team")
+        arrived = materialize(named.select("article_doi", "publication_date", team).distinct())
+        stored = seen.read() if seen.exists() else arrived.limit(0)
+        earlier = materialize(KeySet(arrived.select("article_doi")).narrow(stored))
         new = materialize(arrived.join(earlier, arrived.columns, "left_anti"))
         superseded = earlier.join(new, "article_doi", "left_semi")
+        # Writes carry the batch's id, so a batch that is replayed skips what it has done.
         for table, rows in ((totals, _pair_increments(new, superseded)), (seen, new)):
-            if label not in (write.label for write in table.writes()):
-                table.append(rows, label)
-        totals.compact(lambda: read_pair_totals(warehouse))
-        seen.compact(seen.read)
-
-    team = team_of(with_nameless=False)
-    named = articles.with_ids(articles.member_versions(records, members, **articles.BYLINE_FIELDS))
-    versions = named.select("article_doi", "publication_date", team.alias("team"))
-    writer = _resumable(versions, warehouse, PAIR_TOTALS)
+            if table.label() != str(batch_id):
+                table.append(rows, str(batch_id))
+        totals.compact(_totals_by_pair)
+        seen.compact()
+
+    writer = _resumable(records.select("doi", "record_json"), warehouse, PAIR_TOTALS)
     return StreamJob(writer.foreachBatch(append), lambda: read_pair_totals(warehouse))
 
 
@@ -155,15 +153,9 @@ def _resumable(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStream
     return stream.writeStream.option("checkpointLocation", f"{warehouse.root}/{name}_progress")
 
 
-def _of_same_articles(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The DOIs of a small batch are sent to the stored rows, which then need no shuffle."""
-    dois = broadcast_if_small(batch.select("article_doi"), batch.count())
-    return stored.join(dois, "article_doi", "left_semi")
-
-
 def _append_new(target: Table, rows: DataFrame) -> None:
     target.append_missing(materialize(rows), rows.columns)
-    target.compact(target.read)
+    target.compact()
 
 
 def _pair_increments(new: DataFrame, earlier: DataFrame) -> DataFrame:

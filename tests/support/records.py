@@ -3,6 +3,7 @@
 import datetime
 import hashlib
 import json
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,13 +35,33 @@ _ARROW_TYPES = {
 }
 
 
-def write_tables(folder: Path, **tables: list[tuple]) -> str:
-    """Write all raw tables. Those not given are empty, apart from the ``FIXED_TABLES``."""
+def write_tables(folder: Path, **tables: list[tuple] | None) -> str:
+    """Write all raw tables. Those not given are empty, apart from the ``FIXED_TABLES``.
+
+    One that is given as None is left to ``add_file``.
+    """
     for name in SCHEMAS | RESPONSE_SCHEMAS:
-        write_file(source_path(str(folder), name), name, (FIXED_TABLES | tables).get(name, []))
+        if (rows := (FIXED_TABLES | tables).get(name, [])) is not None:
+            write_file(source_path(str(folder), name), name, rows)
     return str(folder)
 
 
+def add_file(data_dir: str, table: str, name: str, rows: list[tuple]) -> Path:
+    """Write one file of a raw table that is a folder."""
+    path = Path(source_path(data_dir, table), f"{name}.parquet")
+    path.parent.mkdir(exist_ok=True)
+    write_file(path, table, rows)
+    return path
+
+
+def spoil(*files: Path) -> None:
+    """Make files fail whoever opens them, while their sizes and times stay as they were."""
+    for file in files:
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def write_file(path: str | Path, table: str, rows: list[tuple]) -> None:
     columns = (column.split() for column in (SCHEMAS | RESPONSE_SCHEMAS)[table].split(", "))
     schema = pa.schema((name, _ARROW_TYPES[sql_type]) for name, sql_type in columns)

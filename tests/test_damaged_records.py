@@ -75,6 +75,12 @@ def researchers(rows: list[dict], root: str, id_path: str) -> list[tuple[str, di
     return [(text(r, id_path), r) for r in records if text(r, id_path) is not None]
 
 
+@pytest.fixture(autouse=True, params=["small", "large"])
+def table_size(request):
+    if request.param == "large":
+        request.getfixturevalue("plans_for_large_tables")
+
+
 def test_dates(rows_of, tables):
     assert rows_of(staging.article_dates) == Counter(
         (

@@ -17,6 +17,7 @@ FUNCTIONS = {
 FIXED_ROW_COUNTS = {
     "check_not_null": 14,
     "check_relationships": 4,
+    "collaboration_success_factors": 68,
     "harvest_researcher_registry": 2,
     "pending_work": 4,
     "publication_calendar": 3_448,

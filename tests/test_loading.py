@@ -2,6 +2,7 @@
 
 import json
 import logging
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from bylines.sources.inline import inline_table
 from bylines.sources.raw import read_source
 from tests.support.comparison import assert_same_rows, tuples
 from tests.support.interruption import Stopped, stopping_at
-from tests.support.records import NORTH, article, author, day
+from tests.support.records import NORTH, add_file, article, author, broken_article, day, spoil
 
 
 def test_reloading_a_month_empties_it_and_leaves_the_others(spark, raw_tables, warehouse):
@@ -43,6 +44,26 @@ def test_reloading_a_month_empties_it_and_leaves_the_others(spark, raw_tables, w
     ]
 
 
+def test_a_month_is_reloaded_from_just_the_files_that_hold_it(spark, raw_tables, warehouse):
+    data_dir, ada = raw_tables(article_records=None), author("Ada One", NORTH)
+
+    def deliver(name: str, *months: int) -> Path:
+        rows = [article(f"{name}/{month}", ada, indexed=f"2023-0{month}-01") for month in months]
+        return add_file(data_dir, "article_records", name, [*rows, broken_article(name, "{")])
+
+    def reloaded(month: int) -> list[str]:
+        rows = loading.replace_index_month(spark, data_dir, warehouse.root, 2023, month)
+        return [doi for (doi,) in tuples(rows, "article_doi")]
+
+    around, unreadable, _ = deliver("around", 2, 4), deliver("unreadable"), deliver("a b", 3, 5)
+    assert reloaded(3) == ["a b/3"]
+    spoil(around, unreadable)
+    deliver("late", 3)
+    assert reloaded(3) == ["a b/3", "late/3"] and reloaded(5) == ["a b/5"]
+    deliver("a b", 3)
+    assert reloaded(5) == []
+
+
 def test_a_merge_is_atomic_repeatable_and_ignores_stale_versions(spark, raw_tables, warehouse):
     target = warehouse.table("current")
 

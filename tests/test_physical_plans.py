@@ -4,11 +4,10 @@ import contextlib
 import io
 import random
 import re
-from collections.abc import Iterator
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.identity import neighborhood
@@ -20,35 +19,11 @@ from bylines.queries import identity, loading, network, quality, staging, stream
 from bylines.sources.scratch import materialize
 from bylines.staging.authors import author_lists
 from tests.support.comparison import Yardstick, assert_same_rows, tuples
-from tests.support.records import NORTH, api_record, article, author, registry_id
+from tests.support.plans import plan, shuffled_rows, stored_results
+from tests.support.records import ELSEWHERE, NORTH, api_record, article, author, registry_id
 from tests.support.settings import changed_settings
 
 
-def plan(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
-
-
-@contextlib.contextmanager
-def stored_results(spark: SparkSession) -> Iterator[list[DataFrame]]:
-    """Collects every DataFrame that the block checkpoints or writes."""
-    frame, found = type(spark.range(0)), []
-    checkpoint, parquet = frame.checkpoint, DataFrameWriter.parquet
-
-    def checkpoint_and_note(rows: DataFrame) -> DataFrame:
-        found.append(rows)
-        return checkpoint(rows)
-
-    def write_and_note(writer: DataFrameWriter, *path: str, **options: str) -> None:
-        found.append(writer._df)
-        parquet(writer, *path, **options)
-
-    with mock.patch.object(frame, "checkpoint", checkpoint_and_note):
-        with mock.patch.object(DataFrameWriter, "parquet", write_and_note):
-            yield found
-
-
 def shuffles_json(rows: DataFrame) -> bool:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
@@ -79,7 +54,8 @@ def test_only_tied_records_carry_their_json_through_a_shuffle(spark, awkward):
 
 @pytest.mark.usefixtures("plans_for_large_tables")
 def test_a_refresh_parses_each_source_once_and_shares_teams_and_links(spark, tiny, warehouse):
-    with stored_results(spark) as steps:
+    counting_teams = mock.patch.object(partnerships, "teams", wraps=partnerships.teams)
+    with stored_results(spark) as steps, counting_teams as teams:
         refresh.full_refresh(spark, tiny.data_dir, warehouse.root)
     for name in ("select_member_articles", "article_attributes", "fact_article"):
         assert_same_rows(warehouse.table(name).read(), tiny.table(name))
@@ -91,9 +67,26 @@ def test_a_refresh_parses_each_source_once_and_shares_teams_and_links(spark, tin
     # The second pass over the articles parses only those whose latest records tie.
     sources = ("researcher_api_records", "researcher_dump_records", "article_records")
     assert [parses(table) for table in sources] == [1, 1, 2]
-    assert sum("collect_list(institution_sid" in plan(step) for step in steps) == 1
+    assert teams.call_count == 1
     assert sum(bool(re.search(r"low#\d+ AS author_sid_a", plan(step))) for step in steps) == 1
 
+    # Only the lead author's rate is joined on another key than that of the buckets.
+    for key, shuffled_by in {"pk_collaboration": set(), "pk_article": {"author_sid"}}.items():
+        [fact] = (plan(step) for step in steps if key in step.columns)
+        assert set(re.findall(r"Exchange hashpartitioning\((\w+)", fact)) == shuffled_by
+        assert fact.count("Bucketed: true") == 4 and "BroadcastExchange" not in fact
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+@pytest.mark.usefixtures("plans_for_large_tables", "plans_for_many_keys")
+def test_dois_without_a_member_version_reach_no_shuffle(spark, raw_tables):
+    places = {number: NORTH if number < 50 else ELSEWHERE for number in range(5_000)}
+    records = [article(f"10.1/{n}", author("Ada One", place)) for n, place in places.items()]
+    records.append(article("10.1/0", author("Ada One", ELSEWHERE), indexed="2024-01-01"))
+    with stored_results(spark) as steps:
+        found = materialize(staging.collaboration_flags(spark, raw_tables(article_records=records)))
+    assert found.count() == 49 and 100 < shuffled_rows(steps) < 500
+
 
 def test_a_team_that_claims_its_article_by_name_is_never_compared(spark, raw_tables):
     names, works = [f"Ada Number{number}" for number in range(600)], [("10.1234/big", "2020")]

@@ -56,7 +56,8 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_is_left_alone(spark, tiny,
     assert finished.keys() == names
     assert all(finished[name] == earlier for name, earlier in before_the_stop.items())
     for name in names & sql.NAMES:
-        assert_same_rows(warehouse.table(name).read(), tiny.table(name))
+        uses = {"dim_date": "article_count", "dim_bands": "fact_rows"}.get(name, [])
+        assert_same_rows(warehouse.table(name).read(), tiny.table(name).drop_columns(uses))
 
     assert tuples(refresh.full_refresh(spark, tiny.data_dir, warehouse.root)) == report
     assert writes() == finished

@@ -1,7 +1,10 @@
 """Stored tables, scratch space and the declared schemas of the raw tables."""
 
+import math
+import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,10 +12,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from bylines.plans.validation import validate_raw_sources
+from bylines.sources import store
 from bylines.sources.inline import inline_table
 from bylines.sources.raw import SchemaError, source_path
 from bylines.sources.scratch import materialize, scratch_folder
-from bylines.sources.store import REPLACE, MissingTableError, UpsertTable
+from bylines.sources.store import FAN_IN, REPLACE, MissingTableError, Table, UpsertTable, Write
 from tests.support.comparison import tuples
 from tests.support.records import article, broken_article
 
@@ -44,11 +48,54 @@ def test_unfinished_writes_are_never_read(spark, warehouse):
 
 
 def test_upserts_keep_the_greatest_version_through_compaction(spark, warehouse):
-    table = UpsertTable(warehouse.table("versions"), ["key"], ["version"], compact_every=2)
+    table = UpsertTable(warehouse.table("versions"), ["key"], ["version"], fan_in=2)
     for rows in ([("a", 2), ("b", 1)], [("a", 1)], [("b", 3), ("c", 1)], [("b", 3), ("a", 0)]):
         table.upsert(inline_table(spark, rows, "key string, version int"))
     assert tuples(table.read()) == [("a", 2), ("b", 3), ("c", 1)]
-    assert len(table.table.writes()) == 2
+    assert len(table.table.writes()) <= 2 and table.table.read().count() < 7
+
+
+def test_compaction_rewrites_each_byte_a_logarithmic_number_of_times(warehouse):
+    """Sizes stand in for the rows, so that some hundred batches take no Spark jobs."""
+    rng, table, sizes = random.Random(0), warehouse.table("sizes"), {}
+
+    def sized(size: int) -> SimpleNamespace:
+        def write(path: str, partitionBy: None) -> None:
+            sizes[path] = size
+
+        return SimpleNamespace(write=SimpleNamespace(parquet=write), coalesce=lambda _: sized(size))
+
+    def merged(_, writes: list) -> SimpleNamespace:
+        return sized(sum(sizes[write.path] for write in writes))
+
+    stand_ins = {"_rows": merged, "_published": lambda _: list(map(Write.at, sizes))}
+    batches, most_writes = [rng.randint(500, 1_500) for _ in range(512)], 0
+    with mock.patch.multiple(Table, **stand_ins, publish=mock.DEFAULT):
+        with mock.patch.object(store, "_bytes_in", lambda _, path: sizes[path]):
+            for number, batch in enumerate(batches, 1):
+                table.append(sized(batch))
+                table.compact()
+                most_writes, total = max(most_writes, len(table.writes())), sum(batches[:number])
+                assert sum(sizes[write.path] for write in table.writes()) == total
+                assert sum(sizes.values()) - total <= total * math.log(number, FAN_IN / 2)
+    assert most_writes <= 3 * FAN_IN
+
+
+@pytest.mark.parametrize("keys", ["few", "many"])
+def test_patches_replace_and_remove_keys_through_compaction(request, spark, warehouse, keys):
+    if keys == "many":
+        request.getfixturevalue("plans_for_many_keys")
+    table, schema = warehouse.table("patched"), "value string, key long"
+    table.replace(spark.range(2_000, numPartitions=1).selectExpr("md5(string(id)) value", "id key"))
+    expected = {key: [value] for value, key in tuples(table.read())}
+    for patch in [{1: "ab", 2: "", -1: "c"}, {1: "d", -1: ""}, {2: "e", 3: ""}, {1: "", 4: "f"}]:
+        rows = [(value, key) for key, values in patch.items() for value in values]
+        table.patch(inline_table(spark, rows, schema), inline_table(spark, zip(patch), "key long"))
+        table.compact(fan_in=2)
+        expected |= patch
+        assert tuples(table.read()) == sorted((v, key) for key in expected for v in expected[key])
+    first, *later = table.writes()
+    assert first.number == 1 and len(later) <= 2
 
 
 def test_scratch_lies_in_the_configured_folder(spark):

@@ -9,7 +9,6 @@ from bylines.metrics.experience import topic_seeking
 from bylines.plans.validation import validate_raw_sources
 from bylines.queries import curation, identity, metrics, network, reports, staging, star
 from bylines.sources.inline import inline_table
-from bylines.staging.members import Members
 from bylines.star import bands, dimensions
 from tests.support.comparison import tuples
 from tests.support.records import (
@@ -27,32 +26,6 @@ from tests.support.records import (
 from tests.support.settings import changed_settings
 
 
-def test_member_names_are_matched_literally(spark):
-    names = [("B", "It's 100% (U)", "a\\b ${x}"), ("A", "Žan U.", "Zan U.")]
-    schema = "institution_sid string, institution_name string, pretty_name string"
-    members = Members(inline_table(spark, names, schema))
-    cases = {"at IT'S 100% (u)": "B", "a\\b ${x}": "B", "a\\b ${x}, ŽAN U.": "A", "Zan Ux": None}
-    texts = inline_table(spark, [(text,) for text in cases], "text string")
-    assert dict(texts.select("text", members.named_in("text")).collect()) == cases
-
-
-def test_thousands_of_members_with_names_inside_each_other(spark):
-    institutions = spark.range(6_000).selectExpr(
-        "format_string('M%04d', 5999 - id) AS institution_sid",
-        "'Academy ' || id AS institution_name",
-        "'College (' || id || ')' AS pretty_name",
-    )
-    # "Academy 5999" also names the academies 5, 59 and 599, all of which have greater ids.
-    cases = {"the ACADEMY 5999": "M0000", "college (0), college (7)": "M5992", "College 7": None}
-    texts = inline_table(spark, [(text,) for text in cases], "text string")
-    assert dict(texts.select("text", Members(institutions).named_in("text")).collect()) == cases
-
-    nested = [("A", "Uni", "Uni"), ("B", "Uni Two", "Old Uni")]
-    members = Members(spark.createDataFrame(nested, institutions.columns))
-    found = texts.select(*(members.named_in(F.lit(text)) for text in ("Uni Two", "Old Uni")))
-    assert tuple(found.first()) == ("A", "A")
-
-
 def test_repeated_keys_are_read_in_a_session_with_default_settings(spark, raw_tables):
     def tampered(doi: str, ending: str) -> tuple:
         """A made-up record whose closing brace is replaced."""
@@ -270,8 +243,8 @@ def test_a_misspelt_affiliation_hides_an_article_that_a_double_id_claims(spark,
 def test_the_calendar_has_every_day_and_weeks_that_begin_on_sunday(spark):
     def described(date: datetime.date) -> tuple:
         year, week = date.year, int(date.strftime("%U"))
-        months = (date.strftime("%Y %m"), date.strftime("%Y %B"), year * 12 + date.month - 1)
-        return date, year, *months, f"{year} {week}", f"{year} W{week}", year * 52 + week - 1
+        months = (*map(date.strftime, ("%Y %B", "%Y %B", "%Y %m")), year * 12 + date.month - 1)
+        return date, year, *months, f"{year} W{week}", f"{year} {week}", year * 52 + week - 1
 
     days = [day("1970-01-01") + datetime.timedelta(offset) for offset in range(23_741)]
     assert days[-1] == day("2034-12-31")
@@ -279,6 +252,6 @@ def test_the_calendar_has_every_day_and_weeks_that_begin_on_sunday(spark):
 
 
 def test_bands_change_at_three_and_at_ten_articles(spark):
-    banded = spark.range(11).select("id", bands.count_band("author_experience", F.col("id")))
+    banded = spark.range(11).select("id", bands.count_band("experience", F.col("id")))
     named = banded.join(bands.dim_bands(spark), F.expr("author_experience_sid = band_sid"))
     assert [index for _, index in tuples(named, "id", "sort_index")] == [1] * 3 + [2] * 7 + [3]
