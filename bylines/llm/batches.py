@@ -4,9 +4,11 @@ Task code sees no nulls and no broken UTF-8 in a text: a null arrives as the emp
 broken byte as U+FFFD. A longer text is a piece of its own; it is never cut.
 """
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Generic, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,8 @@ Model = TypeVar("Model", bound=tuple)
 _PIECE_BYTES = 2**20
 _BYTES_PER_ROW = 256
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_changing_setting = threading.Lock()
+_settings_to_restore: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 class Shared(Generic[Model]):
@@ -43,13 +47,17 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
     """Have the jobs of this block send Python a few pieces at a time, if their tasks need the room.
 
     Both the JVM and Python hold several copies of a batch, which by default has up to 64 MB.
+    Of blocks that overlap in several threads, the last one to end restores the session's setting.
     """
-    before = spark.conf.get(_BATCH_BYTES_SETTING)
-    spark.conf.set(_BATCH_BYTES_SETTING, 4 * _PIECE_BYTES)
+    with _changing_setting:
+        earlier = _settings_to_restore.setdefault(spark, [])
+        earlier.append(spark.conf.get(_BATCH_BYTES_SETTING))
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _PIECE_BYTES)
     try:
         yield
     finally:
-        spark.conf.set(_BATCH_BYTES_SETTING, before)
+        with _changing_setting:
+            spark.conf.set(_BATCH_BYTES_SETTING, earlier.pop())
 
 
 def text_pieces(
