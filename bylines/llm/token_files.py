@@ -86,6 +86,7 @@ def write_tokens(
     hashes. Further columns are ignored, and an empty table gives an empty manifest.
     """
     context, docs = docs.sparkSession.sparkContext, ids_and_texts(docs)
+    folder = _with_scheme(docs.sparkSession, folder)
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,6 +120,7 @@ def read_tokens(spark: SparkSession, folder: str, *, as_bytes: bool = False) ->
 
     The ids are an array or, with ``as_bytes``, little-endian unsigned 32-bit integers.
     """
+    folder = _with_scheme(spark, folder)
 
     def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
@@ -143,6 +145,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
 
     Positions that are null or outside the corpus get no row.
     """
+    folder = _with_scheme(positions.sparkSession, folder)
 
     def bin_of(position: str) -> str:
         return f"({position}) DIV {_POSITIONS_PER_BIN}"
@@ -166,6 +169,12 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _with_scheme(spark: SparkSession, folder: str) -> str:
+    """``folder`` as Spark reads it: a bare path lies on the default file system, not on a disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     """The pyarrow file system and path of a location that is spelled as for Hadoop."""
     if "://" in location and not location.startswith("file:"):
