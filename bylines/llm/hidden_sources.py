@@ -1,199 +1,132 @@
 """Finds the sources that partial copies hide by holding a passage's min-hashes first.
 
-A passage can only repeat another if enough of its shingles are old: some earlier document has
-them. Words in such a passage that are not known to be a copy yet form an open stretch. It is
-compared with one earlier holder of its shingles after another, until all its words are verified
-or no holder is left. So a common line, or the fresh text around a common passage, costs no pairs.
+The regions in which enough windows are shared first learn the home of each shingle, which leaves
+few open stretches and their possible holders; see ``open_stretches``. The two are joined on their
+homes. A crowded home is cut into blocks of stretches and strips of holders. Each round tries twice
+as many strips as the one before, and only for the stretches that are not settled yet.
+
+All of this depends only on the data, so the same holders are tried under any partitioning.
 """
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from bylines.llm.compact_windows import short_hashes, verify
-from bylines.llm.ragged import (
-    from_lists,
-    offsets_of,
-    owners,
-    ranges,
-    run_offsets,
-    slices,
-    starts_run,
-    sums,
-    to_lists,
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from bylines.llm.frames import each_of, join_side, one_of
+from bylines.llm.holder_search import Stretches, search_holders
+from bylines.llm.open_stretches import (
+    EXCERPTS,
+    announce_shingles,
+    name_homes,
+    stretches_and_holders,
 )
-from bylines.llm.words import Hashed
+from bylines.llm.passages import REPEATS, Passages, excerpts_of
+from bylines.llm.window_exchange import PARCELS
+from bylines.operators.joins import lookup, spread
+from bylines.sources.scratch import materialize, materialize_columns
+
+_WORDS_PER_TILE = 2**18
+_WORDS_PER_SIDE = 2**18
+
+# Most homes have one stretch or two, so they are searched together in buckets of about this size.
+_WORDS_PER_BUCKET = 2**14
+
+
+def with_hidden_repeats(
+    docs: DataFrame, regions: DataFrame, repeats: DataFrame, passages: Passages
+) -> DataFrame:
+    """Add the ``repeats`` whose source is not the first to hold any of their min-hashes."""
+    wanted = regions.selectExpr("doc", "row_key", "begin", f"end + {passages.overhang} AS end")
+    regions = _first_of_equals(excerpts_of(docs, wanted, passages.words))
+    excerpts = _worth_comparing(regions, repeats.where("kind = 'copy'"), passages)
+    stretches = _by_home(excerpts.where("stop IS NOT NULL"))
+    if not (buckets := stretches.agg(_pieces(_WORDS_PER_BUCKET)).first()[0]):
+        return repeats
+
+    holders = _by_home(_first_of_equals(excerpts.where("stop IS NULL")))
+    holders = lookup(holders, join_side(stretches.select("home").distinct()), ["home"], "semi")
+    sides = (rows.withColumn("bucket", one_of(buckets, "home")) for rows in (stretches, holders))
+    return reduce(DataFrame.union, _search_in_rounds(*sides, passages), repeats)
+
+
+def _worth_comparing(regions: DataFrame, copies: DataFrame, passages: Passages) -> DataFrame:
+    """The ``EXCERPTS`` of all regions, given the words that are known to be ``copies``."""
+
+    def announce(tile: pa.Table) -> pa.Table:
+        return announce_shingles(tile, passages, tiles)
+
+    def divide(tile: pa.Table, news: pa.Table) -> pa.Table:
+        return stretches_and_holders(tile, news, passages)
+
+    tiles = regions.agg(_pieces(_WORDS_PER_TILE)).first()[0] or 1
+    batch = one_of(tiles, "row_key").cast("long")
+    by_tile = _grouped(regions.withColumn("batch", batch), "batch")
+    by_part = _grouped(by_tile.applyInArrow(announce, PARCELS), "part")
+    homes = by_part.applyInArrow(name_homes, PARCELS)
+    news = homes.unionByName(copies.withColumn("batch", batch), allowMissingColumns=True)
+    informed = by_tile.cogroup(_grouped(news, "batch"))
+    return materialize_columns(informed.applyInArrow(divide, EXCERPTS))
+
+
+def _search_in_rounds(
+    stretches: DataFrame, holders: DataFrame, passages: Passages
+) -> Iterator[DataFrame]:
+    """The ``REPEATS`` that each round finds between the stretches and holders of each bucket."""
+
+    def search(block: pa.Table, strip: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(search_holders(Stretches.of(block), strip, passages))
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("row_key", "begin"), F.col(count)).cast("int")
+
+    pieces, tried = _pieces(_WORDS_PER_SIDE), 0
+    strips = materialize(holders.groupBy("bucket").agg(pieces.alias("strips")))
+    most_strips = strips.agg(F.max("strips")).first()[0] or 0
+    while tried < most_strips:
+        blocks = stretches.groupBy("bucket").agg(pieces.alias("blocks"))
+        grids = join_side(blocks.join(strips.where(F.col("strips") > tried), "bucket"))
+        due = F.explode(F.sequence(F.lit(tried), F.least(F.col("strips") - 1, F.lit(2 * tried))))
+        asked, held = (lookup(rows, grids, ["bucket"], "inner") for rows in (stretches, holders))
+        asked = asked.withColumns({"block": own("blocks"), "strip": due})
+        held = held.withColumns({"block": each_of(F.col("blocks")), "strip": own("strips")})
+        held = held.where(F.col("strip").between(tried, 2 * tried))
+        asked, held = (_grouped(rows, "bucket", "block", "strip") for rows in (asked, held))
+        found = materialize(asked.cogroup(held).applyInArrow(search, REPEATS))
+        yield found.where("kind != 'settled'")
+
+        settled = found.where("kind = 'settled'").selectExpr("row_key", "begin AS opening")
+        stretches = stretches.withColumn("opening", F.expr("begin + first"))
+        stretches = lookup(stretches, join_side(settled.distinct()), ["row_key", "opening"], "anti")
+        tried += tried + 1
 
-STRETCHES = (
-    "doc long, row_key long, begin long, first long, stop long, is_gap boolean, "
-    "shingles array<long>"
-)
 
-_VALUES_PER_STEP = 2**17
-_ROUNDING = 1e-3
-
-
-class Stretches(NamedTuple):
-    """Excerpts of ``row_key`` from ``begin`` on, whose words ``first`` to ``stop`` are open.
-
-    A stretch ``is_gap`` between two copies, if a passage may span it without a match inside it.
-    """
-
-    doc: np.ndarray
-    row_key: np.ndarray
-    begin: np.ndarray
-    first: np.ndarray
-    stop: np.ndarray
-    is_gap: np.ndarray
-    hashes: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, table: pa.Table) -> "Stretches":
-        table = table.sort_by([(name, "ascending") for name in ("row_key", "begin", "first")])
-        columns = (table[name].to_numpy() for name in cls._fields[:-2])
-        return cls(*columns, *from_lists(table["shingles"]))
-
-
-def open_stretches(
-    regions: pa.Table, marks: pa.Table, length: int, shingle_words: int, threshold: float
-) -> pa.Table:
-    """The ``STRETCHES`` of disjoint regions, from ``marks`` of "old" shingles and "copy" words."""
-    regions = regions.sort_by([("row_key", "ascending"), ("begin", "ascending")])
-    docs, rows, begins = (regions[name].to_numpy() for name in ("doc", "row_key", "begin"))
-    texts, overhang = Hashed(*from_lists(regions["shingles"])), shingle_words - 1
-    offsets = offsets_of(texts.lengths + overhang)
-    region = owners(offsets)
-    places = ranges(np.searchsorted(rows, rows) << 32 | begins, np.diff(offsets))
-    marks = marks.filter(pc.is_in(marks["row_key"], pa.array(rows)))
-
-    def marked(kind: str) -> np.ndarray:
-        some = marks.filter(pc.equal(marks["kind"], kind))
-        bases = np.searchsorted(rows, some["row_key"].to_numpy()) << 32
-        edges = (np.searchsorted(places, bases + some[end].to_numpy()) for end in ("begin", "end"))
-        return _within(*edges, len(places))
-
-    # From each old shingle to the last one of its region up to which enough of them are old.
-    old = np.flatnonzero(marked("old"))
-    deficits = threshold * old - np.arange(len(old)) + len(places) * region[old]
-    least_ahead = np.minimum.accumulate(deficits[::-1])[::-1]
-    last = old[np.searchsorted(least_ahead, deficits + 1 - threshold + _ROUNDING) - 1]
-    is_long = last - old + 1 >= length
-    may_repeat = _within(old[is_long], last[is_long] + shingle_words, len(places))
-
-    is_open = may_repeat & ~marked("copy")
-    runs = run_offsets(starts_run(region, is_open))
-    chosen = np.flatnonzero(is_open[runs[:-1]])
-    first, stop, which = runs[chosen], runs[chosen + 1], region[runs[chosen]]
-    is_inside = (first > offsets[which]) & (stop < offsets[which + 1])
-    is_gap = is_inside & may_repeat[first - 1] & may_repeat.take(stop, mode="clip")
-    first, stop = first - offsets[which], stop - offsets[which]
-    low = np.maximum(first - overhang - 2 * length, 0)
-    sizes = np.minimum(stop + 2 * length, texts.lengths[which]) - low
-    hashes = texts.hashes[ranges(texts.offsets[which] + low, sizes)]
-    columns = [docs[which], rows[which], begins[which] + low, first - low, stop - low, is_gap]
-    names = [*Stretches._fields[:-2], "shingles"]
-    return pa.table([*columns, to_lists(hashes, offsets_of(sizes))], names=names)
-
-
-def search_holders(
-    stretches: Stretches, regions: pa.Table, length: int, shingle_words: int, threshold: float
-) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
-    """The rows and word ranges of each "copy" in ``stretches``, and its "source" in ``regions``."""
-    regions = regions.sort_by([(name, "ascending") for name in ("doc", "row_key", "begin")])
-    docs, rows, begins = (regions[name].to_numpy() for name in ("doc", "row_key", "begin"))
-    own = Hashed(stretches.hashes, stretches.offsets)
-    held, overhang = Hashed(*from_lists(regions["shingles"])), shingle_words - 1
-    order = np.lexsort([np.append(stretches.row_key, rows), np.append(stretches.doc, docs)])
-    earlier = (order >= len(own.lengths)).cumsum()[np.argsort(order)]
-    stretch = owners(own.offsets)
-    holders, firsts, counts = _holders(own.hashes, held.hashes, held.offsets[earlier][stretch])
-
-    word_offsets = offsets_of(own.lengths + overhang)
-    origins = word_offsets[:-1]
-    is_open = _within(origins + stretches.first, origins + stretches.stop, word_offsets[-1])
-    needed = math.ceil(threshold * length - _ROUNDING)
-    anchors, tried = _anchors(stretches, counts, needed, overhang), 0
-    while len(anchors):
-        takes = np.minimum(counts[anchors] - tried, tried + 1)
-        for some in slices(takes, _VALUES_PER_STEP):
-            here = anchors[some].repeat(takes[some])
-            there = holders[ranges(firsts[anchors[some]] + tried, takes[some])]
-            verified = _compare(own, held, here, there, length, threshold)
-            for which, source, copy, original in verified:
-                copy[1] += overhang
-                original[1] += overhang
-                is_open &= ~_within(*(origins[which] + copy), len(is_open))
-                yield "copy", stretches.row_key[which], *(stretches.begin[which] + copy)
-                yield "source", rows[source], *(begins[source] + original)
-        tried += tried + 1
-        is_unsettled = sums(is_open, word_offsets) > 0
-        anchors = anchors[(counts[anchors] > tried) & is_unsettled[stretch[anchors]]]
-
-
-def _holders(
-    wanted: np.ndarray, held: np.ndarray, limits: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places in ``held`` by hash; and each wanted hash's first and count, below its limit."""
-    places = np.argsort(held, kind="stable")
-    keys = held[places]
-    runs = run_offsets(starts_run(keys))
-    entries = runs[:-1].repeat(np.diff(runs)) << 32 | places
-    firsts, counts = np.searchsorted(keys, wanted), np.zeros(len(wanted), np.int64)
-    known = np.flatnonzero(keys.take(firsts, mode="clip") == wanted)
-    counts[known] = np.searchsorted(entries, firsts[known] << 32 | limits[known]) - firsts[known]
-    return places, firsts, counts
-
-
-def _anchors(stretches: Stretches, counts: np.ndarray, needed: int, overhang: int) -> np.ndarray:
-    """Shingles of which every source of a stretch has one, given their ``counts`` of holders.
-
-    A source matches ``needed`` shingles, so one fewer of the commonest can be left out. Unless the
-    stretch is a gap, it also matches one with an open word. The set with fewer holders is taken.
-    """
-    offsets = stretches.offsets
-    held = np.flatnonzero((counts > 0) & (sums(counts > 0, offsets) >= needed)[owners(offsets)])
-    runs = np.searchsorted(held, offsets)
-    stretch = owners(runs)
-    held = held[np.lexsort([-counts[held], stretch])]
-    is_rare, place = ranges(0, np.diff(runs)) >= needed - 1, held - offsets[stretch]
-    touches = (place + overhang >= stretches.first[stretch]) & (place < stretches.stop[stretch])
-    is_cheaper = sums(counts[held] * touches, runs) < sums(counts[held] * is_rare, runs)
-    return held[np.where((is_cheaper & ~stretches.is_gap)[stretch], touches, is_rare)]
-
-
-def _compare(
-    own: Hashed, held: Hashed, here: np.ndarray, there: np.ndarray, length: int, threshold: float
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """The stretch, the region and the range in both, of each passage around equal shingles."""
-    stretch = np.searchsorted(own.offsets, here, "right") - 1
-    region = np.searchsorted(held.offsets, there, "right") - 1
-    aligned, slack = there - here + own.offsets[stretch], length // 2 + 1
-    # Edits move the alignment a little, so near ones count as one.
-    order = np.lexsort([aligned, region, stretch])
-    order = order[starts_run(stretch[order], region[order], aligned[order] // slack)]
-    stretch, region, aligned = stretch[order], region[order], aligned[order]
-    sizes = own.lengths[stretch]
-    low = np.maximum(aligned - 2 * slack, held.offsets[region])
-    high = np.minimum(aligned + sizes + 2 * slack, held.offsets[region + 1])
-    for some in slices(sizes, _VALUES_PER_STEP):
-        one = _cut(own.hashes, own.offsets[stretch[some]], sizes[some])
-        other = _cut(held.hashes, low[some], high[some] - low[some])
-        found = verify(one, other, aligned[some] - low[some], length, threshold)
-        if len(pair := some.start + found.pair):
-            skipped = low[pair] - held.offsets[region[pair]]
-            yield stretch[pair], region[pair], found.here, skipped + found.there
-
-
-def _cut(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Hashed:
-    return Hashed(short_hashes(hashes[ranges(starts, sizes)]), offsets_of(sizes))
-
-
-def _within(begins: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Whether each of ``size`` positions lies in any of the ranges."""
-    changes = np.bincount(begins, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return changes.cumsum()[:size] > 0
+def _first_of_equals(excerpts: DataFrame) -> DataFrame:
+    """Leave out excerpts that an earlier document has too. They are verbatim copies as a whole."""
+    owner, content = F.struct("doc", "row_key"), F.xxhash64("hashes").alias("content")
+    keys = materialize(excerpts.select("doc", "row_key", "begin", content))
+    firsts = keys.groupBy("content").agg(F.min(owner)["row_key"].alias("earliest"))
+    later = lookup(keys, firsts, ["content"]).where("row_key != earliest")
+    place = ["row_key", "begin"]
+    return lookup(excerpts, join_side(later.select(place)), place, "anti")
+
+
+def _by_home(excerpts: DataFrame) -> DataFrame:
+    """One row for each ``home`` of an excerpt, with the part that is compared there."""
+    part = F.expr("slice(hashes, int(low + 1), int(high - low))")
+    listed = excerpts.select("*", F.inline("homes"))
+    cut = listed.withColumns({"begin": F.expr("begin + low"), "hashes": part})
+    return cut.drop("homes", "low", "high")
+
+
+def _pieces(size: int) -> Column:
+    """Into how many pieces of ``size`` the hashes of some excerpts fit. Null without any."""
+    return F.ceil(F.sum(F.size("hashes")) / size).cast("int")
+
+
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    # Renamed columns are new to Spark, which cannot cogroup two views of the same ones.
+    return spread(rows.toDF(*rows.columns), *keys).groupBy(*keys)

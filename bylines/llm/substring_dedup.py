@@ -7,84 +7,58 @@
 3. Partial copies may between them hold all min-hashes of a passage first, and hide its true source.
    The passages whose min-hashes are all shared, but whose verbatim source is not known yet, are
    therefore compared among each other by a hash of their content. So no verbatim repeat is lost.
-4. Words that may still lie in an edited passage are compared with all other earlier holders of their
-   shingles, tile by tile, until they are verified or no holder is left. See ``hidden_sources``.
+4. Words that may still lie in an edited passage are joined to the other earlier holders of their
+   shingles, until they are verified or no holder is left. See ``hidden_sources``.
 """
 
-import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bylines.llm.batches import Shared, small_batches, text_pieces
+from bylines.llm.batches import small_batches, text_pieces
 from bylines.llm.compact_windows import (
     WINDOW,
     compact_windows,
     join_intervals,
     overlaps,
-    short_hashes,
     start_ranges,
     verify,
 )
 from bylines.llm.frames import ids_and_texts, join_side, row_key, without_repeats
 from bylines.llm.hashing import mix
-from bylines.llm.hidden_sources import STRETCHES, Stretches, open_stretches, search_holders
+from bylines.llm.hidden_sources import with_hidden_repeats
+from bylines.llm.passages import REPEATS, SHINGLES_PER_STEP, Passages, excerpts_of, united
 from bylines.llm.ragged import from_lists, offsets_of, ranges, slices, sums, to_lists, to_structs
 from bylines.llm.window_exchange import meet_earliest
-from bylines.llm.words import PADDING, Hashed, from_utf8, shingles, utf8, word_spans, words
-from bylines.operators.joins import lookup, spread
-from bylines.sources.scratch import materialize, materialize_columns
+from bylines.llm.words import PADDING, Hashed, from_utf8, shingles, utf8, word_spans
+from bylines.operators.joins import lookup
+from bylines.sources.scratch import materialize
 
 _CANDIDATES = "row_key long, source long, shift long, begin long, end long, doc long, kind string"
-_REPEATS = "row_key long, begin long, end long, kind string"
 _RESULT = (
     "doc_id long, text string, n_words long, repeated_words long, removed_words long, "
     "removed_spans array<struct<begin: long, end: long>>"
 )
 
 _BYTES_PER_WORD = 6
-_EXCERPTS_PER_ROW = 4096
-_SHINGLES_PER_STEP = 2**17
-_SHINGLES_PER_TILE = 2**19
-_SHINGLES_PER_BLOCK = 2**20
 _SOURCE_GRID = 16
 
-
-class Passages(NamedTuple):
-    """Which passages repeat each other, and how hard the search looks for them.
-
-    Both have at least ``min_words`` lower-cased words, and their shingles of ``shingle_words``
-    have a Jaccard similarity of at least ``threshold``. They are compared if ``votes`` out of
-    ``hashes`` min-hashes agree, as they do by default for 99.8% of those right at the threshold.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    hashes: int = 6
-    votes: int = 2
-
-    @property
-    def length(self) -> int:
-        """The shortest passage, in shingles."""
-        return self.min_words - self.shingle_words + 1
-
-    def shingles(self, texts: pa.Array) -> Hashed:
-        return shingles(words(pc.utf8_lower(texts)), self.shingle_words)
+# The middle of the highest 2**32 longs, over which the documents without an id are spread.
+_LAST_IDS = 2**63 - 2**31
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, and its ``text`` without the passages it repeats.
 
     Documents are ordered by id, null ids last, and the first occurrence of a passage stays. Of the
-    original's ``n_words``, ``repeated_words`` lie in passages that another document has too, and
-    ``removed_words`` were cut, each with the white space after it. ``removed_spans`` are those
-    ranges of word positions, from 0 and without their ``end``.
+    original's ``n_words``, ``removed_words`` were cut, each with the white space after it.
+    ``removed_spans`` are those ranges of word positions, from 0 and without their ``end``.
+    ``repeated_words`` also counts the passages that stay as the verified source of a cut one, which
+    the first occurrence of a verbatim repeat always is.
 
     Repetition within one document is left alone. A null text stays null, and a short one as it is.
     Rows with the same id and text are one document, and all get its result. Further columns are
@@ -108,7 +82,7 @@ def _repeats_by_document(docs: DataFrame, passages: Passages) -> DataFrame:
     near = materialize(_near_repeats(single, won, passages))
     unsettled = _unsettled(shared, near.where("kind = 'settled'"))
     repeats = near.where("kind != 'settled'").union(_verbatim_repeats(single, unsettled, passages))
-    repeats = _with_hidden_repeats(single, regions, materialize(repeats), passages)
+    repeats = with_hidden_repeats(single, regions, materialize(repeats), passages)
 
     repeats = repeats.groupBy("row_key", "kind", "begin").agg(F.max("end").alias("end"))
     listed = F.collect_list(F.struct("begin", "end", F.expr("kind = 'copy'"))).alias("repeats")
@@ -123,7 +97,8 @@ def _candidates(docs: DataFrame, total_bytes: int, passages: Passages) -> DataFr
 
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for piece in text_pieces(batches):
-            ids, rows = piece["doc_id"].fill_null(2**63 - 1).to_numpy(), piece["row_key"].to_numpy()
+            rows = piece["row_key"].to_numpy()
+            ids = pc.coalesce(piece["doc_id"], pa.array(_LAST_IDS + (rows >> 32))).to_numpy()
             texts = passages.shingles(piece["text"])
             yield compact_windows(texts, ids, rows, passages.length, passages.hashes)
 
@@ -149,32 +124,6 @@ def _candidates(docs: DataFrame, total_bytes: int, passages: Passages) -> DataFr
     return meet_earliest(ordered, windows_of, expected, join, _CANDIDATES)
 
 
-def _excerpts(
-    docs: DataFrame, wanted: DataFrame, passages: Passages, short: bool = True
-) -> DataFrame:
-    """Add to each ``wanted`` row the ``shingles`` from ``begin`` to ``end`` of its document."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            texts, text = passages.shingles(piece["text"]), piece["wanted"].value_parent_indices()
-            rows = pa.RecordBatch.from_struct_array(piece["wanted"].flatten())
-            begins, ends = (np.minimum(rows[end], texts.lengths[text]) for end in ("begin", "end"))
-            starts, lengths = texts.offsets[text] + begins, np.maximum(ends - begins, 0)
-            for some in slices(lengths, _SHINGLES_PER_STEP):
-                hashes = texts.hashes.take(ranges(starts[some], lengths[some]))
-                hashes = short_hashes(hashes) if short else hashes
-                excerpts = to_lists(hashes, offsets_of(lengths[some]))
-                yield rows[some].append_column("shingles", excerpts)
-
-    place = F.row_number().over(Window.partitionBy("row_key").orderBy("begin", "end"))
-    lots = wanted.select("row_key", F.struct("*").alias("one"), F.floor(place / _EXCERPTS_PER_ROW))
-    lists = lots.groupBy("row_key", lots[2]).agg(F.collect_list("one").alias("wanted"))
-    lists = join_side(lists.select("row_key", "wanted"), F.size("wanted"))
-    texts = lookup(docs.select("row_key", "text"), lists, ["row_key"], "inner")
-    schema = f"{wanted.schema.toNullable().toDDL()}, shingles array<{'int' if short else 'long'}>"
-    return materialize_columns(texts.mapInArrow(cut, schema))
-
-
 def _near_repeats(docs: DataFrame, candidates: DataFrame, passages: Passages) -> DataFrame:
     """The words of each true "copy" and its "source", and the "settled" starts of verbatim ones."""
 
@@ -184,15 +133,15 @@ def _near_repeats(docs: DataFrame, candidates: DataFrame, passages: Passages) ->
                 pairs[name].to_numpy()
                 for name in ("row_key", "begin", "source", "source_begin", "shift")
             )
-            own, other = (Hashed(*from_lists(pairs[side])) for side in ("shingles", "other"))
+            own, other = (Hashed(*from_lists(pairs[side])) for side in ("hashes", "other"))
             shifts = begins + shifts - source_begins
             found = verify(own, other, shifts, passages.length, passages.threshold)
             rows, (begin, end) = rows[found.pair], begins[found.pair] + found.here
             source_begin, source_end = source_begins[found.pair] + found.there
-            overhang, exact = passages.shingle_words - 1, found.is_verbatim
-            yield _united("copy", rows, begin, end + overhang)
-            yield _united("source", sources[found.pair], source_begin, source_end + overhang)
-            yield _united("settled", rows[exact], begin[exact], end[exact] - passages.length + 1)
+            overhang, exact = passages.overhang, found.is_verbatim
+            yield united("copy", rows, begin, end + overhang)
+            yield united("source", sources[found.pair], source_begin, source_end + overhang)
+            yield united("settled", rows[exact], begin[exact], end[exact] - passages.length + 1)
 
     # Source ranges end on a grid, so that the many copies of one passage ask for the same few.
     begin = F.floor(F.expr("greatest(begin + shift, 0)") / _SOURCE_GRID) * _SOURCE_GRID
@@ -200,10 +149,11 @@ def _near_repeats(docs: DataFrame, candidates: DataFrame, passages: Passages) ->
     own_range, source_range = ["row_key", "begin", "end"], ["source", "source_begin", "source_end"]
     wanted = candidates.withColumns({"source_begin": begin, "source_end": end})
     sources = wanted.select(source_range).distinct().toDF(*own_range)
-    excerpts = _excerpts(docs, wanted.unionByName(sources, allowMissingColumns=True), passages)
-    sources = excerpts.where("source IS NULL").select(*own_range, "shingles")
+    both_sides = wanted.unionByName(sources, allowMissingColumns=True)
+    excerpts = excerpts_of(docs, both_sides, passages.shingles)
+    sources = excerpts.where("source IS NULL").select(*own_range, "hashes")
     sources = sources.toDF(*source_range, "other").hint("merge")
-    return lookup(excerpts, sources, source_range, "inner").mapInArrow(compare, _REPEATS)
+    return lookup(excerpts, sources, source_range, "inner").mapInArrow(compare, REPEATS)
 
 
 def _unsettled(shared: DataFrame, settled: DataFrame) -> DataFrame:
@@ -227,98 +177,21 @@ def _verbatim_repeats(docs: DataFrame, starts: DataFrame, passages: Passages) ->
 
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in _by_shingles(batches):
-            hashes, offsets = from_lists(batch["shingles"])
+            hashes, offsets = from_lists(batch["hashes"])
             yield _point_windows(batch, shingles(Hashed(mix(hashes), offsets), passages.length))
 
     def report(windows: np.ndarray, earliest: np.ndarray) -> pa.Table:
         is_repeat = windows["row"] != earliest["row"]
         return pa.Table.from_batches(
-            _united(kind, side["row"], side["center"], side["center"] + passages.min_words)
+            united(kind, side["row"], side["center"], side["center"] + passages.min_words)
             for kind, side in (("copy", windows[is_repeat]), ("source", earliest[is_repeat]))
         )
 
     wanted = starts.withColumn("end", F.col("end") + passages.length - 1)
-    excerpts = _excerpts(docs, wanted, passages)
+    excerpts = excerpts_of(docs, wanted, passages.shingles)
     expected = excerpts.agg(F.sum(F.col("end") - F.col("begin") - passages.length + 1)).first()[0]
     ordered = excerpts.sortWithinPartitions("doc", "row_key", "begin")
-    return meet_earliest(ordered, windows_of, expected or 0, report, _REPEATS)
-
-
-def _with_hidden_repeats(
-    docs: DataFrame, regions: DataFrame, repeats: DataFrame, passages: Passages
-) -> DataFrame:
-    """Add the repeats whose source is not the first to hold any of their min-hashes.
-
-    The open stretches are broadcast in blocks, each of which meets all tiles of regions. Both
-    depend only on the data, so the same holders are tried under any partitioning.
-    """
-    rule = passages.length, passages.shingle_words, passages.threshold
-
-    def find_open(tile: pa.Table, marks: pa.Table) -> pa.Table:
-        return open_stretches(tile, marks, *rule)
-
-    def searched(block: DataFrame) -> DataFrame:
-        shared = Shared(docs.sparkSession, Stretches.of(block.toArrow()))
-
-        def search(tile: pa.Table) -> pa.Table:
-            found = [_united(*some) for some in search_holders(shared.value, tile, *rule)]
-            return pa.Table.from_batches(found or [_united("copy", *np.empty((3, 0), np.int64))])
-
-        found = _without_shuffle_files(by_tile(regions).applyInArrow(search, _REPEATS))
-        shared.release()
-        return found
-
-    def by_tile(rows: DataFrame) -> GroupedData:
-        return spread(rows.withColumn("tile", F.pmod("row_key", tiles)), "tile").groupBy("tile")
-
-    regions = regions.select("doc", "row_key", "begin", "end")
-    regions = _first_of_equals(_excerpts(docs, regions, passages, short=False))
-    if not (total := _shingle_count(regions)):
-        return repeats
-    tiles = F.lit(math.ceil(total / _SHINGLES_PER_TILE))
-    # Spark frees the shuffle files of the finished passes only after a garbage collection.
-    docs.sparkSession._jvm.System.gc()
-    old = _without_shuffle_files(_old_shingles(regions, total))
-    marks = old.union(repeats.where("kind = 'copy'"))
-    marked = by_tile(regions).cogroup(by_tile(marks))
-    stretches = materialize_columns(marked.applyInArrow(find_open, STRETCHES))
-    blocks = math.ceil(_shingle_count(stretches) / _SHINGLES_PER_BLOCK)
-    for block in range(blocks):
-        is_chosen = F.pmod(F.xxhash64("row_key", "begin"), F.lit(blocks)) == block
-        repeats = repeats.union(searched(stretches.where(is_chosen)))
-    return repeats
-
-
-def _without_shuffle_files(rows: DataFrame) -> DataFrame:
-    """``materialize`` a plan that reads only this module's stored tables, and free its shuffles."""
-    stored = materialize(rows)
-    rows.rdd.cleanShuffleDependencies(blocking=True)
-    return stored
-
-
-def _first_of_equals(excerpts: DataFrame) -> DataFrame:
-    """Leave out excerpts that an earlier document has too. They are verbatim copies as a whole."""
-    owner, content = F.struct("doc", "row_key"), F.xxhash64("shingles").alias("content")
-    keys = materialize(excerpts.select("doc", "row_key", "begin", content))
-    firsts = keys.groupBy("content").agg(F.min(owner)["row_key"].alias("earliest"))
-    later = lookup(keys, firsts, ["content"]).where("row_key != earliest")
-    place = ["row_key", "begin"]
-    return lookup(excerpts, join_side(later.select(place)), place, "anti")
-
-
-def _old_shingles(excerpts: DataFrame, total: int) -> DataFrame:
-    """The ranges of shingles that are "old", because an earlier document's excerpt has them."""
-
-    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in _by_shingles(batches):
-            yield _point_windows(batch, Hashed(*from_lists(batch["shingles"])))
-
-    def report(windows: np.ndarray, earliest: np.ndarray) -> pa.Table:
-        old = windows[windows["row"] != earliest["row"]]
-        return pa.table(_united("old", old["row"], old["center"], old["center"] + 1))
-
-    ordered = excerpts.sortWithinPartitions("doc", "row_key", "begin")
-    return meet_earliest(ordered, windows_of, total, report, _REPEATS)
+    return meet_earliest(ordered, windows_of, expected or 0, report, REPEATS)
 
 
 def _point_windows(excerpts: pa.RecordBatch, keys: Hashed) -> np.ndarray:
@@ -331,22 +204,12 @@ def _point_windows(excerpts: pa.RecordBatch, keys: Hashed) -> np.ndarray:
     return windows
 
 
-def _shingle_count(excerpts: DataFrame) -> int:
-    return excerpts.agg(F.sum(F.size("shingles"))).first()[0] or 0
-
-
 def _by_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for some in slices(batch["shingles"].value_lengths().to_numpy(), _SHINGLES_PER_STEP):
+        for some in slices(batch["hashes"].value_lengths().to_numpy(), SHINGLES_PER_STEP):
             yield batch[some]
 
 
-def _united(kind: str, rows: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    which, begins, ends = overlaps(rows, begins, ends)
-    kinds = pa.repeat(kind, len(which))
-    return pa.record_batch({"row_key": rows[which], "begin": begins, "end": ends, "kind": kinds})
-
-
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batches):
         columns = piece["repeats"].value_parent_indices(), *piece["repeats"].flatten().flatten()

@@ -18,7 +18,7 @@ from bylines.llm.compact_windows import WINDOW, earliest_of_key
 from bylines.llm.ragged import gathered, run_offsets, starts_run
 from bylines.operators.joins import shuffle_partitions, spread
 
-_PARCELS = "part long, batch long, windows binary"
+PARCELS = "part long, batch long, windows binary"
 _WINDOWS_IN_MEMORY = 400_000
 
 
@@ -41,19 +41,19 @@ def meet_earliest(
         for batch, windows in enumerate(pieces, TaskContext.get().partitionId() << 24):
             earliest = earliest_of_key(windows)
             leaders = windows[earliest == np.arange(len(windows))]
-            yield _parcels(leaders, leaders["key"] % parts, batch)
+            yield to_parcels(leaders, leaders["key"] % parts, batch)
             # Windows that meet within the batch just ride along, in a part of their own.
-            yield _parcels(windows[np.bincount(earliest)[earliest] > 1], -1 - batch, batch)
+            yield to_parcels(windows[np.bincount(earliest)[earliest] > 1], -1 - batch, batch)
 
     def receive(parcels: pa.Table) -> pa.Table:
-        windows, part = _unpacked(parcels, "part")
+        windows, part = from_parcels(parcels, "part")
         order = np.lexsort([part, windows["center"], windows["row"], windows["key"]])
         order = order[starts_run(*(windows[name][order] for name in ("key", "row", "center")))]
         windows, is_own = windows[order], part[order] < 0
         return use(windows[is_own], windows[earliest_of_key(windows)[is_own]])
 
-    announced = spread(rows.mapInArrow(announce, _PARCELS), "part")
-    answered = spread(announced.groupBy("part").applyInArrow(_answer, _PARCELS), "batch")
+    announced = spread(rows.mapInArrow(announce, PARCELS), "part")
+    answered = spread(announced.groupBy("part").applyInArrow(_answer, PARCELS), "batch")
     return answered.groupBy("batch").applyInArrow(receive, schema)
 
 
@@ -61,21 +61,22 @@ def _answer(parcels: pa.Table) -> pa.Table:
     """Return a batch's own windows under a negative part, and their earliest under part 0."""
     if parcels["part"][0].as_py() < 0:
         return parcels
-    windows, batches = _unpacked(parcels, "batch")
+    windows, batches = from_parcels(parcels, "batch")
     earliest = earliest_of_key(windows)
     is_shared, is_later = np.bincount(earliest)[earliest] > 1, earliest != np.arange(len(windows))
-    own = _parcels(windows[is_shared], -1, batches[is_shared])
-    return pa.Table.from_batches([own, _parcels(windows[earliest[is_later]], 0, batches[is_later])])
+    own = to_parcels(windows[is_shared], -1, batches[is_shared])
+    sources = to_parcels(windows[earliest[is_later]], 0, batches[is_later])
+    return pa.Table.from_batches([own, sources])
 
 
-def _parcels(
+def to_parcels(
     windows: np.ndarray, parts: np.ndarray | int, batches: np.ndarray | int
 ) -> pa.RecordBatch:
     """One row for each part and batch. Like bytes of its windows are adjacent, to compress well."""
     parts, batches = (np.broadcast_to(np.int64(key), len(windows)) for key in (parts, batches))
     order = np.lexsort([batches, parts])
     runs = run_offsets(starts_run(parts[order], batches[order]))
-    table = windows[order].view(np.uint8).reshape(-1, WINDOW.itemsize)
+    table = windows[order].view(np.uint8).reshape(-1, windows.itemsize)
     packed = [table[begin:end].T.tobytes() for begin, end in itertools.pairwise(runs)]
     firsts = order[runs[:-1]]
     return pa.record_batch(
@@ -83,9 +84,12 @@ def _parcels(
     )
 
 
-def _unpacked(parcels: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+def from_parcels(
+    parcels: pa.Table, column: str, dtype: np.dtype = WINDOW
+) -> tuple[np.ndarray, np.ndarray]:
     """The windows of all parcels, and for each the ``column`` of its parcel."""
     packed = parcels["windows"].to_pylist()
-    tables = [np.frombuffer(data, np.uint8).reshape(WINDOW.itemsize, -1) for data in packed]
-    windows = np.concatenate(tables, axis=1).T.copy().view(WINDOW).ravel()
-    return windows, parcels[column].to_numpy().repeat([table.shape[1] for table in tables])
+    tables = [np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1) for data in [*packed, b""]]
+    windows = np.concatenate(tables, axis=1).T.copy().view(dtype).ravel()
+    sizes = np.array([len(data) for data in packed], np.int64) // dtype.itemsize
+    return windows, parcels[column].to_numpy().repeat(sizes)

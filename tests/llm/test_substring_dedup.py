@@ -1,8 +1,10 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from bylines.llm import hidden_sources
 from bylines.llm.compact_windows import compact_windows, start_ranges
 from bylines.llm.hashing import mix, multipliers
 from bylines.llm.substring_dedup import remove_repeated_passages
@@ -95,8 +97,15 @@ def test_an_earlier_partial_copy_does_not_hide_the_source_of_an_edited_passage(s
     assert found[:400] == [[]] * 400 and found[400:].count([(30, 90)]) >= 198
 
 
-@pytest.mark.parametrize("layout", ["excerpts", "variants"])
-def test_edited_passages_behind_many_earlier_holders_are_those_of_brute_force(spark, layout):
+@pytest.mark.parametrize(
+    ("layout", "side"), [("excerpts", None), ("variants", None), ("variants", 2_000)]
+)
+def test_edited_passages_behind_many_earlier_holders_are_those_of_brute_force(
+    spark, monkeypatch, layout, side
+):
+    if side:
+        monkeypatch.setattr(hidden_sources, "_WORDS_PER_SIDE", side)
+        monkeypatch.setattr(hidden_sources, "_WORDS_PER_TILE", side)
     rng = random.Random(6)
     originals = [prose(rng, 60) for _ in range(100)]
 
@@ -120,6 +129,23 @@ def test_edited_passages_behind_many_earlier_holders_are_those_of_brute_force(sp
     assert found == expected
 
 
+def test_repeated_words_are_those_of_the_passages_that_another_document_has(spark):
+    rng = random.Random(7)
+    stock = [prose(rng, 150) for _ in range(25)]
+
+    def excerpt() -> list[str]:
+        start = rng.randrange(100)
+        return prose(rng, 70) + rng.choice(stock)[start : start + rng.randint(30, 90)]
+
+    texts = [excerpt() + excerpt() for _ in range(60)]
+    holders = Counter(passage for words in texts for passage in set(ngrams(words, 50)))
+    starts = ([i for i, p in enumerate(ngrams(words, 50)) if holders[p] > 1] for words in texts)
+    expected = [len({start + i for start in own for i in range(50)}) for own in starts]
+    found = remove_repeated_passages(documents(spark, list(enumerate(map(" ".join, texts)))))
+    assert tuples(found, "doc_id", "repeated_words") == list(enumerate(expected))
+    assert 10 < expected.count(0) < 50
+
+
 def test_odd_rows(spark):
     rng = random.Random(4)
     passage, long = "\n".join(prose(rng, 60, "äöü語")), " ".join(prose(rng, 200_000))
