@@ -7,6 +7,7 @@ A text votes once however many pages show it, so a fixed notice cannot outvote c
 """
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,8 +21,6 @@ from bylines.operators.joins import lookup
 from bylines.operators.ranking import best_per_key
 from bylines.sources.scratch import materialize
 
-_NOMINEES_PER_PAGE = 3
-
 # A path within the articles is part of the template if it has so many articles for each text.
 _ARTICLES_PER_TEMPLATE_TEXT = 4
 
@@ -35,7 +34,7 @@ def vote_on_paths(pages: DataFrame) -> DataFrame:
     A path of the ``kind`` "article" holds the main text: it has the host's most ``votes``, or is
     the best on most of several pages that have it, as happens with a second layout. One of the
     kind "template" repeats a few texts within many articles. All such paths are listed, each
-    kind in the order of ``rank``.
+    kind in the order of ``rank``. A tied vote goes to the path that is first in code point order.
     """
     ballots = pages.select(_host(), _html()).mapInArrow(
         _ballots, "host string, path_hash long, path string, text long, article long, share double"
@@ -73,7 +72,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     any of its host's paths falls back on its own best container. Character references are decoded,
     white space in a block becomes one space, and blocks are joined by a line break. The text is
     empty, and the path null, if the ``html`` is null or has only furniture. Pages without a host
-    vote together. Repeated rows and null ids are kept; further columns are ignored.
+    vote together. Repeated rows and null ids are kept, and a page is read whole however long it is.
+    Further columns are ignored, and an empty table gives an empty result.
     """
     paths = materialize(vote_on_paths(pages) if paths is None else paths)
     names = F.col("page_id").cast("long"), F.col("url").cast("string")
@@ -114,13 +114,12 @@ def _html() -> Column:
 
 
 def _nominees(page: Page) -> list[Container]:
-    """The best containers that do not overlap. Of equal ones, the innermost is taken."""
-    nominees: list[Container] = []
-    for container in sorted(reversed(page.containers), key=lambda container: -container.score):
-        if not container.score or len(nominees) == _NOMINEES_PER_PAGE:
-            break
-        if all(container.end <= other.first or other.end <= container.first for other in nominees):
-            nominees.append(container)
+    """Every scored container that overlaps no better one. Of equal ones, the innermost wins."""
+    nominees, is_taken = [], bytearray(page.containers[0].end)
+    for box in sorted(reversed(page.containers), key=lambda box: -box.score):
+        if box.score and is_taken.find(1, box.first, box.end) < 0:
+            is_taken[box.first : box.end] = b"\1" * (box.end - box.first)
+            nominees.append(box)
     return nominees
 
 
@@ -144,11 +143,13 @@ def _page_ballots(page: Page) -> Iterator[dict]:
     def checksum(container: Container) -> int:
         return zlib.crc32("\n".join(page.lines(container)).encode())
 
-    nominees = _nominees(page)
-    boxes = [box for box in page.containers if box.score and box.steps[0] != box.tag]
+    nominees, boxes = _nominees(page), defaultdict(list)
+    for box in page.containers:
+        if box.score and box.steps[0] != box.tag or box.is_link_list and not box.is_dropped:
+            boxes[box.parent].append(box)
     for nominee in nominees:
         article, share = checksum(nominee), nominee.score / nominees[0].score
-        for box in [nominee, *(box for box in boxes if box.parent is nominee)]:
+        for box in [nominee, *boxes[nominee]]:
             ballot = {"text": checksum(box), "article": article, "share": share * (box is nominee)}
             for level, path in enumerate(dict.fromkeys(box.paths)):
                 if box is nominee or box.steps[level] != box.tag:

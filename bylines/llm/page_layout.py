@@ -38,16 +38,26 @@ _BARRED_TAGS = frozenset("nav aside footer menu dialog button select label audio
 # The open elements that a start tag ends. Any element that is not inline also ends a paragraph.
 _ENDED_BY = dict(li="li", dt="dt dd", dd="dt dd", td="td th", th="td th", tr="td th tr")
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Words in a class, id or role that name furniture, but just as well a subject or part of a text.
+_AMBIGUOUS_WORDS = frozenset(
+    """skip foot copyright legal side rail recommended popular trending social tags meta consent
+    alert modal overlay search responses discussion""".split()
+)
+# Words that only say where a box is, or that it is one.
+_PLACE_WORDS = frozenset(
+    """area article bar block bottom box buttons container entry inline left links list main page
+    post posts right section site slot text top unit wrap wrapper""".split()
+)
 # Words in a class, id or role, and opening lines, that announce something other than the article.
-_FURNITURE_WORDS = frozenset(
+_FURNITURE_WORDS = _AMBIGUOUS_WORDS | frozenset(
     """ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar topbar skip
-    header masthead footer foot contentinfo copyright legal disclaimer
-    sidebar side aside rail complementary widget related recommended popular trending teaser
-    share sharing social tags byline meta
-    cookie cookies consent gdpr notice alert popup modal overlay dialog paywall
-    newsletter subscribe signup login search form
-    comment comments commentlist reply replies respond responses discussion disqus""".split()
+    nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar topbar
+    header masthead footer contentinfo disclaimer sidebar aside complementary widget related teaser
+    share sharing byline cookie cookies gdpr notice popup dialog paywall
+    newsletter subscribe signup login form
+    comment comments commentlist reply replies respond disqus""".split()
 )
 _FURNITURE_CAPTION = re.compile(
     r"[\d\W]*((reader )?comments?|replies|leave a (reply|comment)|advertisement|sponsored)[\d\W]*",
@@ -59,6 +69,9 @@ _STATE_WORDS = frozenset("has with no is tag category".split())
 # What a container inherits from a layout child of several blocks, and its bonus for a headline.
 _INHERITED_SHARE = 0.4
 _HEADLINE_BONUS = 3
+
+# What is left of the score of a text under a name that may or may not mean furniture.
+_DOUBTED_SHARE = 0.1
 _SHORT_TEXT = 120
 
 
@@ -68,7 +81,8 @@ class Container:
 
     Of its two ``steps``, the exact one is its tag with its id and classes. The general one lacks
     the names with digits, which often differ from page to page. ``paths`` hash either kind of step
-    from the root down to it. ``marks`` are the furniture words in its names.
+    from the root down to it. ``marks`` are the furniture words in its names, ``hints`` those that
+    may be meant otherwise, and ``anchor`` the words that only its id has.
     """
 
     tag: str
@@ -78,7 +92,12 @@ class Container:
     paths: tuple[int, ...] = (0, 0)
     end: int = 0
     marks: Set[str] = frozenset()
+    hints: Set[str] = frozenset()
+    anchor: Set[str] = frozenset()
     in_article: bool = False
+    in_text: bool = False
+    is_doubted: bool = False
+    is_link_list: bool = False
     is_barred: bool = False
     is_dropped: bool = False
     has_lead: bool = False
@@ -106,12 +125,14 @@ class Page:
     """The ``containers`` of a page, in page order, with their scores.
 
     Containers are dropped, with all that is in them, if their tag, name or caption marks them as
-    furniture, if they are mostly links, or if their path is among ``template_paths``.
+    furniture, if they are a menu, or if their path is among ``template_paths``. Within a running
+    text, an ambiguous name only lowers the score, and a list of links needs the host's evidence.
     """
 
     def __init__(self, html: str, template_paths: Iterable[int] = ()):
         self.containers, blocks = _read(html)
         self._titled = _heading_in_title(html, blocks)
+        self._weigh_names(blocks)
         self._drop_furniture(blocks, set(template_paths))
         self._kept = [block for block in blocks if not block.container.is_dropped]
         is_kept = (not block.container.is_dropped for block in blocks)
@@ -144,6 +165,29 @@ class Page:
                 break
         return []
 
+    def _weigh_names(self, blocks: list[Block]) -> None:
+        """Hints become marks outside a running text, on a thread of posts, and on a bare line."""
+        root, *others = self.containers
+        with_text, posts = set(), Counter()
+        for child in others:
+            parent = child.parent
+            child.in_text = parent.in_article or parent in with_text and parent is not root
+            child.in_text |= parent.in_text and parent.tag in ("section", *_TEXT_TAGS)
+            if child.tag == "p" or child.tag in _HEADINGS:
+                with_text.add(parent)
+            elif child.tag in ("div", "li") and child.end - child.first > 1:
+                posts[parent, child.steps[1]] += blocks[child.first].container.tag not in _HEADINGS
+        threads = {parent for (parent, _), count in posts.items() if count > 1}
+        for child in others:
+            if (child.marks or child.hints) and child.first < child.end:
+                opening = blocks[child.first]
+                is_bare = child.end - child.first == 1 and opening.container.tag in _LAYOUT_TAGS
+                is_line = is_bare and len(opening.text) < _SHORT_TEXT and child.tag != "section"
+                if not child.in_text or child in threads or is_line:
+                    child.marks, child.hints = child.marks | child.hints, frozenset()
+                elif opening.container.tag in _HEADINGS:
+                    child.marks -= child.anchor & set(_name_words(opening.text))
+
     def _drop_furniture(self, blocks: list[Block], template_paths: set[int]) -> None:
         root, *others = self.containers
         for block in blocks:
@@ -166,6 +210,12 @@ class Page:
             wraps_page = child.has_lead and child.prose > max(root.prose / 2, _SHORT_TEXT)
             may_be_menu = child.tag in _LAYOUT_TAGS or child.tag in ("ul", "ol")
             is_menu = may_be_menu and not child.has_lead and child.prose < child.linked / 2
+            may_be_sources = child.in_text and child.tag in ("ul", "ol", "section")
+            if is_menu and may_be_sources and not child.hints:
+                is_menu, child.is_link_list = False, True
+                child.steps = tuple(f"{step}:links" for step in child.steps)
+                child.paths = tuple(zlib.crc32(b":links", path) for path in child.paths)
+            child.is_doubted = not child.has_lead and (child.parent.is_doubted or bool(child.hints))
             child.is_dropped = (
                 child.parent.is_dropped
                 or child.is_barred
@@ -180,7 +230,8 @@ class Page:
         The bonus goes from the headline outwards only until it reaches a text of some paragraphs.
         """
         for block in self._kept:
-            block.container.score += len(block.text) - block.linked
+            share = _DOUBTED_SHARE if block.container.is_doubted else 1
+            block.container.score += share * (len(block.text) - block.linked)
         around_article: set[Container | None] = set()
         for child in reversed(self.containers):
             first, end = self._bounds(child)
@@ -269,14 +320,33 @@ def _container(tag: str, attribute_source: str, parent: Container, first: int) -
         names = [*(f"#{name}" for name in ids), *(f".{name}" for name in sorted(classes))]
         general = itertools.filterfalse(re.compile(r"\d").search, names)
         container.steps = "".join([tag, *names]), "".join([tag, *general])
-        for name in itertools.filterfalse(_MACHINE_MADE.search, ids + classes + roles):
-            parts = [word.lower() for word in _NAME_WORD.findall(name)]
-            words.update(parts if _STATE_WORDS.isdisjoint(parts[:1]) else ())
+        by_id, by_class = _parted(ids), _parted(classes + roles)
+        # Ids and the classes of text are often made from its subject, as in "side-effects".
+        words.update(*by_class if tag in _LAYOUT_TAGS else filter(_is_plain, by_class))
+        if tag not in _HEADINGS:
+            container.anchor = set().union(*by_id).difference(*by_class)
+            words.update(*filter(_is_plain, by_id))
+        if tag in _LAYOUT_TAGS or tag in ("ul", "ol"):
+            container.hints = set().union(*by_id, *by_class) & _FURNITURE_WORDS
         style = attributes.get("style", "").replace(" ", "").lower()
         container.is_barred |= "hidden" in attributes or "display:none" in style
     steps = (f">{step}".encode() for step in container.steps)
     container.paths = tuple(map(zlib.crc32, steps, parent.paths))
-    container.marks = words & _FURNITURE_WORDS
+    container.marks = (words & _FURNITURE_WORDS) - _AMBIGUOUS_WORDS
     container.has_lead = tag in ("h1", "main")
     container.in_article = parent.in_article or tag == "article"
     return container
+
+
+def _name_words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _parted(names: list[str]) -> list[list[str]]:
+    """The words of each name that a person gave to the element itself."""
+    parted = map(_name_words, itertools.filterfalse(_MACHINE_MADE.search, names))
+    return [words for words in parted if _STATE_WORDS.isdisjoint(words[:1])]
+
+
+def _is_plain(words: list[str]) -> bool:
+    return all(word in _FURNITURE_WORDS or word in _PLACE_WORDS for word in words)

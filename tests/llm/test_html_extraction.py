@@ -1,6 +1,7 @@
 """All pages, hosts and reader comments are made up."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -61,6 +62,44 @@ def test_the_article_is_found_in_every_layout(spark):
     assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_names_and_links_within_the_article_cost_no_text_unless_the_host_repeats_it(spark, tag):
+    rng, rows, expected = random.Random(3), [], []
+    for number in range(12):
+        title, one, two, *long = (" ".join(prose(rng, n)) for n in (5, 3, 3, 30, 30, 30, 30))
+        post = f"<div><div>Ann</div><p>{long[3]}</p></div>"
+        html = f"""<{tag} class="story"><h1>{title}</h1><h2 id="side-effects">Side effects</h2>
+            <p>{long[0]}</p><h2 id="search">Binary search</h2>
+            <p>The <span class="legal-term">fair</span> rule.</p>
+            <section id="discussion"><p>{long[1]}</p></section>
+            <section id="cookies"><h2>Cookies</h2><p>{long[2]}</p></section>
+            <ul><li><a href="/1">{one}</a><li><a href="/2">{two}</a></ul>
+            <ol><li><a href="/">Home</a><li><a href="/all">All stories</a></ol>
+            <div class="meta">Posted on day {number}</div>
+            <div class="discussion">{post}{post}</div></{tag}>"""
+        rows.append((number, f"https://journal.example/{number}", html))
+        lines = [title, "Side effects", long[0], "Binary search", "The fair rule.", long[1]]
+        expected.append((number, "\n".join([*lines, "Cookies", long[2], one, two])))
+    assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
+def test_the_votes_of_all_containers_are_those_of_brute_force(spark):
+    rng, rows, votes = random.Random(4), [], Counter()
+    hosts = {"tied": [{"b": 9, "a": 3}, {"b": 3, "a": 9}]}
+    hosts["busy"] = [{"story": 8, **dict.fromkeys(prose(rng, 5, "qxz"), 10)} for _ in range(2)]
+    hosts["mixed"] = [{name: rng.randint(1, 30) for name in "uvwxyz"} for _ in range(2)]
+    for host, layouts in hosts.items():
+        for sizes in layouts:
+            texts = {name: "".join(rng.choices("abcd", k=10 * n)) for name, n in sizes.items()}
+            boxes = (f'<td><div class="{name}"><p>{text}</td>' for name, text in texts.items())
+            rows.append((0, f"//{host}", "".join(boxes)))
+            best = max(sizes.values())
+            votes.update({(host, f"body>td>div.{name}"): n / best for name, n in sizes.items()})
+    agreed = sorted((host, -round(n, 4), path) for (host, path), n in votes.items() if n > 1)
+    found = tuples(vote_on_paths(pages(spark, rows)), "host", "rank", "votes", "path")
+    assert [(host, -round(n, 4), path) for host, _, n, path in found] == agreed
+
+
 def test_the_host_outvotes_a_page_on_which_another_container_is_longer(spark):
     rng = random.Random(1)
 
