@@ -2,33 +2,50 @@
 
 Tasks count n-grams for each language, Spark adds the counts up, and the matrix of their log
 probabilities is broadcast. Scoring needs no shuffle: a text is the sparse vector of its n-grams,
-and only those columns of the matrix are read.
+and only those columns of the matrix are read. The matrix is sent out one block of languages at a
+time, so the model is the same for any number of them.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bylines.llm.batches import Shared, map_texts, text_pieces
+from bylines.llm.frames import join_side, whole_row
 from bylines.llm.ragged import offsets_of, sums, to_structs
 from bylines.llm.words import fold, utf8
+from bylines.operators.joins import lookup
 from bylines.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
-# The matrix has at most so many cells of four bytes. With more languages, buckets are merged.
-_MATRIX_CELLS = 2**24
+# A block of the matrix has at most so many cells of four bytes.
+_BLOCK_CELLS = 2**24
 _LANGUAGES_IN_MEMORY = 16
 _DOCUMENTS = -1
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
-class LanguageProfiles(NamedTuple):
+@dataclass(frozen=True)
+class LanguageProfiles:
+    """The ``counts`` by ``lang`` and ``bucket``, and whether a bucket ``is_seen`` in any."""
+
+    counts: DataFrame
+    languages: list[str]
+    log_priors: np.ndarray
+    is_seen: np.ndarray
+    longest_ngram: int
+    smoothing: float
+
+
+class LanguageBlock(NamedTuple):
     """One ``log_prior``, and one row of ``log_probabilities`` by bucket, for each language."""
 
     languages: list[str]
@@ -67,7 +84,11 @@ def train_language_profiles(
         .groupBy("lang", "bucket")
         .agg(F.sum("count").alias("count"))
     )
-    return _profiles(counts, longest_ngram, hash_bits, smoothing)
+    documents = counts.where(F.col("bucket") == _DOCUMENTS).toArrow().sort_by("lang")
+    languages, sizes = documents["lang"].to_pylist(), documents["count"].to_numpy()
+    is_seen = np.isin(np.arange(2**hash_bits), counts.select("bucket").distinct().toArrow()[0])
+    log_priors = np.log(sizes / sizes.sum())
+    return LanguageProfiles(counts, languages, log_priors, is_seen, longest_ngram, smoothing)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -75,22 +96,45 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     They are the columns ``lang_pred`` and ``score``, which replace any of those names. Ties go to
     the first language in code point order. A text that is null or has no letter is
-    ``UNDETERMINED`` with score 0, as is every text if no language was learned.
+    ``UNDETERMINED`` with score 0, as is every text if no language was learned. Long texts are read
+    to their end, repeated rows all get their result, and an empty table stays empty.
     """
-    shared = Shared(docs.sparkSession, profiles)
+    size = max(_BLOCK_CELLS // len(profiles.is_seen), 1)
+    starts = range(0, max(len(profiles.languages), 1), size)
+    blocks = (Shared(docs.sparkSession, _block(profiles, slice(at, at + size))) for at in starts)
+    if len(starts) == 1:
+        guess = _guess(next(blocks))
+        return docs.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
+
+    key = F.xxhash64(F.col("text").cast("string")).alias("key")
+    guesses = []
+    for block in blocks:
+        guesses.append(materialize(docs.select(key, _guess(block).alias("guess"))))
+        block.release()
+    listed = F.collect_set("guess").alias("own")
+    by_text = reduce(DataFrame.union, guesses).groupBy("key").agg(listed)
+    odds = "aggregate(own, 0D, (n, one) -> n + try_divide(exp(best.cost - one.cost), one.score))"
+    best = by_text.withColumn("best", F.array_min("own"))
+    best = best.selectExpr("key", "best.lang_pred", f"coalesce(1 / {odds}, 0) AS score")
+    rows = docs.drop("lang_pred", "score").select(key, whole_row())
+    return lookup(rows, join_side(best), ["key"]).select("row.*", "lang_pred", "score")
+
+
+def _guess(block: Shared[LanguageBlock]) -> Column:
+    """The best language of a block, its negative log likelihood and its probability there."""
 
     def identify(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = shared.value
+        model = block.value
         names = pa.array([UNDETERMINED, *model.languages])
         for texts in pieces:
-            posteriors = np.zeros((len(names), len(texts)))
-            if model.languages:
-                posteriors[1:] = _posteriors(model, texts) * np.asarray(_has_letter(texts))
-            best = posteriors.argmax(axis=0)
-            yield to_structs(lang_pred=names.take(best), score=posteriors.max(axis=0))
+            scores, posteriors = _log_likelihoods(model, texts), np.zeros((len(names), len(texts)))
+            cost = -scores.max(axis=0, initial=-np.inf)
+            odds = np.exp(scores + cost)
+            posteriors[1:] = odds / odds.sum(axis=0) * np.asarray(_has_letter(texts))
+            best = names.take(posteriors.argmax(axis=0))
+            yield to_structs(cost=cost, lang_pred=best, score=posteriors.max(axis=0))
 
-    guess = map_texts("text", identify, "lang_pred string, score double")
-    return docs.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
+    return map_texts("text", identify, "cost double, lang_pred string, score double")
 
 
 def _has_letter(texts: pa.Array) -> pa.Array:
@@ -123,33 +167,24 @@ def _sparse_counts(language: str, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"lang": languages, "bucket": buckets, "count": counts[buckets]})
 
 
-def _profiles(
-    counts: DataFrame, longest: int, hash_bits: int, smoothing: float
-) -> LanguageProfiles:
-    documents = counts.where(F.col("bucket") == _DOCUMENTS).toArrow().sort_by("lang")
-    languages, sizes = documents["lang"].combine_chunks(), documents["count"].to_numpy()
-    bits = min(hash_bits, max((_MATRIX_CELLS // max(len(languages), 1)).bit_length() - 1, 1))
-    cells = counts.where(F.col("bucket") != _DOCUMENTS)
-    if bits < hash_bits:
-        merged = F.shiftright("bucket", hash_bits - bits).alias("bucket")
-        cells = cells.groupBy("lang", merged).agg(F.sum("count").alias("count"))
-
-    matrix = np.zeros((len(languages), 2**bits), np.float32)
+def _block(profiles: LanguageProfiles, some: slice) -> LanguageBlock:
+    languages, is_seen = profiles.languages[some], profiles.is_seen
+    cells = profiles.counts.where(F.col("lang").isin(languages) & (F.col("bucket") != _DOCUMENTS))
+    matrix = np.zeros((len(languages), len(is_seen)), np.float32)
+    names = pa.array(languages, pa.string())
     for batch in cells.toArrow().to_batches():
-        matrix[pc.index_in(batch["lang"], languages), batch["bucket"]] = batch["count"]
+        matrix[pc.index_in(batch["lang"], names), batch["bucket"]] = batch["count"]
     # An n-gram that no language has shown says nothing, rather than favouring the smallest.
-    is_seen = matrix.any(axis=0)
-    smoothed = matrix[:, is_seen] + smoothing
+    smoothed = matrix[:, is_seen] + profiles.smoothing
     matrix[:, is_seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True, dtype=float))
-    return LanguageProfiles(languages.to_pylist(), np.log(sizes / sizes.sum()), matrix, longest)
+    return LanguageBlock(languages, profiles.log_priors[some], matrix, profiles.longest_ngram)
 
 
-def _posteriors(model: LanguageProfiles, texts: pa.Array) -> np.ndarray:
-    """The probability of each language (rows) for each text (columns)."""
+def _log_likelihoods(model: LanguageBlock, texts: pa.Array) -> np.ndarray:
+    """The log probability of each language (rows) together with each text (columns)."""
     hash_bits = model.log_probabilities.shape[1].bit_length() - 1
     scores = np.tile(model.log_priors[:, None], len(texts))
     for buckets, offsets in _ngrams(texts, model.longest_ngram, hash_bits):
         for score, log_probabilities in zip(scores, model.log_probabilities):
             score += sums(log_probabilities.take(buckets), offsets, np.float32)
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
+    return scores

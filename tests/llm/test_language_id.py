@@ -4,12 +4,19 @@ from collections import Counter
 
 import pytest
 
+from bylines.llm import language_id
 from bylines.llm.language_id import identify_languages, train_language_profiles
 from tests.llm.corpus import documents, prose
 from tests.support.comparison import tuples
 
 
-def test_the_score_is_the_posterior_of_plain_naive_bayes(spark):
+@pytest.fixture(params=["one block", "a block for each language"])
+def blocks(request, monkeypatch):
+    if request.param != "one block":
+        monkeypatch.setattr(language_id, "_BLOCK_CELLS", 1)
+
+
+def test_the_score_is_the_posterior_of_plain_naive_bayes(spark, blocks):
     def grams(text: str) -> list[str]:
         spaced = f" {text} "
         return [spaced[end - n : end] for n in (1, 2) for end in range(2, len(spaced) + 1)]
@@ -30,7 +37,7 @@ def test_the_score_is_the_posterior_of_plain_naive_bayes(spark):
     assert found.score == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-4)
 
 
-def test_hundreds_of_languages_are_all_learned_within_the_same_room(spark):
+def test_hundreds_of_languages_are_all_learned_with_all_buckets(spark):
     rng = random.Random(0)
     alphabets = {f"l{n}": "".join(chr(0x4E00 + 3 * n + i) for i in range(5)) for n in range(300)}
 
@@ -38,12 +45,12 @@ def test_hundreds_of_languages_are_all_learned_within_the_same_room(spark):
         return [(0, " ".join(prose(rng, length, own)), lang) for lang, own in alphabets.items()]
 
     profiles = train_language_profiles(documents(spark, samples(60)))
-    assert profiles.log_probabilities.shape == (300, 2**15)
+    assert (len(profiles.languages), len(profiles.is_seen)) == (300, 2**18)
     held_out = identify_languages(documents(spark, samples(10)), profiles)
     assert held_out.where("lang = lang_pred").count() == 300
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, blocks):
     training = [(1, "abab baba", "ab"), (1, "abab baba", "ab"), (None, "xyxy yxyx", "xy")]
     training += [(2, "qqq", None), (3, None, "zz"), (4, "12 !", "zz")]
     profiles = train_language_profiles(documents(spark, training))
@@ -60,7 +67,7 @@ def test_odd_rows(spark):
     assert set(tuples(identify_languages(docs, untrained), "lang_pred", "score")) == {("und", 0)}
 
 
-def test_a_tie_goes_to_the_first_language(spark):
+def test_a_tie_goes_to_the_first_language(spark, blocks):
     docs = documents(spark, [(1, "same", "b"), (2, "same", "a")])
     found = identify_languages(docs, train_language_profiles(docs))
     assert tuples(found, "lang_pred", "score") == [("a", 0.5)] * 2
