@@ -51,7 +51,7 @@ def top_k_by_inner_product(
     with the query's own id do not count, and ties go to the smaller id. Rows with a null id,
     vector or component take no part. A shorter vector is filled up with zeros. A repeated query is
     answered once, while a repeated candidate can take several ranks. Scores beyond the range of a
-    long are reported as its nearest end.
+    long are reported as its nearest end. If either table is empty, so is the result.
     """
 
     def usable(rows: DataFrame) -> DataFrame:

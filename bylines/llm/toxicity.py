@@ -125,7 +125,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, evidence: int = 3)
 
     The column ``evidence`` lists up to so many nearest examples, with label and cosine. Both
     columns replace any of their names. A text without telling terms, such as a null or empty one,
-    has no evidence and the score of the examples that have none either. Equal texts score alike.
+    has no evidence and the score of the examples that have none either. Equal texts score alike,
+    and a long one is read to its end. Of equally near examples, the first in the index is taken,
+    under any partitioning. An empty table stays empty.
     """
     verdict = _verdict(docs, model, evidence)
     return docs.withColumns({"score": verdict["score"], "evidence": verdict["evidence"]})
