@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from bylines.llm.batches import Shared, map_texts, text_pieces
 from bylines.llm.frames import ids_and_texts
 from bylines.llm.hashing import HashIndex
-from bylines.llm.maxent import Softmaxes, assign_slots, descend, log10_gains, tokenize
+from bylines.llm.maxent import Classes, Softmaxes, descend, log10_gains, tokenize
 from bylines.llm.ragged import gathered, offsets_of, sums, to_lists, to_structs
 from bylines.llm.words import utf8
 from bylines.operators.joins import lookup
@@ -37,11 +37,10 @@ _BLOCKS = "block long, visits binary, changes binary"
 
 
 class CommonTokens(NamedTuple):
-    """The commonest tokens. ``counts`` and ``slots`` end with an entry for all other tokens."""
+    """The commonest tokens. ``counts`` ends with an entry for all other tokens."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    slots: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -52,6 +51,7 @@ class LanguageModel:
     train_tokens: int
     distinct_tokens: int
     common: CommonTokens
+    classes: Classes
     softmaxes: Softmaxes
 
 
@@ -66,9 +66,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from every ``text`` of ``docs``.
 
-    There are ``width`` classes of ``width`` slots, and ``2 ** hash_bits`` rows of weights for each
-    feature and softmax. Tokens beyond the ``common_tokens`` most frequent share one slot, but keep
-    their exact counts. A null text is empty, and a repeated one counts each time. Without any
+    A class has ``width`` members, and a feature's tables have ``2 ** hash_bits`` rows of weights.
+    The ``common_tokens`` most frequent tokens have an output each. Any others share one, and divide
+    it by their exact counts. A null text is empty, and a repeated one counts each time. Without any
     text the model knows only the unknown token, which then has probability 1.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
@@ -79,16 +79,18 @@ def train_language_model(
     )
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     hashes, counts = _commonest(vocabulary, common_tokens)
-    slots, mass = assign_slots(counts, total + distinct + 1, width)
-    common = CommonTokens(hashes, np.append(counts, 0), slots)
+    classes = Classes.of(np.append(counts + 1, total + distinct + 1 - (counts + 1).sum()), width)
+    common = CommonTokens(hashes, np.append(counts, 0))
 
-    softmaxes, shared = Softmaxes.untrained(mass, hash_bits), Shared(spark, common)
+    softmaxes = Softmaxes.untrained(width, hash_bits)
+    shared = Shared(spark, common), Shared(spark, classes)
     tasks = math.ceil(total / steps / _TOKENS_PER_TASK)
     for step in range(steps if total else 0):
         portion = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        softmaxes = _train_step(portion.coalesce(tasks), shared, softmaxes, learning_rate)
-    shared.release()
-    return LanguageModel(vocabulary, total, distinct, common, softmaxes)
+        softmaxes = _train_step(portion.coalesce(tasks), *shared, softmaxes, learning_rate)
+    for part in shared:
+        part.release()
+    return LanguageModel(vocabulary, total, distinct, common, classes, softmaxes)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -96,19 +98,20 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``base_score`` is the same under the add-one unigram model, and ``perplexity`` the score per
     token on the usual scale. Of the text's ``n_tokens``, training saw ``n_known``. A null or empty
-    text is one end token. Repeated rows and null ids are scored like any other; further columns
-    are ignored.
+    text is one end token. Long texts, repeated rows and null ids are scored like any other. Further
+    columns are ignored, and an empty table gives an empty result.
     """
     common = Shared(docs.sparkSession, model.common)
+    classes = Shared(docs.sparkSession, model.classes)
     softmaxes = Shared(docs.sparkSession, model.softmaxes)
 
     def score_common_tokens(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hashes, counts, slots = common.value
+        hashes, counts = common.value
         index, log_counts = HashIndex.of(hashes), np.log10(counts + 1)
         for texts in pieces:
             tokens, offsets = tokenize(texts)
             numbers = index.find(tokens)
-            gains = log10_gains(softmaxes.value, tokens, slots.take(numbers))
+            gains = log10_gains(softmaxes.value, classes.value, tokens, numbers)
             yield to_structs(
                 n_tokens=np.diff(offsets),
                 log_counts=sums(log_counts.take(numbers), offsets, float),
@@ -165,11 +168,15 @@ def _commonest(vocabulary: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _train_step(
-    texts: DataFrame, common: Shared[CommonTokens], start: Softmaxes, learning_rate: float
+    texts: DataFrame,
+    common: Shared[CommonTokens],
+    classes: Shared[Classes],
+    start: Softmaxes,
+    learning_rate: float,
 ) -> Softmaxes:
     """Average what the tasks learn from ``start`` on, each weighted by its visits to the row."""
     shared = Shared(texts.sparkSession, start)
-    shape = (-1, math.gcd(len(start.visits), _ROWS_PER_BLOCK), len(start.mass))
+    shape = (-1, math.gcd(len(start.visits), _ROWS_PER_BLOCK), start.weights.shape[1])
 
     def packed(blocks: np.ndarray, visits: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
         """One row for each block of feature rows. Half precision is plenty for a change."""
@@ -183,11 +190,11 @@ def _train_step(
         return batch["block"].to_numpy(), visits, changes
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (weights, visits, mass), index = shared.value, HashIndex.of(common.value.hashes)
-        own = Softmaxes(weights.copy(), visits.copy(), mass)
+        (weights, visits), index = shared.value, HashIndex.of(common.value.hashes)
+        own = Softmaxes(weights.copy(), visits.copy())
         for piece in text_pieces(batches):
             tokens = tokenize(piece["text"]).hashes
-            descend(own, tokens, common.value.slots.take(index.find(tokens)), learning_rate)
+            descend(own, classes.value, tokens, index.find(tokens), learning_rate)
         changes = (own.weights - weights).reshape(shape)
         yield packed(np.arange(len(changes)), (own.visits - visits).reshape(shape[:2]), changes)
 
@@ -205,7 +212,7 @@ def _train_step(
             yield packed(*map(np.array, zip(*means)))
 
     reports = texts.mapInArrow(learn, _BLOCKS).repartition("block").sortWithinPartitions("block")
-    mixed = Softmaxes(start.weights.copy(), start.visits.copy(), start.mass)
+    mixed = Softmaxes(start.weights.copy(), start.visits.copy())
     for batch in reports.mapInArrow(average, _BLOCKS).toArrow().to_batches():
         blocks, visits, changes = unpacked(batch)
         mixed.visits.reshape(shape[:2])[blocks] += visits

@@ -3,13 +3,13 @@
 After Goodman, "Classes for fast maximum entropy training" (ICASSP 2001), and Mikolov et al.,
 "Strategies for training large scale neural network language models" (ASRU 2011).
 
-A token is predicted by two small softmaxes: its frequency class, then its slot in that class. The
-commonest tokens have a slot each. Rarer ones share the weights of a slot, and divide its
-probability by their counts, so the model is exactly normalised over any vocabulary. Each n-gram
-or skip feature of the history is hashed to one row of weights for each softmax. With all weights
-zero, the model is the add-one unigram model.
+Tokens are grouped by frequency into classes, and those again, as in a Huffman code. A token is
+predicted by one small softmax for each class above it, so a common one costs few, and context can
+still tell any two apart. Each n-gram or skip feature of the history is hashed, together with the
+class, to one row of weights. With all weights zero, the model is the add-one unigram model.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,18 +26,59 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 _END = np.int64(0x2545F4914F6CDD1D)
 _MINIBATCH = 8192
 
+# The top class, those in it, and all deeper ones have separate tables, so that the many features of
+# rare tokens do not blur those of the common ones.
+_TIERS = 3
+
+
+class Classes(NamedTuple):
+    """A tree whose class 0 is the top. A seat is a class times the width, plus a place in it.
+
+    ``token_seats`` and ``class_seats`` say where each is a member. ``depths`` counts the classes
+    above each class, and ``priors`` has the shares of its members in its unigram mass.
+    """
+
+    token_seats: np.ndarray
+    class_seats: np.ndarray
+    depths: np.ndarray
+    priors: np.ndarray
+
+    @classmethod
+    def of(cls, masses: np.ndarray, width: int) -> "Classes":
+        """Group tokens with these positive ``masses``, always the ``width`` lightest members."""
+        count = max(math.ceil((len(masses) - 1) / (width - 1)), 1)
+        blanks = count * (width - 1) + 1 - len(masses)
+        masses = np.concatenate([np.zeros(count), masses, np.zeros(blanks)])
+        seats, priors = np.zeros(len(masses), np.int32), np.zeros((count, width), np.float32)
+        waiting, unmade = np.arange(count, len(masses)), count
+        while unmade:
+            waiting = waiting[np.argsort(masses[waiting], kind="stable")]
+            # All that are lighter than the next class would be grouped before it is.
+            lighter = np.searchsorted(masses[waiting], masses[waiting[:width]].sum(), "right")
+            members = waiting[: lighter - lighter % width].reshape(-1, width)
+            made = unmade - 1 - np.arange(len(members))
+            seats[members] = made[:, None] * width + np.arange(width)
+            masses[made] = masses[members].sum(axis=1)
+            priors[made] = masses[members] / masses[made, None]
+            waiting, unmade = np.append(waiting[members.size :], made), unmade - len(made)
+
+        depths, above = np.zeros(count, np.int8), np.arange(count)
+        while above.any():
+            depths += above > 0
+            above = seats[above] // width
+        return cls(seats[count : len(masses) - blanks], seats[:count], depths, priors)
+
 
 class Softmaxes(NamedTuple):
-    """Each feature row's ``weights`` and ``visits`` so far, and each slot's unigram ``mass``."""
+    """Each feature row's ``weights``, and its ``visits`` so far."""
 
     weights: np.ndarray
     visits: np.ndarray
-    mass: np.ndarray
 
     @classmethod
-    def untrained(cls, mass: np.ndarray, hash_bits: int) -> "Softmaxes":
-        rows = 2 * len(FEATURES) << hash_bits
-        return cls(np.zeros((rows, len(mass)), np.float32), np.zeros(rows, np.int32), mass)
+    def untrained(cls, width: int, hash_bits: int) -> "Softmaxes":
+        rows = _TIERS * len(FEATURES) << hash_bits
+        return cls(np.zeros((rows, width), np.float32), np.zeros(rows, np.int32))
 
 
 def tokenize(texts: pa.Array) -> Hashed:
@@ -47,30 +88,24 @@ def tokenize(texts: pa.Array) -> Hashed:
     return Hashed(ended, tokens.offsets + np.arange(len(tokens.offsets)))
 
 
-def assign_slots(counts: np.ndarray, total_mass: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each token, for ``counts`` in descending order, and the mass of each slot.
-
-    Slot ``s`` belongs to class ``s // width``. Three quarters of the slots hold one token each,
-    and the others about equal mass. One more entry, the last slot, stands for all other tokens.
-    """
-    single, last = 3 * width**2 // 4, width**2 - 1
-    mass = np.append(counts + 1, total_mass - (counts + 1).sum()).astype(np.float64)
-    slots = np.arange(len(mass))
-    sharing = mass[single:-1]
-    slots[single:-1] = single + (sharing.cumsum() - sharing) / sharing.sum() * (last - single)
-    slots[-1] = last
-    return slots, np.bincount(slots, mass / total_mass).reshape(width, width)
-
-
-def log10_gains(model: Softmaxes, tokens: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """For each token, the log10 of its probability over its unigram probability."""
-    gains = -np.log10(model.mass.ravel().take(slots))
-    for batch, _, probabilities, outcomes in _predictions(model, tokens, slots):
-        gains[batch] += np.log10(probabilities[np.arange(len(outcomes)), outcomes])
+def log10_gains(
+    model: Softmaxes, classes: Classes, tokens: np.ndarray, numbers: np.ndarray
+) -> np.ndarray:
+    """For each token and its number, the log10 of its probability over its unigram probability."""
+    gains = np.zeros(len(tokens))
+    for places, _, probabilities, seats in _predictions(model, classes, tokens, numbers):
+        chosen = probabilities[np.arange(len(seats)), seats % probabilities.shape[1]]
+        gains[places] += np.log10(chosen / classes.priors.take(seats))
     return gains
 
 
-def descend(model: Softmaxes, tokens: np.ndarray, slots: np.ndarray, learning_rate: float) -> None:
+def descend(
+    model: Softmaxes,
+    classes: Classes,
+    tokens: np.ndarray,
+    numbers: np.ndarray,
+    learning_rate: float,
+) -> None:
     """Update ``model`` in place, by one pass of minibatch gradient descent over the tokens.
 
     A row's step shrinks with the root of its visits. It is damped further by its visits in the
@@ -78,53 +113,57 @@ def descend(model: Softmaxes, tokens: np.ndarray, slots: np.ndarray, learning_ra
     """
     whole_rows = model.weights.view(f"V{model.weights.strides[0]}")
     scratch = np.empty(len(model.weights), np.int16)
-    for _, feature_rows, gradients, outcomes in _predictions(model, tokens, slots):
-        gradients[np.arange(len(outcomes)), outcomes] -= 1
-        by_outcome = gradients.T.astype(np.float64, order="C")
+    for _, feature_rows, gradients, seats in _predictions(model, classes, tokens, numbers):
+        gradients[np.arange(len(seats)), seats % gradients.shape[1]] -= 1
         for rows in feature_rows:
-            rows, numbers = _numbered(rows, scratch)
-            counts = np.bincount(numbers)
+            rows, counts, totals = _by_row(rows, gradients, scratch)
             model.visits[rows] = visits = model.visits.take(rows) + counts
-            totals = np.array([np.bincount(numbers, column) for column in by_outcome], np.float32)
-            totals /= (np.sqrt(visits + 100) / learning_rate + counts / 2).astype(np.float32)
+            damping = np.sqrt(visits + 100) / learning_rate + counts / 2
+            totals /= damping.astype(np.float32)[:, None]
             updated = model.weights.take(rows, axis=0)
-            updated -= totals.T
+            updated -= totals
             whole_rows.put(rows, updated.view(whole_rows.dtype))
 
 
-def _numbered(rows: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``np.unique`` with its inverse, but without sorting."""
-    places = np.arange(len(rows), dtype=scratch.dtype)
+def _by_row(rows: np.ndarray, gradients: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct ``rows``, their counts and their summed ``gradients``, without sorting."""
+    places, width = np.arange(len(rows), dtype=scratch.dtype), gradients.shape[1]
     scratch[rows] = places
-    distinct = rows.compress(scratch.take(rows) == places)
+    is_last = scratch.take(rows) == places
+    distinct, totals = rows.compress(is_last), gradients.compress(is_last, axis=0)
     scratch[distinct] = places[: len(distinct)]
-    return distinct, scratch.take(rows).astype(np.intp)
+    others = np.flatnonzero(~is_last)
+    numbers = scratch.take(rows.take(others)).astype(np.intp)
+    cells = numbers[:, None] * width + np.arange(width)
+    np.add.at(totals.ravel(), cells.ravel(), gradients.take(others, axis=0).ravel())
+    return distinct, 1 + np.bincount(numbers, minlength=len(distinct)), totals
 
 
 def _predictions(
-    model: Softmaxes, tokens: np.ndarray, slots: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each minibatch and softmax: its feature rows, probabilities and true outcomes."""
-    width, table_count = len(model.mass), 2 * len(FEATURES)
+    model: Softmaxes, classes: Classes, tokens: np.ndarray, numbers: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each minibatch and depth: its tokens' places, feature rows, probabilities and seats."""
+    width, table_count = model.weights.shape[1], _TIERS * len(FEATURES)
     hash_bits = (len(model.weights) // table_count).bit_length() - 1
-    class_tables, slot_tables = (np.arange(table_count) << hash_bits).reshape(2, -1, 1)
-    mass, ones = model.mass.astype(np.float32), np.ones(width, np.float32)
-    histories = _histories(tokens)
+    tables = (np.arange(table_count) << hash_bits).reshape(_TIERS, -1, 1)
+    histories, ones = _histories(tokens), np.ones(width, np.float32)
     for start in range(0, len(tokens), _MINIBATCH):
-        batch = slice(start, start + _MINIBATCH)
-        history, (classes, places) = histories[:, batch], np.divmod(slots[batch], width)
-        for features, tables, priors, outcomes in (
-            (history, class_tables, mass.sum(axis=1), classes),
-            ((history + classes) * GOLDEN, slot_tables, mass.take(classes, axis=0), places),
-        ):
-            rows = top_bits(features, hash_bits) + tables
+        reached = classes.token_seats.take(numbers[start : start + _MINIBATCH])
+        depths = classes.depths.take(reached // width)
+        for depth in range(depths.max(), -1, -1):
+            below = np.flatnonzero(depths >= depth)
+            seats, places = reached.take(below), start + below
+            owners = seats // width
+            rows = top_bits((histories.take(places, axis=1) + owners) * GOLDEN, hash_bits)
+            rows += tables[min(depth, _TIERS - 1)]
             odds = model.weights.take(rows[0], axis=0)
             for further in rows[1:]:
                 odds += model.weights.take(further, axis=0)
             np.exp(odds, out=odds)
-            odds *= priors
+            odds *= classes.priors.take(owners, axis=0)
             odds /= (odds @ ones)[:, None]
-            yield batch, rows, odds, outcomes
+            yield places, rows, odds, seats
+            reached[below] = classes.class_seats.take(owners)
 
 
 def _histories(tokens: np.ndarray) -> np.ndarray:

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from bylines.llm.hashing import GOLDEN
 from bylines.llm.lm_scoring import score_texts, train_language_model
-from bylines.llm.maxent import Softmaxes, assign_slots, descend, log10_gains, tokenize
+from bylines.llm.maxent import FEATURES, Classes, Softmaxes, descend, log10_gains, tokenize
 from tests.llm.corpus import documents, prose, split
 from tests.support.comparison import tuples
 
@@ -22,20 +23,53 @@ def test_probabilities_sum_to_one_over_the_vocabulary_and_the_unknown_token():
     rng = random.Random(0)
     tokens = tokenize(pa.array([sentence(rng) for _ in range(200)])).hashes
     vocabulary, numbers, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    order, total = np.argsort(-counts), counts.sum() + len(counts) + 1
-    common_slots, mass = assign_slots(counts[order][:300], total, width=4)
-    slots = common_slots[np.minimum(np.argsort(order), 300)]
-    model = Softmaxes.untrained(mass, hash_bits=8)
-    descend(model, tokens, slots[numbers], learning_rate=1.0)
+    total = counts.sum() + len(counts) + 1
+    classes = Classes.of(np.append(counts[:300] + 1, total - (counts[:300] + 1).sum()), width=4)
+    outputs = np.minimum(np.arange(len(counts)), 300)
+    model = Softmaxes.untrained(width=4, hash_bits=8)
+    descend(model, classes, tokens, outputs[numbers], learning_rate=1.0)
     assert np.abs(model.weights).max() > 0.5
 
-    def probability(token: int, slot: int, count: int) -> float:
+    def probability(token: int, output: int, count: int) -> float:
         text = np.array([*tokens[:5], token, tokens[-1]])
-        gains = log10_gains(model, text, np.array([*slots[numbers[:5]], slot, slots[numbers[-1]]]))
-        return (count + 1) / total * 10 ** gains[5]
-
-    known = sum(map(probability, vocabulary, slots, counts))
-    assert known + probability(1, common_slots[-1], 0) == pytest.approx(1, abs=1e-5)
+        said = np.array([*outputs[numbers[:5]], output, outputs[numbers[-1]]])
+        return (count + 1) / total * 10 ** log10_gains(model, classes, text, said)[5]
+
+    known = sum(map(probability, vocabulary, outputs, counts))
+    assert known + probability(1, 300, 0) == pytest.approx(1, abs=1e-5)
+
+
+def test_context_tells_rare_words_apart_and_the_score_is_that_of_plain_softmaxes(spark):
+    rng = random.Random(3)
+    rows = [(0, f"{i} cue{i % 2_000} rare{i % 2_000}") for i in range(40_000)]
+    model = train_language_model(documents(spark, rows))
+    cues = rng.sample(range(1_999), 100)
+    texts = [f"0 cue{cue} rare{cue + wrong}" for cue in cues for wrong in (0, 1)]
+    scored = tuples(score_texts(documents(spark, list(enumerate(texts))), model), "doc_id", "score")
+    scores = np.array([score for _, score in scored])
+    assert (scores[::2] > scores[1::2] + 1).all()
+
+    (token_seats, class_seats, depths, priors), known = model.classes, model.common.hashes.tolist()
+    tables = model.softmaxes.weights.reshape(3, len(FEATURES), 2**15, -1)
+
+    def row_of(history: list[int], distances: tuple, owner: int) -> int:
+        feature = 0
+        for distance in distances:
+            feature = feature * int(GOLDEN) + history[-distance]
+        return (feature + owner) * int(GOLDEN) % 2**64 >> 49
+
+    def log10_of(history: list[int], seat: int) -> float:
+        owner, place = divmod(int(seat), 16)
+        tier = zip(tables[min(depths[owner], 2)], FEATURES)
+        odds = priors[owner] * np.exp(sum(table[row_of(history, f, owner)] for table, f in tier))
+        above = log10_of(history, class_seats[owner]) if owner else 0
+        return above + math.log10(odds[place] / odds.sum())
+
+    for text, score in zip(texts[:10], scores):
+        tokens = tokenize(pa.array([text])).hashes.tolist()
+        seats = (token_seats[known.index(token)] for token in tokens)
+        steps = (log10_of(tokens[-1:] * 3 + tokens[:i], seat) for i, seat in enumerate(seats))
+        assert score == pytest.approx(sum(steps), abs=1e-4)
 
 
 def test_held_out_texts_beat_the_unigram_model_and_their_shuffled_forms(spark):
