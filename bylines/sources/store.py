@@ -149,8 +149,8 @@ class Table:
         writes = self.writes()
         starts = range(len(writes) - max(fan_in, 2) + 1)
         sizes = [_bytes_in(self.spark, write.path) for write in writes] if starts else []
-        first = next((at for at in starts if sizes[at] * fan_in <= 2 * sum(sizes[at:])), None)
-        if first is None:
+        alike = (at for at in starts if sizes[at] * (fan_in - 1) <= 2 * sum(sizes[at + 1 :]))
+        if (first := next(alike, None)) is None:
             return
         merged = writes[first:]
         patched = [write.keys_path for write in merged if write.mode == PATCH and first]
