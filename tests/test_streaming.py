@@ -1,6 +1,7 @@
 """Streams that are stopped, crash and get their rows in any order must end up the same."""
 
 import random
+from functools import partialmethod
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -101,7 +102,7 @@ def test_a_replay_takes_batches_of_bounded_size_and_copies_nothing(spark, tmp_pa
 def test_pair_totals_remember_versions_and_survive_a_replay_after_compaction(
     spark, raw_tables, tmp_path, warehouse, monkeypatch
 ):
-    monkeypatch.setattr(Table.compact, "__defaults__", (1,))
+    monkeypatch.setattr(Table, "compact", partialmethod(Table.compact, fan_in=1))
     names = sorted(["Ada One", "Bo Two", "Cy Three"], key=md5)
     team, (a, b, c) = [author(name, NORTH) for name in names], map(md5, names)
     versions = [article("x", *team[:2], published="2001"), article("X", *team, published="2002")]
