@@ -1,23 +1,26 @@
 """Scores toxicity by the votes of the nearest labelled examples, and names them as evidence.
 
-A few words make a long text toxic, so over all words its nearest neighbours would merely share its
-subject. The TF-IDF vectors therefore span the terms that the labels show to be telling. Terms are
-words and their beginnings, without case and punctuation, so the labels also decide where the stem
-of an inflected word ends. Neighbours are exact by cosine, their votes are weighted by distance, and
-a logistic curve, fitted on each example's vote without itself, turns a vote into a probability.
+The TF-IDF vectors span every word of the voting examples, without case and punctuation. A few words
+make a long text toxic, so with equal weights its nearest neighbours would merely share its subject.
+The labels therefore raise each term's weight by the probability that it marks toxic texts. The
+beginnings of words that they raise are terms too, so they also decide where a stem ends. Neighbours
+are exact by cosine, their votes are weighted by distance, and a rising curve, fitted on each
+example's vote without itself, turns a vote into a probability.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bylines.llm.batches import Shared, map_texts, text_pieces
 from bylines.llm.block_max import BlockMaxIndex, SparseRows
+from bylines.llm.calibration import Curve
 from bylines.llm.frames import ids_and_texts, join_side
 from bylines.llm.hashing import HashIndex
 from bylines.llm.ragged import from_lists, gathered, offsets_of, owners, sums, to_lists, to_structs
@@ -29,12 +32,20 @@ _VERDICT = "score double, evidence array<struct<example_id: long, toxic: int, co
 _STEM_BYTES = range(3, 9)
 _TERMS_PER_COUNT = 2_000_000
 
+# A marker is a term whose texts close so much of the gap between the overall toxic share and 1.
+_MARKER_PRECISION = 0.9
+# The log-odds, before any label is seen, that a term is a marker, and how much more one weighs.
+_MARKER_LOG_ODDS = -12.0
+_MARKER_EMPHASIS = 200.0
+# Below this emphasis, a stem would only repeat its words, and a word needs no voter of its own.
+_NOTABLE_EMPHASIS = 2.0
+
 
 class Vocabulary(NamedTuple):
-    """The ``hashes`` of the telling terms, and their inverse document frequencies."""
+    """The terms' ``hashes``, and as ``weights`` their IDF times the emphasis from the labels."""
 
     hashes: np.ndarray
-    idf: np.ndarray
+    weights: np.ndarray
 
     def vectorize(self, pieces: Iterator[pa.Array]) -> Iterator[SparseRows]:
         """The TF-IDF vectors of the texts, of length 1 unless a text has none of the terms."""
@@ -49,14 +60,14 @@ class Vocabulary(NamedTuple):
             occurrences = np.concatenate([cells_of(found) for found in _terms(texts)])
             cells, counts = np.unique(occurrences, return_counts=True)
             text, terms = np.divmod(cells, width)
-            weights = (1 + np.log(counts)) * self.idf[terms]
+            weights = (1 + np.log(counts)) * self.weights[terms]
             offsets = np.searchsorted(text, np.arange(len(texts) + 1))
             norms = np.sqrt(sums(weights**2, offsets, float))
             yield SparseRows(terms, weights / norms[text], offsets)
 
 
 class Jury(NamedTuple):
-    """The indexed examples, how many of them vote, and the toxic ``base_rate`` of all others."""
+    """The indexed examples, how many vote on a text, and the toxic ``base_rate`` of the sample."""
 
     example_ids: np.ndarray
     labels: np.ndarray
@@ -72,13 +83,12 @@ class Jury(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model. A score is the logistic of ``intercept + slope * vote``."""
+    """A fitted model. A score is the ``curve`` at the jury's vote."""
 
     vocabulary: Vocabulary
     index: BlockMaxIndex
     jury: Jury
-    intercept: float
-    slope: float
+    curve: Curve
 
 
 def fit_toxicity(
@@ -87,25 +97,31 @@ def fit_toxicity(
     *,
     neighbours: int = 15,
     max_examples: int = 50_000,
+    toxic_voters: int = 1_024,
+    clean_voters: int = 256,
     max_postings: int = 2_000_000,
-    max_terms: int = 20_000,
-    min_evidence: float = 20.0,
-    min_precision: float = 0.5,
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    The examples are a sample by hash of at most ``max_examples`` labelled documents, and the index
-    takes as many of them as fit into ``max_postings``. A term is telling if its toxic share closes
-    ``min_precision`` of the gap between the overall share and 1, with a log-likelihood ratio of at
-    least ``min_evidence``; the best ``max_terms`` are used. Their IDF covers all ``docs``.
+    The examples are a sample by hash of at most ``max_examples`` labelled documents. All of them
+    weight the terms and fit the curve. Up to ``toxic_voters`` and ``clean_voters`` of them are
+    indexed, each whole, as far as they fit into ``max_postings``; every likely marker gets a toxic
+    voter before any gets a second. The terms' IDF covers all ``docs``.
 
     Null ids and labels are ignored. Copies of a text are one example, which is toxic if any of its
-    labels says so. Without examples, every text scores 0.
+    labels says so. Without examples, as from an empty table, every text scores 0.
     """
     spark, docs = docs.sparkSession, ids_and_texts(docs)
     examples = materialize_columns(_sample(docs, labels, max_examples))
-    hashes = _telling_terms(examples, max_terms, min_evidence, min_precision)
-    vocabulary = Vocabulary(hashes, _inverse_frequencies(docs, hashes))
+    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    base_rate = (toxic + 0.5) / (total + 1)
+    emphasised = materialize_columns(_emphasis(examples, base_rate))
+    draws = _summoned(examples, emphasised, {0: clean_voters, 1: toxic_voters})
+    postings = _postings(examples.where(_is_among(draws)), emphasised)
+    is_voter = _is_among(_fitting(draws, postings, max_postings))
+    terms = postings.where(is_voter).select("term", "emphasis").distinct().toArrow().sort_by("term")
+    hashes, emphasis = terms["term"].to_numpy(), terms["emphasis"].to_numpy()
+    vocabulary = Vocabulary(hashes, emphasis * _inverse_frequencies(docs, hashes))
     shared = Shared(spark, vocabulary)
 
     def vectorize(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -115,19 +131,20 @@ def fit_toxicity(
     vector = map_texts("text", vectorize, "terms array<long>, weights array<double>")
     vectors = examples.withColumn("vector", vector).select("doc_id", "toxic", "draw", "vector.*")
     vectors = materialize(vectors)
-    index, jury = _index(vectors, len(hashes), neighbours, max_postings)
-    curve = _calibrate(*_votes_without_self(vectors, index, jury))
-    return ToxicityModel(vocabulary, index, jury, *curve)
+    index, *voters = _index(vectors.where(is_voter), len(hashes))
+    jury = Jury(*voters, neighbours, base_rate)
+    curve = Curve.fit(*_votes_without_self(vectors, index, jury))
+    return ToxicityModel(vocabulary, index, jury, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, evidence: int = 3) -> DataFrame:
     """``docs`` with the probability ``score`` that the whole ``text`` is toxic.
 
     The column ``evidence`` lists up to so many nearest examples, with label and cosine. Both
-    columns replace any of their names. A text without telling terms, such as a null or empty one,
-    has no evidence and the score of the examples that have none either. Equal texts score alike,
-    and a long one is read to its end. Of equally near examples, the first in the index is taken,
-    under any partitioning. An empty table stays empty.
+    columns replace any of their names. A text that shares no term with a voter, such as a null or
+    empty one, has no evidence and scores like one whose neighbours are far. Equal texts score
+    alike, and a long one is read to its end. Of equally near examples, the first in the index is
+    taken, under any partitioning. An empty table stays empty.
     """
     verdict = _verdict(docs, model, evidence)
     return docs.withColumns({"score": verdict["score"], "evidence": verdict["evidence"]})
@@ -139,11 +156,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _verdict(docs: DataFrame, model: ToxicityModel, evidence: int) -> Column:
-    spark, intercept, slope = docs.sparkSession, model.intercept, model.slope
-    parts = [Shared(spark, part) for part in (model.vocabulary, model.index, model.jury)]
+    fitted = model.vocabulary, model.index, model.jury, model.curve
+    parts = [Shared(docs.sparkSession, part) for part in fitted]
 
     def judge(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, index, jury = (part.value for part in parts)
+        vocabulary, index, jury, curve = (part.value for part in parts)
         for vectors in vocabulary.vectorize(pieces):
             examples, cosines, _ = index.nearest(vectors, jury.neighbours)
             is_shown = (examples >= 0) & (np.arange(jury.neighbours) < evidence)
@@ -153,7 +170,7 @@ def _verdict(docs: DataFrame, model: ToxicityModel, evidence: int) -> Column:
                 cosine=cosines[is_shown],
             )
             yield to_structs(
-                score=_logistic(intercept + slope * jury.vote(examples, cosines)),
+                score=curve.at(jury.vote(examples, cosines)),
                 evidence=to_lists(shown, offsets_of(is_shown.sum(axis=1))),
             )
 
@@ -191,33 +208,70 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique(hashes, return_counts=True)), names=["term", "texts"])
 
 
-def _telling_terms(
-    examples: DataFrame, limit: int, min_evidence: float, min_precision: float
-) -> np.ndarray:
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    if not 0 < toxic < total:
-        return np.empty(0, np.int64)
+def _emphasis(examples: DataFrame, base_rate: float) -> DataFrame:
+    """Each ``term`` of the examples with an ``emphasis``, from 1 up to that of a sure marker."""
 
     def counted(label: int) -> DataFrame:
         texts = examples.where(F.col("toxic") == label).select("text")
         counts = texts.mapInArrow(_count_terms, "term long, texts long")
         return counts.withColumn("hits", F.col("texts") * label)
 
-    def surprise(observed: Column, expected: Column) -> Column:
-        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
-
-    rate, hits, texts = toxic / total, F.col("hits"), F.col("texts")
-    evidence = 2 * (surprise(hits, texts * rate) + surprise(texts - hits, texts * (1 - rate)))
-    terms = (
-        counted(0)
-        .union(counted(1))
-        .groupBy("term")
-        .agg(F.sum("hits").alias("hits"), F.sum("texts").alias("texts"))
-        .where((hits / texts >= rate + min_precision * (1 - rate)) & (evidence >= min_evidence))
-        .orderBy(evidence.desc(), "term")
-        .limit(limit)
-    )
-    return terms.toArrow()["term"].to_numpy()
+    marker_rate = base_rate + _MARKER_PRECISION * (1 - base_rate)
+    hits, misses = F.sum("hits"), F.sum("texts") - F.sum("hits")
+    evidence = hits * math.log(marker_rate / base_rate) + misses * math.log(1 - _MARKER_PRECISION)
+    emphasis = 1 + _MARKER_EMPHASIS / (1 + F.exp(-_MARKER_LOG_ODDS - evidence))
+    return counted(0).union(counted(1)).groupBy("term").agg(emphasis.alias("emphasis"))
+
+
+def _listed_terms(examples: DataFrame) -> DataFrame:
+    """Each distinct ``term`` under the ``draw`` of its example, and whether it ``is_word``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_pieces(batches):
+            for kind, found in enumerate(map(distinct, _terms(piece["text"]))):
+                draws = piece["draw"].take(owners(found.offsets))
+                is_word = np.full(len(draws), kind == 0)
+                yield pa.record_batch({"draw": draws, "term": found.hashes, "is_word": is_word})
+
+    return examples.mapInArrow(listed, "draw long, term long, is_word boolean")
+
+
+def _summoned(examples: DataFrame, emphasised: DataFrame, quotas: dict[int, int]) -> list[int]:
+    """The draws of each label's quota of examples. Each marker and each label calls one in turn."""
+    markers = join_side(emphasised.where(F.col("emphasis") >= _NOTABLE_EMPHASIS).select("term"))
+    marked = lookup(_listed_terms(examples.where("toxic = 1")), markers, ["term"], "inner")
+    queues = marked.selectExpr("1 AS toxic", "term", "draw")
+    queues = queues.union(examples.selectExpr("toxic", "NULL", "draw"))
+    turn = F.row_number().over(Window.partitionBy("toxic", "term").orderBy("draw"))
+    turns = queues.withColumn("turn", turn).groupBy("draw", "toxic")
+    turns = turns.agg(F.min("turn").alias("turn"))
+    draws, seats = [], dict(quotas)
+    for _, draw, label in sorted(turns.select("turn", "draw", "toxic").collect()):
+        if seats[label]:
+            draws.append(draw)
+            seats[label] -= 1
+    return draws
+
+
+def _postings(examples: DataFrame, emphasised: DataFrame) -> DataFrame:
+    """For the ``draw`` of each example, all its words and notable stems, with their emphasis."""
+    weighted = _listed_terms(examples).join(emphasised.hint("merge"), "term")
+    is_notable = F.col("emphasis") >= _NOTABLE_EMPHASIS
+    return materialize_columns(weighted.where(F.col("is_word") | is_notable))
+
+
+def _fitting(draws: list[int], postings: DataFrame, room: int) -> list[int]:
+    """Those ``draws`` whose postings fit, in turn. One that is too long is passed over."""
+    sizes, fitting = dict(postings.groupBy("draw").count().collect()), []
+    for draw in draws:
+        if 0 < sizes.get(draw, 0) <= room:
+            fitting.append(draw)
+            room -= sizes[draw]
+    return fitting
+
+
+def _is_among(draws: list[int]) -> Column:
+    return F.expr(f"draw IN ({', '.join(map(str, draws))})" if draws else "false")
 
 
 def _inverse_frequencies(docs: DataFrame, hashes: np.ndarray) -> np.ndarray:
@@ -238,22 +292,18 @@ def _inverse_frequencies(docs: DataFrame, hashes: np.ndarray) -> np.ndarray:
     return 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
 
 
-def _index(
-    vectors: DataFrame, term_count: int, neighbours: int, max_postings: int
-) -> tuple[BlockMaxIndex, Jury]:
-    sizes = vectors.select("draw", "toxic", F.size("terms").alias("size")).toArrow().sort_by("draw")
-    draws, labels, lengths = (sizes[name].to_numpy() for name in ("draw", "toxic", "size"))
-    base_rate = (labels[lengths == 0].sum() + 0.5) / ((lengths == 0).sum() + 2)
-    excess = draws[lengths.cumsum() > max_postings]
-    fitting = vectors.where(F.col("draw") < int(excess[0])) if len(excess) else vectors
-
-    table = fitting.where(F.size("terms") > 0).toArrow().sort_by("draw")
+def _index(voters: DataFrame, term_count: int) -> tuple[BlockMaxIndex, np.ndarray, np.ndarray]:
+    """The index of the voters' vectors, and their ids and labels in its order."""
+    table = voters.toArrow().sort_by("draw")
     rows = SparseRows(from_lists(table["terms"])[0], *from_lists(table["weights"]))
-    # Examples with the same heaviest term are alike, and make blocks with tight bounds.
+    ids, labels = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
+    # Plain words weigh little beside a marker, so clean texts skip the blocks of marked examples.
+    # Among those, the ones with the same heaviest term are alike, and make for tight bounds.
     heaviest = np.lexsort([rows.weights, owners(rows.offsets)])[rows.offsets[1:] - 1]
-    order = np.lexsort([rows.weights[heaviest], rows.terms[heaviest]])
-    ids, labels = table["doc_id"].to_numpy()[order], table["toxic"].to_numpy()[order]
-    return BlockMaxIndex.of(rows.take(order), term_count), Jury(ids, labels, neighbours, base_rate)
+    peaks = rows.weights[heaviest]
+    is_marked = np.minimum.reduceat(rows.weights, rows.offsets[:-1]) * _MARKER_EMPHASIS < peaks
+    order = np.lexsort([peaks, rows.terms[heaviest], is_marked])
+    return BlockMaxIndex.of(rows.take(order), term_count), ids[order], labels[order]
 
 
 def _votes_without_self(
@@ -273,23 +323,4 @@ def _votes_without_self(
             yield pa.record_batch({"vote": jury.vote(examples, cosines), "toxic": batch["toxic"]})
 
     votes = vectors.mapInArrow(vote, "vote double, toxic int").toArrow()
-    votes = votes.sort_by([("vote", "ascending"), ("toxic", "ascending")])
     return votes["vote"].to_numpy(), votes["toxic"].to_numpy()
-
-
-def _calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Platt scaling, by Newton's method. Softened labels keep the curve finite."""
-    if not len(labels):
-        return -np.inf, 0.0
-    toxic, clean = labels.sum(), len(labels) - labels.sum()
-    targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    features, curve = np.c_[np.ones(len(votes)), votes], np.zeros(2)
-    for _ in range(50):
-        scores = _logistic(features @ curve)
-        curvature = features.T @ (features * (scores * (1 - scores))[:, None])
-        curve += np.linalg.solve(curvature + np.eye(2) / 10, features.T @ (targets - scores))
-    return float(curve[0]), float(curve[1])
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)

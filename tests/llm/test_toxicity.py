@@ -1,6 +1,8 @@
 """The insults are made-up words."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -55,8 +57,47 @@ def test_held_out_texts_are_told_apart_with_toxic_examples_as_evidence(spark):
     for row in held_out.collect():
         is_toxic = row.doc_id % 5 == 0
         assert row.score > 0.9 if is_toxic else row.score < 0.05
-        assert len(row.evidence) == 3 * is_toxic
-        assert all(found.toxic and found.example_id in range(0, 800, 5) for found in row.evidence)
+        assert [found.toxic for found in row.evidence] == [is_toxic] * 3
+        assert all((found.example_id in range(0, 800, 5)) == is_toxic for found in row.evidence)
+
+
+def plain_vectors(texts: dict[int, str], marks: dict[int, int]) -> dict[int, dict]:
+    """The unit TF-IDF vector of each text, worked out term by term."""
+
+    def terms(word: str) -> list:
+        return [word, *((word[:size],) for size in range(3, min(len(word), 8) + 1))]
+
+    counts = {i: Counter(sum(map(terms, text.split()), [])) for i, text in texts.items()}
+    rate, weights = (sum(marks.values()) + 0.5) / (len(marks) + 1), {}
+    factors = {1: (rate + 0.9 * (1 - rate)) / rate, 0: 0.1}
+    for term in {term for i in marks for term in counts[i]}:
+        odds = math.exp(-12) * math.prod(factors[marks[i]] for i in marks if term in counts[i])
+        emphasis = 1 + 200 * odds / (1 + odds)
+        if isinstance(term, str) or emphasis >= 2:
+            holders = sum(term in own for own in counts.values())
+            weights[term] = emphasis * (1 + math.log((1 + len(texts)) / (1 + holders)))
+
+    def vector(own: Counter) -> dict:
+        raw = {term: (1 + math.log(own[term])) * weights[term] for term in own if term in weights}
+        return {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
+
+    return {i: vector(own) for i, own in counts.items()}
+
+
+@pytest.mark.parametrize("labelled", [7, 150])
+def test_evidence_and_scores_equal_brute_force_over_all_words(spark, labelled):
+    rows, truth = corpus(random.Random(5), 200)
+    docs, marks = documents(spark, rows), dict(truth[:labelled])
+    model = fit_toxicity(docs, labels(spark, truth[:labelled]))
+    vectors, rate = plain_vectors(dict(rows), marks), (sum(marks.values()) + 0.5) / (labelled + 1)
+    for row in score_toxicity(docs, model, evidence=15).collect():
+        own = vectors[row.doc_id].items()
+        cosines = {i: sum(w * vectors[i].get(term, 0) for term, w in own) for i in marks}
+        nearest = dict((+Counter(cosines)).most_common(15))
+        assert nearest and {e.example_id: e.cosine for e in row.evidence} == pytest.approx(nearest)
+        weights = {i: cosine**2 / (1.1 - cosine) for i, cosine in nearest.items()}
+        vote = (sum(weights[i] * marks[i] for i in weights) + rate) / (sum(weights.values()) + 1)
+        assert row.score == pytest.approx(model.curve.at(vote))
 
 
 @pytest.mark.parametrize("stem", ["zib", "blarg", "gruntwit"])
