@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bylines.operators.joins import lookup, tiled_join
+from bylines.operators.key_sets import KeySet
 from bylines.operators.pairs import both_ways
 from bylines.operators.similar import similar_in_groups
 from bylines.sources.scratch import materialize
@@ -62,6 +63,29 @@ def similar_neighbours(
     return in_circles(circles).unionByName(in_teams)
 
 
+def similar_across_middles(authors: KeySet, links: DataFrame, names: DataFrame) -> DataFrame:
+    """``similar_in_groups`` for the pairs across a middle author that have one of ``authors``.
+
+    A circle is searched only if it has one of them, and then only between those on one side of the
+    middle author and everyone on the other. So a prolific middle author costs one pass over their
+    co-authors, not all pairs of them. The ``links`` may have repeats, and so may the result.
+    """
+
+    def half_circles(near: str, far: str) -> DataFrame:
+        inward = links.selectExpr(f"{far} AS middle", f"{near} AS id")
+        inward = materialize(authors.renamed("id").keep(inward))
+        onward = links.selectExpr(f"{near} AS middle", f"{far} AS id")
+        circles = inward.union(KeySet.of(inward.select("middle")).keep(onward)).distinct()
+        return circles.selectExpr(f"middle || ' {near[-1]}' AS group", "id")
+
+    ends = "author_sid_a", "author_sid_b"
+    circles = materialize(half_circles(*ends).union(half_circles(*reversed(ends))))
+    spellings = names.selectExpr("author_sid AS id", "author_full_name AS text")
+    spellings = KeySet.of(circles.select("id")).narrow(spellings).distinct()
+    middle, author = F.substring_index("group", " ", 1), F.col("id")
+    return similar_in_groups(circles, spellings, MAX_DISTANCE, author < middle, author > middle)
+
+
 def _seats(large_teams: DataFrame, all_teams: DataFrame) -> DataFrame:
     """Each member's ``position``, whether they are a bridge, and the team's ``non_bridges``."""
     team_counts = all_teams.distinct().select(F.explode("team").alias("id")).groupBy("id").count()

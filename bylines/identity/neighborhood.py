@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions.names import initials, initials_fit
-from bylines.identity.circles import LARGE_TEAM, similar_neighbours
+from bylines.identity.circles import LARGE_TEAM, similar_across_middles, similar_neighbours
 from bylines.operators.components import connected_components
 from bylines.operators.joins import lookup
+from bylines.operators.key_sets import KeySet
 from bylines.operators.ranking import best_per_key
 from bylines.sources.scratch import materialize
 
@@ -18,9 +19,12 @@ def candidates(
     teams: DataFrame, names: DataFrame, large_team: int = LARGE_TEAM, links: DataFrame | None = None
 ) -> DataFrame:
     """Similar names of authors ``a`` and ``c`` who share a co-author ``b`` with ``a < b < c``."""
-    similar = similar_neighbours(teams, names, True, large_team, links)
-    pairs = similar.select("low_id", "high_id", "low_text", "high_text", "distance").distinct()
-    return pairs.toDF("author_sid_a", "author_sid_c", "name_a", "name_c", "distance")
+    return _named_pairs(similar_neighbours(teams, names, True, large_team, links))
+
+
+def candidates_around(authors: KeySet, links: DataFrame, names: DataFrame) -> DataFrame:
+    """Just those ``candidates`` in which ``a`` or ``c`` is one of the ``authors``."""
+    return _named_pairs(similar_across_middles(authors, links, names))
 
 
 def undirected_candidates(
@@ -69,3 +73,8 @@ def identities(author_components: DataFrame, names: DataFrame, by_work: DataFram
         "orcid_id",
         "support",
     )
+
+
+def _named_pairs(similar: DataFrame) -> DataFrame:
+    pairs = similar.select("low_id", "high_id", "low_text", "high_text", "distance").distinct()
+    return pairs.toDF("author_sid_a", "author_sid_c", "name_a", "name_c", "distance")

@@ -20,8 +20,17 @@ def candidates(articles: DataFrame, claims: DataFrame, profiles: DataFrame) -> D
     smallest distance over all articles. ``article_count`` is the number of articles on which the
     two match mutually, at any distance.
     """
+    return closest_matches(materialize(mutual_matches(articles, claims, profiles)))
+
+
+def mutual_matches(articles: DataFrame, claims: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The first step of ``candidates``, whose rows depend on one article and who claims it."""
     needs_tiles = not articles.where(F.size("authors") > _NAMES_PER_TILE).isEmpty()
-    mutual = materialize(_mutual_matches(_parties(articles, claims, profiles), needs_tiles))
+    return _mutual_matches(_parties(articles, claims, profiles), needs_tiles)
+
+
+def closest_matches(mutual: DataFrame) -> DataFrame:
+    """The second step, whose rows depend on one author's ``mutual`` matches. Reads them twice."""
     support = mutual.groupBy("author_sid", "orcid_id").agg(
         F.min("distance").alias("distance"), F.count("*").alias("article_count")
     )

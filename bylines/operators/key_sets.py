@@ -6,6 +6,7 @@ and Singler, WEA 2007): it is built by one aggregate, and probed by one hash joi
 """
 
 import math
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,11 +37,22 @@ class KeySet:
         """The distinct ``rows``, computed now."""
         return cls(*materialize_counted(rows.distinct()))
 
+    def renamed(self, *columns: str) -> "KeySet":
+        """The same keys, for rows that have them in other ``columns``."""
+        return KeySet(self.keys.toDF(*columns), self.count)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` that have one of the keys."""
         narrowed = self.narrow(rows)
         return narrowed if is_broadcastable(self.count) else self._joined(narrowed, "semi")
 
+    def keep_in_any(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Those ``rows``, each once, that have a key of one column in any of their ``columns``."""
+        first = self.renamed(columns[0])
+        if not columns[1:]:
+            return first.keep(rows)
+        return first.keep(rows).union(first.drop(self.keep_in_any(rows, columns[1:])))
+
     def drop(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` that have none of the keys. With many keys, the rows are read twice."""
         if not self._has_filter:

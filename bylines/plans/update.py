@@ -1,16 +1,18 @@
 """Brings a filled warehouse up to date at the cost of what is new, and reports what has changed.
 
-Only new raw files are parsed. Tables of single articles and researchers are patched. Those that
-relate articles to each other are rebuilt from the parsed ones, and only if their inputs differ.
+Only new raw files are parsed. The tables of single articles and researchers are patched, and so are
+the co-author graph and both kinds of name matches. Resolved identities and the star schema are
+rebuilt from those, and only if their inputs differ.
 """
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bylines.concurrency import side_by_side
-from bylines.plans import harvest, propagation, refresh, tables
+from bylines.plans import harvest, propagation, refresh, relations, tables
 from bylines.plans.run import DEFAULT_AS_OF, Run
 from bylines.plans.stamps import source_states, table_stamps
 from bylines.plans.stored_run import StoredRun
@@ -64,7 +66,7 @@ def refresh_from_archive(
     ``with_harvest`` asks the registry about the new member DOIs before the staging layer is built.
     """
     verify_schemas(spark, data_dir, SCHEMAS)
-    reused = propagation.MAINTAINED
+    reused = (*propagation.MAINTAINED, *relations.MAINTAINED)
     raw = StoredRun(spark, data_dir, output_dir, (), reused, loaded_before=loaded_before)
     warehouse, members = raw.warehouse, raw.keep(tables.members)
     articles = propagation.ArticleStaging(warehouse, members)
@@ -78,7 +80,12 @@ def refresh_from_archive(
         records = map(raw.source_by_file, ("researcher_api_records", "researcher_dump_records"))
         propagation.merge_new_researchers(warehouse, members, *records)
 
-    side_by_side(spark, lambda catch_up: catch_up(), [articles.catch_up, catch_up_researchers])
+    def together(*steps: Callable[[], None]) -> None:
+        side_by_side(spark, lambda step: step(), steps)
+
+    together(articles.catch_up, catch_up_researchers)
+    related = relations.Relations(warehouse, articles)
+    together(related.catch_up_authors, related.catch_up_shared_work)
 
     # Repeats, stale versions and outside articles leave the member articles in the same state.
     parsed = ParsedArticles(warehouse.table(propagation.parsed_articles.__name__).read())

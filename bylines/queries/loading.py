@@ -6,7 +6,16 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bylines.plans import deliveries, harvest, index_months, propagation, refresh, tables, update
+from bylines.plans import (
+    deliveries,
+    harvest,
+    index_months,
+    propagation,
+    refresh,
+    relations,
+    tables,
+    update,
+)
 from bylines.plans.run import Run
 from bylines.plans.stored_run import store_table
 from bylines.sources.store import Warehouse
@@ -165,6 +174,33 @@ def update_from_archive(
     return changes.selectExpr("try_cast(delivery AS INT) AS delivery_year", "* EXCEPT (delivery)")
 
 
+def name_match_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cut: datetime.datetime = update.DEFAULT_CUT,
+) -> DataFrame:
+    """The pairs of similarly named authors that new article records add or withdraw.
+
+    Whoever reviews such pairs need then look only at these. The co-author graph and its matches are
+    patched around the authors of the new records. A warehouse that lacks them is first filled from
+    the articles loaded before ``cut`` (UTC).
+    """
+    run, warehouse = Run(spark, data_dir), Warehouse(spark, output_dir)
+    staging = propagation.ArticleStaging(warehouse, run.keep(tables.members))
+    matches = warehouse.table(tables.match_by_neighborhood.__name__)
+
+    def deliver(source: Run, name: str) -> None:
+        staging.deliver(source.source("article_records"), name)
+        relations.Relations(warehouse, staging).catch_up_authors()
+
+    if not matches.exists():
+        deliver(Run(spark, data_dir, loaded_before=cut), f"before-{cut.date()}")
+    before = matches.read()
+    deliver(run, f"since-{cut.date()}")
+    return relations.differences(before, matches.read())
+
+
 def _load_archive(
     spark: SparkSession,
     data_dir: str,

@@ -93,6 +93,11 @@ class Table:
         """The label of the latest write, if there is one."""
         return next((write.label for write in reversed(self._published())), None)
 
+    def patches_after(self, number: int) -> list[Write] | None:
+        """The patches whose keys cover all changes since a write; None if no keys tell them."""
+        later = [write for write in self.writes() if write.number > number]
+        return later if all(write.mode == PATCH for write in later) else None
+
     def superseded(self) -> list[str]:
         """Folders for a retention job to remove: replaced writes and abandoned drafts.
 
