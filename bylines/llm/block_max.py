@@ -49,7 +49,7 @@ class BlockMaxIndex(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def of(cls, vectors: SparseRows, term_count: int, block_size: int = 64) -> "BlockMaxIndex":
+    def of(cls, vectors: SparseRows, term_count: int, block_size: int = 128) -> "BlockMaxIndex":
         """Index the vectors. The more alike adjacent ones are, the more blocks can be skipped."""
         by_term = np.argsort(vectors.terms, kind="stable")
         terms, weights = vectors.terms[by_term], vectors.weights[by_term]
@@ -79,34 +79,46 @@ class BlockMaxIndex(NamedTuple):
         return Neighbours(examples, scores, read)
 
     def _search(self, queries: SparseRows, k: int) -> Neighbours:
-        count, run_counts = len(queries.offsets) - 1, np.diff(self.term_offsets)[queries.terms]
-        runs = ranges(self.term_offsets[queries.terms], run_counts)
-        query = owners(queries.offsets).repeat(run_counts)
-        weights = queries.weights.repeat(run_counts)
-        cells = query * self.block_count + self.run_blocks[runs]
-        bounds = np.bincount(cells, weights * self.run_maxima[runs], count * self.block_count)
-        turns = np.argsort(np.argsort(-bounds.reshape(count, -1))).ravel()[cells]
+        count, first_runs = len(queries.offsets) - 1, self.term_offsets.take(queries.terms)
+        run_counts = self.term_offsets.take(queries.terms + 1) - first_runs
+        runs, weights = ranges(first_runs, run_counts), queries.weights.repeat(run_counts)
+        cells = (owners(queries.offsets) * self.block_count).repeat(run_counts)
+        cells += self.run_blocks.take(runs)
+        bounds = np.bincount(cells, weights * self.run_maxima.take(runs), count * self.block_count)
+        bounds = bounds.reshape(count, -1)
+        turns = np.where(bounds > 0, np.argsort(np.argsort(-bounds)), -1)
 
         best, turn = Neighbours(np.full((count, k), -1), np.zeros((count, k)), 0), 0
-        while (is_open := (turns >= turn) & (bounds[cells] >= best.scores[query, -1])).any():
+        while (is_open := (turns >= turn) & (bounds >= best.scores[:, -1:])).any():
             turn = 2 * turn + 1
-            due = np.flatnonzero(is_open & (turns < turn))
-            best = self._read_blocks(cells[due], runs[due], weights[due], best)
+            is_due = is_open & (turns < turn)
+            due = np.flatnonzero(is_due.take(cells))
+            best = self._read_blocks(is_due, cells[due], runs[due], weights[due], best)
         return best
 
     def _read_blocks(
-        self, cells: np.ndarray, runs: np.ndarray, weights: np.ndarray, best: Neighbours
+        self,
+        is_due: np.ndarray,
+        cells: np.ndarray,
+        runs: np.ndarray,
+        weights: np.ndarray,
+        best: Neighbours,
     ) -> Neighbours:
-        """Score one block for each distinct cell, and merge its examples into ``best``."""
-        cells, slots = np.unique(cells, return_inverse=True)
-        lengths = self.run_offsets[runs + 1] - self.run_offsets[runs]
-        postings = ranges(self.run_offsets[runs], lengths)
-        places = slots.repeat(lengths) * self.block_size + self.examples[postings] % self.block_size
-        products = weights.repeat(lengths) * self.weights[postings]
-        scores = np.bincount(places, products, len(cells) * self.block_size)
+        """Score each query's due blocks from their ``runs``, and merge them into ``best``."""
+        query, block = np.nonzero(is_due)
+        shifts = np.zeros(is_due.shape, np.int64)
+        shifts[query, block] = (np.arange(len(block)) - block) * self.block_size
+        starts = self.run_offsets.take(runs)
+        lengths = self.run_offsets.take(runs + 1) - starts
+        postings = ranges(starts, lengths)
+        places, products = shifts.take(cells).repeat(lengths), weights.repeat(lengths)
+        places += self.examples.take(postings)
+        products *= self.weights.take(postings)
+        scores = np.bincount(places, products, len(block) * self.block_size)
         scores = scores.reshape(-1, self.block_size)
-        query, block = np.divmod(cells, self.block_count)
-        slot, place = np.nonzero((scores > 0) & (scores >= best.scores[query, -1:]))
+        last = max(self.block_size - best.scores.shape[1], 0)
+        least = np.maximum(np.partition(scores, last)[:, last], best.scores[query, -1])
+        slot, place = np.nonzero((scores > 0) & (scores >= least[:, None]))
 
         count, k = best.scores.shape
         queries = np.concatenate([np.arange(count).repeat(k), query[slot]])

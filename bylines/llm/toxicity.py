@@ -42,28 +42,38 @@ _NOTABLE_EMPHASIS = 2.0
 
 
 class Vocabulary(NamedTuple):
-    """The terms' ``hashes``, and as ``weights`` their IDF times the emphasis from the labels."""
+    """The terms' ``hashes``, and as ``weights`` their IDF times the emphasis from the labels.
+
+    The first ``word_count`` terms are words, and the rest stems.
+    """
 
     hashes: np.ndarray
     weights: np.ndarray
+    word_count: int
 
-    def vectorize(self, pieces: Iterator[pa.Array]) -> Iterator[SparseRows]:
-        """The TF-IDF vectors of the texts, of length 1 unless a text has none of the terms."""
-        index, width = HashIndex.of(self.hashes), max(len(self.hashes), 1)
+    def tally(self, pieces: Iterator[pa.Array]) -> Iterator[SparseRows]:
+        """How often each text has each term."""
+        # The stems are few and sought at every length, so they get a small table of their own.
+        words, stems = map(HashIndex.of, np.split(self.hashes, [self.word_count]))
 
-        def cells_of(found: Hashed) -> np.ndarray:
-            numbers = index.find(found.hashes)
+        def cells_of(kind: int, found: Hashed) -> np.ndarray:
+            numbers = (stems if kind else words).find(found.hashes)
             known = np.flatnonzero(numbers >= 0)
-            return (np.searchsorted(found.offsets, known, "right") - 1) * width + numbers[known]
+            text = owners(np.searchsorted(known, found.offsets))
+            return (text << 32) + numbers.take(known) + (self.word_count if kind else 0)
 
         for texts in pieces:
-            occurrences = np.concatenate([cells_of(found) for found in _terms(texts)])
+            occurrences = np.concatenate([cells_of(*terms) for terms in enumerate(_terms(texts))])
             cells, counts = np.unique(occurrences, return_counts=True)
-            text, terms = np.divmod(cells, width)
-            weights = (1 + np.log(counts)) * self.weights[terms]
-            offsets = np.searchsorted(text, np.arange(len(texts) + 1))
+            offsets = np.searchsorted(cells, np.arange(len(texts) + 1) << 32)
+            yield SparseRows(cells & 0xFFFFFFFF, counts, offsets)
+
+    def vectorize(self, pieces: Iterator[pa.Array]) -> Iterator[SparseRows]:
+        """The TF-IDF vectors of the texts, of length 1 unless a text has none of the terms."""
+        for terms, counts, offsets in self.tally(pieces):
+            weights = (1 + np.log(counts)) * self.weights.take(terms)
             norms = np.sqrt(sums(weights**2, offsets, float))
-            yield SparseRows(terms, weights / norms[text], offsets)
+            yield SparseRows(terms, weights / norms.repeat(np.diff(offsets)), offsets)
 
 
 class Jury(NamedTuple):
@@ -119,9 +129,7 @@ def fit_toxicity(
     draws = _summoned(examples, emphasised, {0: clean_voters, 1: toxic_voters})
     postings = _postings(examples.where(_is_among(draws)), emphasised)
     is_voter = _is_among(_fitting(draws, postings, max_postings))
-    terms = postings.where(is_voter).select("term", "emphasis").distinct().toArrow().sort_by("term")
-    hashes, emphasis = terms["term"].to_numpy(), terms["emphasis"].to_numpy()
-    vocabulary = Vocabulary(hashes, emphasis * _inverse_frequencies(docs, hashes))
+    vocabulary = _with_idf(_vocabulary(postings.where(is_voter)), docs)
     shared = Shared(spark, vocabulary)
 
     def vectorize(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -131,7 +139,7 @@ def fit_toxicity(
     vector = map_texts("text", vectorize, "terms array<long>, weights array<double>")
     vectors = examples.withColumn("vector", vector).select("doc_id", "toxic", "draw", "vector.*")
     vectors = materialize(vectors)
-    index, *voters = _index(vectors.where(is_voter), len(hashes))
+    index, *voters = _index(vectors.where(is_voter), len(vocabulary.hashes))
     jury = Jury(*voters, neighbours, base_rate)
     curve = Curve.fit(*_votes_without_self(vectors, index, jury))
     return ToxicityModel(vocabulary, index, jury, curve)
@@ -274,22 +282,32 @@ def _is_among(draws: list[int]) -> Column:
     return F.expr(f"draw IN ({', '.join(map(str, draws))})" if draws else "false")
 
 
-def _inverse_frequencies(docs: DataFrame, hashes: np.ndarray) -> np.ndarray:
-    """The smoothed IDF of each term. The number of documents is counted as one more term."""
-    shared = Shared(docs.sparkSession, Vocabulary(hashes, np.ones(len(hashes))))
+def _vocabulary(postings: DataFrame) -> Vocabulary:
+    """The terms of the ``postings``, weighted by their emphasis alone."""
+    table = postings.select("term", "emphasis", "is_word").distinct().toArrow()
+    table = table.sort_by([("is_word", "descending"), ("term", "ascending")])
+    hashes, emphasis, is_word = (column.to_numpy() for column in table.columns)
+    return Vocabulary(hashes, emphasis, int(is_word.sum()))
+
+
+def _with_idf(vocabulary: Vocabulary, docs: DataFrame) -> Vocabulary:
+    """Weight each term by its smoothed IDF. The number of documents is counted as one more term."""
+    shared = Shared(docs.sparkSession, vocabulary)
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(shared.value.hashes) + 1, np.int64)
-        for vectors in shared.value.vectorize(piece["text"] for piece in text_pieces(batches)):
+        for vectors in shared.value.tally(piece["text"] for piece in text_pieces(batches)):
             np.add.at(counts, vectors.terms, 1)
             counts[-1] += len(vectors.offsets) - 1
         yield pa.record_batch({"term": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
     counted = docs.select("text").mapInArrow(count_documents, "term long, texts long")
     totals = counted.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
-    counts = np.zeros(len(hashes) + 1)
+    shared.release()
+    counts = np.zeros(len(vocabulary.hashes) + 1)
     counts[totals["term"].to_numpy()] = totals["texts"].to_numpy()
-    return 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
+    idf = 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
+    return vocabulary._replace(weights=vocabulary.weights * idf)
 
 
 def _index(voters: DataFrame, term_count: int) -> tuple[BlockMaxIndex, np.ndarray, np.ndarray]:
