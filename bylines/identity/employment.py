@@ -45,6 +45,14 @@ def affiliation_spans(employments: DataFrame, claims: DataFrame, as_of: datetime
     return overlapping.withColumn("first_month", first_new_month).where("first_month <= last_month")
 
 
+def depends_on_reporting_date(one: datetime.date, other: datetime.date) -> Column:
+    """Whether the spans as of two dates can differ in the month of a ``publication_date``."""
+    if one == other:
+        return F.lit(False)
+    first, last = (F.trunc(F.date_sub(F.lit(day), 1), "month") for day in sorted((one, other)))
+    return F.col("publication_date").between(first, F.last_day(last))
+
+
 def affiliation_months(spans: DataFrame) -> DataFrame:
     """One row for each month of each of the ``affiliation_spans``."""
     offsets = F.sequence(F.lit(0), F.months_between("last_month", "first_month").cast("int"))

@@ -1,8 +1,8 @@
 """Brings a filled warehouse up to date at the cost of what is new, and reports what has changed.
 
 Only new raw files are parsed. The tables of single articles and researchers are patched, and so are
-the co-author graph and both kinds of name matches. Resolved identities and the star schema are
-rebuilt from those, and only if their inputs differ.
+the co-author graph, both kinds of name matches, the identities and the resolved collaborations. The
+star schema is rebuilt from those, and only if its inputs differ.
 """
 
 import datetime
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bylines.concurrency import side_by_side
-from bylines.plans import harvest, propagation, refresh, relations, tables
+from bylines.plans import harvest, identities, propagation, refresh, relations, tables
 from bylines.plans.run import DEFAULT_AS_OF, Run
 from bylines.plans.stamps import source_states, table_stamps
 from bylines.plans.stored_run import StoredRun
@@ -66,7 +66,7 @@ def refresh_from_archive(
     ``with_harvest`` asks the registry about the new member DOIs before the staging layer is built.
     """
     verify_schemas(spark, data_dir, SCHEMAS)
-    reused = (*propagation.MAINTAINED, *relations.MAINTAINED)
+    reused = (*propagation.MAINTAINED, *relations.MAINTAINED, *identities.MAINTAINED)
     raw = StoredRun(spark, data_dir, output_dir, (), reused, loaded_before=loaded_before)
     warehouse, members = raw.warehouse, raw.keep(tables.members)
     articles = propagation.ArticleStaging(warehouse, members)
@@ -86,6 +86,7 @@ def refresh_from_archive(
     together(articles.catch_up, catch_up_researchers)
     related = relations.Relations(warehouse, articles)
     together(related.catch_up_authors, related.catch_up_shared_work)
+    identities.Identities(warehouse, as_of).catch_up()
 
     # Repeats, stale versions and outside articles leave the member articles in the same state.
     parsed = ParsedArticles(warehouse.table(propagation.parsed_articles.__name__).read())

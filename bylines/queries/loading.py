@@ -6,9 +6,12 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bylines.concurrency import side_by_side
+from bylines.operators.joins import lookup
 from bylines.plans import (
     deliveries,
     harvest,
+    identities,
     index_months,
     propagation,
     refresh,
@@ -16,9 +19,10 @@ from bylines.plans import (
     tables,
     update,
 )
-from bylines.plans.run import Run
-from bylines.plans.stored_run import store_table
+from bylines.plans.run import DEFAULT_AS_OF, Run
+from bylines.plans.stored_run import StoredRun, store_table
 from bylines.sources.store import Warehouse
+from bylines.staging.authors import AUTHORSHIP_KEY
 
 # First the whole history, then the months around the large re-indexing of March 2023 once more.
 BACKFILL_RANGES = (
@@ -201,6 +205,46 @@ def name_match_changes(
     return relations.differences(before, matches.read())
 
 
+def restated_authorships(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cut: datetime.datetime = update.DEFAULT_CUT,
+    as_of: datetime.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The resolved authorships that new records add to or remove from unchanged bylines.
+
+    A new article can show two earlier authors to be one person, or tie one to a researcher and an
+    employer. These rows explain why figures that were already reported have moved. A warehouse
+    without resolved collaborations is first filled from the articles loaded before ``cut`` (UTC).
+    """
+    run, warehouse = Run(spark, data_dir), Warehouse(spark, output_dir)
+    members = run.keep(tables.members)
+    staging = propagation.ArticleStaging(warehouse, members)
+    with_harvests = StoredRun(spark, data_dir, warehouse.root, store=())
+    dialects = ("researcher_api_records", "researcher_dump_records")
+    records = [with_harvests.source_by_file(table) for table in dialects]
+
+    def deliver(source: Run, name: str) -> None:
+        staging.deliver(source.source("article_records"), name)
+        propagation.merge_new_researchers(warehouse, members, *records)
+        related = relations.Relations(warehouse, staging)
+        matchers = related.catch_up_authors, related.catch_up_shared_work
+        side_by_side(spark, lambda catch_up: catch_up(), matchers)
+        identities.Identities(warehouse, as_of).catch_up()
+
+    def authorships() -> list[DataFrame]:
+        both = tables.collaboration_flags, tables.resolved_collaborations
+        return [warehouse.table(r.__name__).read().select(*AUTHORSHIP_KEY) for r in both]
+
+    if not warehouse.table(tables.resolved_collaborations.__name__).exists():
+        deliver(Run(spark, data_dir, loaded_before=cut), f"before-{cut.date()}")
+    before = authorships()
+    deliver(run, f"since-{cut.date()}")
+    printed, resolved = map(relations.differences, before, authorships())
+    return lookup(resolved, printed.select("article_sid").distinct(), ["article_sid"], "anti")
+
+
 def _load_archive(
     spark: SparkSession,
     data_dir: str,

@@ -75,7 +75,7 @@ def test_an_update_adds_what_is_new_and_keeps_stored_vectors(spark, raw_tables,
 
     tables["article_records"].append(article("10.1234/latest", ada, **late))
     data_dir = raw_tables(**tables)
-    with pytest.raises(Stopped), stopping_at("author_components"):
+    with pytest.raises(Stopped), stopping_at("resolved_collaborations"):
         update_warehouse(spark, data_dir, warehouse.root)
     assert warehouse.table("dim_article").read().count() == 3
     resumed = tuples(update_warehouse(spark, data_dir, warehouse.root), "table_name", "rows_after")
