@@ -50,7 +50,9 @@ class Containment(NamedTuple):
     It does if it has at least ``threshold`` of the item's distinct shingles of ``shingle_words``.
     Words are compared in lower case and without punctuation. An item that lies in one place and is
     right at the threshold is found with the chance ``recall``; no item below it is ever reported.
-    Each ``block_shingles`` of the benchmark cost one pass over the corpus.
+    If its parts lie far apart, each meets other words in its window, and the chance is a little
+    lower: with the defaults, at least 0.998. Each ``block_shingles`` of the benchmark cost one pass
+    over the corpus.
     """
 
     threshold: float = 0.8

@@ -1,5 +1,6 @@
 """All benchmark items are made up."""
 
+import itertools
 import random
 
 import pytest
@@ -39,6 +40,26 @@ def test_matches_are_those_of_brute_force_for_items_of_all_sizes(spark, block_sh
     assert sum(0.8 <= share < 1 for _, some in expected for _, share in some) > 20
 
 
+def test_an_item_at_the_threshold_is_found_although_its_parts_lie_far_apart(spark):
+    rng = random.Random(3)
+    items, pool = [prose(rng, size + 4) for size in (10, 15, 20, 30) * 100], prose(rng, 5_000)
+
+    def scattered(item: list[str], parts: int) -> str:
+        quoted = (len(item) - 4) * 4 // 5
+        cuts = itertools.pairwise(quoted * part // parts for part in range(parts + 1))
+        pieces = (item[begin : end + 4] + rng.choices(pool, k=130) for begin, end in cuts)
+        return " ".join(itertools.chain(rng.choices(pool, k=rng.randrange(64, 130)), *pieces))
+
+    texts = [scattered(item, parts) for item in items for parts in (2, 4, 8)]
+    found = find_contamination(
+        documents(spark, list(enumerate(texts))),
+        benchmark(spark, list(enumerate(map(" ".join, items)))),
+    )
+    leaks = tuples(found.where("contaminated"), "doc_id", "matches")
+    assert all(matches == [(doc_id // 3, 0.8)] for doc_id, matches in leaks)
+    assert len(leaks) == len(texts)
+
+
 @pytest.mark.parametrize("lengths", [(1, 2, 3, 4), (2, 4, 5)])
 def test_an_item_shorter_than_a_shingle_is_found_where_it_stands_whole(spark, lengths):
     rng = random.Random(2)
