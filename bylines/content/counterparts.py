@@ -1,33 +1,22 @@
 """Finds each member author a close counterpart at every other member, whom they have yet to meet.
 
-An author's nearest profiles are often those of their co-authors. So a few neighbours are fetched
-from an index, and the co-authors among them struck off. For whoever has none left, the search is
-repeated exactly and with ever more neighbours, until a stranger turns up or there is nobody else.
+An author's nearest profiles are often those of their co-authors. So each author takes along the
+numbers of their teams, and the search itself passes over whoever shares one. Only the closest
+stranger leaves a task, and no pair of co-authors ever becomes a row.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.content.topics import author_profiles
 from bylines.functions.identifiers import is_member
-from bylines.operators.joins import broadcast_if_small, lookup
-from bylines.operators.nearest import nearest_in_groups
-from bylines.operators.pairs import shared_items
+from bylines.operators.joins import broadcast_if_small, lookup, spread
 from bylines.operators.ranking import best_per_key
 from bylines.operators.running import with_preceding
 from bylines.operators.vector_index import IndexShape, approximate_in_groups
 from bylines.sources.scratch import materialize, materialize_counted
 from bylines.staging.authors import named_only
 
-_FIRST_NEIGHBOURS = 16
-_GROWTH = 16
-
-# A task of an exact search may have to return all cosines of its tile.
-_EXACT_TILE = 1_000
-_SEARCH = ["id", "group"]
-
 
 def cross_member_partners(
     collaborations: DataFrame, vectors: DataFrame, shape: IndexShape = IndexShape()
@@ -42,42 +31,42 @@ def cross_member_partners(
     seats = materialize(named.select("author_sid", "article_sid").distinct())
     order = [F.desc("publication_date"), "institution_sid"]
     latest = best_per_key(named.where(is_member(F.col("institution_sid"))), ["author_sid"], order)
-    people = author_profiles(seats, vectors).join(latest, "author_sid")
-    people = materialize(people.selectExpr("author_sid label", "institution_sid group", "vector"))
+    homes = materialize(latest.selectExpr("author_sid", "institution_sid AS group"))
+    people = (
+        author_profiles(seats, vectors)
+        .join(homes, "author_sid")
+        .join(_mixed_teams(seats, homes), "author_sid", "left")
+        .selectExpr("author_sid AS label", "group", "vector", "coalesce(items, array()) AS items")
+    )
+    people = materialize(spread(people, "label"))
+    found = approximate_in_groups(_at_other_homes(people), people, 1, shape=shape)
+    return found.select("id", "group", "home", F.inline("neighbours")).selectExpr(
+        "id author_sid", "group partner_home_sid", "home home_sid", "label partner_sid", "cosine"
+    )
 
-    sizes = people.groupBy("group").count()
-    open_searches, count, partners = _at_other_homes(people), _FIRST_NEIGHBOURS, []
-    found = approximate_in_groups(open_searches, people, count, shape=shape)
-    while True:
-        partners.append(materialize(_closest_strangers(found, seats.toDF("member", "item"))))
-        open_searches, left = materialize_counted(open_searches.join(partners[-1], _SEARCH, "anti"))
-        if not left:
-            break
-        count *= _GROWTH
-        found = nearest_in_groups(open_searches, people, _SEARCH, count, _EXACT_TILE)
-        unexhausted = sizes.where(F.col("count") > count)
-        open_searches = lookup(open_searches, unexhausted, ["group"], "semi")
 
-    homes = people.selectExpr("label AS id", "group AS home_sid")
-    names = {"id": "author_sid", "group": "partner_home_sid", "label": "partner_sid"}
-    matched = reduce(DataFrame.union, partners).join(homes, "id")
-    return matched.select(*_SEARCH, "home_sid", "label", "cosine").withColumnsRenamed(names)
+def _mixed_teams(seats: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each author's ``items``: the numbers of their distinct teams that span several homes."""
+    team = F.sort_array(F.collect_list("author_sid")).alias("team")
+    teams = (
+        lookup(seats, homes, ["author_sid"], "inner")
+        .groupBy("article_sid")
+        .agg(team, F.expr("min(group) < max(group) AS is_mixed"))
+        .where("is_mixed")
+        .select("team")
+        .distinct()
+    )
+    numbered = materialize(teams.withColumn("item", F.monotonically_increasing_id()))
+    members = numbered.select("item", F.explode("team").alias("author_sid"))
+    return members.groupBy("author_sid").agg(F.collect_list("item").alias("items"))
 
 
 def _at_other_homes(people: DataFrame) -> DataFrame:
-    """One search for each author in each ``group`` but their own."""
+    """One search for each author in each ``group`` but their ``home``."""
     cell = F.pmod(F.xxhash64("group"), F.lit(1_000))
     numbered = with_preceding(people.select("group").distinct(), [], ["group"], cell)
     homes, count = materialize_counted(numbered.selectExpr("group", "preceding AS number"))
-    authors = people.selectExpr("label AS id", "vector", "group AS home")
+    authors = people.withColumnsRenamed({"label": "id", "group": "home"})
     visits = authors.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    placed = visits.join(broadcast_if_small(homes, count), "number").where("group != home")
-    return materialize(placed.select(*_SEARCH, "vector"))
-
-
-def _closest_strangers(found: DataFrame, seats: DataFrame) -> DataFrame:
-    offers = materialize(found.select(*_SEARCH, F.inline("neighbours")))
-    met = shared_items(offers.selectExpr("id AS low", "label AS high"), seats)
-    coauthors = met.selectExpr("low AS id", "high AS label").distinct()
-    strangers = offers.join(coauthors, ["id", "label"], "anti")
-    return best_per_key(strangers, _SEARCH, [F.desc("cosine"), "label"])
+    placed = visits.join(broadcast_if_small(homes, count), "number")
+    return placed.where("group != home").drop("number")

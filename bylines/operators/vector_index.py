@@ -12,15 +12,18 @@ import sys
 from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bylines.operators.cell_search import cell_searcher, nearest_in_cells
 from bylines.operators.joins import lookup, spread
+from bylines.operators.key_sets import KeySet
 from bylines.operators.nearest import k_means, nearest, nearest_in_groups
 from bylines.operators.ranking import best_per_key, top_per_key
-from bylines.sources.scratch import materialize
+from bylines.sources.scratch import materialize, materialize_columns
 
 # The task code travels with the job, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,6 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A region with a larger sample is cut into lots, each of which makes its own share of the cells.
 _SAMPLES_PER_TASK = 50_000
 
+# So many cells of a group are searched by the same task, and a query travels once for all of them.
+_CELLS_PER_BUNDLE = 64
+
 log = logging.getLogger(__name__)
 
 
@@ -85,40 +91,75 @@ def approximate_in_groups(
     recall: float = 0.97,
     shape: IndexShape = IndexShape(),
 ) -> DataFrame:
-    """For each ``id`` and ``group`` of the queries, up to ``count`` near candidates of that group.
+    """For each ``id`` and ``group`` of the queries, ``count`` near candidates of that group.
 
     Every group is cut into cells of its own, since a query may lie far from all its vectors. About
-    the share ``recall`` of the true neighbours is found, or more. Both inputs are read repeatedly.
+    the share ``recall`` of the true neighbours is found, or more. Candidates that share one of a
+    query's ``items`` are passed over, and a list is short only if the group has no others. Further
+    columns of the queries, which must be filled, are passed on. Both inputs are read repeatedly.
     """
-    largest = candidates.groupBy("group").count().agg(F.max("count")).first()[0] or 0
+    queries, candidates = (x.withColumnRenamed("group", "whole") for x in (queries, candidates))
+    key = [column for column in queries.columns if column not in ("vector", "items")]
+
+    def exactly(rows: DataFrame, carried: list[str]) -> DataFrame:
+        asking = rows.selectExpr("*", "whole AS group", "array(0) AS cells")
+        offered = candidates.withColumnRenamed("whole", "group").withColumn("cell", F.lit(0))
+        return nearest_in_cells(asking, offered, carried, count)
+
+    largest = candidates.groupBy("whole").count().agg(F.max("count")).first()[0] or 0
     per_cell = max(shape.vectors_per_cell, math.isqrt(largest))
     if largest <= per_cell:
-        return nearest_in_groups(queries, candidates, ["id", "group"], count)
+        return exactly(queries, key).withColumnRenamed("whole", "group")
 
-    drawn = candidates.select("group", F.xxhash64("label").alias("draw"), "vector")
+    drawn = candidates.selectExpr("whole AS group", "xxhash64(label) AS draw", "vector")
     sample = drawn.where(F.pmod("draw", F.lit(per_cell)) < shape.samples_per_centre)
     sample = sample.union(best_per_key(drawn, ["group"], ["draw"])).distinct()
     cells = _cells(materialize(sample), max(1 / shape.samples_per_centre, 1 / per_cell))
+    nearest_cells = _router(cells, together="xxhash64(group, bundle)")
 
     def routed(rows: DataFrame, probes: int) -> DataFrame:
-        return nearest_in_groups(rows, cells, rows.columns, probes)
-
-    def in_cells(rows: DataFrame, probes: int) -> DataFrame:
-        routes = routed(rows, probes).withColumnRenamed("group", "whole")
-        visits = routes.withColumn("group", F.explode("neighbours.label"))
-        return materialize(visits.drop("neighbours"))
-
-    index = in_cells(candidates, 1)
-    trials = materialize(queries.orderBy(F.xxhash64("id", "group")).limit(shape.trial_queries))
-    truth = nearest_in_groups(trials, candidates, trials.columns, count)
-    truth = truth.select(*trials.columns, F.explode("neighbours.label").alias("label"))
-    truth = materialize(truth.join(index.selectExpr("label", "group AS cell"), "label"))
-    probes = _probes_needed(lambda depth: routed(truth, depth), "cell", recall)
-    log.info("Searching %d cells of a group for each vector", probes)
-    found = nearest_in_groups(in_cells(queries, probes), index, ["id", "whole"], count)
+        return nearest_cells(rows.withColumn("cells", F.array("whole")), probes).drop("cells")
+
+    index = materialize(_at_home(routed(candidates, 1)).drop("whole"))
+    trials = materialize(queries.orderBy(F.xxhash64("id", "whole")).limit(shape.trial_queries))
+    truth = exactly(trials, [*key, "vector"]).withColumn("label", F.explode("neighbours.label"))
+    truth = materialize(truth.drop("neighbours").join(index.select("label", "cell"), "label"))
+
+    # The number of cells, and their distance beyond the nearest, may each lose half of the rest.
+    share = (1 + recall) / 2
+    probes = _probes_needed(lambda depth: routed(truth, depth), "cell", share, "label.cell")
+    margin = _margin_needed(routed(truth, probes), share)
+    log.info("Searching up to %d cells of a group for each vector", probes)
+    close = F.filter("neighbours", lambda x: F.expr("neighbours[0].cosine") - x["cosine"] <= margin)
+    visits = _visits(routed(queries, probes).withColumn("neighbours", close))
+    found = materialize_columns(nearest_in_cells(visits, index, key, count))
+
+    # The rare query whose cells hold too few is compared with its whole group.
+    is_full = F.size("neighbours") == count
+    if (lonely := KeySet.of(found.where(~is_full).select(*key))).count:
+        found = found.where(is_full).union(exactly(lonely.keep(queries), key))
     return found.withColumnRenamed("whole", "group")
 
 
+def _router(cells: DataFrame, together: str) -> Callable[[DataFrame, int], DataFrame]:
+    """Finds the nearest centres in given groups. A label is a ``cell`` and its place, ``group``."""
+    label = f"struct(label AS cell, {together} AS group) AS label"
+    return cell_searcher(cells.selectExpr(label, "vector", "group AS cell"))
+
+
+def _at_home(routed: DataFrame) -> DataFrame:
+    """Each row in its nearest ``cell``, and that cell's ``group``."""
+    homed = routed.withColumn("neighbours", F.expr("neighbours[0].label"))
+    return homed.select("*", "neighbours.*").drop("neighbours")
+
+
+def _visits(routed: DataFrame) -> DataFrame:
+    """Each row once for every ``group`` that has some of its nearest ``cells``."""
+    visits = routed.withColumn("group", F.explode_outer(F.array_distinct("neighbours.label.group")))
+    own = F.filter("neighbours.label", lambda label: label["group"] == F.col("group"))
+    return visits.withColumn("cells", own["cell"]).drop("neighbours")
+
+
 def _centres(vectors: DataFrame, size: int, shape: IndexShape) -> tuple[DataFrame, DataFrame]:
     """The centres of the regions, and those of the cells with their region as ``group``."""
     cell_count = max(size // shape.vectors_per_cell, shape.min_cells)
@@ -138,18 +179,26 @@ def _centres(vectors: DataFrame, size: int, shape: IndexShape) -> tuple[DataFram
 
 
 def _cells(sample: DataFrame, cells_per_row: float) -> DataFrame:
-    """Centres for the ``sample`` of each ``group``, with a ``label`` that is unique over all."""
+    """Centres for the ``sample`` of each ``group``, with a ``label`` that is unique over all.
+
+    Centres of one group that lie close together have the same ``bundle``.
+    """
 
     def fit_cells(lot: pa.Table) -> pa.Table:
         centres = k_means(lot, math.ceil(len(lot) * cells_per_row))
-        return pa.table({"group": lot["group"][: len(centres)], "vector": centres})
+        drawn = pa.table({"draw": range(len(centres)), "vector": centres})
+        hubs = k_means(drawn, math.ceil(len(centres) / _CELLS_PER_BUNDLE))
+        hub = (np.array(centres) @ np.array(hubs).T).argmax(axis=1)
+        bundle = lot["lot"][0].as_py() * _SAMPLES_PER_TASK + hub
+        return pa.table({"group": lot["group"][: len(hub)], "vector": centres, "bundle": bundle})
 
+    schema = f"group {dict(sample.dtypes)['group']}, vector array<double>, bundle long"
     lots = sample.groupBy("group").agg(F.ceil(F.count("*") / _SAMPLES_PER_TASK).alias("lots"))
     return materialize(
         lookup(sample, lots, ["group"])
         .withColumn("lot", F.pmod(F.xxhash64("draw"), "lots"))
         .groupBy("group", "lot")
-        .applyInArrow(fit_cells, f"group {dict(sample.dtypes)['group']}, vector array<double>")
+        .applyInArrow(fit_cells, schema)
         .withColumn("label", F.monotonically_increasing_id())
     )
 
@@ -191,9 +240,15 @@ def _probes_for_recall(
 
 
 def _probes_needed(
-    routed: Callable[[int], DataFrame], home: str, share: float, depth: int = 64
+    routed: Callable[[int], DataFrame], home: str, share: float, by: str = "label", depth: int = 64
 ) -> int:
     """How many of its nearest centres a row needs to reach its ``home``, for ``share`` of rows."""
-    place = f"coalesce(nullif(array_position(neighbours.label, {home}), 0), {depth + 1})"
+    place = f"coalesce(nullif(array_position(neighbours.{by}, {home}), 0), {depth + 1})"
     probes = routed(depth).agg(F.ceil(F.percentile(F.expr(place), share))).first()[0] or 1
-    return probes if probes <= depth else _probes_needed(routed, home, share, 8 * depth)
+    return probes if probes <= depth else _probes_needed(routed, home, share, by, 8 * depth)
+
+
+def _margin_needed(routed: DataFrame, share: float) -> float:
+    """How far the cosine of a row's ``cell`` lies below its best, for ``share`` of those found."""
+    own = "get(filter(neighbours, centre -> centre.label.cell = cell), 0).cosine"
+    return routed.agg(F.percentile(F.expr(f"neighbours[0].cosine - {own}"), share)).first()[0] or 0

@@ -12,6 +12,7 @@ from bylines.operators.vector_index import IndexShape
 from bylines.queries import content
 from tests.support.brute_force import unit_rows
 from tests.support.comparison import tuples
+from tests.support.plans import shuffled_rows, stored_results
 from tests.support.records import EAST, ELSEWHERE, NORTH, SOUTH, article, author, md5, vector
 
 
@@ -62,6 +63,23 @@ def test_the_index_is_close_enough_although_members_have_topics_of_their_own(spa
     assert np.mean(shortfalls(found, collaborations.to_pylist(), by_sid) <= 0.02) >= 0.9
 
 
+def test_a_search_moves_few_rows_however_many_cells_and_coauthors_it_meets(spark):
+    """The authors of a team have one profile, so each one's nearest are all co-authors."""
+    drawn, day = np.random.default_rng(1).normal(size=(12, 32)), datetime.date(2020, 1, 1)
+    seats = [(md5(str(n // 50)), f"a{n}", f"M{n % 2}", day) for n in range(600)]
+    names = ["article_sid", "author_sid", "institution_sid", "publication_date"]
+    collaborations = pa.table(list(zip(*seats)), names=names)
+    vectors = pa.table({"article_doi": list(map(str, range(12))), "vector": list(drawn)})
+
+    inputs = map(spark.createDataFrame, (collaborations, vectors))
+    with stored_results(spark) as steps:
+        found = cross_member_partners(*inputs, IndexShape(vectors_per_cell=20)).checkpoint()
+    by_sid = {md5(str(number)): own for number, own in enumerate(drawn)}
+    assert np.mean(shortfalls(found, collaborations.to_pylist(), by_sid) <= 0.02) >= 0.9
+    assert max(step.count() for step in steps) <= 600
+    assert shuffled_rows(steps) < 30 * 600
+
+
 def test_homes_coauthors_and_profiles_that_cancel_out(spark, raw_tables):
     ada, bo, cy, di, ed = "Ada One", "Bo Two", "Cy Three", "Di Four", "Ed Five"
     records = [
