@@ -15,8 +15,10 @@ from bylines.queries.loading import name_match_changes
 from bylines.sources.inline import inline_table
 from bylines.sources.raw import source_path
 from bylines.sources.store import PATCH
+from bylines.staging.authors import named_links
 from tests.support.comparison import Yardstick, assert_same_rows, tuples
 from tests.support.interruption import Stopped, stopping_at
+from tests.support.plans import shuffled_rows, stored_results
 from tests.support.records import (
     ELSEWHERE,
     NORTH,
@@ -115,6 +117,25 @@ def test_the_changes_of_the_name_matches_are_those_between_two_rebuilds(spark, s
     assert expected and tuples(name_match_changes(spark, sample.data_dir)) == sorted(expected)
 
 
+def test_unchanged_links_are_not_compared_in_all_their_spellings(spark, plans_for_many_keys):
+    def named(links: list[str], spellings: list[tuple]):
+        names = inline_table(spark, spellings, "author_sid string, author_full_name string")
+        pairs = inline_table(spark, map(tuple, links), "author_sid_a string, author_sid_b string")
+        return named_links(pairs, names).coalesce(1).checkpoint(), names
+
+    spellings = [(sid, f"{sid}{n}") for sid in "ab" for n in range(40)] + [*zip("cdef", "CDEF")]
+    edges, _ = named(["ab", "cd", "ef"], spellings)
+    expected, names = named(["ce", "ef"], [*spellings, ("e", "E.")])
+    seats = [(team, sid) for team in ("ab", "ce", "d", "ef") for sid in team]
+    seats = inline_table(spark, seats, "article_sid string, author_sid string")
+    touched = KeySet.of(seats.select("author_sid").where("author_sid != 'f'"))
+    with stored_results(spark) as steps:
+        rows, changed = relations.edge_patch(touched, edges, seats, names)
+    assert tuples(changed.keys) == [("c", "d"), ("c", "e"), ("e", "f")]
+    assert tuples(rows) == tuples(expected)
+    assert shuffled_rows(steps) < 40**2
+
+
 def test_only_patches_tell_which_keys_have_changed(spark, warehouse):
     table, rows = warehouse.table("numbers"), inline_table(spark, [(1,)], "n int")
     table.replace(rows)
