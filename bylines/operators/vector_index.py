@@ -4,6 +4,9 @@ An inverted file of two levels: k-means cuts the vectors into regions, and each
 A vector is routed once, through its nearest regions to its nearest cells. The first of those is its
 own, and it is compared only with the vectors in them. How many regions and cells that takes depends
 on the data, so it is measured against an exact search for some vectors rather than guessed.
+
+The cells of a region are searched together, so a vector is shuffled once for each region that it
+visits, however many cells it has there.
 """
 
 import logging
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from bylines.operators.cell_search import cell_searcher, nearest_in_cells
 from bylines.operators.joins import lookup, spread
 from bylines.operators.key_sets import KeySet
-from bylines.operators.nearest import k_means, nearest, nearest_in_groups
+from bylines.operators.nearest import k_means, nearest
 from bylines.operators.ranking import best_per_key, top_per_key
 from bylines.sources.scratch import materialize, materialize_columns
 
@@ -70,15 +73,15 @@ def approximate_neighbours(
     trials = vectors.orderBy(F.xxhash64("id")).limit(shape.trial_queries)
     probes = _probes_for_recall(trials, labelled, regions, cells, count, recall)
     log.info("Searching %d regions and %d cells for each vector", *probes)
-    routes = materialize(_route(vectors, regions, cells, *probes))
-    index = routes.dropna(subset="copy").selectExpr("id AS label", "vector", "cells[0] AS group")
-    queries = routes.select("id", "vector", F.explode("cells").alias("group"))
-    found = materialize(nearest_in_groups(queries, index, ["id"], count + 1))
+    routes = materialize_columns(_route(vectors, regions, cells, *probes))
+    index = _at_home(routes.dropna(subset="copy").selectExpr("id AS label", "vector", "neighbours"))
+    found = nearest_in_cells(_visits(routes.drop("copy")), index, ["id"], count + 1)
+    found = materialize_columns(found)
 
     # The rare vector whose cells hold too few others is compared with all of them.
     is_full = F.size("neighbours") == min(count + 1, size)
-    if not (lonely := vectors.join(found.where(is_full), "id", "anti")).isEmpty():
-        exact = nearest(lonely, labelled, count + 1).select("id", "neighbours")
+    if (lonely := KeySet.of(found.where(~is_full).select("id"))).count:
+        exact = nearest(lonely.keep(vectors), labelled, count + 1).select("id", "neighbours")
         found = found.where(is_full).union(exact)
     others = F.filter("neighbours", lambda neighbour: neighbour["label"] != F.col("id"))
     return found.withColumn("neighbours", F.slice(others, 1, count))
@@ -206,11 +209,10 @@ def _cells(sample: DataFrame, cells_per_row: float) -> DataFrame:
 def _route(
     vectors: DataFrame, regions: DataFrame, cells: DataFrame, region_probes: int, cell_probes: int
 ) -> DataFrame:
-    """Add each vector's nearest ``cells`` within its nearest regions."""
-    region = F.explode("neighbours.label").alias("group")
-    visits = materialize(nearest(vectors, regions, region_probes).select(*vectors.columns, region))
-    routed = nearest_in_groups(visits, cells, vectors.columns, cell_probes)
-    return routed.select(*vectors.columns, F.col("neighbours.label").alias("cells"))
+    """Add as ``neighbours`` each vector's nearest cells within its nearest regions."""
+    near = nearest(vectors, regions, region_probes)
+    asking = near.select(*vectors.columns, F.col("neighbours.label").alias("cells"))
+    return _router(cells, together="group")(asking, cell_probes).drop("cells")
 
 
 def _probes_for_recall(

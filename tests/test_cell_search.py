@@ -5,7 +5,9 @@ import pyarrow as pa
 import pytest
 
 from bylines.operators.cell_search import cell_searcher, nearest_in_cells
+from bylines.operators.vector_index import IndexShape, approximate_neighbours
 from tests.support.brute_force import unit_rows
+from tests.support.plans import shuffled_rows, stored_results
 
 SIZE, COUNT = 60, 4
 
@@ -51,3 +53,15 @@ def test_broadcast_and_shuffle_find_the_same(spark, points, broadcast_limit):
     search = cell_searcher(rows, broadcast_limit)
     found = search(rows.selectExpr("label AS id", "vector", "cells"), COUNT)
     assert dict(found.select("id", "neighbours.label").collect()) == brute_force(points)
+
+
+def test_a_vector_is_not_shuffled_for_every_cell_that_it_searches(spark):
+    """Vectors without any structure have to search most of the 48 cells, in six regions."""
+    vectors = np.random.default_rng(0).normal(size=(4_800, 32))
+    rows = spark.createDataFrame(pa.table({"id": range(len(vectors)), "vector": list(vectors)}))
+    with stored_results(spark) as steps:
+        found = approximate_neighbours(rows, 5, shape=IndexShape(vectors_per_cell=100))
+    assert found.where("size(neighbours) = 5").count() == len(vectors)
+    [search] = (step for step in steps if step.columns == ["id", "neighbours"])
+    search.collect()
+    assert len(vectors) < shuffled_rows([search]) <= (2 * 6 + 1) * len(vectors)
