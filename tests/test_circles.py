@@ -3,6 +3,7 @@
 import itertools
 
 from bylines.identity import neighborhood
+from bylines.operators.key_sets import KeySet
 from bylines.sources.inline import inline_table
 from tests.support.comparison import tuples
 from tests.support.plans import stored_results
@@ -31,3 +32,13 @@ def test_circles_hold_numbers_whether_they_come_from_teams_or_from_links(spark):
             assert tuples(neighborhood.candidates(teams, names, links=at_hand)) == MATCHES
         [circles] = named_circles(steps)
         assert circles.select("group", "id").dtypes == [("group", "bigint"), ("id", "bigint")]
+
+
+def test_two_touched_authors_are_compared_only_once_in_a_circle(spark):
+    names, links = names_and_links(spark)
+    everyone = KeySet.of(names.select("author_sid"))
+    with stored_results(spark) as steps:
+        found = neighborhood.candidates_around(everyone, links.union(links), names)
+    assert tuples(found) == MATCHES
+    [circles] = named_circles(steps)
+    assert circles.where(circles["text"] == NAMES["a"]).count() == 3
