@@ -2,10 +2,12 @@
 
 All columns are ranked at once, in one long table. Only the distinct values of a column are sorted,
 and those range by range, so no task ever holds a whole column or all rows of its commonest value.
+The moments are taken of one wide row for each article and form, so no pair of values becomes a row.
 """
 
 import itertools
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +44,7 @@ def correlations(articles: DataFrame, features: Sequence[str], targets: Sequence
     ``correlation`` is Pearson's, and ``rank_correlation`` that of the ranks, where equal values
     share their mean rank. ``within_year_correlation`` first takes from each value the mean of its
     publication year, since older articles have had more time to succeed. Each is null if the
-    feature or the target does not vary. The columns must be filled; they are read three times.
+    feature or the target does not vary. The columns must be filled.
     """
     names = [*features, *targets]
 
@@ -50,24 +52,39 @@ def correlations(articles: DataFrame, features: Sequence[str], targets: Sequence
         is_double = dict(articles.dtypes)[name] == "double"
         return F.round(name, _DECIMALS) if is_double else F.col(name).cast("double")
 
-    entries = F.posexplode(F.array(*map(number, names))).alias("measure", "value")
-    values = articles.select("article_sid", F.year("publication_date").alias("year"), entries)
-    ranked = lookup(values, _mean_ranks(values), ["measure", "value"], "inner")
-    measures = F.sort_array(F.collect_list(F.struct("measure", *_FORMS.values())))
-    pairs = (
-        _with_excess(ranked, values)
-        .groupBy("article_sid")
-        .agg(measures.alias("measures"))
-        .withColumn("x", F.explode(F.slice("measures", 1, len(features))))
-        .select("x", F.explode(F.slice("measures", len(features) + 1, len(targets))).alias("y"))
+    columns = [f"measure{place}" for place in range(len(names))]
+    wide = articles.select(
+        F.monotonically_increasing_id(), F.year("publication_date"), *map(number, names)
+    )
+    wide = materialize(wide.toDF("article", "year", *columns))
+    forms = {"value": wide, "rank": _ranked(wide, columns), "excess": _excess(wide, columns)}
+    stacked = (rows.select(F.lit(form).alias("form"), *columns) for form, rows in forms.items())
+
+    pairs = list(itertools.product(columns[: len(features)], columns[len(features) :]))
+    deviations = (F.expr(f"IF(min({x}) < max({x}), stddev_pop({x}), NULL) AS {x}") for x in columns)
+    covariances = (F.expr(f"covar_pop({x}, {y}) AS {x}_{y}") for x, y in pairs)
+    ratios = ", ".join(f"try_divide({x}_{y}, {x} * {y})" for x, y in pairs)
+    kinds = (F.expr(f"max(IF(form = '{form}', ratio, NULL)) {k}") for k, form in _FORMS.items())
+    found = (
+        reduce(DataFrame.union, stacked)
+        .groupBy("form")
+        .agg(F.count("*").alias("size"), *deviations, *covariances)
+        .selectExpr("form", "size", f"posexplode(array({ratios})) AS (pair, ratio)")
+        .groupBy("pair")
+        .agg(F.max("size").alias("article_count"), *kinds)
     )
-    named = (F.lit(names)[F.col(f"{side}.measure")] for side in "xy")
-    found = pairs.groupBy(*named).agg(F.count("*"), *map(_correlation, _FORMS.values()))
-    key = ["feature_name", "target_name"]
-    schema = "feature_name string, target_name string"
-    wanted = inline_table(articles.sparkSession, itertools.product(features, targets), schema)
-    complete = wanted.join(found.toDF(*key, "article_count", *_FORMS), key, "left")
-    return complete.fillna({"article_count": 0})
+    named = [(pair, *two) for pair, two in enumerate(itertools.product(features, targets))]
+    schema = "pair int, feature_name string, target_name string"
+    complete = inline_table(articles.sparkSession, named, schema).join(found, "pair", "left")
+    return complete.drop("pair").fillna({"article_count": 0})
+
+
+def _ranked(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``article`` with the mean rank of its value in each of the ``columns``."""
+    values = wide.select("article", F.posexplode(F.array(*columns)).alias("measure", "value"))
+    ranked = lookup(values, _mean_ranks(values), ["measure", "value"], "inner")
+    ranks = (F.expr(f"max(IF(measure = {at}, rank, NULL)) AS {x}") for at, x in enumerate(columns))
+    return ranked.repartition("article").groupBy("article").agg(*ranks)
 
 
 def _mean_ranks(values: DataFrame) -> DataFrame:
@@ -78,14 +95,8 @@ def _mean_ranks(values: DataFrame) -> DataFrame:
     return broadcast_if_small(ranks, ranged.count())
 
 
-def _with_excess(rows: DataFrame, values: DataFrame) -> DataFrame:
-    """Add each value's ``excess`` over its year's mean; exactly 0 if all of that year are equal."""
-    mean = F.expr("IF(min(value) < max(value), avg(value), min(value)) AS mean")
-    means = broadcast_if_small(*materialize_counted(values.groupBy("measure", "year").agg(mean)))
-    return lookup(rows, means, ["measure", "year"]).withColumn("excess", F.expr("value - mean"))
-
-
-def _correlation(form: str) -> Column:
-    x, y = F.col(f"x.{form}"), F.col(f"y.{form}")
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+def _excess(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each value's excess over its year's mean; exactly 0 if all of that year are equal."""
+    means = (F.expr(f"IF(min({x}) < max({x}), avg({x}), min({x})) AS mean_{x}") for x in columns)
+    by_year = broadcast_if_small(*materialize_counted(wide.groupBy("year").agg(*means)))
+    return lookup(wide, by_year, ["year"]).selectExpr(*(f"{x} - mean_{x} AS {x}" for x in columns))
