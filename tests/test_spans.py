@@ -3,6 +3,7 @@
 import datetime
 import itertools
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from bylines.metrics.spans import spans, spans_of_teams
 from bylines.operators.pair_tallies import highest_tallies
 from bylines.sources.scratch import materialize
 from tests.support.comparison import tuples
-from tests.support.plans import shuffled_rows, stored_results
+from tests.support.plans import plan, shuffled_rows, stored_results
 
 Articles = list[tuple[int, set[int]]]
 
@@ -60,6 +61,12 @@ def test_every_plan_gives_the_spans_of_brute_force(spark, mixed, large_team, pro
     assert positive(spans_of_teams(teams, large_team)) == brute_force(mixed)
 
 
+def test_pairs_are_shuffled_by_numbers_and_not_by_their_long_ids(spark, mixed):
+    steps = plan(spans(authorships(spark, mixed)))
+    keys = set(re.findall(r"Exchange hashpartitioning\((\w+)", steps))
+    assert "low_number" in keys and "low_sid" not in keys
+
+
 def test_tallies_in_small_blocks_are_those_of_brute_force(spark, mixed):
     seats = authorships(spark, mixed).toDF("item", "member", "day", "place", "is_sole")
     found = highest_tallies(seats, block_size=5).groupBy("item").max("earlier", "later")
