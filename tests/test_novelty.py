@@ -9,6 +9,8 @@ import pyarrow as pa
 
 from bylines.metrics.novelty import TeamHistory
 from tests.support.comparison import tuples
+from tests.support.plans import shuffled_rows
+from tests.support.settings import changed_settings
 
 
 def test_institutions_meet_through_two_different_authors_in_teams_of_any_size(spark):
@@ -40,3 +42,18 @@ def test_institutions_meet_through_two_different_authors_in_teams_of_any_size(sp
     repeated = spark.createDataFrame(pa.Table.from_pylist(authorships + authorships[::7]))
     found = tuples(TeamHistory.of(repeated).institution_pairs())
     assert found == sorted((*pair, count) for pair, count in expected.items())
+
+
+def test_reunions_are_totalled_by_article_before_they_are_shuffled_again(spark):
+    articles, authors = 50, 20
+    authorships = spark.range(articles * authors).selectExpr(
+        f"string(id DIV {authors}) AS article_sid",
+        f"date_add(DATE'2000-01-01', int(id DIV {authors})) AS publication_date",
+        "false AS is_sole",
+        f"string(id % {authors}) AS author_sid",
+        "string(id % 2) AS institution_sid",
+    )
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        index = TeamHistory.of(authorships).novelty_index()
+        assert sorted(row.new_authors for row in index.collect()) == [0] * 49 + [authors - 1]
+    assert shuffled_rows([index]) < 3 * articles * authors
