@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return rows of ``docs`` with all their columns. Nulls, empty and very long texts, repeated
 rows and empty tables are treated as the stage's operator describes.
+
+All stages share the executors' memory, so they set the session to send Python small batches. The
+setting has to outlast a stage, whose result is computed later; ``run`` restores it at the end.
 """
 
 import argparse
@@ -11,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bylines.llm.batches import small_batches, use_small_batches
 from bylines.llm.decontamination import drop_contaminated
 from bylines.llm.jaccard_join import drop_near_duplicates
 from bylines.llm.mixing import mix_sources
@@ -23,21 +27,25 @@ from bylines.sources.scratch import materialize_columns, scratch_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the nearest examples in ``labels`` call toxic. Without labels, all rows stay."""
+    use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Null and blank texts are one group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of ``benchmark``. Null and empty texts stay."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat rows until each source, the null one too, has its share of the words."""
+    use_small_batches(spark)
     return mix_sources(docs, cyclic_weights(docs))
 
 
@@ -68,9 +76,10 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
     The token files go to ``token_folder``, and without one to the session's shared scratch folder.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        options = {"folder": token_folder} if stage is write_token_files else {}
-        docs = materialize_columns(stage(spark, docs, sf_dir, **options))
+    with small_batches(spark):
+        for _, stage in STAGES:
+            options = {"folder": token_folder} if stage is write_token_files else {}
+            docs = materialize_columns(stage(spark, docs, sf_dir, **options))
     return docs
 
 

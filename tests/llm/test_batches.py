@@ -1,4 +1,10 @@
-from bylines.llm.batches import small_batches
+from unittest import mock
+
+import pyarrow as pa
+
+import corpus_pipeline
+from bylines.llm.batches import small_batches, text_pieces
+from tests.support.settings import changed_settings
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -10,3 +16,24 @@ def test_overlapping_blocks_keep_batches_small_until_the_last_one_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(SETTING) != before
     assert spark.conf.get(SETTING) == before
+
+
+def test_a_task_hands_freed_memory_back_before_and_after_its_texts():
+    with mock.patch.object(pa, "system_memory_pool") as pool:
+        pieces = list(text_pieces([pa.record_batch({"text": ["one", None]})]))
+    assert [piece["text"].to_pylist() for piece in pieces] == [["one", ""]]
+    assert pool().release_unused.call_count == 2
+
+
+def test_the_result_of_a_pipeline_stage_is_computed_in_small_batches(spark):
+    def sizes(batches):
+        yield from (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def measured(docs):
+        return docs.mapInArrow(sizes, "size long")
+
+    docs = spark.range(0, 200, numPartitions=1).selectExpr("repeat(id || ' ', 30000) AS text")
+    with changed_settings(spark, {SETTING: "64m"}):
+        with mock.patch.object(corpus_pipeline, "drop_near_duplicates", measured):
+            result = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+        assert max(size for (size,) in result.collect()) < 5 * 2**20
