@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bylines.plans import tables
-from bylines.plans.run import Run
+from bylines.plans.run import Recipe, Run
 from bylines.plans.stored_run import StoredRun, store_table
 from bylines.staging.articles import BYLINE_FIELDS, PUBLICATION_DATE
 from bylines.star import bands, dimensions
@@ -19,7 +19,9 @@ def dim_article(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolved authors, with whether they belong to a member and collaborate more than most."""
-    return tables.dim_author(Run(spark, data_dir))
+    run = Run(spark, data_dir)
+    tables.parse_people(run)
+    return tables.dim_author(run)
 
 
 def dim_institution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +82,19 @@ def fact_collaboration_novelty(
 
     The index is not divided among them, so average it rather than summing across institutions.
     """
-    return store_table(spark, data_dir, output_dir, tables.fact_collaboration_novelty)
+    return _store_from_people(spark, data_dir, output_dir, tables.fact_collaboration_novelty)
 
 
 def fact_author_collaborativeness(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The collaboration rate and percentile of each productive resolved author."""
-    return store_table(spark, data_dir, output_dir, tables.fact_author_collaborativeness)
+    return _store_from_people(spark, data_dir, output_dir, tables.fact_author_collaborativeness)
+
+
+def _store_from_people(
+    spark: SparkSession, data_dir: str, output_dir: str | None, recipe: Recipe
+) -> DataFrame:
+    run = StoredRun(spark, data_dir, output_dir, store=[recipe])
+    tables.parse_people(run)
+    return run.keep(recipe)
