@@ -2,7 +2,7 @@
 
 import pytest
 
-from bylines.queries import star
+from bylines.queries import curation, star
 from tests.support.plans import plan, stored_results
 
 pytestmark = pytest.mark.usefixtures("plans_for_large_tables")
@@ -17,3 +17,7 @@ def registry_parses(spark, query, data_dir: str) -> int:
 
 def test_collaborativeness_parses_the_registry_once(spark, tiny):
     assert registry_parses(spark, star.fact_author_collaborativeness, tiny.data_dir) == 1
+
+
+def test_the_effect_of_resolution_parses_the_registry_once(spark, tiny):
+    assert registry_parses(spark, curation.resolution_effect, tiny.data_dir) == 1
