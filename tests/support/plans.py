@@ -33,6 +33,23 @@ def stored_results(spark: SparkSession) -> Iterator[list[DataFrame]]:
             yield found
 
 
+def shuffled_columns(steps: list[DataFrame]) -> set[str]:
+    """The name and type, such as ``doi string``, of all that the steps' shuffles carry."""
+
+    def below(node) -> set[str]:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        children = node.children()
+        fields = node.schema().fields() if kind == "ShuffleExchangeExec" else ()
+        own = {f"{field.name()} {field.dataType().typeName()}" for field in fields}
+        return own.union(*(below(children.apply(number)) for number in range(children.size())))
+
+    return set().union(*(below(step._jdf.queryExecution().executedPlan()) for step in steps))
+
+
 def shuffled_rows(steps: list[DataFrame]) -> int:
     """How many rows the shuffles of some checkpointed or collected DataFrames have written."""
 
