@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bylines.operators.packing import packed
 from bylines.plans import tables
 from bylines.plans.run import Recipe, Run
 from bylines.plans.stored_run import StoredRun, store_table
@@ -53,7 +54,7 @@ def dim_bands(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     run = StoredRun(spark, data_dir, output_dir, store=[tables.dim_bands])
     tables.parse_sources(run, BYLINE_FIELDS)
     inputs = tables.resolved_collaborations, tables.resolved_experience, tables.resolved_spans
-    references = bands.band_references(*run.keep_all(*inputs))
+    references = bands.band_references(*map(packed, run.keep_all(*inputs)))
     return dimensions.with_uses(run.keep(tables.dim_bands), references, "fact_rows")
 
 
